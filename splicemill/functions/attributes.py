@@ -3,9 +3,14 @@
 from splicemill.functions.text import percent_decoded
 
 
-def raw_attribute(key: str) -> str:
+def searchable(attributes: str) -> str:
+    """Attribute text in which every key directly follows a semicolon, for a fast literal search."""
+    return f"regexp_replace(concat(';', ifnull({attributes}, '')), '; +', ';')"
+
+
+def raw_attribute(searchable_text: str, key: str) -> str:
     """The undecoded value at the first occurrence of ``key``; empty if there is none."""
-    return f"regexp_extract(concat(';', ifnull(attributes, '')), '; *{key} *=([^;]*)', 1)"
+    return f"regexp_extract({searchable_text}, ';{key} *=([^;]*)', 1)"
 
 
 def attribute_value(raw: str) -> str:

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from splicemill.errors import MissingInputError
 from splicemill.operators.samples import sample_tissues, with_tissue
 from splicemill.plans.concurrency import concurrently
-from splicemill.schemas import STAR_FIELDS, column_names
+from splicemill.schemas import STAR_FIELDS, STAR_LINES, column_names
 from splicemill.sources.sheet import read_sample_sheet
-from splicemill.sources.star import parse_star_lines, read_sample_files
+from splicemill.sources.star import (
+    parse_star_lines,
+    read_sample_files,
+    sample_file_pattern,
+    select_sample_files,
+)
 from splicemill.storage import parquet
 from splicemill.storage.commits import list_commits, new_commit
 from splicemill.storage.scratch import scratch_scope
@@ -23,6 +29,11 @@ def check_sample_lines(lines: DataFrame, tissues: DataFrame) -> DataFrame:
     return with_tissue(parse_star_lines(lines), tissues).withColumn("problem", problem)
 
 
+def sound_observations(checked: DataFrame) -> DataFrame:
+    """Keep the checked lines that count as evidence: those without problem that are annotated."""
+    return checked.where("problem IS NULL AND annotated = 1")
+
+
 class SampleArchive:
     """The typed junction rows of every sample loaded so far, and the lines that were refused."""
 
@@ -73,11 +84,19 @@ class SampleArchive:
 
 
 def ingest_sample_folders(
-    spark: SparkSession, folder: str, sheet: str, output: str
+    spark: SparkSession, folder: str, sheet: str, output: str, landing_table: str | None = None
 ) -> SampleArchive:
-    """Load every new ``<folder>/<sample>/SJ.out.tab`` into the archive at ``output``."""
+    """Load every new ``<folder>/<sample>/SJ.out.tab`` into the archive at ``output``.
+
+    If the files' lines were already copied to a ``landing_table``, they are taken from there.
+    """
     archive = SampleArchive(spark, output)
     with scratch_scope(spark):
-        tissues = sample_tissues(read_sample_sheet(spark, sheet))
-        archive.load(read_sample_files(spark, folder, numbered=True), tissues)
+        if landing_table is None:
+            lines = read_sample_files(spark, folder, numbered=True)
+        else:
+            lines = select_sample_files(parquet.load(spark, STAR_LINES, landing_table), folder)
+            if lines.isEmpty():
+                raise MissingInputError(f"No junction file found at {sample_file_pattern(folder)}")
+        archive.load(lines, sample_tissues(read_sample_sheet(spark, sheet)))
     return archive

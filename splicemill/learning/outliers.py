@@ -99,12 +99,13 @@ def junction_usage(junctions: DataFrame) -> DataFrame:
         .agg(F.expr("sum(unique_reads) AS reads"))
     )
     common = counts.groupBy(*JUNCTION).count().where(f"count >= {MIN_SAMPLES}")
+    # Counts compress so well that Spark would take tables of the cohort's size for small ones.
     return (
         common.selectExpr(*JUNCTION, both_sites)
-        .join(coverage, site)
+        .join(coverage.hint("merge"), site)
         .groupBy("sample_id", *JUNCTION)
         .agg(F.expr("sum(reads) AS reads"))
-        .join(counts, ["sample_id", *JUNCTION], "left")
+        .join(counts.hint("merge"), ["sample_id", *JUNCTION], "left")
         .fillna(0, ["unique_reads"])
         .selectExpr("* EXCEPT (reads)", "reads - unique_reads AS site_reads")
         .where(f"site_reads >= {MIN_SITE_READS}")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splicemill.operators.expression import tissue_peak_matrix
-from splicemill.plans.sizing import distinct_names
+from splicemill.plans.sizing import distinct_names, lookup_table
 from splicemill.schemas import JUNCTION
 from splicemill.storage.parquet import materialize, materialize_counted
 
@@ -56,7 +56,7 @@ def cluster_tissue_profiles(peaks_by_tissue: DataFrame, seed: int = 1) -> DataFr
         vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     )
     gaps = "zip_with(profile, centre, (own, mean) -> pow(own - mean, 2))"
-    return clustered.join(materialize(centres), "cluster_no").selectExpr(
+    return clustered.join(lookup_table(centres), "cluster_no").selectExpr(
         *JUNCTION,
         "total_reads",
         "cluster_no",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from splicemill.functions.text import bare_seqname
 from splicemill.operators.expression import count_matrix
-from splicemill.operators.samples import JUNCTION_LABEL, with_tissue
+from splicemill.operators.samples import matrix_cells, with_tissue
 from splicemill.plans.matrices import MAX_DIRECT_SAMPLES, centred_products, leading_axes
 from splicemill.plans.windows import top_per_group
 from splicemill.storage.parquet import materialize
@@ -23,7 +23,8 @@ def principal_components(
     junctions: DataFrame, tissues: DataFrame, max_direct_samples: int = MAX_DIRECT_SAMPLES
 ) -> DataFrame:
     """Project the samples on the main axes of log2(1 + reads per million) at common junctions."""
-    cells = _common_cells(count_matrix(junctions, tissues), MIN_SAMPLES_FOR_AXES, "log2(1 + per_million)")
+    common = count_matrix(junctions, tissues).where(f"n_samples >= {MIN_SAMPLES_FOR_AXES}")
+    cells = matrix_cells(common, "log2(1 + per_million)", junctions.where("unique_reads >= 1"))
     axes = leading_axes(centred_products(cells), COMPONENTS, max_direct_samples)
     return with_tissue(axes, tissues).selectExpr(
         "sample_id", "component", "tissue", "loading * sqrt(variance) AS score", "variance_share"
@@ -39,9 +40,8 @@ def predict_tissues(junctions: DataFrame, tissues: DataFrame) -> DataFrame:
     """
     samples = materialize(junctions.select("sample_id").distinct())
     renamed = junctions.withColumn("seqname", F.expr(bare_seqname("seqname")))
-    cells = _common_cells(
-        count_matrix(renamed, tissues), MIN_SAMPLES_FOR_TISSUE, "pow(per_million, 0.25)"
-    ).union(samples.selectExpr("sample_id", "'no reads'", "0D"))
+    common = count_matrix(renamed, tissues).where(f"n_samples >= {MIN_SAMPLES_FOR_TISSUE}")
+    cells = matrix_cells(common, "pow(per_million, 0.25)", samples)
 
     own_product = "max(IF(sample_a = sample_b, product, 0))"
     lengths = [f"sqrt({own_product} OVER (PARTITION BY sample_{side}))" for side in "ab"]
@@ -66,13 +66,3 @@ def predict_tissues(junctions: DataFrame, tissues: DataFrame) -> DataFrame:
         .withColumnRenamed("tissue", "listed_tissue")
         .join(predictions, "sample_id", "left")
     )
-
-
-def _common_cells(counts: DataFrame, min_samples: int, value: str) -> DataFrame:
-    """Give matrix cells for common junctions. All others fold into one empty cell per sample."""
-    is_common = f"n_samples >= {min_samples}"
-    return counts.selectExpr(
-        "sample_id",
-        f"IF({is_common}, {JUNCTION_LABEL}, 'rare') AS feature",
-        f"IF({is_common}, {value}, 0) AS value",
-    ).distinct()

@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splicemill.plans.grouping import MAX_GROUP_ROWS, batch_groups
+from splicemill.plans.grouping import batch_groups
 from splicemill.plans.windows import position_block, with_group_totals
 from splicemill.schemas import GENE, TRANSCRIPT
 from splicemill.storage.parquet import materialize
@@ -16,20 +16,17 @@ _GENE_JUNCTION = [*GENE, "start_pos", "end_pos"]
 _ABUNDANCES = "seqname string, gene_id string, transcript_id string, abundance double"
 
 
-def isoform_abundance(
-    intron_reads: DataFrame, iterations: int = ITERATIONS, max_gene_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
+def isoform_abundance(intron_reads: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Run expectation-maximisation in every gene, from equal abundances.
 
     Each iteration divides a junction's reads in proportion to the abundances, then sets every
-    abundance to the reads received per intron. Genes of up to ``max_gene_rows`` intron rows
-    iterate inside tasks, many at a time; larger ones take the same steps as Spark jobs.
+    abundance to the reads received per intron. Ordinary genes iterate inside tasks, many at a
+    time; a gene too large for one task takes the same steps as Spark jobs.
     """
     batched, oversized = batch_groups(
         intron_reads.selectExpr(*_GENE_JUNCTION, "transcript_id", "unique_reads"),
         GENE,
         ["transcript_id", position_block("start_pos")],
-        max_gene_rows,
     )
     abundances = _iterate_in_tasks(batched, iterations)
     if oversized is not None:

@@ -8,25 +8,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splicemill.functions.attributes import raw_attribute, raw_items
+from splicemill.functions.attributes import raw_items
 from splicemill.operators.features import IS_EXON_OR_CDS
 from splicemill.plans.intervals import join_contained
+from splicemill.plans.sizing import measure_groups
 from splicemill.plans.windows import (
     first_per_group,
     position_block,
-    split_if_large,
     with_group_totals,
     with_running,
 )
 from splicemill.schemas import (
     COMPLETE,
     EXONS,
+    GENE,
     INTRONS,
     TRANSCRIPT,
     VERSION,
     column_names,
     versioned,
 )
+from splicemill.sources.gff3 import with_raw_attributes
 
 PROTEIN_CODING = ("protein_coding",)
 
@@ -132,7 +134,8 @@ def with_exon_counts(exons: DataFrame) -> DataFrame:
 
 def exon_table(features: DataFrame, gene_types: Sequence[str] = PROTEIN_CODING) -> DataFrame:
     """Give the distinct, classed and counted exons of each transcript of the given gene types."""
-    exons = classify_exons(distinct_exons(select_gene_types(features, gene_types)))
+    chosen = measure_groups(select_gene_types(features, gene_types), versioned(features, GENE))
+    exons = classify_exons(distinct_exons(chosen))
     return with_exon_counts(exons).selectExpr(*versioned(features, column_names(EXONS)))
 
 
@@ -157,12 +160,11 @@ def exons_and_introns(exons: DataFrame) -> DataFrame:
         "int(NULL) AS intron_number",
         f"explode(IF({_HAS_GAP}, array(false, true), array(false))) AS is_intron",
     )
-    return both.selectExpr(
-        *(
-            f"IF(is_intron, {_INTRON_BEFORE_EXON.get(name, name)}, {name}) AS {name}"
-            for name in versioned(exons, column_names(COMPLETE))
-        )
-    )
+    either = {
+        name: f"IF(is_intron, {sql}, {name}) AS {name}" for name, sql in _INTRON_BEFORE_EXON.items()
+    }
+    columns = versioned(exons, column_names(COMPLETE))
+    return both.selectExpr(*(either.get(name, name) for name in columns))
 
 
 def annotation_order() -> list[str | Column]:
@@ -176,18 +178,17 @@ def gff3_with_introns(records: DataFrame) -> DataFrame:
     Exons of all gene types are grouped by parent. An intron shares its ``line_id`` with the exon
     before it, so ordering by ``line_id`` and ``is_intron`` puts it right behind that exon.
     """
-    parents = f"array_distinct({raw_items(raw_attribute('Parent'))})"
     parent = [VERSION, "seqname", "parent"]
+    exons = with_raw_attributes(records.where("feature_type = 'exon'"), parents="Parent")
+    by_parent = exons.selectExpr("*", f"explode(array_distinct({raw_items('parents')})) AS parent")
     # Among exons with equal bounds, only the last line can precede a gap.
-    exons = first_per_group(
-        records.where("feature_type = 'exon'").selectExpr(
-            VERSION, "seqname", f"explode({parents}) AS parent", "start_pos", "end_pos",
-            "line_id", "strand",
-        ),
+    distinct = first_per_group(
+        by_parent.select(*parent, "start_pos", "end_pos", "line_id", "strand"),
         [*parent, "start_pos", "end_pos"],
         "line_id DESC",
     )
-    introns = _look_back(exons, parent, ["line_id", "strand"]).where(_HAS_GAP).selectExpr(
+    gaps = _look_back(distinct, parent, ["line_id", "strand"]).where(_HAS_GAP)
+    introns = gaps.selectExpr(
         VERSION,
         "earlier.line_id",
         "true AS is_intron",
@@ -216,7 +217,7 @@ def _look_back(exons: DataFrame, chain: list[str], carried: list[str]) -> DataFr
         exons,
         chain,
         ["start_pos", "end_pos"],
-        split_if_large(exons, position_block("start_pos")),
+        position_block("start_pos"),
         before={
             "reach": "max(end_pos)",
             "earlier": f"max(struct(start_pos, end_pos, {', '.join(carried)}))",

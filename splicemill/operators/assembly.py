@@ -18,7 +18,7 @@ from splicemill.operators.scoring import (
     weakest_introns,
 )
 from splicemill.plans.intervals import join_contained
-from splicemill.plans.windows import first_per_group
+from splicemill.plans.windows import first_per_group, position_block, with_group_totals
 from splicemill.schemas import GENE, JUNCTION, TRANSCRIPT
 from splicemill.storage.parquet import materialize
 
@@ -28,9 +28,8 @@ MAX_EXON_EXTENSION = 200
 
 _NOVEL = ["seqname", "novel_start", "novel_end"]
 _FIT = [*TRANSCRIPT, "novel_start", "novel_end"]
-_CODING_LENGTH = (
-    "sum(IF(cds_coverage = 'none', 0, least(end_cds, end_pos) - greatest(start_cds, start_pos) + 1))"
-)
+_CODING_BASES = "least(end_cds, end_pos) - greatest(start_cds, start_pos) + 1"
+_CODING_LENGTH = f"sum(IF(cds_coverage = 'none', 0, {_CODING_BASES}))"
 
 
 def assemble_novel_isoforms(
@@ -112,10 +111,16 @@ def _supported_junctions(labelled: DataFrame, introns: DataFrame) -> DataFrame:
 
 
 def _templates(exons: DataFrame, annotated: DataFrame) -> DataFrame:
-    """Give each spliced transcript's reads and coding length, and its gene's means."""
+    """Give each usable transcript's reads and coding length, and its gene's means.
+
+    A transcript is usable if all its exons are separated, as else an edit would be ambiguous.
+    """
     lengths = exons.groupBy(*TRANSCRIPT).agg(F.expr(f"{_CODING_LENGTH} AS template_length"))
+    counted = with_group_totals(
+        annotated, TRANSCRIPT, [position_block("start_pos")], n_introns="sum(1)"
+    )
     return (
-        weakest_introns(annotated)
+        weakest_introns(counted.where("n_introns = nexons - 1"))
         .selectExpr(*TRANSCRIPT, "unique_reads AS template_reads", "gene_mean", "gene_mean_cds")
         .join(lengths, TRANSCRIPT)
     )
@@ -127,16 +132,16 @@ def _smallest_edits(novel: DataFrame, exons: DataFrame, templates: DataFrame) ->
         novel.selectExpr(*_NOVEL, "novel_start - 1 AS base"),
         exons.selectExpr("*", "start_pos AS low", f"end_pos + {MAX_EXON_EXTENSION} AS high"),
         "start_pos DESC, end_pos",
-    ).selectExpr(*_FIT, "start_pos AS left_exon", "base - end_pos AS left_shift")
+    ).selectExpr(*_FIT, "end_pos AS left_exon_end", "base - end_pos AS left_shift")
     right = _flanking_exons(
         novel.selectExpr(*_NOVEL, "novel_end + 1 AS base"),
         exons.selectExpr("*", f"start_pos - {MAX_EXON_EXTENSION} AS low", "end_pos AS high"),
         "end_pos, start_pos DESC",
-    ).selectExpr(*_FIT, "end_pos AS right_exon", "start_pos - base AS right_shift")
+    ).selectExpr(*_FIT, "start_pos AS right_exon_start", "start_pos - base AS right_shift")
     fits = (
         left.join(right, _FIT)
         .where("left_shift = 0 OR right_shift = 0")
-        .where("novel_start - left_shift <= novel_end + right_shift")
+        .where("left_exon_end < right_exon_start")
         .join(templates, TRANSCRIPT)
     )
     order = "abs(left_shift + right_shift), template_reads DESC, transcript_id"
@@ -161,15 +166,13 @@ def _spliced_exons(edits: DataFrame, exons: DataFrame) -> DataFrame:
     CDS that ran up to a moved boundary follows it; CDS that is cut off entirely is gone.
     """
     template = exons.withColumnRenamed("transcript_id", "template_id")
-    is_left = "start_pos = left_exon AND end_pos = novel_start - 1 - left_shift"
-    is_right = "end_pos = right_exon AND start_pos = novel_end + 1 + right_shift"
     moved = (
         edits.join(template, [*GENE, "template_id"])
-        .where(f"end_pos < left_exon OR start_pos > right_exon OR ({is_left}) OR ({is_right})")
+        .where("end_pos <= left_exon_end OR start_pos >= right_exon_start")
         .selectExpr(
             "*",
-            f"IF({is_right}, novel_end + 1, start_pos) AS new_start",
-            f"IF({is_left}, novel_start - 1, end_pos) AS new_end",
+            "IF(start_pos = right_exon_start, novel_end + 1, start_pos) AS new_start",
+            "IF(end_pos = left_exon_end, novel_start - 1, end_pos) AS new_end",
         )
         .selectExpr(
             "*",

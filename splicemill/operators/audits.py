@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from splicemill.functions.text import bare_seqname
 from splicemill.operators.samples import listed_rows, sample_counts, sheet_entries
+from splicemill.plans.sizing import lookup_table
 from splicemill.schemas import JUNCTION
-from splicemill.storage.parquet import materialize
 
 
 def reconcile_sheet(junctions: DataFrame, sheet: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def reconcile_sheet(junctions: DataFrame, sheet: DataFrame) -> DataFrame:
 
 def unknown_sequence_names(junctions: DataFrame, features: DataFrame) -> DataFrame:
     """Count what each sample loses on sequences that the annotation lacks, and suggest a name."""
-    known = materialize(features.select("seqname").distinct())
+    known = lookup_table(features.select("seqname").distinct())
     bare_name = F.expr(f"{bare_seqname('seqname')} AS bare_name")
     suggestions = known.groupBy(bare_name).agg(F.expr("min(seqname) AS suggested_seqname"))
     return (

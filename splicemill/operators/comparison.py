@@ -8,7 +8,6 @@ from splicemill.operators.scoring import IS_CODING
 from splicemill.plans.windows import (
     first_per_group,
     position_block,
-    split_if_large,
     with_group_totals,
     with_running,
 )
@@ -178,7 +177,7 @@ def _with_rare_flag(members: DataFrame) -> DataFrame:
         counted,
         ["dialect", "chain"],
         ["users", "start_pos", "end_pos"],
-        split_if_large(counted, f"struct(users, {position_block('start_pos')} AS stretch)"),
+        f"struct(users, {position_block('start_pos')} AS stretch)",
         before={"rarer": "sum(1)"},
     )
     dispensable = f"chain.size * {100 - SIMILAR_PERCENT} div 100"

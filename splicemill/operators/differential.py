@@ -58,14 +58,14 @@ def with_q_values(tests: DataFrame, family: str) -> DataFrame:
     Both passes run over distinct p-values in blocks, so no task sorts a whole family.
     """
     tests = materialize(tests)
-    along = ([family], ["p_value"], _P_VALUE_BLOCK)
+    along = {"keys": [family], "order": ["p_value"], "block": _P_VALUE_BLOCK, "large_groups": True}
     ranked = with_running(
         tests.where("p_value IS NOT NULL").groupBy(family, "p_value").count(),
-        *along,
+        **along,
         before={"smaller": "sum(count)"},
         overall={"n_tests": "sum(count)"},
     ).selectExpr(family, "p_value", "p_value * n_tests / (smaller + count) AS adjusted")
-    q_values = with_running(ranked, *along, after={"later": "min(adjusted)"}).selectExpr(
+    q_values = with_running(ranked, **along, after={"later": "min(adjusted)"}).selectExpr(
         family, "p_value", "least(adjusted, later, 1) AS q_value"
     )
     return tests.join(q_values, [family, "p_value"], "left").selectExpr(*tests.columns, "q_value")

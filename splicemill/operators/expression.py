@@ -10,6 +10,7 @@ from splicemill.operators.samples import (
     with_per_million,
     with_tissue,
 )
+from splicemill.plans.sizing import lookup_table
 from splicemill.plans.windows import top_per_group
 from splicemill.schemas import GENE, JUNCTION
 from splicemill.storage.parquet import materialize
@@ -58,7 +59,7 @@ def gene_expression(introns: DataFrame, junctions: DataFrame) -> DataFrame:
         .join(sizes, GENE)
         .selectExpr("* EXCEPT (n_junctions)", "total_reads / n_junctions AS mean_reads")
     )
-    totals = materialize(means.groupBy("sample_id").agg(F.expr("sum(mean_reads) AS all_genes")))
+    totals = lookup_table(means.groupBy("sample_id").agg(F.expr("sum(mean_reads) AS all_genes")))
     return means.join(totals, "sample_id").selectExpr(
         *means.columns, "mean_reads * 1e6 / all_genes AS per_million"
     )
@@ -103,7 +104,7 @@ def downsample_reads(junctions: DataFrame, seed: int = 0) -> DataFrame:
     """
     counts = materialize(positive_counts(junctions))
     target = "percentile_disc(0.5) WITHIN GROUP (ORDER BY depth) OVER ()"
-    rates = materialize(
+    rates = lookup_table(
         sample_depths(counts).selectExpr("sample_id", f"least({target} / depth, 1) AS keep_rate")
     )
     return (

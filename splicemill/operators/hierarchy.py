@@ -31,25 +31,40 @@ def addressable(linked: DataFrame) -> DataFrame:
 def feature_roots(records: DataFrame) -> DataFrame:
     """Follow each record's first parent to the top, however deep the nesting.
 
-    ``status`` is 'rooted', 'orphan' if the last link names no record, or 'cycle'. Each pass
-    replaces a record's ancestor by that ancestor's own, doubling the distance covered. Once a
-    pass settles no record, all that remain lead into cycles.
+    ``status`` is 'rooted', 'orphan' if the last link names no record, or 'cycle'. Most records
+    are leaves, so only parents take part in the iteration and the leaves follow in one join.
+    """
+    links = materialize(_first_links(records))
+    children = links.where("status IS NULL")
+    parent_lines = children.selectExpr("ancestor AS line_id").distinct()
+    parents = _climb(links.join(parent_lines, "line_id", "left_semi"))
+    return (
+        links.where("status IS NOT NULL")
+        .union(_jump(children, parents))
+        .selectExpr(
+            "line_id",
+            "ifnull(status, 'cycle') AS status",
+            "IF(status IS NULL, NULL, ancestor) AS root_line_id",
+            "root_type",
+            "int(IF(status IS NULL, NULL, depth)) AS depth",
+        )
+    )
+
+
+def _climb(links: DataFrame) -> DataFrame:
+    """Replace each ancestor by that ancestor's own until all are settled, doubling the distance.
+
+    Once a pass settles no record, all that remain lead into cycles; they keep a null status.
     """
     progress = {"settled": "count(status)", "climbing": "count_if(status IS NULL)"}
-    state, counts = materialize_measured(_first_links(records), **progress)
+    state, counts = materialize_measured(links, **progress)
     settled = []
     while counts["settled"] and counts["climbing"]:
         settled.append(state.where("status IS NOT NULL"))
         climbing = state.where("status IS NULL")
         ancestors = reduce(DataFrame.union, settled, climbing)
         state, counts = materialize_measured(_jump(climbing, ancestors), **progress)
-    return reduce(DataFrame.union, settled, state).selectExpr(
-        "line_id",
-        "ifnull(status, 'cycle') AS status",
-        "IF(status IS NULL, NULL, ancestor) AS root_line_id",
-        "root_type",
-        "int(IF(status IS NULL, NULL, depth)) AS depth",
-    )
+    return reduce(DataFrame.union, settled, state)
 
 
 def _first_links(records: DataFrame) -> DataFrame:

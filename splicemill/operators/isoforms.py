@@ -137,6 +137,7 @@ def score_percentiles(transcript_scores: DataFrame) -> DataFrame:
         ["ncds"],
         ["rna2sj_cds"],
         "floor(rna2sj_cds)",
+        large_groups=True,
         before={"lower": "sum(equal)"},
         overall={"total": "sum(equal)"},
     )

@@ -111,6 +111,7 @@ def nearest_splice_sites(junctions: DataFrame, introns: DataFrame) -> DataFrame:
         ["seqname", "side"],
         ["position"],
         position_block("position"),
+        large_groups=True,
         before={"below": "max(site)"},
         after={"above": "min(site)"},
     )
@@ -174,5 +175,6 @@ def _gene_tallies(observed: DataFrame, genes: DataFrame) -> DataFrame:
         ["seqname"],
         ["position"],
         position_block("position"),
+        large_groups=True,
         before={"opened": "sum(opens)", "closed": "sum(closes)"},
     ).selectExpr("seqname", "position", "opened + opens AS opened", "closed")

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splicemill.plans.grouping import MAX_GROUP_ROWS, batch_groups
+from splicemill.plans.grouping import batch_groups
 from splicemill.plans.windows import position_block
 from splicemill.schemas import GENE, TRANSCRIPT
 from splicemill.storage.parquet import materialize, materialize_measured
@@ -26,13 +26,11 @@ _RESULTS = (
 )
 
 
-def strongest_splice_paths(
-    exons: DataFrame, intron_reads: DataFrame, max_gene_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
+def strongest_splice_paths(exons: DataFrame, intron_reads: DataFrame) -> DataFrame:
     """Compare each transcript's own reads with the best path between its first and last exon.
 
-    Genes with up to ``max_gene_rows`` edges and routes are searched inside tasks, many at a time;
-    larger ones take the same passes as Spark joins.
+    Ordinary genes are searched inside tasks, many at a time; a gene too large for one task takes
+    the same passes as Spark joins.
     """
     intron_reads = materialize(intron_reads)
     # A node is an exon's start, or its end with the sign flipped to tell the two apart.
@@ -50,7 +48,7 @@ def strongest_splice_paths(
         .union(exons.selectExpr(*GENE, "start_pos", "-end_pos", f"{_UNLIMITED}"))
         .distinct()
     )
-    batched, oversized = batch_groups(graph, GENE, [position_block("source")], max_gene_rows)
+    batched, oversized = batch_groups(graph, GENE, [position_block("source")])
     found = _search_in_tasks(batched)
     if oversized is not None:
         found = found.union(_search_across_tasks(oversized))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splicemill.operators.samples import JUNCTION_LABEL, listed_rows, sample_counts
+from splicemill.operators.samples import listed_rows, matrix_cells, positive_counts
 from splicemill.plans.matrices import sample_products
+from splicemill.plans.sizing import broadcast_if_small
 from splicemill.schemas import JUNCTION
 from splicemill.storage.parquet import materialize, materialize_counted
 
@@ -97,27 +98,21 @@ def sample_correlations(junctions: DataFrame) -> DataFrame:
     Pairs come in both orders, and each sample is also paired with itself. ``correlation`` is null
     if either sample has the same count everywhere; ``n_shared`` counts junctions that both read.
     """
-    panel, size = materialize_counted(
-        junctions.where("annotated = 1").selectExpr(*JUNCTION, "true AS in_panel").distinct()
+    panel, size = materialize_counted(junctions.where("annotated = 1").select(*JUNCTION).distinct())
+    counts = positive_counts(junctions).join(panel, JUNCTION)
+    cells = materialize(matrix_cells(counts, "log1p(unique_reads)", junctions)).selectExpr(
+        "*", "double(value > 0) AS seen"
     )
-    # A sample's rows outside the panel collapse into one empty cell, which keeps it in the result.
-    cells = materialize(
-        sample_counts(junctions)
-        .join(panel, JUNCTION, "left")
-        .selectExpr("*", "IF(in_panel, log1p(unique_reads), 0) AS level")
-        .selectExpr("sample_id", f"IF(level > 0, {JUNCTION_LABEL}, '') AS feature", "level")
-        .distinct()
-    ).selectExpr("*", "double(level > 0) AS seen")
-    is_flat = f"sum(seen) = 0 OR (sum(seen) = {size} AND min(nullif(level, 0)) = max(level))"
-    scatter = f"sum(level * level) - try_divide(pow(sum(level), 2), {size})"
+    is_flat = f"sum(seen) = 0 OR (sum(seen) = {size} AND min(nullif(value, 0)) = max(value))"
+    scatter = f"sum(value * value) - try_divide(pow(sum(value), 2), {size})"
     moments = cells.groupBy("sample_id").agg(
-        F.expr("sum(level) AS total"), F.expr(f"IF({is_flat}, NULL, sqrt({scatter})) AS spread")
+        F.expr("sum(value) AS total"), F.expr(f"IF({is_flat}, NULL, sqrt({scatter})) AS spread")
     )
-    pairs = sample_products(cells, ["level", "seen"])
+    pairs = sample_products(cells, ["value", "seen"])
     for side in "ab":
         named = moments.toDF(f"sample_{side}", f"total_{side}", f"spread_{side}")
         pairs = pairs.join(named, f"sample_{side}")
-    covariation = f"level - try_divide(total_a * total_b, {size})"
+    covariation = f"value - try_divide(total_a * total_b, {size})"
     return pairs.selectExpr(
         "*", f"try_divide({covariation}, spread_a * spread_b) AS ratio"
     ).selectExpr(
@@ -174,7 +169,7 @@ def discovery_curve(junctions: DataFrame, introns: DataFrame) -> DataFrame:
     )
     added = (
         junctions.where("unique_reads >= 1")
-        .join(samples, "sample_id")
+        .join(broadcast_if_small(samples), "sample_id")
         .groupBy(*JUNCTION)
         .agg(F.expr("min(sample_rank) AS sample_rank"))
         .join(introns.selectExpr(*JUNCTION, "true AS is_intron").distinct(), JUNCTION, "left")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splicemill.plans.sizing import broadcast_if_small, lookup_table
 from splicemill.plans.windows import first_per_group
 from splicemill.schemas import JUNCTION
 from splicemill.storage.parquet import materialize
@@ -35,7 +36,7 @@ def sample_tissues(sheet: DataFrame, run_suffix: str = RUN_SUFFIX) -> DataFrame:
 
 def with_tissue(rows: DataFrame, tissues: DataFrame) -> DataFrame:
     """Add each row's tissue, which is null if its sample is not listed."""
-    return rows.join(tissues.select("sample_id", "tissue"), "sample_id", "left")
+    return rows.join(broadcast_if_small(tissues.select("sample_id", "tissue")), "sample_id", "left")
 
 
 def listed_rows(rows: DataFrame, tissues: DataFrame) -> DataFrame:
@@ -79,6 +80,15 @@ def with_per_million(counts: DataFrame) -> DataFrame:
     Depths are aggregated and joined back, because one sample may hold much of the cohort.
     """
     stored = materialize(counts)
-    return stored.join(materialize(sample_depths(stored)), "sample_id").selectExpr(
+    return stored.join(lookup_table(sample_depths(stored)), "sample_id").selectExpr(
         *counts.columns, "unique_reads * 1e6 / depth AS per_million"
     )
+
+
+def matrix_cells(counts: DataFrame, value: str, samples: DataFrame) -> DataFrame:
+    """Turn counts into the ``feature`` and ``value`` cells of a sample-by-junction matrix.
+
+    Every ``sample_id`` of ``samples`` also gets an empty cell, so that it has a row in any case.
+    """
+    cells = counts.selectExpr("sample_id", f"{JUNCTION_LABEL} AS feature", f"{value} AS value")
+    return cells.union(samples.selectExpr("sample_id", "''", "0D").distinct())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splicemill.functions.numeric import min_max_scaled, rounded
+from splicemill.plans.sizing import measure_groups
 from splicemill.plans.windows import (
     first_per_group,
     position_block,
@@ -31,6 +32,7 @@ _RATIOS = {"rna2sj": "gene_mean", "rna2sj_cds": "gene_mean_cds"}
 
 def attach_reads(introns: DataFrame, peaks: DataFrame) -> DataFrame:
     """Give each intron its junction's peak; an unseen intron has 0 reads and no tissue."""
+    introns = measure_groups(introns, versioned(introns, GENE))
     return introns.join(peaks, JUNCTION, "left").selectExpr(
         *introns.columns, "ifnull(unique_reads, 0) AS unique_reads", "tissue"
     )

@@ -17,7 +17,7 @@ QUANTILE_ACCURACY = 10_000
 HEAVY_ONE_IN = 1000
 HEAVY_COUNTERS = 2**14
 # The standard error of a Jaccard estimate is at most 0.5 / sqrt(MINHASH_BINS).
-MINHASH_BINS = 1024
+MINHASH_BINS = 2048
 
 _JUNCTION_HASH = f"xxhash64({', '.join(JUNCTION)})"
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from splicemill.operators.samples import listed_rows, positive_counts
 from splicemill.plans.intervals import LONGEST_POSSIBLE
-from splicemill.plans.windows import position_block, split_if_large, with_group_totals, with_running
+from splicemill.plans.windows import position_block, with_group_totals, with_running
 from splicemill.schemas import GENE, JUNCTION, TRANSCRIPT
 from splicemill.storage.parquet import materialize
 
@@ -47,7 +47,7 @@ def exon_inclusion(introns: DataFrame, totals: DataFrame) -> DataFrame:
         introns,
         TRANSCRIPT,
         ["start_pos"],
-        split_if_large(introns, position_block("start_pos")),
+        position_block("start_pos"),
         before={"left_start": "max(start_pos)", "left_end": "max(end_pos)"},
     )
     skips = totals.selectExpr("seqname", "start_pos AS left_start", "end_pos AS right_end")
@@ -94,7 +94,7 @@ def classify_alternative_introns(complete: DataFrame) -> DataFrame:
             "AS (mirrored, near, far)",
         )
     )
-    block = split_if_large(views, position_block("near"))
+    block = position_block("near")
     introns = (
         with_running(
             views,

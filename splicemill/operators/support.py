@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from splicemill.operators.samples import positive_counts, sample_counts, with_per_million
 from splicemill.operators.scoring import IS_CODING, eligible_introns
-from splicemill.plans.sizing import distinct_names
+from splicemill.plans.sizing import distinct_names, lookup_table
 from splicemill.plans.windows import position_block, top_per_group, with_group_totals
 from splicemill.schemas import GENE, JUNCTION, TRANSCRIPT
 from splicemill.storage.parquet import materialize, materialize_counted
@@ -242,4 +242,4 @@ def _cohort_memberships(counts: DataFrame, words: list[str]) -> DataFrame:
             )
         )
     )
-    return materialize(seats.join(drawn, "seat").selectExpr("sample_id", *words))
+    return lookup_table(seats.join(drawn, "seat").selectExpr("sample_id", *words))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from splicemill.operators.features import IS_EXON_OR_CDS
 from splicemill.operators.hierarchy import ID_SCOPE, addressable, with_links
-from splicemill.plans.windows import position_block, split_if_large, with_group_totals, with_running
+from splicemill.plans.windows import position_block, with_group_totals, with_running
 from splicemill.schemas import TRANSCRIPT, VERSION
 from splicemill.sources.gff3 import malformed_lines, parse_records
 from splicemill.storage.parquet import materialize
@@ -60,7 +60,7 @@ def transcript_faults(features: DataFrame) -> DataFrame:
         bounds,
         TRANSCRIPT,
         ["start_pos", "is_cds", "end_pos"],
-        split_if_large(bounds, position_block("start_pos")),
+        position_block("start_pos"),
         before={"reach": "max(IF(is_cds, NULL, end_pos))", "exons_before": "sum(int(NOT is_cds))"},
     )
     from_the_end = "ifnull(agreed_number + exons_before, 0)"

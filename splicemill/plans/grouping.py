@@ -1,35 +1,35 @@
-"""Run an iterative method per group: inside tasks for ordinary groups, by joins for huge ones."""
+"""Run an iterative method per group: inside tasks for ordinary groups, by joins for hot ones."""
 
 import math
 
 from pyspark.sql import DataFrame
 
+from splicemill.plans.sizing import MAX_GROUP_SETTING, setting
 from splicemill.plans.windows import with_group_totals
 from splicemill.storage.parquet import materialize_measured
 
-MAX_GROUP_ROWS = 200_000
+ROWS_PER_BATCH = 200_000
 
 
 def batch_groups(
-    rows: DataFrame, keys: list[str], salt_by: list[str], max_group_rows: int = MAX_GROUP_ROWS
+    rows: DataFrame, keys: list[str], salt_by: list[str]
 ) -> tuple[DataFrame, DataFrame | None]:
     """Separate the groups that fit one task from those that do not.
 
-    The first result gives whole small groups a ``batch`` number and is partitioned by it, about
-    ``MAX_GROUP_ROWS`` rows to a batch. The second has all other groups' rows; None if none exist.
+    The first result gives whole small groups a ``batch`` number and has one partition per batch.
+    The second has the rows of all hot groups, or is None if there are none.
     """
+    is_hot = f"group_rows > {setting(rows, MAX_GROUP_SETTING)}"
     sized, found = materialize_measured(
         with_group_totals(rows, keys, salt_by, group_rows="sum(1)"),
-        all_rows="count(*)",
-        oversized_rows=f"count_if(group_rows > {max_group_rows})",
+        small_rows=f"count_if(NOT {is_hot})",
+        hot_rows=f"count_if({is_hot})",
     )
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    batches = max(cores, math.ceil(found["all_rows"] / MAX_GROUP_ROWS))
+    batches = max(cores, math.ceil(found["small_rows"] / ROWS_PER_BATCH))
     batched = (
-        sized.where(f"group_rows <= {max_group_rows}")
-        .selectExpr(*rows.columns, f"pmod(xxhash64({', '.join(keys)}), {batches}) AS batch")
-        .repartition(batches, "batch")
+        sized.where(f"NOT {is_hot}")
+        .selectExpr(*rows.columns, f"pmod(hash({', '.join(keys)}), {batches}) AS batch")
+        .repartitionById(batches, "batch")
     )
-    if not found["oversized_rows"]:
-        return batched, None
-    return batched, sized.where(f"group_rows > {max_group_rows}").drop("group_rows")
+    return batched, sized.where(is_hot).drop("group_rows") if found["hot_rows"] else None

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,9 @@ MAX_DIRECT_SAMPLES = 2000
 SPARE_AXES = 7
 MAX_POWER_STEPS = 200
 AXIS_TOLERANCE = 1e-7
-NEGLIGIBLE_VARIANCE = 1e-9
+# An axis with less variance, or with a smaller share of the total, is rounding noise.
+NEGLIGIBLE_VARIANCE = 1e-6
+NEGLIGIBLE_SHARE = 1e-10
 
 
 def sample_products(
@@ -32,46 +35,33 @@ def sample_products(
     feature is ever expanded into pairs of rows, and a task's size is independent of the cohort's.
     The cells are read twice, so pass a stored table.
     """
-    cells = cells.selectExpr("sample_id", "feature", *values)
-    samples, size = materialize_measured(
-        cells.groupBy("sample_id").count(), samples="count(*)", cells="ifnull(sum(count), 0)"
-    )
-    tiles = max(1, math.ceil(size["samples"] / samples_per_tile))
-    cores = cells.sparkSession.sparkContext.defaultParallelism
-    blocks = math.ceil(max(2 * size["cells"] / tiles / CELLS_PER_TASK, cores / tiles**2))
-
-    # A block of zeros with all the samples gives a row even to pairs that share no block.
-    zeros = samples.selectExpr("sample_id", "NULL", *("0" for _ in values), "-1")
-    tiled = (
-        cells.selectExpr("*", f"pmod(xxhash64(feature), {blocks}) AS block")
-        .union(zeros)
-        .selectExpr("*", f"pmod(xxhash64(sample_id), {tiles}) AS tile")
-        .selectExpr("*", f"explode(sequence(0L, {tiles - 1}L)) AS partner")
-        .selectExpr(
-            "* EXCEPT (partner)", "least(tile, partner) AS low", "greatest(tile, partner) AS high"
-        )
-    )
-
-    def multiply(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        _, low, high = key
-        column, names = pd.factorize(block["sample_id"], sort=True)
-        row, _ = pd.factorize(block["feature"], sort=True, use_na_sentinel=False)
-        left, right = (np.unique(column[block["tile"] == tile]) for tile in (low, high))
-        products = {name: np.zeros((len(left), len(right))) for name in values}
-        for slab in block.groupby(row // FEATURES_PER_SLAB).indices.values():
-            for name in values:
-                dense = np.zeros((FEATURES_PER_SLAB, len(names)))
-                dense[row[slab] % FEATURES_PER_SLAB, column[slab]] = block[name].to_numpy()[slab]
-                products[name] += dense[:, left].T @ dense[:, right]
+    tiled = _assign_to_tasks(cells.selectExpr("sample_id", "feature", *values), samples_per_tile)
+
+    def multiply(block: pa.Table) -> pa.Table:
+        low, high = block["low"][0].as_py(), block["high"][0].as_py()
+        samples = block["sample_id"].combine_chunks().dictionary_encode()
+        names, column = samples.dictionary, samples.indices.to_numpy()
+        features = block["feature"].combine_chunks().dictionary_encode().indices.to_numpy()
+        slab, row = np.divmod(features, FEATURES_PER_SLAB)
+        slabs = np.split(np.argsort(slab, kind="stable"), np.cumsum(np.bincount(slab))[:-1])
+        left, right = (np.unique(column[block["tile"].to_numpy() == tile]) for tile in (low, high))
         a, b = np.nonzero((left[:, None] <= right) | (low != high))
-        pairs = {"sample_a": names[left[a]], "sample_b": names[right[b]]}
-        return pd.DataFrame(pairs | {name: product[a, b] for name, product in products.items()})
+        pair = names.take(left[a]), names.take(right[b])
+        result = {"sample_a": pc.min_element_wise(*pair), "sample_b": pc.max_element_wise(*pair)}
+        for name in values:
+            value, product = block[name].to_numpy(), np.zeros((len(left), len(right)))
+            for members in slabs:
+                dense = np.zeros((FEATURES_PER_SLAB, len(names)))
+                dense[row[members], column[members]] = value[members]
+                product += dense[:, left].T @ dense[:, right]
+            result[name] = product[a, b]
+        return pa.table(result)
 
     schema = ", ".join(["sample_a string, sample_b string", *(f"{v} double" for v in values)])
     both_ways = "array(struct(sample_a AS a, sample_b AS b), struct(sample_b AS a, sample_a AS b))"
     return (
-        tiled.groupBy("block", "low", "high")
-        .applyInPandas(multiply, schema)
+        tiled.groupBy("task")
+        .applyInArrow(multiply, schema)
         .groupBy("sample_a", "sample_b")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in values))
         .selectExpr(f"inline(array_distinct({both_ways})) AS (sample_a, sample_b)", *values)
@@ -108,7 +98,7 @@ def leading_axes(
         variances, axes = np.linalg.eigh(_dense(products, names))
     else:
         variances, axes = _power_iteration(products, names, count)
-    negligible = NEGLIGIBLE_VARIANCE * max(total["variance"], 1)
+    negligible = max(NEGLIGIBLE_VARIANCE, NEGLIGIBLE_SHARE * total["variance"])
     kept = [axis for axis in np.argsort(-variances)[:count] if variances[axis] > negligible]
     # An axis is defined up to its sign; make its largest loading positive so that reruns agree.
     loadings = [axes[:, axis] * np.sign(max(axes[:, axis], key=abs)) for axis in kept]
@@ -123,6 +113,30 @@ def leading_axes(
     return products.sparkSession.createDataFrame(pa.table(table))
 
 
+def _assign_to_tasks(cells: DataFrame, samples_per_tile: int) -> DataFrame:
+    """Copy each cell to the tasks that pair its sample's ``tile`` with another, or with itself."""
+    samples, size = materialize_measured(
+        cells.groupBy("sample_id").count(), samples="count(*)", cells="ifnull(sum(count), 0)"
+    )
+    tiles = max(1, math.ceil(size["samples"] / samples_per_tile))
+    tile_pairs = tiles * (tiles + 1) // 2
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(size["cells"] * tiles / CELLS_PER_TASK, cores) / tile_pairs)
+
+    # A last block of zeros with all the samples gives a row even to pairs that share no block.
+    zeros = samples.selectExpr("sample_id", "''", *("0" for _ in cells.columns[2:]), str(blocks))
+    task = f"int(block * {tile_pairs} + high * (high + 1) div 2 + low)"
+    return (
+        cells.selectExpr("*", f"pmod(hash(feature), {blocks}) AS block")
+        .union(zeros)
+        .selectExpr("*", f"pmod(hash(sample_id), {tiles}) AS tile")
+        .selectExpr("*", f"explode(sequence(0, {tiles - 1})) AS partner")
+        .selectExpr("*", "least(tile, partner) AS low", "greatest(tile, partner) AS high")
+        .selectExpr(*cells.columns, "tile", "low", "high", f"{task} AS task")
+        .repartitionById((blocks + 1) * tile_pairs, "task")
+    )
+
+
 def _dense(products: DataFrame, names: list[str]) -> np.ndarray:
     cells, index = products.toArrow().to_pandas(), pd.Index(names)
     matrix = np.zeros((len(names), len(names)))

@@ -1,23 +1,64 @@
 """Size checks that decide how a plan is laid out."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from splicemill.errors import TooManyValuesError
+from splicemill.storage.parquet import materialize
 
 SMALL_INPUT_SETTING = "spark.splicemill.smallInputBytes"
-SMALL_INPUT_BYTES = 16 * 2**20
+MAX_GROUP_SETTING = "spark.splicemill.maxGroupRows"
+DEFAULTS = {SMALL_INPUT_SETTING: 10 * 2**20, MAX_GROUP_SETTING: 200_000}
 MAX_NAMES = 100_000
 
 
+def setting(rows: DataFrame, name: str) -> int:
+    """Read one of the size limits above from the session."""
+    return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Tell whether all that ``rows`` reads is so small that no group can overload a task.
+    """Tell whether all that ``rows`` reads would fit one task with ease.
 
     Looks at file sizes only and runs no job. An input of unknown size counts as large.
     """
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
-    return sum(sizes) < limit
+    return sum(sizes) < setting(rows, SMALL_INPUT_SETTING)
+
+
+def measure_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Find out whether any group is hot, that is, too large for one task.
+
+    The answer is kept as metadata of the last key column, so every later step that groups by
+    these keys, or by more, can ask ``has_hot_group`` instead of counting again.
+    """
+    if has_hot_group(rows, keys) is not None:
+        return rows
+    oversized = f"count > {setting(rows, MAX_GROUP_SETTING)}"
+    hot = not is_small(rows) and rows.groupBy(*keys).count().where(oversized).count() > 0
+    return rows.withMetadata(keys[-1], {"grouped_by": keys, "has_hot_group": hot})
+
+
+def has_hot_group(rows: DataFrame, keys: list[str]) -> bool | None:
+    """Recall what ``measure_groups`` found for these keys; None if they were not measured."""
+    for note in (rows.schema[key].metadata for key in keys):
+        if "grouped_by" in note and set(note["grouped_by"]) <= set(keys):
+            return note["has_hot_group"]
+    return None
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Ask for a broadcast join if the table's files are small; leave any other to a shuffle.
+
+    Joining on a sample, tissue or sequence by broadcast never moves a hot key's rows.
+    """
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Prepare an aggregate of a large table for joining back: store it, then check its size."""
+    return broadcast_if_small(materialize(rows))
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splicemill.plans.sizing import is_small
+from splicemill.plans.sizing import has_hot_group, is_small, measure_groups
 from splicemill.storage.parquet import materialize
 
 POSITION_BLOCK_BITS = 18
@@ -36,28 +36,47 @@ def with_running(
     rows: DataFrame,
     keys: list[str],
     order: list[str],
-    block: str | None,
+    block: str,
     *,
+    large_groups: bool = False,
     before: dict[str, str] | None = None,
     after: dict[str, str] | None = None,
     overall: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add aggregates of the rows strictly before or after each row, or of its whole group.
 
-    The three mappings name SQL calls of ``sum``, ``min`` or ``max``; an empty sum is 0.
-    ``block`` is an expression that never falls along ``order`` and cuts a group into small pieces.
-    Each piece is scanned alone and then corrected with one summary row per other piece. Without a
-    block, each group is one ordinary window.
+    The three mappings name SQL calls of ``sum``, ``min`` or ``max``; an empty sum is 0. If no group
+    is hot, these are ordinary windows. Otherwise groups are cut into pieces by ``block``, an
+    expression that never falls along ``order``. ``large_groups`` cuts them without measuring,
+    for keys such as a sequence or a tissue. Keys must not be null.
     """
     spans = {"before": before or {}, "after": after or {}, "overall": overall or {}}
     wanted = [(name, call, span) for span, calls in spans.items() for name, call in calls.items()]
-    if block is None:
-        return rows.selectExpr(
-            "*", *(f"{_over(call, keys, order, span)} AS {name}" for name, call, span in wanted)
-        )
+    if large_groups or has_hot_group(rows, keys):
+        return _in_pieces(materialize(rows), keys, order, block, wanted)
+    if has_hot_group(rows, keys) is None and not is_small(rows):
+        rows = measure_groups(materialize(rows), keys)
+        if has_hot_group(rows, keys):
+            return _in_pieces(rows, keys, order, block, wanted)
+    return rows.selectExpr(
+        "*", *(f"{_over(call, keys, order, span)} AS {name}" for name, call, span in wanted)
+    )
+
 
+def with_group_totals(
+    rows: DataFrame, keys: list[str], salt_by: list[str], **totals: str
+) -> DataFrame:
+    """Put sums, minima or maxima of each group on all its rows, salting if a group is hot."""
+    salt = f"pmod(xxhash64({', '.join(salt_by)}), {SALTS})"
+    return with_running(rows, keys, [], salt, overall=totals)
+
+
+def _in_pieces(
+    stored: DataFrame, keys: list[str], order: list[str], block: str, wanted: list[tuple]
+) -> DataFrame:
+    """Scan each piece of a group alone, and correct it with one summary row per other piece."""
     piece = [*keys, "_block"]
-    pieces = materialize(rows.selectExpr("*", f"{block} AS _block"))
+    pieces = stored.selectExpr("*", f"{block} AS _block")
     summaries = pieces.groupBy(*piece).agg(
         *(F.expr(f"{call} AS _{name}") for name, call, _ in wanted)
     )
@@ -68,27 +87,9 @@ def with_running(
         from_other_pieces.append(f"{carried} AS _{name}")
         combined = _COMBINE[function].format(_over(call, piece, order, span), f"_{name}")
         results.append(f"_{name} AS {name}" if span == "overall" else f"{combined} AS {name}")
-    corrections = summaries.selectExpr(*piece, *from_other_pieces)
-    return pieces.join(corrections, piece).selectExpr(*rows.columns, *results)
-
-
-def split_if_large(rows: DataFrame, block: str) -> str | None:
-    """Choose the ``block`` for groups that are normally small, such as genes or transcripts.
-
-    Splitting them pays only if the input is large enough to hide a hot one.
-    """
-    return None if is_small(rows) else block
-
-
-def with_group_totals(
-    rows: DataFrame, keys: list[str], salt_by: list[str], **totals: str
-) -> DataFrame:
-    """Put sums, minima or maxima of each group on all its rows.
-
-    In a large input, groups are salted by the ``salt_by`` expressions.
-    """
-    salt = split_if_large(rows, f"pmod(xxhash64({', '.join(salt_by)}), {SALTS})")
-    return with_running(rows, keys, [], salt, overall=totals)
+    # A merge join shuffles by piece. Broadcasting the rows instead would leave them by group.
+    corrections = summaries.selectExpr(*piece, *from_other_pieces).hint("merge")
+    return pieces.join(corrections, piece).selectExpr(*stored.columns, *results)
 
 
 def _over(call: str, keys: list[str], order: list[str], span: str) -> str:

@@ -42,8 +42,8 @@ def export_gff3_with_introns(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_path(spark, "releases")
 
     def export(version: str, path: str) -> DataFrame:
-        written = read_lines(spark, annotate.export_gff3_with_introns(spark, path, version, output))
-        features = written.where(F.col("line_text") != exports.GFF3_HEADER)
+        folder = annotate.export_gff3_with_introns(spark, path, version, output)
+        features = read_lines(spark, folder, "\n").where(F.col("line_text") != exports.GFF3_HEADER)
         return features.select(F.lit(version), "line_text")
 
     releases = Study(spark, data_dir).releases()

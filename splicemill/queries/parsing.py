@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from splicemill.jobs.ingest import SampleArchive
+from splicemill.jobs import ingest
 from splicemill.operators import features, hierarchy
-from splicemill.queries.study import Study
+from splicemill.queries.study import NEW_BATCH_FOLDER, Study
 from splicemill.sources.gff3 import explode_attributes
 from splicemill.sources.labelled import rejected_lines
 from splicemill.sources.star import parse_star_lines
@@ -50,8 +50,13 @@ def scan_star_junctions(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_sample_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the new junction files as loaded: typed and labelled, or quarantined."""
     study = Study(spark, data_dir)
-    archive = SampleArchive(spark, scratch_path(spark, "archive"))
-    archive.load(study.new_batch, study.tissues)
+    archive = ingest.ingest_sample_folders(
+        spark,
+        NEW_BATCH_FOLDER,
+        sheet=study.path("sample_sheet"),
+        output=scratch_path(spark, "archive"),
+        landing_table=study.path("star_lines"),
+    )
     refused = archive.quarantine().drop("file_path", "line_text")
     return archive.junctions().unionByName(refused, allowMissingColumns=True)
 

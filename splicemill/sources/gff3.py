@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splicemill.functions.attributes import decoded_items, raw_attribute
+from splicemill.functions.attributes import decoded_items, raw_attribute, searchable
 from splicemill.functions.text import decimal_number, percent_decoded, tab_fields
 from splicemill.plans.projection import with_computed_once
 from splicemill.plans.sizing import spread
@@ -73,7 +73,9 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def with_raw_attributes(records: DataFrame, **keys: str) -> DataFrame:
     """Add one column per named attribute key, undecoded, and empty where a record lacks it."""
-    return with_computed_once(records, **{name: raw_attribute(key) for name, key in keys.items()})
+    prepared = records.selectExpr("*", f"{searchable('attributes')} AS _searchable")
+    values = {name: raw_attribute("_searchable", key) for name, key in keys.items()}
+    return with_computed_once(prepared, **values).drop("_searchable")
 
 
 def explode_attributes(records: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splicemill.errors import MissingInputError
 from splicemill.functions.text import tab_fields
 from splicemill.plans.projection import with_computed_once
 from splicemill.schemas import STAR_FIELDS, STAR_JUNCTIONS, column_types
@@ -21,9 +20,14 @@ _LINE_FORMAT = r"^[^\t]+(?:\t[0-9]{1,18}){8}\z"
 _PARENT_FOLDER = "substring_index(substring_index(file_path, '/', -2), '/', 1) AS sample_id"
 
 
+def sample_file_pattern(folder: str) -> str:
+    """The glob pattern of the junction files that lie one folder below ``folder``."""
+    return f"{folder.rstrip('/')}/*/{FILE_NAME}"
+
+
 def read_sample_files(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
     """Read the lines of every sample's junction file, with its folder's name as ``sample_id``."""
-    pattern = f"{folder.rstrip('/')}/*/{FILE_NAME}"
+    pattern = sample_file_pattern(folder)
     require(spark, pattern, "junction file")
     lines = read_numbered_lines(spark, pattern) if numbered else read_lines(spark, pattern)
     return lines.selectExpr("*", _PARENT_FOLDER)
@@ -31,12 +35,8 @@ def read_sample_files(spark: SparkSession, folder: str, numbered: bool = False)
 
 def select_sample_files(lines: DataFrame, folder: str) -> DataFrame:
     """Pick the same lines as ``read_sample_files`` out of a landing table of mixed files."""
-    folder = folder.rstrip("/")
-    pattern = rf"^{re.escape(folder)}/[^/]+/{re.escape(FILE_NAME)}\z"
-    found = lines.where(F.col("file_path").rlike(pattern))
-    if found.isEmpty():
-        raise MissingInputError(f"No junction file found at {folder}/*/{FILE_NAME}")
-    return found.selectExpr("*", _PARENT_FOLDER)
+    pattern = rf"^{re.escape(folder.rstrip('/'))}/[^/]+/{re.escape(FILE_NAME)}\z"
+    return lines.where(F.col("file_path").rlike(pattern)).selectExpr("*", _PARENT_FOLDER)
 
 
 def parse_star_lines(lines: DataFrame) -> DataFrame:

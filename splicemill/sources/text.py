@@ -20,9 +20,12 @@ def is_landing_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``file_path`` and ``line_text`` from a file, folder or glob pattern."""
-    return scan_lines(spark, path).drop("split_start", "scan_order")
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """Read ``file_path`` and ``line_text`` from a file, folder or glob pattern.
+
+    Without a ``line_end``, any of the usual ones ends a line.
+    """
+    return scan_lines(spark, path, line_end).drop("split_start", "scan_order")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

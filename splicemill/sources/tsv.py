@@ -8,7 +8,10 @@ from splicemill.storage.parquet import materialize
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read an export into its declared schema, failing on other headers or on bad values."""
+    """Read an export into its declared schema, failing on other headers or on bad values.
+
+    An empty field is null: the format does not tell empty text from a missing value.
+    """
     require(spark, path, "TSV export")
     return spark.read.csv(
         path,

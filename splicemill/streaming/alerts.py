@@ -45,7 +45,7 @@ class NovelJunctionAlerts(StreamJob):
         return self.alerts.read()
 
     def _update(self, batch: str, sightings: DataFrame) -> None:
-        stored = self.sightings.read().selectExpr(
+        stored = self.sightings.read(keys=sightings.select(*JUNCTION).distinct()).selectExpr(
             *JUNCTION, "inline(arrays_zip(sample_ids, times))", "true"
         )
         earliest = (

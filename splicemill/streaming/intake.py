@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from splicemill.operators.samples import sheet_entries
+from splicemill.plans.sizing import broadcast_if_small
 from splicemill.plans.windows import first_per_group
 from splicemill.schemas import ALIGNED_JUNCTIONS, SAMPLE_SHEET, STAR_JUNCTIONS, column_names
 from splicemill.storage.tables import AppendTable, KeyedTable
@@ -40,7 +41,15 @@ class DeduplicatingStream(StreamJob):
         comparable = self.emitted.read(before=batch).where(
             f"aligned_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
         )
-        self.emitted.append(batch, rows.subtract(comparable))
+        # One aggregation both collapses the batch's copies, in each task first, and finds old rows.
+        self.emitted.append(
+            batch,
+            rows.selectExpr("*", "true AS is_new")
+            .union(comparable.selectExpr("*", "false"))
+            .groupBy(*rows.columns)
+            .agg(F.expr("bool_and(is_new) AS is_new"))
+            .where("is_new"),
+        )
 
 
 class DailyIntakeStream(StreamJob):
@@ -103,7 +112,8 @@ class LabellingStream(StreamJob):
 
     def result(self) -> DataFrame:
         """Count, per sample, the rows that were released, had to wait, or are still held."""
-        waiting = self.held.read().join(self.listed.read(), "sample_id", "left_anti")
+        listed = broadcast_if_small(self.listed.read())
+        waiting = self.held.read().join(listed, "sample_id", "left_anti")
         return (
             self.released.read()
             .unionByName(waiting, allowMissingColumns=True)
@@ -121,7 +131,8 @@ class LabellingStream(StreamJob):
         self.listed.append(batch, entries.join(known, "sample_id", "left_anti"))
 
         rows = both.where("row_id IS NULL").selectExpr(*column_names(STAR_JUNCTIONS))
-        listed = self.listed.read()
-        freed = self.held.read(before=batch).join(self.listed.written_by(batch), "sample_id")
+        listed = broadcast_if_small(self.listed.read())
+        just_listed = broadcast_if_small(self.listed.written_by(batch))
+        freed = self.held.read(before=batch).join(just_listed, "sample_id")
         self.released.append(batch, rows.join(listed, "sample_id").union(freed))
         self.held.append(batch, rows.join(listed, "sample_id", "left_anti"))
