@@ -99,7 +99,7 @@ def main(argv: list[str] | None = None) -> None:
             command.add_argument(f"--{option}", **_OPTIONS[option])
     args = parser.parse_args(argv)
     try:
-        report = args.run(build_session(), args)
+        report = args.run(args)
     except SpliceMillError as error:
         sys.exit(f"splicemill: {error}")
     print(json.dumps(report, indent=2))

@@ -4,34 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splicemill.errors import MissingInputError
-from splicemill.operators.samples import sample_tissues, with_tissue
-from splicemill.plans.concurrency import concurrently
-from splicemill.schemas import STAR_FIELDS, STAR_LINES, column_names
+from splicemill.operators.samples import check_sample_lines, sample_tissues, with_tissue
+from splicemill.plans.sizing import distinct_names
+from splicemill.schemas import QUARANTINED_LINES, STAR_FIELDS, STAR_LINES
+from splicemill.sources import star
 from splicemill.sources.sheet import read_sample_sheet
-from splicemill.sources.star import (
-    parse_star_lines,
-    read_sample_files,
-    sample_file_pattern,
-    select_sample_files,
-)
-from splicemill.storage import parquet
+from splicemill.sources.text import SCAN_ORDER
+from splicemill.storage import filesystem, parquet
 from splicemill.storage.commits import list_commits, new_commit
 from splicemill.storage.scratch import scratch_scope
 
-_SAMPLES = "sample_id string, tissue string"
-_JUNCTIONS = f"line_id bigint, {_SAMPLES}, {STAR_FIELDS}"
-QUARANTINE = f"line_id bigint, {_SAMPLES}, file_path string, line_text string, problem string"
-
-
-def check_sample_lines(lines: DataFrame, tissues: DataFrame) -> DataFrame:
-    """Type and label raw lines. A sound line of a sample without tissue is 'unlisted'."""
-    problem = F.expr("ifnull(problem, IF(tissue IS NULL, 'unlisted', NULL))")
-    return with_tissue(parse_star_lines(lines), tissues).withColumn("problem", problem)
-
-
-def sound_observations(checked: DataFrame) -> DataFrame:
-    """Keep the checked lines that count as evidence: those without problem that are annotated."""
-    return checked.where("problem IS NULL AND annotated = 1")
+_LOADED_SAMPLES = "sample_id string, is_listed boolean"
+_JUNCTIONS = f"line_id bigint, sample_id string, tissue string, {STAR_FIELDS}"
 
 
 class SampleArchive:
@@ -41,46 +25,44 @@ class SampleArchive:
         self.spark = spark
         self.root = root
 
-    def load(self, lines: DataFrame, tissues: DataFrame) -> None:
-        """Add the raw lines of samples that the archive has not seen, all or nothing.
+    def load(self, samples: DataFrame, lines: DataFrame, tissues: DataFrame) -> None:
+        """Add the raw lines of those ``samples`` that are new, in one pass and all or nothing.
 
-        A sample that was quarantined as unlisted is loaded once more when the sheet lists it.
+        A sample that was quarantined as unlisted counts as new again once the sheet lists it.
         """
-        seen = self._read("samples", _SAMPLES).selectExpr("sample_id", "tissue IS NULL AS unlisted")
-        fresh = (
-            check_sample_lines(lines, tissues)
-            .withColumn("unlisted", F.isnull("tissue"))
-            .join(seen, seen.columns, "left_anti")
-            .withColumn("line_text", F.expr("IF(problem IS NULL, NULL, line_text)"))
+        loaded = self._read("samples", _LOADED_SAMPLES)
+        offered = with_tissue(samples, tissues).selectExpr(
+            "sample_id", "tissue IS NOT NULL AS is_listed"
         )
         with scratch_scope(self.spark):
-            fresh, n_lines = parquet.materialize_counted(fresh)
-            if n_lines:
-                self._commit(fresh)
+            new = parquet.materialize(offered.join(loaded, loaded.columns, "left_anti"))
+            names = distinct_names(new, "sample_id")
+            if not names:
+                return
+            lines = lines.where(F.col("sample_id").isin(names))
+            if "line_id" not in lines.columns:
+                lines = lines.selectExpr(f"{SCAN_ORDER} AS line_id", "*")
+            sorted_out = check_sample_lines(lines, tissues).selectExpr(
+                "* EXCEPT (line_text)",
+                "IF(problem IS NULL, NULL, line_text) AS line_text",
+                "IF(problem IS NULL, 'junctions', 'quarantine') AS kept_in",
+            )
+            with new_commit(self.spark, self.root, "load", "samples") as path:
+                sorted_out.write.partitionBy("kept_in").parquet(f"{path}/lines")
+                new.write.parquet(f"{path}/samples")
 
     def junctions(self) -> DataFrame:
         """Return the good rows, with their sample and tissue."""
-        return self._read("junctions", _JUNCTIONS)
+        return self._read("lines/kept_in=junctions", _JUNCTIONS)
 
     def quarantine(self) -> DataFrame:
         """Return the refused lines, with their path, text and problem."""
-        return self._read("quarantine", QUARANTINE)
-
-    def _commit(self, checked: DataFrame) -> None:
-        good = checked.where("problem IS NULL").selectExpr(*column_names(_JUNCTIONS))
-        bad = checked.where("problem IS NOT NULL").selectExpr(*column_names(QUARANTINE))
-        samples = checked.selectExpr(*column_names(_SAMPLES)).distinct()
-        with new_commit(self.spark, self.root, "load", "samples") as path:
-            concurrently(
-                self.spark,
-                lambda: good.write.parquet(f"{path}/junctions"),
-                lambda: bad.write.parquet(f"{path}/quarantine"),
-                lambda: samples.write.parquet(f"{path}/samples"),
-            )
+        return self._read("lines/kept_in=quarantine", QUARANTINED_LINES)
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        paths = [f"{commit.path}/{name}" for commit in list_commits(self.spark, self.root)]
-        return parquet.load(self.spark, schema, *paths)
+    def _read(self, folder: str, schema: str) -> DataFrame:
+        paths = [f"{commit.path}/{folder}" for commit in list_commits(self.spark, self.root)]
+        written = [path for path in paths if filesystem.exists(self.spark, path)]
+        return parquet.load(self.spark, schema, *written)
 
 
 def ingest_sample_folders(
@@ -88,15 +70,17 @@ def ingest_sample_folders(
 ) -> SampleArchive:
     """Load every new ``<folder>/<sample>/SJ.out.tab`` into the archive at ``output``.
 
-    If the files' lines were already copied to a ``landing_table``, they are taken from there.
+    Files that were loaded before are not opened. If the files' lines were already copied to a
+    ``landing_table``, they are taken from there.
     """
+    if landing_table is None:
+        samples = star.delivered_samples(spark, folder)
+        lines = star.read_sample_files(spark, folder)
+    else:
+        lines = star.select_sample_files(parquet.load(spark, STAR_LINES, landing_table), folder)
+        if lines.isEmpty():
+            raise MissingInputError(f"No junction file found at {star.sample_file_pattern(folder)}")
+        samples = lines.select("sample_id").distinct()
     archive = SampleArchive(spark, output)
-    with scratch_scope(spark):
-        if landing_table is None:
-            lines = read_sample_files(spark, folder, numbered=True)
-        else:
-            lines = select_sample_files(parquet.load(spark, STAR_LINES, landing_table), folder)
-            if lines.isEmpty():
-                raise MissingInputError(f"No junction file found at {sample_file_pattern(folder)}")
-        archive.load(lines, sample_tissues(read_sample_sheet(spark, sheet)))
+    archive.load(samples, lines, sample_tissues(read_sample_sheet(spark, sheet)))
     return archive

@@ -14,7 +14,7 @@ _MATRIX = f"{JUNCTION_KEY}, peaks array<bigint>, n_tissues bigint"
 
 
 def write_peak_matrix(peaks_by_tissue: DataFrame, output: str) -> None:
-    """Write the rows to ``<output>/matrix``, and their column names to ``<output>/tissues.json``."""
+    """Write the rows to ``<output>/matrix`` and the column names to ``<output>/tissues.json``."""
     spark = peaks_by_tissue.sparkSession
     with scratch_scope(spark):
         stored = parquet.materialize(peaks_by_tissue)

@@ -65,6 +65,7 @@ def _is_stale(store: ReleaseStore, version: str) -> bool:
 def _score(store: ReleaseStore, version: str, peaks: DataFrame) -> None:
     annotation = store.current(version, ANNOTATION)
     junction_scores = score_junctions(annotation.table("introns"), peaks)
+    scores = score_transcripts(junction_scores, keep_junction=True)
     with store.new_run(version, SCORES) as run:
-        saved = run.save("transcript_scores", score_transcripts(junction_scores, keep_junction=True))
+        saved = run.save("transcript_scores", scores)
         run.save_report({"annotation_run": annotation.name, "transcripts": saved["n_rows"]})

@@ -1,6 +1,7 @@
 """Score one annotation version's transcripts from a cohort's junction counts."""
 
 import logging
+from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
@@ -15,7 +16,8 @@ from splicemill.plans.sizing import distinct_names
 from splicemill.schemas import JUNCTION, TRANSCRIPT, TRANSCRIPT_SCORES, column_names
 from splicemill.sources.labelled import parse_labelled_lines, read_labelled_lines, rejected_lines
 from splicemill.sources.sheet import read_sample_sheet
-from splicemill.sources.star import read_star_junctions
+from splicemill.sources.star import delivered_samples, naming_invalid_lines, read_star_junctions
+from splicemill.sources.text import is_landing_table
 from splicemill.storage import exports, parquet
 from splicemill.storage.releases import ANNOTATION, SCORES, ReleaseStore, Run
 from splicemill.storage.scratch import scratch_scope
@@ -23,32 +25,32 @@ from splicemill.storage.scratch import scratch_scope
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
 class Cohort:
-    """The samples at a path, checked against their sheet.
+    """A cohort's rows and observations, and which of its samples the sheet does not list."""
+
+    rows: DataFrame
+    observations: DataFrame
+    n_samples: int
+    unlisted: list[str]
 
-    ``samples`` is a folder of ``<sample>/SJ.out.tab`` files or a landing table. In strict mode,
-    unlisted samples and bad lines stop the job. Otherwise they are named, counted and left out.
-    """
 
-    def __init__(self, spark: SparkSession, samples: str, sheet: str, strict: bool):
-        rows = read_star_junctions(spark, samples)
-        tissues = sample_tissues(read_sample_sheet(spark, sheet))
-        per_sample = rows.groupBy("sample_id").agg(
-            F.expr("count(*) AS n_lines"), F.expr("count(problem) AS n_rejected")
-        )
-        self.census, self.counts = parquet.materialize_measured(
-            with_tissue(per_sample, tissues),
-            samples="count(*)",
-            rejected_lines="ifnull(sum(n_rejected), 0)",
-        )
-        self.unlisted = distinct_names(self.census.where("tissue IS NULL"), "sample_id")
-        self.rejected = rows.where("problem IS NOT NULL")
-        self.observations = observations(rows, tissues)
-
-        if self.unlisted:
-            message = f"Samples missing from {sheet}: {', '.join(self.unlisted)}"
-            _stop_or_warn(UnlistedSamplesError(message), strict)
-        _check_lines(self.counts["rejected_lines"], samples, strict)
+def read_cohort(spark: SparkSession, samples: str, sheet: str, strict: bool = True) -> Cohort:
+    """Check a folder of ``<sample>/SJ.out.tab`` files, or a landing table, against its sheet.
+
+    In strict mode an unlisted sample is an error before any file is read, and an invalid line is
+    one as soon as it is read. Otherwise both are left out of the observations.
+    """
+    rows = read_star_junctions(spark, samples, strict)
+    tissues = sample_tissues(read_sample_sheet(spark, sheet))
+    census, n_samples = parquet.materialize_counted(
+        with_tissue(delivered_samples(spark, samples), tissues)
+    )
+    unlisted = distinct_names(census.where("tissue IS NULL"), "sample_id")
+    if unlisted:
+        message = f"Samples missing from {sheet}: {', '.join(unlisted)}"
+        _stop_or_warn(UnlistedSamplesError(message), strict)
+    return Cohort(rows, observations(rows, tissues), n_samples, unlisted)
 
 
 def score_cohort(
@@ -57,23 +59,19 @@ def score_cohort(
     """Score the introns stored under ``output`` for ``version`` against a cohort of samples.
 
     The run holds ``tissue_peaks``, ``junction_peaks``, ``junction_scores`` and
-    ``transcript_scores``, each as a table and a TSV export; a list of the ``samples``; any
-    ``rejected`` lines; and a report of counts and mean peaks.
+    ``transcript_scores``, each as a table and a TSV export, and a report of counts and mean peaks.
+    Unless ``strict``, the report names the unlisted samples and bad lines go to ``rejected``.
     """
     store = ReleaseStore(spark, output)
     annotation = store.current(version, ANNOTATION)
-    with scratch_scope(spark):
-        cohort = Cohort(spark, samples, sheet, strict)
+    with scratch_scope(spark), naming_invalid_lines():
+        cohort = read_cohort(spark, samples, sheet, strict)
+        report = {"samples": cohort.n_samples, "unlisted_samples": cohort.unlisted}
         with store.new_run(version, SCORES) as run:
-            counts, _ = concurrently(
-                spark,
-                partial(_store_scores, run, annotation, cohort.observations),
-                partial(run.export, "samples", cohort.census, ["sample_id"]),
-            )
-            if cohort.counts["rejected_lines"]:
-                columns = ["file_path", "line_text", "problem"]
-                run.export("rejected", cohort.rejected.select(*columns), columns)
-            run.save_report({**cohort.counts, "unlisted_samples": cohort.unlisted, **counts})
+            if not strict and not is_landing_table(samples):
+                rejected = cohort.rows.where("problem IS NOT NULL")
+                report |= _set_aside(run, rejected.select("file_path", "line_text", "problem"))
+            run.save_report(report | _store_scores(run, annotation, cohort.observations))
     return run
 
 
@@ -88,15 +86,9 @@ def score_labelled_file(
     annotation = store.current(version, ANNOTATION)
     with scratch_scope(spark):
         lines = parse_labelled_lines(read_labelled_lines(spark, path))
-        rejected, n_rejected = parquet.materialize_counted(rejected_lines(lines))
-        _check_lines(n_rejected, path, strict)
         with store.new_run(version, SCORES) as run:
-            counts, _ = concurrently(
-                spark,
-                partial(_store_scores, run, annotation, lines.where("problem IS NULL")),
-                partial(run.export, "rejected", rejected, ["line_id"]),
-            )
-            run.save_report({"rejected_lines": n_rejected, **counts})
+            report = _set_aside(run, rejected_lines(lines), strict)
+            run.save_report(report | _store_scores(run, annotation, lines.where("problem IS NULL")))
     return run
 
 
@@ -112,8 +104,8 @@ def build_labelled_file(
 
     Returns the samples that were left out because the sheet does not list them.
     """
-    with scratch_scope(spark):
-        cohort = Cohort(spark, samples, sheet, strict)
+    with scratch_scope(spark), naming_invalid_lines():
+        cohort = read_cohort(spark, samples, sheet, strict)
         rows = cohort.observations.fillna(0, ["nstrand"])
         exports.write_labelled_junctions(rows, output, single_file)
     return cohort.unlisted
@@ -160,9 +152,13 @@ def _store_scores(run: Run, annotation: Run, observed: DataFrame) -> dict[str, A
     }
 
 
-def _check_lines(n_rejected: int, path: str, strict: bool) -> None:
-    if n_rejected:
-        _stop_or_warn(MalformedLinesError(f"{path} has {n_rejected} invalid lines"), strict)
+def _set_aside(run: Run, rejected: DataFrame, strict: bool = False) -> dict[str, int]:
+    rejected, n_lines = parquet.materialize_counted(rejected)
+    if n_lines:
+        example = rejected.orderBy(*rejected.columns).first().asDict()
+        _stop_or_warn(MalformedLinesError(f"{n_lines} invalid lines, such as {example}"), strict)
+        run.export("rejected", rejected, rejected.columns)
+    return {"rejected_lines": n_lines}
 
 
 def _stop_or_warn(error: Exception, strict: bool) -> None:

@@ -45,7 +45,8 @@ def with_out_of_fold_probability(
 
     models = concurrently(rows.sparkSession, *(partial(log_odds, fold) for fold in range(folds)))
     by_fold = " ".join(f"WHEN {fold} THEN {model}" for fold, model in enumerate(models))
-    return table.selectExpr(*rows.columns, f"1 / (1 + exp(-CASE fold {by_fold} END)) AS probability")
+    probability = f"1 / (1 + exp(-CASE fold {by_fold} END))"
+    return table.selectExpr(*rows.columns, f"{probability} AS probability")
 
 
 def _fit(training: DataFrame, names: list[str], penalty: float) -> str:

@@ -25,7 +25,7 @@ FACTOR_CLIP = 0.3
 
 FALSE_DISCOVERY_RATE = 0.05
 MIN_USAGE_SHIFT = 0.1
-# A sample is abnormal if its outliers exceed the cohort's usual rate by this many Poisson deviations.
+# A sample is abnormal if its outliers exceed the usual number by this many Poisson deviations.
 ABNORMAL_DEVIATIONS = 4
 
 # Turns the median absolute deviation of normal values into their standard deviation.
@@ -63,25 +63,21 @@ def usage_tests(junctions: DataFrame, tissues: DataFrame) -> DataFrame:
 
 def outlier_samples(tests: DataFrame) -> DataFrame:
     """Count each tested sample's outliers, name the strongest, and flag unusually many."""
-    strongest = f"struct(abs(z_score), {', '.join(JUNCTION)}, usage, expected_usage, q_value)"
-    expected = "n_tested * median(n_outliers / n_tested) OVER ()"
-    return (
-        tests.groupBy("sample_id", "tissue")
-        .agg(
+    shown = [*JUNCTION, "usage", "expected_usage", "q_value"]
+    strongest = f"struct(abs(z_score), {', '.join(shown)})"
+    samples = materialize(
+        tests.groupBy("sample_id", "tissue").agg(
             F.expr("count(*) AS n_tested"),
             F.expr("count_if(is_outlier) AS n_outliers"),
             F.expr(f"max({strongest}) FILTER (WHERE is_outlier) AS top"),
         )
-        .selectExpr("*", f"{expected} AS expected_outliers")
-        .selectExpr(
-            "* EXCEPT (top)",
-            f"n_outliers > expected_outliers + {ABNORMAL_DEVIATIONS} * sqrt(expected_outliers + 1) "
-            "AS is_abnormal",
-            *(
-                f"top.{name} AS top_{name}"
-                for name in (*JUNCTION, "usage", "expected_usage", "q_value")
-            ),
-        )
+    )
+    usual_rate = samples.selectExpr("median(n_outliers / n_tested)").scalar()
+    limit = f"expected_outliers + {ABNORMAL_DEVIATIONS} * sqrt(expected_outliers + 1)"
+    return samples.withColumn("expected_outliers", F.col("n_tested") * usual_rate).selectExpr(
+        "* EXCEPT (top)",
+        f"n_outliers > {limit} AS is_abnormal",
+        *(f"top.{name} AS top_{name}" for name in shown),
     )
 
 
@@ -115,12 +111,14 @@ def junction_usage(junctions: DataFrame) -> DataFrame:
 def _tissue_deviations(usage: DataFrame, tissues: DataFrame) -> DataFrame:
     """Measure usage as an angle, whose sampling noise depends on depth alone, from its median.
 
-    Windows hold one row per sample at most. Junctions that never have a rival carry no signal.
+    A sample that is unlisted, or has too few peers, deviates only as far as it lies outside the
+    range of all tissues' medians. Junctions that never have a rival carry no signal and are left
+    out. The windows hold one row per sample at most.
     """
-    centre = (
-        f"IF(count(tissue) {_BY_JUNCTION_AND_TISSUE} >= {MIN_TISSUE_SAMPLES}, "
-        f"median(angle) {_BY_JUNCTION_AND_TISSUE}, median(angle) {_BY_JUNCTION})"
-    )
+    has_peers = f"count(tissue) {_BY_JUNCTION_AND_TISSUE} >= {MIN_TISSUE_SAMPLES}"
+    lowest = f"least(min(tissue_median) {_BY_JUNCTION}, cohort_median)"
+    highest = f"greatest(max(tissue_median) {_BY_JUNCTION}, cohort_median)"
+    expected = f"ifnull(tissue_median, least(greatest(angle, {lowest}), {highest}))"
     return (
         with_tissue(usage, tissues)
         .selectExpr(
@@ -130,7 +128,14 @@ def _tissue_deviations(usage: DataFrame, tissues: DataFrame) -> DataFrame:
             f"bool_or(unique_reads < site_reads) {_BY_JUNCTION} AS has_rival",
         )
         .where(f"has_rival AND n_covered >= {MIN_SAMPLES}")
-        .selectExpr("* EXCEPT (has_rival)", f"angle - {centre} AS deviation")
+        .selectExpr(
+            "*",
+            f"median(angle) {_BY_JUNCTION} AS cohort_median",
+            f"IF({has_peers}, median(angle) {_BY_JUNCTION_AND_TISSUE}, NULL) AS tissue_median",
+        )
+        .selectExpr(
+            *usage.columns, "tissue", "n_covered", "angle", f"angle - {expected} AS deviation"
+        )
     )
 
 

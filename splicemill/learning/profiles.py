@@ -36,7 +36,7 @@ def cluster_tissue_profiles(peaks_by_tissue: DataFrame, seed: int = 1) -> DataFr
         )
     )
     if n_profiles == 0:
-        return profiles.selectExpr("* EXCEPT (profile)", "0 AS cluster_no", "0D AS squared_distance")
+        return profiles.drop("profile").selectExpr("*", "0 AS cluster_no", "0D AS squared_distance")
 
     # The first centres are sampled by position, so the layout must depend on the content alone.
     points = (

@@ -67,5 +67,7 @@ def _iterate_across_tasks(introns: DataFrame, iterations: int) -> DataFrame:
             received="sum(unique_reads * try_divide(abundance, all_claims))",
             n_introns="sum(1)",
         )
-        state = materialize(shares.selectExpr(*introns.columns, "received / n_introns AS abundance"))
+        state = materialize(
+            shares.selectExpr(*introns.columns, "received / n_introns AS abundance")
+        )
     return state.groupBy(*TRANSCRIPT).agg(F.expr("max(abundance) AS abundance"))

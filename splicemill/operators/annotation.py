@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from splicemill.functions.attributes import raw_items
 from splicemill.operators.features import IS_EXON_OR_CDS
 from splicemill.plans.intervals import join_contained
-from splicemill.plans.sizing import measure_groups
+from splicemill.plans.sizing import colocate, measure_groups
 from splicemill.plans.windows import (
     first_per_group,
     position_block,
@@ -99,8 +99,9 @@ def match_cds_by_position(features: DataFrame) -> DataFrame:
 
 def distinct_exons(features: DataFrame) -> DataFrame:
     """Give one row per transcript and exon bounds, with the bounds of its least CDS, or nulls."""
+    pairs = match_cds_by_id(features).union(match_cds_by_position(features))
     return first_per_group(
-        match_cds_by_id(features).union(match_cds_by_position(features)),
+        colocate(pairs, versioned(features, GENE)),
         [*versioned(features, TRANSCRIPT), "start_pos", "end_pos"],
         ", ".join(f"{column} NULLS LAST" for column in _PAIR_ORDER),
     )

@@ -11,10 +11,9 @@ from splicemill.schemas import JUNCTION
 
 def reconcile_sheet(junctions: DataFrame, sheet: DataFrame) -> DataFrame:
     """Give every sample's ``status``: 'unlisted', 'undelivered', 'conflict' or 'ok'."""
-    listed = (
-        sheet_entries(sheet)
-        .groupBy("sample_id")
-        .agg(F.expr("count(*) AS sheet_rows"), F.expr("count(DISTINCT source_name) AS source_names"))
+    entries = sheet_entries(sheet)
+    listed = entries.groupBy("sample_id").agg(
+        F.expr("count(*) AS sheet_rows"), F.expr("count(DISTINCT source_name) AS source_names")
     )
     delivered = junctions.groupBy("sample_id").agg(
         F.expr("count(*) AS junction_rows"), F.expr("count(DISTINCT aligned_at) AS alignments")

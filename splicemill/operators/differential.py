@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from splicemill.functions.numeric import student_p_value
 from splicemill.operators.samples import listed_rows, positive_counts, with_per_million
 from splicemill.plans.projection import with_computed_once
+from splicemill.plans.sizing import fetch_few
 from splicemill.plans.windows import with_running
 from splicemill.schemas import JUNCTION
 from splicemill.storage.parquet import materialize
@@ -73,19 +74,20 @@ def with_q_values(tests: DataFrame, family: str) -> DataFrame:
 
 def _tissue_moments(counts: DataFrame) -> DataFrame:
     """Give each common junction a list with every tissue's size, mean and scatter."""
-    sizes = counts.groupBy("tissue").agg(F.expr("count(DISTINCT sample_id) AS size"))
-    cohort = sizes.selectExpr("sort_array(collect_list(struct(tissue, size)))").scalar()
+    sizes = fetch_few(counts.groupBy("tissue").agg(F.count_distinct("sample_id")), "tissue")
+    cohort = F.array(*(F.struct(F.lit(tissue), F.lit(size)) for tissue, size in sizes))
+    summary = "count(*) AS n, avg(level) AS mean, var_pop(level) AS variance, max(level) AS top"
     seen = (
         counts.selectExpr(*JUNCTION, "tissue", "log2(1 + per_million) AS level")
         .groupBy(*JUNCTION, "tissue")
-        .agg(F.expr("struct(count(*) AS n, avg(level) AS mean, var_pop(level) AS variance, "
-                    "max(level) AS top) AS seen"))
+        .agg(F.expr(f"struct({summary}) AS seen"))
         .groupBy(*JUNCTION)
         .agg(
             F.expr("sum(seen.n) AS n_seen"),
             F.expr("map_from_entries(collect_list(struct(tissue, seen))) AS seen"),
         )
         .where(f"n_seen >= {MIN_SAMPLES_WITH_READS}")
+        .withColumn("cohort", cohort.cast("array<struct<tissue string, size bigint>>"))
     )
     # Equal values are their own mean, which summing and dividing them might miss by a last digit.
     with_zeros = """struct(
@@ -93,10 +95,9 @@ def _tissue_moments(counts: DataFrame) -> DataFrame:
         t.size AS size,
         ifnull(IF(s.variance = 0, s.top, s.mean) * (s.n / t.size), 0) AS mean,
         ifnull(s.n * (s.variance + pow(s.mean, 2) * (t.size - s.n) / t.size), 0) AS scatter)"""
-    return seen.withColumn("cohort", cohort).selectExpr(
-        *JUNCTION,
-        f"zip_with(cohort, transform(cohort, t -> seen[t.tissue]), (t, s) -> {with_zeros}) "
-        "AS moments",
+    per_tissue = "transform(cohort, t -> seen[t.tissue])"
+    return seen.selectExpr(
+        *JUNCTION, f"zip_with(cohort, {per_tissue}, (t, s) -> {with_zeros}) AS moments"
     )
 
 

@@ -103,9 +103,10 @@ def downsample_reads(junctions: DataFrame, seed: int = 0) -> DataFrame:
     A draw depends only on the seed, sample and junction, so reruns and retried tasks agree.
     """
     counts = materialize(positive_counts(junctions))
-    target = "percentile_disc(0.5) WITHIN GROUP (ORDER BY depth) OVER ()"
+    depths = materialize(sample_depths(counts))
+    target = depths.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY depth)").scalar()
     rates = lookup_table(
-        sample_depths(counts).selectExpr("sample_id", f"least({target} / depth, 1) AS keep_rate")
+        depths.select("sample_id", F.least(target / F.col("depth"), F.lit(1)).alias("keep_rate"))
     )
     return (
         counts.join(rates, "sample_id")

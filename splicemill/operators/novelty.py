@@ -68,7 +68,7 @@ def assign_junctions_to_genes(junctions: DataFrame, features: DataFrame) -> Data
     holders = join_contained(
         observed,
         ("start_pos", "end_pos"),
-        genes,
+        first_per_group(genes, ["seqname", "gene_start", "gene_end"], "gene_id"),
         ("gene_start", "gene_end"),
         ["seqname"],
         spans["longest"],

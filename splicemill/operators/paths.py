@@ -81,7 +81,7 @@ def _search_in_tasks(batched: DataFrame) -> DataFrame:
         found = []
         for (gene, source), targets in routes.items():
             best = widen(edges[gene], source, max(targets))
-            found += [(*gene, source, target, *best[target]) for target in targets if target in best]
+            found += [(*gene, source, target, *best[target]) for target in best.keys() & targets]
         return pd.DataFrame(found, columns=[*_ROUTE, "strength", "n_edges"])
 
     return batched.groupBy("batch").applyInPandas(search, _RESULTS)

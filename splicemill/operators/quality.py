@@ -1,4 +1,4 @@
-"""Judge the samples of a cohort: their depth and noise, their likeness, and what each one adds."""
+"""Assess a cohort's samples: their depth and noise, their likeness, and what each one adds."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from splicemill.plans.sizing import broadcast_if_small, lookup_table
 from splicemill.plans.windows import first_per_group
 from splicemill.schemas import JUNCTION
+from splicemill.sources.star import parse_star_lines
 from splicemill.storage.parquet import materialize
 
 # A sample's folder is named after its sequencing run, followed by this suffix.
@@ -54,6 +55,17 @@ def observations(junctions: DataFrame, tissues: DataFrame) -> DataFrame:
     return listed_rows(junctions.where("annotated = 1"), tissues)
 
 
+def check_sample_lines(lines: DataFrame, tissues: DataFrame) -> DataFrame:
+    """Type and label raw junction lines. A sound line of a sample without tissue is 'unlisted'."""
+    problem = F.expr("ifnull(problem, IF(tissue IS NULL, 'unlisted', NULL))")
+    return with_tissue(parse_star_lines(lines), tissues).withColumn("problem", problem)
+
+
+def sound_observations(checked: DataFrame) -> DataFrame:
+    """Keep the checked lines that count as evidence: those without problem that are annotated."""
+    return checked.where("problem IS NULL AND annotated = 1")
+
+
 def sample_counts(junctions: DataFrame) -> DataFrame:
     """Give each sample's greatest count per junction, over all its repeats and alignments.
 

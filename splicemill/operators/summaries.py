@@ -1,4 +1,4 @@
-"""The counts by which an annotation or a scoring run is judged at a glance."""
+"""The counts that describe an annotation or a scoring run at a glance."""
 
 from functools import reduce
 
@@ -24,8 +24,10 @@ def peak_summary(peaks_by_tissue: DataFrame) -> DataFrame:
         F.expr("max(unique_reads) AS unique_reads")
     )
     return _side_by_side(
-        by_junction.selectExpr("count(*) AS n_junction_peaks", f"{MEAN_PEAK} AS mean_junction_peak"),
-        peaks_by_tissue.selectExpr("count(*) AS n_tissue_peaks", f"{MEAN_PEAK} AS mean_tissue_peak"),
+        *(
+            peaks.selectExpr(f"count(*) AS n_{kind}_peaks", f"{MEAN_PEAK} AS mean_{kind}_peak")
+            for kind, peaks in {"junction": by_junction, "tissue": peaks_by_tissue}.items()
+        )
     )
 
 

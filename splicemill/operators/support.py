@@ -1,12 +1,13 @@
 """Other views of a transcript's read support: per tissue, per depth and per sample."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splicemill.operators.samples import positive_counts, sample_counts, with_per_million
 from splicemill.operators.scoring import IS_CODING, eligible_introns
-from splicemill.plans.sizing import distinct_names, lookup_table
+from splicemill.plans.sizing import broadcast_if_small, distinct_names
 from splicemill.plans.windows import position_block, top_per_group, with_group_totals
 from splicemill.schemas import GENE, JUNCTION, TRANSCRIPT
 from splicemill.storage.parquet import materialize, materialize_counted
@@ -17,6 +18,7 @@ PANEL_MIN_READS = 3
 # Resampled cohorts are tracked as the bits of this many 64-bit words.
 BOOTSTRAP_WORDS = 8
 BOOTSTRAP_COHORTS = 64 * BOOTSTRAP_WORDS
+BOOTSTRAP_SEED = 0
 
 
 def scores_by_tissue(introns: DataFrame, peaks_by_tissue: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def depth_normalized_scores(introns: DataFrame, observations: DataFrame) -> Data
 
 
 def full_chain_support(introns: DataFrame, observations: DataFrame) -> DataFrame:
-    """Count the samples that each read all of a transcript's eligible introns, and find the best."""
+    """Count the samples that read all of a transcript's eligible introns, and find the best."""
     counts = (
         observations.where("unique_reads >= 1")
         .groupBy(*JUNCTION, "sample_id", "tissue")
@@ -222,24 +224,11 @@ def minimal_sample_panel(
 
 def _cohort_memberships(counts: DataFrame, words: list[str]) -> DataFrame:
     """Give each sample a bit for every resampled cohort that draws it at least once."""
-    seats = (
-        counts.select("sample_id")
-        .distinct()
-        .selectExpr(
-            "sample_id",
-            "row_number() OVER (ORDER BY sample_id) - 1L AS seat",
-            "count(*) OVER () AS n_samples",
-        )
-    )
-    drawn = (
-        seats.selectExpr("*", f"explode(sequence(0, {BOOTSTRAP_COHORTS - 1})) AS cohort")
-        .selectExpr("cohort", "pmod(xxhash64(cohort, seat), n_samples) AS seat")
-        .groupBy("seat")
-        .agg(
-            *(
-                F.expr(f"bit_or(IF(cohort div 64 = {i}, shiftleft(1L, cohort % 64), 0)) AS {word}")
-                for i, word in enumerate(words)
-            )
-        )
-    )
-    return lookup_table(seats.join(drawn, "seat").selectExpr("sample_id", *words))
+    samples = distinct_names(counts, "sample_id")
+    random = np.random.default_rng(BOOTSTRAP_SEED)
+    drawn = np.zeros((len(samples), BOOTSTRAP_COHORTS), dtype=bool)
+    for cohort in range(BOOTSTRAP_COHORTS):
+        drawn[random.integers(len(samples), size=len(samples)), cohort] = True
+    bits = dict(zip(words, np.packbits(drawn, axis=1).view(np.int64).T))
+    table = pa.table({"sample_id": pa.array(samples, pa.string()), **bits})
+    return broadcast_if_small(counts.sparkSession.createDataFrame(table))

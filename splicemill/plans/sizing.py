@@ -1,6 +1,6 @@
 """Size checks that decide how a plan is laid out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from splicemill.errors import TooManyValuesError
@@ -10,6 +10,7 @@ SMALL_INPUT_SETTING = "spark.splicemill.smallInputBytes"
 MAX_GROUP_SETTING = "spark.splicemill.maxGroupRows"
 DEFAULTS = {SMALL_INPUT_SETTING: 10 * 2**20, MAX_GROUP_SETTING: 200_000}
 MAX_NAMES = 100_000
+ROW_GROUP_BYTES = 128 * 2**20
 
 
 def setting(rows: DataFrame, name: str) -> int:
@@ -17,14 +18,15 @@ def setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Tell whether all that ``rows`` reads would fit one task with ease.
-
-    Looks at file sizes only and runs no job. An input of unknown size counts as large.
-    """
+def input_bytes(rows: DataFrame) -> int:
+    """Add up the sizes of all that ``rows`` reads, without a job. Unknown sizes count as huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
-    return sum(sizes) < setting(rows, SMALL_INPUT_SETTING)
+    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Tell whether all that ``rows`` reads would fit one task with ease."""
+    return input_bytes(rows) < setting(rows, SMALL_INPUT_SETTING)
 
 
 def measure_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -48,6 +50,11 @@ def has_hot_group(rows: DataFrame, keys: list[str]) -> bool | None:
     return None
 
 
+def colocate(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Shuffle by keys known to have no hot group, so that all windows within them can share it."""
+    return rows.repartition(*keys) if has_hot_group(rows, keys) is False else rows
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Ask for a broadcast join if the table's files are small; leave any other to a shuffle.
 
@@ -62,14 +69,19 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core, as gzip files and small tables have fewer."""
+    """Deal rows out to all cores before costly parsing, if there may be fewer row groups."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if input_bytes(scan) < cores * ROW_GROUP_BYTES else scan
 
 
-def distinct_names(rows: DataFrame, column: str, limit: int = MAX_NAMES) -> list[str]:
-    """Fetch a column's few distinct values, such as tissues or versions, in code point order."""
-    found = rows.select(column).distinct().orderBy(column).limit(limit + 1).collect()
+def fetch_few(rows: DataFrame, what: str, limit: int = MAX_NAMES) -> list[Row]:
+    """Fetch a table with one row per sample, tissue or version, in order; fail if it is longer."""
+    found = rows.orderBy(*rows.columns).limit(limit + 1).collect()
     if len(found) > limit:
-        raise TooManyValuesError(f"{column} has more than {limit} distinct values")
-    return [row[0] for row in found]
+        raise TooManyValuesError(f"There are more than {limit} values of {what}")
+    return found
+
+
+def distinct_names(rows: DataFrame, column: str, limit: int = MAX_NAMES) -> list[str]:
+    """Fetch a column's few distinct values in code point order."""
+    return [name for (name,) in fetch_few(rows.select(column).distinct(), column, limit)]

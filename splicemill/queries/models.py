@@ -35,7 +35,7 @@ def cluster_tissue_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def splicing_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sample's number of abnormally used junctions, its strongest, and whether it stands out."""
+    """Each sample's count of abnormally used junctions, the strongest, and if it stands out."""
     study = Study(spark, data_dir)
     return outliers.outlier_samples(outliers.usage_tests(study.junctions, study.tissues))
 

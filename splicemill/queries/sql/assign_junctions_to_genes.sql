@@ -5,7 +5,8 @@ WITH genes AS (
   SELECT j.seqname, start_pos, end_pos, count(gene) AS n_genes,
          first(gene ORDER BY high - low, gene) FILTER (low <= start_pos AND end_pos <= high)
            AS gene_id,
-         bool_or(start_pos BETWEEN low AND high) AND bool_or(end_pos BETWEEN low AND high) AS anchored
+         bool_or(start_pos BETWEEN low AND high)
+           AND bool_or(end_pos BETWEEN low AND high) AS anchored
   FROM unfiltered_peaks j
   LEFT JOIN genes g ON g.seqname = j.seqname AND low <= end_pos AND start_pos <= high
   GROUP BY 1, 2, 3

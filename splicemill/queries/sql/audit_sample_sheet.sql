@@ -1,5 +1,6 @@
 SELECT sample_id,
-       CASE WHEN count(source_name) = 0 THEN 'unlisted' WHEN count(aligned_at) = 0 THEN 'undelivered'
+       CASE WHEN count(source_name) = 0 THEN 'unlisted'
+            WHEN count(aligned_at) = 0 THEN 'undelivered'
             WHEN count(DISTINCT source_name) > 1 THEN 'conflict' ELSE 'ok' END AS status,
        count(source_name) AS sheet_rows, count(DISTINCT source_name) AS source_names,
        count(aligned_at) AS junction_rows, count(DISTINCT aligned_at) AS alignments

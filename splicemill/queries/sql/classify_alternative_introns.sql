@@ -12,7 +12,8 @@ WITH exons AS (
 ), alternatives AS (
   SELECT gene, start_pos, end_pos, bool_or(same_end) AS starts, bool_or(NOT same_end) AS ends
   FROM rivals r
-  WHERE NOT EXISTS (SELECT 1 FROM exons e WHERE e.gene = r.gene AND gap[1] <= low AND high <= gap[2])
+  WHERE NOT EXISTS (SELECT 1 FROM exons e
+                    WHERE e.gene = r.gene AND gap[1] <= low AND high <= gap[2])
   GROUP BY ALL
 )
 SELECT gene[1] AS seqname, gene[2] AS gene_id, start_pos, end_pos, n_transcripts,

@@ -2,7 +2,8 @@
 WITH chains AS (
   SELECT annotation_version, seqname, gene_id, transcript_id,
          list(start_pos || '-' || end_pos ORDER BY start_pos) AS whole,
-         list(start_pos || '-' || end_pos ORDER BY start_pos) FILTER (cds_coverage = 'full') AS coding
+         list(start_pos || '-' || end_pos ORDER BY start_pos)
+           FILTER (cds_coverage = 'full') AS coding
   FROM introns_of_all_releases GROUP BY ALL
 )
 SELECT seqname, g.gene_id AS gencode_gene_id, g.transcript_id AS gencode_transcript_id,

@@ -2,7 +2,8 @@ WITH pooled AS (
   SELECT annotation_version, seqname, split_part(transcript_id, '.', 1) AS stable_id,
          coalesce(list_sort(list(DISTINCT start_pos || '-' || end_pos)
                             FILTER (feature_type = 'intron')), []) AS introns,
-         list_sort(list(DISTINCT concat_ws('-', start_pos, end_pos, start_cds, end_cds, cds_coverage))
+         list_sort(list(DISTINCT concat_ws('-', start_pos, end_pos, start_cds, end_cds,
+                                           cds_coverage))
                    FILTER (feature_type = 'exon')) AS exons
   FROM complete_releases GROUP BY 1, 2, 3
 )

@@ -1,5 +1,6 @@
 WITH RECURSIVE links AS (
-  SELECT DISTINCT seqname, [a.gene_id, a.transcript_id] AS here, [b.gene_id, b.transcript_id] AS there
+  SELECT DISTINCT seqname, [a.gene_id, a.transcript_id] AS here,
+         [b.gene_id, b.transcript_id] AS there
   FROM intron_table a JOIN intron_table b USING (seqname, start_pos, end_pos)
 ), reach AS (
   SELECT seqname, gene_id, transcript_id, [gene_id, transcript_id] AS here FROM intron_table

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from splicemill.jobs.ingest import check_sample_lines, sound_observations
 from splicemill.operators import annotation, samples, scoring, summaries
 from splicemill.queries.study import Study
 from splicemill.schemas import GENE, INTRONS, JUNCTION, JUNCTION_SCORES, TRANSCRIPT
@@ -59,7 +58,7 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def observations_with_new_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence of the loaded cohort and of the newly delivered files together."""
     study = Study(spark, data_dir)
-    new = sound_observations(check_sample_lines(study.new_batch, study.tissues))
+    new = samples.sound_observations(samples.check_sample_lines(study.new_batch, study.tissues))
     return observations(spark, data_dir).union(new.selectExpr(*_OBSERVATION))
 
 

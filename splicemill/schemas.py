@@ -27,6 +27,7 @@ ISOFORM_LABELS = "label_id bigint, transcript_id string, functional int, labelle
 GFF_LINES = "line_id bigint, annotation_version string, file_path string, line_text string"
 STAR_LINES = "line_id bigint, file_path string, line_text string"
 LABELLED_LINES = "line_id bigint, line_text string"
+QUARANTINED_LINES = f"{STAR_LINES}, sample_id string, tissue string, problem string"
 
 _LOCATED = (
     "seqname string, feature_type string, start_pos bigint, end_pos bigint, strand string, "

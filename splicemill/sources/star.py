@@ -1,17 +1,23 @@
 """The STAR aligner's junction files: nine columns, no header, one ``<sample>/SJ.out.tab`` each."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from splicemill.errors import MalformedLinesError
 from splicemill.functions.text import tab_fields
 from splicemill.plans.projection import with_computed_once
 from splicemill.schemas import STAR_FIELDS, STAR_JUNCTIONS, column_types
-from splicemill.sources.text import is_landing_table, read_lines, read_numbered_lines, require
+from splicemill.sources.text import is_landing_table, list_files, read_lines, require
 from splicemill.storage import parquet
 
 FILE_NAME = "SJ.out.tab"
+INVALID_LINE = "Invalid junction line"
 
 # The greatest valid value of each coded or 32-bit column.
 CEILINGS = {"nstrand": 2, "intron_motif": 6, "annotated": 1, "overhang": 2**31 - 1}
@@ -25,12 +31,11 @@ def sample_file_pattern(folder: str) -> str:
     return f"{folder.rstrip('/')}/*/{FILE_NAME}"
 
 
-def read_sample_files(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
+def read_sample_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the lines of every sample's junction file, with its folder's name as ``sample_id``."""
     pattern = sample_file_pattern(folder)
     require(spark, pattern, "junction file")
-    lines = read_numbered_lines(spark, pattern) if numbered else read_lines(spark, pattern)
-    return lines.selectExpr("*", _PARENT_FOLDER)
+    return read_lines(spark, pattern).selectExpr("*", _PARENT_FOLDER)
 
 
 def select_sample_files(lines: DataFrame, folder: str) -> DataFrame:
@@ -39,10 +44,10 @@ def select_sample_files(lines: DataFrame, folder: str) -> DataFrame:
     return lines.where(F.col("file_path").rlike(pattern)).selectExpr("*", _PARENT_FOLDER)
 
 
-def parse_star_lines(lines: DataFrame) -> DataFrame:
+def parse_star_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Add the nine typed columns and ``problem``: 'width', 'format', 'range' or null.
 
-    The nine columns are null on a line with a problem.
+    The nine columns are null on a line with a problem. If ``strict``, it fails the read instead.
     """
     types = column_types(STAR_FIELDS)
     field = {name: f"get(fields, {place})" for place, name in enumerate(types)}
@@ -52,25 +57,47 @@ def parse_star_lines(lines: DataFrame) -> DataFrame:
         f"{number['start_pos']} > {number['end_pos']}",
         *(f"{number[name]} > {ceiling}" for name, ceiling in CEILINGS.items()),
     ]
-    checked = with_computed_once(
-        lines.selectExpr("*", f"{tab_fields('line_text')} AS fields"),
-        problem=f"""CASE WHEN size(fields) <> {len(types)} THEN 'width'
-                         WHEN line_text NOT RLIKE r'{_LINE_FORMAT}' THEN 'format'
-                         WHEN {" OR ".join(out_of_range)} THEN 'range' END""",
-    )
+    problem = f"""CASE WHEN size(fields) <> {len(types)} THEN 'width'
+                       WHEN line_text NOT RLIKE r'{_LINE_FORMAT}' THEN 'format'
+                       WHEN {" OR ".join(out_of_range)} THEN 'range' END"""
+    if strict:
+        message = f"concat('{INVALID_LINE} in ', file_path, ': ', line_text)"
+        problem = f"IF({problem} IS NULL, string(NULL), raise_error({message}))"
+    split = lines.selectExpr("*", f"{tab_fields('line_text')} AS fields")
     typed = [
         f"IF(problem IS NULL, try_cast({field[name]} AS {sql_type}), NULL) AS {name}"
         for name, sql_type in types.items()
     ]
-    return checked.selectExpr(*lines.columns, *typed, "problem")
+    return with_computed_once(split, problem=problem).selectExpr(*lines.columns, *typed, "problem")
 
 
-def read_star_junctions(spark: SparkSession, path: str) -> DataFrame:
+def read_star_junctions(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """Read a cohort from its sample folders or a typed landing table.
 
-    Rows have ``sample_id``, the nine columns and ``problem``, which is null on good rows.
+    Rows have ``sample_id``, the nine columns and ``problem``, as from ``parse_star_lines``.
     """
     if not is_landing_table(path):
-        return parse_star_lines(read_sample_files(spark, path))
+        return parse_star_lines(read_sample_files(spark, path), strict)
     require(spark, path, "junction table")
     return parquet.load(spark, STAR_JUNCTIONS, path).selectExpr("*", "string(NULL) AS problem")
+
+
+def delivered_samples(spark: SparkSession, path: str) -> DataFrame:
+    """Give each ``sample_id`` of a cohort once. Sample folders are only listed, not read."""
+    if is_landing_table(path):
+        return read_star_junctions(spark, path).select("sample_id").distinct()
+    pattern = sample_file_pattern(path)
+    require(spark, pattern, "junction file")
+    return list_files(spark, pattern).selectExpr(_PARENT_FOLDER)
+
+
+@contextmanager
+def naming_invalid_lines() -> Iterator[None]:
+    """Turn the task failure that a strict read causes into a ``MalformedLinesError``."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        cause = re.search(f"({INVALID_LINE} in .*?)(?: SQLSTATE|$)", str(error), re.MULTILINE)
+        if cause is None:
+            raise
+        raise MalformedLinesError(cause[1]) from error

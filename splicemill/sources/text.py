@@ -8,6 +8,12 @@ from splicemill.functions.text import percent_decoded
 from splicemill.storage import filesystem
 from splicemill.storage.parquet import materialize
 
+# Directly after a scan, generated ids are consecutive within each file split.
+SCAN_ORDER = "monotonically_increasing_id()"
+
+_FILE_PATH = f"{percent_decoded('_metadata.file_path')} AS file_path"
+_LINE = [_FILE_PATH, "value AS line_text"]
+
 
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Stop with an error that names the path if nothing matches it."""
@@ -23,9 +29,9 @@ def is_landing_table(path: str) -> bool:
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Read ``file_path`` and ``line_text`` from a file, folder or glob pattern.
 
-    Without a ``line_end``, any of the usual ones ends a line.
+    Without a ``line_end``, any of the usual ones ends a line. A filter on the path skips files.
     """
-    return scan_lines(spark, path, line_end).drop("split_start", "scan_order")
+    return spark.read.text(path, lineSep=line_end).selectExpr(*_LINE)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -34,20 +40,16 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     The lines are stored once on the way. That fixes their ids against retried tasks, and makes
     gzip input splittable for the steps that follow.
     """
-    lines = materialize(scan_lines(spark, path))
-    return number_in_file_order(lines, ["file_path", "split_start"], "scan_order").selectExpr(
-        "ordinal AS line_id", "file_path", "line_text"
+    lines = spark.read.text(path).selectExpr(
+        *_LINE, "_metadata.file_block_start AS split_start", f"{SCAN_ORDER} AS scan_order"
     )
+    numbered = number_in_file_order(materialize(lines), ["file_path", "split_start"], "scan_order")
+    return numbered.selectExpr("ordinal AS line_id", "file_path", "line_text")
 
 
-def scan_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """Read lines with their file split and a ``scan_order`` that is consecutive within it."""
-    return spark.read.text(path, lineSep=line_end).selectExpr(
-        f"{percent_decoded('_metadata.file_path')} AS file_path",
-        "value AS line_text",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS scan_order",
-    )
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Give the ``file_path`` of each non-empty file that ``read_lines`` would read, unopened."""
+    return spark.read.format("binaryFile").load(path).selectExpr(_FILE_PATH)
 
 
 def number_in_file_order(rows: DataFrame, split: list[str], place: str) -> DataFrame:

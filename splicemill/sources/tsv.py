@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splicemill.sources.text import number_in_file_order, require, scan_lines
+from splicemill.sources.text import SCAN_ORDER, number_in_file_order, read_lines, require
 from splicemill.storage.parquet import materialize
 
 
@@ -34,7 +34,8 @@ def read_tsv_records(spark: SparkSession, path: str) -> DataFrame:
     """
     in_file = "OVER (PARTITION BY file_path ORDER BY scan_order)"
     records = materialize(
-        scan_lines(spark, path, line_end="\n")
+        read_lines(spark, path, line_end="\n")
+        .selectExpr("*", f"{SCAN_ORDER} AS scan_order")
         .selectExpr("*", """length(line_text) - length(replace(line_text, '"')) AS quotes""")
         .selectExpr("*", f"(sum(quotes) {in_file} - quotes) % 2 = 0 AS opens_record")
         .selectExpr("*", f"sum(int(opens_record)) {in_file} AS record_no")

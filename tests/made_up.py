@@ -66,9 +66,9 @@ def transcript_rows(
     rows = []
     for number, exon in enumerate(sorted(exons, reverse=strand == "-"), 1):
         inside = [("CDS", part) for part in cds if exon[0] <= part[0] <= exon[1]]
+        ids = {"exon_id": f"{transcript}-{number}", "exon_number": number}
         for kind, (start, end) in [("exon", exon), *inside]:
-            place = {"feature_type": kind, "start_pos": start, "end_pos": end}
-            rows.append(shared | place | {"exon_id": f"{transcript}-{number}", "exon_number": number})
+            rows.append(ids | shared | {"feature_type": kind, "start_pos": start, "end_pos": end})
     return rows
 
 
@@ -166,12 +166,13 @@ class AwkwardStudy:
                 exons = []
                 for slot in sorted(pick.sample(range(first, first + 28, 4), pick.randint(1, 6))):
                     start = origin + (slot + pick.choice([0] * 6 + [1])) * step
-                    exons.append((start, origin + (slot + pick.choice([2] * 9 + [3, 4, 7])) * step - 1))
+                    end = origin + (slot + pick.choice([2] * 9 + [3, 4, 7])) * step - 1
+                    exons.append((start, end))
                 coding = exons[pick.randint(0, 2) : pick.randint(3, 6)]
                 cds = [(start + pick.choice([0, 0, 4]), end) for start, end in coding]
-                transcript = f"T{4 * gene + number}.1"
+                key = seqname, f"G{gene}", f"T{4 * gene + number}.1"
                 details = names | pick.choice([{}, {}, {}, {"exon_id": None}])
-                rows += transcript_rows(seqname, f"G{gene}", transcript, exons, cds, strand, **details)
+                rows += transcript_rows(*key, exons, cds, strand, **details)
         return rows
 
     def _spoiled(self, features: list[dict]) -> list[dict]:
@@ -245,7 +246,8 @@ class AwkwardStudy:
             for run in pick.sample(self.runs, pick.choice([1, 2, 4, 12, 20])):
                 name = seqname.removeprefix("chr") if run == "R03" else seqname
                 for _ in range(pick.choice([1, 1, 1, 2])):
-                    row = junction_row(run, (name, start, end), self._reads(), pick.randint(0, 2) / 8)
+                    day = pick.randint(0, 2) / 8
+                    row = junction_row(run, (name, start, end), self._reads(), day)
                     row |= {
                         "annotated": pick.choice(flags),
                         "nstrand": pick.choice([None, 1, 2]),
@@ -265,8 +267,8 @@ class AwkwardStudy:
         tissues = self.TISSUES[:3] * 4 + self.TISSUES
         runs = [*self.runs[:-2], "silent", "N1", "N2", None, "R19 ", "R00", "R01"]
         return [
-            (row_id, f"{tissues[row_id % len(tissues)]}_{row_id}_x", run, START + timedelta(row_id / 8))
-            for row_id, run in enumerate(runs)
+            (n, f"{tissues[n % len(tissues)]}_{n}_x", run, START + timedelta(n / 8))
+            for n, run in enumerate(runs)
         ]
 
     def _star_lines(self) -> list[tuple]:
@@ -274,8 +276,8 @@ class AwkwardStudy:
         rows = []
         for path in [*paths, "incoming/N1.1/SJ.out.tab.tmp", "x/incoming/N1.1/SJ.out.tab"]:
             lines = [
-                "\t".join(map(str, (*junction, 1, 1, int(self._sometimes(0.8)), self._reads(), 0, 9)))
-                for junction in self.random.sample(self.pool, 60)
+                "\t".join(map(str, (*junction, 1, 1, min(n % 5, 1), self._reads(), 0, 9)))
+                for n, junction in enumerate(self.random.sample(self.pool, 60))
             ]
             rows += [(path, line) for line in self._damaged(lines)]
         return [(number, *row) for number, row in enumerate(rows)]

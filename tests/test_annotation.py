@@ -83,8 +83,8 @@ def test_exon_without_transcript_id_belongs_to_each_parent(spark):
 
 
 def test_only_damaged_lines_before_the_fasta_tail_are_malformed(spark):
-    swapped = record("ID=x").replace("1\t9", "9\t1")
-    texts = ["#note", "", record("ID=x"), swapped, record("ID=x") + "\t", "##FASTA", ">chr1", "ACGT"]
+    sound = record("ID=x")
+    texts = ["#note", "", sound, sound.replace("1\t9", "9\t1"), sound + "\t", "##FASTA", "ACGT"]
     assert tuples(malformed_lines(lines_of(spark, texts)), "line_id") == [(3,), (4,)]
 
 
@@ -93,8 +93,8 @@ def test_roots_of_a_deep_chain_a_cycle_and_an_orphan(spark):
     chain = [record(f"ID=n{n};Parent=n{n + 1}") for n in range(depth)]
     others = ["ID=a;Parent=b", "ID=b;Parent=a", "Parent=a", "ID=lost;Parent=gone", "Parent=lost"]
     texts = [*chain, record(f"ID=n{depth}", "gene"), *map(record, others)]
-    roots = [row[1:] for row in tuples(hierarchy.feature_roots(parse_records(lines_of(spark, texts))))]
-    assert roots == [
+    roots = hierarchy.feature_roots(parse_records(lines_of(spark, texts)))
+    assert [row[1:] for row in tuples(roots)] == [
         *(("rooted", depth, "gene", depth - n) for n in range(depth + 1)),
         *[("cycle", None, None, None)] * 3,
         ("orphan", depth + 4, "exon", 0),

@@ -42,7 +42,7 @@ def test_distinct_counts_are_within_five_percent(spark, cohort):
     folder, rows = cohort
     read = rows[(rows["unique_reads"] >= 1) & rows["tissue"].notna()].assign(cohort="all")
     expected = [
-        (kind, name, group["sample_id"].nunique(), pytest.approx(group["start_pos"].nunique(), 0.05))
+        (kind, name, group.sample_id.nunique(), pytest.approx(group.start_pos.nunique(), 0.05))
         for kind, column in {"cohort": "cohort", "sample": "sample_id", "tissue": "tissue"}.items()
         for name, group in read.groupby(column)
     ]

@@ -13,7 +13,7 @@ from splicemill.sources.sheet import read_sample_sheet
 from splicemill.storage import exports
 from tests.comparing import tuples
 from tests.made_up import frame
-from tests.worked_example import exported_files
+from tests.worked_example import exported_files, write_sample_folders
 
 ODD_TEXTS = ["#x", " pad ", 'a"b', "a\tb", "a\nb", "a\rb", "back\\slash", "0412", "œ", None]
 
@@ -36,7 +36,7 @@ def test_sample_folders_give_typed_rows_and_name_each_problem(spark, tmp_path):
     for name, lines in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text("\n".join(lines))
-    rows = star.read_star_junctions(spark, str(tmp_path))
+    rows = star.read_star_junctions(spark, str(tmp_path), strict=False)
     assert tuples(rows, "sample_id", "problem", "seqname", "start_pos", "overhang") == [
         ("S 1.1", "format", None, None, None),
         ("S 1.1", "range", None, None, None),
@@ -45,6 +45,12 @@ def test_sample_folders_give_typed_rows_and_name_each_problem(spark, tmp_path):
     ]
 
 
+def test_filter_on_the_sample_leaves_other_files_unopened(spark, tmp_path):
+    lines = star.read_sample_files(spark, write_sample_folders(tmp_path))
+    (tmp_path / "RUN2.1" / "SJ.out.tab").unlink()
+    assert lines.where("sample_id IN ('RUN1.1', 'RUN3.1')").count() == 9
+
+
 @pytest.mark.parametrize(
     "read", [star.read_star_junctions, labelled.read_labelled_lines, read_sample_sheet]
 )
@@ -78,7 +84,8 @@ def test_tsv_quotes_only_what_it_must_and_reads_back(spark, tmp_path):
     schema, path = "name string, place int", str(tmp_path / "out")
     rows = frame(spark, [(name, place) for place, name in enumerate(ODD_TEXTS)], schema)
     exports.write_tsv(rows, path, ["place"], single_file=True)
-    written = ["#x", " pad ", '"a""b"', '"a\tb"', '"a\nb"', '"a\rb"', "back\\slash", "0412", "œ", ""]
+    quoted = ['"a""b"', '"a\tb"', '"a\nb"', '"a\rb"']
+    written = ["#x", " pad ", *quoted, "back\\slash", "0412", "œ", ""]
     records = [f"{field}\t{place}" for place, field in enumerate(written)]
     assert ["\n".join(lines) for lines in exported_files(path)] == [
         "\n".join(["name\tplace", *records])

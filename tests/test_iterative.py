@@ -72,7 +72,8 @@ def test_panel_is_the_greedy_choice(request, spark, study):
     while len(expected) < 10 and any(found - covered for found in covers.values()):
         loss, sample = min((-len(found - covered), name) for name, found in covers.items())
         covered |= covers[sample]
-        expected.append((len(expected) + 1, sample, -loss, len(covered), len(covered) / len(targets)))
+        share = len(covered) / len(targets)
+        expected.append((len(expected) + 1, sample, -loss, len(covered), share))
     assert tuples(transcripts.minimal_sample_panel(spark, folder)) == expected
 
 

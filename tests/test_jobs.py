@@ -106,8 +106,10 @@ def test_strict_scoring_stops_where_lenient_scoring_sets_aside(spark, files, tmp
     samples = example.write_sample_folders(tmp_path)
     with open(tmp_path / "RUN1.1" / "SJ.out.tab", "a") as file:
         print("chr1\t600", file=file)
-    with pytest.raises(MalformedLinesError, match="1 invalid"):
+    with pytest.raises(MalformedLinesError, match="RUN1.1/SJ.out.tab: chr1\t600$"):
         score.score_cohort(spark, "g1", samples, files.sheet, files.output)
+    with pytest.raises(MalformedLinesError):
+        score.build_labelled_file(spark, samples, files.sheet, f"{tmp_path}/labelled")
     example.write_sample_folders(tmp_path, [STRANGER])
     with pytest.raises(UnlistedSamplesError, match="RUN9.1"):
         score.score_cohort(spark, "g1", samples, files.sheet, files.output)
@@ -115,7 +117,7 @@ def test_strict_scoring_stops_where_lenient_scoring_sets_aside(spark, files, tmp
     run = score.score_cohort(spark, "g1", samples, files.sheet, files.output, strict=False)
     assert_example_scores(run)
     assert run.report()["unlisted_samples"] == ["RUN9.1"]
-    assert exported_rows(run, "samples", "sample_id", "tissue")[-1] == ("RUN9.1", "")
+    assert (run.report()["samples"], run.report()["rejected_lines"]) == (4, 1)
     assert exported_files(run.export_path("rejected"))[0][1].endswith('"chr1\t600"\twidth')
     assert files.store.current("g1", SCORES) == run
 
@@ -138,6 +140,8 @@ def test_command_line_runs_jobs_and_names_errors(files, small_study, tmp_path, c
     with pytest.raises(SystemExit, match="No annotation of version 'g9'"):
         cli.main(["score", "--version", "g9", *inputs])
 
+    cli.main(["list"])
+    assert all(json.loads(capsys.readouterr().out).values())
     output = tmp_path / "peaks"
     cli.main(["query", "--name", "tissue_peaks", "--tables", small_study, "--output", str(output)])
     assert list(output.glob("*.parquet"))

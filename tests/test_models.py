@@ -44,7 +44,8 @@ def test_tissue_prediction_ignores_a_samples_own_label(spark, tmp_path):
     rows.append(junction_row("silent", ("chr1", 1, 99), 0))
     listed = {run: tissue for run, tissue in truth.items() if run != "skin0"} | {"liver0": "wrong"}
     folder = write_study(tmp_path, star_junctions=rows * 2, sample_sheet=sheet_rows(listed))
-    found = dict(tuples(models.predict_sample_tissue(spark, folder), "sample_id", "predicted_tissue"))
+    predictions = models.predict_sample_tissue(spark, folder)
+    found = dict(tuples(predictions, "sample_id", "predicted_tissue"))
     assert found.pop("silent.1") in listed.values()
     assert found == {f"{run}.1": tissue for run, tissue in truth.items()}
 
@@ -123,8 +124,8 @@ def test_profile_clusters_are_tight_settled_and_repeatable(spark, small_study):
     clustered = cluster_tissue_profiles(peaks).toArrow()
     assert_same_table(cluster_tissue_profiles(peaks.repartition(7)), clustered)
 
-    reads = pandas_of(peaks).pivot(index=JUNCTION, columns="tissue", values="unique_reads").fillna(0)
-    reads = reads[reads.sum(axis=1) >= 20].sort_index()
+    reads = pandas_of(peaks).pivot(index=JUNCTION, columns="tissue", values="unique_reads")
+    reads = reads[reads.sum(axis=1) >= 20].fillna(0).sort_index()
     profiles = reads.div(reads.sum(axis=1), axis=0)
     found = clustered.to_pandas().set_index(JUNCTION).sort_index()
     assert found["total_reads"].equals(reads.sum(axis=1).astype(int))

@@ -1,4 +1,4 @@
-"""The building blocks for large inputs agree with brute force, and core plans have a sound shape."""
+"""The building blocks for large inputs agree with brute force, and core plans are sound."""
 
 import random
 import re
@@ -23,7 +23,7 @@ def plan_of(rows, capsys) -> str:
 @pytest.mark.parametrize("large_groups", [False, True])
 def test_running_aggregates_carry_across_blocks(spark, large_groups):
     pick = random.Random(1)
-    rows = [(key, place, pick.choice([None, *range(9)])) for key in "ab" for place in range(0, 90, 2)]
+    rows = [(key, 2 * n, pick.choice([None, *range(9)])) for key in "ab" for n in range(45)]
     result = windows.with_running(
         frame(spark, rows, "key string, place int, value bigint"),
         ["key"],
@@ -111,7 +111,8 @@ def test_tiled_products_and_both_ways_to_their_axes(spark, monkeypatch):
     variances, axes = np.linalg.eigh(dense @ dense.T)
     for limit in (0, 100):
         found = tuples(matrices.leading_axes(products, 2, max_direct_samples=limit))
-        assert np.allclose(np.abs([row[2] for row in found]), np.abs(axes[:, :-3:-1]).ravel(), atol=1e-6)
+        loadings = np.abs([row[2] for row in found])
+        assert np.allclose(loadings, np.abs(axes[:, :-3:-1]).ravel(), atol=1e-6)
         assert np.allclose([row[3] for row in found[:2]], variances[:-3:-1])
 
 

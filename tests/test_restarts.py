@@ -6,8 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from splicemill.jobs.incremental import CurrentAlignments, ScoreTable, TissuePeakTable
-from splicemill.jobs.ingest import check_sample_lines, sound_observations
-from splicemill.operators.samples import unlisted_rows
+from splicemill.operators.samples import check_sample_lines, sound_observations, unlisted_rows
 from splicemill.queries.study import Study
 from splicemill.storage import filesystem
 from splicemill.storage.commits import MARKER
