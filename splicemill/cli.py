@@ -13,64 +13,60 @@ from splicemill.queries.catalog import QUERIES
 from splicemill.session import build_session
 from splicemill.storage.releases import Run
 
+# Each option is passed to its job as the keyword argument ``dest``, by default its own name.
 _OPTIONS = {
     "version": {"required": True, "help": "annotation version: g27 is GENCODE, r110 is RefSeq"},
-    "gff3": {"required": True, "help": "plain or gzip GFF3 file, folder or glob"},
+    "gff3": {"required": True, "dest": "path", "help": "plain or gzip GFF3 file, folder or glob"},
     "samples": {"required": True, "help": "folder that holds <sample>/SJ.out.tab"},
     "sheet": {"required": True, "help": "tab-separated SDRF sample sheet"},
-    "file": {"required": True, "help": "six-column junction file with tissues"},
+    "file": {"required": True, "dest": "path", "help": "six-column junction file with tissues"},
     "name": {"required": True, "choices": sorted(QUERIES), "metavar": "QUERY"},
     "tables": {"required": True, "help": "folder of landing tables"},
     "output": {"required": True, "help": "folder for the results"},
-    "lenient": {"action": "store_true", "help": "set bad lines and unlisted samples aside"},
-    "single-file": {"action": "store_true", "help": "write one file, through one task"},
+    "lenient": {
+        "action": "store_false",
+        "dest": "strict",
+        "help": "set bad lines and unlisted samples aside",
+    },
+    "single-file": {"action": "store_true", "help": "write each TSV export as one file"},
 }
 
 
-def _annotate(args: argparse.Namespace) -> dict[str, Any]:
+def _annotate(**options) -> dict[str, Any]:
     """Derive and store an annotation's exons and introns."""
-    return _describe(annotate_release(build_session(), args.gff3, args.version, args.output))
+    return _describe(annotate_release(build_session(), **options))
 
 
-def _score(args: argparse.Namespace) -> dict[str, Any]:
+def _score(**options) -> dict[str, Any]:
     """Score a stored annotation against a folder of samples."""
-    run = score_cohort(
-        build_session(), args.version, args.samples, args.sheet, args.output, not args.lenient
-    )
-    return _describe(run)
+    return _describe(score_cohort(build_session(), **options))
 
 
-def _score_labelled(args: argparse.Namespace) -> dict[str, Any]:
+def _score_labelled(**options) -> dict[str, Any]:
     """Score a stored annotation against one file that already carries tissues."""
-    run = score_labelled_file(
-        build_session(), args.version, args.file, args.output, not args.lenient
-    )
-    return _describe(run)
+    return _describe(score_labelled_file(build_session(), **options))
 
 
-def _build_labelled(args: argparse.Namespace) -> dict[str, Any]:
+def _build_labelled(**options) -> dict[str, Any]:
     """Write a folder of samples in the six-column labelled form."""
-    unlisted = build_labelled_file(
-        build_session(), args.samples, args.sheet, args.output, not args.lenient, args.single_file
-    )
-    return {"folder": args.output, "unlisted_samples": unlisted}
+    return {"unlisted_samples": build_labelled_file(build_session(), **options)}
 
 
-def _ingest(args: argparse.Namespace) -> dict[str, Any]:
+def _ingest(samples: str, sheet: str, output: str) -> dict[str, Any]:
     """Add new sample folders to a typed archive."""
-    archive = ingest_sample_folders(build_session(), args.samples, args.sheet, args.output)
+    archive = ingest_sample_folders(build_session(), samples, sheet, output)
     return {"rows": archive.junctions().count(), "quarantined": archive.quarantine().count()}
 
 
-def _list(args: argparse.Namespace) -> dict[str, Any]:
+def _list() -> dict[str, Any]:
     """Describe the ready-made queries."""
     return {name: query.__doc__ for name, query in QUERIES.items()}
 
 
-def _query(args: argparse.Namespace) -> dict[str, Any]:
+def _query(name: str, tables: str, output: str) -> dict[str, Any]:
     """Run a ready-made query and write its result as Parquet."""
-    QUERIES[args.name](build_session(), args.tables).write.parquet(args.output)
-    return {"folder": args.output}
+    QUERIES[name](build_session(), tables).write.parquet(output)
+    return {"folder": output}
 
 
 def _describe(run: Run) -> dict[str, Any]:
@@ -78,9 +74,9 @@ def _describe(run: Run) -> dict[str, Any]:
 
 
 _COMMANDS = {
-    "annotate": (_annotate, ["version", "gff3", "output"]),
-    "score": (_score, ["version", "samples", "sheet", "output", "lenient"]),
-    "score-labelled": (_score_labelled, ["version", "file", "output", "lenient"]),
+    "annotate": (_annotate, ["version", "gff3", "output", "single-file"]),
+    "score": (_score, ["version", "samples", "sheet", "output", "lenient", "single-file"]),
+    "score-labelled": (_score_labelled, ["version", "file", "output", "lenient", "single-file"]),
     "build-labelled": (_build_labelled, ["samples", "sheet", "output", "lenient", "single-file"]),
     "ingest": (_ingest, ["samples", "sheet", "output"]),
     "list": (_list, []),
@@ -92,14 +88,15 @@ def main(argv: list[str] | None = None) -> None:
     """Run one command and print its report as JSON."""
     parser = argparse.ArgumentParser(prog="splicemill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (run, options) in _COMMANDS.items():
+    for name, (run, accepted) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in options:
+        for option in accepted:
             command.add_argument(f"--{option}", **_OPTIONS[option])
-    args = parser.parse_args(argv)
+    options = vars(parser.parse_args(argv))
+    run = options.pop("run")
     try:
-        report = args.run(args)
+        report = run(**options)
     except SpliceMillError as error:
         sys.exit(f"splicemill: {error}")
     print(json.dumps(report, indent=2))

@@ -18,7 +18,9 @@ from splicemill.storage.scratch import scratch_scope
 _CLASSES = {"exon": ("full", "partial", "none"), "intron": ("full", "none")}
 
 
-def annotate_release(spark: SparkSession, path: str, version: str, output: str) -> Run:
+def annotate_release(
+    spark: SparkSession, path: str, version: str, output: str, single_file: bool = False
+) -> Run:
     """Annotate the GFF3 at ``path`` and store it under ``output`` as that version's current run.
 
     A version that starts with r is read as RefSeq, any other as GENCODE. The run holds the tables
@@ -28,7 +30,7 @@ def annotate_release(spark: SparkSession, path: str, version: str, output: str)
     with scratch_scope(spark):
         lines = read_gff3_lines(spark, path, version)
         records = parse_records(lines)
-        with ReleaseStore(spark, output).new_run(version, ANNOTATION) as run:
+        with ReleaseStore(spark, output).new_run(version, ANNOTATION, single_file) as run:
             counts, malformed, _ = concurrently(
                 spark,
                 lambda: _store_tables(run, release_features(records, version)),

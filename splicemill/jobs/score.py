@@ -6,14 +6,13 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from splicemill.errors import MalformedLinesError, UnlistedSamplesError
 from splicemill.operators import peaks, scoring
 from splicemill.operators.samples import observations, sample_tissues, with_tissue
 from splicemill.plans.concurrency import concurrently
 from splicemill.plans.sizing import distinct_names
-from splicemill.schemas import JUNCTION, TRANSCRIPT, TRANSCRIPT_SCORES, column_names
+from splicemill.schemas import JUNCTION_PEAKS, TRANSCRIPT, TRANSCRIPT_SCORES, column_names
 from splicemill.sources.labelled import parse_labelled_lines, read_labelled_lines, rejected_lines
 from splicemill.sources.sheet import read_sample_sheet
 from splicemill.sources.star import delivered_samples, naming_invalid_lines, read_star_junctions
@@ -54,7 +53,13 @@ def read_cohort(spark: SparkSession, samples: str, sheet: str, strict: bool = Tr
 
 
 def score_cohort(
-    spark: SparkSession, version: str, samples: str, sheet: str, output: str, strict: bool = True
+    spark: SparkSession,
+    version: str,
+    samples: str,
+    sheet: str,
+    output: str,
+    strict: bool = True,
+    single_file: bool = False,
 ) -> Run:
     """Score the introns stored under ``output`` for ``version`` against a cohort of samples.
 
@@ -67,7 +72,7 @@ def score_cohort(
     with scratch_scope(spark), naming_invalid_lines():
         cohort = read_cohort(spark, samples, sheet, strict)
         report = {"samples": cohort.n_samples, "unlisted_samples": cohort.unlisted}
-        with store.new_run(version, SCORES) as run:
+        with store.new_run(version, SCORES, single_file) as run:
             if not strict and not is_landing_table(samples):
                 rejected = cohort.rows.where("problem IS NOT NULL")
                 report |= _set_aside(run, rejected.select("file_path", "line_text", "problem"))
@@ -76,7 +81,12 @@ def score_cohort(
 
 
 def score_labelled_file(
-    spark: SparkSession, version: str, path: str, output: str, strict: bool = True
+    spark: SparkSession,
+    version: str,
+    path: str,
+    output: str,
+    strict: bool = True,
+    single_file: bool = False,
 ) -> Run:
     """Like ``score_cohort``, from one six-column file whose lines already name their tissue.
 
@@ -86,7 +96,7 @@ def score_labelled_file(
     annotation = store.current(version, ANNOTATION)
     with scratch_scope(spark):
         lines = parse_labelled_lines(read_labelled_lines(spark, path))
-        with store.new_run(version, SCORES) as run:
+        with store.new_run(version, SCORES, single_file) as run:
             report = _set_aside(run, rejected_lines(lines), strict)
             run.save_report(report | _store_scores(run, annotation, lines.where("problem IS NULL")))
     return run
@@ -126,11 +136,9 @@ def _store_scores(run: Run, annotation: Run, observed: DataFrame) -> dict[str, A
         scoring.score_transcripts(run.table("junction_scores"), keep_junction=True),
     )
 
-    peak_columns = [*JUNCTION, "unique_reads", "tissue"]
-    peak_order = ["start_pos", "end_pos", F.desc("unique_reads"), "seqname", "tissue"]
     layouts = {
-        "tissue_peaks": (peak_columns, peak_order),
-        "junction_peaks": (peak_columns, peak_order),
+        "tissue_peaks": (column_names(JUNCTION_PEAKS), peaks.peak_order()),
+        "junction_peaks": (column_names(JUNCTION_PEAKS), peaks.peak_order()),
         "junction_scores": (["*"], [*TRANSCRIPT, "start_pos", "end_pos"]),
         "transcript_scores": (column_names(TRANSCRIPT_SCORES), TRANSCRIPT),
     }

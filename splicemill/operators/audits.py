@@ -1,4 +1,4 @@
-"""Find the mismatches between samples, sheet and annotation that silently lose reads."""
+"""Find the mismatches between samples, sheet and annotation that silently distort scores."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from splicemill.functions.text import bare_seqname
 from splicemill.operators.samples import listed_rows, sample_counts, sheet_entries
 from splicemill.plans.sizing import lookup_table
-from splicemill.schemas import JUNCTION
+from splicemill.schemas import GENE, JUNCTION
 
 
 def reconcile_sheet(junctions: DataFrame, sheet: DataFrame) -> DataFrame:
@@ -70,3 +70,29 @@ def misflagged_introns(introns: DataFrame, junctions: DataFrame, tissues: DataFr
             F.expr("count(*) AS n_samples"),
         )
     )
+
+
+def antisense_introns(introns: DataFrame, observations: DataFrame) -> DataFrame:
+    """List the introns whose peak is owed to reads that the aligner put on the other strand.
+
+    Peaks ignore strand, so such an intron borrows support, or its transcript's strand is wrong.
+    ``sense_peak`` is what is left from reads on its own or on an undefined strand.
+    """
+    peaks = observations.groupBy(*JUNCTION).agg(
+        F.expr("max(unique_reads) AS unique_reads"),
+        F.expr("max(IF(nstrand <=> 2, 0, unique_reads)) AS plus_peak"),
+        F.expr("max(IF(nstrand <=> 1, 0, unique_reads)) AS minus_peak"),
+    )
+    intron = [*GENE, "start_pos", "end_pos", "strand"]
+    return (
+        introns.groupBy(*intron)
+        .agg(F.expr("count(*) AS n_transcripts"))
+        .join(peaks, JUNCTION)
+        .selectExpr(
+            *intron,
+            "n_transcripts",
+            "unique_reads",
+            "CASE strand WHEN '+' THEN plus_peak WHEN '-' THEN minus_peak END AS sense_peak",
+        )
+        .where("sense_peak < unique_reads")
+    )

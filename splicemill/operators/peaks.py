@@ -1,6 +1,6 @@
 """Reduce a cohort's observations to each junction's highest read counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splicemill.functions.numeric import rounded
@@ -27,6 +27,11 @@ def junction_peaks(peaks_by_tissue: DataFrame) -> DataFrame:
     return best.selectExpr(*JUNCTION, "unique_reads", "tissue")
 
 
+def peak_order() -> list[str | Column]:
+    """The order in which both peak tables are exported."""
+    return ["start_pos", "end_pos", F.desc("unique_reads"), "seqname", "tissue"]
+
+
 def unfiltered_peaks(junctions: DataFrame) -> DataFrame:
     """Give each junction's greatest count, ``peak_reads``, whatever the sample or flag."""
     return junctions.groupBy(*JUNCTION).agg(F.expr("max(unique_reads) AS peak_reads"))

@@ -26,6 +26,12 @@ def audit_annotated_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.misflagged_introns(study.introns, study.junctions, study.tissues)
 
 
+def audit_intron_strands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The introns that owe their peak to reads on the opposite strand."""
+    study = Study(spark, data_dir)
+    return audits.antisense_introns(study.introns, study.observations)
+
+
 def sample_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's depth, median count and shares of annotated, odd and ambiguous reads."""
     return quality.sample_quality_metrics(Study(spark, data_dir).junctions)

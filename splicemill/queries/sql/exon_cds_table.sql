@@ -1,8 +1,4 @@
-SELECT * REPLACE (coalesce(e.start_cds, start_pos) AS start_cds,
-                  coalesce(e.end_cds, end_pos) AS end_cds),
-       CASE WHEN e.start_cds IS NULL THEN 'none'
-            WHEN e.start_cds = start_pos AND e.end_cds = end_pos THEN 'full'
-            ELSE 'partial' END AS cds_coverage,
-       count(*) OVER transcript AS nexons, count(e.start_cds) OVER transcript AS ncds
-FROM distinct_exons e
+SELECT *, count(*) OVER transcript AS nexons,
+       count(*) FILTER (cds_coverage <> 'none') OVER transcript AS ncds
+FROM classed_exons
 WINDOW transcript AS (PARTITION BY seqname, gene_id, transcript_id)

@@ -1,17 +1,34 @@
 """The tables between raw input and final score, for tracing where a surprising value comes from."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from splicemill.operators import annotation, samples, scoring, summaries
-from splicemill.queries.study import Study
-from splicemill.schemas import GENE, INTRONS, JUNCTION, JUNCTION_SCORES, TRANSCRIPT
-from splicemill.sources.tsv import read_tsv
+from pyspark.sql import functions as F
+
+from splicemill.operators import annotation, features, hierarchy, peaks, samples, scoring, summaries
+from splicemill.queries.study import CURRENT_REFSEQ, Study
+from splicemill.schemas import (
+    GENE,
+    INTRONS,
+    JUNCTION,
+    JUNCTION_PEAKS,
+    JUNCTION_SCORES,
+    TRANSCRIPT,
+    VERSION,
+    column_names,
+)
+from splicemill.sources.tsv import read_tsv, read_tsv_records
 from splicemill.storage.exports import write_tsv
 from splicemill.storage.scratch import scratch_path
 
 _OBSERVATION = ["sample_id", *JUNCTION, "unique_reads", "tissue"]
 
 
+def refseq_exon_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exon id and number that each exon or CDS of the RefSeq version takes from its ``ID``."""
+    records = Study(spark, data_dir).gff_records.where(F.col(VERSION) == CURRENT_REFSEQ)
+    linked = hierarchy.with_links(records.where(features.IS_EXON_OR_CDS))
+    return features.with_refseq_exon_ids(linked).select("line_id", "id", "exon_id", "exon_number")
+
+
 def coding_gene_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exon and CDS rows of protein-coding genes."""
     return annotation.select_gene_types(Study(spark, data_dir).features)
@@ -32,6 +49,11 @@ def distinct_exons(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotation.distinct_exons(coding_gene_features(spark, data_dir))
 
 
+def classed_exons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those exons with their coding class, and their own bounds where they have no CDS."""
+    return annotation.classify_exons(distinct_exons(spark, data_dir))
+
+
 def exons_and_introns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed annotation's classed exons and introns as one table."""
     return Study(spark, data_dir).complete
@@ -62,6 +84,14 @@ def observations_with_new_batch(spark: SparkSession, data_dir: str) -> DataFrame
     return observations(spark, data_dir).union(new.selectExpr(*_OBSERVATION))
 
 
+def exported_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the tissue peaks' TSV export, with their places in the written order."""
+    output = scratch_path(spark, "export")
+    by_tissue = Study(spark, data_dir).tissue_peaks.selectExpr(*column_names(JUNCTION_PEAKS))
+    write_tsv(by_tissue, output, peaks.peak_order())
+    return read_tsv_records(spark, output)
+
+
 def mean_peak_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and mean reads of both peak tables."""
     return summaries.peak_summary(Study(spark, data_dir).tissue_peaks)

@@ -26,9 +26,12 @@ def build_session(
     """Start or join a session: on ``local_cores`` threads, or wherever spark-submit points."""
     chosen = dict(SETTINGS)
     if local_cores:
-        chosen["spark.master"] = f"local[{local_cores}]"
-        chosen["spark.sql.shuffle.partitions"] = str(local_cores)
-        chosen["spark.ui.enabled"] = "false"
-        chosen["spark.ui.showConsoleProgress"] = "false"
-    chosen.update(settings or {})
+        chosen |= {
+            "spark.master": f"local[{local_cores}]",
+            "spark.sql.shuffle.partitions": str(local_cores),
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
+        }
+    chosen |= settings or {}
     return SparkSession.builder.appName("splicemill").config(map=chosen).getOrCreate()

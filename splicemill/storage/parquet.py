@@ -33,7 +33,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors. It also tells Spark the table's
     true size, so a join broadcasts it only if it is small, and can split hot keys if it is not.
+    A table that comes straight from storage is returned as it is.
     """
+    if rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation":
+        return rows
     return save(rows, scratch_path(rows.sparkSession, "table"))
 
 

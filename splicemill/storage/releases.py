@@ -36,6 +36,7 @@ class Run:
 
     spark: SparkSession
     path: str
+    single_file: bool = False
 
     @property
     def name(self) -> str:
@@ -57,7 +58,7 @@ class Run:
 
     def export(self, name: str, rows: DataFrame, order: list[str | Column]) -> None:
         """Write ordered gzip TSV with headers."""
-        exports.write_tsv(rows, self.export_path(name), order)
+        exports.write_tsv(rows, self.export_path(name), order, self.single_file)
 
     def save_report(self, report: dict[str, Any]) -> None:
         """Store the run's counts as JSON."""
@@ -76,10 +77,13 @@ class ReleaseStore:
     root: str
 
     @contextmanager
-    def new_run(self, version: str, stage: str) -> Iterator[Run]:
-        """Yield an empty run, which becomes the current one if the block succeeds."""
+    def new_run(self, version: str, stage: str, single_file: bool = False) -> Iterator[Run]:
+        """Yield an empty run, which becomes the current one if the block succeeds.
+
+        With ``single_file``, each of its TSV exports is one file.
+        """
         with new_commit(self.spark, self._folder(version, stage), "run", version) as path:
-            yield Run(self.spark, path)
+            yield Run(self.spark, path, single_file)
 
     def current(self, version: str, stage: str) -> Run:
         """Return the newest finished run."""

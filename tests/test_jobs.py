@@ -135,7 +135,7 @@ def test_nine_column_file_does_not_pass_as_labelled(spark, files):
 
 def test_command_line_runs_jobs_and_names_errors(files, small_study, tmp_path, capsys):
     inputs = ["--samples", files.samples, "--sheet", files.sheet, "--output", files.output]
-    cli.main(["score", "--version", "r1", *inputs])
+    cli.main(["score", "--version", "r1", "--single-file", *inputs])
     assert json.loads(capsys.readouterr().out)["transcripts"] == 4
     with pytest.raises(SystemExit, match="No annotation of version 'g9'"):
         cli.main(["score", "--version", "g9", *inputs])
