@@ -35,7 +35,7 @@ def coding_gene_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cds_matched_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those exon rows, each with the CDS that names it, if any."""
+    """The exon rows of protein-coding genes, each with the CDS that names it, if any."""
     return annotation.match_cds_by_id(coding_gene_features(spark, data_dir))
 
 
@@ -50,7 +50,7 @@ def distinct_exons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classed_exons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those exons with their coding class, and their own bounds where they have no CDS."""
+    """The distinct exons with their coding class, and their own bounds where they have no CDS."""
     return annotation.classify_exons(distinct_exons(spark, data_dir))
 
 

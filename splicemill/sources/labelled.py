@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from splicemill.functions.text import tab_fields
+from splicemill.functions.text import tab_fields, unescaped_field
 from splicemill.plans.projection import with_computed_once
-from splicemill.schemas import LABELLED_FIELDS, LABELLED_LINES
-from splicemill.sources.text import is_landing_table, read_numbered_lines, require
+from splicemill.schemas import LABELLED_FIELDS, LABELLED_LINES, column_types
+from splicemill.sources.text import is_landing_table, read_lines, read_numbered_lines, require
 from splicemill.storage import parquet
 
 # Sequence name, start, end, an unchecked strand code and the reads; the tissue may be anything.
@@ -52,5 +52,10 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def read_labelled_export(spark: SparkSession, path: str) -> DataFrame:
     """Read back all six columns of a file that this library wrote, with text unchanged."""
     require(spark, path, "labelled junction file")
-    rows = spark.read.csv(path, schema=LABELLED_FIELDS, sep="\t", quote="", mode="FAILFAST")
-    return rows.fillna("")
+    columns = []
+    for place, (name, sql_type) in enumerate(column_types(LABELLED_FIELDS).items()):
+        field = f"fields[{place}]"
+        value = unescaped_field(field) if sql_type == "string" else f"{sql_type}({field})"
+        columns.append(f"{value} AS {name}")
+    split = read_lines(spark, path).selectExpr(f"{tab_fields('line_text')} AS fields")
+    return split.selectExpr(*columns)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import Column, DataFrame
 
-from splicemill.schemas import LABELLED_FIELDS, column_names
+from splicemill.functions.text import escaped_field
+from splicemill.schemas import LABELLED_FIELDS, column_types
 
 GFF3_HEADER = "##gff-version 3"
 RECORDS_PER_FILE = 2_000_000
@@ -52,11 +53,11 @@ def write_gff3(lines: DataFrame, path: str, order: list[str]) -> None:
 def write_labelled_junctions(rows: DataFrame, path: str, single_file: bool = False) -> None:
     """Write the headerless six-column junction file.
 
-    The format has no quoting, so a name with a tab or line break stops the job.
+    The format has no quoting, so a tab or line break within a name is percent-escaped.
     """
-    line = rf"concat_ws('\t', {', '.join(column_names(LABELLED_FIELDS))})"
-    text = rows.selectExpr(
-        r"IF(concat(seqname, tissue) RLIKE r'[\t\r\n]', "
-        f"raise_error(concat('A name holds a tab or line break: ', {line})), {line})"
-    )
+    fields = [
+        escaped_field(name) if sql_type == "string" else name
+        for name, sql_type in column_types(LABELLED_FIELDS).items()
+    ]
+    text = rows.selectExpr(rf"concat_ws('\t', {', '.join(fields)})")
     (text.repartition(1) if single_file else text).write.text(path, compression="gzip")

@@ -97,7 +97,7 @@ class LabellingStream(StreamJob):
     would keep all rows as state, a whole sample per partition; here only waiting rows are stored.
     """
 
-    inbox_schemas = (STAR_JUNCTIONS, SAMPLE_SHEET)
+    inbox_schemas = StreamJob.inbox_schemas | {"sheet": SAMPLE_SHEET}
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)

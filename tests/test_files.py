@@ -120,7 +120,10 @@ def test_labelled_export_is_what_the_labelled_reader_expects(spark, tmp_path):
     assert tuples(parsed, *expected.columns) == tuples(expected)
 
 
-def test_labelled_export_refuses_a_name_that_would_break_its_line(spark, tmp_path):
-    rows = frame(spark, [("1", 5, 9, 0, 3, "two\tfields")], LABELLED_FIELDS)
-    with pytest.raises(Exception, match="tab or line break"):
-        exports.write_labelled_junctions(rows, f"{tmp_path}/out")
+def test_labelled_export_keeps_any_name_on_its_line(spark, tmp_path):
+    names = [*filter(None, ODD_TEXTS), "%09", "%\t", "%25", "5%"]
+    rows = frame(spark, [(name, 5, 9, 0, 3, name) for name in names], LABELLED_FIELDS)
+    exports.write_labelled_junctions(rows, f"{tmp_path}/out")
+    lines = [line for part in exported_files(f"{tmp_path}/out") for line in part]
+    assert [line.count("\t") for line in lines] == [5] * len(names)
+    assert tuples(labelled.read_labelled_export(spark, f"{tmp_path}/out")) == tuples(rows)

@@ -11,7 +11,7 @@ from splicemill.queries.study import Study
 from splicemill.storage import filesystem
 from splicemill.storage.commits import MARKER
 from splicemill.streaming.alerts import NovelJunctionAlerts
-from splicemill.streaming.backfill import ordered_batches
+from splicemill.streaming.backfill import backfill, ordered_batches
 from splicemill.streaming.intake import DailyIntakeStream, DeduplicatingStream, LabellingStream
 from splicemill.streaming.support import ConfirmationStream, TissuePeakStream, TranscriptScoreStream
 from tests.comparing import assert_same_table, defined_table
@@ -104,6 +104,16 @@ def test_peak_stream_sets_each_unlisted_row_aside_once(study, finished_streams):
     assert_same_table(job.unlisted.read(), unlisted_rows(study.junctions, study.tissues))
 
 
+def test_backfilled_job_goes_on_with_live_deliveries(spark, study, tmp_path):
+    archived, *live = shuffled_batches(study)
+    backfill(DailyIntakeStream(spark, f"{tmp_path}/job"), [archived])
+    job = DailyIntakeStream(spark, f"{tmp_path}/job")
+    for rows in live:
+        rows.write.mode("append").parquet(*job.own_inboxes)
+    with_restarts(lambda: job.catch_up(*job.own_inboxes))
+    assert_same_table(job.result(), defined_table(study.folder, "stream_daily_intake"))
+
+
 def test_stopped_merge_leaves_the_old_peaks_and_applies_once(spark, study, tmp_path):
     table = TissuePeakTable(spark, str(tmp_path))
     table.merge("cohort", study.observations)
