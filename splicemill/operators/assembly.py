@@ -1,10 +1,11 @@
 """Propose transcript models for well-read junctions that no annotated transcript explains.
 
-A model is the annotated transcript that needs the smallest edit, with the new junction spliced in.
-Every other intron of the model is thus annotated, and one junction gives one model per gene.
+A model is an annotated transcript, its template, with the new junction spliced in. The junction
+must use one of the template's splice sites, and lie at or near another. Every other intron of the
+model is thus annotated, and one junction gives one model per gene.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splicemill.functions.numeric import rounded
@@ -24,10 +25,12 @@ from splicemill.storage.parquet import materialize
 
 MIN_SAMPLES = 3
 MIN_PEAK_READS = 5
-MAX_EXON_EXTENSION = 200
+# How far a new splice site may lie from the annotated one that it replaces.
+MAX_SITE_SHIFT = 300
 
 _NOVEL = ["seqname", "novel_start", "novel_end"]
-_FIT = [*TRANSCRIPT, "novel_start", "novel_end"]
+_NOVEL_IN_GENE = [*GENE, "novel_start", "novel_end"]
+_SITE_PAIR = [*GENE, "left_site", "right_site"]
 _CODING_BASES = "least(end_cds, end_pos) - greatest(start_cds, start_pos) + 1"
 _CODING_LENGTH = f"sum(IF(cds_coverage = 'none', 0, {_CODING_BASES}))"
 
@@ -127,37 +130,65 @@ def _templates(exons: DataFrame, annotated: DataFrame) -> DataFrame:
 
 
 def _smallest_edits(novel: DataFrame, exons: DataFrame, templates: DataFrame) -> DataFrame:
-    """Choose each junction's template per gene. It must already use one of the splice sites."""
-    left = _flanking_exons(
-        novel.selectExpr(*_NOVEL, "novel_start - 1 AS base"),
-        exons.selectExpr("*", "start_pos AS low", f"end_pos + {MAX_EXON_EXTENSION} AS high"),
-        "start_pos DESC, end_pos",
-    ).selectExpr(*_FIT, "end_pos AS left_exon_end", "base - end_pos AS left_shift")
-    right = _flanking_exons(
-        novel.selectExpr(*_NOVEL, "novel_end + 1 AS base"),
-        exons.selectExpr("*", f"start_pos - {MAX_EXON_EXTENSION} AS low", "end_pos AS high"),
-        "end_pos, start_pos DESC",
-    ).selectExpr(*_FIT, "start_pos AS right_exon_start", "start_pos - base AS right_shift")
-    fits = (
-        left.join(right, _FIT)
-        .where("left_shift = 0 OR right_shift = 0")
-        .where("left_exon_end < right_exon_start")
-        .join(templates, TRANSCRIPT)
+    """Match each junction to the nearest pair of its gene's splice sites that a template has."""
+    sides = "stack(2, 'left', end_pos, start_pos, 'right', start_pos, end_pos)"
+    boundaries = materialize(
+        exons.selectExpr(*TRANSCRIPT, f"{sides} AS (side, site, outer_bound)").join(
+            templates, TRANSCRIPT
+        )
+    )
+    sites = boundaries.groupBy(*GENE, "side", "site").count()
+    fits = materialize(
+        _sites_near(novel, "novel_start - 1", sites, "left")
+        .join(_sites_near(novel, "novel_end + 1", sites, "right"), _NOVEL_IN_GENE)
+        .where("(left_shift = 0 OR right_shift = 0) AND left_site < right_site")
+    )
+    edits = fits.join(_best_templates(fits, boundaries), _SITE_PAIR).where(
+        "least(outer_bound, other_bound) < novel_start "
+        "AND novel_end < greatest(outer_bound, other_bound)"
     )
-    order = "abs(left_shift + right_shift), template_reads DESC, transcript_id"
+    order = "abs(left_shift + right_shift), template_reads DESC, left_site, right_site"
     return (
-        first_per_group(fits, [*GENE, "novel_start", "novel_end"], order)
+        first_per_group(edits, _NOVEL_IN_GENE, order)
         .join(novel, _NOVEL)
         .withColumnRenamed("transcript_id", "template_id")
         .selectExpr("*", "concat(template_id, ':', novel_start, '-', novel_end) AS transcript_id")
     )
 
 
-def _flanking_exons(bases: DataFrame, exons: DataFrame, nearest_first: str) -> DataFrame:
-    """Find, per transcript, the exon that could be cut or extended to reach a junction's flank."""
-    reaches = exons.selectExpr(*TRANSCRIPT, "start_pos", "end_pos", "low", "high")
+def _sites_near(novel: DataFrame, flanking_base: str, sites: DataFrame, side: str) -> DataFrame:
+    """Find the distinct exon boundaries that could be moved to one flank of each junction."""
+    reaches = sites.where(f"side = '{side}'").selectExpr(
+        "*", f"site - {MAX_SITE_SHIFT} AS low", f"site + {MAX_SITE_SHIFT} AS high"
+    )
+    bases = novel.selectExpr(*_NOVEL, f"{flanking_base} AS base")
     hits = join_contained(bases, ("base", "base"), reaches, ("low", "high"), ["seqname"])
-    return first_per_group(hits, _FIT, nearest_first)
+    return hits.selectExpr(
+        *_NOVEL_IN_GENE,
+        f"site AS {side}_site",
+        f"base - site AS {side}_shift",
+        f"count AS {side}_users",
+    )
+
+
+def _best_templates(fits: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Find the best-read transcript with both sites of a pair, starting from the rarer site."""
+    pairs = fits.selectExpr(*_SITE_PAIR, "left_users <= right_users AS left_is_rarer").distinct()
+
+    def site_to_check(left: str) -> dict[str, Column]:
+        return {
+            "side": F.expr(f"IF({left}, 'left', 'right')"),
+            "site": F.expr(f"IF({left}, left_site, right_site)"),
+        }
+
+    others = boundaries.selectExpr(*TRANSCRIPT, "side", "site", "outer_bound AS other_bound")
+    holders = (
+        pairs.withColumns(site_to_check(left="left_is_rarer"))
+        .join(boundaries, [*GENE, "side", "site"])
+        .withColumns(site_to_check(left="NOT left_is_rarer"))
+        .join(others, [*TRANSCRIPT, "side", "site"])
+    )
+    return first_per_group(holders, _SITE_PAIR, "template_reads DESC, transcript_id")
 
 
 def _spliced_exons(edits: DataFrame, exons: DataFrame) -> DataFrame:
@@ -168,11 +199,11 @@ def _spliced_exons(edits: DataFrame, exons: DataFrame) -> DataFrame:
     template = exons.withColumnRenamed("transcript_id", "template_id")
     moved = (
         edits.join(template, [*GENE, "template_id"])
-        .where("end_pos <= left_exon_end OR start_pos >= right_exon_start")
+        .where("end_pos <= left_site OR start_pos >= right_site")
         .selectExpr(
             "*",
-            "IF(start_pos = right_exon_start, novel_end + 1, start_pos) AS new_start",
-            "IF(end_pos = left_exon_end, novel_start - 1, end_pos) AS new_end",
+            "IF(start_pos = right_site, novel_end + 1, start_pos) AS new_start",
+            "IF(end_pos = left_site, novel_start - 1, end_pos) AS new_end",
         )
         .selectExpr(
             "*",

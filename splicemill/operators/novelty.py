@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splicemill.operators.peaks import unfiltered_peaks
-from splicemill.plans.intervals import join_contained
+from splicemill.plans.intervals import least_containing
 from splicemill.plans.windows import first_per_group, position_block, with_running
 from splicemill.schemas import GENE, JUNCTION
-from splicemill.storage.parquet import materialize, materialize_measured
+from splicemill.storage.parquet import materialize
 
 MIN_NOVEL_SAMPLES = 3
 
@@ -59,21 +59,13 @@ def assign_junctions_to_genes(junctions: DataFrame, features: DataFrame) -> Data
     across a whole chromosome therefore costs no more than a short one.
     """
     observed = materialize(junctions.selectExpr(*JUNCTION).distinct())
-    genes, spans = materialize_measured(
+    genes = materialize(
         features.where("gene_id IS NOT NULL")
         .groupBy(*GENE)
-        .agg(F.expr("min(start_pos) AS gene_start"), F.expr("max(end_pos) AS gene_end")),
-        longest="ifnull(max(gene_end - gene_start), 0)",
+        .agg(F.expr("min(start_pos) AS start_pos"), F.expr("max(end_pos) AS end_pos"))
     )
-    holders = join_contained(
-        observed,
-        ("start_pos", "end_pos"),
-        first_per_group(genes, ["seqname", "gene_start", "gene_end"], "gene_id"),
-        ("gene_start", "gene_end"),
-        ["seqname"],
-        spans["longest"],
-    )
-    shortest = first_per_group(holders, JUNCTION, "gene_end - gene_start, gene_id")
+    by_length = genes.selectExpr(*JUNCTION, "struct(end_pos - start_pos, gene_id) AS gene")
+    shortest = least_containing(observed, by_length, "gene").selectExpr(*JUNCTION, "gene.gene_id")
 
     tallies = materialize(_gene_tallies(observed, genes))
     placed = observed
@@ -164,7 +156,7 @@ def _gene_tallies(observed: DataFrame, genes: DataFrame) -> DataFrame:
     """Count, at every junction end, the genes that open by it and those that close before it."""
     events = (
         genes.selectExpr(
-            "seqname", "stack(2, gene_start, 1, 0, gene_end, 0, 1) AS (position, opens, closes)"
+            "seqname", "stack(2, start_pos, 1, 0, end_pos, 0, 1) AS (position, opens, closes)"
         )
         .union(observed.selectExpr("seqname", "explode(array(start_pos, end_pos))", "0", "0"))
         .groupBy("seqname", "position")

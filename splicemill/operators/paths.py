@@ -9,6 +9,7 @@ path to improve a node is therefore its strongest, and the shortest of that stre
 """
 
 from collections import defaultdict
+from heapq import heappop, heappush
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,10 +17,9 @@ from pyspark.sql import functions as F
 
 from splicemill.plans.grouping import batch_groups
 from splicemill.plans.windows import position_block
-from splicemill.schemas import GENE, TRANSCRIPT
+from splicemill.schemas import GENE, MAX_BIGINT, TRANSCRIPT
 from splicemill.storage.parquet import materialize, materialize_measured
 
-_UNLIMITED = 2**63 - 1
 _ROUTE = [*GENE, "source", "target"]
 _RESULTS = (
     "seqname string, gene_id string, source bigint, target bigint, strength bigint, n_edges bigint"
@@ -33,19 +33,20 @@ def strongest_splice_paths(exons: DataFrame, intron_reads: DataFrame) -> DataFra
     the same passes as Spark joins.
     """
     intron_reads = materialize(intron_reads)
-    # A node is an exon's start, or its end with the sign flipped to tell the two apart.
     ends = exons.groupBy(*TRANSCRIPT).agg(
-        F.expr("-min(struct(start_pos, end_pos)).end_pos AS source"),
-        F.expr("max(start_pos) AS target"),
+        F.expr(_exit_node("min(struct(start_pos, end_pos)).end_pos")).alias("source"),
+        F.expr(_entry_node("max(start_pos)")).alias("target"),
     )
     own = intron_reads.groupBy(*TRANSCRIPT).agg(F.expr("min(unique_reads) AS own_reads"))
     transcripts = materialize(own.join(ends, TRANSCRIPT))
 
     # Rows with a negative weight are the routes asked for; the others are edges.
+    intron_edges = [_exit_node("start_pos - 1"), _entry_node("end_pos + 1"), "unique_reads"]
+    exon_edges = [_entry_node("start_pos"), _exit_node("end_pos"), str(MAX_BIGINT)]
     graph = (
         transcripts.selectExpr(*_ROUTE, "-1L AS weight")
-        .union(intron_reads.selectExpr(*GENE, "1 - start_pos", "end_pos + 1", "unique_reads"))
-        .union(exons.selectExpr(*GENE, "start_pos", "-end_pos", f"{_UNLIMITED}"))
+        .union(intron_reads.selectExpr(*GENE, *intron_edges))
+        .union(exons.selectExpr(*GENE, *exon_edges))
         .distinct()
     )
     batched, oversized = batch_groups(graph, GENE, [position_block("source")])
@@ -57,31 +58,63 @@ def strongest_splice_paths(exons: DataFrame, intron_reads: DataFrame) -> DataFra
     )
 
 
+def _entry_node(exon_start: str) -> str:
+    """Nodes are numbered along the sequence, so every edge leads to a greater one."""
+    return f"2 * ({exon_start})"
+
+
+def _exit_node(exon_end: str) -> str:
+    return f"2 * ({exon_end}) + 1"
+
+
 def _search_in_tasks(batched: DataFrame) -> DataFrame:
-    def widen(edges: dict, source: int, horizon: int) -> dict[int, tuple[int, int]]:
-        best, frontier, n_edges = {}, {source: _UNLIMITED}, 0
+    def edges_between(leaving: dict, entering: dict, source: int, target: int) -> dict:
+        """Close in from both ends, always on the side with fewer edges, which spares a hub's."""
+        kept, reached, reaching = defaultdict(dict), {source}, {target}
+        left, right = [source], [-target]
+        while left and right and left[0] < -right[0]:
+            if len(leaving[left[0]]) <= len(entering[-right[0]]):
+                node = heappop(left)
+                for later, weight in leaving[node].items():
+                    kept[node][later] = weight
+                    if later not in reached:
+                        reached.add(later)
+                        heappush(left, later)
+            else:
+                node = -heappop(right)
+                for earlier, weight in entering[node].items():
+                    kept[earlier][node] = weight
+                    if earlier not in reaching:
+                        reaching.add(earlier)
+                        heappush(right, -earlier)
+        return kept
+
+    def widen(edges: dict, source: int) -> dict[int, tuple[int, int]]:
+        best, frontier, n_edges = {}, {source: MAX_BIGINT}, 0
         while frontier:
             n_edges += 1
             improved = {}
             for node, strength in frontier.items():
-                for target, weight in edges.get(node, ()):
+                for target, weight in edges[node].items():
                     offered = min(strength, weight)
-                    if target <= horizon and (target not in best or offered > best[target][0]):
+                    if target not in best or offered > best[target][0]:
                         best[target], improved[target] = (offered, n_edges), offered
             frontier = improved
         return best
 
     def search(graph: pd.DataFrame) -> pd.DataFrame:
-        edges, routes = defaultdict(lambda: defaultdict(list)), defaultdict(list)
+        genes, routes = defaultdict(lambda: (defaultdict(dict), defaultdict(dict))), []
         for *gene, source, target, weight in graph[[*_ROUTE, "weight"]].itertuples(index=False):
+            leaving, entering = genes[tuple(gene)]
             if weight < 0:
-                routes[tuple(gene), source].append(target)
+                routes.append((tuple(gene), source, target))
             else:
-                edges[tuple(gene)][source].append((target, weight))
+                leaving[source][target] = entering[target][source] = weight
         found = []
-        for (gene, source), targets in routes.items():
-            best = widen(edges[gene], source, max(targets))
-            found += [(*gene, source, target, *best[target]) for target in best.keys() & targets]
+        for gene, source, target in routes:
+            best = widen(edges_between(*genes[gene], source, target), source)
+            if target in best:
+                found.append((*gene, source, target, *best[target]))
         return pd.DataFrame(found, columns=[*_ROUTE, "strength", "n_edges"])
 
     return batched.groupBy("batch").applyInPandas(search, _RESULTS)
@@ -96,7 +129,7 @@ def _search_across_tasks(graph: DataFrame) -> DataFrame:
         graph.where("weight < 0")
         .groupBy(*GENE, "source")
         .agg(F.expr("max(target) AS horizon"))
-        .selectExpr("*", "source AS node", f"{_UNLIMITED} AS strength", "0L AS n_edges")
+        .selectExpr("*", "source AS node", f"{MAX_BIGINT} AS strength", "0L AS n_edges")
     )
     n_edges, improved = 0, True
     while improved:

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splicemill.operators.samples import listed_rows, positive_counts
-from splicemill.plans.intervals import LONGEST_POSSIBLE
 from splicemill.plans.windows import position_block, with_group_totals, with_running
-from splicemill.schemas import GENE, JUNCTION, TRANSCRIPT
+from splicemill.schemas import GENE, JUNCTION, MAX_BIGINT, TRANSCRIPT
 from splicemill.storage.parquet import materialize
 
 
@@ -105,7 +104,7 @@ def classify_alternative_introns(complete: DataFrame) -> DataFrame:
             after={"next_exon_end": "min(IF(is_exon, far, NULL))"},
         )
         .where("NOT is_exon")
-        .withColumn("next_exon_end", F.expr(f"ifnull(next_exon_end, {LONGEST_POSSIBLE})"))
+        .withColumn("next_exon_end", F.expr(f"ifnull(next_exon_end, {MAX_BIGINT})"))
     )
     rivals = with_running(
         introns,

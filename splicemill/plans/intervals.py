@@ -1,12 +1,18 @@
-"""Containment joins between genomic intervals, as equi-joins on position bins."""
+"""Containment between genomic intervals, answered by equi-joins and sorted passes over bins."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from splicemill.plans.windows import position_block, with_running
+from splicemill.storage.parquet import materialize, materialize_measured
 
 # Bin widths as powers of two. An interval uses the finest one that cuts it into about
 # 2**MAX_BINS_BITS bins at most, so one very long interval cannot flood the join.
 BIN_BITS = (14, 24, 34, 44, 54)
 MAX_BINS_BITS = 10
-LONGEST_POSSIBLE = 2**63 - 1
+
+# Each level of cells is this many bits wider than the one before.
+CELL_STEP_BITS = 6
 
 
 def join_contained(
@@ -15,30 +21,69 @@ def join_contained(
     outer: DataFrame,
     outer_bounds: tuple[str, str],
     keys: list[str],
-    longest_outer: int = LONGEST_POSSIBLE,
 ) -> DataFrame:
     """Pair each inner interval with every outer interval of equal ``keys`` that wholly holds it.
 
     An outer interval is listed in all bins it touches, and an inner one looks up the bin of its
-    start, once per bin width. ``longest_outer``, if known, spares the look-ups of unused widths.
-    Apart from the keys, the two sides must not share column names.
+    start, once per bin width. Apart from the keys, the two sides must not share column names.
     """
     (inner_start, inner_end), (outer_start, outer_end) = inner_bounds, outer_bounds
-    widths = [BIN_BITS[0], *(bits for bits in BIN_BITS[1:] if longest_outer >> bits)]
     fitting = " ".join(
         f"WHEN shiftright({outer_end} - {outer_start}, {bits}) < {2**MAX_BINS_BITS} THEN {bits}"
         for bits in BIN_BITS
     )
+    touched = f"sequence(shiftright({outer_start}, _bits), shiftright({outer_end}, _bits))"
     listed = outer.selectExpr("*", f"CASE {fitting} END AS _bits").selectExpr(
-        "*",
-        f"explode(sequence(shiftright({outer_start}, _bits), shiftright({outer_end}, _bits))) "
-        "AS _bin",
+        "*", f"explode({touched}) AS _bin"
     )
-    probes = inner.selectExpr(
-        "*", f"explode(array({', '.join(map(str, widths))})) AS _bits"
-    ).selectExpr("*", f"shiftright({inner_start}, _bits) AS _bin")
     return (
-        probes.join(listed, [*keys, "_bits", "_bin"])
+        _in_each_width(inner, BIN_BITS)
+        .selectExpr("*", f"shiftright({inner_start}, _bits) AS _bin")
+        .join(listed, [*keys, "_bits", "_bin"])
         .where(f"{outer_start} <= {inner_start} AND {inner_end} <= {outer_end}")
         .drop("_bits", "_bin")
     )
+
+
+def least_containing(inner: DataFrame, outer: DataFrame, value: str) -> DataFrame:
+    """Give each inner interval the least ``value`` among the outer intervals that hold it.
+
+    Both sides have ``seqname``, ``start_pos`` and ``end_pos``; an interval in no other has no row.
+    However deeply outer intervals are stacked, no pairs are formed. Each is tiled from its start
+    with a few aligned cells of growing width. An inner interval that starts in such a cell starts
+    late enough, so only the ends remain to be compared, which is a running minimum per cell.
+    """
+    outer, found = materialize_measured(outer, longest="ifnull(max(end_pos - start_pos), 0)")
+    widths = range(0, max(found["longest"].bit_length(), 1), CELL_STEP_BITS)
+    first = "shiftright(start_pos - 1, _bits) + 1"
+    before_wider_cell = f"shiftright(start_pos - 1, _bits) | {2**CELL_STEP_BITS - 1}"
+    last = f"least(shiftright(end_pos, _bits), IF(_bits < {widths[-1]}, {before_wider_cell}, NULL))"
+
+    cell = ["seqname", "_bits", "_cell"]
+    tiles = materialize(
+        _in_each_width(outer, widths)
+        .where(f"{first} <= {last}")
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS _cell")
+        .selectExpr(*cell, "end_pos", value, "true AS _is_outer")
+    )
+    probes = (
+        _in_each_width(inner, widths)
+        .selectExpr("*", "shiftright(start_pos, _bits) AS _cell", "false AS _is_outer")
+        .join(tiles.select(*cell).distinct(), cell, "left_semi")
+    )
+    passed = with_running(
+        probes.unionByName(tiles, allowMissingColumns=True),
+        cell,
+        ["end_pos", "_is_outer"],
+        position_block("end_pos"),
+        after={"_least": f"min({value})"},
+    )
+    return (
+        passed.where("NOT _is_outer AND _least IS NOT NULL")
+        .groupBy(*inner.columns)
+        .agg(F.min("_least").alias(value))
+    )
+
+
+def _in_each_width(rows: DataFrame, bits: tuple[int, ...] | range) -> DataFrame:
+    return rows.selectExpr("*", f"explode(array({', '.join(map(str, bits))})) AS _bits")

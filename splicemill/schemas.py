@@ -11,6 +11,8 @@ JUNCTION = ["seqname", "start_pos", "end_pos"]
 GENE = ["seqname", "gene_id"]
 TRANSCRIPT = ["seqname", "gene_id", "transcript_id"]
 
+MAX_BIGINT = 2**63 - 1
+
 STAR_FIELDS = (
     "seqname string, start_pos bigint, end_pos bigint, nstrand int, intron_motif int, "
     "annotated int, unique_reads bigint, multimapping_reads bigint, overhang int"

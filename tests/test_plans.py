@@ -9,8 +9,9 @@ import pytest
 from splicemill.errors import TooManyValuesError
 from splicemill.plans import matrices, sizing, windows
 from splicemill.plans.components import component_labels
-from splicemill.plans.intervals import join_contained
+from splicemill.plans.intervals import join_contained, least_containing
 from splicemill.queries.study import Study
+from splicemill.schemas import JUNCTION_KEY
 from tests.comparing import tuples
 from tests.made_up import frame
 
@@ -95,6 +96,25 @@ def test_containment_join_finds_intervals_of_any_length(spark):
     assert tuples(pairs, "a", "b", "low", "high") == sorted(expected)
 
 
+@pytest.mark.parametrize("span_bits", [0, 7, 13, 40])
+def test_least_containing_interval_equals_a_search_of_all_pairs(cluster_spark, span_bits):
+    pick = random.Random(span_bits)
+
+    def interval() -> tuple:
+        start = pick.randrange(1, 2 ** pick.choice([3, 7, span_bits + 2]))
+        return "1", start, start + pick.randrange(2 ** pick.randint(0, span_bits))
+
+    outer = [(*interval(), pick.randrange(1000)) for _ in range(80)]
+    inner = sorted({interval() for _ in range(300)} | {row[:3] for row in outer})
+    found = least_containing(
+        frame(cluster_spark, inner, JUNCTION_KEY),
+        frame(cluster_spark, outer, f"{JUNCTION_KEY}, value int"),
+        "value",
+    )
+    holders = {i: [v for _, lo, hi, v in outer if lo <= i[1] and i[2] <= hi] for i in inner}
+    assert tuples(found) == [(*key, min(values)) for key, values in holders.items() if values]
+
+
 def test_tiled_products_and_both_ways_to_their_axes(spark, monkeypatch):
     monkeypatch.setattr(matrices, "FEATURES_PER_SLAB", 16)
     rng = np.random.default_rng(4)
