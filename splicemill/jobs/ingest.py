@@ -70,8 +70,8 @@ def ingest_sample_folders(
 ) -> SampleArchive:
     """Load every new ``<folder>/<sample>/SJ.out.tab`` into the archive at ``output``.
 
-    Files that were loaded before are not opened. If the files' lines were already copied to a
-    ``landing_table``, they are taken from there.
+    Samples that were loaded before are not opened again, so deliver a file only once it is whole.
+    If the files' lines were already copied to a ``landing_table``, they are taken from there.
     """
     if landing_table is None:
         samples = star.delivered_samples(spark, folder)

@@ -112,7 +112,7 @@ def build_labelled_file(
 ) -> list[str]:
     """Write a cohort's annotated junctions in the form that ``score_labelled_file`` reads.
 
-    Returns the samples that were left out because the sheet does not list them.
+    ``output`` must be a new folder. Returns the samples left out because the sheet lacks them.
     """
     with scratch_scope(spark), naming_invalid_lines():
         cohort = read_cohort(spark, samples, sheet, strict)

@@ -19,6 +19,7 @@ MAX_ITERATIONS = 40
 # Iteration stops once no centre moves further than this; a profile's entries sum to 1.
 SETTLED_DISTANCE = 0.002
 PROFILES_PER_TASK = 200_000
+MIN_TASKS = 8
 
 
 def cluster_tissue_profiles(peaks_by_tissue: DataFrame, seed: int = 1) -> DataFrame:
@@ -39,8 +40,9 @@ def cluster_tissue_profiles(peaks_by_tissue: DataFrame, seed: int = 1) -> DataFr
         return profiles.drop("profile").selectExpr("*", "0 AS cluster_no", "0D AS squared_distance")
 
     # The first centres are sampled by position, so the layout must depend on the content alone.
+    tasks = max(MIN_TASKS, math.ceil(n_profiles / PROFILES_PER_TASK))
     points = (
-        profiles.repartition(math.ceil(n_profiles / PROFILES_PER_TASK), *JUNCTION)
+        profiles.repartition(tasks, *JUNCTION)
         .sortWithinPartitions(*JUNCTION)
         .withColumn("features", array_to_vector(F.col("profile")))
     )

@@ -1,5 +1,6 @@
-"""Linear algebra on a sparse sample-by-feature matrix whose features run into the billions."""
+"""Linear algebra on a sparse sample-by-feature matrix with far more features than samples."""
 
+import logging
 import math
 
 import numpy as np
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from splicemill.plans.sizing import distinct_names
 from splicemill.storage.parquet import materialize, materialize_measured
 
+log = logging.getLogger(__name__)
+
 SAMPLES_PER_TILE = 512
 CELLS_PER_TASK = 2_000_000
 FEATURES_PER_SLAB = 4096
@@ -41,10 +44,12 @@ def sample_products(
         low, high = block["low"][0].as_py(), block["high"][0].as_py()
         samples = block["sample_id"].combine_chunks().dictionary_encode()
         names, column = samples.dictionary, samples.indices.to_numpy()
+        # Only one slab of the features is dense at a time.
         features = block["feature"].combine_chunks().dictionary_encode().indices.to_numpy()
         slab, row = np.divmod(features, FEATURES_PER_SLAB)
         slabs = np.split(np.argsort(slab, kind="stable"), np.cumsum(np.bincount(slab))[:-1])
         left, right = (np.unique(column[block["tile"].to_numpy() == tile]) for tile in (low, high))
+        # A tile that is paired with itself reports each pair of samples once.
         a, b = np.nonzero((left[:, None] <= right) | (low != high))
         pair = names.take(left[a]), names.take(right[b])
         result = {"sample_a": pc.min_element_wise(*pair), "sample_b": pc.max_element_wise(*pair)}
@@ -157,6 +162,8 @@ def _power_iteration(
         error = np.linalg.norm(image @ turn - trial @ turn * variances, axis=0)
         if error[-count:].max() <= AXIS_TOLERANCE * abs(variances[-1]):
             break
+    else:
+        log.warning("The leading axes have nearly equal variances and did not fully settle")
     return variances, trial @ turn
 
 

@@ -8,7 +8,7 @@ from splicemill.storage.parquet import materialize
 
 SMALL_INPUT_SETTING = "spark.splicemill.smallInputBytes"
 MAX_GROUP_SETTING = "spark.splicemill.maxGroupRows"
-DEFAULTS = {SMALL_INPUT_SETTING: 10 * 2**20, MAX_GROUP_SETTING: 200_000}
+DEFAULTS = {SMALL_INPUT_SETTING: 10 * 2**20, MAX_GROUP_SETTING: 1_000_000}
 MAX_NAMES = 100_000
 ROW_GROUP_BYTES = 128 * 2**20
 

@@ -36,7 +36,7 @@ NEW_BATCH_FOLDER = "incoming"
 
 
 class Study:
-    """The tables ``<folder>/<name>.parquet``. Everything derived from them is lazy."""
+    """The tables ``<folder>/<name>.parquet``, and plans over them that are built on first use."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

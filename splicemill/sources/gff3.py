@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from splicemill.functions.attributes import decoded_items, raw_attribute, searchable
 from splicemill.functions.text import decimal_number, percent_decoded, tab_fields
 from splicemill.plans.projection import with_computed_once
-from splicemill.plans.sizing import spread
+from splicemill.plans.sizing import lookup_table, spread
 from splicemill.schemas import GFF_LINES, VERSION
 from splicemill.sources.text import is_landing_table, read_numbered_lines, require
 from splicemill.storage import parquet
@@ -56,7 +56,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Keep the lines that are neither records, comments, blank nor in a file's FASTA tail."""
-    tails = (
+    tails = lookup_table(
         lines.where("line_text = '##FASTA'")
         .groupBy("file_path")
         .agg(F.expr("min(line_id) AS tail_start"))

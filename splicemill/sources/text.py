@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from splicemill.errors import MissingInputError
 from splicemill.functions.text import percent_decoded
+from splicemill.plans.sizing import lookup_table
 from splicemill.storage import filesystem
 from splicemill.storage.parquet import materialize
 
@@ -58,7 +59,7 @@ def number_in_file_order(rows: DataFrame, split: list[str], place: str) -> DataF
     Only one row per split goes through the running sum.
     """
     sizes = rows.groupBy(*split).agg(F.expr("count(*) AS size"), F.expr(f"max({place}) AS last"))
-    shifts = sizes.selectExpr(
-        *split, f"sum(size) OVER (ORDER BY {', '.join(split)}) - last AS shift"
+    shifts = lookup_table(
+        sizes.selectExpr(*split, f"sum(size) OVER (ORDER BY {', '.join(split)}) - last AS shift")
     )
     return rows.join(shifts, split).selectExpr(*rows.columns, f"{place} + shift AS ordinal")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from splicemill.operators.samples import sheet_entries
-from splicemill.plans.sizing import broadcast_if_small
+from splicemill.plans.sizing import broadcast_if_small, distinct_names
 from splicemill.plans.windows import first_per_group
 from splicemill.schemas import ALIGNED_JUNCTIONS, SAMPLE_SHEET, STAR_JUNCTIONS, column_names
 from splicemill.storage.tables import AppendTable, KeyedTable
@@ -19,9 +19,9 @@ _HOUR_MICROS = 3600 * 10**6
 class DeduplicatingStream(StreamJob):
     """Passes each delivered row on once, however late its copies come.
 
-    Without a watermark, ``dropDuplicates`` would hold every row ever seen as state. Copies share
-    their ``aligned_at``, so a batch is instead compared with the emitted rows of its own span of
-    alignment times, which Parquet statistics let the scan pick out.
+    Without a watermark, ``dropDuplicates`` would hold every row ever seen as state. A batch is
+    instead compared with the emitted rows of its own samples. Those are stored sorted by sample,
+    so Parquet statistics let the scan skip the rest.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -35,12 +35,8 @@ class DeduplicatingStream(StreamJob):
         return self.emitted.read()
 
     def _emit(self, batch: str, rows: DataFrame) -> None:
-        first, last = rows.selectExpr(
-            "ifnull(unix_micros(min(aligned_at)), 0)", "ifnull(unix_micros(max(aligned_at)), 0)"
-        ).first()
-        comparable = self.emitted.read(before=batch).where(
-            f"aligned_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
-        )
+        same_samples = F.col("sample_id").isin(distinct_names(rows, "sample_id"))
+        comparable = self.emitted.read(before=batch).where(same_samples)
         # One aggregation both collapses the batch's copies, in each task first, and finds old rows.
         self.emitted.append(
             batch,
@@ -48,7 +44,8 @@ class DeduplicatingStream(StreamJob):
             .union(comparable.selectExpr("*", "false"))
             .groupBy(*rows.columns)
             .agg(F.expr("bool_and(is_new) AS is_new"))
-            .where("is_new"),
+            .where("is_new")
+            .sortWithinPartitions("sample_id"),
         )
 
 

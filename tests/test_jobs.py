@@ -154,6 +154,18 @@ def test_faulty_lines_are_stored_with_path_and_text(spark, files, tmp_path):
     assert stored == [(f"file:{files.gff3}", "chr1\ttest\texon\t5", "malformed")]
 
 
+def test_annotating_again_replaces_that_version_only(spark, files, tmp_path):
+    others = [files.store.current(version, ANNOTATION) for version in ("g1", "r1")]
+    smaller = example.write_gff3(tmp_path / "one.gff3.gz", "gencode", example.FEATURES[:7])
+    for gff3 in (files.gff3, smaller):
+        annotate.annotate_release(spark, gff3, "g2", files.output, single_file=True)
+
+    run = files.store.current("g2", ANNOTATION)
+    assert exported_rows(run, "introns", "transcript_id") == [("TA1",)] * 3
+    assert sum("\tintron\t" in line for line in exported_files(run.export_path("gff3"))[0]) == 3
+    assert [files.store.current(version, ANNOTATION) for version in ("g1", "r1")] == others
+
+
 def test_releases_restart_and_are_replaced_one_at_a_time(spark, tmp_path, monkeypatch):
     gff3 = example.write_gff3(tmp_path / "all.gff3.gz", "gencode")
     peaks = frame(spark, [("chr1", 200, 499, 7, "liver")], JUNCTION_PEAKS)

@@ -54,6 +54,14 @@ def test_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, tmp_pat
     assert tuples(table.read(before="third")) == [("a", 2), ("c", 1)]
 
 
+def test_filter_on_the_leading_key_reaches_every_stored_layer(spark, tmp_path, capsys):
+    table = tables.KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for batch in "ab":
+        table.upsert(batch, frame(spark, [(batch, 1)], SCHEMA))
+    table.read().where("key IN ('a', 'c')").explain("formatted")
+    assert capsys.readouterr().out.count("In(key, [a,c])") == 2
+
+
 def test_scope_removes_its_own_scratch_tables_only(spark):
     def location(rows) -> Path:
         return Path(urlparse(rows.inputFiles()[0]).path)
