@@ -9,6 +9,7 @@ from splicemill.operators import annotation
 from splicemill.operators.features import release_features
 from splicemill.operators.validation import gff3_faults
 from splicemill.plans.concurrency import concurrently
+from splicemill.plans.sizing import spread
 from splicemill.schemas import EXONS, INTRONS, column_names
 from splicemill.sources.gff3 import malformed_lines, parse_records, read_gff3_lines
 from splicemill.storage import exports, parquet
@@ -29,13 +30,12 @@ def annotate_release(
     """
     with scratch_scope(spark):
         lines = read_gff3_lines(spark, path, version)
-        records = parse_records(lines)
         with ReleaseStore(spark, output).new_run(version, ANNOTATION, single_file) as run:
             counts, malformed, _ = concurrently(
                 spark,
-                lambda: _store_tables(run, release_features(records, version)),
+                lambda: _store_tables(run, _features(lines, version)),
                 lambda: run.save("malformed", malformed_lines(lines)),
-                lambda: _export_gff3(run, records),
+                lambda: _export_gff3(run, lines),
             )
             run.save_report({"malformed_lines": malformed["n_rows"], **counts})
     return run
@@ -44,16 +44,16 @@ def annotate_release(
 def export_gff3_with_introns(spark: SparkSession, path: str, version: str, output: str) -> str:
     """Write only the annotation with introns added; return the folder of its gzip GFF3 files."""
     with scratch_scope(spark):
-        records = parse_records(read_gff3_lines(spark, path, version))
+        lines = read_gff3_lines(spark, path, version)
         with ReleaseStore(spark, output).new_run(version, GFF3) as run:
-            _export_gff3(run, records)
+            _export_gff3(run, lines)
     return run.export_path(GFF3)
 
 
 def release_exons(spark: SparkSession, path: str, version: str) -> DataFrame:
     """Read a GFF3 annotation into its classed exons, parsing the text only once."""
-    records = parse_records(read_gff3_lines(spark, path, version))
-    return annotation.exon_table(parquet.materialize(release_features(records, version)))
+    features = _features(read_gff3_lines(spark, path, version), version)
+    return annotation.exon_table(parquet.materialize(features))
 
 
 def report_gff3_faults(lines: DataFrame, output: str) -> DataFrame:
@@ -62,6 +62,10 @@ def report_gff3_faults(lines: DataFrame, output: str) -> DataFrame:
     return parquet.save(texts.join(parquet.materialize(gff3_faults(lines)), "line_id"), output)
 
 
+def _features(lines: DataFrame, version: str) -> DataFrame:
+    return release_features(parse_records(spread(lines)), version)
+
+
 def _store_tables(run: Run, features: DataFrame) -> dict[str, Any]:
     features, n_features = parquet.materialize_counted(features)
     metrics = {}
@@ -88,6 +92,6 @@ def _store_tables(run: Run, features: DataFrame) -> dict[str, Any]:
     return {"features": n_features, **{name: counts[name] for name in metrics}}
 
 
-def _export_gff3(run: Run, records: DataFrame) -> None:
-    lines = parquet.materialize(annotation.gff3_with_introns(records))
-    exports.write_gff3(lines, run.export_path(GFF3), ["line_id", "is_intron", "line_text"])
+def _export_gff3(run: Run, lines: DataFrame) -> None:
+    extended = parquet.materialize(annotation.gff3_with_introns(parse_records(lines)))
+    exports.write_gff3(extended, run.export_path(GFF3), ["line_id", "is_intron", "line_text"])

@@ -1,11 +1,10 @@
 """Load raw sample folders into a typed table, and quarantine what does not belong there."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from splicemill.errors import MissingInputError
 from splicemill.operators.samples import check_sample_lines, sample_tissues, with_tissue
-from splicemill.plans.sizing import distinct_names
+from splicemill.plans.sizing import keep_matching
 from splicemill.schemas import QUARANTINED_LINES, STAR_FIELDS, STAR_LINES
 from splicemill.sources import star
 from splicemill.sources.sheet import read_sample_sheet
@@ -35,11 +34,11 @@ class SampleArchive:
             "sample_id", "tissue IS NOT NULL AS is_listed"
         )
         with scratch_scope(self.spark):
-            new = parquet.materialize(offered.join(loaded, loaded.columns, "left_anti"))
-            names = distinct_names(new, "sample_id")
-            if not names:
+            unseen = offered.join(loaded, loaded.columns, "left_anti")
+            new, n_new = parquet.materialize_counted(unseen)
+            if not n_new:
                 return
-            lines = lines.where(F.col("sample_id").isin(names))
+            lines = keep_matching(lines, new, "sample_id")
             if "line_id" not in lines.columns:
                 lines = lines.selectExpr(f"{SCAN_ORDER} AS line_id", "*")
             sorted_out = check_sample_lines(lines, tissues).selectExpr(

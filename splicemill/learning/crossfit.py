@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from splicemill.plans.concurrency import concurrently
-from splicemill.storage.parquet import materialize
+from splicemill.storage.parquet import materialize_measured
 
 MAX_ITERATIONS = 30
 # Weights are cut to this many digits, which hides the order in which tasks were summed.
@@ -30,7 +31,7 @@ def with_out_of_fold_probability(
     """
     names = [f"feature_{name}" for name in features]
     values = [f"ifnull(double({sql}), 0) AS {name}" for name, sql in zip(names, features.values())]
-    table = materialize(rows.selectExpr("*", *values))
+    table = _shifted_to_zero(rows.selectExpr("*", *values), names)
     labelled = table.where("label IS NOT NULL")
     tallies = labelled.groupBy("fold", "label").count().collect()
 
@@ -49,6 +50,17 @@ def with_out_of_fold_probability(
     return table.selectExpr(*rows.columns, f"{probability} AS probability")
 
 
+def _shifted_to_zero(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Store the rows, and make each feature start at 0 among the labelled ones.
+
+    A large but nearly constant feature would else get a weight that only the intercept cancels,
+    which does not survive cutting the digits.
+    """
+    least = {name: f"ifnull(min(IF(label IS NULL, NULL, {name})), 0)" for name in names}
+    stored, found = materialize_measured(rows, **least)
+    return stored.withColumns({name: F.col(name) - found[name] for name in names})
+
+
 def _fit(training: DataFrame, names: list[str], penalty: float) -> str:
     """Fit one model and return its log odds as a SQL expression."""
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(training)

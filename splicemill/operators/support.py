@@ -5,9 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splicemill.functions.numeric import unit_random
 from splicemill.operators.samples import positive_counts, sample_counts, with_per_million
 from splicemill.operators.scoring import IS_CODING, eligible_introns
-from splicemill.plans.sizing import broadcast_if_small, distinct_names
+from splicemill.plans.sizing import broadcast_if_small, distinct_names, lookup_table
 from splicemill.plans.windows import position_block, top_per_group, with_group_totals
 from splicemill.schemas import GENE, JUNCTION, TRANSCRIPT
 from splicemill.storage.parquet import materialize, materialize_counted
@@ -19,6 +20,7 @@ PANEL_MIN_READS = 3
 BOOTSTRAP_WORDS = 8
 BOOTSTRAP_COHORTS = 64 * BOOTSTRAP_WORDS
 BOOTSTRAP_SEED = 0
+MAX_EXACTLY_DRAWN = 10_000
 
 
 def scores_by_tissue(introns: DataFrame, peaks_by_tissue: DataFrame) -> DataFrame:
@@ -223,12 +225,26 @@ def minimal_sample_panel(
 
 
 def _cohort_memberships(counts: DataFrame, words: list[str]) -> DataFrame:
-    """Give each sample a bit for every resampled cohort that draws it at least once."""
-    samples = distinct_names(counts, "sample_id")
+    """Give each sample a bit for every resampled cohort that draws it at least once.
+
+    Few samples are drawn from exactly. Among many, draws are as good as independent and each
+    sample is in a cohort with chance 1 - 1/e, so its bits follow from its own id.
+    """
+    samples = counts.select("sample_id").distinct()
+    names = sorted(name for (name,) in samples.limit(MAX_EXACTLY_DRAWN + 1).collect())
+    if len(names) > MAX_EXACTLY_DRAWN:
+        return lookup_table(samples.selectExpr("sample_id", *map(_independent_bits, words)))
+
     random = np.random.default_rng(BOOTSTRAP_SEED)
-    drawn = np.zeros((len(samples), BOOTSTRAP_COHORTS), dtype=bool)
+    drawn = np.zeros((len(names), BOOTSTRAP_COHORTS), dtype=bool)
     for cohort in range(BOOTSTRAP_COHORTS):
-        drawn[random.integers(len(samples), size=len(samples)), cohort] = True
+        drawn[random.integers(len(names), size=len(names)), cohort] = True
     bits = dict(zip(words, np.packbits(drawn, axis=1).view(np.int64).T))
-    table = pa.table({"sample_id": pa.array(samples, pa.string()), **bits})
+    table = pa.table({"sample_id": pa.array(names, pa.string()), **bits})
     return broadcast_if_small(counts.sparkSession.createDataFrame(table))
+
+
+def _independent_bits(word: str) -> str:
+    chance = unit_random(str(BOOTSTRAP_SEED), "sample_id", f"'{word}'", "bit")
+    next_bit = f"shiftleft(bits, 1) | int({chance} >= exp(-1))"
+    return f"aggregate(sequence(1, 64), 0L, (bits, bit) -> {next_bit}) AS {word}"

@@ -10,6 +10,7 @@ SMALL_INPUT_SETTING = "spark.splicemill.smallInputBytes"
 MAX_GROUP_SETTING = "spark.splicemill.maxGroupRows"
 DEFAULTS = {SMALL_INPUT_SETTING: 10 * 2**20, MAX_GROUP_SETTING: 1_000_000}
 MAX_NAMES = 100_000
+MAX_FILTER_VALUES = 5000
 ROW_GROUP_BYTES = 128 * 2**20
 
 
@@ -68,10 +69,23 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(rows))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before costly parsing, if there may be fewer row groups."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if input_bytes(scan) < cores * ROW_GROUP_BYTES else scan
+def keep_matching(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Keep the rows whose ``column`` has a value that occurs in ``wanted``.
+
+    Few values become a filter, with which a scan skips files and pages. Many become a join.
+    """
+    values = wanted.select(column).distinct()
+    few = values.limit(MAX_FILTER_VALUES + 1).collect()
+    if len(few) > MAX_FILTER_VALUES:
+        return rows.join(values, column, "left_semi").select(*rows.columns)
+    return rows.where(F.col(column).isin([value for (value,) in few]))
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Deal lines out to all cores before costly parsing, if there may be fewer row groups."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    has_enough = input_bytes(lines) >= cores * ROW_GROUP_BYTES
+    return lines if has_enough else lines.repartition(cores, "line_id")
 
 
 def fetch_few(rows: DataFrame, what: str, limit: int = MAX_NAMES) -> list[Row]:

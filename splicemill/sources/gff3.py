@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from splicemill.functions.attributes import decoded_items, raw_attribute, searchable
 from splicemill.functions.text import decimal_number, percent_decoded, tab_fields
 from splicemill.plans.projection import with_computed_once
-from splicemill.plans.sizing import lookup_table, spread
+from splicemill.plans.sizing import lookup_table
 from splicemill.schemas import GFF_LINES, VERSION
 from splicemill.sources.text import is_landing_table, read_numbered_lines, require
 from splicemill.storage import parquet
@@ -26,8 +26,8 @@ def read_gff3_lines(spark: SparkSession, path: str, version: str) -> DataFrame:
     """Read one annotation version's numbered lines from GFF3 files or a landing table."""
     require(spark, path, "GFF3 annotation")
     if is_landing_table(path):
-        return spread(parquet.load(spark, GFF_LINES, path).where(F.col(VERSION) == version))
-    return spread(read_numbered_lines(spark, path).withColumn(VERSION, F.lit(version)))
+        return parquet.load(spark, GFF_LINES, path).where(F.col(VERSION) == version)
+    return read_numbered_lines(spark, path).withColumn(VERSION, F.lit(version))
 
 
 def parse_records(lines: DataFrame) -> DataFrame:

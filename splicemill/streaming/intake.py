@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from splicemill.operators.samples import sheet_entries
-from splicemill.plans.sizing import broadcast_if_small, distinct_names
+from splicemill.plans.sizing import broadcast_if_small, keep_matching
 from splicemill.plans.windows import first_per_group
 from splicemill.schemas import ALIGNED_JUNCTIONS, SAMPLE_SHEET, STAR_JUNCTIONS, column_names
 from splicemill.storage.tables import AppendTable, KeyedTable
@@ -35,8 +35,7 @@ class DeduplicatingStream(StreamJob):
         return self.emitted.read()
 
     def _emit(self, batch: str, rows: DataFrame) -> None:
-        same_samples = F.col("sample_id").isin(distinct_names(rows, "sample_id"))
-        comparable = self.emitted.read(before=batch).where(same_samples)
+        comparable = keep_matching(self.emitted.read(before=batch), rows, "sample_id")
         # One aggregation both collapses the batch's copies, in each task first, and finds old rows.
         self.emitted.append(
             batch,

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from splicemill.functions.numeric import binomial_draw
+from splicemill.operators import support
 from splicemill.operators.expression import downsample_reads
 from splicemill.queries import quality, transcripts
 from splicemill.queries.study import Study
@@ -109,7 +110,7 @@ def test_binomial_draws_have_the_right_mean_and_spread(spark, trials, chance):
     assert draws.var() == pytest.approx(variance, rel=0.2)
 
 
-def test_bootstrap_is_close_to_counting_every_cohort(spark, tmp_path):
+def test_bootstrap_is_close_to_counting_every_cohort(spark, tmp_path, monkeypatch):
     reads = {
         "robust": [(10, 10, 9, 8), (50, 0, 40, 40)],
         "hangs_on_one": [(10, 7, 0, 0), (90, 90, 90, 90)],
@@ -134,3 +135,9 @@ def test_bootstrap_is_close_to_counting_every_cohort(spark, tmp_path):
     found = dict(tuples(result, "seqname", "stability"))
     assert found == pytest.approx(dict(expected), abs=0.07)
     assert found["unread"] == 1
+
+    monkeypatch.setattr(support, "MAX_EXACTLY_DRAWN", 3)
+    result = transcripts.bootstrap_transcript_support(spark, str(tmp_path))
+    found, chance = dict(tuples(result, "seqname", "stability")), 1 - math.exp(-1)
+    assert found["hangs_on_one"] == pytest.approx(chance, abs=0.07)
+    assert found["needs_three"] == pytest.approx(chance**3, abs=0.07)

@@ -10,7 +10,7 @@ from splicemill.learning.profiles import cluster_tissue_profiles
 from splicemill.queries import models
 from splicemill.queries.catalog import QUERIES
 from splicemill.queries.study import Study
-from splicemill.schemas import JUNCTION
+from splicemill.schemas import JUNCTION, TISSUE_PEAKS
 from splicemill.storage.parquet import materialize
 from tests.comparing import assert_same_table, defined_table, tuples
 from tests.made_up import frame, junction_row, sheet_rows, write_study
@@ -104,6 +104,26 @@ def test_credibility_separates_annotated_junctions(spark, small_study):
     assert area_under_curve(junctions, "is_annotated", "credibility") >= 0.9
 
 
+def test_unannotated_junctions_rank_by_what_they_resemble(spark, tmp_path):
+    kinds = {
+        "known": ("ABC", 40, {"annotated": 1, "intron_motif": 1, "overhang": 45}),
+        "noise": ("A", 1, {"annotated": 0, "intron_motif": 0, "overhang": 8}),
+        "unflagged": ("ABC", 40, {"annotated": None, "intron_motif": 1, "overhang": 45}),
+        "bare": ("B", 0, {"annotated": None}),
+    }
+    rows = [
+        junction_row(run, (kind, start, 2**33), reads, **columns)
+        for kind, (runs, reads, columns) in kinds.items()
+        for run in runs
+        for start in range(1, 21)
+    ]
+    folder = write_study(tmp_path, star_junctions=rows + rows[60:80] * 9)
+    found = pandas_of(models.junction_credibility(spark, folder)).groupby("seqname")
+    assert found["credibility"].min()[["known", "unflagged"]].min() > 0.9
+    assert found["credibility"].max()[["noise", "bare"]].max() < 0.1
+    assert found["is_annotated"].count()[["unflagged", "bare"]].sum() == 0
+
+
 def test_functional_isoforms_are_told_apart(spark, medium_study):
     isoforms = pandas_of(models.predict_functional_isoforms(spark, medium_study))
     assert isoforms["probability"].between(0, 1).all()
@@ -139,6 +159,20 @@ def test_profile_clusters_are_tight_settled_and_repeatable(spark, small_study):
     assert distances.sum() <= ((profiles - profiles.mean()) ** 2).sum().sum() / 2
 
 
+def test_equal_profiles_share_a_cluster_at_any_depth(spark):
+    shapes = {"even": {"": 10, "œs": 10}, "single": {"": 20, "œs": 0}, "too weak": {"œs": 6}}
+    rows = [
+        (shape, depth, 99, tissue, depth * reads)
+        for shape, profile in shapes.items()
+        for tissue, reads in profile.items()
+        for depth in (1, 2, 3)
+    ]
+    found = tuples(cluster_tissue_profiles(frame(spark, rows, TISSUE_PEAKS)))
+    assert [row[0] for row in found] == ["even"] * 3 + ["single"] * 3
+    assert [row[4] for row in found] in ([0, 0, 0, 1, 1, 1], [1, 1, 1, 0, 0, 0])
+    assert [row[5] for row in found] == [0] * 6
+
+
 def test_planted_outliers_stand_out_from_tissue_and_batch_effects(spark, tmp_path):
     rng = np.random.default_rng(6)
     n_samples, n_genes = 40, 60

@@ -143,6 +143,14 @@ def test_list_of_names_has_a_checked_size(spark):
         sizing.distinct_names(names, "name", limit=2)
 
 
+@pytest.mark.parametrize("limit", [1, 2])
+def test_matching_rows_are_kept_by_filter_or_by_join(spark, monkeypatch, limit):
+    monkeypatch.setattr(sizing, "MAX_FILTER_VALUES", limit)
+    rows = frame(spark, [(1, "a"), (2, "b"), (3, "c"), (3, "c")], "value int, name string")
+    wanted = frame(spark, [("a",), ("c",), ("c",)], "name string")
+    assert tuples(sizing.keep_matching(rows, wanted, "name")) == [(1, "a"), (3, "c"), (3, "c")]
+
+
 def test_input_of_unknown_size_counts_as_large(spark, small_study):
     assert sizing.is_small(Study(spark, small_study).intron_reads)
     assert not sizing.is_small(spark.createDataFrame([(1,)], "id int"))
