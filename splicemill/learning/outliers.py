@@ -87,23 +87,22 @@ def junction_usage(junctions: DataFrame) -> DataFrame:
     A sample that covers the sites through other junctions only is kept, with 0 reads.
     """
     counts = materialize(positive_counts(junctions))
-    site = ["seqname", "is_end", "position"]
+    site = ["position", "seqname", "is_end"]
     both_sites = "stack(2, false, start_pos, true, end_pos) AS (is_end, position)"
     coverage = (
         counts.selectExpr("*", both_sites)
         .groupBy("sample_id", *site)
-        .agg(F.expr("sum(unique_reads) AS reads"))
+        .agg(F.expr("sum(unique_reads) AS site_reads"))
     )
     common = counts.groupBy(*JUNCTION).count().where(f"count >= {MIN_SAMPLES}")
-    # Counts compress so well that Spark would take tables of the cohort's size for small ones.
+    # Counts compress so well that Spark would take a table of the cohort's size for a small one.
+    at_sites = common.selectExpr(*JUNCTION, both_sites).join(coverage.hint("merge"), site)
+    # A junction's own reads are in both of its sites' totals, so they are taken off once.
+    own = counts.selectExpr("*", "-unique_reads AS site_reads")
     return (
-        common.selectExpr(*JUNCTION, both_sites)
-        .join(coverage.hint("merge"), site)
+        own.union(at_sites.selectExpr("sample_id", *JUNCTION, "0", "site_reads"))
         .groupBy("sample_id", *JUNCTION)
-        .agg(F.expr("sum(reads) AS reads"))
-        .join(counts.hint("merge"), ["sample_id", *JUNCTION], "left")
-        .fillna(0, ["unique_reads"])
-        .selectExpr("* EXCEPT (reads)", "reads - unique_reads AS site_reads")
+        .agg(F.expr("sum(unique_reads) AS unique_reads"), F.expr("sum(site_reads) AS site_reads"))
         .where(f"site_reads >= {MIN_SITE_READS}")
     )
 

@@ -173,6 +173,22 @@ def test_equal_profiles_share_a_cluster_at_any_depth(spark):
     assert [row[5] for row in found] == [0] * 6
 
 
+def test_usage_counts_every_read_at_either_site_once(spark, awkward_study):
+    counts = defined_table(awkward_study, "sample_junction_counts").to_pandas()
+    expected = []
+    for seqname, start, end in counts[counts["n_samples"] >= 10].groupby(JUNCTION).groups:
+        rows = counts[counts["seqname"] == seqname]
+        at_start, at_end = rows["start_pos"] == start, rows["end_pos"] == end
+        own, total = (
+            rows[chosen].groupby("sample_id")["unique_reads"].sum()
+            for chosen in (at_start & at_end, at_start | at_end)
+        )
+        for sample, reads in total[total >= 10].items():
+            expected.append((sample, seqname, start, end, own.get(sample, 0), reads))
+    usage = outliers.junction_usage(Study(spark, awkward_study).junctions)
+    assert tuples(usage) == sorted(expected)
+
+
 def test_planted_outliers_stand_out_from_tissue_and_batch_effects(spark, tmp_path):
     rng = np.random.default_rng(6)
     n_samples, n_genes = 40, 60
