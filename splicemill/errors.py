@@ -19,3 +19,7 @@ class MalformedLinesError(SpliceMillError):
 
 class TooManyValuesError(SpliceMillError):
     """A column that should hold a short list of names, such as tissues, holds too many."""
+
+
+class NotConvergedError(SpliceMillError):
+    """An iterative method used up its steps before it reached the accuracy asked of it."""

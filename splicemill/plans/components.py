@@ -6,25 +6,27 @@ of passes grows with the logarithm of a chain's length, and no pass adds edges.
 
 from pyspark.sql import DataFrame
 
-from splicemill.plans.windows import with_group_totals
-from splicemill.storage.parquet import materialize_measured
+from splicemill.plans.salting import join_totals
+from splicemill.storage.parquet import IterationState, materialize
 
 
 def component_labels(members: DataFrame, link: list[str]) -> DataFrame:
-    """Connect the ``node`` values of rows with equal ``link`` columns.
+    """Connect the ``node`` values of rows with equal ``link`` columns, as in ``components``."""
+    linked = join_totals(materialize(members), link, ["node"], low="min(node)")
+    return components(linked.where("node <> low").selectExpr("node AS high", "low"))
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Follow edges that each join a ``high`` node to a lesser ``low`` one.
 
     Returns each ``node`` with its component's least node as ``component``. The least node itself
     has no row, so neither has a node that is linked to nothing.
     """
-    edges = (
-        with_group_totals(members, link, salt_by=["node"], low="min(node)")
-        .where("node <> low")
-        .selectExpr("node AS high", "low")
-    )
-    while True:
-        edges, progress = materialize_measured(_contract(edges), moved="count_if(moved)")
-        if not progress["moved"]:
-            return edges.selectExpr("high AS node", "low AS component")
+    state = IterationState()
+    edges, progress = state.advance(edges.select("high", "low").distinct(), moved="count(*)")
+    while progress["moved"]:
+        edges, progress = state.advance(_contract(edges), moved="count_if(moved)")
+    return edges.selectExpr("high AS node", "low AS component")
 
 
 def _contract(edges: DataFrame) -> DataFrame:
@@ -34,12 +36,12 @@ def _contract(edges: DataFrame) -> DataFrame:
     """
     around = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
     large_star = (
-        with_group_totals(around, ["node"], ["neighbour"], low="min(least(node, neighbour))")
+        join_totals(around, ["node"], ["neighbour"], low="min(least(node, neighbour))")
         .where("neighbour > node")
         .selectExpr("neighbour AS high", "low", "low < node AS moved")
     )
     return (
-        with_group_totals(large_star, ["high"], ["low"], lowest="min(low)")
+        join_totals(large_star, ["high"], ["low"], lowest="min(low)")
         .selectExpr(
             "IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low > lowest AS moved"
         )

@@ -23,16 +23,21 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new UTF-8 file; fail if it exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file; fail if it exists."""
     filesystem, location = locate(spark, path)
     stream = filesystem.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new UTF-8 file; fail if it exists."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     filesystem, location = locate(spark, path)

@@ -1,11 +1,13 @@
 """Parquet tables that are written once and read back."""
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from splicemill.storage.scratch import scratch_path
+from splicemill.storage.filesystem import locate
+from splicemill.storage.scratch import scratch_path, scratch_scope
 
 
 def load(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
@@ -49,3 +51,27 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize``, and count the rows during the same pass."""
     stored, measured = materialize_measured(rows, n_rows="count(*)")
     return stored, measured["n_rows"]
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return save(build(), path)
+
+
+class IterationState:
+    """The table that an iteration rewrites. Only its latest version takes up scratch space."""
+
+    def __init__(self) -> None:
+        self._latest: str | None = None
+
+    def advance(self, rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Store the next version like ``materialize_measured``, then remove the one before."""
+        spark, finished = rows.sparkSession, self._latest
+        self._latest = scratch_path(spark, "pass")
+        result = save_measured(rows, self._latest, **metrics)
+        if finished:
+            filesystem, location = locate(spark, finished)
+            filesystem.delete(location, True)
+        return result

@@ -17,7 +17,7 @@ _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that lasts until the enclosing scope, or else the application, ends."""
-    parent = _open_scope.get() or _process_folder(spark)
+    parent = _open_scope.get() or process_folder(spark)
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -37,7 +37,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(location, True)
 
 
-def _process_folder(spark: SparkSession) -> str:
+def process_folder(spark: SparkSession) -> str:
     """Make this process's own, uniquely named folder, which goes away when the process exits."""
     folder = f"{_shared_root(spark)}/{_PROCESS_FOLDER}"
     filesystem, location = locate(spark, folder)
@@ -54,5 +54,5 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise SpliceMillError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="splicemill-"))
-    return context.getCheckpointDir()
+    # A local master runs every task on this machine, so its temporary folder is a shared one.
+    return tempfile.gettempdir()
