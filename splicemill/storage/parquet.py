@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from splicemill.storage.filesystem import locate
-from splicemill.storage.scratch import scratch_path, scratch_scope
+from splicemill.storage.scratch import prompt_shuffle_cleanup, scratch_path, scratch_scope
 
 
 def load(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
@@ -54,9 +54,9 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Store what ``build`` returns, and remove the scratch tables that it made on the way."""
+    """Store what ``build`` returns, and free the tables and shuffle files made on the way."""
     path = scratch_path(spark, "table")
-    with scratch_scope(spark):
+    with scratch_scope(spark), prompt_shuffle_cleanup(spark):
         return save(build(), path)
 
 

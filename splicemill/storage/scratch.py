@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 from splicemill.errors import SpliceMillError
 from splicemill.storage.filesystem import locate
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _PROCESS_FOLDER = f"splicemill-{uuid.uuid4().hex}"
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -37,6 +39,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(location, True)
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files when it ends, not at some later collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def process_folder(spark: SparkSession) -> str:
     """Make this process's own, uniquely named folder, which goes away when the process exits."""
     folder = f"{_shared_root(spark)}/{_PROCESS_FOLDER}"
