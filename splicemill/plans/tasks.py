@@ -3,21 +3,24 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from itertools import islice
 from pathlib import Path
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from splicemill.storage.filesystem import exists, write_bytes
+from splicemill.storage.filesystem import write_bytes
 from splicemill.storage.scratch import process_folder
 
 PACKAGE = Path(__file__).parents[1]
 ROWS_PER_SLICE = 256
 
+_shipping = Lock()
+_shipped_to: set[str] = set()
+
 
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable], schema: str
@@ -58,18 +61,20 @@ def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in columns))
 
 
-@cache
 def ship_package(spark: SparkSession) -> None:
     """Let executors import the library without having it installed.
 
     A library that was itself loaded from an archive has been sent to them by ``--py-files``.
     """
-    path = f"{process_folder(spark)}/{PACKAGE.name}-{spark.sparkContext.applicationId}.zip"
-    if not PACKAGE.is_dir() or exists(spark, path):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in PACKAGE.rglob("*.py"):
-            archive.writestr(source.relative_to(PACKAGE.parent).as_posix(), source.read_bytes())
-    write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    application = spark.sparkContext.applicationId
+    with _shipping:
+        if application in _shipped_to or not PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in PACKAGE.rglob("*.py"):
+                archive.writestr(source.relative_to(PACKAGE.parent).as_posix(), source.read_bytes())
+        path = f"{process_folder(spark)}/{PACKAGE.name}-{application}.zip"
+        write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _shipped_to.add(application)
