@@ -43,6 +43,8 @@ FURNITURE_WORDS = set(
     " replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits already name no character, and Python refuses to convert thousands of them.
+LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The shares of a paragraph's points that go to its container and to the ancestors above that.
@@ -146,7 +148,7 @@ class _Page(HTMLParser):
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars = 0
-        self.feed(html)
+        self.feed(LONG_REFERENCE.sub(r"&#\1", html))
         self.close()
         self._end_block()
         self._exclude_furniture()
