@@ -4,21 +4,24 @@ The graph's nodes are exon boundaries. Introns and exons are its edges, and a pa
 between them, so exons that meet at one splice site are never paired with each other. A path is as
 strong as its least-read intron.
 
-The search widens by one edge per pass and keeps only paths that beat all shorter ones. The last
-path to improve a node is therefore its strongest, and the shortest of that strength.
+Routes that share an end share one search from that end. It visits nodes in sequence order, and
+keeps at each only the paths that are stronger than all shorter ones.
 """
 
 from collections import defaultdict
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
+from itertools import groupby
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splicemill.plans.grouping import batch_groups
+from splicemill.plans.grouping import split_hot_groups
+from splicemill.plans.tasks import map_rows
 from splicemill.plans.windows import position_block
 from splicemill.schemas import GENE, MAX_BIGINT, TRANSCRIPT
-from splicemill.storage.parquet import materialize, materialize_measured
+from splicemill.storage.parquet import IterationState, materialize
+
+SEARCHES_PER_PART = 256
 
 _ROUTE = [*GENE, "source", "target"]
 _RESULTS = (
@@ -29,8 +32,8 @@ _RESULTS = (
 def strongest_splice_paths(exons: DataFrame, intron_reads: DataFrame) -> DataFrame:
     """Compare each transcript's own reads with the best path between its first and last exon.
 
-    Ordinary genes are searched inside tasks, many at a time; a gene too large for one task takes
-    the same passes as Spark joins.
+    Ordinary genes are searched inside tasks, and one with many searches in several. A gene too
+    large for any task is searched by joins, one edge further in each pass.
     """
     intron_reads = materialize(intron_reads)
     ends = exons.groupBy(*TRANSCRIPT).agg(
@@ -49,8 +52,9 @@ def strongest_splice_paths(exons: DataFrame, intron_reads: DataFrame) -> DataFra
         .union(exons.selectExpr(*GENE, *exon_edges))
         .distinct()
     )
-    batched, oversized = batch_groups(graph, GENE, [position_block("source")])
-    found = _search_in_tasks(batched)
+    ordinary, tasks, oversized = split_hot_groups(graph, GENE, [position_block("source")])
+    parts = _in_parts(ordinary).repartition(tasks, *GENE, "part")
+    found = map_rows(parts.sortWithinPartitions(*GENE, "part"), _search_parts, _RESULTS)
     if oversized is not None:
         found = found.union(_search_across_tasks(oversized))
     return transcripts.join(found, _ROUTE, "left").selectExpr(
@@ -67,57 +71,80 @@ def _exit_node(exon_end: str) -> str:
     return f"2 * ({exon_end}) + 1"
 
 
-def _search_in_tasks(batched: DataFrame) -> DataFrame:
-    def edges_between(leaving: dict, entering: dict, source: int, target: int) -> dict:
-        """Close in from both ends, always on the side with fewer edges, which spares a hub's."""
-        kept, reached, reaching = defaultdict(dict), {source}, {target}
-        left, right = [source], [-target]
-        while left and right and left[0] < -right[0]:
-            if len(leaving[left[0]]) <= len(entering[-right[0]]):
-                node = heappop(left)
-                for later, weight in leaving[node].items():
-                    kept[node][later] = weight
-                    if later not in reached:
-                        reached.add(later)
-                        heappush(left, later)
-            else:
-                node = -heappop(right)
-                for earlier, weight in entering[node].items():
-                    kept[earlier][node] = weight
-                    if earlier not in reaching:
-                        reaching.add(earlier)
-                        heappush(right, -earlier)
-        return kept
-
-    def widen(edges: dict, source: int) -> dict[int, tuple[int, int]]:
-        best, frontier, n_edges = {}, {source: MAX_BIGINT}, 0
-        while frontier:
-            n_edges += 1
-            improved = {}
-            for node, strength in frontier.items():
-                for target, weight in edges[node].items():
-                    offered = min(strength, weight)
-                    if target not in best or offered > best[target][0]:
-                        best[target], improved[target] = (offered, n_edges), offered
-            frontier = improved
-        return best
-
-    def search(graph: pd.DataFrame) -> pd.DataFrame:
-        genes, routes = defaultdict(lambda: (defaultdict(dict), defaultdict(dict))), []
-        for *gene, source, target, weight in graph[[*_ROUTE, "weight"]].itertuples(index=False):
-            leaving, entering = genes[tuple(gene)]
-            if weight < 0:
-                routes.append((tuple(gene), source, target))
-            else:
-                leaving[source][target] = entering[target][source] = weight
-        found = []
-        for gene, source, target in routes:
-            best = widen(edges_between(*genes[gene], source, target), source)
-            if target in best:
-                found.append((*gene, source, target, *best[target]))
-        return pd.DataFrame(found, columns=[*_ROUTE, "strength", "n_edges"])
+def _in_parts(graph: DataFrame) -> DataFrame:
+    """Cut each gene's searches into parts along the sequence, each with the edges in its span.
 
-    return batched.groupBy("batch").applyInPandas(search, _RESULTS)
+    A route is searched ``backward`` if more routes share its target than its source.
+    """
+    gene = ", ".join(GENE)
+    sharing = "count(*) OVER (PARTITION BY {}, {})".format
+    search = f"dense_rank() OVER (PARTITION BY {gene} ORDER BY IF(backward, target, source))"
+    routes = materialize(
+        graph.where("weight < 0")
+        .repartition(*GENE)
+        .selectExpr("*", f"{sharing(gene, 'target')} > {sharing(gene, 'source')} AS backward")
+        .selectExpr("*", f"{search} div {SEARCHES_PER_PART} AS part")
+    )
+    spans = routes.groupBy(*GENE, "part").agg(
+        F.expr("min(source) AS low"), F.expr("max(target) AS high")
+    )
+    edges = graph.where("weight >= 0").join(spans, GENE).where("low <= source AND target <= high")
+    columns = [*GENE, "part", "source", "target", "weight"]
+    return routes.select(*columns, "backward").union(edges.selectExpr(*columns, "false"))
+
+
+def _search_parts(rows):
+    for (*gene, _), part in groupby(rows, lambda row: row[:3]):
+        # Backward searches run on the mirror image of the graph, whose nodes are negated.
+        leaving, searches = defaultdict(dict), defaultdict(list)
+        for *_, source, target, weight, backward in part:
+            if weight >= 0:
+                leaving[source][target] = leaving[-target][-source] = weight
+            elif backward:
+                searches[-target].append(-source)
+            else:
+                searches[source].append(target)
+        for origin, goals in searches.items():
+            best = _strongest_paths(_edges_between(leaving, origin, goals), origin)
+            for goal in filter(best.__contains__, goals):
+                yield *gene, *((origin, goal) if origin > 0 else (-goal, -origin)), *best[goal]
+
+
+def _edges_between(leaving: dict, origin: int, goals: list[int]) -> dict:
+    """Close in from both ends, always on the side with fewer edges, which spares a hub's."""
+    kept, ahead, behind = defaultdict(dict), [origin], [-goal for goal in goals]
+    heapify(behind)
+    seen = {*ahead, *behind}
+    while ahead and behind and ahead[0] < -behind[0]:
+        side = ahead if len(leaving[ahead[0]]) <= len(leaving[behind[0]]) else behind
+        node = heappop(side)
+        for other, weight in leaving[node].items():
+            start, end = (node, other) if side is ahead else (-other, -node)
+            kept[start][end] = weight
+            if other not in seen:
+                seen.add(other)
+                heappush(side, other)
+    return kept
+
+
+def _strongest_paths(edges: dict, origin: int) -> dict[int, tuple[int, int]]:
+    """Give each reachable node's greatest strength, and the fewest edges that achieve it."""
+    best, offers, waiting = {}, {origin: {0: MAX_BIGINT}}, [origin]
+    while waiting:
+        node, worthwhile = heappop(waiting), []
+        for n_edges, strength in sorted(offers.pop(node).items()):
+            if not worthwhile or strength > worthwhile[-1][0]:
+                worthwhile.append((strength, n_edges))
+        best[node] = worthwhile[-1]
+        for later, weight in edges[node].items():
+            if later not in offers:
+                heappush(waiting, later)
+            by_length = offers.setdefault(later, {})
+            for strength, n_edges in worthwhile:
+                by_length[n_edges + 1] = max(by_length.get(n_edges + 1, 0), min(strength, weight))
+                if strength >= weight:
+                    break
+    return best
 
 
 def _search_across_tasks(graph: DataFrame) -> DataFrame:
@@ -131,7 +158,7 @@ def _search_across_tasks(graph: DataFrame) -> DataFrame:
         .agg(F.expr("max(target) AS horizon"))
         .selectExpr("*", "source AS node", f"{MAX_BIGINT} AS strength", "0L AS n_edges")
     )
-    n_edges, improved = 0, True
+    state, n_edges, improved = IterationState(), 0, True
     while improved:
         offers = (
             best.where(f"n_edges = {n_edges}")
@@ -140,7 +167,7 @@ def _search_across_tasks(graph: DataFrame) -> DataFrame:
             .selectExpr(*search, "target", "least(strength, weight)", "n_edges + 1")
         )
         n_edges += 1
-        best, progress = materialize_measured(
+        best, progress = state.advance(
             best.union(offers)
             .groupBy(*search, "node")
             .agg(

@@ -11,13 +11,13 @@ from splicemill.storage.parquet import materialize_measured
 ROWS_PER_BATCH = 200_000
 
 
-def batch_groups(
+def split_hot_groups(
     rows: DataFrame, keys: list[str], salt_by: list[str]
-) -> tuple[DataFrame, DataFrame | None]:
+) -> tuple[DataFrame, int, DataFrame | None]:
     """Separate the groups that fit one task from those that do not.
 
-    The first result gives whole small groups a ``batch`` number and has one partition per batch.
-    The second has the rows of all hot groups, or is None if there are none.
+    Returns the rows of the first kind, the number of tasks that they call for, and the rows of all
+    hot groups, or None if there are none.
     """
     is_hot = f"group_rows > {setting(rows, MAX_GROUP_SETTING)}"
     sized, found = materialize_measured(
@@ -26,10 +26,15 @@ def batch_groups(
         hot_rows=f"count_if({is_hot})",
     )
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    batches = max(cores, math.ceil(found["small_rows"] / ROWS_PER_BATCH))
-    batched = (
-        sized.where(f"NOT {is_hot}")
-        .selectExpr(*rows.columns, f"pmod(hash({', '.join(keys)}), {batches}) AS batch")
-        .repartitionById(batches, "batch")
-    )
-    return batched, sized.where(is_hot).drop("group_rows") if found["hot_rows"] else None
+    tasks = max(cores, math.ceil(found["small_rows"] / ROWS_PER_BATCH))
+    hot = sized.where(is_hot).drop("group_rows") if found["hot_rows"] else None
+    return sized.where(f"NOT {is_hot}").drop("group_rows"), tasks, hot
+
+
+def batch_groups(
+    rows: DataFrame, keys: list[str], salt_by: list[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """Like ``split_hot_groups``; whole small groups get a ``batch``, and each batch a partition."""
+    small, batches, hot = split_hot_groups(rows, keys, salt_by)
+    batched = small.selectExpr("*", f"pmod(hash({', '.join(keys)}), {batches}) AS batch")
+    return batched.repartitionById(batches, "batch"), hot

@@ -25,7 +25,7 @@ _shipped_to: set[str] = set()
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable], schema: str
 ) -> DataFrame:
-    """Give ``function`` each partition's batches; it yields the output's columns, batch by batch."""
+    """Give ``function`` each partition's batches; it yields the columns of new ones."""
     ship_package(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
