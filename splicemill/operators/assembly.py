@@ -1,102 +1,82 @@
 """Propose transcript models for well-read junctions that no annotated transcript explains.
 
-A model is an annotated transcript, its template, with the new junction spliced in. The junction
-must use one of the template's splice sites, and lie at or near another. Every other intron of the
-model is thus annotated, and one junction gives one model per gene.
+A model is an annotated transcript, its template, with one place edited. Either one junction joins
+a splice site of the template to another of its exons, which it may lengthen or shorten, or two
+junctions put a new exon into one of its introns. All other introns of a model are annotated.
+
+Each template exon knows the totals and the weakest intron of all that lies on either side of it. A
+model is scored from the two exons that flank its edit, whatever the template's length.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splicemill.functions.numeric import rounded
-from splicemill.operators.annotation import classify_exons, derive_introns, with_exon_counts
+from splicemill.operators.annotation import derive_introns
 from splicemill.operators.peaks import junction_peaks, tissue_peaks
 from splicemill.operators.samples import listed_rows, observations
-from splicemill.operators.scoring import (
-    SCORE_DECIMALS,
-    attach_reads,
-    unrounded_scores,
-    weakest_introns,
-)
+from splicemill.operators.scoring import IS_CODING, SCORE_DECIMALS, attach_reads, unrounded_scores
+from splicemill.plans.concurrency import concurrently
 from splicemill.plans.intervals import join_contained
-from splicemill.plans.windows import first_per_group, position_block, with_group_totals
+from splicemill.plans.salting import join_lookup
+from splicemill.plans.windows import first_per_group, position_block, with_running
 from splicemill.schemas import GENE, JUNCTION, TRANSCRIPT
 from splicemill.storage.parquet import materialize
 
 MIN_SAMPLES = 3
 MIN_PEAK_READS = 5
-# How far a new splice site may lie from the annotated one that it replaces.
-MAX_SITE_SHIFT = 300
 
 _NOVEL = ["seqname", "novel_start", "novel_end"]
 _NOVEL_IN_GENE = [*GENE, "novel_start", "novel_end"]
-_SITE_PAIR = [*GENE, "left_site", "right_site"]
-_CODING_BASES = "least(end_cds, end_pos) - greatest(start_cds, start_pos) + 1"
-_CODING_LENGTH = f"sum(IF(cds_coverage = 'none', 0, {_CODING_BASES}))"
+_EVIDENCE = "struct(novel_start, novel_end, novel_samples, novel_reads, novel_tissue)"
+_CODING_BASES = (
+    "IF(cds_coverage = 'none', 0, least(end_cds, end_pos) - greatest(start_cds, start_pos) + 1)"
+)
 
 
 def assemble_novel_isoforms(
     exons: DataFrame, junctions: DataFrame, tissues: DataFrame
-) -> DataFrame:
-    """Build and score one model per gene and recurrent unannotated junction that fits it.
+) -> tuple[DataFrame, DataFrame]:
+    """Build and score models for the recurrent unannotated junctions; also list those without one.
+
+    A model's ``event`` is 'exon_skipping', 'alternative_start', 'alternative_end' or 'new_exon';
+    only the last has a second junction. ``keeps_frame`` tells whether the edit changes the coding
+    length by whole codons. A model is scored by its weakest eligible intron against its gene's
+    annotated means, so its scores compare with those of its template, ``template_id``.
 
-    ``event`` is 'exon_skipping', 'alternative_start' or 'alternative_end', and ``keeps_frame``
-    tells whether the edit changes the coding length by whole codons. A model is scored by its
-    weakest eligible intron against its gene's annotated means, so its scores compare with those
-    of annotated transcripts, such as the one named in ``template_id``.
+    The ``reason`` why a junction has no model is 'no_known_site' if it shares no splice site with
+    an intron, 'no_sound_template' if only with transcripts whose exons touch, and else
+    'leaves_transcript': its other end lies beyond their exons.
     """
-    exons = materialize(exons)
-    peaks = materialize(junction_peaks(tissue_peaks(observations(junctions, tissues))))
-    annotated = materialize(unrounded_scores(attach_reads(derive_introns(exons), peaks)))
-    novel = materialize(_supported_junctions(listed_rows(junctions, tissues), annotated))
-    edits = materialize(_smallest_edits(novel, exons, _templates(exons, annotated)))
-    model_exons = materialize(with_exon_counts(classify_exons(_spliced_exons(edits, exons))))
-
-    structures = model_exons.groupBy(*TRANSCRIPT).agg(
-        F.expr("sort_array(collect_list(struct(start_pos, end_pos))) AS exons"),
-        F.expr(f"{_CODING_LENGTH} AS model_length"),
-    )
-    is_novel = "start_pos = novel_start"
-    model_introns = (
-        attach_reads(derive_introns(model_exons), peaks)
-        .join(edits, TRANSCRIPT)
-        .withColumns(
-            {
-                "unique_reads": F.expr(f"IF({is_novel}, novel_reads, unique_reads)"),
-                "tissue": F.expr(f"IF({is_novel}, novel_tissue, tissue)"),
-            }
-        )
+
+    def annotation() -> tuple[DataFrame, DataFrame, DataFrame]:
+        stored = materialize(exons)
+        peaks = junction_peaks(tissue_peaks(observations(junctions, tissues)))
+        introns = materialize(unrounded_scores(attach_reads(derive_introns(stored), peaks)))
+        templates = materialize(_templates(stored, introns))
+        return introns, templates, materialize(_flanks(stored, introns, templates))
+
+    (introns, templates, flanks), supported = concurrently(
+        exons.sparkSession,
+        annotation,
+        lambda: materialize(_supported_junctions(listed_rows(junctions, tissues))),
     )
-    return (
-        weakest_introns(model_introns)
-        .join(structures, TRANSCRIPT)
-        .selectExpr(
-            *GENE,
-            "gene_name",
-            "transcript_id",
-            "template_id",
-            """CASE WHEN left_shift <> 0 THEN 'alternative_start'
-                    WHEN right_shift <> 0 THEN 'alternative_end'
-                    ELSE 'exon_skipping' END AS event""",
-            "novel_start",
-            "novel_end",
-            "novel_samples",
-            "novel_reads",
-            "exons.start_pos AS exon_starts",
-            "exons.end_pos AS exon_ends",
-            "nexons",
-            "ncds",
-            "(model_length - template_length) % 3 = 0 AS keeps_frame",
-            "unique_reads",
-            "tissue",
-            f"{rounded('try_divide(unique_reads, gene_mean)', SCORE_DECIMALS)} AS rna2sj",
-            f"{rounded('try_divide(unique_reads, gene_mean_cds)', SCORE_DECIMALS)} AS rna2sj_cds",
-            "template_reads",
-        )
+    novel = supported.join(introns.select(*JUNCTION).toDF(*_NOVEL), _NOVEL, "left_anti")
+    sites = _sites(flanks)
+    singles, new_exons = concurrently(
+        exons.sparkSession,
+        lambda: materialize(_single_junctions(novel, sites)),
+        lambda: materialize(_new_exons(novel, introns, templates)),
     )
+    paired = new_exons.selectExpr(*GENE, "explode(array(first, last)) AS first")
+    fits = singles.join(paired, [*GENE, "first"], "left_anti").unionByName(new_exons)
+    edits = materialize(_on_best_templates(fits, flanks))
+    used = edits.selectExpr("seqname", "inline(array(first, last))").select(*_NOVEL)
+    left_over = novel.join(used, _NOVEL, "left_anti")
+    return _models(edits, templates), _with_reasons(left_over, introns, sites)
 
 
-def _supported_junctions(labelled: DataFrame, introns: DataFrame) -> DataFrame:
+def _supported_junctions(labelled: DataFrame) -> DataFrame:
     return (
         labelled.where("unique_reads >= 1")
         .groupBy(*JUNCTION, "sample_id", "tissue")
@@ -108,72 +88,157 @@ def _supported_junctions(labelled: DataFrame, introns: DataFrame) -> DataFrame:
             F.expr("min(struct(-reads, tissue)).tissue AS novel_tissue"),
         )
         .where(f"novel_samples >= {MIN_SAMPLES} AND novel_reads >= {MIN_PEAK_READS}")
-        .join(introns.selectExpr(*JUNCTION).distinct(), JUNCTION, "left_anti")
         .withColumnsRenamed({"start_pos": "novel_start", "end_pos": "novel_end"})
     )
 
 
-def _templates(exons: DataFrame, annotated: DataFrame) -> DataFrame:
-    """Give each usable transcript's reads and coding length, and its gene's means.
+def _intron(is_coding: str, reads: str, start: str, tissue: str) -> str:
+    """An intron as a struct, the least of which is the one that sets a transcript's score."""
+    fields = (
+        f"NOT ({is_coding}) AS noncoding, {reads} AS reads, {start} AS start, {tissue} AS tissue"
+    )
+    return f"IF({start} IS NULL, NULL, struct({fields}))"
+
+
+def _templates(exons: DataFrame, introns: DataFrame) -> DataFrame:
+    """Give each usable transcript's exons, reads and coding length, and its gene's means.
 
     A transcript is usable if all its exons are separated, as else an edit would be ambiguous.
     """
-    lengths = exons.groupBy(*TRANSCRIPT).agg(F.expr(f"{_CODING_LENGTH} AS template_length"))
-    counted = with_group_totals(
-        annotated, TRANSCRIPT, [position_block("start_pos")], n_introns="sum(1)"
+    weakest = f"min({_intron(IS_CODING, 'unique_reads', 'start_pos', 'tissue')})"
+    scored = introns.groupBy(*TRANSCRIPT).agg(
+        F.expr("count(*) AS n_introns"),
+        F.expr(f"{weakest}.reads AS template_reads"),
+        *(F.min(name).alias(name) for name in ("gene_name", "gene_mean", "gene_mean_cds")),
     )
-    return (
-        weakest_introns(counted.where("n_introns = nexons - 1"))
-        .selectExpr(*TRANSCRIPT, "unique_reads AS template_reads", "gene_mean", "gene_mean_cds")
-        .join(lengths, TRANSCRIPT)
+    structures = exons.groupBy(*TRANSCRIPT).agg(
+        F.expr("sort_array(collect_list(struct(start_pos, end_pos))) AS exons"),
+        F.expr(f"sum({_CODING_BASES}) AS template_length"),
     )
+    return scored.join(structures, TRANSCRIPT).where("n_introns = size(exons) - 1")
 
 
-def _smallest_edits(novel: DataFrame, exons: DataFrame, templates: DataFrame) -> DataFrame:
-    """Match each junction to the nearest pair of its gene's splice sites that a template has."""
-    sides = "stack(2, 'left', end_pos, start_pos, 'right', start_pos, end_pos)"
-    boundaries = materialize(
-        exons.selectExpr(*TRANSCRIPT, f"{sides} AS (side, site, outer_bound)").join(
-            templates, TRANSCRIPT
-        )
+def _flanks(exons: DataFrame, introns: DataFrame, templates: DataFrame) -> DataFrame:
+    """Describe each template exon as it would flank an edit on the 'left' or 'right' ``side``.
+
+    ``site`` is its boundary towards the edit, which may move from ``low`` to ``high``: through the
+    exon itself and up to the next one. ``flank`` also sums up what lies beyond the exon.
+    """
+    intron = _intron(IS_CODING, "unique_reads", "start_pos", "tissue")
+    entering = introns.selectExpr(
+        *TRANSCRIPT, "end_pos + 1 AS start_pos", f"{intron} AS left_intron"
     )
-    sites = boundaries.groupBy(*GENE, "side", "site").count()
-    fits = materialize(
-        _sites_near(novel, "novel_start - 1", sites, "left")
-        .join(_sites_near(novel, "novel_end + 1", sites, "right"), _NOVEL_IN_GENE)
-        .where("(left_shift = 0 OR right_shift = 0) AND left_site < right_site")
+    leaving = introns.selectExpr(
+        *TRANSCRIPT, "start_pos - 1 AS end_pos", f"{intron} AS right_intron"
     )
-    edits = fits.join(_best_templates(fits, boundaries), _SITE_PAIR).where(
-        "least(outer_bound, other_bound) < novel_start "
-        "AND novel_end < greatest(outer_bound, other_bound)"
+    chains = (
+        exons.join(templates.select(*TRANSCRIPT, "template_reads"), TRANSCRIPT)
+        .join(entering, [*TRANSCRIPT, "start_pos"], "left")
+        .join(leaving, [*TRANSCRIPT, "end_pos"], "left")
+        .selectExpr("*", "cds_coverage <> 'none' AS is_coding")
+    )
+
+    def beyond(side: str, nearest: str) -> dict[str, str]:
+        return {
+            f"{side}_exons": "sum(1)",
+            f"{side}_coding": "sum(int(is_coding))",
+            f"{side}_bases": f"sum({_CODING_BASES})",
+            f"{side}_weakest": f"min({side}_intron)",
+            f"{side}_neighbour": f"{nearest}(struct(start_pos, end_pos, is_coding))",
+        }
+
+    def flank(side: str) -> str:
+        names = [*beyond(side, "min"), f"{side}_intron"]
+        fields = ", ".join(f"{name} AS {name.removeprefix(f'{side}_')}" for name in names)
+        return f"struct(start_pos, end_pos, start_cds, end_cds, is_coding, {fields})"
+
+    summed = with_running(
+        chains,
+        TRANSCRIPT,
+        ["start_pos"],
+        position_block("start_pos"),
+        before=beyond("left", "max"),
+        after=beyond("right", "min"),
+    )
+    sides = f"""stack(2, 'left', end_pos, start_pos, right_neighbour.start_pos - 1, {flank("left")},
+                      'right', start_pos, left_neighbour.end_pos + 1, end_pos, {flank("right")})"""
+    return summed.selectExpr(
+        *TRANSCRIPT, "template_reads", f"{sides} AS (side, site, low, high, flank)"
+    ).where("low <= high")
+
+
+def _sites(flanks: DataFrame) -> DataFrame:
+    return flanks.groupBy(*GENE, "side", "site").agg(
+        F.expr("count(*) AS users"), F.expr("min(low) AS low"), F.expr("max(high) AS high")
     )
-    order = "abs(left_shift + right_shift), template_reads DESC, left_site, right_site"
+
+
+def _single_junctions(novel: DataFrame, sites: DataFrame) -> DataFrame:
+    """Pair each site that a junction uses with those that could move to its other end."""
+
+    def sites_for(side: str, flanking_base: str, *carried: str) -> DataFrame:
+        bases = novel.selectExpr("*", f"{flanking_base} AS base")
+        movable = sites.where(f"side = '{side}'")
+        hits = join_contained(bases, ("base", "base"), movable, ("low", "high"), ["seqname"])
+        own = f"site AS {side}_site", f"base - site AS {side}_shift", f"users AS {side}_users"
+        return hits.selectExpr(*_NOVEL_IN_GENE, *own, *carried)
+
     return (
-        first_per_group(edits, _NOVEL_IN_GENE, order)
-        .join(novel, _NOVEL)
-        .withColumnRenamed("transcript_id", "template_id")
-        .selectExpr("*", "concat(template_id, ':', novel_start, '-', novel_end) AS transcript_id")
+        sites_for("left", "novel_start - 1", f"{_EVIDENCE} AS first")
+        .join(sites_for("right", "novel_end + 1"), _NOVEL_IN_GENE)
+        .where("(left_shift = 0 OR right_shift = 0) AND left_site < right_site")
+        .selectExpr(
+            *GENE,
+            "first",
+            "first AS last",
+            "left_site",
+            "right_site",
+            "left_users <= right_users AS left_is_rarer",
+        )
     )
 
 
-def _sites_near(novel: DataFrame, flanking_base: str, sites: DataFrame, side: str) -> DataFrame:
-    """Find the distinct exon boundaries that could be moved to one flank of each junction."""
-    reaches = sites.where(f"side = '{side}'").selectExpr(
-        "*", f"site - {MAX_SITE_SHIFT} AS low", f"site + {MAX_SITE_SHIFT} AS high"
+def _new_exons(novel: DataFrame, introns: DataFrame, templates: DataFrame) -> DataFrame:
+    """Pair junctions from the two ends of one intron that leave room for an exon between them.
+
+    Each takes the nearest partner from the other end, so an intron has no more pairs than
+    junctions.
+    """
+    host = [*GENE, "start_pos", "end_pos"]
+    hosts = introns.join(templates, TRANSCRIPT, "left_semi").select(*host).distinct()
+
+    def sharing(bound: str, edge: str, opens: bool) -> DataFrame:
+        return (
+            novel.selectExpr("*", f"novel_{bound} AS {bound}_pos")
+            .join(hosts, ["seqname", f"{bound}_pos"])
+            .where("start_pos <= novel_start AND novel_end <= end_pos")
+            .selectExpr(*host, f"{_EVIDENCE} AS own", f"{edge} AS edge", f"{not opens} AS closes")
+        )
+
+    partners = with_running(
+        sharing("start", "novel_end + 1", True).union(sharing("end", "novel_start - 1", False)),
+        host,
+        ["edge", "closes"],
+        position_block("edge"),
+        before={"opening": "max(IF(closes, NULL, own))"},
+        after={"closing": "min(IF(closes, own, NULL))"},
     )
-    bases = novel.selectExpr(*_NOVEL, f"{flanking_base} AS base")
-    hits = join_contained(bases, ("base", "base"), reaches, ("low", "high"), ["seqname"])
-    return hits.selectExpr(
-        *_NOVEL_IN_GENE,
-        f"site AS {side}_site",
-        f"base - site AS {side}_shift",
-        f"count AS {side}_users",
+    pairs = partners.selectExpr(
+        *GENE,
+        "IF(closes, opening, own) AS first",
+        "IF(closes, own, closing) AS last",
+        "start_pos - 1 AS left_site",
+        "end_pos + 1 AS right_site",
+        "true AS left_is_rarer",
     )
+    return pairs.dropna().distinct()
+
 
+def _on_best_templates(fits: DataFrame, flanks: DataFrame) -> DataFrame:
+    """Take each edit's smallest shift, and then the best-read transcript that has both its sites.
 
-def _best_templates(fits: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Find the best-read transcript with both sites of a pair, starting from the rarer site."""
-    pairs = fits.selectExpr(*_SITE_PAIR, "left_users <= right_users AS left_is_rarer").distinct()
+    Transcripts are looked up by the rarer of the two sites, and then checked for the other.
+    """
 
     def site_to_check(left: str) -> dict[str, Column]:
         return {
@@ -181,45 +246,119 @@ def _best_templates(fits: DataFrame, boundaries: DataFrame) -> DataFrame:
             "site": F.expr(f"IF({left}, left_site, right_site)"),
         }
 
-    others = boundaries.selectExpr(*TRANSCRIPT, "side", "site", "outer_bound AS other_bound")
+    others = flanks.selectExpr(*TRANSCRIPT, "side", "site", "flank AS other")
     holders = (
-        pairs.withColumns(site_to_check(left="left_is_rarer"))
-        .join(boundaries, [*GENE, "side", "site"])
+        fits.withColumns(site_to_check(left="left_is_rarer"))
+        .join(flanks, [*GENE, "side", "site"])
         .withColumns(site_to_check(left="NOT left_is_rarer"))
         .join(others, [*TRANSCRIPT, "side", "site"])
+        .selectExpr(
+            *TRANSCRIPT,
+            "template_reads",
+            "first",
+            "last",
+            "IF(left_is_rarer, flank, other) AS head",
+            "IF(left_is_rarer, other, flank) AS tail",
+        )
+        .where("head.start_pos < first.novel_start AND last.novel_end < tail.end_pos")
     )
-    return first_per_group(holders, _SITE_PAIR, "template_reads DESC, transcript_id")
+    shift = "abs(first.novel_start - head.end_pos + last.novel_end - tail.start_pos)"
+    order = f"{shift}, template_reads DESC, head.end_pos, tail.start_pos, transcript_id"
+    return first_per_group(holders, [*GENE, "first", "last"], order).drop("template_reads")
 
 
-def _spliced_exons(edits: DataFrame, exons: DataFrame) -> DataFrame:
-    """Copy the template's exons, move the two that flank the junction and drop those between.
+def _models(edits: DataFrame, templates: DataFrame) -> DataFrame:
+    """Move the flanking exons, ``head`` and ``tail``, to the junctions and drop those between.
 
-    CDS that ran up to a moved boundary follows it; CDS that is cut off entirely is gone.
+    CDS that ran up to a moved boundary follows it, and CDS that is cut off entirely is gone. A new
+    exon is coding if CDS runs up to both of its junctions.
     """
-    template = exons.withColumnRenamed("transcript_id", "template_id")
-    moved = (
-        edits.join(template, [*GENE, "template_id"])
-        .where("end_pos <= left_site OR start_pos >= right_site")
-        .selectExpr(
-            "*",
-            "IF(start_pos = right_site, novel_end + 1, start_pos) AS new_start",
-            "IF(end_pos = left_site, novel_start - 1, end_pos) AS new_end",
-        )
-        .selectExpr(
-            "*",
-            "IF(start_cds = start_pos, new_start, greatest(start_cds, new_start)) AS cds_from",
-            "IF(end_cds = end_pos, new_end, least(end_cds, new_end)) AS cds_to",
-        )
+    head_cds_end = "IF(head.end_cds = head.end_pos, head_end, least(head.end_cds, head_end))"
+    tail_cds = (
+        "IF(tail.start_cds = tail.start_pos, tail_start, greatest(tail.start_cds, tail_start))"
     )
-    is_coding = "cds_coverage <> 'none' AND cds_from <= cds_to"
-    return moved.selectExpr(
-        *TRANSCRIPT,
-        "new_start AS start_pos",
-        "new_end AS end_pos",
-        "strand",
+    head_bases = f"{head_cds_end} - greatest(head.start_cds, head.start_pos) + 1"
+    tail_bases = f"least(tail.end_cds, tail.end_pos) - {tail_cds} + 1"
+    new_codes = """has_new_exon AND head_codes AND head.end_cds >= head_end
+                   AND tail_codes AND tail.start_cds <= tail_start"""
+    edited = edits.selectExpr(
+        "*",
+        "first <> last AS has_new_exon",
+        "first.novel_start - 1 AS head_end",
+        "last.novel_end + 1 AS tail_start",
+        f"IF(head.is_coding, greatest({head_bases}, 0), 0) AS head_bases",
+        f"IF(tail.is_coding, greatest({tail_bases}, 0), 0) AS tail_bases",
+    ).selectExpr(
+        "*",
+        "head_bases > 0 AS head_codes",
+        "tail_bases > 0 AS tail_codes",
+        f"IF({new_codes}, last.novel_start - first.novel_end - 1, 0) AS new_bases",
+    )
+
+    edit_codes = "IF(has_new_exon, new_bases > 0, head_codes AND tail_codes)"
+    introns = []
+    for exon, junction in [("head", "first.novel"), ("tail", "last.novel")]:
+        outer = [f"{exon}.intron.{field}" for field in ("reads", "start", "tissue")]
+        introns += [
+            f"{exon}.weakest",
+            _intron(f"{exon}_codes AND {exon}.neighbour.is_coding", *outer),
+            _intron(edit_codes, f"{junction}_reads", f"{junction}_start", f"{junction}_tissue"),
+        ]
+    scored = edited.selectExpr("*", f"least({', '.join(introns)}) AS weakest")
+
+    def bounds(name: str, head: str, new: str, tail: str) -> str:
+        before = f"slice(exons.{name}, 1, int(head.exons))"
+        after = f"slice(exons.{name}, int(size(exons) - tail.exons + 1), int(tail.exons))"
+        between = f"IF(has_new_exon, array({head}, {new}, {tail}), array({head}, {tail}))"
+        return f"concat({before}, {between}, {after})"
+
+    starts = bounds("start_pos", "head.start_pos", "first.novel_end + 1", "tail_start")
+    ends = bounds("end_pos", "head_end", "last.novel_start - 1", "tail.end_pos")
+    coding_in_edit = "int(head_codes) + int(new_bases > 0) + int(tail_codes)"
+    return join_lookup(scored, templates, TRANSCRIPT, ["first"]).selectExpr(
+        *GENE,
         "gene_name",
-        "gene_type",
-        "int(NULL) AS exon_number",
-        f"IF({is_coding}, cds_from, NULL) AS start_cds",
-        f"IF({is_coding}, cds_to, NULL) AS end_cds",
+        """concat_ws(':', transcript_id, transform(array_distinct(array(first, last)),
+                     it -> concat(it.novel_start, '-', it.novel_end))) AS transcript_id""",
+        "transcript_id AS template_id",
+        """CASE WHEN has_new_exon THEN 'new_exon'
+                WHEN head_end <> head.end_pos THEN 'alternative_start'
+                WHEN tail_start <> tail.start_pos THEN 'alternative_end'
+                ELSE 'exon_skipping' END AS event""",
+        "first.novel_start",
+        "first.novel_end",
+        "IF(has_new_exon, last.novel_start, NULL) AS second_start",
+        "IF(has_new_exon, last.novel_end, NULL) AS second_end",
+        "least(first.novel_samples, last.novel_samples) AS novel_samples",
+        "least(first.novel_reads, last.novel_reads) AS novel_reads",
+        f"{starts} AS exon_starts",
+        f"{ends} AS exon_ends",
+        "head.exons + 2 + int(has_new_exon) + tail.exons AS nexons",
+        f"head.coding + {coding_in_edit} + tail.coding AS ncds",
+        "(head.bases + head_bases + new_bases + tail_bases + tail.bases - template_length) % 3 = 0"
+        " AS keeps_frame",
+        "weakest.reads AS unique_reads",
+        "weakest.tissue",
+        f"{rounded('try_divide(weakest.reads, gene_mean)', SCORE_DECIMALS)} AS rna2sj",
+        f"{rounded('try_divide(weakest.reads, gene_mean_cds)', SCORE_DECIMALS)} AS rna2sj_cds",
+        "template_reads",
+    )
+
+
+def _with_reasons(left_over: DataFrame, introns: DataFrame, sites: DataFrame) -> DataFrame:
+    site = ["seqname", "side", "site"]
+    both_sites = "stack(2, 'left', {} - 1, 'right', {} + 1) AS (side, site)".format
+    known = (
+        introns.selectExpr("seqname", both_sites("start_pos", "end_pos"), "false AS is_sound")
+        .union(sites.selectExpr(*site, "true"))
+        .groupBy(*site)
+        .agg(F.expr("bool_or(is_sound) AS is_sound"))
+    )
+    reason = """CASE bool_or(is_sound) WHEN true THEN 'leaves_transcript'
+                WHEN false THEN 'no_sound_template' ELSE 'no_known_site' END AS reason"""
+    return (
+        left_over.selectExpr("*", both_sites("novel_start", "novel_end"))
+        .join(known, site, "left")
+        .groupBy(*_NOVEL, "novel_samples", "novel_reads")
+        .agg(F.expr(reason))
     )

@@ -33,7 +33,15 @@ def suggest_intron_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_novel_isoforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """New transcript models for well-read unannotated junctions, scored like annotated ones."""
     study = Study(spark, data_dir)
-    return assembly.assemble_novel_isoforms(study.exons, study.junctions, study.tissues)
+    models, _ = assembly.assemble_novel_isoforms(study.exons, study.junctions, study.tissues)
+    return models
+
+
+def unmodelled_junctions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-read unannotated junctions that no new transcript model explains, and why."""
+    study = Study(spark, data_dir)
+    _, left_over = assembly.assemble_novel_isoforms(study.exons, study.junctions, study.tissues)
+    return left_over
 
 
 def classify_alternative_introns(spark: SparkSession, data_dir: str) -> DataFrame:

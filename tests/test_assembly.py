@@ -2,60 +2,96 @@
 
 from itertools import pairwise
 
-from splicemill.queries.splicing import assemble_novel_isoforms
-from tests.comparing import defined_table
+import pytest
+
+from splicemill.operators.assembly import assemble_novel_isoforms
+from splicemill.queries.study import Study
+from tests.comparing import defined_table, tuples
 from tests.made_up import junction_row, sheet_rows, transcript_rows, write_study
 
 EXONS = [(1001, 1100), (2001, 2090), (3001, 3100), (4001, 4100)]
 
 
-def test_each_kind_of_edit_and_its_score(spark, tmp_path):
-    annotated = {(1101, 2000): 40, (2091, 3000): 20, (3101, 4000): 30}
-    novel = {(1101, 3000): 35, (1111, 2000): 6, (3101, 4030): 9}
-    unexplained = {(1051, 2050): 50, (1101, 1500): 50, (2091, 4000): 4}
+def assemble(spark, folder):
+    study = Study(spark, folder)
+    return assemble_novel_isoforms(study.exons, study.junctions, study.tissues)
+
+
+def write_cohort(folder, features, annotated, novel, further_rows=()):
     rows = [
         junction_row(run, ("1", *bounds), reads, annotated=int(bounds in annotated))
         for run in "ABC"
-        for bounds, reads in (annotated | novel | unexplained).items()
+        for bounds, reads in (annotated | novel).items()
     ]
-    rows += [junction_row(run, ("1", 1101, 4000), 99, annotated=0) for run in "AAABZ"]
-    folder = write_study(
-        tmp_path,
-        gene_features=transcript_rows("1", "G", "T", EXONS, EXONS),
-        star_junctions=rows,
-        sample_sheet=sheet_rows(dict.fromkeys("ABC", "liver")),
+    sheet = sheet_rows(dict.fromkeys("ABC", "liver"))
+    return write_study(
+        folder, gene_features=features, star_junctions=[*rows, *further_rows], sample_sheet=sheet
     )
-    models = {
-        row.event: (
-            list(zip(row.exon_starts, row.exon_ends)),
-            row.keeps_frame,
-            row.unique_reads,
-            row.rna2sj_cds,
-        )
-        for row in assemble_novel_isoforms(spark, folder).collect()
-    }
-    assert models == {
-        "exon_skipping": ([EXONS[0], *EXONS[2:]], True, 30, 1.0),
-        "alternative_start": ([(1001, 1110), *EXONS[1:]], False, 6, 0.2),
-        "alternative_end": ([*EXONS[:3], (4031, 4100)], True, 9, 0.3),
-    }
 
 
-def test_models_add_one_new_intron_to_their_template(cluster_spark, awkward_study):
+@pytest.mark.parametrize("session", ["spark", "cluster_spark"])
+def test_each_kind_of_edit_and_each_reason_for_none(request, session, tmp_path):
+    annotated = {(1101, 2000): 40, (2091, 3000): 20, (3101, 4000): 30}
+    novel = {(1101, 3000): 35, (1111, 2000): 6, (3101, 4030): 9, (1101, 1500): 50}
+    novel |= {(2091, 2400): 15, (2461, 3000): 12}
+    unexplained = {(1051, 2050): 50, (3101, 5000): 8, (9101, 9150): 7}
+    too_weak = [junction_row(run, ("1", 1101, 4000), 99, annotated=0) for run in "AAABZ"]
+    features = transcript_rows("1", "G", "T", EXONS, EXONS)
+    features += transcript_rows("1", "H", "touching", [(9001, 9100), (9201, 9300), (9301, 9400)])
+    folder = write_cohort(
+        tmp_path, features, annotated, novel | unexplained | {(2091, 4000): 4}, too_weak
+    )
+    models, left_over = assemble(request.getfixturevalue(session), folder)
+    assert sorted(
+        (m.event, [*zip(m.exon_starts, m.exon_ends)], m.keeps_frame, m.unique_reads, m.rna2sj_cds)
+        for m in models.collect()
+    ) == [
+        ("alternative_end", [EXONS[0], (1501, 2090), *EXONS[2:]], False, 20, 0.6667),
+        ("alternative_end", [*EXONS[:3], (4031, 4100)], True, 9, 0.3),
+        ("alternative_start", [(1001, 1110), *EXONS[1:]], False, 6, 0.2),
+        ("exon_skipping", [EXONS[0], *EXONS[2:]], True, 30, 1.0),
+        ("new_exon", [*EXONS[:2], (2401, 2460), *EXONS[2:]], True, 12, 0.4),
+    ]
+    assert tuples(left_over, "novel_start", "reason") == [
+        (1051, "no_known_site"),
+        (3101, "leaves_transcript"),
+        (9101, "no_sound_template"),
+    ]
+
+
+def test_exon_that_loses_its_cds_no_longer_limits_the_score(spark, tmp_path):
+    features = transcript_rows("1", "G", "T", EXONS, [*EXONS[:2], (3001, 3010)])
+    annotated = {(1101, 2000): 40, (2091, 3000): 20, (3101, 4000): 3}
+    models, _ = assemble(spark, write_cohort(tmp_path, features, annotated, {(2091, 3020): 6}))
+    assert tuples(models, "nexons", "ncds", "unique_reads", "template_reads") == [(4, 2, 40, 20)]
+
+
+def test_every_exon_of_a_very_long_template_can_be_skipped(spark, tmp_path):
+    exons = [(100 * n + 1, 100 * n + 30) for n in range(10_000)]
+    annotated = {(a[1] + 1, b[0] - 1): 50 for a, b in pairwise(exons)} | {(500_031, 500_100): 7}
+    novel = {(a[1] + 1, c[0] - 1): 20 for a, c in zip(exons, exons[2:])}
+    folder = write_cohort(tmp_path, transcript_rows("1", "G", "T", exons), annotated, novel)
+    models, left_over = assemble(spark, folder)
+    assert tuples(models.groupBy("nexons", "unique_reads").count()) == [
+        (9999, 7, 9996), (9999, 20, 2)
+    ]
+    assert left_over.isEmpty()
+
+
+def test_models_add_only_their_own_introns_to_their_template(cluster_spark, awkward_study):
     known = {
         (row["seqname"], row["gene_id"], row["transcript_id"], row["start_pos"], row["end_pos"])
         for row in defined_table(awkward_study, "intron_table").to_pylist()
     }
-    models = assemble_novel_isoforms(cluster_spark, awkward_study).collect()
-    assert len({(m.seqname, m.gene_id, m.novel_start, m.novel_end) for m in models}) == len(models)
-    assert len(models) >= 5
+    models = assemble(cluster_spark, awkward_study)[0].collect()
+    edits = {(m.seqname, m.gene_id, m.novel_start, m.novel_end, m.transcript_id) for m in models}
+    assert len(edits) == len(models) >= 5
     for model in models:
-        reach, introns = 0, set()
-        for (_, end), (start, _) in pairwise(zip(model.exon_starts, model.exon_ends)):
-            reach = max(reach, end)
-            if start > reach + 1:
-                introns.add((reach + 1, start - 1))
+        exons = list(zip(model.exon_starts, model.exon_ends))
+        introns = {(end + 1, start - 1) for (_, end), (start, _) in pairwise(exons)}
+        assert all(start <= end for start, end in [*exons, *introns])
         template = model.seqname, model.gene_id, model.template_id
         new = {bounds for bounds in introns if (*template, *bounds) not in known}
-        assert new == {(model.novel_start, model.novel_end)}
+        own = {(model.novel_start, model.novel_end), (model.second_start, model.second_end)}
+        assert new == own - {(None, None)}
         assert model.nexons == len(model.exon_starts)
