@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame
 from splicemill.functions.attributes import attribute_items, attribute_value
 from splicemill.functions.text import whole_number
 from splicemill.operators.hierarchy import ID_SCOPE, addressable, with_links
+from splicemill.plans.salting import join_lookup
 from splicemill.schemas import FEATURES, VERSION, column_names
 from splicemill.sources.gff3 import with_raw_attributes
 from splicemill.storage.parquet import materialize
 
 IS_EXON_OR_CDS = "feature_type IN ('exon', 'CDS')"
+IS_REFSEQ = f"startswith({VERSION}, 'r') OR startswith({VERSION}, 'R')"
 
-_IS_REFSEQ = f"startswith({VERSION}, 'r') OR startswith({VERSION}, 'R')"
 _POSITION = ["seqname", "feature_type", "start_pos", "end_pos", "strand"]
 _INHERITED = ["gene_id", "gene_name", "gene_type", "transcript_id"]
 _GENE_ID_PREFIX = "GeneID:"
@@ -35,7 +36,7 @@ def gencode_features(records: DataFrame) -> DataFrame:
     """
     keys = [*_INHERITED, "exon_id", "exon_number"]
     raw = with_raw_attributes(
-        records.where(f"NOT ({_IS_REFSEQ}) AND {IS_EXON_OR_CDS}"),
+        records.where(f"NOT ({IS_REFSEQ}) AND {IS_EXON_OR_CDS}"),
         raw_parents="Parent",
         **{f"raw_{key}": key for key in keys},
     )
@@ -61,7 +62,7 @@ def refseq_features(records: DataFrame) -> DataFrame:
     Gene and transcript columns come from the record, else its parent, else its grandparent.
     Parents are found by id, so the order of lines plays no part.
     """
-    described = materialize(_describe_refseq(records.where(_IS_REFSEQ)))
+    described = materialize(_describe_refseq(records.where(IS_REFSEQ)))
     named = addressable(described.selectExpr(*ID_SCOPE, "line_id", "id", "parents", *_INHERITED))
     parents = materialize(_inherit(named.selectExpr("*", "get(parents, 0) AS parent_id"), named))
     children = described.where(IS_EXON_OR_CDS).selectExpr("*", "explode(parents) AS parent_id")
@@ -108,7 +109,7 @@ def _inherit(children: DataFrame, parents: DataFrame) -> DataFrame:
     offered = parents.selectExpr(
         *ID_SCOPE, "id AS parent_id", *(f"{name} AS parent_{name}" for name in _INHERITED)
     )
-    return children.join(offered, [*ID_SCOPE, "parent_id"], "left").selectExpr(
+    return join_lookup(children, offered, [*ID_SCOPE, "parent_id"], ["line_id"], "left").selectExpr(
         *(
             f"ifnull({name}, parent_{name}) AS {name}" if name in _INHERITED else name
             for name in children.columns

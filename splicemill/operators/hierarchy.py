@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from splicemill.functions.attributes import attribute_items, attribute_value
+from splicemill.plans.salting import join_lookup
 from splicemill.plans.windows import first_per_group
 from splicemill.schemas import VERSION
 from splicemill.sources.gff3 import with_raw_attributes
@@ -78,7 +79,9 @@ def _first_links(records: DataFrame) -> DataFrame:
         addressable(linked).selectExpr(*ID_SCOPE, "id AS link", "line_id AS parent_line")
     )
     unlinked = linked.where("link IS NULL").selectExpr("*", "bigint(NULL) AS parent_line")
-    followed = linked.where("link IS NOT NULL").join(targets, [*ID_SCOPE, "link"], "left")
+    followed = join_lookup(
+        linked.where("link IS NOT NULL"), targets, [*ID_SCOPE, "link"], ["line_id"], "left"
+    )
     return followed.unionByName(unlinked).selectExpr(
         "line_id",
         "CASE WHEN link IS NULL THEN 'rooted' WHEN parent_line IS NULL THEN 'orphan' END AS status",
@@ -90,6 +93,6 @@ def _first_links(records: DataFrame) -> DataFrame:
 
 def _jump(climbing: DataFrame, ancestors: DataFrame) -> DataFrame:
     below = climbing.selectExpr("line_id AS descendant", "ancestor AS line_id", "depth AS climbed")
-    return below.join(ancestors, "line_id").selectExpr(
+    return join_lookup(below, ancestors, ["line_id"], ["descendant"]).selectExpr(
         "descendant AS line_id", "status", "ancestor", "root_type", "climbed + depth AS depth"
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from splicemill.operators.features import IS_EXON_OR_CDS
 from splicemill.operators.hierarchy import ID_SCOPE, addressable, with_links
+from splicemill.plans.salting import join_lookup
 from splicemill.plans.windows import position_block, with_group_totals, with_running
 from splicemill.schemas import TRANSCRIPT, VERSION
 from splicemill.sources.gff3 import malformed_lines, parse_records
@@ -99,9 +100,9 @@ def _link_faults(records: DataFrame) -> DataFrame:
         orphan="parent_start IS NULL",
         outside_parent="start_pos < parent_start OR end_pos > parent_end",
     )
+    children = records.selectExpr("*", "explode(parents) AS parent")
     return (
-        records.selectExpr("*", "explode(parents) AS parent")
-        .join(parents, [*ID_SCOPE, "parent"], "left")
+        join_lookup(children, parents, [*ID_SCOPE, "parent"], ["line_id"], "left")
         .selectExpr("line_id", problems, VERSION)
         .distinct()
     )

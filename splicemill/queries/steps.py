@@ -1,10 +1,9 @@
 """The tables between raw input and final score, for tracing where a surprising value comes from."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from splicemill.operators import annotation, features, hierarchy, peaks, samples, scoring, summaries
-from splicemill.queries.study import CURRENT_REFSEQ, Study
+from splicemill.queries.study import Study
 from splicemill.schemas import (
     GENE,
     INTRONS,
@@ -12,7 +11,6 @@ from splicemill.schemas import (
     JUNCTION_PEAKS,
     JUNCTION_SCORES,
     TRANSCRIPT,
-    VERSION,
     column_names,
 )
 from splicemill.sources.tsv import read_tsv, read_tsv_records
@@ -23,8 +21,8 @@ _OBSERVATION = ["sample_id", *JUNCTION, "unique_reads", "tissue"]
 
 
 def refseq_exon_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exon id and number that each exon or CDS of the RefSeq version takes from its ``ID``."""
-    records = Study(spark, data_dir).gff_records.where(F.col(VERSION) == CURRENT_REFSEQ)
+    """The exon id and number that each exon or CDS of a RefSeq version takes from its ``ID``."""
+    records = Study(spark, data_dir).gff_records.where(features.IS_REFSEQ)
     linked = hierarchy.with_links(records.where(features.IS_EXON_OR_CDS))
     return features.with_refseq_exon_ids(linked).select("line_id", "id", "exon_id", "exon_number")
 
