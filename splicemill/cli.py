@@ -29,6 +29,12 @@ _OPTIONS = {
         "help": "set bad lines and unlisted samples aside",
     },
     "single-file": {"action": "store_true", "help": "write each TSV export as one file"},
+    "introns": {"dest": "intron_file", "help": "intron TSV to score instead of the stored introns"},
+    "legacy-key": {
+        "action": "store_false",
+        "dest": "key_on_seqname",
+        "help": "key peaks by coordinates alone, as older runs did",
+    },
 }
 
 
@@ -53,7 +59,7 @@ def _build_labelled(**options) -> dict[str, Any]:
 
 
 def _ingest(samples: str, sheet: str, output: str) -> dict[str, Any]:
-    """Add new sample folders to a typed archive."""
+    """Add new or changed sample folders to a typed archive."""
     archive = ingest_sample_folders(build_session(), samples, sheet, output)
     return {"rows": archive.junctions().count(), "quarantined": archive.quarantine().count()}
 
@@ -73,10 +79,11 @@ def _describe(run: Run) -> dict[str, Any]:
     return {"folder": run.path, **run.report()}
 
 
+_SCORING = ["output", "lenient", "single-file", "introns", "legacy-key"]
 _COMMANDS = {
     "annotate": (_annotate, ["version", "gff3", "output", "single-file"]),
-    "score": (_score, ["version", "samples", "sheet", "output", "lenient", "single-file"]),
-    "score-labelled": (_score_labelled, ["version", "file", "output", "lenient", "single-file"]),
+    "score": (_score, ["version", "samples", "sheet", *_SCORING]),
+    "score-labelled": (_score_labelled, ["version", "file", *_SCORING]),
     "build-labelled": (_build_labelled, ["samples", "sheet", "output", "lenient", "single-file"]),
     "ingest": (_ingest, ["samples", "sheet", "output"]),
     "list": (_list, []),

@@ -1,5 +1,8 @@
 """Errors that stop a job and name their cause."""
 
+# How a task words the failure that jobs report as a ``MalformedLinesError``.
+INVALID_LINE = "Invalid junction line"
+
 
 class SpliceMillError(Exception):
     """Base class of every error that the library raises on purpose."""
@@ -17,8 +20,8 @@ class MalformedLinesError(SpliceMillError):
     """A junction file holds lines that are not valid records."""
 
 
-class TooManyValuesError(SpliceMillError):
-    """A column that should hold a short list of names, such as tissues, holds too many."""
+class EmptyAnnotationError(SpliceMillError):
+    """No line of an annotation is a GFF3 record."""
 
 
 class NotConvergedError(SpliceMillError):

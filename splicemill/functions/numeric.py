@@ -1,4 +1,4 @@
-"""Expressions for rounding, scaling, significance and repeatable random draws."""
+"""Expressions for rounding, scaling and repeatable random draws."""
 
 MAX_SINGLE_TRIALS = 256
 
@@ -16,18 +16,6 @@ def min_max_scaled(value: str, least: str, greatest: str) -> str:
     return f"try_divide(({value}) - ({least}), ({greatest}) - ({least}))"
 
 
-def student_p_value(t_value: str, degrees: str) -> str:
-    """The two-sided tail probability of Student's t distribution.
-
-    Small statistics go through the complement, where the beta function's argument keeps its digits.
-    """
-    square = f"pow({t_value}, 2)"
-    total = f"({degrees} + {square})"
-    centre = _regularized_beta(f"{square} / {total}", "0.5", f"{degrees} / 2")
-    tails = _regularized_beta(f"{degrees} / {total}", f"{degrees} / 2", "0.5")
-    return f"CASE WHEN {square} < 1 THEN 1 - {centre} WHEN {square} >= 1 THEN {tails} END"
-
-
 def unit_random(*seeds: str) -> str:
     """A uniform draw from [0, 1) that depends only on ``seeds``, so a retried task repeats it."""
     return f"shiftrightunsigned(xxhash64({', '.join(seeds)}), 11) / {2**53}D"

@@ -1,8 +1,5 @@
 """Expressions that read values out of text."""
 
-# The characters that would break a tab-separated line, and their percent escapes.
-_LINE_BREAKERS = {r"\t": "%09", r"\n": "%0A", r"\r": "%0D"}
-
 
 def whole_number(text: str, sql_type: str = "bigint") -> str:
     """The number that ``text`` spells in ASCII digits, or null if it may not fit the type."""
@@ -29,21 +26,6 @@ def percent_decoded(text: str) -> str:
     )
 
 
-def escaped_field(text: str) -> str:
-    """Percent-escape tabs and line breaks, and a percent sign only where it would pass for one."""
-    escaped = f"regexp_replace({text}, '%(?=09|0A|0D|25)', '%25')"
-    for character, escape in _LINE_BREAKERS.items():
-        escaped = f"replace({escaped}, '{character}', '{escape}')"
-    return escaped
-
-
-def unescaped_field(text: str) -> str:
-    """Undo ``escaped_field``."""
-    for character, escape in _LINE_BREAKERS.items():
-        text = f"replace({text}, '{escape}', '{character}')"
-    return f"replace({text}, '%25', '%')"
-
-
 def bare_seqname(seqname: str) -> str:
     """A sequence name without its leading ``chr``, on which naming conventions disagree."""
     return f"IF(startswith({seqname}, 'chr'), substr({seqname}, 4), {seqname})"

@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from splicemill.errors import EmptyAnnotationError
 from splicemill.operators import annotation
 from splicemill.operators.features import release_features
 from splicemill.operators.validation import gff3_faults
@@ -27,9 +28,10 @@ def annotate_release(
     A version that starts with r is read as RefSeq, any other as GENCODE. The run holds the tables
     ``complete`` and ``introns``; the TSV exports ``complete``, ``introns`` and ``exons_cds``; the
     annotation with introns added, as ``gff3``; the ``malformed`` lines; and a report of counts.
+    Input without a single record is an error, and replaces nothing.
     """
     with scratch_scope(spark):
-        lines = read_gff3_lines(spark, path, version)
+        lines = read_annotation(spark, path, version)
         with ReleaseStore(spark, output).new_run(version, ANNOTATION, single_file) as run:
             counts, malformed, _ = concurrently(
                 spark,
@@ -52,8 +54,20 @@ def export_gff3_with_introns(spark: SparkSession, path: str, version: str, outpu
 
 def release_exons(spark: SparkSession, path: str, version: str) -> DataFrame:
     """Read a GFF3 annotation into its classed exons, parsing the text only once."""
-    features = _features(read_gff3_lines(spark, path, version), version)
-    return annotation.exon_table(parquet.materialize(features))
+    return exons_of_lines(read_gff3_lines(spark, path, version), version)
+
+
+def exons_of_lines(lines: DataFrame, version: str) -> DataFrame:
+    """Like ``release_exons``, from lines that are read already."""
+    return annotation.exon_table(parquet.materialize(_features(lines, version)))
+
+
+def read_annotation(spark: SparkSession, path: str, version: str) -> DataFrame:
+    """Read a version's GFF3 lines, and make sure that at least one is a record."""
+    lines = read_gff3_lines(spark, path, version)
+    if parse_records(lines).isEmpty():
+        raise EmptyAnnotationError(f"{path} holds no GFF3 record of version {version!r}")
+    return lines
 
 
 def report_gff3_faults(lines: DataFrame, output: str) -> DataFrame:

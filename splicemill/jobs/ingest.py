@@ -1,46 +1,63 @@
 """Load raw sample folders into a typed table, and quarantine what does not belong there."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from splicemill.errors import MissingInputError
 from splicemill.operators.samples import check_sample_lines, sample_tissues, with_tissue
-from splicemill.plans.sizing import keep_matching
-from splicemill.schemas import QUARANTINED_LINES, STAR_FIELDS, STAR_LINES
-from splicemill.sources import star
+from splicemill.plans.salting import join_lookup
+from splicemill.plans.sizing import few_values
+from splicemill.plans.windows import first_per_group
+from splicemill.schemas import QUARANTINED_LINES, STAR_FIELDS, STAR_LINES, column_names
+from splicemill.sources import star, text
 from splicemill.sources.sheet import read_sample_sheet
-from splicemill.sources.text import SCAN_ORDER
 from splicemill.storage import filesystem, parquet
 from splicemill.storage.commits import list_commits, new_commit
 from splicemill.storage.scratch import scratch_scope
 
-_LOADED_SAMPLES = "sample_id string, is_listed boolean"
+LINES_PER_FILE = 10**10
+
+_VERSION = "file_no bigint, load_no int"
+_FILES = f"file_path string, stamp string, tissue string, {_VERSION}"
 _JUNCTIONS = f"line_id bigint, sample_id string, tissue string, {STAR_FIELDS}"
 
 
 class SampleArchive:
-    """The typed junction rows of every sample loaded so far, and the lines that were refused."""
+    """The typed junction rows of every file loaded so far, and the lines that were refused.
+
+    Each line is in one of the two, as of the latest load of its file.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    def load(self, samples: DataFrame, lines: DataFrame, tissues: DataFrame) -> None:
-        """Add the raw lines of those ``samples`` that are new, in one pass and all or nothing.
+    def load(
+        self, files: DataFrame, read: Callable[[DataFrame], DataFrame], tissues: DataFrame
+    ) -> None:
+        """Load, all or nothing, the ``files`` that are new or have another ``stamp`` or tissue.
 
-        A sample that was quarantined as unlisted counts as new again once the sheet lists it.
+        ``read`` is given those, and joins their lines to them.
         """
-        loaded = self._read("samples", _LOADED_SAMPLES)
-        offered = with_tissue(samples, tissues).selectExpr(
-            "sample_id", "tissue IS NOT NULL AS is_listed"
-        )
+        latest = self._latest_loads()
+        unchanged = "struct(stamp, tissue) <=> loaded"
+        last_no = latest.selectExpr("ifnull(max(file_no), 0)").scalar()
+        next_no = last_no + F.expr("row_number() OVER (ORDER BY file_path)")
+        known = latest.selectExpr("file_path", "file_no", "struct(stamp, tissue) AS loaded")
         with scratch_scope(self.spark):
-            unseen = offered.join(loaded, loaded.columns, "left_anti")
-            new, n_new = parquet.materialize_counted(unseen)
-            if not n_new:
+            due, n_due = parquet.materialize_counted(
+                with_tissue(files.selectExpr("*", star.SAMPLE_OF_FILE), tissues)
+                .join(known, "file_path", "left")
+                .where(f"NOT ({unchanged})")
+                .withColumn("file_no", F.coalesce("file_no", next_no))
+                .withColumn("load_no", F.lit(len(list_commits(self.spark, self.root))))
+            )
+            if not n_due:
                 return
-            lines = keep_matching(lines, new, "sample_id")
-            if "line_id" not in lines.columns:
-                lines = lines.selectExpr(f"{SCAN_ORDER} AS line_id", "*")
+            lines = read(due.select("file_path", "sample_id", *column_names(_VERSION)))
             sorted_out = check_sample_lines(lines, tissues).selectExpr(
                 "* EXCEPT (line_text)",
                 "IF(problem IS NULL, NULL, line_text) AS line_text",
@@ -48,15 +65,25 @@ class SampleArchive:
             )
             with new_commit(self.spark, self.root, "load", "samples") as path:
                 sorted_out.write.partitionBy("kept_in").parquet(f"{path}/lines")
-                new.write.parquet(f"{path}/samples")
+                due.select(*column_names(_FILES)).write.parquet(f"{path}/files")
 
     def junctions(self) -> DataFrame:
         """Return the good rows, with their sample and tissue."""
-        return self._read("lines/kept_in=junctions", _JUNCTIONS)
+        return self._current("junctions", _JUNCTIONS)
 
     def quarantine(self) -> DataFrame:
         """Return the refused lines, with their path, text and problem."""
-        return self._read("lines/kept_in=quarantine", QUARANTINED_LINES)
+        return self._current("quarantine", QUARANTINED_LINES)
+
+    def _latest_loads(self) -> DataFrame:
+        return first_per_group(self._read("files", _FILES), ["file_path"], "load_no DESC")
+
+    def _current(self, kept_in: str, schema: str) -> DataFrame:
+        rows = self._read(f"lines/kept_in={kept_in}", f"{schema}, {_VERSION}")
+        if len(list_commits(self.spark, self.root)) > 1:
+            version = column_names(_VERSION)
+            rows = join_lookup(rows, self._latest_loads(), version, ["line_id"], "left_semi")
+        return rows.select(*column_names(schema))
 
     def _read(self, folder: str, schema: str) -> DataFrame:
         paths = [f"{commit.path}/{folder}" for commit in list_commits(self.spark, self.root)]
@@ -67,19 +94,39 @@ class SampleArchive:
 def ingest_sample_folders(
     spark: SparkSession, folder: str, sheet: str, output: str, landing_table: str | None = None
 ) -> SampleArchive:
-    """Load every new ``<folder>/<sample>/SJ.out.tab`` into the archive at ``output``.
+    """Load every new or changed ``<folder>/<sample>/SJ.out.tab`` into the archive at ``output``.
 
-    Samples that were loaded before are not opened again, so deliver a file only once it is whole.
-    If the files' lines were already copied to a ``landing_table``, they are taken from there.
+    A file that has grown, or whose sample has been listed since, replaces its earlier rows. A
+    ``line_id`` is the file's number in the archive times ``LINES_PER_FILE``, plus the line's
+    number. If the lines were already copied to a ``landing_table``, they are taken from there with
+    their
+    ids.
     """
+    pattern = star.sample_file_pattern(folder)
     if landing_table is None:
-        samples = star.delivered_samples(spark, folder)
-        lines = star.read_sample_files(spark, folder)
+        text.require(spark, pattern, "junction file")
+        files, read = text.list_files(spark, pattern), partial(_read_files, pattern)
     else:
         lines = star.select_sample_files(parquet.load(spark, STAR_LINES, landing_table), folder)
         if lines.isEmpty():
-            raise MissingInputError(f"No junction file found at {star.sample_file_pattern(folder)}")
-        samples = lines.select("sample_id").distinct()
+            raise MissingInputError(f"No junction file found at {pattern}")
+        stamp = F.expr("concat(count(*), ' ', bit_xor(xxhash64(line_id, line_text))) AS stamp")
+        files = lines.groupBy("file_path").agg(stamp)
+        read = partial(
+            join_lookup, lines.drop("sample_id"), keys=["file_path"], salt_by=["line_id"]
+        )
     archive = SampleArchive(spark, output)
-    archive.load(samples, lines, sample_tissues(read_sample_sheet(spark, sheet)))
+    archive.load(files, read, sample_tissues(read_sample_sheet(spark, sheet)))
     return archive
+
+
+def _read_files(pattern: str, files: DataFrame) -> DataFrame:
+    lines = text.read_splits(files.sparkSession, pattern)
+    if (few := few_values(files, "file_path")) is not None:
+        lines = lines.where(F.col("file_path").isin(few))
+    numbered = text.number_in_file_order(
+        text.in_scan_order(lines), ["file_path", "split_start"], "scan_order", per_file=True
+    )
+    return join_lookup(numbered, files, ["file_path"], ["ordinal"]).selectExpr(
+        *files.columns, f"file_no * {LINES_PER_FILE} + ordinal AS line_id", "line_text"
+    )

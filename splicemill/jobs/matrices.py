@@ -1,29 +1,25 @@
 """Store the junction-by-tissue matrix for tools that want it dense."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 
 from splicemill.operators.expression import tissue_peak_matrix
-from splicemill.plans.sizing import distinct_names
 from splicemill.schemas import JUNCTION_KEY
-from splicemill.storage import filesystem, parquet
+from splicemill.storage import parquet
 from splicemill.storage.scratch import scratch_scope
 
 _MATRIX = f"{JUNCTION_KEY}, peaks array<bigint>, n_tissues bigint"
+_TISSUES = "place int, tissue string"
 
 
 def write_peak_matrix(peaks_by_tissue: DataFrame, output: str) -> None:
-    """Write the rows to ``<output>/matrix`` and the column names to ``<output>/tissues.json``."""
-    spark = peaks_by_tissue.sparkSession
-    with scratch_scope(spark):
-        stored = parquet.materialize(peaks_by_tissue)
-        tissues = distinct_names(stored, "tissue")
-        tissue_peak_matrix(stored, tissues).write.parquet(f"{output}/matrix")
-    filesystem.write_text(spark, f"{output}/tissues.json", json.dumps(tissues))
+    """Write the rows to ``<output>/matrix`` and the column names to ``<output>/tissues``."""
+    with scratch_scope(peaks_by_tissue.sparkSession):
+        matrix, tissues = tissue_peak_matrix(peaks_by_tissue)
+        matrix.write.parquet(f"{output}/matrix")
+        tissues.write.parquet(f"{output}/tissues")
 
 
-def read_peak_matrix(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
-    """Read a stored matrix and the tissues of its columns, in order."""
-    tissues = json.loads(filesystem.read_text(spark, f"{path}/tissues.json"))
-    return parquet.load(spark, _MATRIX, f"{path}/matrix"), tissues
+def read_peak_matrix(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read a stored matrix, and the ``tissue`` at each ``place`` of its lists."""
+    matrix = parquet.load(spark, _MATRIX, f"{path}/matrix")
+    return matrix, parquet.load(spark, _TISSUES, f"{path}/tissues")

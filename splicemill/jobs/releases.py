@@ -1,17 +1,25 @@
 """Annotate and score many annotation versions against one cohort."""
 
+import logging
 from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from splicemill.jobs.annotate import release_exons
+from splicemill.errors import EmptyAnnotationError
+from splicemill.jobs.annotate import annotate_release, exons_of_lines, read_annotation
+from splicemill.jobs.score import store_scores
 from splicemill.operators.annotation import derive_introns
+from splicemill.operators.peaks import junction_peaks, tissue_peaks
 from splicemill.operators.scoring import score_junctions, score_transcripts
 from splicemill.plans.concurrency import concurrently
+from splicemill.schemas import VERSION
 from splicemill.storage.parquet import materialize
 from splicemill.storage.releases import ANNOTATION, SCORES, ReleaseStore
 from splicemill.storage.scratch import scratch_scope
+from splicemill.storage.tables import materialize_fingerprinted
+
+log = logging.getLogger(__name__)
 
 
 def store_all_introns(
@@ -19,53 +27,73 @@ def store_all_introns(
 ) -> DataFrame:
     """Store the introns of each version in ``annotations``, which maps it to its GFF3 path.
 
-    Versions that are stored already are skipped unless named in ``redo``. Returns the stored
-    introns of all versions.
+    Versions that are stored already are skipped unless named in ``redo``; one that has a full
+    annotation run then gets a full one again. A version without records is left out, or is an error
+    if it would replace one. Returns the stored introns of all versions.
     """
     store = ReleaseStore(spark, output)
-    finished = set(store.versions(ANNOTATION)) - set(redo)
+    stored = set(store.versions(ANNOTATION))
 
     def annotate(version: str) -> None:
-        exons = release_exons(spark, annotations[version], version)
-        store.save_introns(version, derive_introns(exons))
+        try:
+            if store.has_full_run(version, ANNOTATION):
+                annotate_release(spark, annotations[version], version, output)
+            else:
+                lines = read_annotation(spark, annotations[version], version)
+                store.save_introns(version, derive_introns(exons_of_lines(lines, version)))
+        except EmptyAnnotationError as error:
+            if version in stored:
+                raise
+            log.warning("%s; left out", error)
 
+    due = [version for version in annotations if version not in stored or version in redo]
     with scratch_scope(spark):
-        concurrently(spark, *(partial(annotate, v) for v in annotations if v not in finished))
+        concurrently(spark, *(partial(annotate, version) for version in due))
     return store.across_versions(ANNOTATION, "introns")
 
 
 def score_all_releases(
     spark: SparkSession,
     annotations: Mapping[str, str],
-    junction_peaks: DataFrame,
+    observations: DataFrame,
     output: str,
     redo: Collection[str] = (),
 ) -> DataFrame:
     """Store each version's introns and transcript scores; return the scores of all versions.
 
-    A version is scored unless it has scores for its current introns, so a restart finishes what
-    a stop left undone. The peaks are computed once for all versions.
+    Every stored version is scored, unless its scores come from its current introns and these very
+    peaks. So a restart finishes what a stop left undone, and another cohort is scored anew. A full
+    scoring run is replaced by a full one. The peaks are computed once for all versions.
     """
     store = ReleaseStore(spark, output)
-    store_all_introns(spark, annotations, output, redo)
-    scored = store.versions(SCORES)
-    pending = [v for v in annotations if v not in scored or _is_stale(store, v)]
-    if pending:
-        with scratch_scope(spark):
-            peaks = materialize(junction_peaks)
-            concurrently(spark, *(partial(_score, store, version, peaks) for version in pending))
-    return store.across_versions(SCORES, "transcript_scores")
 
+    def reduce_cohort() -> tuple[DataFrame, DataFrame, str]:
+        by_tissue, cohort = materialize_fingerprinted(tissue_peaks(observations))
+        return by_tissue, materialize(junction_peaks(by_tissue)), cohort
 
-def _is_stale(store: ReleaseStore, version: str) -> bool:
-    scored_against = store.current(version, SCORES).report()["annotation_run"]
-    return scored_against != store.current(version, ANNOTATION).name
+    with scratch_scope(spark):
+        _, reduced = concurrently(
+            spark, partial(store_all_introns, spark, annotations, output, redo), reduce_cohort
+        )
+        versions = store.versions(ANNOTATION)
+        concurrently(spark, *(partial(_score, store, version, *reduced) for version in versions))
+    scores = store.across_versions(SCORES, "transcript_scores")
+    return scores.where(scores[VERSION].isin(versions))
 
 
-def _score(store: ReleaseStore, version: str, peaks: DataFrame) -> None:
+def _score(
+    store: ReleaseStore, version: str, by_tissue: DataFrame, peaks: DataFrame, cohort: str
+) -> None:
     annotation = store.current(version, ANNOTATION)
-    junction_scores = score_junctions(annotation.table("introns"), peaks)
-    scores = score_transcripts(junction_scores, keep_junction=True)
+    inputs = {"annotation_run": annotation.name, "cohort": cohort}
+    if version in store.versions(SCORES):
+        if inputs.items() <= store.current(version, SCORES).report().items():
+            return
+    introns, in_full = annotation.table("introns"), store.has_full_run(version, SCORES)
     with store.new_run(version, SCORES) as run:
-        saved = run.save("transcript_scores", scores)
-        run.save_report({"annotation_run": annotation.name, "transcripts": saved["n_rows"]})
+        if in_full:
+            counts = store_scores(run, introns, by_tissue)
+        else:
+            scores = score_transcripts(score_junctions(introns, peaks), keep_junction=True)
+            counts = {"transcripts": run.save("transcript_scores", scores)["n_rows"]}
+        run.save_report(inputs | counts)

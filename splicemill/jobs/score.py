@@ -5,33 +5,37 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from splicemill.errors import MalformedLinesError, UnlistedSamplesError
 from splicemill.operators import peaks, scoring
 from splicemill.operators.samples import observations, sample_tissues, with_tissue
 from splicemill.plans.concurrency import concurrently
-from splicemill.plans.sizing import distinct_names
 from splicemill.schemas import JUNCTION_PEAKS, TRANSCRIPT, TRANSCRIPT_SCORES, column_names
+from splicemill.sources.introns import read_intron_file
 from splicemill.sources.labelled import parse_labelled_lines, read_labelled_lines, rejected_lines
 from splicemill.sources.sheet import read_sample_sheet
 from splicemill.sources.star import delivered_samples, naming_invalid_lines, read_star_junctions
 from splicemill.sources.text import is_landing_table
 from splicemill.storage import exports, parquet
-from splicemill.storage.releases import ANNOTATION, SCORES, ReleaseStore, Run
+from splicemill.storage.releases import ANNOTATION, LEGACY_SCORES, SCORES, ReleaseStore, Run
 from splicemill.storage.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
+# Messages and reports name this many unlisted samples; a stored table has them all.
+NAMES_SHOWN = 20
+
 
 @dataclass(frozen=True)
 class Cohort:
-    """A cohort's rows and observations, and which of its samples the sheet does not list."""
+    """A cohort's rows and observations, the samples that the sheet does not list, and counts."""
 
     rows: DataFrame
     observations: DataFrame
-    n_samples: int
-    unlisted: list[str]
+    unlisted: DataFrame
+    report: dict[str, Any]
 
 
 def read_cohort(spark: SparkSession, samples: str, sheet: str, strict: bool = True) -> Cohort:
@@ -42,14 +46,17 @@ def read_cohort(spark: SparkSession, samples: str, sheet: str, strict: bool = Tr
     """
     rows = read_star_junctions(spark, samples, strict)
     tissues = sample_tissues(read_sample_sheet(spark, sheet))
-    census, n_samples = parquet.materialize_counted(
-        with_tissue(delivered_samples(spark, samples), tissues)
+    census, counts = parquet.materialize_measured(
+        with_tissue(delivered_samples(spark, samples), tissues),
+        samples="count(*)",
+        unlisted="count_if(tissue IS NULL)",
     )
-    unlisted = distinct_names(census.where("tissue IS NULL"), "sample_id")
-    if unlisted:
-        message = f"Samples missing from {sheet}: {', '.join(unlisted)}"
+    unlisted, shown = census.where("tissue IS NULL").select("sample_id"), []
+    if counts["unlisted"]:
+        shown = [name for (name,) in unlisted.orderBy("sample_id").take(NAMES_SHOWN)]
+        message = f"{counts['unlisted']} samples are missing from {sheet}, first {', '.join(shown)}"
         _stop_or_warn(UnlistedSamplesError(message), strict)
-    return Cohort(rows, observations(rows, tissues), n_samples, unlisted)
+    return Cohort(rows, observations(rows, tissues), unlisted, counts | {"unlisted_samples": shown})
 
 
 def score_cohort(
@@ -60,23 +67,32 @@ def score_cohort(
     output: str,
     strict: bool = True,
     single_file: bool = False,
+    intron_file: str | None = None,
+    key_on_seqname: bool = True,
 ) -> Run:
     """Score the introns stored under ``output`` for ``version`` against a cohort of samples.
 
     The run holds ``tissue_peaks``, ``junction_peaks``, ``junction_scores`` and
     ``transcript_scores``, each as a table and a TSV export, and a report of counts and mean peaks.
-    Unless ``strict``, the report names the unlisted samples and bad lines go to ``rejected``.
+    Unless ``strict``, it also has the ``unlisted_samples``, and bad lines go to ``rejected``.
+
+    An ``intron_file`` takes the place of the stored introns. Without ``key_on_seqname``, peaks are
+    keyed by coordinates alone, as in older runs; such scores are stored apart from the others.
     """
     store = ReleaseStore(spark, output)
-    annotation = store.current(version, ANNOTATION)
     with scratch_scope(spark), naming_invalid_lines():
+        introns, report = _introns(store, version, intron_file)
         cohort = read_cohort(spark, samples, sheet, strict)
-        report = {"samples": cohort.n_samples, "unlisted_samples": cohort.unlisted}
-        with store.new_run(version, SCORES, single_file) as run:
+        with store.new_run(version, _stage(key_on_seqname), single_file) as run:
             if not strict and not is_landing_table(samples):
                 rejected = cohort.rows.where("problem IS NOT NULL")
                 report |= _set_aside(run, rejected.select("file_path", "line_text", "problem"))
-            run.save_report(report | _store_scores(run, annotation, cohort.observations))
+            counts, _ = concurrently(
+                spark,
+                partial(store_scores, run, introns, cohort.observations, key_on_seqname),
+                partial(run.save, "unlisted_samples", cohort.unlisted),
+            )
+            run.save_report(report | cohort.report | counts)
     return run
 
 
@@ -87,18 +103,21 @@ def score_labelled_file(
     output: str,
     strict: bool = True,
     single_file: bool = False,
+    intron_file: str | None = None,
+    key_on_seqname: bool = True,
 ) -> Run:
     """Like ``score_cohort``, from one six-column file whose lines already name their tissue.
 
     Every valid line counts: there is no annotated flag, and tissues are taken as written.
     """
     store = ReleaseStore(spark, output)
-    annotation = store.current(version, ANNOTATION)
     with scratch_scope(spark):
+        introns, report = _introns(store, version, intron_file)
         lines = parse_labelled_lines(read_labelled_lines(spark, path))
-        with store.new_run(version, SCORES, single_file) as run:
-            report = _set_aside(run, rejected_lines(lines), strict)
-            run.save_report(report | _store_scores(run, annotation, lines.where("problem IS NULL")))
+        with store.new_run(version, _stage(key_on_seqname), single_file) as run:
+            report |= _set_aside(run, rejected_lines(lines), strict)
+            valid = lines.where("problem IS NULL")
+            run.save_report(report | store_scores(run, introns, valid, key_on_seqname))
     return run
 
 
@@ -112,24 +131,39 @@ def build_labelled_file(
 ) -> list[str]:
     """Write a cohort's annotated junctions in the form that ``score_labelled_file`` reads.
 
-    ``output`` must be a new folder. Returns the samples left out because the sheet lacks them.
+    ``output`` must be a new folder. The form cannot hold a name with a tab or line break, so that
+    is an error too, or unless ``strict`` a warning. Returns the first of the samples left out
+    because the sheet lacks them; ``<output>/_unlisted_samples`` then has them all.
     """
     with scratch_scope(spark), naming_invalid_lines():
         cohort = read_cohort(spark, samples, sheet, strict)
-        rows = cohort.observations.fillna(0, ["nstrand"])
-        exports.write_labelled_junctions(rows, output, single_file)
-    return cohort.unlisted
-
-
-def _store_scores(run: Run, annotation: Run, observed: DataFrame) -> dict[str, Any]:
-    """Build each table from the stored one before it, then export all four together."""
-    by_tissue = run.save("tissue_peaks", peaks.tissue_peaks(observed), mean=peaks.MEAN_PEAK)
-    by_junction = run.save(
-        "junction_peaks", peaks.junction_peaks(run.table("tissue_peaks")), mean=peaks.MEAN_PEAK
+        rows, refused = cohort.observations.fillna(0, ["nstrand"]), Observation()
+        name = f"IF({exports.UNWRITABLE_NAME}, to_json(struct(seqname, tissue)), NULL)"
+        rows = rows.observe(refused, F.expr(f"count({name}) AS n"), F.expr(f"min({name}) AS first"))
+        written = rows if strict else rows.where(f"NOT {exports.UNWRITABLE_NAME}")
+        exports.write_labelled_junctions(written, output, single_file)
+        if cohort.report["unlisted"]:
+            cohort.unlisted.write.parquet(f"{output}/_unlisted_samples")
+    if refused.get["n"]:
+        log.warning("%(n)d rows have a tab or line break in a name, first %(first)s", refused.get)
+    return cohort.report["unlisted_samples"]
+
+
+def store_scores(
+    run: Run, introns: DataFrame, observed: DataFrame, key_on_seqname: bool = True
+) -> dict[str, Any]:
+    """Build each table from the stored one before it, export all four, and return their counts."""
+
+    def keyed(rows: DataFrame, *further_keys: str) -> DataFrame:
+        return rows if key_on_seqname else peaks.best_across_sequences(rows, *further_keys)
+
+    by_tissue = run.save(
+        "tissue_peaks", keyed(peaks.tissue_peaks(observed), "tissue"), mean=peaks.MEAN_PEAK
     )
+    best = keyed(peaks.junction_peaks(run.table("tissue_peaks")))
+    by_junction = run.save("junction_peaks", best, mean=peaks.MEAN_PEAK)
     junctions = run.save(
-        "junction_scores",
-        scoring.score_junctions(annotation.table("introns"), run.table("junction_peaks")),
+        "junction_scores", scoring.score_junctions(introns, run.table("junction_peaks"))
     )
     transcripts = run.save(
         "transcript_scores",
@@ -150,7 +184,7 @@ def _store_scores(run: Run, annotation: Run, observed: DataFrame) -> dict[str, A
         ),
     )
     return {
-        "annotation_run": annotation.name,
+        "key_on_seqname": key_on_seqname,
         "tissue_peaks": by_tissue["n_rows"],
         "junction_peaks": by_junction["n_rows"],
         "mean_tissue_peak": by_tissue["mean"],
@@ -160,6 +194,20 @@ def _store_scores(run: Run, annotation: Run, observed: DataFrame) -> dict[str, A
     }
 
 
+def _stage(key_on_seqname: bool) -> str:
+    return SCORES if key_on_seqname else LEGACY_SCORES
+
+
+def _introns(
+    store: ReleaseStore, version: str, intron_file: str | None
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Give the introns to score, and the start of a report that says where they come from."""
+    if intron_file:
+        return read_intron_file(store.spark, intron_file), {"intron_file": intron_file}
+    annotation = store.current(version, ANNOTATION)
+    return annotation.table("introns"), {"annotation_run": annotation.name}
+
+
 def _set_aside(run: Run, rejected: DataFrame, strict: bool = False) -> dict[str, int]:
     rejected, n_lines = parquet.materialize_counted(rejected)
     if n_lines:

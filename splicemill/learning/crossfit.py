@@ -8,10 +8,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splicemill.errors import NotConvergedError
 from splicemill.plans.concurrency import concurrently
 from splicemill.storage.parquet import materialize_measured
 
-MAX_ITERATIONS = 30
 # Weights are cut to this many digits, which hides the order in which tasks were summed.
 WEIGHT_DIGITS = 6
 
@@ -22,12 +22,13 @@ def fold_of(columns: list[str], folds: int) -> str:
 
 
 def with_out_of_fold_probability(
-    rows: DataFrame, features: dict[str, str], folds: int, penalty: float
+    rows: DataFrame, features: dict[str, str], folds: int, penalty: float, max_iterations: int = 300
 ) -> DataFrame:
     """Add the ``probability`` that ``label`` is 1, from a model fitted on the other folds.
 
     ``rows`` needs a ``fold`` and a ``label``, which is null on rows that are only to be scored.
-    ``features`` names numeric SQL expressions; a null counts as 0.
+    ``features`` names numeric SQL expressions; a null counts as 0. A model that has not
+    converged within ``max_iterations`` is an error.
     """
     names = [f"feature_{name}" for name in features]
     values = [f"ifnull(double({sql}), 0) AS {name}" for name, sql in zip(names, features.values())]
@@ -42,7 +43,7 @@ def with_out_of_fold_probability(
         )
         if not (negative and positive):
             return f"{math.log((positive + 1) / (negative + 1)):e}"
-        return _fit(labelled.where(f"fold <> {fold}"), names, penalty)
+        return _fit(labelled.where(f"fold <> {fold}"), names, penalty, max_iterations)
 
     models = concurrently(rows.sparkSession, *(partial(log_odds, fold) for fold in range(folds)))
     by_fold = " ".join(f"WHEN {fold} THEN {model}" for fold, model in enumerate(models))
@@ -61,11 +62,13 @@ def _shifted_to_zero(rows: DataFrame, names: list[str]) -> DataFrame:
     return stored.withColumns({name: F.col(name) - found[name] for name in names})
 
 
-def _fit(training: DataFrame, names: list[str], penalty: float) -> str:
+def _fit(training: DataFrame, names: list[str], penalty: float, max_iterations: int) -> str:
     """Fit one model and return its log odds as a SQL expression."""
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(training)
-    model = LogisticRegression(regParam=penalty, maxIter=MAX_ITERATIONS, tol=1e-4).fit(
+    model = LogisticRegression(regParam=penalty, maxIter=max_iterations, tol=1e-4).fit(
         vectors.select("features", "label")
     )
+    if model.summary.totalIterations >= max_iterations:
+        raise NotConvergedError(f"The regression did not converge in {max_iterations} iterations")
     terms = zip([model.intercept, *model.coefficients.toArray()], ["1", *names])
     return " + ".join(f"{weight:.{WEIGHT_DIGITS - 1}e} * {name}" for weight, name in terms)

@@ -8,20 +8,24 @@ deviation that hidden factors, such as batches, explain across the whole genome.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splicemill.functions.numeric import student_p_value
+from splicemill.functions.student import with_p_values
 from splicemill.operators.differential import with_q_values
 from splicemill.operators.samples import JUNCTION_LABEL, positive_counts, with_tissue
-from splicemill.plans.matrices import leading_axes, sample_products
+from splicemill.plans.axes import leading_axes
+from splicemill.plans.salting import join_lookup
 from splicemill.schemas import JUNCTION
-from splicemill.storage.parquet import materialize, materialize_measured
+from splicemill.storage.parquet import materialize
 
 MIN_SAMPLES = 10
 MIN_SITE_READS = 10
 MIN_TISSUE_SAMPLES = 3
-MAX_HIDDEN_FACTORS = 5
-SAMPLES_PER_FACTOR = 20
+HIDDEN_FACTORS = 5
+# Only the space that the factors span matters, so each need not be told from its neighbours.
+FACTOR_TOLERANCE = 0.5
 # Deviations are clipped to this when factors are learned, so that outliers do not become factors.
 FACTOR_CLIP = 0.3
+# A sample that all but forms a factor alone cannot be predicted from the others.
+MAX_LEVERAGE = 0.75
 
 FALSE_DISCOVERY_RATE = 0.05
 MIN_USAGE_SHIFT = 0.1
@@ -34,12 +38,17 @@ _BY_JUNCTION = f"OVER (PARTITION BY {', '.join(JUNCTION)})"
 _BY_JUNCTION_AND_TISSUE = f"OVER (PARTITION BY {', '.join(JUNCTION)}, tissue)"
 
 
-def usage_tests(junctions: DataFrame, tissues: DataFrame) -> DataFrame:
+def usage_tests(
+    junctions: DataFrame, tissues: DataFrame, hidden_factors: int = HIDDEN_FACTORS
+) -> DataFrame:
     """Test each sample's usage of each junction whose splice sites enough samples cover.
 
     ``is_outlier`` asks for significance within the sample and for a sizeable shift in usage.
+    ``hidden_factors`` are corrected for in a cohort of any size; 0 turns that off.
     """
-    deviations = _without_hidden_factors(_tissue_deviations(junction_usage(junctions), tissues))
+    deviations = _tissue_deviations(junction_usage(junctions), tissues)
+    if hidden_factors:
+        deviations = _without_hidden_factors(deviations, hidden_factors)
     spread = f"{_MAD_TO_SD} * median(abs(deviation)) {_BY_JUNCTION}"
     scored = deviations.selectExpr(
         "*", f"deviation / sqrt(pow({spread}, 2) + 1 / (4 * site_reads + 2)) AS z_score"
@@ -52,9 +61,10 @@ def usage_tests(junctions: DataFrame, tissues: DataFrame) -> DataFrame:
         "unique_reads / site_reads AS usage",
         "pow(sin(least(greatest(angle - deviation, 0), pi() / 2)), 2) AS expected_usage",
         "z_score",
-        f"{student_p_value('z_score', '(n_covered - 1)')} AS p_value",
+        "n_covered",
     )
-    return with_q_values(scored, "sample_id").selectExpr(
+    tested = with_p_values(scored, "z_score", "n_covered - 1").drop("n_covered")
+    return with_q_values(tested, "sample_id").selectExpr(
         "*",
         f"q_value <= {FALSE_DISCOVERY_RATE} AND abs(usage - expected_usage) >= {MIN_USAGE_SHIFT} "
         "AS is_outlier",
@@ -138,20 +148,13 @@ def _tissue_deviations(usage: DataFrame, tissues: DataFrame) -> DataFrame:
     )
 
 
-def _without_hidden_factors(deviations: DataFrame) -> DataFrame:
+def _without_hidden_factors(deviations: DataFrame, count: int) -> DataFrame:
     """Subtract what the leading axes of all deviations predict from the other samples' values."""
-    deviations, found = materialize_measured(
-        deviations.selectExpr(
-            "*", f"least(greatest(deviation, -{FACTOR_CLIP}), {FACTOR_CLIP}) AS clipped"
-        ),
-        samples="ifnull(max(n_covered), 0)",
-    )
-    factors = range(1, min(MAX_HIDDEN_FACTORS, found["samples"] // SAMPLES_PER_FACTOR) + 1)
-    if not factors:
-        return deviations
-    cells = deviations.selectExpr("sample_id", f"{JUNCTION_LABEL} AS feature", "clipped AS product")
-    loadings = (
-        leading_axes(sample_products(cells, ["product"]), len(factors))
+    clipped = f"least(greatest(deviation, -{FACTOR_CLIP}), {FACTOR_CLIP}) AS clipped"
+    deviations, factors = materialize(deviations.selectExpr("*", clipped)), range(1, count + 1)
+    cells = deviations.selectExpr("sample_id", f"{JUNCTION_LABEL} AS feature", "clipped AS value")
+    loadings = materialize(
+        leading_axes(cells, count, tolerance=FACTOR_TOLERANCE)
         .groupBy("sample_id")
         .agg(*(F.expr(f"sum(IF(component = {k}, loading, 0)) AS loading_{k}") for k in factors))
     )
@@ -159,6 +162,9 @@ def _without_hidden_factors(deviations: DataFrame) -> DataFrame:
         f"loading_{k} * (sum(loading_{k} * clipped) {_BY_JUNCTION} - loading_{k} * clipped)"
         for k in factors
     )
-    return deviations.join(loadings, "sample_id", "left").withColumn(
-        "deviation", F.expr(f"deviation - ifnull({explained}, 0)")
+    # Without a sample's own part, the others' weights fall short by its leverage.
+    leverage = " + ".join(f"pow(loading_{k}, 2)" for k in factors)
+    predicted = f"({explained}) / (1 - least({leverage}, {MAX_LEVERAGE}))"
+    return join_lookup(deviations, loadings, ["sample_id"], JUNCTION, "left").withColumn(
+        "deviation", F.expr(f"deviation - ifnull({predicted}, 0)")
     )

@@ -8,29 +8,31 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splicemill.errors import NotConvergedError
 from splicemill.operators.expression import tissue_peak_matrix
-from splicemill.plans.sizing import distinct_names, lookup_table
+from splicemill.plans.sizing import lookup_table
 from splicemill.schemas import JUNCTION
-from splicemill.storage.parquet import materialize, materialize_counted
+from splicemill.storage.parquet import materialize_counted
 
 CLUSTERS = 12
 MIN_TOTAL_READS = 20
-MAX_ITERATIONS = 40
 # Iteration stops once no centre moves further than this; a profile's entries sum to 1.
 SETTLED_DISTANCE = 0.002
 PROFILES_PER_TASK = 200_000
 MIN_TASKS = 8
 
 
-def cluster_tissue_profiles(peaks_by_tissue: DataFrame, seed: int = 1) -> DataFrame:
+def cluster_tissue_profiles(
+    peaks_by_tissue: DataFrame, seed: int = 1, max_iterations: int = 300
+) -> DataFrame:
     """Run k-means on the share of each well-read junction's peaks that falls in each tissue.
 
     ``squared_distance`` is measured to the mean of the junctions that end up in the cluster.
+    Centres that have not settled within ``max_iterations`` are an error.
     """
-    peaks_by_tissue = materialize(peaks_by_tissue)
+    matrix, _ = tissue_peak_matrix(peaks_by_tissue)
     profiles, n_profiles = materialize_counted(
-        tissue_peak_matrix(peaks_by_tissue, distinct_names(peaks_by_tissue, "tissue"))
-        .selectExpr("*", "aggregate(peaks, 0L, (total, reads) -> total + reads) AS total_reads")
+        matrix.selectExpr("*", "aggregate(peaks, 0L, (sum, reads) -> sum + reads) AS total_reads")
         .where(f"total_reads >= {MIN_TOTAL_READS}")
         .selectExpr(
             *JUNCTION, "total_reads", "transform(peaks, reads -> reads / total_reads) AS profile"
@@ -49,11 +51,14 @@ def cluster_tissue_profiles(peaks_by_tissue: DataFrame, seed: int = 1) -> DataFr
     kmeans = KMeans(
         k=CLUSTERS,
         seed=seed,
-        maxIter=MAX_ITERATIONS,
+        maxIter=max_iterations,
         tol=SETTLED_DISTANCE,
         predictionCol="cluster_no",
     )
-    clustered = kmeans.fit(points).transform(points)
+    model = kmeans.fit(points)
+    if model.summary.numIter >= max_iterations:
+        raise NotConvergedError(f"The clusters did not settle in {max_iterations} iterations")
+    clustered = model.transform(points)
     centres = clustered.groupBy("cluster_no").agg(
         vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     )

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from splicemill.functions.text import bare_seqname
 from splicemill.operators.expression import count_matrix
 from splicemill.operators.samples import matrix_cells, with_tissue
-from splicemill.plans.matrices import centred_products, leading_axes
+from splicemill.plans.axes import leading_axes
+from splicemill.plans.matrices import centred_products
 from splicemill.plans.windows import top_per_group
 from splicemill.storage.parquet import materialize
 
@@ -23,7 +24,7 @@ def principal_components(junctions: DataFrame, tissues: DataFrame) -> DataFrame:
     """Project the samples on the main axes of log2(1 + reads per million) at common junctions."""
     common = count_matrix(junctions, tissues).where(f"n_samples >= {MIN_SAMPLES_FOR_AXES}")
     cells = matrix_cells(common, "log2(1 + per_million)", junctions.where("unique_reads >= 1"))
-    axes = leading_axes(centred_products(cells), COMPONENTS)
+    axes = leading_axes(materialize(cells), COMPONENTS, centred=True)
     return with_tissue(axes, tissues).selectExpr(
         "sample_id", "component", "tissue", "loading * sqrt(variance) AS score", "variance_share"
     )

@@ -182,3 +182,19 @@ def _with_rare_flag(members: DataFrame) -> DataFrame:
     )
     dispensable = f"chain.size * {100 - SIMILAR_PERCENT} div 100"
     return ranked.selectExpr("dialect", "chain", *JUNCTION, f"rarer <= {dispensable} AS is_rare")
+
+
+def reconcile_scores(legacy: DataFrame, current: DataFrame) -> DataFrame:
+    """Put each transcript's current reads and ratios beside its legacy scores.
+
+    ``differs`` tells whether any score column has another value.
+    """
+    whole_row = f"struct({', '.join(legacy.columns)})"
+    others = current.selectExpr(*TRANSCRIPT, f"{whole_row} AS other")
+    return legacy.join(others, TRANSCRIPT).selectExpr(
+        *legacy.columns,
+        "other.unique_reads AS current_reads",
+        "other.rna2sj AS current_rna2sj",
+        "other.rna2sj_cds AS current_rna2sj_cds",
+        f"{whole_row} <> other AS differs",
+    )

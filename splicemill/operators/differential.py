@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splicemill.functions.numeric import student_p_value
+from splicemill.functions.lists import with_absent_places
+from splicemill.functions.student import with_p_values
 from splicemill.operators.samples import listed_rows, positive_counts, with_per_million
-from splicemill.plans.projection import with_computed_once
-from splicemill.plans.sizing import fetch_few
-from splicemill.plans.windows import with_running
+from splicemill.plans.sizing import lookup_table, number_values
 from splicemill.schemas import JUNCTION
 from splicemill.storage.parquet import materialize
 
 MIN_SAMPLES_WITH_READS = 10
 MIN_GROUP_SAMPLES = 3
 
-# Cuts p-values into steps of 0.1%, and ever wider ones towards 0, where few of them lie.
-_P_VALUE_BLOCK = "floor(-1000 * log1p(-ln(greatest(p_value, 1e-300))))"
+# Cuts p-values into steps of 1%, and ever wider ones towards 0, where few of them lie. Those that
+# are 1 or null need no ranking, so they are merely spread over blocks behind all others.
+_P_VALUE_BLOCK = (
+    "IF(p_value < 1, floor(-100 * log1p(-ln(greatest(p_value, 1e-300)))), pmod(xxhash64(*), 100))"
+)
+_BY_JUNCTION = f"OVER (PARTITION BY {', '.join(JUNCTION)})"
 
 
 def differential_junctions(junctions: DataFrame, tissues: DataFrame) -> DataFrame:
@@ -25,30 +28,21 @@ def differential_junctions(junctions: DataFrame, tissues: DataFrame) -> DataFram
     scatter follow from its size. The statistics are null if both groups are constant.
     """
     counts = listed_rows(with_per_million(positive_counts(junctions)), tissues)
-    groups = _inside_and_outside(_tissue_moments(counts))
-    variances = groups.selectExpr(
-        *JUNCTION,
-        "inside.tissue",
-        "inside.mean AS mean_inside",
-        "mean_outside",
-        "inside.size - 1 AS free_inside",
-        "size_outside - 1 AS free_outside",
-        "inside.scatter / (inside.size - 1) / inside.size AS noise_inside",
-        "scatter_outside / (size_outside - 1) / size_outside AS noise_outside",
+    variances = (
+        _with_other_tissues(_tissue_moments(counts))
+        .where(f"least(size, size_outside) >= {MIN_GROUP_SAMPLES}")
+        .selectExpr(
+            "*",
+            "scatter / (size - 1) / size AS noise_inside",
+            "scatter_outside / (size_outside - 1) / size_outside AS noise_outside",
+            "try_divide(mean - mean_outside, sqrt(noise_inside + noise_outside)) AS t_value",
+        )
     )
-    tests = variances.selectExpr(
-        "*",
-        "try_divide(mean_inside - mean_outside, sqrt(noise_inside + noise_outside)) AS t_value",
-        """try_divide(pow(noise_inside + noise_outside, 2),
-                      pow(noise_inside, 2) / free_inside + pow(noise_outside, 2) / free_outside)
-           AS degrees""",
-    ).selectExpr(
-        *JUNCTION,
-        "tissue",
-        "mean_inside",
-        "mean_outside",
-        "t_value",
-        f"{student_p_value('t_value', 'degrees')} AS p_value",
+    degrees = """try_divide(
+        pow(noise_inside + noise_outside, 2),
+        pow(noise_inside, 2) / (size - 1) + pow(noise_outside, 2) / (size_outside - 1))"""
+    tests = with_p_values(variances, "t_value", degrees).selectExpr(
+        *JUNCTION, "tissue", "mean AS mean_inside", "mean_outside", "t_value", "p_value"
     )
     return with_q_values(tests, "tissue")
 
@@ -56,65 +50,91 @@ def differential_junctions(junctions: DataFrame, tissues: DataFrame) -> DataFram
 def with_q_values(tests: DataFrame, family: str) -> DataFrame:
     """Add the Benjamini-Hochberg ``q_value`` of each non-null ``p_value`` within its family.
 
-    Both passes run over distinct p-values in blocks, so no task sorts a whole family.
+    The tests are stored once and sorted block by block, so no task holds a whole family. What a
+    block needs of the others, their sizes and their least adjusted values, is a row per block.
     """
-    tests = materialize(tests)
-    along = {"keys": [family], "order": ["p_value"], "block": _P_VALUE_BLOCK, "large_groups": True}
-    ranked = with_running(
-        tests.where("p_value IS NOT NULL").groupBy(family, "p_value").count(),
-        **along,
-        before={"smaller": "sum(count)"},
-        overall={"n_tests": "sum(count)"},
-    ).selectExpr(family, "p_value", "p_value * n_tests / (smaller + count) AS adjusted")
-    q_values = with_running(ranked, **along, after={"later": "min(adjusted)"}).selectExpr(
-        family, "p_value", "least(adjusted, later, 1) AS q_value"
+    block = [family, "block"]
+    blocked = materialize(tests).selectExpr("*", f"{_P_VALUE_BLOCK} AS block")
+    sizes = (
+        blocked.groupBy(*block)
+        .agg(F.expr("count(p_value) AS size"))
+        .selectExpr(
+            *block,
+            f"sum(size) OVER (PARTITION BY {family} ORDER BY block) AS last_rank",
+            f"sum(size) OVER (PARTITION BY {family}) AS n_tests",
+        )
+    )
+    downward = f"OVER (PARTITION BY {family}, block ORDER BY p_value DESC)"
+    rank = f"last_rank + 1 - rank() {downward}"
+    adjusted = blocked.join(lookup_table(sizes), block).selectExpr(
+        "*", f"IF(p_value < 1, p_value * n_tests / ({rank}), p_value) AS adjusted"
+    )
+    later_blocks = "ORDER BY block DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    minima = (
+        adjusted.groupBy(*block)
+        .agg(F.expr("min(adjusted) AS own"))
+        .selectExpr(*block, f"min(own) OVER (PARTITION BY {family} {later_blocks}) AS later")
+    )
+    return adjusted.join(lookup_table(minima), block).selectExpr(
+        *tests.columns,
+        f"IF(p_value < 1, least(min(adjusted) {downward}, later, 1), p_value) AS q_value",
     )
-    return tests.join(q_values, [family, "p_value"], "left").selectExpr(*tests.columns, "q_value")
 
 
 def _tissue_moments(counts: DataFrame) -> DataFrame:
-    """Give each common junction a list with every tissue's size, mean and scatter."""
-    sizes = fetch_few(counts.groupBy("tissue").agg(F.count_distinct("sample_id")), "tissue")
-    cohort = F.array(*(F.struct(F.lit(tissue), F.lit(size)) for tissue, size in sizes))
-    summary = "count(*) AS n, avg(level) AS mean, var_pop(level) AS variance, max(level) AS top"
-    seen = (
-        counts.selectExpr(*JUNCTION, "tissue", "log2(1 + per_million) AS level")
-        .groupBy(*JUNCTION, "tissue")
-        .agg(F.expr(f"struct({summary}) AS seen"))
+    """Give every tissue's ``size``, ``mean`` and ``scatter`` at each common junction."""
+    sizes, n_tissues = number_values(counts, "tissue", size="count(DISTINCT sample_id)")
+    sizes = lookup_table(sizes)
+    # Equal values are their own mean, which summing and dividing them might miss by a last digit.
+    summary = """struct(place, count(*) AS n, var_pop(level) AS variance,
+                        IF(var_pop(level) = 0, max(level), avg(level)) AS level)"""
+    dense = with_absent_places("seen", n_tissues, n="0L", variance="0D", level="0D")
+    return (
+        counts.join(sizes, "tissue")
+        .selectExpr(*JUNCTION, "place", "log2(1 + per_million) AS level")
+        .groupBy(*JUNCTION, "place")
+        .agg(F.expr(f"{summary} AS seen"))
         .groupBy(*JUNCTION)
-        .agg(
-            F.expr("sum(seen.n) AS n_seen"),
-            F.expr("map_from_entries(collect_list(struct(tissue, seen))) AS seen"),
-        )
+        .agg(F.expr("sum(seen.n) AS n_seen"), F.expr("collect_list(seen) AS seen"))
         .where(f"n_seen >= {MIN_SAMPLES_WITH_READS}")
-        .withColumn("cohort", cohort.cast("array<struct<tissue string, size bigint>>"))
-    )
-    # Equal values are their own mean, which summing and dividing them might miss by a last digit.
-    with_zeros = """struct(
-        t.tissue AS tissue,
-        t.size AS size,
-        ifnull(IF(s.variance = 0, s.top, s.mean) * (s.n / t.size), 0) AS mean,
-        ifnull(s.n * (s.variance + pow(s.mean, 2) * (t.size - s.n) / t.size), 0) AS scatter)"""
-    per_tissue = "transform(cohort, t -> seen[t.tissue])"
-    return seen.selectExpr(
-        *JUNCTION, f"zip_with(cohort, {per_tissue}, (t, s) -> {with_zeros}) AS moments"
+        .selectExpr(*JUNCTION, f"inline({dense})")
+        .join(sizes, "place")
+        .selectExpr(
+            *JUNCTION,
+            "tissue",
+            "size",
+            "level * (n / size) AS mean",
+            "n * (variance + pow(level, 2) * (size - n) / size) AS scatter",
+        )
     )
 
 
-def _inside_and_outside(moments: DataFrame) -> DataFrame:
-    """Pair each tissue's moments with the pooled moments of all other tissues."""
-    groups = with_computed_once(
-        moments.selectExpr("*", "explode_outer(moments) AS inside").where(
-            f"inside.size >= {MIN_GROUP_SAMPLES}"
-        ),
-        others="filter(moments, m -> m.tissue <> inside.tissue)",
+def _with_other_tissues(moments: DataFrame) -> DataFrame:
+    """Pool each junction's moments once, and take every tissue's own part out again.
+
+    Means count from their median. If the other tissues agree, they then add up to exactly 0.
+    """
+
+    def of_others(amount: str) -> str:
+        return f"(sum({amount}) {_BY_JUNCTION} - {amount})"
+
+    median = f"percentile_disc(0.5) WITHIN GROUP (ORDER BY mean) {_BY_JUNCTION}"
+    pooled = (
+        moments.selectExpr("*", f"{median} AS centre")
+        .selectExpr("*", "mean - centre AS gap")
+        .selectExpr(
+            "*",
+            f"{of_others('1')} AS n_others",
+            f"{of_others('size')} AS size_outside",
+            f"{of_others('scatter')} AS within",
+            f"{of_others('size * gap')} AS gaps",
+            f"{of_others('size * gap * gap')} AS squares",
+        )
     )
-    sized = with_computed_once(groups, size_outside="aggregate(others, 0L, (n, m) -> n + m.size)")
-    # Summing differences from one of the means keeps a constant group's scatter at exactly 0.
-    offset = "aggregate(others, 0D, (sum, m) -> sum + m.size * (m.mean - others[0].mean))"
-    scatter = "m.scatter + m.size * pow(m.mean - mean_outside, 2)"
-    return (
-        sized.where(f"size_outside >= {MIN_GROUP_SAMPLES}")
-        .selectExpr("*", f"others[0].mean + {offset} / size_outside AS mean_outside")
-        .selectExpr("*", f"aggregate(others, 0D, (sum, m) -> sum + {scatter}) AS scatter_outside")
+    between = "IF(n_others > 1, greatest(squares - gaps * gaps / size_outside, 0), 0)"
+    return pooled.selectExpr(
+        *moments.columns,
+        "size_outside",
+        "centre + try_divide(gaps, size_outside) AS mean_outside",
+        f"within + {between} AS scatter_outside",
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splicemill.functions.lists import with_absent_places
 from splicemill.functions.numeric import binomial_draw
 from splicemill.operators.samples import (
     positive_counts,
@@ -10,7 +11,8 @@ from splicemill.operators.samples import (
     with_per_million,
     with_tissue,
 )
-from splicemill.plans.sizing import lookup_table
+from splicemill.plans.salting import join_lookup
+from splicemill.plans.sizing import lookup_table, number_values
 from splicemill.plans.windows import top_per_group
 from splicemill.schemas import GENE, JUNCTION
 from splicemill.storage.parquet import materialize
@@ -32,19 +34,21 @@ def count_matrix(junctions: DataFrame, tissues: DataFrame) -> DataFrame:
     )
 
 
-def tissue_peak_matrix(peaks_by_tissue: DataFrame, tissues: list[str]) -> DataFrame:
-    """Lay each junction's peaks out as one list, in the order of ``tissues``, with 0 for none."""
-    names = F.lit(tissues).cast("array<string>")
-    profile = F.col("profile")
-    return (
-        peaks_by_tissue.groupBy(*JUNCTION)
+def tissue_peak_matrix(peaks_by_tissue: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lay each junction's peaks out as one list with 0 for none; also give each tissue's place."""
+    stored = materialize(peaks_by_tissue)
+    tissues, n_tissues = number_values(stored, "tissue")
+    dense = with_absent_places("seen", n_tissues, unique_reads="0L")
+    matrix = (
+        join_lookup(stored, tissues, ["tissue"], JUNCTION)
+        .groupBy(*JUNCTION)
         .agg(
-            F.expr("map_from_entries(collect_list(struct(tissue, unique_reads))) AS profile"),
+            F.expr("collect_list(struct(place, unique_reads)) AS seen"),
             F.expr("count_if(unique_reads >= 1) AS n_tissues"),
         )
-        .withColumn("peaks", F.transform(names, lambda name: F.coalesce(profile[name], F.lit(0))))
-        .selectExpr(*JUNCTION, "peaks", "n_tissues")
+        .selectExpr(*JUNCTION, f"{dense}.unique_reads AS peaks", "n_tissues")
     )
+    return matrix, tissues
 
 
 def gene_expression(introns: DataFrame, junctions: DataFrame) -> DataFrame:

@@ -37,6 +37,12 @@ def unfiltered_peaks(junctions: DataFrame) -> DataFrame:
     return junctions.groupBy(*JUNCTION).agg(F.expr("max(unique_reads) AS peak_reads"))
 
 
+def best_across_sequences(peaks: DataFrame, *further_keys: str) -> DataFrame:
+    """Let junctions with equal coordinates compete, as the legacy key without ``seqname`` did."""
+    order = "unique_reads DESC, tissue NULLS LAST, seqname"
+    return first_per_group(peaks, ["start_pos", "end_pos", *further_keys], order)
+
+
 def coordinate_only_peaks(peaks_by_tissue: DataFrame) -> DataFrame:
     """Give both peak tables as they come out if the key omits the sequence name.
 

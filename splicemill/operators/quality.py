@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from splicemill.operators.samples import listed_rows, matrix_cells, positive_counts
 from splicemill.plans.matrices import sample_products
+from splicemill.plans.salting import join_lookup
 from splicemill.plans.sizing import broadcast_if_small
 from splicemill.schemas import JUNCTION
 from splicemill.storage.parquet import materialize, materialize_counted
@@ -98,16 +99,7 @@ def sample_correlations(junctions: DataFrame) -> DataFrame:
     Pairs come in both orders, and each sample is also paired with itself. ``correlation`` is null
     if either sample has the same count everywhere; ``n_shared`` counts junctions that both read.
     """
-    panel, size = materialize_counted(junctions.where("annotated = 1").select(*JUNCTION).distinct())
-    counts = positive_counts(junctions).join(panel, JUNCTION)
-    cells = materialize(matrix_cells(counts, "log1p(unique_reads)", junctions)).selectExpr(
-        "*", "double(value > 0) AS seen"
-    )
-    is_flat = f"sum(seen) = 0 OR (sum(seen) = {size} AND min(nullif(value, 0)) = max(value))"
-    scatter = f"sum(value * value) - try_divide(pow(sum(value), 2), {size})"
-    moments = cells.groupBy("sample_id").agg(
-        F.expr("sum(value) AS total"), F.expr(f"IF({is_flat}, NULL, sqrt({scatter})) AS spread")
-    )
+    cells, moments, size = _log_counts(junctions)
     pairs = sample_products(cells, ["value", "seen"])
     for side in "ab":
         named = moments.toDF(f"sample_{side}", f"total_{side}", f"spread_{side}")
@@ -123,19 +115,33 @@ def sample_correlations(junctions: DataFrame) -> DataFrame:
     )
 
 
-def suspect_sample_labels(correlations: DataFrame, tissues: DataFrame) -> DataFrame:
-    """Flag listed samples that correlate better with another tissue than with their own."""
-    partners = tissues.selectExpr("sample_id AS sample_b", "tissue AS partner_tissue")
-    with_others = "IF(sample_id = sample_b, NULL, correlation)"
+def suspect_sample_labels(junctions: DataFrame, tissues: DataFrame) -> DataFrame:
+    """Flag listed samples that correlate better with another tissue than with their own.
+
+    A sample's ``sample_correlations`` with a tissue add up to its product with the sum of that
+    tissue's standardised samples, so no pairs of samples are formed.
+    """
+    cells, moments, size = _log_counts(junctions)
+    samples = materialize(listed_rows(moments, tissues))
+    scaled = join_lookup(cells, samples, ["sample_id"], ["feature"]).selectExpr(
+        "sample_id", "tissue", "feature", "value / spread AS value"
+    )
+    partner = F.expr("tissue AS partner_tissue")
+    sums = scaled.groupBy(partner, "feature").agg(F.expr("sum(value) AS summed"))
+    groups = samples.groupBy(partner).agg(
+        F.expr("sum(total / spread) AS totals"), F.expr("count(spread) AS members")
+    )
+    itself = "int(partner_tissue = tissue)"
+    correlations = f"product - try_divide(total / spread * totals, {size}) - {itself}"
+    # Rounding lets tissues that tie do so whatever the order of summing.
+    mean = f"round(({correlations}) / (members - {itself}), 12)"
     means = (
-        listed_rows(correlations.withColumnRenamed("sample_a", "sample_id"), tissues)
-        .join(partners, "sample_b")
-        .groupBy("sample_id", "tissue", "partner_tissue")
-        .agg(
-            F.expr(
-                f"IF(count({with_others}) >= {MIN_CORRELATIONS}, avg({with_others}), NULL) AS mean"
-            )
-        )
+        scaled.join(sums, "feature")
+        .groupBy("sample_id", "partner_tissue")
+        .agg(F.expr("sum(value * summed) AS product"))
+        .join(samples, "sample_id")
+        .join(groups, "partner_tissue")
+        .selectExpr("*", f"IF(members - {itself} >= {MIN_CORRELATIONS}, {mean}, NULL) AS mean")
     )
     return (
         means.groupBy("sample_id", "tissue")
@@ -188,3 +194,18 @@ def discovery_curve(junctions: DataFrame, introns: DataFrame) -> DataFrame:
             "sum(new_introns) OVER (ORDER BY sample_rank) AS total_introns",
         )
     )
+
+
+def _log_counts(junctions: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Give the cells over annotated junctions, each sample's moments, and the junctions' number."""
+    panel, size = materialize_counted(junctions.where("annotated = 1").select(*JUNCTION).distinct())
+    counts = positive_counts(junctions).join(panel, JUNCTION)
+    cells = materialize(matrix_cells(counts, "log1p(unique_reads)", junctions)).selectExpr(
+        "*", "double(value > 0) AS seen"
+    )
+    is_flat = f"sum(seen) = 0 OR (sum(seen) = {size} AND min(nullif(value, 0)) = max(value))"
+    scatter = f"sum(value * value) - try_divide(pow(sum(value), 2), {size})"
+    moments = cells.groupBy("sample_id").agg(
+        F.expr("sum(value) AS total"), F.expr(f"IF({is_flat}, NULL, sqrt({scatter})) AS spread")
+    )
+    return cells, moments, size

@@ -1,14 +1,14 @@
 """Other views of a transcript's read support: per tissue, per depth and per sample."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splicemill.functions.numeric import unit_random
+from splicemill.functions.lists import with_absent_places
 from splicemill.operators.samples import positive_counts, sample_counts, with_per_million
 from splicemill.operators.scoring import IS_CODING, eligible_introns
-from splicemill.plans.sizing import broadcast_if_small, distinct_names, lookup_table
+from splicemill.plans.salting import join_lookup
+from splicemill.plans.sizing import lookup_table, number_values
 from splicemill.plans.windows import position_block, top_per_group, with_group_totals
 from splicemill.schemas import GENE, JUNCTION, TRANSCRIPT
 from splicemill.storage.parquet import materialize, materialize_counted
@@ -20,16 +20,18 @@ PANEL_MIN_READS = 3
 BOOTSTRAP_WORDS = 8
 BOOTSTRAP_COHORTS = 64 * BOOTSTRAP_WORDS
 BOOTSTRAP_SEED = 0
-MAX_EXACTLY_DRAWN = 10_000
 
 
 def scores_by_tissue(introns: DataFrame, peaks_by_tissue: DataFrame) -> DataFrame:
     """Score every transcript in every tissue by its weakest eligible intron there, unrounded."""
     peaks_by_tissue = materialize(peaks_by_tissue)
-    tissues = F.lit(distinct_names(peaks_by_tissue, "tissue")).cast("array<string>")
-    profiles = peaks_by_tissue.groupBy(*JUNCTION).agg(
-        F.expr("map_from_entries(collect_list(struct(tissue, unique_reads))) AS profile")
+    tissues, n_tissues = number_values(peaks_by_tissue, "tissue")
+    profiles = (
+        join_lookup(peaks_by_tissue, tissues, ["tissue"], JUNCTION)
+        .groupBy(*JUNCTION)
+        .agg(F.expr("collect_list(struct(place, unique_reads)) AS seen"))
     )
+    dense = with_absent_places("ifnull(seen, array())", n_tissues, unique_reads="0L")
     sums = {
         "reads": "sum(double(unique_reads))",
         "introns": "count(*)",
@@ -38,8 +40,8 @@ def scores_by_tissue(introns: DataFrame, peaks_by_tissue: DataFrame) -> DataFram
     }
     transcripts = (
         introns.join(profiles, JUNCTION, "left")
-        .withColumn("tissue", F.explode(tissues))
-        .selectExpr("*", "ifnull(profile[tissue], 0) AS unique_reads")
+        .selectExpr(*introns.columns, f"inline({dense})")
+        .join(lookup_table(tissues), "place")
         .groupBy(*TRANSCRIPT, "tissue")
         .agg(
             F.expr(f"min(struct(NOT {IS_CODING}, unique_reads, start_pos, end_pos)) AS weakest"),
@@ -227,24 +229,18 @@ def minimal_sample_panel(
 def _cohort_memberships(counts: DataFrame, words: list[str]) -> DataFrame:
     """Give each sample a bit for every resampled cohort that draws it at least once.
 
-    Few samples are drawn from exactly. Among many, draws are as good as independent and each
-    sample is in a cohort with chance 1 - 1/e, so its bits follow from its own id.
+    A cohort makes one draw per sample, and each draw is a hash that picks a sample's place.
     """
-    samples = counts.select("sample_id").distinct()
-    names = sorted(name for (name,) in samples.limit(MAX_EXACTLY_DRAWN + 1).collect())
-    if len(names) > MAX_EXACTLY_DRAWN:
-        return lookup_table(samples.selectExpr("sample_id", *map(_independent_bits, words)))
-
-    random = np.random.default_rng(BOOTSTRAP_SEED)
-    drawn = np.zeros((len(names), BOOTSTRAP_COHORTS), dtype=bool)
-    for cohort in range(BOOTSTRAP_COHORTS):
-        drawn[random.integers(len(names), size=len(names)), cohort] = True
-    bits = dict(zip(words, np.packbits(drawn, axis=1).view(np.int64).T))
-    table = pa.table({"sample_id": pa.array(names, pa.string()), **bits})
-    return broadcast_if_small(counts.sparkSession.createDataFrame(table))
-
-
-def _independent_bits(word: str) -> str:
-    chance = unit_random(str(BOOTSTRAP_SEED), "sample_id", f"'{word}'", "bit")
-    next_bit = f"shiftleft(bits, 1) | int({chance} >= exp(-1))"
-    return f"aggregate(sequence(1, 64), 0L, (bits, bit) -> {next_bit}) AS {word}"
+    samples, n_samples = number_values(counts, "sample_id")
+    picked = f"int(pmod(xxhash64({BOOTSTRAP_SEED}, cohort, place), {n_samples})) AS place"
+    bits = [
+        F.expr(f"bit_or(IF(cohort div 64 = {n}, shiftleft(1L, cohort % 64), 0)) AS {word}")
+        for n, word in enumerate(words)
+    ]
+    drawn = (
+        samples.selectExpr("place", f"explode(sequence(0, {BOOTSTRAP_COHORTS - 1})) AS cohort")
+        .selectExpr("cohort", picked)
+        .groupBy("place")
+        .agg(*bits)
+    )
+    return lookup_table(samples.join(drawn, "place").drop("place"))

@@ -1,32 +1,19 @@
-"""Linear algebra on a sparse sample-by-feature matrix with far more features than samples."""
+"""Products between the samples of a sparse matrix with far more features than samples."""
 
-import logging
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splicemill.plans.sizing import distinct_names
 from splicemill.storage.parquet import materialize, materialize_measured
 
-log = logging.getLogger(__name__)
-
 SAMPLES_PER_TILE = 512
 CELLS_PER_TASK = 2_000_000
 FEATURES_PER_SLAB = 4096
 
-MAX_DIRECT_SAMPLES = 2000
-SPARE_AXES = 7
-MAX_POWER_STEPS = 200
-AXIS_TOLERANCE = 1e-7
-# An axis with less variance, or with a smaller share of the total, is rounding noise.
-NEGLIGIBLE_VARIANCE = 1e-6
-NEGLIGIBLE_SHARE = 1e-10
-
 
 def sample_products(
     cells: DataFrame, values: list[str], samples_per_tile: int = SAMPLES_PER_TILE
@@ -86,38 +73,6 @@ def centred_products(cells: DataFrame) -> DataFrame:
     return products.withColumnRenamed("value", "product")
 
 
-def leading_axes(
-    products: DataFrame, count: int, max_direct_samples: int = MAX_DIRECT_SAMPLES
-) -> DataFrame:
-    """Find the first eigenvectors of a table of sample products.
-
-    Returns each ``sample_id``'s ``loading`` on each ``component`` that has any ``variance``, with
-    its ``variance_share``. A small cohort's table is solved directly; a larger one stays on the
-    cluster, where it is multiplied by a few trial axes until they settle.
-    """
-    products, total = materialize_measured(
-        products, variance="ifnull(sum(IF(sample_a = sample_b, product, 0)), 0)"
-    )
-    names = distinct_names(products, "sample_a")
-    if len(names) <= max_direct_samples:
-        variances, axes = np.linalg.eigh(_dense(products, names))
-    else:
-        variances, axes = _power_iteration(products, names, count)
-    negligible = max(NEGLIGIBLE_VARIANCE, NEGLIGIBLE_SHARE * total["variance"])
-    kept = [axis for axis in np.argsort(-variances)[:count] if variances[axis] > negligible]
-    # An axis is defined up to its sign; make its largest loading positive so that reruns agree.
-    loadings = [axes[:, axis] * np.sign(max(axes[:, axis], key=abs)) for axis in kept]
-    variance = np.repeat(variances[kept], len(names))
-    table = {
-        "sample_id": pa.array(names * len(kept), pa.string()),
-        "component": np.repeat(np.arange(1, len(kept) + 1, dtype=np.int32), len(names)),
-        "loading": np.ravel(loadings),
-        "variance": variance,
-        "variance_share": variance / total["variance"],
-    }
-    return products.sparkSession.createDataFrame(pa.table(table))
-
-
 def _assign_to_tasks(cells: DataFrame, samples_per_tile: int) -> DataFrame:
     """Copy each cell to the tasks that pair its sample's ``tile`` with another, or with itself."""
     samples, size = materialize_measured(
@@ -140,39 +95,3 @@ def _assign_to_tasks(cells: DataFrame, samples_per_tile: int) -> DataFrame:
         .selectExpr(*cells.columns, "tile", "low", "high", f"{task} AS task")
         .repartitionById((blocks + 1) * tile_pairs, "task")
     )
-
-
-def _dense(products: DataFrame, names: list[str]) -> np.ndarray:
-    cells, index = products.toArrow().to_pandas(), pd.Index(names)
-    matrix = np.zeros((len(names), len(names)))
-    rows, columns = index.get_indexer(cells["sample_a"]), index.get_indexer(cells["sample_b"])
-    matrix[rows, columns] = cells["product"]
-    return matrix
-
-
-def _power_iteration(
-    products: DataFrame, names: list[str], count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Repeat the multiplication until the first ``count`` axes map onto themselves."""
-    image = np.random.default_rng(0).normal(size=(len(names), count + SPARE_AXES))
-    for _ in range(MAX_POWER_STEPS):
-        trial, _ = np.linalg.qr(image)
-        image = _multiply(products, names, trial)
-        variances, turn = np.linalg.eigh(trial.T @ image)
-        error = np.linalg.norm(image @ turn - trial @ turn * variances, axis=0)
-        if error[-count:].max() <= AXIS_TOLERANCE * abs(variances[-1]):
-            break
-    else:
-        log.warning("The leading axes have nearly equal variances and did not fully settle")
-    return variances, trial @ turn
-
-
-def _multiply(products: DataFrame, names: list[str], trial: np.ndarray) -> np.ndarray:
-    columns = {f"axis_{axis}": weights for axis, weights in enumerate(trial.T)}
-    weights = products.sparkSession.createDataFrame(pa.table({"sample_b": names, **columns}))
-    image = (
-        products.join(weights, "sample_b")
-        .groupBy("sample_a")
-        .agg(*(F.expr(f"sum(product * {axis}) AS {axis}") for axis in columns))
-    )
-    return image.toArrow().to_pandas().set_index("sample_a").loc[names].to_numpy()

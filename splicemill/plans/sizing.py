@@ -1,15 +1,13 @@
 """Size checks that decide how a plan is laid out."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splicemill.errors import TooManyValuesError
-from splicemill.storage.parquet import materialize
+from splicemill.storage.parquet import materialize, materialize_counted
 
 SMALL_INPUT_SETTING = "spark.splicemill.smallInputBytes"
 MAX_GROUP_SETTING = "spark.splicemill.maxGroupRows"
 DEFAULTS = {SMALL_INPUT_SETTING: 10 * 2**20, MAX_GROUP_SETTING: 1_000_000}
-MAX_NAMES = 100_000
 MAX_FILTER_VALUES = 5000
 ROW_GROUP_BYTES = 128 * 2**20
 
@@ -74,11 +72,15 @@ def keep_matching(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
 
     Few values become a filter, with which a scan skips files and pages. Many become a join.
     """
-    values = wanted.select(column).distinct()
-    few = values.limit(MAX_FILTER_VALUES + 1).collect()
-    if len(few) > MAX_FILTER_VALUES:
-        return rows.join(values, column, "left_semi").select(*rows.columns)
-    return rows.where(F.col(column).isin([value for (value,) in few]))
+    if (few := few_values(wanted, column)) is not None:
+        return rows.where(F.col(column).isin(few))
+    return rows.join(wanted.select(column).distinct(), column, "left_semi").select(*rows.columns)
+
+
+def few_values(rows: DataFrame, column: str) -> list | None:
+    """Fetch a column's distinct values if they are few enough to filter by."""
+    found = rows.select(column).distinct().limit(MAX_FILTER_VALUES + 1).collect()
+    return [value for (value,) in found] if len(found) <= MAX_FILTER_VALUES else None
 
 
 def spread(lines: DataFrame) -> DataFrame:
@@ -88,14 +90,13 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines if has_enough else lines.repartition(cores, "line_id")
 
 
-def fetch_few(rows: DataFrame, what: str, limit: int = MAX_NAMES) -> list[Row]:
-    """Fetch a table with one row per sample, tissue or version, in order; fail if it is longer."""
-    found = rows.orderBy(*rows.columns).limit(limit + 1).collect()
-    if len(found) > limit:
-        raise TooManyValuesError(f"There are more than {limit} values of {what}")
-    return found
+def number_values(rows: DataFrame, column: str, **totals: str) -> tuple[DataFrame, int]:
+    """Store a column's distinct values, such as samples or tissues, and count them.
 
-
-def distinct_names(rows: DataFrame, column: str, limit: int = MAX_NAMES) -> list[str]:
-    """Fetch a column's few distinct values in code point order."""
-    return [name for (name,) in fetch_few(rows.select(column).distinct(), column, limit)]
+    Each has its ``place`` in code point order, from 0, and any SQL aggregates named.
+    """
+    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in totals.items()]
+    values = rows.groupBy(column).agg(*aggregates) if totals else rows.select(column).distinct()
+    return materialize_counted(
+        values.selectExpr("*", f"row_number() OVER (ORDER BY {column}) - 1 AS place")
+    )

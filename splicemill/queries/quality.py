@@ -51,8 +51,7 @@ def sample_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspect_sample_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each listed sample matches its own tissue, and the best other one."""
     study = Study(spark, data_dir)
-    correlations = quality.sample_correlations(study.junctions)
-    return quality.suspect_sample_labels(correlations, study.tissues)
+    return quality.suspect_sample_labels(study.junctions, study.tissues)
 
 
 def discovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def score_all_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transcript scores of every raw annotation version against the cohort."""
     study = Study(spark, data_dir)
     output = scratch_path(spark, "releases")
-    return releases.score_all_releases(spark, study.releases(), study.junction_peaks, output)
+    return releases.score_all_releases(spark, study.releases(), study.observations, output)
 
 
 def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def release_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     annotations = dict.fromkeys([PREVIOUS_GENCODE, CURRENT_GENCODE], study.path("gff_lines"))
     output = scratch_path(spark, "releases")
-    scores = releases.score_all_releases(spark, annotations, study.junction_peaks, output)
+    scores = releases.score_all_releases(spark, annotations, study.observations, output)
     return comparison.score_drift(*(scores.where(F.col(VERSION) == v) for v in annotations))
 
 

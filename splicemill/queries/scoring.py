@@ -1,9 +1,12 @@
 """Queries that reduce a cohort to peaks and score junctions and transcripts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from splicemill.jobs import score
-from splicemill.operators import peaks, scoring, summaries
+from splicemill.operators import comparison, peaks, scoring, summaries
+from splicemill.plans.concurrency import concurrently
 from splicemill.queries.study import PARSED_VERSION, Study
 from splicemill.schemas import TRANSCRIPT_SCORES, column_names
 from splicemill.sources.labelled import read_labelled_export
@@ -37,6 +40,21 @@ def score_labelled_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.table("transcript_scores").selectExpr(*column_names(TRANSCRIPT_SCORES))
 
 
+def score_with_legacy_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transcript's score with peaks keyed by coordinates alone, beside its current one."""
+    study = Study(spark, data_dir)
+    inputs = study.path("star_junctions"), study.path("sample_sheet"), study.store_introns().root
+
+    def scores(key_on_seqname: bool) -> DataFrame:
+        run = score.score_cohort(
+            spark, PARSED_VERSION, *inputs, strict=False, key_on_seqname=key_on_seqname
+        )
+        return run.table("transcript_scores").selectExpr(*column_names(TRANSCRIPT_SCORES))
+
+    legacy, current = concurrently(spark, partial(scores, False), partial(scores, True))
+    return comparison.reconcile_scores(legacy, current)
+
+
 def build_labelled_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's annotated junction rows as written to the six-column labelled form."""
     study = Study(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from splicemill import schemas
 from splicemill.jobs.annotate import release_exons
 from splicemill.operators import annotation, peaks, samples, scoring
-from splicemill.plans.sizing import distinct_names, spread
+from splicemill.plans.sizing import spread
 from splicemill.sources.gff3 import parse_records
 from splicemill.sources.labelled import parse_labelled_lines
 from splicemill.sources.star import select_sample_files
@@ -131,9 +131,9 @@ class Study:
         return parse_labelled_lines(self.table("labelled_lines"))
 
     def releases(self) -> dict[str, str]:
-        """Map every raw annotation version to the path that it is read from."""
-        versions = distinct_names(self.table("gff_lines"), schemas.VERSION)
-        return dict.fromkeys(versions, self.path("gff_lines"))
+        """Map every raw annotation version to its path; each is a job of its own."""
+        versions = self.table("gff_lines").select(schemas.VERSION).distinct().collect()
+        return {version: self.path("gff_lines") for (version,) in sorted(versions)}
 
     def release_exons(self, version: str) -> DataFrame:
         """Return the classed exons of one raw annotation version."""

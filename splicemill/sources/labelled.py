@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from splicemill.functions.text import tab_fields, unescaped_field
+from splicemill.functions.text import tab_fields
 from splicemill.plans.projection import with_computed_once
 from splicemill.schemas import LABELLED_FIELDS, LABELLED_LINES, column_types
 from splicemill.sources.text import is_landing_table, read_lines, read_numbered_lines, require
@@ -50,12 +50,11 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def read_labelled_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read back all six columns of a file that this library wrote, with text unchanged."""
+    """Read all six columns of a sound file, cut into the same fields as for scoring."""
     require(spark, path, "labelled junction file")
-    columns = []
-    for place, (name, sql_type) in enumerate(column_types(LABELLED_FIELDS).items()):
-        field = f"fields[{place}]"
-        value = unescaped_field(field) if sql_type == "string" else f"{sql_type}({field})"
-        columns.append(f"{value} AS {name}")
+    columns = [
+        f"{sql_type}(fields[{place}]) AS {name}"
+        for place, (name, sql_type) in enumerate(column_types(LABELLED_FIELDS).items())
+    ]
     split = read_lines(spark, path).selectExpr(f"{tab_fields('line_text')} AS fields")
     return split.selectExpr(*columns)

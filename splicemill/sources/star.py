@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splicemill.errors import MalformedLinesError
+from splicemill.errors import INVALID_LINE, MalformedLinesError
 from splicemill.functions.text import tab_fields
 from splicemill.plans.projection import with_computed_once
 from splicemill.schemas import STAR_FIELDS, STAR_JUNCTIONS, column_types
@@ -17,13 +17,12 @@ from splicemill.sources.text import is_landing_table, list_files, read_lines, re
 from splicemill.storage import parquet
 
 FILE_NAME = "SJ.out.tab"
-INVALID_LINE = "Invalid junction line"
 
 # The greatest valid value of each coded or 32-bit column.
 CEILINGS = {"nstrand": 2, "intron_motif": 6, "annotated": 1, "overhang": 2**31 - 1}
 
 _LINE_FORMAT = r"^[^\t]+(?:\t[0-9]{1,18}){8}\z"
-_PARENT_FOLDER = "substring_index(substring_index(file_path, '/', -2), '/', 1) AS sample_id"
+SAMPLE_OF_FILE = "substring_index(substring_index(file_path, '/', -2), '/', 1) AS sample_id"
 
 
 def sample_file_pattern(folder: str) -> str:
@@ -35,13 +34,13 @@ def read_sample_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the lines of every sample's junction file, with its folder's name as ``sample_id``."""
     pattern = sample_file_pattern(folder)
     require(spark, pattern, "junction file")
-    return read_lines(spark, pattern).selectExpr("*", _PARENT_FOLDER)
+    return read_lines(spark, pattern).selectExpr("*", SAMPLE_OF_FILE)
 
 
 def select_sample_files(lines: DataFrame, folder: str) -> DataFrame:
     """Pick the same lines as ``read_sample_files`` out of a landing table of mixed files."""
     pattern = rf"^{re.escape(folder.rstrip('/'))}/[^/]+/{re.escape(FILE_NAME)}\z"
-    return lines.where(F.col("file_path").rlike(pattern)).selectExpr("*", _PARENT_FOLDER)
+    return lines.where(F.col("file_path").rlike(pattern)).selectExpr("*", SAMPLE_OF_FILE)
 
 
 def parse_star_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -88,7 +87,7 @@ def delivered_samples(spark: SparkSession, path: str) -> DataFrame:
         return read_star_junctions(spark, path).select("sample_id").distinct()
     pattern = sample_file_pattern(path)
     require(spark, pattern, "junction file")
-    return list_files(spark, pattern).selectExpr(_PARENT_FOLDER)
+    return list_files(spark, pattern).selectExpr(SAMPLE_OF_FILE)
 
 
 @contextmanager

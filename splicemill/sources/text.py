@@ -41,25 +41,38 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     The lines are stored once on the way. That fixes their ids against retried tasks, and makes
     gzip input splittable for the steps that follow.
     """
-    lines = spark.read.text(path).selectExpr(
-        *_LINE, "_metadata.file_block_start AS split_start", f"{SCAN_ORDER} AS scan_order"
-    )
-    numbered = number_in_file_order(materialize(lines), ["file_path", "split_start"], "scan_order")
+    lines = in_scan_order(read_splits(spark, path))
+    numbered = number_in_file_order(lines, ["file_path", "split_start"], "scan_order")
     return numbered.selectExpr("ordinal AS line_id", "file_path", "line_text")
 
 
+def read_splits(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_lines``, with the ``split_start`` of the stretch that each task reads."""
+    return spark.read.text(path).selectExpr(*_LINE, "_metadata.file_block_start AS split_start")
+
+
+def in_scan_order(lines: DataFrame) -> DataFrame:
+    """Store lines that come unshuffled from ``read_splits`` with their ``scan_order``."""
+    return materialize(lines.selectExpr("*", f"{SCAN_ORDER} AS scan_order"))
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Give the ``file_path`` of each non-empty file that ``read_lines`` would read, unopened."""
-    return spark.read.format("binaryFile").load(path).selectExpr(_FILE_PATH)
+    """List the non-empty files that ``read_lines`` would read, unopened.
+
+    Each has its ``file_path``, and a ``stamp`` that changes with its size or time of writing.
+    """
+    stamp = "concat(length, ' ', unix_micros(modificationTime)) AS stamp"
+    return spark.read.format("binaryFile").load(path).selectExpr(_FILE_PATH, stamp)
 
 
-def number_in_file_order(rows: DataFrame, split: list[str], place: str) -> DataFrame:
-    """Turn a ``place`` that is consecutive within each file split into an overall ``ordinal``.
+def number_in_file_order(
+    rows: DataFrame, split: list[str], place: str, per_file: bool = False
+) -> DataFrame:
+    """Turn a ``place`` that is consecutive within each file split into an ``ordinal`` from 1.
 
-    Only one row per split goes through the running sum.
+    It counts through all files, or starts again in each. Only one row per split is summed.
     """
+    along = f"{'PARTITION BY file_path' if per_file else ''} ORDER BY {', '.join(split)}"
     sizes = rows.groupBy(*split).agg(F.expr("count(*) AS size"), F.expr(f"max({place}) AS last"))
-    shifts = lookup_table(
-        sizes.selectExpr(*split, f"sum(size) OVER (ORDER BY {', '.join(split)}) - last AS shift")
-    )
+    shifts = lookup_table(sizes.selectExpr(*split, f"sum(size) OVER ({along}) - last AS shift"))
     return rows.join(shifts, split).selectExpr(*rows.columns, f"{place} + shift AS ordinal")

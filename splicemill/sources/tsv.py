@@ -7,12 +7,13 @@ from splicemill.sources.text import SCAN_ORDER, number_in_file_order, read_lines
 from splicemill.storage.parquet import materialize
 
 
-def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_tsv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read an export into its declared schema, failing on other headers or on bad values.
 
-    An empty field is null: the format does not tell empty text from a missing value.
+    Without a schema, the header names the columns and all are text. An empty field is null: the
+    format does not tell empty text from a missing value.
     """
-    require(spark, path, "TSV export")
+    require(spark, path, "TSV file")
     return spark.read.csv(
         path,
         schema=schema,

@@ -2,11 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 
-from splicemill.functions.text import escaped_field
-from splicemill.schemas import LABELLED_FIELDS, column_types
+from splicemill.errors import INVALID_LINE
+from splicemill.schemas import LABELLED_FIELDS, column_names
 
 GFF3_HEADER = "##gff-version 3"
 RECORDS_PER_FILE = 2_000_000
+UNWRITABLE_NAME = r"concat(seqname, ifnull(tissue, '')) RLIKE '[\t\n\r]'"
 
 _TSV_OPTIONS = {
     "sep": "\t",
@@ -53,11 +54,10 @@ def write_gff3(lines: DataFrame, path: str, order: list[str]) -> None:
 def write_labelled_junctions(rows: DataFrame, path: str, single_file: bool = False) -> None:
     """Write the headerless six-column junction file.
 
-    The format has no quoting, so a tab or line break within a name is percent-escaped.
+    Text is written as it is. The format has no quoting, so a row with an ``UNWRITABLE_NAME``, one
+    that holds a tab or line break, fails the write with an error that shows it.
     """
-    fields = [
-        escaped_field(name) if sql_type == "string" else name
-        for name, sql_type in column_types(LABELLED_FIELDS).items()
-    ]
-    text = rows.selectExpr(rf"concat_ws('\t', {', '.join(fields)})")
+    line = rf"concat_ws('\t', {', '.join(column_names(LABELLED_FIELDS))})"
+    refusal = f"concat('{INVALID_LINE} in the output: ', to_json(struct(seqname, tissue)))"
+    text = rows.selectExpr(f"IF({UNWRITABLE_NAME}, raise_error({refusal}), {line})")
     (text.repartition(1) if single_file else text).write.text(path, compression="gzip")

@@ -23,6 +23,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
+def move_files(spark: SparkSession, pattern: str, folder: str, prefix: str = "") -> None:
+    """Move the files that match a pattern into a folder, one whole file at a time."""
+    filesystem, location = locate(spark, folder)
+    filesystem.mkdirs(location)
+    for path in glob(spark, pattern):
+        target = f"{folder}/{prefix}{path.rpartition('/')[2]}"
+        if not filesystem.rename(locate(spark, path)[1], locate(spark, target)[1]):
+            raise OSError(f"Could not move {path} to {target}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file; fail if it exists."""
     filesystem, location = locate(spark, path)

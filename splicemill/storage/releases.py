@@ -11,16 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splicemill import schemas
-from splicemill.errors import MissingInputError
+from splicemill.errors import MissingInputError, SpliceMillError
 from splicemill.storage import exports, filesystem, parquet
 from splicemill.storage.commits import MARKER, list_commits, new_commit
 
 ANNOTATION = "annotation"
 GFF3 = "gff3"
 SCORES = "scores"
+LEGACY_SCORES = "legacy_scores"
 
 TABLE_SCHEMAS = {
     "malformed": schemas.GFF_LINES,
+    "unlisted_samples": "sample_id string",
     "complete": schemas.COMPLETE,
     "introns": schemas.INTRONS,
     "tissue_peaks": schemas.TISSUE_PEAKS,
@@ -52,6 +54,10 @@ class Run:
         """Read a stored table with its declared schema."""
         return parquet.load(self.spark, TABLE_SCHEMAS[name], f"{self.path}/tables/{name}")
 
+    def has_exports(self) -> bool:
+        """Tell a job's full run from one that stores a single table."""
+        return filesystem.exists(self.spark, self.export_path("*"))
+
     def export_path(self, name: str) -> str:
         """Return the folder of a text export."""
         return f"{self.path}/exports/{name}"
@@ -92,6 +98,11 @@ class ReleaseStore:
             raise MissingInputError(f"No {stage} of version {version!r} is stored in {self.root}")
         return Run(self.spark, commits[-1].path)
 
+    def has_full_run(self, version: str, stage: str) -> bool:
+        """Tell whether the current run, if there is one, has all of its job's outputs."""
+        commits = list_commits(self.spark, self._folder(version, stage))
+        return bool(commits) and Run(self.spark, commits[-1].path).has_exports()
+
     def versions(self, stage: str) -> list[str]:
         """List the versions that have a finished run of a stage."""
         markers = filesystem.glob(self.spark, f"{self.root}/*/{stage}/*/{MARKER}")
@@ -99,6 +110,8 @@ class ReleaseStore:
 
     def save_introns(self, version: str, introns: DataFrame) -> None:
         """Store a version's introns alone, for annotations that need no text exports."""
+        if self.has_full_run(version, ANNOTATION):
+            raise SpliceMillError(f"Introns alone may not replace the annotation of {version!r}")
         with self.new_run(version, ANNOTATION) as run:
             run.save_report({"introns": run.save("introns", introns)["n_rows"]})
 

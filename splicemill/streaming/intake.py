@@ -129,6 +129,8 @@ class LabellingStream(StreamJob):
         rows = both.where("row_id IS NULL").selectExpr(*column_names(STAR_JUNCTIONS))
         listed = broadcast_if_small(self.listed.read())
         just_listed = broadcast_if_small(self.listed.written_by(batch))
-        freed = self.held.read(before=batch).join(just_listed, "sample_id")
+        waiting = keep_matching(self.held.read(before=batch), just_listed, "sample_id")
+        freed = waiting.join(just_listed, "sample_id")
         self.released.append(batch, rows.join(listed, "sample_id").union(freed))
-        self.held.append(batch, rows.join(listed, "sample_id", "left_anti"))
+        unlisted = rows.join(listed, "sample_id", "left_anti")
+        self.held.append(batch, unlisted.sortWithinPartitions("sample_id"))

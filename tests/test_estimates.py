@@ -10,12 +10,13 @@ import pytest
 
 from splicemill.functions.numeric import binomial_draw
 from splicemill.operators import support
+from splicemill.operators.annotation import derive_introns, exon_table
 from splicemill.operators.expression import downsample_reads
 from splicemill.queries import quality, transcripts
 from splicemill.queries.study import Study
-from splicemill.schemas import JUNCTION
+from splicemill.schemas import FEATURES, JUNCTION
 from tests.comparing import assert_same_table, tuples
-from tests.made_up import junction_row, sheet_rows, transcript_rows, write_study
+from tests.made_up import frame, junction_row, sheet_rows, transcript_rows, write_study
 
 TISSUES = {"deep": "a", "twin": "a", "half": "b", "tiny": "b", "silent": "c"}
 
@@ -110,7 +111,7 @@ def test_binomial_draws_have_the_right_mean_and_spread(spark, trials, chance):
     assert draws.var() == pytest.approx(variance, rel=0.2)
 
 
-def test_bootstrap_is_close_to_counting_every_cohort(spark, tmp_path, monkeypatch):
+def test_bootstrap_is_close_to_counting_every_cohort(spark, tmp_path):
     reads = {
         "robust": [(10, 10, 9, 8), (50, 0, 40, 40)],
         "hangs_on_one": [(10, 7, 0, 0), (90, 90, 90, 90)],
@@ -136,8 +137,16 @@ def test_bootstrap_is_close_to_counting_every_cohort(spark, tmp_path, monkeypatc
     assert found == pytest.approx(dict(expected), abs=0.07)
     assert found["unread"] == 1
 
-    monkeypatch.setattr(support, "MAX_EXACTLY_DRAWN", 3)
-    result = transcripts.bootstrap_transcript_support(spark, str(tmp_path))
-    found, chance = dict(tuples(result, "seqname", "stability")), 1 - math.exp(-1)
-    assert found["hangs_on_one"] == pytest.approx(chance, abs=0.07)
-    assert found["needs_three"] == pytest.approx(chance**3, abs=0.07)
+
+def test_bootstrap_of_a_very_large_cohort(spark):
+    exons = [(1, 100), (201, 300)]
+    features = frame(spark, transcript_rows("1", "G", "T", exons, exons), FEATURES)
+    observed = spark.range(12_000).selectExpr(
+        "string(id) AS sample_id",
+        "'1' AS seqname",
+        "101L AS start_pos",
+        "200L AS end_pos",
+        "IF(id < 2, 10L, 1L) AS unique_reads",
+    )
+    found = support.bootstrap_support(derive_introns(exon_table(features)), observed).first()
+    assert found.stability == pytest.approx(1 - (1 - 2 / 12_000) ** 12_000, abs=0.05)

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from splicemill.errors import MissingInputError
+from splicemill.errors import MalformedLinesError, MissingInputError
 from splicemill.operators.samples import sample_tissues
 from splicemill.schemas import LABELLED_FIELDS
 from splicemill.sources import labelled, star, text, tsv
@@ -120,10 +120,14 @@ def test_labelled_export_is_what_the_labelled_reader_expects(spark, tmp_path):
     assert tuples(parsed, *expected.columns) == tuples(expected)
 
 
-def test_labelled_export_keeps_any_name_on_its_line(spark, tmp_path):
-    names = [*filter(None, ODD_TEXTS), "%09", "%\t", "%25", "5%"]
-    rows = frame(spark, [(name, 5, 9, 0, 3, name) for name in names], LABELLED_FIELDS)
+def test_labelled_export_keeps_names_as_they_are_or_refuses_them(spark, tmp_path):
+    names = [name for name in ODD_TEXTS if name and not re.search("[\t\n\r]", name)]
+    rows = frame(spark, [(n, 5, 9, 0, 3, n) for n in [*names, "%09", "fat%25"]], LABELLED_FIELDS)
     exports.write_labelled_junctions(rows, f"{tmp_path}/out")
-    lines = [line for part in exported_files(f"{tmp_path}/out") for line in part]
-    assert [line.count("\t") for line in lines] == [5] * len(names)
     assert tuples(labelled.read_labelled_export(spark, f"{tmp_path}/out")) == tuples(rows)
+    scored = labelled.parse_labelled_lines(labelled.read_labelled_lines(spark, f"{tmp_path}/out"))
+    assert tuples(scored, "seqname", "tissue") == tuples(rows, "seqname", "tissue")
+
+    broken = frame(spark, [("1", 5, 9, 0, 3, "a\tb")], LABELLED_FIELDS)
+    with pytest.raises(MalformedLinesError, match=r"a\\tb"), star.naming_invalid_lines():
+        exports.write_labelled_junctions(broken, f"{tmp_path}/broken")

@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from splicemill.functions.numeric import student_p_value
+from splicemill.functions.student import with_p_values
 from splicemill.operators.abundance import isoform_abundance
+from splicemill.operators.differential import with_q_values
+from splicemill.operators.paths import strongest_splice_paths
 from splicemill.queries import expression, transcripts
 from tests.comparing import defined_table, tuples
 from tests.made_up import frame, junction_row, sheet_rows, write_study
@@ -80,7 +82,7 @@ def test_panel_is_the_greedy_choice(request, spark, study):
 def test_student_tail_is_accurate_from_centre_to_extremes(spark):
     cases = [(t, degrees) for t in (0, 1e-7, -0.5, 1, 2.228, -40) for degrees in (2, 3.7, 10, 118)]
     rows = frame(spark, [*cases, (None, None)], "t double, degrees double")
-    *found, missing = tuples(rows.selectExpr("*", student_p_value("t", "degrees") + " AS p"))
+    *found, missing = tuples(with_p_values(rows, "t", "degrees"))
     assert missing == (None, None, None)
     for t_value, degrees, p_value in found:
         assert p_value == pytest.approx(two_sided_tail(t_value, degrees), rel=1e-10, abs=0)
@@ -125,3 +127,34 @@ def test_constant_groups_are_not_tested(spark, tmp_path):
     untested = [(row[1], row[3]) for row in tests if row[-3:] == (None, None, None)]
     assert len(tests) == 9
     assert untested == [(1, "a"), (1, "b"), (1, "c"), (2, "a"), (3, "a")]
+
+
+def test_q_values_of_ties_ones_and_nulls(spark):
+    rows = [("a", p) for p in (0.0, 0.02, 0.02, 0.5, 0.5001, 1.0, None)] + [("b", 0.3)]
+    found = tuples(with_q_values(frame(spark, rows, "family string, p_value double"), "family"))
+    assert [row[2] for row in found] == pytest.approx(
+        [0, 0.04, 0.04, 0.60012, 0.60012, 1, None, 0.3]
+    )
+
+
+def test_paths_through_a_long_chain_with_a_shortcut_from_every_exon(spark):
+    n, rng = 3000, np.random.default_rng(1)
+    steps, shortcuts = rng.integers(20, 200, n).tolist(), rng.integers(0, 100, n - 1).tolist()
+    reads = {(i, i + 1): steps[i] for i in range(n)} | {(i, n): shortcuts[i] for i in range(n - 1)}
+    located = (
+        "seqname string, gene_id string, transcript_id string, start_pos bigint, end_pos bigint"
+    )
+    exons = [("1", "G", str(pair), 10 * i + 1, 10 * i + 5) for pair in reads for i in pair]
+    introns = [
+        ("1", "G", str((a, b)), 10 * a + 6, 10 * b, count) for (a, b), count in reads.items()
+    ]
+    found = strongest_splice_paths(
+        frame(spark, exons, located), frame(spark, introns, f"{located}, unique_reads bigint")
+    )
+
+    expected = {str(pair): (count, 1) for pair, count in reads.items()}
+    exits = np.array([*shortcuts, steps[-1]])
+    for first in range(n - 1):
+        strengths = np.minimum(np.minimum.accumulate([999, *steps[first:-1]]), exits[first:])
+        expected[str((first, n))] = strengths.max(), strengths.argmax() + 1
+    assert {row[2]: row[4:] for row in tuples(found)} == expected

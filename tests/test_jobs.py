@@ -7,9 +7,14 @@ from types import SimpleNamespace
 import pytest
 
 from splicemill import cli
-from splicemill.errors import MalformedLinesError, MissingInputError, UnlistedSamplesError
+from splicemill.errors import (
+    EmptyAnnotationError,
+    MalformedLinesError,
+    MissingInputError,
+    UnlistedSamplesError,
+)
 from splicemill.jobs import annotate, matrices, releases, score
-from splicemill.jobs.ingest import ingest_sample_folders
+from splicemill.jobs.ingest import LINES_PER_FILE, ingest_sample_folders
 from splicemill.schemas import JUNCTION_PEAKS, TISSUE_PEAKS
 from splicemill.sources.gff3 import read_gff3_lines
 from splicemill.storage.releases import ANNOTATION, SCORES, ReleaseStore, Run
@@ -117,6 +122,7 @@ def test_strict_scoring_stops_where_lenient_scoring_sets_aside(spark, files, tmp
     run = score.score_cohort(spark, "g1", samples, files.sheet, files.output, strict=False)
     assert_example_scores(run)
     assert run.report()["unlisted_samples"] == ["RUN9.1"]
+    assert tuples(run.table("unlisted_samples")) == [("RUN9.1",)]
     assert (run.report()["samples"], run.report()["rejected_lines"]) == (4, 1)
     assert exported_files(run.export_path("rejected"))[0][1].endswith('"chr1\t600"\twidth')
     assert files.store.current("g1", SCORES) == run
@@ -197,6 +203,71 @@ def test_releases_restart_and_are_replaced_one_at_a_time(spark, tmp_path, monkey
     assert store.current("g1", SCORES) == first
 
 
+def test_reused_store_follows_the_cohort_and_keeps_full_runs_full(spark, files, tmp_path):
+    store = ReleaseStore(spark, str(tmp_path))
+    annotate.annotate_release(spark, files.gff3, "g1", store.root)
+    score.score_cohort(spark, "g1", files.samples, files.sheet, store.root)
+
+    def reads_with(count, **options):
+        peaks = frame(spark, [("chr1", 200, 499, count, "liver")], JUNCTION_PEAKS)
+        scores = releases.score_all_releases(
+            spark, {"g1": files.gff3}, peaks, store.root, **options
+        )
+        return sum(reads for (reads,) in tuples(scores, "unique_reads"))
+
+    assert reads_with(7, redo=["g1"]) == 7
+    assert reads_with(70) == 70
+    assert store.current("g1", ANNOTATION).table("complete").count() == 21
+    assert exported_rows(store.current("g1", SCORES), "junction_peaks", "unique_reads") == [("70",)]
+
+
+def test_annotation_without_records_replaces_nothing(spark, files, tmp_path):
+    before, prose = files.store.current("g1", ANNOTATION), tmp_path / "prose.txt"
+    prose.write_text("Not found.\nTry again later.\n")
+    with pytest.raises(EmptyAnnotationError, match="prose.txt"):
+        annotate.annotate_release(spark, str(prose), "g1", files.output)
+    with pytest.raises(EmptyAnnotationError):
+        releases.store_all_introns(spark, {"g1": str(prose)}, files.output, redo=["g1"])
+    assert files.store.current("g1", ANNOTATION) == before
+
+
+def test_legacy_key_loses_a_junction_and_is_stored_apart(spark, files):
+    inputs = spark, "g1", files.samples, files.sheet, files.output
+    current, legacy = score.score_cohort(*inputs), score.score_cohort(*inputs, key_on_seqname=False)
+    lost = legacy.table("transcript_scores").where("transcript_id = 'TB1'")
+    assert tuples(lost, "unique_reads", "tissue", "gene_mean") == [(0, None, 4.0)]
+    assert (legacy.report()["junction_peaks"], legacy.report()["tissue_peaks"]) == (7, 9)
+    assert files.store.current("g1", SCORES) == current
+
+
+def test_intron_files_are_scored_without_an_annotation_run(spark, files, tmp_path):
+    own = files.store.current("g1", ANNOTATION).export_path("introns")
+    inputs = spark, "g7", files.samples, files.sheet, f"{tmp_path}/out"
+    assert_example_scores(score.score_cohort(*inputs, intron_file=own))
+
+    header = "seqname type start end strand gene_id gene_name gene_type transcript_id cds_coverage"
+    header = [*header.split(), "intron_number", "nexons", "ncds"]
+    record = ["0412", "intron", "5.0", "9", "", "", '" a""\tb"', "x", "T", "full", "1.0", "2", "-"]
+    labelled, introns = tmp_path / "labelled.tsv", tmp_path / "introns.tsv"
+    labelled.write_text("0412\t5\t9\t0\t3\tfat%25\n")
+
+    def scores_of(*lines):
+        introns.write_text("".join("\t".join(fields) + "\n" for fields in lines))
+        run = score.score_labelled_file(
+            *inputs[:2], str(labelled), inputs[-1], intron_file=str(introns)
+        )
+        return tuples(run.table("transcript_scores"))[0][:12]
+
+    expected = "0412", "", ' a"\tb', "x", "T", 1, 5, 9, 2, None, 3, "fat%25"
+    assert scores_of(header, record) == expected
+    with pytest.raises(MissingInputError, match="no column ncds"):
+        scores_of(header[:-1], record[:-1])
+    with pytest.raises(MalformedLinesError, match="ncds 1.5"):
+        scores_of(header, [*record[:-1], "1.5"])
+    with pytest.raises(MissingInputError, match="absent"):
+        score.score_cohort(*inputs, intron_file=f"{tmp_path}/absent")
+
+
 def test_ingest_loads_each_sample_once_and_waits_for_unlisted_ones(spark, files, tmp_path):
     folder = example.write_sample_folders(tmp_path / "in", [*example.JUNCTIONS, STRANGER])
     for _ in range(2):
@@ -210,6 +281,16 @@ def test_ingest_loads_each_sample_once_and_waits_for_unlisted_ones(spark, files,
     archive = ingest_sample_folders(spark, folder, longer, f"{tmp_path}/archive")
     counts = tuples(archive.junctions().groupBy("tissue").count())
     assert counts == [("liver", 7), ("skin", 1), ("testis", 5)]
+    assert archive.quarantine().isEmpty()
+
+    before = tuples(archive.junctions())
+    with open(f"{folder}/RUN1.1/SJ.out.tab", "a") as file:
+        print("chr9\t1\t9\t1\t1\t1\t4\t0\t30\ncut short", file=file)
+    archive = ingest_sample_folders(spark, folder, longer, f"{tmp_path}/archive")
+    (late,) = set(tuples(archive.junctions())) - set(before)
+    assert late[:4] == (LINES_PER_FILE + 5, "RUN1.1", "liver", "chr9")
+    assert len({row[0] for row in before}) + 1 == archive.junctions().count() == 14
+    assert tuples(archive.quarantine(), "line_id", "problem") == [(LINES_PER_FILE + 6, "width")]
 
 
 def test_ingest_names_the_folder_without_junction_files(spark, files, small_study, tmp_path):
@@ -222,5 +303,5 @@ def test_peak_matrix_is_stored_with_its_tissues(spark, tmp_path):
     rows = [("1", 5, 9, "skin", 3), ("1", 5, 9, "Skin", 0), ("2", 5, 9, "œs", 8)]
     matrices.write_peak_matrix(frame(spark, rows, TISSUE_PEAKS), str(tmp_path))
     matrix, tissues = matrices.read_peak_matrix(spark, str(tmp_path))
-    assert tissues == ["Skin", "skin", "œs"]
+    assert tuples(tissues) == [(0, "Skin"), (1, "skin"), (2, "œs")]
     assert tuples(matrix, "seqname", "peaks") == [("1", [0, 3, 0]), ("2", [0, 0, 8])]

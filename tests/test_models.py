@@ -189,12 +189,15 @@ def test_usage_counts_every_read_at_either_site_once(spark, awkward_study):
     assert tuples(usage) == sorted(expected)
 
 
-def test_planted_outliers_stand_out_from_tissue_and_batch_effects(spark, tmp_path):
+@pytest.mark.parametrize(("n_samples", "batch_every"), [(40, 5), (15, 3)])
+def test_planted_outliers_stand_out_from_tissue_and_batch_effects(
+    spark, tmp_path, n_samples, batch_every
+):
     rng = np.random.default_rng(6)
-    n_samples, n_genes = 40, 60
+    n_livers, n_genes = n_samples // 2, 60
     usage = np.full((n_samples, n_genes), 0.6)
-    usage[20:, :20] = 0.2
-    usage[::5, 20:50] += rng.choice([-0.22, 0.22], 30)
+    usage[n_livers:, :20] = 0.2
+    usage[::batch_every, 20:50] += rng.choice([-0.22, 0.22], 30)
     usage[7, 52:] = 0.02
     depth = rng.integers(300, 900, usage.shape)
     # A gene that is merely expressed more is spliced as usual.
@@ -205,7 +208,7 @@ def test_planted_outliers_stand_out_from_tissue_and_batch_effects(spark, tmp_pat
         for (sample, gene), total in np.ndenumerate(depth)
         for end, reads in {100: included[sample, gene], 300: total - included[sample, gene]}.items()
     ]
-    sheet = sheet_rows({f"R{n}": "liver" if n < 20 else "skin" for n in range(n_samples)})
+    sheet = sheet_rows({f"R{n}": "liver" if n < n_livers else "skin" for n in range(n_samples)})
     study = Study(spark, write_study(tmp_path, star_junctions=rows + rows[:99], sample_sheet=sheet))
 
     tests = materialize(outliers.usage_tests(study.junctions, study.tissues))

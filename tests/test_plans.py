@@ -4,14 +4,18 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from splicemill.errors import TooManyValuesError
-from splicemill.plans import matrices, sizing, windows
+from splicemill.errors import NotConvergedError
+from splicemill.plans import matrices, salting, sizing, windows
+from splicemill.plans.axes import leading_axes
 from splicemill.plans.components import component_labels
 from splicemill.plans.intervals import join_contained, least_containing
 from splicemill.queries.study import Study
 from splicemill.schemas import JUNCTION_KEY
+from splicemill.storage.parquet import materialize
 from tests.comparing import tuples
 from tests.made_up import frame
 
@@ -115,7 +119,7 @@ def test_least_containing_interval_equals_a_search_of_all_pairs(cluster_spark, s
     assert tuples(found) == [(*key, min(values)) for key, values in holders.items() if values]
 
 
-def test_tiled_products_and_both_ways_to_their_axes(spark, monkeypatch):
+def test_tiled_products_equal_dense_ones(spark, monkeypatch):
     monkeypatch.setattr(matrices, "FEATURES_PER_SLAB", 16)
     rng = np.random.default_rng(4)
     dense = rng.normal(size=(14, 60)) * (rng.random((14, 60)) < 0.4) * 0.5 ** np.c_[:14]
@@ -128,19 +132,38 @@ def test_tiled_products_and_both_ways_to_their_axes(spark, monkeypatch):
     )
     assert np.allclose([row[2] for row in tuples(products)], (dense @ dense.T).ravel())
 
-    variances, axes = np.linalg.eigh(dense @ dense.T)
-    for limit in (0, 100):
-        found = tuples(matrices.leading_axes(products, 2, max_direct_samples=limit))
-        loadings = np.abs([row[2] for row in found])
-        assert np.allclose(loadings, np.abs(axes[:, :-3:-1]).ravel(), atol=1e-6)
-        assert np.allclose([row[3] for row in found[:2]], variances[:-3:-1])
+
+def test_axes_of_nearly_equal_variance_settle_or_fail(spark):
+    rng = np.random.default_rng(5)
+    left, right = (np.linalg.qr(rng.normal(size=(n, 150)))[0] for n in (260, 150))
+    dense = left * 0.99 ** np.arange(150) @ right.T + 3
+    sample, feature = np.indices(dense.shape).reshape(2, -1)
+    table = pa.table({"sample_id": sample + 1000, "feature": feature, "value": dense.ravel()})
+    cells = materialize(
+        spark.createDataFrame(table, "sample_id string, feature string, value double")
+    )
+    with pytest.raises(NotConvergedError):
+        leading_axes(cells, 3, centred=True, max_steps=1)
+
+    axes, sizes, _ = np.linalg.svd(dense - dense.mean(axis=0), full_matrices=False)
+    found = np.array([row[2:] for row in tuples(leading_axes(cells, 3, centred=True))])
+    assert np.allclose(np.abs(found[:, 0]), np.abs(axes[:, :3]).ravel(), atol=0.01 / np.sqrt(260))
+    assert np.allclose(found[:3, 2], sizes[:3] ** 2 / np.sum(sizes**2))
 
 
-def test_list_of_names_has_a_checked_size(spark):
+def test_any_number_of_names_is_numbered_in_code_point_order(spark):
     names = frame(spark, [("b",), ("é",), ("B",), ("b",)], "name string")
-    assert sizing.distinct_names(names, "name", limit=3) == ["B", "b", "é"]
-    with pytest.raises(TooManyValuesError):
-        sizing.distinct_names(names, "name", limit=2)
+    assert tuples(sizing.number_values(names, "name")[0]) == [("B", 0), ("b", 1), ("é", 2)]
+    assert sizing.number_values(spark.range(150_000), "id")[1] == 150_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_a_plain_one_and_spreads_a_hot_key(cluster_spark, how):
+    rows = cluster_spark.range(900).selectExpr("id", "IF(id < 600, 1, nullif(id % 5, 0)) AS key")
+    table = cluster_spark.range(1, 3).selectExpr("id AS key", "-id AS value")
+    joined = salting.salted_join(rows, table, ["key"], ["id"], how)
+    assert tuples(joined) == tuples(rows.join(table, "key", how))
+    assert max(joined.groupBy(F.spark_partition_id()).count().toArrow()["count"].to_pylist()) < 400
 
 
 @pytest.mark.parametrize("limit", [1, 2])

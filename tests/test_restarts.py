@@ -4,17 +4,24 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from splicemill.jobs.incremental import CurrentAlignments, ScoreTable, TissuePeakTable
+from splicemill.jobs.withdrawal import StoredCohort, withdraw_samples
+from splicemill.operators.peaks import junction_peaks, tissue_peaks
 from splicemill.operators.samples import check_sample_lines, sound_observations, unlisted_rows
+from splicemill.operators.scoring import score_junctions, score_transcripts
 from splicemill.queries.study import Study
+from splicemill.schemas import STAR_LINES
+from splicemill.sources.star import select_sample_files
 from splicemill.storage import filesystem
 from splicemill.storage.commits import MARKER
 from splicemill.streaming.alerts import NovelJunctionAlerts
 from splicemill.streaming.backfill import backfill, ordered_batches
 from splicemill.streaming.intake import DailyIntakeStream, DeduplicatingStream, LabellingStream
 from splicemill.streaming.support import ConfirmationStream, TissuePeakStream, TranscriptScoreStream
-from tests.comparing import assert_same_table, defined_table
+from tests.comparing import assert_same_table, defined_table, tuples
+from tests.made_up import frame
 
 # Each streaming job and the static inputs that it takes, by the definition of its result.
 STREAMS = {
@@ -71,18 +78,14 @@ def shuffled_batches(study):
 
 @pytest.fixture(scope="module")
 def finished_streams(spark, study, tmp_path_factory):
-    """Run all streaming jobs side by side; each gives the job and how often it was stopped."""
+    """Backfill all streams side by side, twice; each gives the job and how often it was stopped."""
 
     def run(job_class, inputs, folder):
         job = job_class(spark, f"{folder}/job", *(getattr(study, name) for name in inputs))
         feeds = [shuffled_batches(study), ordered_batches(study.table("sample_sheet"), "row_id")]
-        inboxes = [f"{folder}/inbox{number}" for number in range(len(job.inbox_schemas))]
-        stops = 0
-        for deliveries in zip(*feeds):
-            for inbox, rows in zip(inboxes, deliveries):
-                rows.write.mode("append").parquet(inbox)
-            stops += with_restarts(lambda: job.catch_up(*inboxes))
-        job.catch_up(*inboxes)
+        feeds = feeds[: len(job.own_inboxes)]
+        stops = with_restarts(lambda: backfill(job, *feeds))
+        backfill(job, *(feed[::-1] for feed in feeds))
         return job, stops
 
     with ThreadPoolExecutor(len(STREAMS)) as pool:
@@ -116,40 +119,78 @@ def test_backfilled_job_goes_on_with_live_deliveries(spark, study, tmp_path):
 
 def test_stopped_merge_leaves_the_old_peaks_and_applies_once(spark, study, tmp_path):
     table = TissuePeakTable(spark, str(tmp_path))
-    table.merge("cohort", study.observations)
+    table.merge(study.observations)
     with pytest.raises(InterruptedError):
-        table.merge_sample_lines("new", study.new_batch, study.tissues)
+        table.merge_sample_lines(study.new_batch, study.tissues)
     assert_same_table(table.read().drop("previous_reads", "outcome"), study.tissue_peaks)
 
     for _ in range(2):
-        table.merge_sample_lines("new", study.new_batch, study.tissues)
+        table.merge_sample_lines(study.new_batch, study.tissues)
         assert_same_table(table.read(), defined_table(study.folder, "merge_new_batch"))
     problems = defined_table(study.folder, "ingest_sample_folders")["problem"]
     assert table.set_aside.read().count() == len(problems.drop_null())
 
 
+def test_batches_from_one_folder_are_told_apart_by_their_lines(spark, tmp_path):
+    table = TissuePeakTable(spark, str(tmp_path))
+    tissues = frame(spark, [("A.1", "liver")], "sample_id string, tissue string")
+
+    def merge(folder, *reads):
+        path = f"{folder}/A.1/SJ.out.tab"
+        rows = [(n, path, f"1\t5\t9\t1\t1\t1\t{count}\t0\t9") for n, count in enumerate(reads)]
+        lines = select_sample_files(frame(spark, rows, STAR_LINES), folder)
+        with_restarts(lambda: table.merge_sample_lines(lines, tissues))
+        return tuples(table.read(), "unique_reads", "previous_reads", "outcome")
+
+    assert merge("incoming", 5) == [(5, None, "inserted")]
+    assert merge("incoming", 50, 2) == [(50, 5, "raised")]
+    assert merge("elsewhere", 2, 50, 50) == [(50, 5, "raised")]
+
+
+def test_stopped_withdrawal_shows_the_old_tables_and_applies_once(spark, study, tmp_path):
+    def assert_like_a_full_run_without(*samples):
+        peaks = tissue_peaks(study.observations.where(~F.col("sample_id").isin(list(samples))))
+        scores = score_transcripts(score_junctions(study.introns, junction_peaks(peaks)))
+        assert_same_table(cohort.tissue_peaks(), peaks)
+        assert_same_table(cohort.junction_peaks(), junction_peaks(peaks))
+        assert_same_table(cohort.scores().select(*scores.columns), scores)
+        assert tuples(cohort.withdrawn()) == [(sample,) for sample in sorted(samples)]
+
+    cohort = StoredCohort(spark, str(tmp_path))
+    cohort.create(study.introns, study.observations)
+    first = [f"R{number:02d}.1" for number in range(12)]
+    for _ in range(3):
+        with pytest.raises(InterruptedError):
+            withdraw_samples(spark, cohort.root, first)
+    assert_like_a_full_run_without()
+
+    assert with_restarts(lambda: withdraw_samples(spark, cohort.root, ["R15.1", "R03.1"])) == 1
+    assert_like_a_full_run_without(*first, "R15.1")
+    scores = cohort.scores().toArrow()
+    assert_same_table(withdraw_samples(spark, cohort.root, ["R15.1", *first]).scores(), scores)
+
+
 def test_stopped_rescoring_ends_like_a_full_run(spark, study, tmp_path):
     table = ScoreTable(spark, str(tmp_path), study.introns)
-    table.update("cohort", study.observations)
+    table.update(study.observations)
     new = sound_observations(check_sample_lines(study.new_batch, study.tissues))
-    assert with_restarts(lambda: table.update("new", new)) == 2
-    table.update("new", new)
-    table.update("nothing", new.limit(0))
+    assert with_restarts(lambda: table.update(new)) == 2
+    batch, nothing = table.update(new), table.update(new.limit(0))
 
     full_runs = spark.createDataFrame(defined_table(study.folder, "scores_from_other_evidence"))
     assert_same_table(table.read(), full_runs.where("evidence = 'enlarged'").drop("evidence"))
-    assert_same_table(table.changes("new"), defined_table(study.folder, "rescore_after_new_batch"))
-    assert table.changes("nothing").isEmpty()
+    assert_same_table(table.changes(batch), defined_table(study.folder, "rescore_after_new_batch"))
+    assert table.changes(nothing).isEmpty()
 
 
 def test_realignments_replace_files_in_any_batch_order(spark, study, tmp_path):
     table = CurrentAlignments(spark, str(tmp_path))
 
     def load_all():
-        for number, rows in enumerate(shuffled_batches(study)):
-            table.update(str(number), rows)
+        for rows in shuffled_batches(study):
+            table.update(rows)
 
     assert with_restarts(load_all) == 1
-    table.update("sent again", study.junctions)
-    assert table.counts.written_by("sent again").isEmpty()
+    sent_again = table.update(study.junctions)
+    assert sent_again in table.counts.batches() and table.counts.written_by(sent_again).isEmpty()
     assert_same_table(table.read(), defined_table(study.folder, "replace_realigned_samples"))

@@ -9,7 +9,7 @@ import pytest
 from splicemill.errors import SpliceMillError
 from splicemill.storage import filesystem, tables
 from splicemill.storage.commits import list_commits, new_commit
-from splicemill.storage.parquet import materialize
+from splicemill.storage.parquet import IterationState, materialize
 from splicemill.storage.scratch import scratch_path, scratch_scope
 from tests.comparing import tuples
 from tests.made_up import frame
@@ -62,6 +62,26 @@ def test_filter_on_the_leading_key_reaches_every_stored_layer(spark, tmp_path, c
     assert capsys.readouterr().out.count("In(key, [a,c])") == 2
 
 
+def test_only_touched_keys_are_merged(spark, tmp_path, capsys):
+    table = tables.KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for value, batch in enumerate("ab"):
+        table.upsert(batch, frame(spark, [("a", value), ("b", value)], SCHEMA))
+    touched = table.read(keys=frame(spark, [("a",)], "key string"))
+    touched.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("LeftSemi") > plan.rindex("Window")
+    assert tuples(touched) == [("a", 1)]
+
+
+def test_iteration_keeps_only_its_latest_table(spark):
+    state = IterationState()
+    first, _ = state.advance(spark.range(3), n="count(*)")
+    old_file = Path(urlparse(first.inputFiles()[0]).path)
+    second, found = state.advance(first.where("id > 0"), n="count(*)")
+    assert (tuples(second), found) == ([(1,), (2,)], {"n": 2})
+    assert not old_file.exists()
+
+
 def test_scope_removes_its_own_scratch_tables_only(spark):
     def location(rows) -> Path:
         return Path(urlparse(rows.inputFiles()[0]).path)
