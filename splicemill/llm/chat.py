@@ -1,8 +1,9 @@
 """Format conversations as prefix trees, in which shared opening turns are stored once.
 
-A turn reads ``<|im_start|>role\\ntext<|im_end|>\\n``. Sorting conversations by their turns lists the
-leaves of the prefix tree in depth-first order, so trees are built in one pass over sorted ranges.
-A very common opening is spread over many ranges and trees like any other stretch of the order.
+A turn reads ``<|im_start|>role\\ntext<|im_end|>\\n``. Sorting conversations by their turns lists
+the leaves of the prefix tree in depth-first order, so trees are built in one pass over sorted
+ranges. A very common opening is spread over many ranges and trees like any other stretch of the
+order.
 """
 
 import re
@@ -99,7 +100,9 @@ def format_conversations(
         if tree.leaves:
             yield tree.row()
 
-    entry = F.struct(F.isnull("turn"), "turn", text_of("role").alias("role"), text_of().alias("text"))
+    entry = F.struct(
+        F.isnull("turn"), "turn", text_of("role").alias("role"), text_of().alias("text")
+    )
     ordered = (
         turns.groupBy(F.col("conv_id").cast("long").alias("conv_id"))
         .agg(F.sort_array(F.collect_list(entry)).alias("turns"))

@@ -28,8 +28,8 @@ def embedding_groups(
     (the least id that it can reach), ``kept`` (it has that id) and the search's ``audited_recall``.
     No pair below the threshold is ever linked.
 
-    Equal vectors are searched as one. Where links fill a list even at its largest, the lists of that
-    whole group are enlarged to all its members and counted exactly, in tiles of ``tile_size``.
+    Equal vectors are searched as one. Where links fill a list even at its largest, the lists of
+    that whole group are enlarged to all its members and counted exactly, in tiles of ``tile_size``.
 
     A row links with nothing if its label is null or its vector is null, empty or zero, or has a
     null or non-finite component. Vectors of different lengths are not compared. Repeated rows link
@@ -41,7 +41,9 @@ def embedding_groups(
         " AND forall(embedding, x -> abs(x) < double('inf'))"
     )
     # Two independent hashes name a vector within its label.
-    digest = "struct(xxhash64(label, embedding) AS a, xxhash64(size(embedding), embedding, label) AS b)"
+    digest = (
+        "struct(xxhash64(label, embedding) AS a, xxhash64(size(embedding), embedding, label) AS b)"
+    )
     rows = vectors.selectExpr(
         "bigint(vec_id) AS vec_id",
         f"IF({usable}, {digest}, NULL) AS digest",
@@ -90,7 +92,9 @@ def _node_results(nodes: DataFrame, graph: Graph, search: Descent, tile_size: in
         join_totals(rooted, ["component"], ["node"], least_id="min(first_id)", saturated=saturated)
     )
 
-    both_ways = graph.links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, other)")
+    both_ways = graph.links.selectExpr(
+        "stack(2, node, neighbour, neighbour, node) AS (node, other)"
+    )
     sparse = members.where("NOT saturated").selectExpr("node AS other", "copies AS n")
     counts = salted_join(both_ways.distinct(), sparse, ["other"], ["node"]).select("node", "n")
     dense, n_dense = materialize_counted(
@@ -100,7 +104,8 @@ def _node_results(nodes: DataFrame, graph: Graph, search: Descent, tile_size: in
     )
     if n_dense:
         counts = counts.union(_count_within_groups(dense, search.threshold, tile_size))
-    return members.join(counts.groupBy("node").agg(F.sum("n").alias("n")), "node", "left").selectExpr(
+    totals = counts.groupBy("node").agg(F.sum("n").alias("n"))
+    return members.join(totals, "node", "left").selectExpr(
         "digest", "ifnull(n, 0) + copies - 1 AS n_links", "least_id"
     )
 

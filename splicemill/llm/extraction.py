@@ -122,7 +122,8 @@ class _Element:
         return factor * self.points * (1 - self.link_density())
 
     def is_menu(self) -> bool:
-        return self.tag in ("div", "ol", "section", "ul") and self.link_density() > MENU_LINK_DENSITY
+        is_list = self.tag in ("div", "ol", "section", "ul")
+        return is_list and self.link_density() > MENU_LINK_DENSITY
 
 
 class _Block(NamedTuple):
@@ -171,8 +172,9 @@ class _Page(HTMLParser):
             self.elements.append(block)
         elif named and not (self._depths["pre"] or self._depths["code"]):
             unread = True
+        in_link = in_link or (tag == "a" and "href" in attributes)
         self._depths[tag].append(len(self._open))
-        self._open.append(_OpenTag(tag, block, unread, in_link or tag == "a" and "href" in attributes))
+        self._open.append(_OpenTag(tag, block, unread, in_link))
 
     def handle_endtag(self, tag: str) -> None:
         if not self._depths[tag]:

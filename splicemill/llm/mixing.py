@@ -31,10 +31,10 @@ def mix_sources(
     copies. A document's own number is the Poisson quantile at a hash of its id, its text and
     ``seed``, so it is the same on any partitioning and after any retry.
 
-    Returns one row per copy, in the order of a ``shuffle_key``. ``annotate`` adds that key, ``copy``
-    (from 0), ``target_weight`` and ``repetition_rate``, in place of any columns of those names.
-    Null is a source like any other, and a null text has size 0; a source of size 0 gets no copies.
-    Repeated rows each draw the same number. An empty table stays empty.
+    Returns one row per copy, in the order of a ``shuffle_key``. ``annotate`` adds that key,
+    ``copy`` (from 0), ``target_weight`` and ``repetition_rate``, in place of any columns of those
+    names. Null is a source like any other, and a null text has size 0; a source of size 0 gets no
+    copies. Repeated rows each draw the same number. An empty table stays empty.
     """
     if temperature <= 0 or epochs < 0 or min((weights or {}).values(), default=0) < 0:
         raise ValueError("The temperature must be positive, and epochs and weights not negative")

@@ -53,7 +53,8 @@ class Descent:
 class Graph(NamedTuple):
     """The ``links`` in each node's list, and the mean share of a node's links that were found.
 
-    A full list has no room for all of them, so ``bridges`` keeps connected whatever was ever linked.
+    A full list has no room for all of them, so ``bridges`` keeps connected whatever was ever
+    linked.
     """
 
     links: DataFrame
@@ -227,7 +228,7 @@ class _Audit:
         self._expected = {node: min(n, search.max_neighbours) for node, n in totals.collect()}
 
     def recall(self, links: DataFrame) -> float:
-        """The mean share of their links, as far as a list can hold them, that sampled nodes have."""
+        """The mean share of their links, as far as lists can hold them, that sampled nodes have."""
         if not self._expected:
             return 1.0
         sampled = links.where(f"node IN ({', '.join(map(str, self._expected))})")

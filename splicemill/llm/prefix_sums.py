@@ -14,7 +14,9 @@ def with_prefix_sums(rows: DataFrame, order: list[str], **amounts: str) -> DataF
     read or retry. Each range is then summed alone, on top of the totals of the ranges before it.
     Only those totals, one row per partition, meet in a single task.
     """
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     totals = ranges.groupBy("_range").agg(
         *(F.sum(F.expr(sql)).alias(name) for name, sql in amounts.items())
     )

@@ -37,7 +37,8 @@ MIN_BYTES_PER_CORE = 4 * 2**20
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table; one that is too small to give every core a split is dealt out to them."""
-    rows, cores = spark.read.parquet(f"{folder}/{name}.parquet"), spark.sparkContext.defaultParallelism
+    rows = spark.read.parquet(f"{folder}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
     return rows.repartition(cores) if input_bytes(rows) < cores * MIN_BYTES_PER_CORE else rows
 
 
@@ -80,9 +81,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", sharding.record_size().alias("size"), F.crc32(bytes_of()).alias("text_crc32")
     )
     placed = sharding.assign_shards(records, N_SHARDS, F.col("size"), ["doc_id", "text_crc32"])
-    return placed.selectExpr(
-        *records.columns, "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard", "byte_offset"
-    )
+    place = "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard", "byte_offset"
+    return placed.selectExpr(*records.columns, *place)
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +106,8 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Draw a shuffled corpus of the same size, in which a source weighs the root of its bytes."""
-    return mixing.mix_sources(read_table(spark, folder, "documents"), temperature=MIXING_TEMPERATURE)
+    docs = read_table(spark, folder, "documents")
+    return mixing.mix_sources(docs, temperature=MIXING_TEMPERATURE)
 
 
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:

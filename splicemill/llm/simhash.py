@@ -137,4 +137,5 @@ def link_fingerprints(prints: DataFrame, radius: int, max_bucket: int) -> DataFr
         if pending is not None:
             crowded = pending.select("fingerprint", "mask").distinct()
             pending = materialize(map_rows(crowded, refine, "fingerprint long, masks array<long>"))
-    return map_rows(buckets.select("members").where("size(members) > 1"), link, "high long, low long")
+    shared = buckets.select("members").where("size(members) > 1")
+    return map_rows(shared, link, "high long, low long")

@@ -92,7 +92,9 @@ class TokenStore:
         encoded.write.options(**layout.options()).parquet(f"{self.path}/tokens")
 
         parts = self._tokens().groupBy("part")
-        totals = parts.agg(F.count("*").alias("n_documents"), F.sum("n_tokens").alias("part_tokens"))
+        totals = parts.agg(
+            F.count("*").alias("n_documents"), F.sum("n_tokens").alias("part_tokens")
+        )
         before = F.expr("sum(part_tokens) OVER (ORDER BY part) - part_tokens")
         totals.withColumn("tokens_before", before).write.parquet(f"{self.path}/manifest")
 
@@ -108,7 +110,7 @@ class TokenStore:
         return self.documents().drop("token_ids")
 
     def token_range(self, start: int, stop: int) -> DataFrame:
-        """Read the ids from place ``start`` up to ``stop``, as ``documents`` cut to that stretch."""
+        """Read the ids from place ``start`` up to ``stop``, as ``documents`` cut to size."""
         ends = (
             self._manifest()
             .where(f"tokens_before < {stop} AND tokens_before + part_tokens > {start}")

@@ -8,7 +8,9 @@ from tests.made_up import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 
-FUNCTION_WORDS = {"en": "the of and to in is that it".split(), "de": "der die und zu das von".split()}
+FUNCTION_WORDS = {
+    "en": "the of and to in is that it".split(), "de": "der die und zu das von".split()
+}
 SYLLABLES = "ba ro mi ten sul ka lo ver é ün na pe dor shi gam tu".split()
 
 

@@ -29,7 +29,9 @@ def by_all_pairs(vectors: np.ndarray, labels: np.ndarray) -> list[tuple]:
 
 def clustered(seed: int, sizes_and_noise: list[tuple[int, float]]) -> np.ndarray:
     rng = np.random.default_rng(seed)
-    groups = [rng.normal(size=24) + rng.normal(size=(n, 24)) * noise for n, noise in sizes_and_noise]
+    groups = [
+        rng.normal(size=24) + rng.normal(size=(n, 24)) * noise for n, noise in sizes_and_noise
+    ]
     return rng.permutation(np.concatenate(groups))
 
 

@@ -37,8 +37,8 @@ def test_only_the_story_is_left(kind):
 
 def test_all_blocks_of_the_article_stay_in_order():
     page = f"""<article><header><h1>Flood &amp; ferry</h1><p>Posted today</p></header>
-        Lead\t in<section><h2>Night</h2>{STORY}<ul><li>a<li>b &lt;i&gt;&#233;&amp;amp;</ul></section>
-        <section><p>No <a href="x">li</a>nk&nbsp; lost.</p><p>No link lost.</p></section></article>"""
+        Lead\t in<section><h2>Night</h2>{STORY}<ul><li>a<li>b &lt;i&gt;&#233;&amp;amp;</ul>
+        </section><section><p>No <a href="x">li</a>nk&nbsp; lost.</p><p>No link lost.</p>"""
     assert main_text(page).split("\n") == [
         "Flood & ferry",
         "Lead in",

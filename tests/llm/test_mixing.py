@@ -14,7 +14,9 @@ from tests.llm.corpora import documents
 
 def corpus(spark, n_rows: int):
     source = "CASE WHEN id % 10 < 8 THEN 'hot' WHEN id % 10 = 8 THEN 'rare' END"
-    return spark.range(n_rows).selectExpr("id AS doc_id", "'some text' AS text", f"{source} AS source")
+    return spark.range(n_rows).selectExpr(
+        "id AS doc_id", "'some text' AS text", f"{source} AS source"
+    )
 
 
 def shares(mixed) -> dict:
@@ -31,7 +33,9 @@ def test_named_weights_are_met_and_others_get_nothing(spark):
 def test_temperature_evens_out_sources(spark):
     total = math.sqrt(8) + 2
     expected = {"hot": math.sqrt(8) / total, "rare": 1 / total, None: 1 / total}
-    assert shares(mix_sources(corpus(spark, 20_000), temperature=2)) == pytest.approx(expected, abs=0.01)
+    assert shares(mix_sources(corpus(spark, 20_000), temperature=2)) == pytest.approx(
+        expected, abs=0.01
+    )
 
 
 def test_counts_follow_the_poisson_distribution(spark):

@@ -6,7 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from splicemill.llm import embeddings, extraction, mixing, quality, queries, repeats, sharding, simhash
+from splicemill.llm import (
+    embeddings,
+    extraction,
+    mixing,
+    quality,
+    queries,
+    repeats,
+    sharding,
+    simhash,
+)
 from splicemill.llm.token_store import TokenStore
 from splicemill.llm.tokens import Vocabulary
 from splicemill.storage.scratch import scratch_path
@@ -34,7 +43,9 @@ OPERATORS = {
     "token_store": stored_tokens,
     "cut_repeats": repeats.cut_repeats,
     "repeat_groups": repeats.repeat_groups,
-    "sharding": lambda docs: sharding.assign_shards(docs, 3, sharding.record_size(), ["text", "doc_id"]),
+    "sharding": lambda docs: sharding.assign_shards(
+        docs, 3, sharding.record_size(), ["text", "doc_id"]
+    ),
     "embeddings": embeddings.embedding_groups,
     "mixing": mixing.mix_sources,
     "simhash": simhash.simhash_groups,

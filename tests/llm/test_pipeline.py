@@ -69,7 +69,7 @@ def test_stored_tokens_are_digested(spark, small_study, texts, encode):
 
 def test_repeated_passages_are_digested(spark, small_study, texts):
     expected = [
-        (key, size := len(texts[key].encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
+        (key, n := len(texts[key].encode()), n - len(kept), len(spans), sha256(kept).hexdigest())
         for key, spans, kept in cut_by_brute_force(list(texts.items()), 400)
     ]
     assert tuples(queries.repeated_passages(spark, small_study)) == sorted(expected)

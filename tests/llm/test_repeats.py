@@ -28,7 +28,9 @@ def cut_by_brute_force(rows: list[tuple], window: int) -> list[tuple]:
 
 def cut(spark, rows: list[tuple], *settings: int) -> list[tuple]:
     found = repeats.cut_repeats(documents(spark, rows), *settings).collect()
-    plain = [(row.doc_id, list(map(tuple, row.removed_spans)), bytes(row.kept_bytes)) for row in found]
+    plain = [
+        (row.doc_id, list(map(tuple, row.removed_spans)), bytes(row.kept_bytes)) for row in found
+    ]
     return sorted(plain, key=str)
 
 
@@ -49,7 +51,9 @@ def test_odd_rows_are_cut_like_any_others(spark):
 
 
 def test_least_length_is_exact_and_no_match_crosses_texts(spark):
-    passage, other, split = (prose(seed, 200).encode("ascii", "ignore").decode() for seed in range(3))
+    passage, other, split = (
+        prose(seed, 200).encode("ascii", "ignore").decode() for seed in range(3)
+    )
     rows = [
         (1, f"<{passage[:400]}>{other[:399]}!"),
         (2, f"[{passage[:400]}]{other[:399]}?"),
@@ -85,11 +89,12 @@ def test_segments_of_a_sliced_text_hold_every_window_once(monkeypatch):
 
 def test_scan_reports_nested_repeats_but_none_that_extends_to_the_left():
     texts = [b"1abANCHORxy1", b"2abANCHORxy2", b"3abANCHORz33", b"44cANCHORxy4"]
+    segments = [Segment(text, lead=3, copies=1) for text in texts]
     found = {
         texts[suffixes[first][0]][suffixes[first][1] :][:length]: sorted(
             number for number, _ in suffixes[first:stop]
         )
-        for suffixes, intervals in suffix_array.maximal_repeats([Segment(t, 3, 1) for t in texts], 6)
+        for suffixes, intervals in suffix_array.maximal_repeats(segments, 6)
         for length, first, stop in intervals
     }
     assert found == {
@@ -115,6 +120,8 @@ def test_groups_are_whole_passages_with_all_their_occurrences(spark):
 def test_dropping_passages_leaves_whole_characters(spark):
     passage = prose(1, 80)
     # These pairs of characters end, and begin, with equal bytes.
-    rows = [(1, f"aé{passage}日b"), (2, f"cũ{passage}旦d"), (3, passage), (4, None), (5, ""), (6, "é")]
+    rows = [
+        (1, f"aé{passage}日b"), (2, f"cũ{passage}旦d"), (3, passage), (4, None), (5, ""), (6, "é")
+    ]
     kept = repeats.drop_repeated_passages(documents(spark, rows))
     assert tuples(kept, "doc_id", "text") == [(1, "ab"), (2, "cd"), (4, None), (5, ""), (6, "é")]

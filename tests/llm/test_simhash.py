@@ -71,6 +71,8 @@ def test_crowded_buckets_are_split_without_losing_a_link(cluster_spark):
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
-    rows = [(None, text), (5, text.replace(" ", "\n")), (3, text), (3, text), (3, "other"), (8, None)]
+    rows = [
+        (None, text), (5, text.replace(" ", "\n")), (3, text), (3, text), (3, "other"), (8, None)
+    ]
     kept = simhash.drop_near_duplicates(documents(spark, [*rows, (9, " ")]))
     assert tuples(kept, "doc_id", "text") == [(3, text), (3, "other"), (8, None)]

@@ -41,7 +41,9 @@ def test_encoder_equals_the_tokenizer_even_when_its_cache_overflows(name, monkey
 def test_every_row_comes_back_in_id_order_without_gaps(store, encode):
     rows = store.documents().orderBy("start").collect()
     expected = [(doc_id, [*encode(text), 2]) for doc_id, text, *_ in ODD_ROWS]
-    assert sorted(((row.doc_id, row.token_ids) for row in rows), key=str) == sorted(expected, key=str)
+    assert sorted(((row.doc_id, row.token_ids) for row in rows), key=str) == sorted(
+        expected, key=str
+    )
     ids = [row.doc_id for row in rows]
     assert ids == [None, None, *sorted(ids[2:])]
     place = 0
