@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns of the documents, so they can be run alone or in another order.
+last return the columns of the documents, so they can be run alone or in another order. Further
+columns pass through them unchanged whatever their names, and an empty table stays empty.
 """
 
 from functools import partial
@@ -12,30 +13,50 @@ from pyspark.sql import functions as F
 from splicemill.llm import mixing, packing, quality, queries, repeats, simhash
 from splicemill.storage.parquet import materialize_result
 
+# About fifty words: long enough that prose does not repeat it by chance.
+MIN_PASSAGE_BYTES = 300
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or unlike their language."""
+    """Drop documents that are short, repetitive or unlike their language.
+
+    Null and empty texts go. A null language counts as the nearest one, and repeated rows all get
+    the same verdict.
+    """
     return quality.drop_poor_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Null ids come last. Repeated rows are one group, and so are all texts without words.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.SIMHASH_RADIUS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the long passages that still occur more than once."""
-    cut = repeats.drop_repeated_passages(docs, queries.MIN_REPEAT_BYTES)
+    """Cut out every occurrence of the passages that still repeat, and count the characters again.
+
+    A text that repeats from end to end goes, as does a long repeated row. Null and empty texts
+    stay.
+    """
+    cut = repeats.drop_repeated_passages(docs, MIN_PASSAGE_BYTES)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources and shuffle. Copies of a document keep its id."""
+    """Even out the sources and shuffle. Copies of a document keep its id.
+
+    Null is a source of its own, one without any text goes, and repeated rows are each copied.
+    """
     return mixing.mix_sources(docs, temperature=queries.MIXING_TEMPERATURE, annotate=False)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every copy its token ids and its place in a sequence."""
+    """Give every piece of every copy its token ids and its place in a sequence.
+
+    A null or empty text is the end id alone. Only the id of a document's columns is carried over.
+    """
     placed = packing.pack_pieces(queries.checked_pieces(docs), queries.SEQUENCE_TOKENS)
     return placed.select(*placed.drop("tokens").columns, "tokens")
 
