@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splicemill.functions.student import with_p_values
+from splicemill.functions.text import bare_seqname
 from splicemill.operators.differential import with_q_values
 from splicemill.operators.samples import JUNCTION_LABEL, positive_counts, with_tissue
 from splicemill.plans.axes import leading_axes
@@ -71,6 +72,19 @@ def usage_tests(
     )
 
 
+def screen_patients(rows: DataFrame) -> DataFrame:
+    """List the abnormally used junctions in a merged cohort whose rows name their own ``tissue``.
+
+    Laboratories differ in how they write names. So tissues are compared in lower case, and a
+    sequence goes by its most frequent spelling, with or without ``chr``.
+    """
+    bare = rows.selectExpr("*", f"{bare_seqname('seqname')} AS bare")
+    spellings = materialize(bare.groupBy("bare").agg(F.mode("seqname", True).alias("seqname")))
+    tissues = rows.groupBy("sample_id").agg(F.mode(F.lower("tissue"), True).alias("tissue"))
+    junctions = join_lookup(bare.drop("seqname", "tissue"), spellings, ["bare"], ["start_pos"])
+    return usage_tests(junctions, materialize(tissues)).where("is_outlier").drop("is_outlier")
+
+
 def outlier_samples(tests: DataFrame) -> DataFrame:
     """Count each tested sample's outliers, name the strongest, and flag unusually many."""
     shown = [*JUNCTION, "usage", "expected_usage", "q_value"]

@@ -44,3 +44,8 @@ def junction_usage_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's observed and expected usage of each contested junction, with q-values."""
     study = Study(spark, data_dir)
     return outliers.usage_tests(study.junctions, study.tissues)
+
+
+def patient_splicing_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The junctions that a patient uses abnormally, once tissue and batch are accounted for."""
+    return outliers.screen_patients(Study(spark, data_dir).table("patient_junctions"))

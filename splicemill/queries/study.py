@@ -23,6 +23,7 @@ TABLES = {
     "star_lines": schemas.STAR_LINES,
     "labelled_lines": schemas.LABELLED_LINES,
     "isoform_labels": schemas.ISOFORM_LABELS,
+    "patient_junctions": schemas.PATIENT_JUNCTIONS,
 }
 
 # The version that ``gene_features`` holds, and those of ``gff_lines`` that queries single out.

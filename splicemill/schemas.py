@@ -23,6 +23,10 @@ LABELLED_FIELDS = (
     "seqname string, start_pos bigint, end_pos bigint, nstrand int, unique_reads bigint, "
     "tissue string"
 )
+PATIENT_JUNCTIONS = (
+    "sample_id string, tissue string, seqname string, start_pos bigint, end_pos bigint, "
+    "unique_reads bigint"
+)
 SAMPLE_SHEET = "row_id bigint, source_name string, ena_run string, listed_at timestamp"
 ISOFORM_LABELS = "label_id bigint, transcript_id string, functional int, labelled_at timestamp"
 

@@ -10,7 +10,7 @@ from splicemill.learning.profiles import cluster_tissue_profiles
 from splicemill.queries import models
 from splicemill.queries.catalog import QUERIES
 from splicemill.queries.study import Study
-from splicemill.schemas import JUNCTION, TISSUE_PEAKS
+from splicemill.schemas import JUNCTION, PATIENT_JUNCTIONS, TISSUE_PEAKS
 from splicemill.storage.parquet import materialize
 from tests.comparing import assert_same_table, defined_table, tuples
 from tests.made_up import frame, junction_row, sheet_rows, write_study
@@ -221,3 +221,20 @@ def test_planted_outliers_stand_out_from_tissue_and_batch_effects(
 @pytest.mark.parametrize("name", [n for n, q in QUERIES.items() if q.__module__ == models.__name__])
 def test_models_of_an_empty_study_are_empty(spark, empty_study, name):
     assert QUERIES[name](spark, empty_study).isEmpty()
+
+
+def test_patients_are_screened_whatever_their_laboratory_writes(spark):
+    rng = np.random.default_rng(7)
+    usage = np.full((24, 30), 0.6)
+    usage[12:, :10], usage[3, 20] = 0.2, 0.05
+    rows = [
+        (f"P{n}", "liver" if n < 12 else "Skin" if n == 12 else "skin", "1" if n == 3 else "chr1")
+        + (1000 * gene + 1, 1000 * gene + end, int(reads))
+        for (n, gene), included in np.ndenumerate(rng.binomial(500, usage))
+        for end, reads in {100: included, 300: 500 - included}.items()
+    ]
+    found = outliers.screen_patients(frame(spark, rows + rows[:50], PATIENT_JUNCTIONS))
+    assert tuples(found, "sample_id", "seqname", "end_pos") == [
+        ("P3", "chr1", 20100),
+        ("P3", "chr1", 20300),
+    ]
