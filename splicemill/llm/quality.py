@@ -19,7 +19,6 @@ from splicemill.plans.salting import join_lookup
 from splicemill.plans.windows import top_per_group
 from splicemill.storage.parquet import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 # Lower-case or caseless letters, sentence punctuation, capitals and digits. The two further
 # classes are all other characters of words, and the white space between words.
@@ -44,6 +43,7 @@ class QualityRules:
     max_class_distance: float = 0.2
     max_word_distance: float = 0.3
     common_words: int = 24
+    common_word_letters: int = 4
     min_reference_documents: int = 10
     rival_languages: int = 8
 
@@ -71,17 +71,15 @@ def score_quality(
     references = materialize(language_references(docs, rules) if references is None else references)
     rows = boxed(docs, lang=F.col("lang").cast("string"))
     rows = join_lookup(rows, references, ["lang"], ["row.text", "row.doc_id"], "left")
-    rows = _with_base_counts(_with_classes(rows.withColumn("text", text_of("row.text"))))
+    rows = _with_words(rows.withColumn("text", text_of("row.text")))
+    rows = _with_base_counts(_with_classes(rows))
 
     rivals = _largest(references, rules.rival_languages)
-    longest = F.expr("max(array_max(transform(reference.words, word -> octet_length(word))))")
-    longest_word = references.agg(longest).first()[0] or 0
     class_limit = _limit(rules.max_class_distance, N_CLASSES, F.col("word_chars"))
     word_limit = _limit(rules.max_word_distance, rules.common_words + 1, F.col("n_words"))
     judged = F.expr(f"n_words >= {max(rules.min_words, 1)} AND (lang IS NULL OR n_documents > 0)")
-    rows = rows.withColumn(
-        "short_words", F.filter("words", lambda word: F.octet_length(word) <= longest_word)
-    ).withColumns(
+    short_words = F.filter("words", lambda word: F.length(word) <= rules.common_word_letters)
+    rows = rows.withColumn("short_words", _spaced(F.array_join(short_words, "  "))).withColumns(
         {
             "class_distance": F.when(judged, _nearest(_class_distance, class_limit, rivals)),
             "word_distance": F.when(judged, _nearest(_word_distance, word_limit, rivals)),
@@ -90,9 +88,8 @@ def score_quality(
 
     measures = [*COUNTS, "class_distance", "word_distance"]
     fenced = with_computed_once(rows, measures=f"struct({', '.join(measures)})")
-    failed = (
-        f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
-    )
+    repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
+    failed = f"n_words < {rules.min_words} OR {repetitive}"
     diverges = (F.col("class_distance") > class_limit) | (F.col("word_distance") > word_limit)
     verdicts = (
         fenced.select("row", "measures.*")
@@ -111,27 +108,30 @@ def drop_poor_documents(
 
 
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Learn a ``reference`` for each ``lang`` with enough documents (``n_documents``) of words.
+    """Learn a ``reference`` for each ``lang`` with enough non-empty documents, ``n_documents``.
 
     It has each character class's median share, which a minority of junk cannot move, and the most
-    frequent words of letters with their shares of all words.
+    frequent words of a few letters, its function words, with their shares of all words.
     """
-    texts = docs.select(F.col("lang").cast("string"), text_of().alias("text"))
+    texts = _with_words(docs.select(F.col("lang").cast("string"), text_of().alias("text")))
     # Rounding keeps an exact median's state to a thousand values, whatever a language's size.
     medians = ", ".join(f"median(round(class_shares[{i}], 3))" for i in range(N_CLASSES))
-    totals = (
-        _with_classes(texts.where(F.col("text").rlike(WORD)))
+    classes = (
+        _with_classes(texts)
         .groupBy("lang")
         .agg(
-            F.expr("count(*) AS n_documents"),
-            F.expr("sum(n_words) AS n_words"),
-            F.expr(f"array({medians}) AS medians"),
+            F.expr("count(class_shares[0]) AS n_documents"), F.expr(f"array({medians}) AS medians")
         )
         .where(f"n_documents >= {rules.min_reference_documents} AND array_max(medians) > 0")
     )
-    counts = texts.select("lang", F.explode(_words()).alias("word")).groupBy("lang", "word").count()
-    # Tying the test to the count makes Spark apply it to distinct words, not to every occurrence.
-    of_letters = counts.where(F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+$"), F.col("count")) > 0)
+    short = F.when(F.length("word") <= rules.common_word_letters, F.col("word")).otherwise("")
+    counts = materialize(
+        texts.select("lang", F.explode_outer("words").alias("word"))
+        .groupBy("lang", short.alias("word"))
+        .agg(F.count("word").alias("count"))
+    )
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("n_words")).join(classes, "lang")
+    of_letters = counts.where(F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
     common = (
         top_per_group(of_letters, ["lang"], "count DESC, word", rules.common_words)
         .groupBy("lang")
@@ -155,19 +155,25 @@ def jensen_shannon(first: Column, second: Column) -> Column:
     return F.sqrt(F.abs(_sum(terms)) / 2)
 
 
-def _words() -> Column:
-    return F.regexp_extract_all("text", F.lit(WORD), 0)
+def _with_words(rows: DataFrame) -> DataFrame:
+    """Split at ASCII white space. Splitting at one plain character is much the fastest way."""
+    return (
+        rows.withColumn("flat", F.regexp_replace("text", r"[\x09-\x0D]", " "))
+        .withColumn("between_spaces", F.split("flat", " "))
+        .withColumn("words", F.array_remove("between_spaces", ""))
+    )
 
 
 def _with_classes(rows: DataFrame) -> DataFrame:
-    """Count classes by taking them out in turn, so that only the first pass sees a long string."""
-    rows = rows.withColumn("words", _words()).withColumns(
-        {"n_words": F.size("words").cast("long"), "rest_0": F.array_join("words", "")}
-    )
+    """Count classes by taking them out in turn, after a quick pass that leaves few characters."""
+    rows = rows.withColumn("rest_0", F.regexp_replace("flat", "[a-z ]+", ""))
     for i, pattern in enumerate(CHARACTER_CLASSES):
         rows = rows.withColumn(f"rest_{i + 1}", F.regexp_replace(f"rest_{i}", pattern, ""))
-    rests = [f"rest_{i}" for i in range(N_CLASSES - 1)]
-    rows = rows.withColumn("sizes", F.array(*map(F.length, ["text", *rests]), F.lit(0)))
+    rests = [f"rest_{i + 1}" for i in range(len(CHARACTER_CLASSES))]
+    in_words = F.length("flat") - F.size("between_spaces") + 1
+    rows = rows.withColumn(
+        "sizes", F.array(F.length("flat"), in_words, *map(F.length, rests), F.lit(0))
+    )
     sizes = [F.col("sizes")[i] for i in range(N_CLASSES + 1)]
     return rows.withColumns(
         {
@@ -184,31 +190,31 @@ def _with_base_counts(rows: DataFrame) -> DataFrame:
     Windows are sorted as numbers that hold a hash above a place. Only those whose hash recurs are
     then sorted and compared as text, so the count is exact and a long text costs n log n.
     """
-    hashed = (
-        "transform(slice(words, 1, greatest(size(words) - 2, 0)),"
-        " (word, i) -> shiftleft(bigint(hash(word, words[i + 1], words[i + 2])), 32) + i)"
-    )
-    suspects = f"transform({_recurring('hashed', '{} >> 32')}, entry -> int(entry & {2**31 - 1}))"
-    spelled = (
-        f"transform({suspects},"
-        " i -> struct(concat_ws(' ', words[i], words[i + 1], words[i + 2]) AS text, i AS place))"
-    )
-    covered = f"transform({_recurring('spelled', '{}.text')}.place, i -> array(i, i + 1, i + 2))"
+    firsts = "slice(word_hashes, 1, greatest(size(words) - 2, 0))"
+    # Spark sorts numbers far faster if it knows that none is null.
+    mixed = "ifnull(first ^ (word_hashes[i + 1] << 11) ^ (word_hashes[i + 2] << 22), 0)"
+    hashed = f"transform({firsts}, (first, i) -> {mixed} >> 32 << 32 | i)"
+    if_alike = "(a, b) -> IF((a ^ b) >> 32 = 0, array(a, b), array())"
+    twins = f"flatten(zip_with(hashed, slice(hashed, 2, size(hashed)), {if_alike}))"
+    suspects = f"array_distinct(transform({twins}, entry -> int(entry & {2**31 - 1})))"
+    window = "concat_ws(' ', words[i], words[i + 1], words[i + 2])"
+    spelled = f"transform({suspects}, i -> struct({window} AS text, i AS place))"
+    recurs = "it.text IN (get(spelled, j - 1).text, get(spelled, j + 1).text)"
+    newly_covered = "transform(places, (place, j) -> least(place - get(places, j - 1), 3))"
     return (
-        rows.withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
+        rows.withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")))
         .withColumn("n_dup_lines", F.expr("bigint(size(lines) - size(array_distinct(lines)))"))
+        .withColumn("n_words", F.size("words").cast("long"))
+        .withColumn("word_hashes", F.expr("transform(words, word -> xxhash64(word))"))
         .withColumn("hashed", F.sort_array(F.expr(hashed)))
         .withColumn("spelled", F.sort_array(F.expr(spelled)))
-        .withColumn("n_repeat_words", F.expr(f"bigint(size(array_distinct(flatten({covered}))))"))
+        .withColumn("places", F.expr(f"sort_array(filter(spelled, (it, j) -> {recurs}).place)"))
+        .withColumn(
+            "n_repeat_words", F.expr(f"aggregate({newly_covered}, 0L, (n, new) -> n + new)")
+        )
     )
 
 
-def _recurring(ordered: str, key: str) -> str:
-    """SQL for the entries of a sorted array that have the same ``key`` as a neighbour."""
-    own, before, after = map(key.format, ["it", f"get({ordered}, j - 1)", f"get({ordered}, j + 1)"])
-    return f"filter({ordered}, (it, j) -> ({own}) = ({before}) OR ({own}) = ({after}))"
-
-
 def _largest(references: DataFrame, count: int) -> Column:
     """The references of the ``count`` largest languages, as a constant array."""
     largest = references.orderBy(F.desc("n_documents"), "lang").limit(count).collect()
@@ -228,10 +234,15 @@ def _class_distance(reference: Column) -> Column:
     return jensen_shannon(F.col("class_shares"), reference["class_shares"])
 
 
+def _spaced(text: Column) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))
+
+
 def _word_distance(reference: Column) -> Column:
     def share(word: Column) -> Column:
-        others = F.size(F.array_remove("short_words", word))
-        return (F.size("short_words") - others) / F.col("n_words")
+        others = F.replace("short_words", _spaced(word))
+        removed = F.octet_length("short_words") - F.octet_length(others)
+        return removed / (F.octet_length(word) + 2) / F.col("n_words")
 
     own = F.transform(reference["words"], share)
     return jensen_shannon(_with_remainder(own), _with_remainder(reference["word_shares"]))
