@@ -42,6 +42,8 @@ FURNITURE_WORDS = set(
     " menu modal nav navbar navigation newsletter notice pager pagination popup promo related"
     " replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Names such as "has-sidebar" or "tag-social" say what an element has, not what it is.
+NAME_OF_FEATURE = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Eight digits already name no character, and Python refuses to convert thousands of them.
 LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -223,7 +225,8 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 def _is_named_as_furniture(attributes: dict[str, str]) -> bool:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    return any(word.lower() in FURNITURE_WORDS for word in NAME_WORD.findall(names))
+    words = NAME_WORD.findall(NAME_OF_FEATURE.sub("", names))
+    return any(word.lower() in FURNITURE_WORDS for word in words)
 
 
 def _score(elements: list[_Element], blocks: list[_Block]) -> None:

@@ -152,7 +152,7 @@ class _Search:
         found = self._scan(bounded)
         if hot is not None:
             crowd = hot.selectExpr("struct(bucket AS id, variant AS hash) AS key", "data", "copies")
-            inner = self._within(crowd, max(1, choices // REFINEMENT))
+            inner = self._within(materialize(crowd.distinct()), max(1, choices // REFINEMENT))
             found = found.union(inner.select("key.*", "start", "length", "repeat"))
         return salted_join(places, found, ["bucket", "variant"], ["key", "start"]).selectExpr(
             "key", "start + offset AS start", "length", "repeat"

@@ -23,7 +23,8 @@ PAGES = {
     "split": f"""<div><div><p>{FIRST}</p></div><div class="ad">Buy, buy, buy</div>
         <div><p>{SECOND}</p></div><div><ul>{LINKS}</ul></div></div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{FIRST}<br><br>{SECOND}</table>",
-    "wrapped": f'<body class="has-sidebar"><form><div class="with-ads"><main>{STORY}</main>',
+    "wrapped": f'<body class="menu-open"><form><div class="ads-layout"><main>{STORY}</main>',
+    "tagged": f'<div class="page-with-sidebar"><div class="post tag-social has-comments">{STORY}',
     "unclosed": f"<head><title>Site</title><article><p><b>{FIRST}<br><p></i></div>{SECOND}",
     "hidden": f"""<article><script>x = "</p>"</script><style>p {{}}</style><!-- <p>no</p> -->
         {STORY}<p hidden>no</p><p style="display: none">no</p><![unknown]><ul>{LINKS}</ul>""",

@@ -72,6 +72,7 @@ def test_near_copies_and_periodic_texts(spark, window, alphabet):
 
 def test_hot_buckets_are_cut_again_without_changing_the_result(cluster_spark):
     rows = near_copies(5, 60, "abc")
+    rows += rows[:1] * 5
     assert cut(cluster_spark, rows, 90, 2) == cut_by_brute_force(rows, 90)
 
 
