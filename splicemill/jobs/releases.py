@@ -59,11 +59,11 @@ def score_all_releases(
     output: str,
     redo: Collection[str] = (),
 ) -> DataFrame:
-    """Store each version's introns and transcript scores; return the scores of all versions.
+    """Store each version's introns and transcript scores; return all that are of this cohort.
 
-    Every stored version is scored, unless its scores come from its current introns and these very
-    peaks. So a restart finishes what a stop left undone, and another cohort is scored anew. A full
-    scoring run is replaced by a full one. The peaks are computed once for all versions.
+    A version is scored unless its scores come from its current introns and these very peaks. So a
+    restart finishes what a stop left undone, and another cohort is scored anew. A full scoring run
+    is replaced by a full one. The peaks are computed once for all versions.
     """
     store = ReleaseStore(spark, output)
 
@@ -72,23 +72,30 @@ def score_all_releases(
         return by_tissue, materialize(junction_peaks(by_tissue)), cohort
 
     with scratch_scope(spark):
-        _, reduced = concurrently(
+        _, (by_tissue, peaks, cohort) = concurrently(
             spark, partial(store_all_introns, spark, annotations, output, redo), reduce_cohort
         )
-        versions = store.versions(ANNOTATION)
-        concurrently(spark, *(partial(_score, store, version, *reduced) for version in versions))
+        annotated = annotations.keys() & store.versions(ANNOTATION)
+        due = annotated.difference(_up_to_date(store, cohort))
+        concurrently(spark, *(partial(_score, store, v, by_tissue, peaks, cohort) for v in due))
     scores = store.across_versions(SCORES, "transcript_scores")
-    return scores.where(scores[VERSION].isin(versions))
+    return scores.where(scores[VERSION].isin(_up_to_date(store, cohort)))
+
+
+def _up_to_date(store: ReleaseStore, cohort: str) -> list[str]:
+    def is_current(version: str) -> bool:
+        report = store.current(version, SCORES).report()
+        if report.get("cohort") != cohort:
+            return False
+        return report["annotation_run"] == store.current(version, ANNOTATION).name
+
+    return list(filter(is_current, store.versions(SCORES)))
 
 
 def _score(
     store: ReleaseStore, version: str, by_tissue: DataFrame, peaks: DataFrame, cohort: str
 ) -> None:
     annotation = store.current(version, ANNOTATION)
-    inputs = {"annotation_run": annotation.name, "cohort": cohort}
-    if version in store.versions(SCORES):
-        if inputs.items() <= store.current(version, SCORES).report().items():
-            return
     introns, in_full = annotation.table("introns"), store.has_full_run(version, SCORES)
     with store.new_run(version, SCORES) as run:
         if in_full:
@@ -96,4 +103,4 @@ def _score(
         else:
             scores = score_transcripts(score_junctions(introns, peaks), keep_junction=True)
             counts = {"transcripts": run.save("transcript_scores", scores)["n_rows"]}
-        run.save_report(inputs | counts)
+        run.save_report({"annotation_run": annotation.name, "cohort": cohort} | counts)

@@ -42,12 +42,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop each action's shuffle files when it ends, not at some later collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    was_off = spark.conf.get(SHUFFLE_CLEANUP) != "true"
+    if was_off:
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        if was_off:
+            spark.conf.set(SHUFFLE_CLEANUP, "false")
 
 
 def process_folder(spark: SparkSession) -> str:
