@@ -47,6 +47,7 @@ NAME_OF_FEATURE = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Eight digits already name no character, and Python refuses to convert thousands of them.
 LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+UNFINISHED_MARKUP = re.compile(r"<[a-zA-Z!/?]")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The shares of a paragraph's points that go to its container and to the ancestors above that.
@@ -152,7 +153,9 @@ class _Page(HTMLParser):
         self._pieces: list[str] = []
         self._link_chars = 0
         self.feed(LONG_REFERENCE.sub(r"&#\1", html))
-        self.close()
+        # Browsers drop a tag or comment that never ends. Closing would read it again and again.
+        if not UNFINISHED_MARKUP.match(self.rawdata):
+            self.close()
         self._end_block()
         self._exclude_furniture()
 

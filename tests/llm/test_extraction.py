@@ -58,6 +58,11 @@ def test_very_long_and_very_deep_pages_are_read_whole():
     assert main_text("<div><b>" * 20_000 + FIRST) == FIRST
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "</", "<?", "<a href='"])
+def test_markup_that_never_ends_is_dropped_in_one_pass(opening):
+    assert main_text(f"<p>{FIRST}{opening * 50_000}") == FIRST
+
+
 def test_no_tag_soup_raises_an_error():
     pick = random.Random(1)
     names = "p li td tr a b div article main h1 svg nav body br script".split()
