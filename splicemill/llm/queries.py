@@ -8,7 +8,6 @@ import os
 import zlib
 from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from splicemill.llm.simhash import simhash_groups
 from splicemill.llm.token_store import TokenStore
 from splicemill.llm.tokens import Vocabulary
 from splicemill.plans.sizing import input_bytes
+from splicemill.plans.tasks import map_batches
 from splicemill.storage.scratch import scratch_path
 
 DOCUMENT_VOCABULARY = "word_bpe_49k.json"
@@ -50,15 +50,16 @@ def vocabulary_path(name: str) -> str:
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to a token store, and read back each one's place, size and checksum."""
 
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        ids, bounds = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
-        return pa.array([zlib.crc32(ids[a:b]) for a, b in pairwise(bounds)], pa.int64())
+    def with_checksums(batches):
+        for *metadata, lists in (batch.columns for batch in batches):
+            ids, bounds = lists.values.to_numpy(), lists.offsets.to_pylist()
+            yield *metadata, [zlib.crc32(ids[a:b].astype("<u4")) for a, b in pairwise(bounds)]
 
     store = TokenStore(spark, scratch_path(spark, "tokens"))
     vocabulary = Vocabulary(spark, vocabulary_path(DOCUMENT_VOCABULARY))
     store.write(read_table(spark, folder, "documents"), vocabulary, STORE_END_ID)
-    return store.documents().withColumn("ids_crc32", checksum("token_ids")).drop("token_ids")
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return map_batches(store.documents(), with_checksums, schema)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

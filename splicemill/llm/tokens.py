@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-TEXT_BYTES_PER_SLICE = 6 * 2**20
-MAX_CACHE_BYTES = 64 * 2**20
+TEXT_BYTES_PER_SLICE = 4 * 2**20
+MAX_CACHE_BYTES = 48 * 2**20
 TEXTS_PER_CALL = 512
 
 IDS = pa.list_(pa.int32())
@@ -82,10 +82,9 @@ class Encoder:
         missing = np.flatnonzero(place < 0)
         place[missing] = len(self._words) + np.arange(len(missing))
         new_words = words.take(missing)
-        self._words, self._word_ids = (
-            pa.concat_arrays([self._words, new_words]),
-            pa.concat_arrays([self._word_ids, self._encode_each(new_words)]),
-        )
+        new_ids = self._encode_each(new_words)
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
         return self._word_ids.take(place)
 
 
@@ -105,6 +104,8 @@ def encode_documents(
             bounds = encoded.offsets.to_numpy()
             ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id)
             yield rows, ids, bounds + np.arange(len(bounds))
+        # The cache is copied as it grows, and Arrow would hold on to the space of the old copies.
+        pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=2)
