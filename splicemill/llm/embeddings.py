@@ -78,7 +78,7 @@ def embedding_groups(
 
 def _node_results(nodes: DataFrame, graph: Graph, search: Descent, tile_size: int) -> DataFrame:
     """Give each node's ``digest``, its number of links and its group's ``least_id``."""
-    edges = graph.links.union(graph.bridges).selectExpr(
+    edges = graph.bridges.selectExpr(
         "greatest(node, neighbour) AS high", "least(node, neighbour) AS low"
     )
     rooted = materialize(

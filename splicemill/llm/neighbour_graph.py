@@ -53,8 +53,8 @@ class Descent:
 class Graph(NamedTuple):
     """The ``links`` in each node's list, and the mean share of a node's links that were found.
 
-    A full list has no room for all of them, so ``bridges`` keeps connected whatever was ever
-    linked.
+    ``bridges`` are far fewer edges that connect whatever was ever found to be linked, even where a
+    full list had no room for the link.
     """
 
     links: DataFrame
@@ -175,6 +175,9 @@ def _propose(
     ids: np.ndarray, vectors: np.ndarray, floors: np.ndarray, search: Descent
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Offer each of a few nodes its best partners among them. A bridge has NaN for a cosine."""
+    # In this order bridges lead to low numbers, so those of overlapping groups mostly coincide.
+    order = np.argsort(ids)
+    ids, vectors, floors = ids[order], vectors[order], floors[order]
     cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, BELOW_ANY_COSINE)
     partners = np.argsort(-cosines, axis=1)[:, : search.max_neighbours]
