@@ -38,19 +38,17 @@ def map_batches(
 
 
 def map_rows(
-    rows: DataFrame,
-    function: Callable[[Iterator[tuple]], Iterable[tuple]],
-    schema: str,
-    batch_rows: int = 4096,
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Like ``map_batches``, for a function from a stream of tuples to another."""
+    return map_batches(rows, lambda batches: as_columns(function(tuples(batches))), schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
-        results = iter(function(tuples(batches)))
-        while some := list(islice(results, batch_rows)):
-            yield zip(*some)
 
-    return map_batches(rows, run, schema)
+def as_columns(rows: Iterable[tuple], batch_rows: int = 4096) -> Iterator[Iterable]:
+    """Gather a stream of tuples into the columns of one batch after another."""
+    rows = iter(rows)
+    while some := list(islice(rows, batch_rows)):
+        yield zip(*some)
 
 
 def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
