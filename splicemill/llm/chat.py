@@ -8,18 +8,20 @@ order.
 
 import re
 from collections.abc import Iterator
-from itertools import groupby, takewhile
-from operator import itemgetter
+from functools import lru_cache
+from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from splicemill.llm.rows import text_of
-from splicemill.llm.tokens import PROBE, Vocabulary
-from splicemill.plans.tasks import map_rows
+from splicemill.llm.tokens import PROBE, Encoder, Vocabulary
+from splicemill.plans.tasks import as_columns, map_batches, tuples
 
 START, END = "<|im_start|>", "<|im_end|>"
 TURN = re.compile(f"{re.escape(START)}(.*?)\n(.*?){re.escape(END)}\n", re.DOTALL)
@@ -35,6 +37,7 @@ CONVERSATIONS = (
     " loss_texts array<string>"
 )
 ROWS_PER_BATCH = 64
+CONVERSATIONS_PER_SLICE = 1024
 
 
 def escape(text: str) -> str:
@@ -82,21 +85,16 @@ def format_conversations(
     are ignored, and an empty table stays empty.
     """
 
-    def grow(conversations):
-        tokenizer, tree = vocabulary.encoder().tokenizer, _Tree()
-
-        def encoded(some: list[tuple[str, str]]) -> list[_Turn]:
-            return [_encode(tokenizer, role, text, role == trained_role) for role, text in some]
-
-        for conv_id, roles, texts in conversations:
-            said = list(zip(roles, texts))
-            shared = tree.shared_turns(said)
-            new = encoded(said[len(shared) :])
-            too_long = new and len(tree.token_ids) + sum(len(turn.ids) for turn in new) > max_tokens
-            if tree.leaves and (not shared or too_long or len(tree.leaves) >= max_conversations):
+    def grow(batches):
+        tree = _Tree()
+        for conv_id, said in _encode(batches, vocabulary.encoder(), trained_role):
+            n_shared = tree.shared_turns(said)
+            n_new = sum(len(turn.ids) for turn in said[n_shared:])
+            too_long = n_new and tree.n_tokens + n_new > max_tokens
+            if tree.leaves and (not n_shared or too_long or len(tree.leaves) >= max_conversations):
                 yield tree.row()
-                tree, shared, new = _Tree(), [], shared + new
-            tree.add(conv_id, len(shared), new)
+                tree, n_shared = _Tree(), 0
+            tree.add(conv_id, said, n_shared)
         if tree.leaves:
             yield tree.row()
 
@@ -111,7 +109,7 @@ def format_conversations(
         .sortWithinPartitions("path", "conv_id")
         .select("conv_id", "turns.role", "turns.text")
     )
-    return map_rows(ordered, grow, TREES, ROWS_PER_BATCH)
+    return map_batches(ordered, lambda batches: as_columns(grow(batches), ROWS_PER_BATCH), TREES)
 
 
 def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -121,86 +119,95 @@ def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ``loss_texts`` each stretch under the loss mask, unescaped.
     """
 
-    def read(rows):
+    def read(batches):
         tokenizer = vocabulary.encoder().tokenizer
-        for token_ids, loss_mask, nodes, conversations in rows:
-            decoded = {}
-            for conversation in conversations:
-                last = conversation["node"]
-                if last not in decoded:
-                    seen = [*nodes[last]["ancestors"], nodes[last]]
-                    ids, mask = _gather(token_ids, seen), _gather(loss_mask, seen)
-                    decoded = {last: _decode(tokenizer, ids, mask)}
-                yield conversation["conv_id"], *decoded[last]
+        for batch in batches:
+            for token_ids, loss_mask, nodes, conversations in zip(*batch.columns):
+                decoded = {}
+                for conversation in conversations.as_py():
+                    if (last := conversation["node"]) not in decoded:
+                        node = nodes[last].as_py()
+                        ids, mask = (_attended(values, node) for values in (token_ids, loss_mask))
+                        decoded = {last: _decode(tokenizer, ids, mask)}
+                    yield conversation["conv_id"], *decoded[last]
 
     needed = trees.select("token_ids", "loss_mask", "nodes", "conversations")
-    return map_rows(needed, read, CONVERSATIONS, ROWS_PER_BATCH)
+    return map_batches(
+        needed, lambda batches: as_columns(read(batches), ROWS_PER_BATCH), CONVERSATIONS
+    )
 
 
 class _Turn(NamedTuple):
     said: tuple[str, str]
-    ids: list[int]
-    loss_mask: list[bool]
+    ids: np.ndarray
+    loss_mask: np.ndarray
 
 
 class _Tree:
     """A prefix tree that takes conversations in depth-first order."""
 
     def __init__(self) -> None:
-        self.token_ids, self.position_ids, self.loss_mask = [], [], []
-        self.nodes, self.leaves = [], []
+        self.n_tokens, self.leaves = 0, []
+        self._nodes, self._tokens = [], []
         self._path: list[tuple[_Turn, int]] = []
 
-    def shared_turns(self, said: list[tuple[str, str]]) -> list[_Turn]:
-        """The opening turns that a conversation has in common with the one before it."""
-        pairs = zip((turn for turn, _ in self._path), said)
-        return [turn for turn, _ in takewhile(lambda pair: pair[0].said == pair[1], pairs)]
+    def shared_turns(self, turns: list[_Turn]) -> int:
+        """Count the opening turns that a conversation has in common with the one before it."""
+        alike = (old.said == new.said for (old, _), new in zip(self._path, turns))
+        return sum(takewhile(bool, alike))
 
-    def add(self, conv_id: int | None, n_shared: int, new: list[_Turn]) -> None:
+    def add(self, conv_id: int | None, turns: list[_Turn], n_shared: int) -> None:
         del self._path[n_shared:]
-        for turn in new:
+        for turn in turns[n_shared:]:
             parent = self._path[-1][1] if self._path else None
             ancestors = [] if parent is None else self._intervals_through(parent)
-            start, position = len(self.token_ids), sum(stop - first for first, stop in ancestors)
-            self._path.append((turn, len(self.nodes)))
-            self.nodes.append((start, start + len(turn.ids), parent, ancestors))
-            self.token_ids += turn.ids
-            self.position_ids += range(position, position + len(turn.ids))
-            self.loss_mask += turn.loss_mask
+            position = sum(stop - start for start, stop in ancestors)
+            positions = np.arange(position, position + len(turn.ids), dtype=np.int32)
+            self._path.append((turn, len(self._nodes)))
+            self._nodes.append((self.n_tokens, self.n_tokens + len(turn.ids), parent, ancestors))
+            self._tokens.append((turn.ids, positions, turn.loss_mask))
+            self.n_tokens += len(turn.ids)
         self.leaves.append((conv_id, self._path[-1][1]))
 
     def row(self) -> tuple:
-        return self.token_ids, self.position_ids, self.loss_mask, self.nodes, self.leaves
+        return *map(np.concatenate, zip(*self._tokens)), self._nodes, self.leaves
 
     def _intervals_through(self, node: int) -> list[tuple[int, int]]:
-        start, stop, _, ancestors = self.nodes[node]
+        start, stop, _, ancestors = self._nodes[node]
         if ancestors and ancestors[-1][1] == start:
             return [*ancestors[:-1], (ancestors[-1][0], stop)]
         return [*ancestors, (start, stop)]
 
 
-def _encode(tokenizer: Tokenizer, role: str, text: str, trained: bool) -> _Turn:
-    """Encode a text apart from its markers, so that no token straddles the loss mask's edge."""
-    parts = [f"{START}{quote(role)}\n", escape(text), f"{END}\n"]
-    head, body, tail = (
-        encoding.ids for encoding in tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-    )
-    mask = [False] * len(head) + [trained] * len(body) + [False] * len(tail)
-    return _Turn((role, text), head + body + tail, mask)
+def _encode(
+    batches: Iterator[pa.RecordBatch], encoder: Encoder, trained_role: str
+) -> Iterator[tuple[int | None, list[_Turn]]]:
+    """Encode texts apart from their markers, so that no token straddles the loss mask's edge."""
 
+    @lru_cache
+    def marker(text: str) -> np.ndarray:
+        return np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
 
-def _gather(values: list, intervals: list[dict]) -> list:
-    return [value for one in intervals for value in values[one["start"] : one["stop"]]]
+    def turn(role: str, text: str, body: pa.ListScalar) -> _Turn:
+        parts = marker(f"{START}{quote(role)}\n"), body.values.to_numpy(), marker(f"{END}\n")
+        mask = np.repeat([False, role == trained_role, False], [len(part) for part in parts])
+        return _Turn((role, text), np.concatenate(parts), mask)
 
+    for conv_ids, roles, texts in as_columns(tuples(batches), CONVERSATIONS_PER_SLICE):
+        bodies = iter(encoder.encode(pa.array([escape(text) for own in texts for text in own])))
+        for conv_id, own_roles, own_texts in zip(conv_ids, roles, texts):
+            yield conv_id, list(map(turn, own_roles, own_texts, bodies))
 
-def _decode(tokenizer: Tokenizer, ids: list[int], loss_mask: list[bool]) -> tuple:
-    formatted = tokenizer.decode(ids, skip_special_tokens=False)
-    turns = [(unquote(role), unescape(text)) for role, text in TURN.findall(formatted)]
-    texts = [tokenizer.decode(run, skip_special_tokens=False) for run in _masked(ids, loss_mask)]
-    return formatted, turns, [unescape(text) for text in texts]
+
+def _attended(values: pa.ListScalar, node: dict) -> np.ndarray:
+    intervals = [*node["ancestors"], node]
+    return np.concatenate([values.values[one["start"] : one["stop"]] for one in intervals])
 
 
-def _masked(ids: list[int], mask: list[bool]) -> Iterator[list[int]]:
-    for is_set, run in groupby(zip(mask, ids), itemgetter(0)):
-        if is_set:
-            yield [token for _, token in run]
+def _decode(tokenizer: Tokenizer, ids: np.ndarray, loss_mask: np.ndarray) -> tuple:
+    # A conversation opens with a marker, so every second run is under the mask.
+    runs = np.split(ids, np.flatnonzero(np.diff(loss_mask)) + 1)
+    texts = [tokenizer.decode(run.tolist(), skip_special_tokens=False) for run in runs]
+    formatted = "".join(texts)
+    turns = [(unquote(role), unescape(text)) for role, text in TURN.findall(formatted)]
+    return formatted, turns, [unescape(text) for text in texts[1::2]]

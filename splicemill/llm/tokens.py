@@ -1,7 +1,7 @@
 """Turn texts into token ids inside tasks, with a vocabulary of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
 
@@ -42,25 +42,31 @@ class Vocabulary:
 class Encoder:
     """Gives the tokenizer's own ids, without adding special ones.
 
-    Where a vocabulary drops white space, a text's ids are those of its words in turn. Each word is
-    then encoded once and remembered, which spares nearly all calls of the tokenizer.
+    With most vocabularies, a text's ids are those of its words in turn. Each word is then encoded
+    once and remembered, which spares nearly all calls of the tokenizer.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        whole, *words = self._encode_each(pa.array([PROBE, *PROBE.split()])).to_pylist()
-        self._by_word = whole == [token for word in words for token in word]
+        self._split = next(
+            filter(self._keeps_ids, [pc.ascii_split_whitespace, _cut_at_spaces]), None
+        )
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return one list of ids for each of the texts, which must not be null."""
-        if not self._by_word:
+        if self._split is None:
             return self._encode_each(texts)
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = self._split(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
         ids = self._look_up(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
+    def _keeps_ids(self, split: Callable[[pa.Array], pa.ListArray]) -> bool:
+        probe = pa.array([PROBE])
+        by_word = self._encode_each(split(probe).flatten())
+        return by_word.flatten() == self._encode_each(probe).flatten()
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], IDS)]
         for first in range(0, len(texts), TEXTS_PER_CALL):
@@ -108,6 +114,17 @@ def encode_documents(
         pa.default_memory_pool().release_unused()
 
 
+def _cut_at_spaces(texts: pa.StringArray) -> pa.ListArray:
+    """Cut, without copying, before each space that follows a visible ASCII character."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    codes = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+    after_word = (codes[1:] == ord(" ")) & (codes[:-1] > ord(" ")) & (codes[:-1] <= ord("~"))
+    cuts = np.sort(np.concatenate([bounds, bounds[0] + 1 + np.flatnonzero(after_word)]))
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), data)
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), words)
+
+
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> Encoder:
     # Spark already runs one task per core.
