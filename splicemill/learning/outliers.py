@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from splicemill.functions.student import with_p_values
 from splicemill.functions.text import bare_seqname
 from splicemill.operators.differential import with_q_values
-from splicemill.operators.samples import JUNCTION_LABEL, positive_counts, with_tissue
+from splicemill.operators.samples import positive_counts, with_tissue
 from splicemill.plans.axes import leading_axes
 from splicemill.plans.salting import join_lookup
 from splicemill.schemas import JUNCTION
@@ -166,7 +166,9 @@ def _without_hidden_factors(deviations: DataFrame, count: int) -> DataFrame:
     """Subtract what the leading axes of all deviations predict from the other samples' values."""
     clipped = f"least(greatest(deviation, -{FACTOR_CLIP}), {FACTOR_CLIP}) AS clipped"
     deviations, factors = materialize(deviations.selectExpr("*", clipped)), range(1, count + 1)
-    cells = deviations.selectExpr("sample_id", f"{JUNCTION_LABEL} AS feature", "clipped AS value")
+    cells = deviations.selectExpr(
+        "sample_id", f"xxhash64({', '.join(JUNCTION)}) AS feature", "clipped AS value"
+    )
     loadings = materialize(
         leading_axes(cells, count, tolerance=FACTOR_TOLERANCE)
         .groupBy("sample_id")

@@ -4,19 +4,28 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 of passes grows with the logarithm of a chain's length, and no pass adds edges.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from splicemill.plans.salting import join_totals
+from splicemill.plans.sizing import is_small
+from splicemill.plans.windows import with_group_totals
 from splicemill.storage.parquet import IterationState, materialize
 
 
 def component_labels(members: DataFrame, link: list[str]) -> DataFrame:
     """Connect the ``node`` values of rows with equal ``link`` columns, as in ``components``."""
-    linked = join_totals(materialize(members), link, ["node"], low="min(node)")
-    return components(linked.where("node <> low").selectExpr("node AS high", "low"))
+    # Small inputs have no hot node, so plain windows find the minima with fewer shuffles.
+    small = is_small(members)
+    with_totals = with_group_totals if small else join_totals
+    linked = with_totals(
+        members if small else materialize(members), link, ["node"], low="min(node)"
+    )
+    return components(linked.where("node <> low").selectExpr("node AS high", "low"), with_totals)
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, with_totals: Callable[..., DataFrame] = join_totals) -> DataFrame:
     """Follow edges that each join a ``high`` node to a lesser ``low`` one.
 
     Returns each ``node`` with its component's least node as ``component``. The least node itself
@@ -25,23 +34,23 @@ def components(edges: DataFrame) -> DataFrame:
     state = IterationState()
     edges, progress = state.advance(edges.select("high", "low").distinct(), moved="count(*)")
     while progress["moved"]:
-        edges, progress = state.advance(_contract(edges), moved="count_if(moved)")
+        edges, progress = state.advance(_contract(edges, with_totals), moved="count_if(moved)")
     return edges.selectExpr("high AS node", "low AS component")
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, with_totals: Callable[..., DataFrame]) -> DataFrame:
     """Hang every node's greater, then its lesser neighbours from the least one it knows.
 
     No edge is ``moved`` only once every component is a star around its least node.
     """
     around = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
     large_star = (
-        join_totals(around, ["node"], ["neighbour"], low="min(least(node, neighbour))")
+        with_totals(around, ["node"], ["neighbour"], low="min(least(node, neighbour))")
         .where("neighbour > node")
         .selectExpr("neighbour AS high", "low", "low < node AS moved")
     )
     return (
-        join_totals(large_star, ["high"], ["low"], lowest="min(low)")
+        with_totals(large_star, ["high"], ["low"], lowest="min(low)")
         .selectExpr(
             "IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low > lowest AS moved"
         )

@@ -62,11 +62,11 @@ def test_filter_on_the_leading_key_reaches_every_stored_layer(spark, tmp_path, c
     assert capsys.readouterr().out.count("In(key, [a,c])") == 2
 
 
-def test_only_touched_keys_are_merged(spark, tmp_path, capsys):
-    table = tables.KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+def test_only_touched_keys_are_merged(spark, cluster_spark, tmp_path, capsys):
+    table = tables.KeyedTable(cluster_spark, str(tmp_path), SCHEMA, ["key"])
     for value, batch in enumerate("ab"):
         table.upsert(batch, frame(spark, [("a", value), ("b", value)], SCHEMA))
-    touched = table.read(keys=frame(spark, [("a",)], "key string"))
+    touched = table.covering(frame(cluster_spark, [("a",)], "key string"))
     touched.explain()
     plan = capsys.readouterr().out
     assert plan.index("LeftSemi") > plan.rindex("Window")
