@@ -6,18 +6,16 @@ from pyspark.sql import functions as F
 from splicemill.functions.text import bare_seqname
 from splicemill.operators.expression import count_matrix
 from splicemill.operators.samples import matrix_cells, with_tissue
-from splicemill.plans.axes import leading_axes
-from splicemill.plans.matrices import centred_products
-from splicemill.plans.windows import top_per_group
+from splicemill.plans.axes import NEGLIGIBLE_VARIANCE, leading_axes
 from splicemill.storage.parquet import materialize
 
 COMPONENTS = 3
 MIN_SAMPLES_FOR_AXES = 10
 
-NEIGHBOURS = 5
 MIN_SAMPLES_FOR_TISSUE = 3
-# The vote of a neighbour that is no more alike than chance.
-TOKEN_VOTE = 0.001
+MISLABELLED_SHARE = 0.1
+# A tissue that is this much more alike than another counts as e times as likely.
+LIKENESS_SCALE = 0.05
 
 
 def principal_components(junctions: DataFrame, tissues: DataFrame) -> DataFrame:
@@ -31,37 +29,67 @@ def principal_components(junctions: DataFrame, tissues: DataFrame) -> DataFrame:
 
 
 def predict_tissues(junctions: DataFrame, tissues: DataFrame) -> DataFrame:
-    """Predict each sample's tissue by a vote of the listed samples that resemble it most.
+    """Predict for each sample the tissue whose other listed samples it resembles most on average.
 
-    Likeness is the cosine of centred, variance-damped counts, and it weights each vote. A sample
-    never votes for itself. ``confidence`` is the winning tissue's share of the votes. Sequence
-    names are compared without ``chr``, so that a naming convention does not pass for a tissue.
+    Likeness is the cosine of centred, variance-damped counts, discounted by the chance that all of
+    a tissue's labels are wrong. ``confidence`` is the winner's share of a softmax over the tissues.
+    Sequence names are compared without ``chr``, so a naming convention does not pass for a tissue.
     """
-    samples = materialize(junctions.select("sample_id").distinct())
+    samples = materialize(with_tissue(junctions.select("sample_id").distinct(), tissues))
     renamed = junctions.withColumn("seqname", F.expr(bare_seqname("seqname")))
     common = count_matrix(renamed, tissues).where(f"n_samples >= {MIN_SAMPLES_FOR_TISSUE}")
-    cells = matrix_cells(common, "pow(per_million, 0.25)", samples)
+    cells = with_tissue(matrix_cells(common, "pow(per_million, 0.25)", samples), samples)
 
-    own_product = "max(IF(sample_a = sample_b, product, 0))"
-    lengths = [f"sqrt({own_product} OVER (PARTITION BY sample_{side}))" for side in "ab"]
-    voters = (
-        centred_products(cells)
-        .selectExpr("*", f"ifnull(try_divide(product, {' * '.join(lengths)}), 0) AS likeness")
-        .where("sample_a <> sample_b")
-        .join(tissues.selectExpr("sample_id AS sample_b", "tissue AS vote"), "sample_b")
-    )
+    # Rounding lets tissues that tie do so whatever the order of summing.
+    score = f"round(likeness * (1 - pow({MISLABELLED_SHARE}, n_others)), 9)"
     predictions = (
-        top_per_group(voters, ["sample_a"], "round(likeness, 9) DESC, sample_b", NEIGHBOURS)
-        .groupBy("sample_a", "vote")
-        .agg(F.expr(f"round(sum(greatest(likeness, 0) + {TOKEN_VOTE}), 9) AS weight"))
-        .groupBy(F.expr("sample_a AS sample_id"))
+        tissue_likeness(materialize(cells), samples)
+        .selectExpr("*", f"exp({score} / {LIKENESS_SCALE}) AS weight")
+        .groupBy("sample_id")
         .agg(
-            F.expr("min(struct(-weight, vote)).vote AS predicted_tissue"),
-            F.expr("max(weight) / sum(weight) AS confidence"),
+            F.expr("min(struct(-weight, candidate)).candidate AS predicted_tissue"),
+            F.expr("round(max(weight) / sum(weight), 9) AS confidence"),
         )
     )
-    return (
-        with_tissue(samples, tissues)
-        .withColumnRenamed("tissue", "listed_tissue")
-        .join(predictions, "sample_id", "left")
+    listed = samples.withColumnRenamed("tissue", "listed_tissue")
+    return listed.join(predictions, "sample_id", "left")
+
+
+def tissue_likeness(cells: DataFrame, samples: DataFrame) -> DataFrame:
+    """Give each sample's ``likeness`` to the ``n_others`` samples of each ``candidate`` tissue.
+
+    That is its cosine with their sum, as if every feature had mean 0. Both tables carry ``tissue``,
+    and ``cells`` are stored ``matrix_cells``. These are multiplied with one sum per tissue, so no
+    pairs of samples are formed. Centring and leaving a sample out only correct those products.
+    """
+    candidate = F.col("tissue").alias("candidate")
+    sums = cells.groupBy("feature", candidate).agg(F.expr("sum(value) AS summed"))
+    sizes = samples.groupBy(F.col("tissue").alias("sized")).agg(F.expr("count(*) AS members"))
+    squares = cells.groupBy("sample_id", "tissue").agg(F.expr("sum(value * value) AS square"))
+    products = (
+        cells.join(sums.hint("shuffle_hash"), "feature")
+        .groupBy("sample_id", "candidate")
+        .agg(F.expr("sum(value * summed) AS product"))
+        .join(sizes, F.expr("candidate <=> sized"))
+        .join(squares, "sample_id")
+    )
+
+    by_sample, by_tissue = "OVER (PARTITION BY sample_id)", "OVER (PARTITION BY candidate)"
+    steps = {
+        "own": "int(tissue <=> candidate)",
+        "with_mean": f"sum(product) {by_sample} / sum(members) {by_sample}",
+        "with_centred_sum": "product - members * with_mean",
+        "centred": f"with_centred_sum - avg(with_centred_sum) {by_tissue}",
+        "sample_square": f"square - 2 * with_mean + avg(with_mean) {by_tissue}",
+        "others_square": f"sum(own * centred) {by_tissue} - own * (2 * centred - sample_square)",
+    }
+    for name, sql in steps.items():
+        products = products.withColumn(name, F.expr(sql))
+    has_direction = f"least(sample_square, others_square) > {NEGLIGIBLE_VARIANCE}"
+    cosine = "(centred - own * sample_square) / sqrt(sample_square * others_square)"
+    return products.where("candidate IS NOT NULL AND members > own").selectExpr(
+        "sample_id",
+        "candidate",
+        "members - own AS n_others",
+        f"IF({has_direction}, {cosine}, 0) AS likeness",
     )

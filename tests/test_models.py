@@ -7,6 +7,7 @@ import pytest
 from splicemill.learning import outliers
 from splicemill.learning.crossfit import with_out_of_fold_probability
 from splicemill.learning.profiles import cluster_tissue_profiles
+from splicemill.learning.samples import tissue_likeness
 from splicemill.queries import models
 from splicemill.queries.catalog import QUERIES
 from splicemill.queries.study import Study
@@ -59,6 +60,31 @@ def test_only_listed_sample_has_no_prediction(spark, tmp_path):
     ]
 
 
+def test_tissue_likeness_equals_dense_cosines_with_the_other_samples(cluster_spark):
+    labels = np.array(["liver"] * 4 + ["skin"] * 3 + ["fat", None, None])
+    values = np.random.default_rng(3).normal(size=(len(labels), 30)).clip(0)
+    values[0] = values[:, 0] = 0
+    cells = [
+        (str(n), labels[n], str(feature), float(value))
+        for (n, feature), value in np.ndenumerate(values)
+        if value or feature == 0
+    ]
+    centred, expected = values - values.mean(axis=0), []
+    for n, own in enumerate(centred):
+        for tissue in ("fat", "liver", "skin"):
+            if len(others := centred[(labels == tissue) & (np.arange(len(labels)) != n)]):
+                summed = others.sum(axis=0)
+                cosine = own @ summed / np.linalg.norm(own) / np.linalg.norm(summed)
+                expected.append((str(n), tissue, len(others), pytest.approx(cosine)))
+
+    sample = "sample_id string, tissue string"
+    found = tissue_likeness(
+        materialize(frame(cluster_spark, cells, f"{sample}, feature string, value double")),
+        frame(cluster_spark, [(str(n), label) for n, label in enumerate(labels)], sample),
+    )
+    assert tuples(found) == expected
+
+
 def test_components_equal_a_dense_decomposition(spark, awkward_study):
     counts = defined_table(awkward_study, "sample_junction_counts").to_pandas()
     rates = counts.pivot(index="sample_id", columns=JUNCTION, values="per_million")
