@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEY_TYPE = "struct<id: long, hash: long>"
+
 
 def text_of(column: str = "text") -> Column:
     """A text that Python can decode: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -16,7 +18,8 @@ def bytes_of(column: str = "text") -> Column:
 
 def document_key() -> Column:
     """A join key that is never null, and tells apart different texts under one ``doc_id``."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(bytes_of()).alias("hash"))
+    # Typed as Parquet gives it back: joining to a stored key would else cast it and shuffle again.
+    return F.struct("doc_id", F.xxhash64(bytes_of())).cast(KEY_TYPE)
 
 
 def boxed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from splicemill.llm.buckets import spanning_edges, split_hot_buckets
-from splicemill.llm.rows import boxed, bytes_of, document_key, unboxed
+from splicemill.llm.rows import KEY_TYPE, boxed, bytes_of, document_key, unboxed
 from splicemill.plans.components import components
 from splicemill.plans.salting import join_totals, salted_join
 from splicemill.plans.tasks import map_rows
@@ -46,11 +46,11 @@ def drop_near_duplicates(
     """Keep one row, with all its columns, of each of the ``simhash_groups``.
 
     It has the group's least ``doc_id``, null coming last; between equal ids, a hash of the text
-    decides.
+    decides. Texts are shuffled once, after each task has dropped the rows that it holds twice.
     """
     leaders = _grouped(docs, shingle_words, radius, max_bucket).where("key = leader").select("key")
-    kept = boxed(docs, key=document_key()).join(leaders.hint("shuffle_hash"), "key", "left_semi")
-    return unboxed(kept.dropDuplicates(["key"]))
+    rows = boxed(docs, key=document_key()).dropDuplicates(["key"])
+    return unboxed(rows.join(leaders.distinct().hint("shuffle_hash"), "key"))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -95,7 +95,7 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, max_bucket: int)
         prints = map_rows(
             docs.select(document_key(), bytes_of()),
             lambda rows: ((key, fingerprint(text, shingle_words)) for key, text in rows),
-            "key struct<id: long, hash: long>, fingerprint long",
+            f"key {KEY_TYPE}, fingerprint long",
         )
         prints = materialize(prints)
         roots = components(link_fingerprints(prints, radius, max_bucket))

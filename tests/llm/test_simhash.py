@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 
 from splicemill.llm import simhash
 from splicemill.plans.components import components
+from splicemill.storage.parquet import materialize
 from tests.comparing import tuples
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.made_up import frame
@@ -76,3 +77,9 @@ def test_one_row_of_each_group_stays(spark):
     ]
     kept = simhash.drop_near_duplicates(documents(spark, [*rows, (9, " ")]))
     assert tuples(kept, "doc_id", "text") == [(3, text), (3, "other"), (8, None)]
+
+
+def test_kept_rows_need_one_shuffle_of_the_texts_and_one_of_the_keys(cluster_spark):
+    docs = materialize(documents(cluster_spark, [(n, prose(n, 20)) for n in range(6)]))
+    plan = simhash.drop_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2
