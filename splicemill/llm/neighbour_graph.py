@@ -5,9 +5,9 @@ generic similarity measures" (2011). It works on a stored table of nodes: a uniq
 the ``space`` within which it may be compared, and a finite, non-zero ``vector``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ from splicemill.errors import NotConvergedError
 from splicemill.llm.buckets import spanning_edges
 from splicemill.plans.tasks import map_batches
 from splicemill.plans.windows import top_per_group
-from splicemill.storage.parquet import IterationState, materialize
+from splicemill.storage.parquet import IterationState, materialize, materialize_result
 
 PROPOSALS = "node long, neighbour long, cosine double"
 TREE_DEPTH = 48
@@ -51,7 +51,7 @@ class Descent:
 
 
 class Graph(NamedTuple):
-    """The ``links`` in each node's list, and the mean share of a node's links that were found.
+    """The ``links`` in each node's list.
 
     ``bridges`` are far fewer edges that connect whatever was ever found to be linked, even where a
     full list had no room for the link.
@@ -59,13 +59,16 @@ class Graph(NamedTuple):
 
     links: DataFrame
     bridges: DataFrame
-    recall: float
 
 
-def descend(nodes: DataFrame, search: Descent) -> Graph:
+def descend(
+    nodes: DataFrame, search: Descent, complete: Callable[[Graph], DataFrame]
+) -> tuple[DataFrame, float]:
     """Refine all lists by comparing each node's neighbours with each other.
 
-    While the audit falls short, each step also takes proposals from new trees.
+    ``complete`` adds the links that lists have no room for, and gives each ``node`` its ``degree``.
+    Returns that table and its audited recall. While the lists or the degrees fall short of the
+    audit, each step also takes proposals from new trees.
     """
     audit, state = _Audit(nodes, search), IterationState()
     is_link = f"cosine >= {search.threshold}D"
@@ -79,12 +82,15 @@ def descend(nodes: DataFrame, search: Descent) -> Graph:
         entries = proposals if lists is None else proposals.union(lists)
         lists, found = state.advance(_best_entries(entries, search), links=f"count_if({is_link})")
         gain, n_links = found["links"] - n_links, found["links"]
-        recall = audit.recall(lists.where(is_link))
-        if step > 0 and gain <= search.min_gain * n_links and recall >= search.min_recall:
-            break
-    if recall < search.min_recall:
-        raise NotConvergedError(f"Recall is {recall:.3f} after {search.max_steps} steps")
-    return Graph(lists.where(is_link), reduce(DataFrame.union, bridges), recall)
+        recall = audit.filled_share(lists.where(is_link))
+        settled = step > 0 and gain <= search.min_gain * n_links
+        if settled or step == search.max_steps:
+            graph = Graph(lists.where(is_link), reduce(DataFrame.union, bridges))
+            results = materialize_result(nodes.sparkSession, partial(complete, graph))
+            recall = audit.recall(results)
+            if recall >= search.min_recall:
+                return results, recall
+    raise NotConvergedError(f"Recall is {recall:.3f} after {search.max_steps} steps")
 
 
 def unit_vectors(vectors: pa.ListArray) -> np.ndarray:
@@ -228,12 +234,26 @@ class _Audit:
                     yield ids[counts > 0], counts[counts > 0]
 
         totals = map_batches(vectors, count, "node long, n long").groupBy("node").sum("n")
-        self._expected = {node: min(n, search.max_neighbours) for node, n in totals.collect()}
+        self._expected, self._room = dict(totals.collect()), search.max_neighbours
 
-    def recall(self, links: DataFrame) -> float:
+    def filled_share(self, links: DataFrame) -> float:
         """The mean share of their links, as far as lists can hold them, that sampled nodes have."""
+        found = self._sampled(links.groupBy("node").count())
+        shares = [min(found.get(k, 0) / min(n, self._room), 1) for k, n in self._expected.items()]
+        return float(np.mean(shares or 1))
+
+    def recall(self, results: DataFrame) -> float:
+        """The mean share of all their links that sampled nodes have in their ``degree``.
+
+        Nodes whose links fill a list are averaged apart from the others, and the lower mean counts,
+        so that a large dense group cannot hide what is missed around it.
+        """
+        found, shares = self._sampled(results.select("node", "degree")), {False: [], True: []}
+        for node, n in self._expected.items():
+            shares[n >= self._room].append(min(found.get(node, 0) / n, 1))
+        return min(float(np.mean(part or 1)) for part in shares.values())
+
+    def _sampled(self, counts: DataFrame) -> dict[int, int]:
         if not self._expected:
-            return 1.0
-        sampled = links.where(f"node IN ({', '.join(map(str, self._expected))})")
-        found = dict(sampled.groupBy("node").count().collect())
-        return float(np.mean([min(found.get(k, 0) / n, 1) for k, n in self._expected.items()]))
+            return {}
+        return dict(counts.where(f"node IN ({', '.join(map(str, self._expected))})").collect())

@@ -7,6 +7,8 @@ import pytest
 
 from splicemill.errors import NotConvergedError
 from splicemill.llm.embeddings import Descent, embedding_groups
+from splicemill.llm.neighbour_graph import descend
+from splicemill.storage.parquet import materialize
 from tests.comparing import tuples
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -46,6 +48,33 @@ def test_pairs_chains_copies_and_saturated_groups(cluster_spark):
     assert tuples(found, *RESULT) == by_all_pairs(vectors, labels)
 
 
+def test_vectors_at_the_edge_of_dense_groups_get_all_their_links(spark):
+    rng = np.random.default_rng(3)
+    sideways = rng.normal(size=(600, 63))
+    sideways /= np.linalg.norm(sideways, axis=1, keepdims=True)
+
+    def ring(angle: float, count: int) -> np.ndarray:
+        return np.c_[np.full(count, np.cos(angle)), np.sin(angle) * sideways[:count]]
+
+    # Each edge vector links with a single member, and the first has a dense group of its own.
+    edge = ring(0.295, 60)
+    vectors = np.concatenate([ring(0.1, 600), edge, edge[0] + rng.normal(size=(50, 64)) * 0.002])
+    vectors = np.concatenate([vectors, edge[1:5]])
+    labels = (np.arange(len(vectors)) >= len(vectors) - 2).astype(int)
+    found = embedding_groups(table(spark, vectors, labels), Descent(trees=2, leaf_size=64), 200)
+    assert tuples(found, *RESULT) == by_all_pairs(vectors, labels)
+
+
+@pytest.mark.parametrize("degree", ["IF(node < 200, 199, 0)", "IF(node < 200, 32, 1)"])
+def test_audit_notices_losses_beside_and_within_a_dense_group(spark, degree):
+    vectors = np.concatenate([clustered(4, [(200, 0.01)]), clustered(5, [(2, 0.01)])])
+    rows = table(spark, vectors, np.zeros(len(vectors), int))
+    nodes = materialize(rows.selectExpr("vec_id AS node", "0L AS space", "embedding AS vector"))
+    lossy = nodes.selectExpr("node", f"{degree} AS degree")
+    with pytest.raises(NotConvergedError, match="Recall"):
+        descend(nodes, Descent(max_steps=0), lambda graph: lossy)
+
+
 def test_descent_mends_poor_trees_and_the_audit_notices_if_it_may_not(spark):
     vectors = clustered(2, [(12, 0.08)] * 40)
     labels = np.zeros(len(vectors), int)
