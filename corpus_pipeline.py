@@ -15,6 +15,8 @@ from splicemill.storage.parquet import materialize_result
 
 # About fifty words: long enough that prose does not repeat it by chance.
 MIN_PASSAGE_BYTES = 300
+# More than fifty words are a passage even if they are too short to fill those bytes.
+MIN_PASSAGE_WORDS = 51
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A text that repeats from end to end goes, as does a long repeated row. Null and empty texts
     stay.
     """
-    cut = repeats.drop_repeated_passages(docs, MIN_PASSAGE_BYTES)
+    cut = repeats.drop_repeated_passages(docs, MIN_PASSAGE_BYTES, min_words=MIN_PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -15,20 +15,23 @@ from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from splicemill.llm.buckets import split_hot_buckets
-from splicemill.llm.rows import boxed, bytes_of, document_key, unboxed
+from splicemill.llm.rows import KEY_TYPE, boxed, bytes_of, document_key, unboxed
 from splicemill.llm.suffix_array import Segment, cut_segments, maximal_repeats
-from splicemill.plans.salting import join_totals, salted_join
-from splicemill.plans.tasks import map_rows
+from splicemill.plans.salting import join_lookup, join_totals, salted_join
+from splicemill.plans.tasks import as_columns, map_batches, map_rows, tuples
 from splicemill.storage.parquet import materialize, materialize_result
 
 # A hot bucket is cut again with this many times fewer places to choose an anchor from.
 REFINEMENT = 16
 SIGN = 2**63
+PASSAGES_PER_ROW = 1024
+ROWS_PER_BATCH = 256
 
 # Turns a bucket into rows of segment number, offset, length and the name of a repeat.
 Report = Callable[[list[Segment], int], Iterator[tuple[int, int, int, bytes | None]]]
@@ -81,10 +84,13 @@ def cut_repeats(docs: DataFrame, min_length: int = 400, max_bucket: int = 20000)
 
 
 def drop_repeated_passages(
-    docs: DataFrame, min_length: int = 400, max_bucket: int = 20000
+    docs: DataFrame, min_length: int = 400, max_bucket: int = 20000, min_words: int | None = None
 ) -> DataFrame:
     """Replace each ``text`` by what ``cut_repeats`` leaves of it.
 
+    With ``min_words``, a repeat of that many whole words goes too, however few bytes it has. Words
+    are separated by ASCII white space.
+
     A character that a cut would split goes as a whole, so the rest is valid UTF-8. A document that
     repeats from end to end is dropped; one without repeats stays as it is, even if null or empty.
     """
@@ -103,16 +109,23 @@ def drop_repeated_passages(
     text = F.when(F.size(spans) > 0, rest).otherwise(F.col("row.text"))
     first = F.get(spans, 0)
     return (
-        _with_removed_spans(docs, min_length, max_bucket)
+        _with_removed_spans(docs, min_length, max_bucket, min_words)
         .where(~(first["stop"] - first["start"]).eqNullSafe(F.length(data)))
         .select(F.col("row").withField("text", text).alias("row"))
         .transform(unboxed)
     )
 
 
-def _with_removed_spans(docs: DataFrame, min_length: int, max_bucket: int) -> DataFrame:
+def _with_removed_spans(
+    docs: DataFrame, min_length: int, max_bucket: int, min_words: int | None = None
+) -> DataFrame:
     def build() -> DataFrame:
         covered = _Search(min_length, max_bucket, _coverage).over(docs)
+        if min_words is not None:
+            short = materialize_result(
+                docs.sparkSession, lambda: _short_repeats(docs, min_words, min_length)
+            )
+            covered = covered.select(*short.columns).union(short)
         runs = _with_runs(covered, ["key"]).groupBy("key", "run")
         span = F.expr("struct(min(start) AS start, max(start + length) AS stop) AS span")
         return runs.agg(span).groupBy("key").agg(F.expr("sort_array(collect_list(span)) AS spans"))
@@ -125,6 +138,38 @@ def _with_removed_spans(docs: DataFrame, min_length: int, max_bucket: int) -> Da
     )
 
 
+def _short_repeats(docs: DataFrame, n_words: int, window: int) -> DataFrame:
+    """Locate the recurring passages of ``n_words`` words that do not fill a ``window`` of bytes.
+
+    Each such passage is named by a hash of 128 bits, and only the hashes are shuffled.
+    """
+    if n_words < 1:
+        raise ValueError("The least number of words must be positive")
+
+    def locate(batches):
+        for key, text in tuples(batches):
+            data = np.frombuffer(b" " + text + b" ", np.uint8)
+            edges = np.flatnonzero(np.diff((data == 32) | ((data >= 9) & (data <= 13))))
+            stops = edges[2 * n_words - 1 :: 2]
+            starts = edges[::2][: len(stops)]
+            short = np.flatnonzero(stops - starts < window)
+            for first in range(0, len(short), PASSAGES_PER_ROW):
+                some = short[first : first + PASSAGES_PER_ROW]
+                places, lengths = starts[some].tolist(), (stops[some] - starts[some]).tolist()
+                names = [xxh3_128_digest(text[a : a + n]) for a, n in zip(places, lengths)]
+                yield key, places, lengths, names
+
+    listed = map_batches(
+        docs.select(document_key().alias("key"), bytes_of().alias("data")),
+        lambda batches: as_columns(locate(batches), ROWS_PER_BATCH),
+        f"key {KEY_TYPE}, start array<int>, length array<int>, name array<binary>",
+    )
+    passages = materialize(listed.selectExpr("key", "inline(arrays_zip(start, length, name))"))
+    recurring = materialize(passages.groupBy("name").count().where("count > 1").select("name"))
+    found = join_lookup(passages, recurring, ["name"], ["key", "start"], "left_semi")
+    return found.select("key", "start", "length")
+
+
 @dataclass(frozen=True)
 class _Search:
     window: int

@@ -60,6 +60,17 @@ def test_planted_faults_go_stage_by_stage(spark, encode, tmp_path):
     assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == tuples(outputs[-1])
 
 
+def test_repeats_of_over_fifty_words_go_however_short_the_words(spark):
+    # The passages are made up: single letters, the shortest words there are, and numbered words.
+    letters = " ".join("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXY")
+    lines = "\n".join(f"é{n}" for n in range(54))
+    fifty = " ".join(f"w{n}" for n in range(50))
+    rows = [(n, f"a{n}a {text} z{n}z") for n, text in enumerate([letters, lines, fifty] * 2)]
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, [*rows, (6, letters)]), "")
+    expected = [(n, text if fifty in text else f"a{n}a  z{n}z") for n, text in rows]
+    assert tuples(cut, "doc_id", "text") == expected
+
+
 def test_stored_tokens_are_digested(spark, small_study, texts, encode):
     ids = [[*encode(text), 2] for text in texts.values()]
     starts = np.cumsum([0, *map(len, ids)])
