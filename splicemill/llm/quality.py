@@ -7,6 +7,7 @@ with references that are learned from the whole corpus. Scoring shuffles no text
 import json
 import math
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -43,7 +44,6 @@ class QualityRules:
     max_class_distance: float = 0.2
     max_word_distance: float = 0.3
     common_words: int = 24
-    common_word_letters: int = 4
     min_reference_documents: int = 10
     rival_languages: int = 8
 
@@ -78,11 +78,14 @@ def score_quality(
     class_limit = _limit(rules.max_class_distance, N_CLASSES, F.col("word_chars"))
     word_limit = _limit(rules.max_word_distance, rules.common_words + 1, F.col("n_words"))
     judged = F.expr(f"n_words >= {max(rules.min_words, 1)} AND (lang IS NULL OR n_documents > 0)")
-    short_words = F.filter("words", lambda word: F.length(word) <= rules.common_word_letters)
+    longest = F.expr("max(array_max(transform(reference.words, word -> octet_length(word))))")
+    longest_word = references.agg(longest).first()[0] or 0
+    short_words = F.filter("words", lambda word: F.octet_length(word) <= longest_word)
+    word_distance = partial(_word_distance, class_limit)
     rows = rows.withColumn("short_words", _spaced(F.array_join(short_words, "  "))).withColumns(
         {
             "class_distance": F.when(judged, _nearest(_class_distance, class_limit, rivals)),
-            "word_distance": F.when(judged, _nearest(_word_distance, word_limit, rivals)),
+            "word_distance": F.when(judged, _nearest(word_distance, word_limit, rivals)),
         }
     )
 
@@ -111,7 +114,8 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     """Learn a ``reference`` for each ``lang`` with enough non-empty documents, ``n_documents``.
 
     It has each character class's median share, which a minority of junk cannot move, and the most
-    frequent words of a few letters, its function words, with their shares of all words.
+    frequent words made of letters, its function words, with their shares of all words. A language
+    without any such word is judged by its character classes alone.
     """
     texts = _with_words(docs.select(F.col("lang").cast("string"), text_of().alias("text")))
     # Rounding keeps an exact median's state to a thousand values, whatever a language's size.
@@ -124,10 +128,9 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
         )
         .where(f"n_documents >= {rules.min_reference_documents} AND array_max(medians) > 0")
     )
-    short = F.when(F.length("word") <= rules.common_word_letters, F.col("word")).otherwise("")
     counts = materialize(
         texts.select("lang", F.explode_outer("words").alias("word"))
-        .groupBy("lang", short.alias("word"))
+        .groupBy("lang", "word")
         .agg(F.count("word").alias("count"))
     )
     totals = counts.groupBy("lang").agg(F.sum("count").alias("n_words")).join(classes, "lang")
@@ -142,7 +145,11 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
         F.col("common.word").alias("words"),
         F.expr("transform(common.count, n -> n / n_words)").alias("word_shares"),
     )
-    return totals.join(common, "lang").select("lang", "n_documents", reference.alias("reference"))
+    return (
+        totals.join(common, "lang", "left")
+        .withColumn("common", F.coalesce("common", F.array()))
+        .select("lang", "n_documents", reference.alias("reference"))
+    )
 
 
 def jensen_shannon(first: Column, second: Column) -> Column:
@@ -238,14 +245,17 @@ def _spaced(text: Column) -> Column:
     return F.concat(F.lit(" "), text, F.lit(" "))
 
 
-def _word_distance(reference: Column) -> Column:
+def _word_distance(class_limit: Column, reference: Column) -> Column:
     def share(word: Column) -> Column:
         others = F.replace("short_words", _spaced(word))
         removed = F.octet_length("short_words") - F.octet_length(others)
         return removed / (F.octet_length(word) + 2) / F.col("n_words")
 
     own = F.transform(reference["words"], share)
-    return jensen_shannon(_with_remainder(own), _with_remainder(reference["word_shares"]))
+    distance = jensen_shannon(_with_remainder(own), _with_remainder(reference["word_shares"]))
+    # A reference without words fits any text, so it speaks only for those with its characters.
+    applies = (F.size(reference["words"]) > 0) | (_class_distance(reference) <= class_limit)
+    return F.when(applies, distance)
 
 
 def _with_remainder(shares: Column) -> Column:

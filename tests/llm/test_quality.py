@@ -76,6 +76,21 @@ def test_each_distance_rejects_its_kind_of_junk_and_guards_hold(request, session
     assert found[-1][2:] == found[-3][2:] == (None, None)
 
 
+def test_languages_with_long_words_or_none_of_letters_have_references(spark):
+    # Both languages are made up by lengthening the words of prose, and so is the junk.
+    def lengthened(seed: int, prefix: str) -> str:
+        return " ".join(prefix + word for word in prose(seed, 300).split())
+
+    prefixes = {"long": "kala", "coded": "0000"}
+    clean = [(n, lengthened(n, prefixes[lang]), lang) for n, lang in enumerate([*prefixes] * 12)]
+    rare_words = " ".join(word for word in lengthened(50, "kala").split() if len(word) > 9)
+    junk = [(100, rare_words, "long"), (101, lengthened(51, "0000").upper(), "coded")]
+    docs = documents(spark, clean + junk)
+    words = dict(quality.language_references(docs).select("lang", "reference.words").collect())
+    assert "kalathat" in words["long"] and words["coded"] == []
+    assert tuples(quality.drop_poor_documents(docs), "doc_id") == [row[:1] for row in clean]
+
+
 def test_stored_references_judge_another_corpus(spark):
     references = quality.language_references(documents(spark, CLEAN))
     others = documents(spark, [(1, prose(50, 200)), (2, prose(50, 200).upper())])
