@@ -6,9 +6,11 @@ with references that are learned from the whole corpus. Scoring shuffles no text
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ CHARACTER_CLASSES = (
     r"\p{N}+",
 )
 N_CLASSES = len(CHARACTER_CLASSES) + 2
+BLOCK_LANGUAGES = 16
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 RESULTS = (*COUNTS, "base_failed", "kept", "class_distance", "word_distance")
@@ -60,7 +63,7 @@ def score_quality(
     - ``base_failed``: too few words, or too many of them repeated;
     - ``class_distance`` and ``word_distance`` from the reference of its ``lang``. Labels can be
       wrong, so a document that is too far from it, or has a null one, is also held against the
-      largest ``rival_languages``, and the nearest counts;
+      largest ``rival_languages`` and, if still too far, against all others. The nearest counts;
     - ``kept``: not ``base_failed``, and neither distance over its limit. Limits widen by the noise
       that a text of its length must show.
 
@@ -79,15 +82,19 @@ def score_quality(
     word_limit = _limit(rules.max_word_distance, rules.common_words + 1, F.col("n_words"))
     judged = F.expr(f"n_words >= {max(rules.min_words, 1)} AND (lang IS NULL OR n_documents > 0)")
     longest = F.expr("max(array_max(transform(reference.words, word -> octet_length(word))))")
-    longest_word = references.agg(longest).first()[0] or 0
+    n_languages, longest_word = references.agg(F.count("*"), F.zeroifnull(longest)).first()
     short_words = F.filter("words", lambda word: F.octet_length(word) <= longest_word)
-    word_distance = partial(_word_distance, class_limit)
-    rows = rows.withColumn("short_words", _spaced(F.array_join(short_words, "  "))).withColumns(
-        {
-            "class_distance": F.when(judged, _nearest(_class_distance, class_limit, rivals)),
-            "word_distance": F.when(judged, _nearest(word_distance, word_limit, rivals)),
-        }
+    rows = rows.withColumn("short_words", _spaced(F.array_join(short_words, "  ")))
+    tests = {
+        "class_distance": _Test(_class_distance, class_limit),
+        "word_distance": _Test(partial(_word_distance, class_limit), word_limit),
+    }
+    rows = rows.withColumns(
+        {name: F.when(judged, _nearest(*test, rivals)) for name, test in tests.items()}
     )
+    if n_languages > rules.rival_languages:
+        n_blocks = math.ceil(n_languages / BLOCK_LANGUAGES)
+        rows = _with_all_rivals(rows.withColumn("judged", judged), tests, references, n_blocks)
 
     measures = [*COUNTS, "class_distance", "word_distance"]
     fenced = with_computed_once(rows, measures=f"struct({', '.join(measures)})")
@@ -222,6 +229,43 @@ def _with_base_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+class _Test(NamedTuple):
+    """A row's ``distance`` from a reference, and the ``limit`` above which it is too far."""
+
+    distance: Callable[[Column], Column]
+    limit: Column
+
+
+def _with_all_rivals(
+    rows: DataFrame, tests: dict[str, _Test], references: DataFrame, n_blocks: int
+) -> DataFrame:
+    """Lower each distance that is over its limit to the least one from any reference.
+
+    Only the texts that fail are compared again, with one block of the references at a time.
+    """
+    over = {name: F.coalesce(F.col(name) > test.limit, "judged") for name, test in tests.items()}
+    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    needed = "digest", "class_shares", "short_words", "n_words", "word_chars"
+    fenced = with_computed_once(rows, found=f"struct({', '.join([*needed, 'judged', *tests])})")
+    failing = materialize(
+        fenced.select("found.*").where(F.greatest(*over.values())).select(*needed)
+    )
+    blocks = materialize(
+        references.selectExpr("reference", f"pmod(hash(lang), {n_blocks}) AS block")
+    )
+    offered = failing.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
+    least = (F.min(t.distance(F.col("reference"))).alias(f"least_{n}") for n, t in tests.items())
+    nearest = materialize(
+        join_lookup(offered, blocks, ["block"], ["digest"]).groupBy("digest").agg(*least)
+    )
+    return join_lookup(rows, nearest, ["digest"], ["row.doc_id"], "left").withColumns(
+        {
+            name: F.when(over[name], F.least(name, f"least_{name}")).otherwise(F.col(name))
+            for name in tests
+        }
+    )
+
+
 def _largest(references: DataFrame, count: int) -> Column:
     """The references of the ``count`` largest languages, as a constant array."""
     largest = references.orderBy(F.desc("n_documents"), "lang").limit(count).collect()

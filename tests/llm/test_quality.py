@@ -91,6 +91,27 @@ def test_languages_with_long_words_or_none_of_letters_have_references(spark):
     assert tuples(quality.drop_poor_documents(docs), "doc_id") == [row[:1] for row in clean]
 
 
+@pytest.mark.parametrize("session", ["spark", "cluster_spark"])
+def test_unlabelled_document_is_held_against_the_smallest_language_too(request, session):
+    # The languages are made up: each puts a letter of its own before every word of the prose.
+    def spoken(seed: int, lang: str) -> str:
+        return " ".join(lang + word for word in prose(seed, 200).split())
+
+    *large, small = "abcdefghijklmnopqr"
+    clean = [(n, spoken(n, lang), lang) for n, lang in enumerate(large * 11 + [small] * 10)]
+    text = spoken(500, small)
+    verdicts = {
+        (text, None): True,
+        (text, "a"): True,
+        (text.upper(), None): False,
+        (spoken(500, "z"), None): False,
+    }
+    rows = clean + [(1000 + n, *case) for n, case in enumerate(verdicts)]
+    scored = quality.score_quality(documents(request.getfixturevalue(session), rows))
+    found = [kept for _, kept in tuples(scored, "doc_id", "kept")]
+    assert found == [True] * len(clean) + list(verdicts.values())
+
+
 def test_stored_references_judge_another_corpus(spark):
     references = quality.language_references(documents(spark, CLEAN))
     others = documents(spark, [(1, prose(50, 200)), (2, prose(50, 200).upper())])
