@@ -21,8 +21,6 @@ MIN_SAMPLES = 10
 MIN_SITE_READS = 10
 MIN_TISSUE_SAMPLES = 3
 HIDDEN_FACTORS = 5
-# Only the space that the factors span matters, so each need not be told from its neighbours.
-FACTOR_TOLERANCE = 0.5
 # Deviations are clipped to this when factors are learned, so that outliers do not become factors.
 FACTOR_CLIP = 0.3
 # A sample that all but forms a factor alone cannot be predicted from the others.
@@ -170,7 +168,7 @@ def _without_hidden_factors(deviations: DataFrame, count: int) -> DataFrame:
         "sample_id", f"xxhash64({', '.join(JUNCTION)}) AS feature", "clipped AS value"
     )
     loadings = materialize(
-        leading_axes(cells, count, tolerance=FACTOR_TOLERANCE)
+        leading_axes(cells, count)
         .groupBy("sample_id")
         .agg(*(F.expr(f"sum(IF(component = {k}, loading, 0)) AS loading_{k}") for k in factors))
     )

@@ -264,3 +264,18 @@ def test_patients_are_screened_whatever_their_laboratory_writes(spark):
         ("P3", "chr1", 20100),
         ("P3", "chr1", 20300),
     ]
+
+
+def test_hidden_factors_are_removed_as_by_an_exact_solution(spark):
+    values = np.random.default_rng(0).normal(scale=0.1, size=(120, 150))
+    rows = [(f"s{i:03}", "chr1", j, j + 99, float(x)) for (i, j), x in np.ndenumerate(values)]
+    schema = "sample_id string, seqname string, start_pos bigint, end_pos bigint, deviation double"
+    found = outliers._without_hidden_factors(frame(spark, rows, schema), outliers.HIDDEN_FACTORS)
+    found = pandas_of(found).pivot(index="sample_id", columns="start_pos", values="deviation")
+
+    clipped = values.clip(-outliers.FACTOR_CLIP, outliers.FACTOR_CLIP)
+    axes = np.linalg.svd(clipped)[0][:, : outliers.HIDDEN_FACTORS]
+    leverage = (axes**2).sum(axis=1, keepdims=True)
+    explained = axes @ axes.T @ clipped - leverage * clipped
+    expected = values - explained / (1 - np.minimum(leverage, outliers.MAX_LEVERAGE))
+    assert np.abs(found.to_numpy() - expected).max() < 1e-5
