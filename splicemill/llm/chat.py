@@ -3,13 +3,14 @@
 A turn reads ``<|im_start|>role\\ntext<|im_end|>\\n``. Sorting conversations by their turns lists
 the leaves of the prefix tree in depth-first order, so trees are built in one pass over sorted
 ranges. A very common opening is spread over many ranges and trees like any other stretch of the
-order.
+order. A conversation too large for one row stays in rows of one turn until it is cut into parts.
 """
 
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import takewhile
+from itertools import groupby, takewhile
+from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -19,25 +20,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from splicemill.llm.prefix_sums import with_prefix_sums
 from splicemill.llm.rows import text_of
 from splicemill.llm.tokens import PROBE, Encoder, Vocabulary
+from splicemill.plans.salting import join_lookup
 from splicemill.plans.tasks import as_columns, map_batches, tuples
+from splicemill.storage.parquet import materialize, materialize_counted
 
 START, END = "<|im_start|>", "<|im_end|>"
 TURN = re.compile(f"{re.escape(START)}(.*?)\n(.*?){re.escape(END)}\n", re.DOTALL)
 
 TREES = (
-    "token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,"
+    "token_ids array<int>, position_ids array<long>, loss_mask array<boolean>,"
     " nodes array<struct<start: int, stop: int, parent: int,"
     " ancestors: array<struct<start: int, stop: int>>>>,"
-    " conversations array<struct<conv_id: long, node: int>>"
+    " conversations array<struct<conv_id: long, node: int>>, first_position long"
 )
 CONVERSATIONS = (
     "conv_id long, formatted string, turns array<struct<role: string, text: string>>,"
-    " loss_texts array<string>"
+    " loss_texts array<string>, first_position long"
 )
 ROWS_PER_BATCH = 64
 CONVERSATIONS_PER_SLICE = 1024
+MARKER_BYTES = len(f"{START}\n{END}\n")
 
 
 def escape(text: str) -> str:
@@ -65,6 +70,7 @@ def format_conversations(
     trained_role: str = "assistant",
     max_tokens: int = 8192,
     max_conversations: int = 1024,
+    max_bytes: int = 2**20,
 ) -> DataFrame:
     """Merge the conversations in rows of ``conv_id``, ``turn``, ``role`` and ``text`` into trees.
 
@@ -75,10 +81,15 @@ def format_conversations(
     - ``loss_mask``: true on the texts of ``trained_role``;
     - ``nodes``: each turn's ``start`` and ``stop``, its ``parent`` node, and the intervals of its
       ``ancestors``. A token may attend to those, and to its own turn up to itself;
-    - ``conversations``: each ``conv_id`` with its last ``node``.
+    - ``conversations``: each ``conv_id`` with its last ``node``;
+    - ``first_position``: null, unless the row is a part of a conversation.
 
     A tree that would pass ``max_tokens`` or ``max_conversations`` is closed, and the next repeats
-    the shared turns. A longer conversation is never cut; it gets a tree of its own.
+    the shared turns. A longer conversation gets a tree of its own.
+
+    A conversation of more than ``max_bytes`` comes as several rows, each with the whole turns that
+    start within one stretch of ``max_tokens`` positions. Position ids run on from part to part, and
+    a token may also attend to all positions of its conversation before ``first_position``.
 
     Null roles and texts are empty, and rows with a null ``conv_id`` are one conversation. Null
     turns come last, ties go by role and text, and repeated rows are repeated turns. Other columns
@@ -98,47 +109,110 @@ def format_conversations(
         if tree.leaves:
             yield tree.row()
 
-    entry = F.struct(
-        F.isnull("turn"), "turn", text_of("role").alias("role"), text_of().alias("text")
+    # In a struct, a null id joins like any other.
+    key = F.struct(F.col("conv_id").cast("long").alias("conv_id"))
+    turns = turns.select(
+        key.alias("key"), "turn", text_of("role").alias("role"), text_of().alias("text")
+    )
+    size = F.expr(f"sum(octet_length(role) + octet_length(text) + {MARKER_BYTES}L) AS size")
+    large, n_large = materialize_counted(
+        turns.groupBy("key.conv_id")
+        .agg(size)
+        .where(f"size > {max_bytes}")
+        .select(key.alias("key"))
     )
+    salt = ["turn", "text"]
+    whole = join_lookup(turns, large, ["key"], salt, "left_anti") if n_large else turns
+    entry = F.struct(F.isnull("turn"), "turn", "role", "text")
     ordered = (
-        turns.groupBy(F.col("conv_id").cast("long").alias("conv_id"))
+        whole.groupBy("key.conv_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("turns"))
         .withColumn("path", F.expr("transform(turns, it -> xxhash64(it.role, it.text))"))
         .repartitionByRange("path", "conv_id")
         .sortWithinPartitions("path", "conv_id")
         .select("conv_id", "turns.role", "turns.text")
     )
-    return map_batches(ordered, lambda batches: as_columns(grow(batches), ROWS_PER_BATCH), TREES)
+    trees = map_batches(ordered, lambda batches: as_columns(grow(batches), ROWS_PER_BATCH), TREES)
+    if not n_large:
+        return trees
+    rest = join_lookup(turns, large, ["key"], salt, "left_semi")
+    return trees.union(_in_parts(_placed_turns(rest, vocabulary, trained_role), max_tokens))
 
 
 def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Decode what the last token of each conversation attends to.
 
     Returns ``conv_id``, the ``formatted`` text, its ``turns`` as they were given, and as
-    ``loss_texts`` each stretch under the loss mask, unescaped.
+    ``loss_texts`` each stretch under the loss mask, unescaped. A conversation in parts gives a row
+    for each, and their ``first_position`` puts them in order.
     """
 
     def read(batches):
         tokenizer = vocabulary.encoder().tokenizer
         for batch in batches:
-            for token_ids, loss_mask, nodes, conversations in zip(*batch.columns):
+            for token_ids, loss_mask, nodes, conversations, first in zip(*batch.columns):
                 decoded = {}
                 for conversation in conversations.as_py():
                     if (last := conversation["node"]) not in decoded:
                         node = nodes[last].as_py()
                         ids, mask = (_attended(values, node) for values in (token_ids, loss_mask))
                         decoded = {last: _decode(tokenizer, ids, mask)}
-                    yield conversation["conv_id"], *decoded[last]
+                    yield conversation["conv_id"], *decoded[last], first.as_py()
 
-    needed = trees.select("token_ids", "loss_mask", "nodes", "conversations")
+    needed = trees.select("token_ids", "loss_mask", "nodes", "conversations", "first_position")
     return map_batches(
         needed, lambda batches: as_columns(read(batches), ROWS_PER_BATCH), CONVERSATIONS
     )
 
 
+def _placed_turns(turns: DataFrame, vocabulary: Vocabulary, trained_role: str) -> DataFrame:
+    """Encode turns wherever they lie, and give each its first ``position`` in its conversation."""
+
+    def encode(batches):
+        for place, (turn,) in _encode(batches, vocabulary.encoder(), trained_role):
+            yield place["key"], place["turn"], *turn.said, turn.ids, turn.loss_mask
+
+    encoded = map_batches(
+        turns.selectExpr("struct(key, turn)", "array(role)", "array(text)"),
+        lambda batches: as_columns(encode(batches), CONVERSATIONS_PER_SLICE),
+        f"key struct<conv_id: long>, turn {turns.schema['turn'].dataType.simpleString()},"
+        " role string, text string, ids array<int>, loss_mask array<boolean>",
+    )
+    # The serial number lets the copies of a much repeated row fall into several ranges.
+    numbered = materialize(
+        encoded.selectExpr("*", "isnull(turn) AS late", "monotonically_increasing_id() AS serial")
+    )
+    order = ["key", "late", "turn", "role", "text", "serial"]
+    summed = with_prefix_sums(numbered, order, earlier="size(ids)")
+    summed = materialize(summed.select("key", "earlier", "ids", "loss_mask"))
+    origins = materialize(summed.groupBy("key").agg(F.min("earlier").alias("origin")))
+    return join_lookup(summed, origins, ["key"], ["earlier"]).selectExpr(
+        "key.conv_id", "earlier - origin AS position", "ids", "loss_mask"
+    )
+
+
+def _in_parts(placed: DataFrame, max_tokens: int) -> DataFrame:
+    """Chain the turns that start within the same ``max_tokens`` positions into one row."""
+
+    def chain(batches):
+        for (conv_id, _), rows in groupby(tuples(batches), itemgetter(0, 1)):
+            *_, positions, ids, masks = zip(*rows)
+            tree = _Tree(positions[0])
+            turns = [_Turn(None, np.array(a, np.int32), np.array(b)) for a, b in zip(ids, masks)]
+            tree.add(conv_id, turns, 0)
+            yield tree.row()
+
+    part = f"position div {max_tokens} AS part"
+    ordered = (
+        placed.selectExpr("conv_id", part, "position", "ids", "loss_mask")
+        .repartition("conv_id", "part")
+        .sortWithinPartitions("conv_id", "position")
+    )
+    return map_batches(ordered, lambda batches: as_columns(chain(batches), ROWS_PER_BATCH), TREES)
+
+
 class _Turn(NamedTuple):
-    said: tuple[str, str]
+    said: tuple[str, str] | None
     ids: np.ndarray
     loss_mask: np.ndarray
 
@@ -146,7 +220,8 @@ class _Turn(NamedTuple):
 class _Tree:
     """A prefix tree that takes conversations in depth-first order."""
 
-    def __init__(self) -> None:
+    def __init__(self, first_position: int | None = None) -> None:
+        self._first_position = first_position
         self.n_tokens, self.leaves = 0, []
         self._nodes, self._tokens = [], []
         self._path: list[tuple[_Turn, int]] = []
@@ -161,8 +236,8 @@ class _Tree:
         for turn in turns[n_shared:]:
             parent = self._path[-1][1] if self._path else None
             ancestors = [] if parent is None else self._intervals_through(parent)
-            position = sum(stop - start for start, stop in ancestors)
-            positions = np.arange(position, position + len(turn.ids), dtype=np.int32)
+            position = (self._first_position or 0) + sum(stop - start for start, stop in ancestors)
+            positions = np.arange(position, position + len(turn.ids), dtype=np.int64)
             self._path.append((turn, len(self._nodes)))
             self._nodes.append((self.n_tokens, self.n_tokens + len(turn.ids), parent, ancestors))
             self._tokens.append((turn.ids, positions, turn.loss_mask))
@@ -170,7 +245,8 @@ class _Tree:
         self.leaves.append((conv_id, self._path[-1][1]))
 
     def row(self) -> tuple:
-        return *map(np.concatenate, zip(*self._tokens)), self._nodes, self.leaves
+        tokens = map(np.concatenate, zip(*self._tokens))
+        return *tokens, self._nodes, self.leaves, self._first_position
 
     def _intervals_through(self, node: int) -> list[tuple[int, int]]:
         start, stop, _, ancestors = self._nodes[node]

@@ -6,7 +6,10 @@ Vocabularies are read from the folder that the environment variable TOKENIZER_DI
 
 import os
 import zlib
-from itertools import pairwise
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,8 @@ from splicemill.llm.simhash import simhash_groups
 from splicemill.llm.token_store import TokenStore
 from splicemill.llm.tokens import Vocabulary
 from splicemill.plans.sizing import input_bytes
-from splicemill.plans.tasks import map_batches
+from splicemill.plans.tasks import map_batches, map_rows
+from splicemill.storage.parquet import materialize_measured
 from splicemill.storage.scratch import scratch_path
 
 DOCUMENT_VOCABULARY = "word_bpe_49k.json"
@@ -34,6 +38,11 @@ MIXING_TEMPERATURE = 2.0
 
 MIN_BYTES_PER_CORE = 4 * 2**20
 
+CONVERSATION_DIGESTS = (
+    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
+    " formatted_chars long"
+)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table; one that is too small to give every core a split is dealt out to them."""
@@ -134,11 +143,37 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     vocabulary = chat.chat_vocabulary(turns.sparkSession, vocabulary_path(CHAT_VOCABULARY))
     trees = chat.format_conversations(turns, vocabulary)
     transcript = r"array_join(transform(turns, it -> concat(it.role, '\n', it.text, '\n')), '')"
-    return chat.read_conversations(trees, vocabulary).selectExpr(
+    trained = "array_join(loss_texts, '')"
+    # A part of a conversation keeps its texts in place of the hashes, until it meets the others.
+    read = chat.read_conversations(trees, vocabulary).selectExpr(
         "conv_id",
         "bigint(size(turns)) AS n_turns",
-        f"sha2({transcript}, 256) AS turns_sha256",
-        "bigint(length(array_join(loss_texts, ''))) AS loss_chars",
-        "sha2(array_join(loss_texts, ''), 256) AS loss_sha256",
+        f"IF(first_position IS NULL, sha2({transcript}, 256), {transcript}) AS turns_sha256",
+        f"bigint(length({trained})) AS loss_chars",
+        f"IF(first_position IS NULL, sha2({trained}, 256), {trained}) AS loss_sha256",
         "bigint(length(formatted)) AS formatted_chars",
+        "first_position",
+    )
+    read, found = materialize_measured(read, n_parts="count(first_position)")
+    whole = read.where("first_position IS NULL").drop("first_position")
+    if not found["n_parts"]:
+        return whole
+    parts = (
+        read.where("first_position IS NOT NULL")
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "first_position")
     )
+    return whole.union(map_rows(parts, _digest_parts, CONVERSATION_DIGESTS))
+
+
+def _digest_parts(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Stream a conversation's parts through its hashes, since SHA-256 cannot be split up."""
+    for conv_id, parts in groupby(rows, itemgetter(0)):
+        said, trained, n_turns, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0
+        for _, turns, transcript, chars, loss_text, formatted, _ in parts:
+            said.update(transcript.encode())
+            trained.update(loss_text.encode())
+            n_turns += turns
+            loss_chars += chars
+            formatted_chars += formatted
+        yield conv_id, n_turns, said.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars
