@@ -267,7 +267,7 @@ def test_patients_are_screened_whatever_their_laboratory_writes(spark):
 
 
 def test_hidden_factors_are_removed_as_by_an_exact_solution(spark):
-    values = np.random.default_rng(0).normal(scale=0.1, size=(120, 150))
+    values = np.random.default_rng(0).normal(scale=0.1, size=(300, 150))
     rows = [(f"s{i:03}", "chr1", j, j + 99, float(x)) for (i, j), x in np.ndenumerate(values)]
     schema = "sample_id string, seqname string, start_pos bigint, end_pos bigint, deviation double"
     found = outliers._without_hidden_factors(frame(spark, rows, schema), outliers.HIDDEN_FACTORS)
