@@ -31,6 +31,7 @@ PACKING_END_ID = 0
 SEQUENCE_TOKENS = 2048
 N_SHARDS = 24
 MIN_REPEAT_BYTES = 400
+PASSAGE_WORDS = 51
 SHINGLE_WORDS = 3
 SIMHASH_RADIUS = 3
 MIN_COSINE = 0.98
@@ -72,16 +73,20 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Cut out all repeats of 400 bytes or more; say what each document loses and keeps."""
-    cut = repeats.cut_repeats(
-        read_table(spark, folder, "documents").select("doc_id", "text"), MIN_REPEAT_BYTES
-    )
+    """Cut out all repeats of 400 bytes or more; say what each document loses and keeps.
+
+    ``has_shared_passage`` tells whether another document has over fifty of its words in a row.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    cut = repeats.cut_repeats(docs, MIN_REPEAT_BYTES, passage_words=PASSAGE_WORDS)
     return cut.selectExpr(
         "doc_id",
         "bigint(ifnull(octet_length(text), 0)) AS n_bytes",
         "aggregate(removed_spans, 0L, (n, span) -> n + span.stop - span.start) AS n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "has_shared_passage",
+        "make_valid_utf8(string(kept_bytes)) AS kept_text",
     )
 
 

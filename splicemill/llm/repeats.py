@@ -1,98 +1,106 @@
-"""Find and remove long repeated byte strings with a suffix array that is spread over buckets.
-
-Texts are cut into segments such that equal windows always meet in one bucket (see
-``suffix_array``). At first only hashes are shuffled: a segment that is alone in its bucket has no
-repeat, and of equal segments one stands for all. The remaining ones are fetched, and each bucket's
-suffixes are sorted and scanned for maximal repeats. A bucket with too many different segments
-becomes a small corpus of its own, which is cut again into shorter segments with longer anchors.
+"""List and remove long repeats, which ``repeat_search`` finds in a distributed suffix array.
 
 Texts count as UTF-8 bytes, and no match crosses from one into another. A null text is empty. Every
-row is a document, even if its id is null or repeated, so a repeated row repeats all of its text.
+row is a document, even if its id is null or repeated, so a repeated row repeats all of its text. A
+text of any length is searched whole; it is one row, so it must fit a task.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128, xxh3_128_digest
 
 from splicemill.llm.buckets import split_hot_buckets
-from splicemill.llm.rows import KEY_TYPE, boxed, bytes_of, document_key, unboxed
-from splicemill.llm.suffix_array import Segment, cut_segments, maximal_repeats
-from splicemill.plans.salting import join_lookup, join_totals, salted_join
-from splicemill.plans.tasks import as_columns, map_batches, map_rows, tuples
+from splicemill.llm.repeat_search import Search, coverage, openings
+from splicemill.llm.rows import boxed, bytes_of, document_key, unboxed
+from splicemill.llm.suffix_array import Alphabet, Bytes, Words, diverse, prefix_intervals
+from splicemill.plans.salting import join_totals, salted_join
+from splicemill.plans.tasks import map_rows
 from splicemill.storage.parquet import materialize, materialize_result
 
-# A hot bucket is cut again with this many times fewer places to choose an anchor from.
-REFINEMENT = 16
-SIGN = 2**63
-PASSAGES_PER_ROW = 1024
-ROWS_PER_BATCH = 256
+# The different segments that one task sorts together: a few megabytes.
+MAX_BUCKET = 4096
+
+# The byte that all rows have before them; null if they differ or one of them opens its text.
+_COMMON_BEFORE = "IF(count(before) = count(*) AND min(before) = max(before), min(before), NULL)"
 
-# Turns a bucket into rows of segment number, offset, length and the name of a repeat.
-Report = Callable[[list[Segment], int], Iterator[tuple[int, int, int, bytes | None]]]
 
+def repeat_groups(
+    docs: DataFrame, min_length: int = 400, max_bucket: int = MAX_BUCKET
+) -> DataFrame:
+    """List the maximal repeats of at least ``min_length`` bytes with all their occurrences.
 
-def repeat_groups(docs: DataFrame, min_length: int = 400, max_bucket: int = 20000) -> DataFrame:
-    """List maximal repeats of at least ``min_length`` bytes with all their occurrences.
+    A repeat is maximal if its occurrences differ both in the byte before and in the byte after
+    them; the edge of a text differs from everything. Returns one row per occurrence: ``group_id``,
+    ``length``, ``n_occurrences``, ``doc_id`` and ``start``.
 
-    Returns one row per occurrence: ``group_id``, ``length``, ``n_occurrences``, ``doc_id`` and
-    ``start``. A repeat is found segment by segment, and parts that have the same occurrences are
-    joined again. So a repeat comes whole unless a stretch within it has further occurrences; it may
-    then come as the overlapping groups before, on and after that stretch.
+    Maximal repeats nest. Thousands of near copies, or a long run of one byte, have far more of them
+    than they have bytes; ``cut_repeats`` needs only what they cover, which stays linear.
     """
 
     def build() -> DataFrame:
-        parts = materialize(_Search(min_length, max_bucket, _occurrences).over(docs))
-        placed = join_totals(parts, ["repeat"], ["key", "start"], origin="min(struct(key, start))")
-        placed = materialize(placed.withColumn("shift", F.expr("start - origin.start")))
-        shapes = placed.groupBy("repeat", "origin", "length").agg(
-            F.expr("count(*) AS n_occurrences"),
-            F.expr("sum(CAST(xxhash64(key, shift) AS decimal(20, 0))) AS shape"),
+        places = materialize(_opening_suffixes(docs, min_length, max_bucket))
+        suffixes = materialize(
+            places.groupBy("bucket", "variant", "suffix").agg(
+                F.expr("count(*) AS copies"), F.expr(f"{_COMMON_BEFORE} AS before")
+            )
         )
-        alike = ["key", "shape", "n_occurrences"]
-        chains = _with_runs(shapes.select("*", "origin.*"), alike)
-        whole = Window.partitionBy(*alike, "run")
-        groups = chains.select(
-            "repeat",
-            "n_occurrences",
-            (F.max(F.expr("start + length")).over(whole) - F.col("start")).alias("length"),
-            F.row_number().over(whole.orderBy("start", "repeat")).alias("place"),
-        ).where("place = 1")
-        return salted_join(placed.drop("length"), groups, ["repeat"], ["key", "start"]).selectExpr(
+        bounded, hot = split_hot_buckets(suffixes, max_bucket, ["variant"])
+        members = _scan_suffixes(bounded, min_length)
+        if hot is not None:
+            members = members.unionByName(_count_prefixes(hot, min_length))
+        found = salted_join(places, materialize(members), ["variant"], ["key", "start"])
+        return found.selectExpr(
             "lower(hex(repeat)) AS group_id", "length", "n_occurrences", "key.id AS doc_id", "start"
         )
 
     return materialize_result(docs.sparkSession, build)
 
 
-def cut_repeats(docs: DataFrame, min_length: int = 400, max_bucket: int = 20000) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame,
+    min_length: int = 400,
+    max_bucket: int = MAX_BUCKET,
+    passage_words: int | None = None,
+) -> DataFrame:
     """Cut every occurrence of every repeat, the first too, out of the texts.
 
     Adds ``removed_spans``, the maximal runs of such bytes as ``start`` and ``stop`` in order, and
     ``kept_bytes``, in place of any columns of those names. Repeats are judged on the input, and may
-    overlap themselves. ``max_bucket`` bounds a task's memory and does not change the result. An
-    empty table stays empty.
+    overlap themselves. ``max_bucket`` bounds a task's memory and does not change the result. A
+    text must fit a task, and an empty table stays empty.
+
+    ``passage_words`` also adds ``has_shared_passage``: whether a document with another id has that
+    many of the text's words in a row, however few bytes they fill. It does not change the cuts.
     """
-    marked = _with_removed_spans(docs, min_length, max_bucket)
-    kept = _outside_spans(bytes_of("row.text"), F.col("removed_spans"))
-    return unboxed(marked.withColumn("kept_bytes", kept), "removed_spans", "kept_bytes")
+    marks, flags = _removed_spans(docs, min_length, max_bucket), {}
+    if passage_words is not None:
+        passages = _covered(docs, Words, passage_words, max_bucket).where("shared")
+        sharing = passages.select("key", "shared").distinct()
+        marks = materialize(marks.join(sharing, "key", "full"))
+        flags = {"has_shared_passage": F.expr("shared IS TRUE")}
+    added = {"kept_bytes": _outside_spans(bytes_of("row.text"), F.col("removed_spans"))} | flags
+    return unboxed(_marked(docs, marks).withColumns(added), "removed_spans", *added)
 
 
 def drop_repeated_passages(
-    docs: DataFrame, min_length: int = 400, max_bucket: int = 20000, min_words: int | None = None
+    docs: DataFrame,
+    min_length: int = 400,
+    max_bucket: int = MAX_BUCKET,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Replace each ``text`` by what ``cut_repeats`` leaves of it.
 
-    With ``min_words``, a repeat of that many whole words goes too, however few bytes it has. Words
-    are separated by ASCII white space.
+    With ``min_words``, a repeat of that many whole words goes too, however few bytes it has and
+    whichever ASCII white space separates them.
 
     A character that a cut would split goes as a whole, so the rest is valid UTF-8. A document that
     repeats from end to end is dropped; one without repeats stays as it is, even if null or empty.
+    A text must fit a task.
     """
     data, spans = bytes_of("row.text"), F.col("removed_spans")
 
@@ -109,182 +117,125 @@ def drop_repeated_passages(
     text = F.when(F.size(spans) > 0, rest).otherwise(F.col("row.text"))
     first = F.get(spans, 0)
     return (
-        _with_removed_spans(docs, min_length, max_bucket, min_words)
+        _marked(docs, _removed_spans(docs, min_length, max_bucket, min_words))
         .where(~(first["stop"] - first["start"]).eqNullSafe(F.length(data)))
         .select(F.col("row").withField("text", text).alias("row"))
         .transform(unboxed)
     )
 
 
-def _with_removed_spans(
+def _covered(docs: DataFrame, alphabet: Alphabet, window: int, max_bucket: int) -> DataFrame:
+    """Store the stretches that repeat; the search's own tables are gone before the next starts."""
+    search = Search(alphabet, window, max_bucket, coverage)
+    return materialize_result(docs.sparkSession, partial(search.over, docs))
+
+
+def _removed_spans(
     docs: DataFrame, min_length: int, max_bucket: int, min_words: int | None = None
 ) -> DataFrame:
     def build() -> DataFrame:
-        covered = _Search(min_length, max_bucket, _coverage).over(docs)
+        covered = _covered(docs, Bytes, min_length, max_bucket)
         if min_words is not None:
-            short = materialize_result(
-                docs.sparkSession, lambda: _short_repeats(docs, min_words, min_length)
-            )
-            covered = covered.select(*short.columns).union(short)
-        runs = _with_runs(covered, ["key"]).groupBy("key", "run")
-        span = F.expr("struct(min(start) AS start, max(start + length) AS stop) AS span")
-        return runs.agg(span).groupBy("key").agg(F.expr("sort_array(collect_list(span)) AS spans"))
+            covered = covered.union(_covered(docs, Words, min_words, max_bucket))
+        return _merged(covered)
+
+    return materialize_result(docs.sparkSession, build)
+
+
+def _merged(covered: DataFrame) -> DataFrame:
+    runs = _with_runs(covered, ["key"]).groupBy("key", "run")
+    span = F.expr("struct(min(start) AS start, max(start + length) AS stop) AS span")
+    return runs.agg(span).groupBy("key").agg(F.expr("sort_array(collect_list(span)) AS spans"))
 
-    spans = materialize_result(docs.sparkSession, build)
+
+def _marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
     return (
         boxed(docs, key=document_key())
-        .join(spans.hint("shuffle_hash"), "key", "left")
+        .join(marks.hint("shuffle_hash"), "key", "left")
         .withColumn("removed_spans", F.coalesce("spans", F.array()))
     )
 
 
-def _short_repeats(docs: DataFrame, n_words: int, window: int) -> DataFrame:
-    """Locate the recurring passages of ``n_words`` words that do not fill a ``window`` of bytes.
+def _opening_suffixes(docs: DataFrame, window: int, max_bucket: int) -> DataFrame:
+    """Read each suffix whose first window, its ``bucket``, follows different bytes in the corpus.
 
-    Each such passage is named by a hash of 128 bits, and only the hashes are shuffled.
+    Only these can start a maximal repeat. A suffix runs across segments, as far as its text goes on
+    repeating.
     """
-    if n_words < 1:
-        raise ValueError("The least number of words must be positive")
-
-    def locate(batches):
-        for key, text in tuples(batches):
-            data = np.frombuffer(b" " + text + b" ", np.uint8)
-            edges = np.flatnonzero(np.diff((data == 32) | ((data >= 9) & (data <= 13))))
-            stops = edges[2 * n_words - 1 :: 2]
-            starts = edges[::2][: len(stops)]
-            short = np.flatnonzero(stops - starts < window)
-            for first in range(0, len(short), PASSAGES_PER_ROW):
-                some = short[first : first + PASSAGES_PER_ROW]
-                places, lengths = starts[some].tolist(), (stops[some] - starts[some]).tolist()
-                names = [xxh3_128_digest(text[a : a + n]) for a, n in zip(places, lengths)]
-                yield key, places, lengths, names
-
-    listed = map_batches(
-        docs.select(document_key().alias("key"), bytes_of().alias("data")),
-        lambda batches: as_columns(locate(batches), ROWS_PER_BATCH),
-        f"key {KEY_TYPE}, start array<int>, length array<int>, name array<binary>",
+    texts = docs.select(document_key().alias("key"), bytes_of().alias("data"))
+    found = materialize(Search(Bytes, window, max_bucket, openings).over(docs))
+    reach = F.max(F.expr("start + length")).over(Window.partitionBy("key", "run"))
+    candidates = _with_runs(found, ["key"]).select(
+        "key", F.col("opening").alias("bucket"), "start", reach.alias("stop")
     )
-    passages = materialize(listed.selectExpr("key", "inline(arrays_zip(start, length, name))"))
-    recurring = materialize(passages.groupBy("name").count().where("count > 1").select("name"))
-    found = join_lookup(passages, recurring, ["name"], ["key", "start"], "left_semi")
-    return found.select("key", "start", "length")
-
-
-@dataclass(frozen=True)
-class _Search:
-    window: int
-    max_bucket: int
-    report: Report
-
-    def over(self, docs: DataFrame) -> DataFrame:
-        """Give what ``report`` finds, as document ``key``, ``start``, ``length`` and ``repeat``."""
-        if self.window < 1 or self.max_bucket < 1:
-            raise ValueError("The least length and the bucket size must be positive")
-        texts = docs.select(
-            document_key().alias("key"), bytes_of().alias("data"), F.lit(1).alias("copies")
-        )
-        return self._within(texts, choices=self.window - self.window // 4)
-
-    def _within(self, texts: DataFrame, choices: int) -> DataFrame:
-        places = materialize_result(texts.sparkSession, lambda: self._shared(texts, choices))
-        segments = materialize(_fetch_segments(texts, places))
-        # With a single choice the anchor is the whole window, so a bucket holds one segment.
-        bounded, hot = (
-            split_hot_buckets(segments, self.max_bucket, ["variant"])
-            if choices > 1
-            else (segments, None)
-        )
-        found = self._scan(bounded)
-        if hot is not None:
-            crowd = hot.selectExpr("struct(bucket AS id, variant AS hash) AS key", "data", "copies")
-            inner = self._within(materialize(crowd.distinct()), max(1, choices // REFINEMENT))
-            found = found.union(inner.select("key.*", "start", "length", "repeat"))
-        return salted_join(places, found, ["bucket", "variant"], ["key", "start"]).selectExpr(
-            "key", "start + offset AS start", "length", "repeat"
-        )
 
-    def _shared(self, texts: DataFrame, choices: int) -> DataFrame:
-        """Locate the segments that are not alone in their bucket; equal ones share a variant."""
-        window, anchor_bytes = self.window, self.window - choices + 1
-
-        def locate(rows):
-            for key, text, copies in rows:
-                name = key["id"], key["hash"], copies
-                for start, anchor, stop in cut_segments(text, window, choices):
-                    bucket = xxh3_64_intdigest(text[anchor : anchor + anchor_bytes]) - SIGN
-                    variant = xxh3_64_intdigest(text[start:stop]) - SIGN
-                    yield *name, bucket, variant, start, stop - start, anchor - start
-
-        schema = "id long, hash long, copies long, bucket long, variant long"
-        places = materialize(map_rows(texts, locate, f"{schema}, start int, size int, lead int"))
-        return (
-            join_totals(places, ["bucket"], ["id", "hash", "start"], in_bucket="sum(copies)")
-            .where("in_bucket > 1")
-            .withColumn("key", F.struct("id", "hash"))
-            .drop("id", "hash", "in_bucket")
+    def read(places: DataFrame, *fields: str) -> DataFrame:
+        per_text = places.groupBy("key").agg(
+            F.expr("collect_set(struct(bucket, start, stop)) AS places")
         )
-
-    def _scan(self, segments: DataFrame) -> DataFrame:
-        def scan(rows):
-            for bucket, members in groupby(rows, itemgetter(0)):
-                by_variant = {variant: Segment(*fields) for _, variant, *fields in members}
-                variants = list(by_variant)
-                for number, *found in self.report(list(by_variant.values()), self.window):
-                    yield bucket, variants[number], *found
-
-        in_buckets = (
-            segments.select("bucket", "variant", *Segment._fields)
-            .repartition("bucket")
-            .sortWithinPartitions("bucket")
+        before = "IF(it.start > 0, substring(data, it.start, 1), NULL) AS before"
+        row = f"struct(key, it.bucket, it.start, it.stop, {', '.join([before, *fields])})"
+        return texts.join(per_text.hint("shuffle_hash"), "key").selectExpr(
+            f"inline(transform(array(data), data -> transform(places, it -> {row}))[0])"
         )
-        schema = "bucket long, variant long, offset int, length int, repeat binary"
-        return map_rows(in_buckets, scan, schema)
-
 
-def _fetch_segments(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """Read each variant's bytes from the first place that has it."""
-    wanted = (
-        places.groupBy("bucket", "variant", "size", "lead")
-        .agg(F.expr("sum(copies) AS copies"), F.expr("min(struct(key, start)) AS first"))
-        .select("bucket", "variant", "size", "lead", "copies", "first.*")
+    preceded = join_totals(
+        materialize(read(candidates)), ["bucket"], ["key", "start"], common=_COMMON_BEFORE
     )
-    # One row per text, so that a long text is not copied for each of its segments.
-    per_text = wanted.groupBy("key").agg(
-        F.expr("collect_list(struct(bucket, variant, lead, copies, start, size)) AS wanted")
+    suffix = "substring(data, it.start + 1, it.stop - it.start) AS suffix"
+    suffixes = read(preceded.where("common IS NULL"), suffix)
+    return suffixes.withColumn("variant", F.unhex(F.sha2("suffix", 256)))
+
+
+def _scan_suffixes(suffixes: DataFrame, window: int) -> DataFrame:
+    """Walk each bucket's tree of common prefixes, and keep the intervals that are left-diverse."""
+
+    def scan(rows):
+        for _, members in groupby(rows, itemgetter(0)):
+            entries = []
+            for _, suffix, variant, before, copies in members:
+                # A second entry stands for all further copies, and makes the suffix an interval.
+                entries += [(suffix, variant, before, n) for n in (1, copies - 1) if n]
+            ordered, variants, befores, counts = zip(*entries)
+            for length, first, stop in diverse(prefix_intervals(ordered, window), befores):
+                name, total = xxh3_128_digest(ordered[first][:length]), sum(counts[first:stop])
+                for variant in set(variants[first:stop]):
+                    yield variant, name, length, total
+
+    in_buckets = (
+        suffixes.select("bucket", "suffix", "variant", "before", "copies")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket", "suffix")
     )
-    segment = "w.bucket, w.variant, substring(data, w.start + 1, w.size), w.lead, w.copies"
-    return texts.join(per_text.hint("shuffle_hash"), "key").selectExpr(
-        f"inline(transform(array(data), data -> transform(wanted, w -> struct({segment})))[0])"
-        " AS (bucket, variant, data, lead, copies)"
-    )
-
+    schema = "variant binary, repeat binary, length int, n_occurrences long"
+    return map_rows(in_buckets, scan, schema)
 
-def _occurrences(segments: list[Segment], window: int) -> Iterator[tuple]:
-    """Report every occurrence of every maximal repeat, named by a hash of its bytes."""
-    for suffixes, repeats in maximal_repeats(segments, window):
-        for length, first, stop in repeats:
-            number, offset = suffixes[first]
-            name = xxh3_128_digest(segments[number].data[offset : offset + length])
-            for number, offset in set(suffixes[first:stop]):
-                yield number, offset, length, name
 
+def _count_prefixes(suffixes: DataFrame, window: int) -> DataFrame:
+    """Find the same intervals for buckets that no task should hold, by grouping on each prefix."""
 
-def _coverage(segments: list[Segment], window: int) -> Iterator[tuple]:
-    """Report only what the maximal repeats cover together, which is far less for nested ones.
+    def prefixes(rows):
+        for suffix, *fields in rows:
+            digest = xxh3_128(suffix[: window - 1])
+            for length in range(window, len(suffix) + 1):
+                digest.update(suffix[length - 1 : length])
+                yield *fields, digest.digest(), length, suffix[length : length + 1]
 
-    A segment is shorter than two windows, so all repeats in it overlap and cover one stretch.
-    """
-    covered: dict[int, tuple[int, int]] = {}
-    for suffixes, repeats in maximal_repeats(segments, window):
-        longest = [0] * len(suffixes)
-        for length, first, stop in reversed(repeats):
-            longest[first:stop] = [length] * (stop - first)
-        for (number, offset), length in zip(suffixes, longest):
-            if length:
-                start, stop = covered.get(number, (offset, offset))
-                covered[number] = min(start, offset), max(stop, offset + length)
-    for number, (start, stop) in covered.items():
-        yield number, start, stop - start, None
+    named = map_rows(
+        suffixes.select("suffix", "variant", "before", "copies"),
+        prefixes,
+        "variant binary, before binary, copies long, repeat binary, length int, after binary",
+    )
+    totals = {
+        "n_occurrences": "sum(copies)",
+        "common": _COMMON_BEFORE,
+        "branches": "min(after) = X'' OR min(after) < max(after)",
+    }
+    return (
+        join_totals(materialize(named), ["repeat"], ["variant"], **totals)
+        .where("n_occurrences > 1 AND common IS NULL AND branches")
+        .select("variant", "repeat", "length", "n_occurrences")
+    )
 
 
 def _with_runs(spans: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,14 +1,15 @@
 """Cut texts into segments, and find the maximal repeats among the segments of one bucket.
 
-A *window* is a stretch of the least length that counts as a repeat. Its *anchor* is a place in it
-that depends on its content alone, and a *segment* is a run of windows with one anchor. Equal
-windows thus have equal bytes at their anchors, which name their *bucket*, and lie equally far
-before them. The scan is from Abouelhoda, Kurtz and Ohlebusch, "Replacing suffix trees with enhanced
-suffix arrays" (2004).
+A text is a sequence of *symbols*: its bytes, or its words. A *window* is a stretch of the least
+length that counts as a repeat. Its *anchor* is a place in it that depends on its content alone, and
+a *segment* is a run of windows with one anchor. Equal windows thus have equal symbols at their
+anchors, which name their *bucket*, and lie equally far before them. The scan is from Abouelhoda,
+Kurtz and Ohlebusch, "Replacing suffix trees with enhanced suffix arrays" (2004).
 """
 
-from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, compress, count, pairwise
+from operator import ne
 from typing import NamedTuple
 
 import numpy as np
@@ -17,45 +18,112 @@ WINDOWS_PER_SLICE = 2**18
 # An odd multiplier with well-mixed bits: 2 ** 64 over the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 PLACE_BITS = np.uint64(2**32 - 1)
+FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
+WORDS_PER_RANK = 3
 
 
 class Segment(NamedTuple):
-    """Bytes with an anchor ``lead`` bytes into them, and how often the corpus has them."""
+    """Symbols with an anchor ``lead`` places into them, and how often the corpus has them.
 
-    data: bytes
+    ``owner`` names the document that has them, and is None if several do.
+    """
+
+    data: Sequence
     lead: int
     copies: int
+    owner: int | None = None
 
 
 class Interval(NamedTuple):
-    """The entries of a sorted array from ``first`` up to ``stop`` share ``length`` bytes."""
+    """The entries of a sorted array from ``first`` up to ``stop`` share ``length`` symbols."""
 
     length: int
     first: int
     stop: int
 
 
+class Bytes:
+    """Texts as sequences of bytes."""
+
+    @staticmethod
+    def cut(text: bytes, window: int, choices: int) -> Iterator[tuple[int, int, int, bytes]]:
+        """Give each segment's first byte, the byte after it, its lead and its anchor's content."""
+        anchor_size = window - choices + 1
+        for start, anchor, stop in cut_segments(text, window, choices):
+            yield start, stop, anchor - start, text[anchor : anchor + anchor_size]
+
+    @staticmethod
+    def symbols(segment: bytes) -> Sequence:
+        return segment
+
+    @staticmethod
+    def byte_range(segment: bytes, first: int, stop: int) -> tuple[int, int]:
+        """Say where a run of a segment's symbols lies in its bytes."""
+        return first, stop
+
+
+class Words:
+    """Texts as sequences of words. Which ASCII white space separates them makes no difference."""
+
+    @staticmethod
+    def cut(text: bytes, window: int, choices: int) -> Iterator[tuple[int, int, int, bytes]]:
+        codes = np.frombuffer(b" " + text + b" ", np.uint8)
+        edges = np.flatnonzero(np.diff((codes == 32) | ((codes >= 9) & (codes <= 13))))
+        starts, stops = edges[::2], edges[1::2]
+        if len(starts) < window:
+            return
+        anchor_size = window - choices + 1
+        openings = np.ndarray(len(text), "<u8", text + bytes(8), strides=1)[starts]
+        openings &= FIRST_BYTES[np.minimum(stops - starts, 8)]
+        ranks = np.zeros(len(starts) - anchor_size + 1, np.uint64)
+        for ahead in range(min(WORDS_PER_RANK, anchor_size)):
+            ranks = (ranks ^ openings[ahead : ahead + len(ranks)]) * MIXER
+        firsts, anchors, lasts = _anchored_runs(ranks, choices)
+        bounds = starts[firsts], stops[lasts + window - 1], anchors - firsts
+        bounds += starts[anchors], stops[anchors + anchor_size - 1]
+        for start, stop, lead, a, b in zip(*(places.tolist() for places in bounds)):
+            yield start, stop, lead, b" ".join(text[a:b].split())
+
+    @staticmethod
+    def symbols(segment: bytes) -> Sequence:
+        return segment.split()
+
+    @staticmethod
+    def byte_range(segment: bytes, first: int, stop: int) -> tuple[int, int]:
+        from_first, from_stop = (b"".join(segment.split(None, n)[n:]) for n in (first, stop))
+        through_last = segment[: len(segment) - len(from_stop)].rstrip()
+        return len(segment) - len(from_first), len(through_last)
+
+
+Alphabet = type[Bytes] | type[Words]
+
+
 def cut_segments(text: bytes, window: int, choices: int) -> Iterator[tuple[int, int, int]]:
-    """Give each segment's start, anchor and stop.
+    """Give the start, anchor and stop of each segment of bytes.
 
     The anchor is that of a window's first ``choices`` places whose next few bytes hash lowest.
     """
     unused_bits = np.uint64(64 - 8 * min(8, window - choices + 1))
     for base in range(0, len(text) - window + 1, WINDOWS_PER_SLICE):
         part = text[base : base + WINDOWS_PER_SLICE + window - 1]
-        n_windows = len(part) - window + 1
-        grams = np.ndarray(n_windows + choices - 1, "<u8", part + bytes(8), strides=1)
-        lowest = (grams << unused_bits) * MIXER & ~PLACE_BITS
-        lowest |= np.arange(len(grams), dtype=np.uint64)
-        covered = 1
-        while covered < choices:
-            step = min(covered, choices - covered)
-            lowest = np.minimum(lowest[:-step], lowest[step:])
-            covered += step
-        firsts = [0, *(np.flatnonzero(lowest[1:] != lowest[:-1]) + 1).tolist()]
-        anchors = (lowest[firsts] & PLACE_BITS).tolist()
-        for anchor, (first, stop) in zip(anchors, pairwise([*firsts, n_windows])):
-            yield base + first, base + anchor, base + stop + window - 1
+        grams = np.ndarray(len(part) - window + choices, "<u8", part + bytes(8), strides=1)
+        runs = _anchored_runs((grams << unused_bits) * MIXER, choices)
+        for first, anchor, last in zip(*(places.tolist() for places in runs)):
+            yield base + first, base + anchor, base + last + window
+
+
+def _anchored_runs(ranks: np.ndarray, choices: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Give the first window, the anchor and the last window of each run with one lowest rank."""
+    lowest = ranks & ~PLACE_BITS | np.arange(len(ranks), dtype=np.uint64)
+    covered = 1
+    while covered < choices:
+        step = min(covered, choices - covered)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        covered += step
+    borders = np.ones(len(lowest) + 1, bool)
+    np.not_equal(lowest[1:], lowest[:-1], out=borders[1:-1])
+    (firsts,) = borders.nonzero()
+    return firsts[:-1], (lowest[firsts[:-1]] & PLACE_BITS).view(np.int64), firsts[1:] - 1
 
 
 def maximal_repeats(
@@ -64,8 +132,8 @@ def maximal_repeats(
     """Give slices of the bucket's suffix array, each with its maximal repeats, inner ones first.
 
     A slice lists (segment, offset) pairs, and a repeat is an interval of it that holds all its
-    occurrences. It is at least a window long, and they differ both in the byte before it and in the
-    byte after it; the end of a segment differs from everything. A repeat can only start where
+    occurrences. It is at least a window long, and they differ both in the symbol before it and in
+    that after it; the end of a segment differs from everything. A repeat can only start where
     segments part ways leftward from their anchor, so no other suffixes are sorted.
     """
     # Two copies of a segment show as well as any number that all of it repeats.
@@ -84,12 +152,16 @@ def maximal_repeats(
         )
         if intervals := prefix_intervals([suffix for suffix, _, _ in suffixes], window):
             before = [segments[n].data[offset - 1] if offset else None for _, n, offset in suffixes]
-            changes = [0, *accumulate(a is None or a != b for a, b in pairwise(before))]
-            diverse = [one for one in intervals if changes[one.stop - 1] > changes[one.first]]
-            yield [(number, offset) for _, number, offset in suffixes], diverse
+            yield [(number, offset) for _, number, offset in suffixes], diverse(intervals, before)
+
+
+def diverse(intervals: list[Interval], labels: list) -> list[Interval]:
+    """Keep the intervals whose entries do not all have one label; None differs from any label."""
+    changes = [0, *accumulate(a is None or a != b for a, b in pairwise(labels))]
+    return [one for one in intervals if changes[one.stop - 1] > changes[one.first]]
 
 
-def prefix_intervals(ordered: list[bytes], min_length: int) -> list[Interval]:
+def prefix_intervals(ordered: list[Sequence], min_length: int) -> list[Interval]:
     """Walk the tree of common prefixes of sorted strings with a stack, children before parents."""
     shared = [_common_prefix(a, b, min_length) for a, b in pairwise(ordered)]
     found, open_intervals = [], [(-1, 0)]
@@ -103,10 +175,12 @@ def prefix_intervals(ordered: list[bytes], min_length: int) -> list[Interval]:
     return found
 
 
-def _common_prefix(a: bytes, b: bytes, min_length: int) -> int:
-    """Count the bytes with which two strings start alike; -1 if they differ too soon."""
+def _common_prefix(a: Sequence, b: Sequence, min_length: int) -> int:
+    """Count the symbols with which two strings start alike; -1 if they differ too soon."""
     if a[:min_length] != b[:min_length]:
         return -1
     size = min(len(a), len(b))
+    if not isinstance(a, bytes):
+        return next(compress(count(), map(ne, a, b)), size)
     difference = int.from_bytes(a[min_length:size]) ^ int.from_bytes(b[min_length:size])
     return size - (difference.bit_length() + 7) // 8

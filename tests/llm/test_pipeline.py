@@ -13,7 +13,7 @@ from splicemill.llm import queries
 from splicemill.storage.parquet import materialize
 from tests.comparing import tuples
 from tests.llm.corpora import ODD_ROWS, documents, prose
-from tests.llm.test_repeats import cut_by_brute_force
+from tests.llm.test_repeats import cut_by_brute_force, passages_by_brute_force
 from tests.llm.test_simhash import plain_fingerprint
 
 
@@ -83,7 +83,11 @@ def test_repeated_passages_are_digested(spark, small_study, texts):
         (key, n := len(texts[key].encode()), n - len(kept), len(spans), sha256(kept).hexdigest())
         for key, spans, kept in cut_by_brute_force(list(texts.items()), 400)
     ]
-    assert tuples(queries.repeated_passages(spark, small_study)) == sorted(expected)
+    found = tuples(queries.repeated_passages(spark, small_study))
+    assert [row[:5] for row in found] == sorted(expected)
+    sharing = [shared for *_, shared in passages_by_brute_force(list(texts.items()), 51)]
+    assert any(sharing) and [row[5] for row in found] == sharing
+    assert all(row[6] == texts[row[0]] for row in found if not row[2])
 
 
 def test_shards_and_fingerprints_are_digested(spark, small_study, texts):

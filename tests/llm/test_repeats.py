@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from splicemill.llm import repeats, suffix_array
-from splicemill.llm.suffix_array import Segment
+from splicemill.llm.repeat_search import Search, coverage
+from splicemill.llm.suffix_array import Bytes, Segment, Words
 from tests.comparing import tuples
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
@@ -26,6 +27,38 @@ def cut_by_brute_force(rows: list[tuple], window: int) -> list[tuple]:
     return sorted(results, key=str)
 
 
+def passages_by_brute_force(rows: list[tuple], n_words: int) -> list[tuple]:
+    """Each text without its repeated runs of words, and whether another id has one of them."""
+    texts = [(doc_id, (text or "").encode()) for doc_id, text, *_ in rows]
+    owners, windows = defaultdict(list), []
+    for doc_id, text in texts:
+        words = list(re.finditer(rb"\S+", text))
+        spans = [(a.start(), b.end()) for a, b in zip(words, words[n_words - 1 :])]
+        windows.append([(a, b, b" ".join(text[a:b].split())) for a, b in spans])
+        for *_, window in windows[-1]:
+            owners[window].append(doc_id)
+    results = []
+    for (doc_id, text), own in zip(texts, windows):
+        gone = {i for a, b, window in own if len(owners[window]) > 1 for i in range(a, b)}
+        kept = bytes(byte for i, byte in enumerate(text) if i not in gone).decode()
+        results.append((doc_id, kept, any(len(set(owners[window])) > 1 for *_, window in own)))
+    return results
+
+
+def groups_by_brute_force(rows: list[tuple], window: int) -> list[tuple]:
+    found = defaultdict(list)
+    for doc_id, text in ((doc_id, text.encode()) for doc_id, text in rows):
+        for a in range(len(text)):
+            for b in range(a + window, len(text) + 1):
+                found[text[a:b]].append(((doc_id, a), text[max(a - 1, 0) : a], text[b : b + 1]))
+    groups = []
+    for repeat, occurrences in found.items():
+        places, *sides = zip(*occurrences)
+        if len(places) > 1 and all(b"" in side or len(set(side)) > 1 for side in sides):
+            groups.append((len(repeat), len(places), sorted(places)))
+    return sorted(groups)
+
+
 def cut(spark, rows: list[tuple], *settings: int) -> list[tuple]:
     found = repeats.cut_repeats(documents(spark, rows), *settings).collect()
     plain = [
@@ -126,3 +159,37 @@ def test_dropping_passages_leaves_whole_characters(spark):
     ]
     kept = repeats.drop_repeated_passages(documents(spark, rows))
     assert tuples(kept, "doc_id", "text") == [(1, "ab"), (2, "cd"), (4, None), (5, ""), (6, "é")]
+
+
+@pytest.mark.parametrize("max_bucket", [1000, 3])
+def test_groups_are_exactly_the_maximal_repeats(spark, max_bucket):
+    rows = [*near_copies(1, 8, "abcdefghij"), (8, "xyz" * 20 + "Q"), (9, "=" * 45)]
+    rows += rows[:1]
+    found = defaultdict(list)
+    for row in repeats.repeat_groups(documents(spark, rows), 40, max_bucket).collect():
+        found[row.group_id, row.length, row.n_occurrences].append((row.doc_id, row.start))
+    groups = sorted((*group[1:], sorted(places)) for group, places in found.items())
+    assert groups == groups_by_brute_force(rows, 40)
+
+
+@pytest.mark.parametrize(("n_words", "max_bucket"), [(51, 1000), (24, 2)])
+def test_repeated_runs_of_words_go_whatever_separates_them(spark, n_words, max_bucket):
+    pick, words = random.Random(3), {"a": "a", "b": "é", "c": "interminable", "d": "interminably"}
+    rows = [
+        (doc_id, "".join(pick.choice([" "] * 30 + ["\n", "\t "]) + words[c] for c in letters))
+        for doc_id, letters in [*near_copies(n_words, 25, "abcd"), (30, "abc" * 40), (31, "")]
+    ]
+    docs, expected = documents(spark, rows), passages_by_brute_force(rows, n_words)
+    kept = repeats.drop_repeated_passages(docs, 10**6, max_bucket, n_words)
+    assert tuples(kept, "doc_id", "text") == [row[:2] for row in expected]
+    flagged = repeats.cut_repeats(docs, 10**6, max_bucket, n_words)
+    assert tuples(flagged, "doc_id", "has_shared_passage") == [row[::2] for row in expected]
+    assert expected[-2] == (30, rows[-2][1][0], False)
+
+
+@pytest.mark.parametrize(
+    ("alphabet", "period"), [(Bytes, "="), (Bytes, "=" * 30 + "\n"), (Words, "a ")]
+)
+def test_periodic_stretch_is_a_few_rows(alphabet, period):
+    text = period.encode() * (10**6 // len(period))
+    assert len(Search(alphabet, 400, 1, coverage).locate(text, 300)) < 100
