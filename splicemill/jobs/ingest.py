@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from splicemill.errors import MissingInputError
 from splicemill.operators.samples import check_sample_lines, sample_tissues, with_tissue
 from splicemill.plans.salting import join_lookup
-from splicemill.plans.sizing import few_values
 from splicemill.plans.windows import first_per_group
 from splicemill.schemas import QUARANTINED_LINES, STAR_FIELDS, STAR_LINES, column_names
 from splicemill.sources import star, text
@@ -57,7 +56,7 @@ class SampleArchive:
             )
             if not n_due:
                 return
-            lines = read(due.select("file_path", "sample_id", *column_names(_VERSION)))
+            lines = read(due.drop("stamp", "tissue", "loaded"))
             sorted_out = check_sample_lines(lines, tissues).selectExpr(
                 "* EXCEPT (line_text)",
                 "IF(problem IS NULL, NULL, line_text) AS line_text",
@@ -96,11 +95,10 @@ def ingest_sample_folders(
 ) -> SampleArchive:
     """Load every new or changed ``<folder>/<sample>/SJ.out.tab`` into the archive at ``output``.
 
-    A file that has grown, or whose sample has been listed since, replaces its earlier rows. A
-    ``line_id`` is the file's number in the archive times ``LINES_PER_FILE``, plus the line's
-    number. If the lines were already copied to a ``landing_table``, they are taken from there with
-    their
-    ids.
+    A file that has grown, or whose sample has been listed since, replaces its earlier rows. The
+    others are never opened, however many are due. A ``line_id`` is the file's number in the archive
+    times ``LINES_PER_FILE``, plus the line's number. If the lines were already copied to a
+    ``landing_table``, they are taken from there with their ids.
     """
     pattern = star.sample_file_pattern(folder)
     if landing_table is None:
@@ -121,9 +119,7 @@ def ingest_sample_folders(
 
 
 def _read_files(pattern: str, files: DataFrame) -> DataFrame:
-    lines = text.read_splits(files.sparkSession, pattern)
-    if (few := few_values(files, "file_path")) is not None:
-        lines = lines.where(F.col("file_path").isin(few))
+    lines, files = text.read_listed(files, pattern), files.drop("length")
     numbered = text.number_in_file_order(
         text.in_scan_order(lines), ["file_path", "split_start"], "scan_order", per_file=True
     )

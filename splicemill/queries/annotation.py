@@ -43,7 +43,8 @@ def export_gff3_with_introns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def export(version: str, path: str) -> DataFrame:
         folder = annotate.export_gff3_with_introns(spark, path, version, output)
-        features = read_lines(spark, folder, "\n").where(F.col("line_text") != exports.GFF3_HEADER)
+        lines = read_lines(spark, folder, only_line_feeds=True)
+        features = lines.where(F.col("line_text") != exports.GFF3_HEADER)
         return features.select(F.lit(version), "line_text")
 
     releases = Study(spark, data_dir).releases()

@@ -1,19 +1,20 @@
-"""Plain or gzip text files as rows of lines."""
+"""Plain, gzip or block-gzip text files as rows of lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splicemill.errors import MissingInputError
 from splicemill.functions.text import percent_decoded
-from splicemill.plans.sizing import lookup_table
-from splicemill.storage import filesystem
+from splicemill.plans.sizing import input_bytes, lookup_table
+from splicemill.sources.splits import read_in_tasks
+from splicemill.storage import filesystem, ranges
 from splicemill.storage.parquet import materialize
 
 # Directly after a scan, generated ids are consecutive within each file split.
 SCAN_ORDER = "monotonically_increasing_id()"
 
-_FILE_PATH = f"{percent_decoded('_metadata.file_path')} AS file_path"
-_LINE = [_FILE_PATH, "value AS line_text"]
+FILE_PATH = f"{percent_decoded('_metadata.file_path')} AS file_path"
+_LINE = [FILE_PATH, "value AS line_text", "_metadata.file_block_start AS split_start"]
 
 
 def require(spark: SparkSession, path: str, what: str) -> None:
@@ -27,12 +28,12 @@ def is_landing_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, only_line_feeds: bool = False) -> DataFrame:
     """Read ``file_path`` and ``line_text`` from a file, folder or glob pattern.
 
-    Without a ``line_end``, any of the usual ones ends a line. A filter on the path skips files.
+    A carriage return ends a line too, unless ``only_line_feeds``. A filter on the path skips files.
     """
-    return spark.read.text(path, lineSep=line_end).selectExpr(*_LINE)
+    return read_splits(spark, path, only_line_feeds).drop("split_start")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -46,9 +47,34 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("ordinal AS line_id", "file_path", "line_text")
 
 
-def read_splits(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_lines``, with the ``split_start`` of the stretch that each task reads."""
-    return spark.read.text(path).selectExpr(*_LINE, "_metadata.file_block_start AS split_start")
+def read_splits(spark: SparkSession, path: str, only_line_feeds: bool = False) -> DataFrame:
+    """Like ``read_lines``, with the ``split_start`` of the stretch that each task reads.
+
+    Spark's reader would give a ``.gz`` file of many splits to one task, and does not know ``.bgz``.
+    Such files are read by byte ranges, which shares them out if they are block gzip.
+    """
+    scan = spark.read.text(path, lineSep="\n" if only_line_feeds else None)
+    names, total = spark._jvm.String.join("\n", scan._jdf.inputFiles()), input_bytes(scan)
+    large = 2 * ranges.split_bytes(spark, total)
+    may_have_such = ".bgz" in names or (".gz" in names and total > large)
+    if not (may_have_such and ranges.can_open(spark, path)):
+        return scan.selectExpr(*_LINE)
+
+    def by_ranges(name: str, size: str) -> str:
+        return f"(endswith({name}, '.bgz') OR endswith({name}, '.gz') AND {size} > {large})"
+
+    others = scan.where(f"NOT {by_ranges('_metadata.file_name', '_metadata.file_size')}")
+    files = list_files(spark, path).where(by_ranges("file_path", "length"))
+    return others.selectExpr(*_LINE).union(read_in_tasks(files, only_line_feeds))
+
+
+def read_listed(files: DataFrame, path: str) -> DataFrame:
+    """Like ``read_splits``, for some of the rows of ``list_files``. No other file is opened."""
+    if ranges.can_open(files.sparkSession, path):
+        return read_in_tasks(files)
+    # Spark's reader needs the names on the driver, which has held them all to list them.
+    names = [filesystem.literal(name) for (name,) in files.select("file_path").toLocalIterator()]
+    return files.sparkSession.read.text(names).selectExpr(*_LINE)
 
 
 def in_scan_order(lines: DataFrame) -> DataFrame:
@@ -59,10 +85,10 @@ def in_scan_order(lines: DataFrame) -> DataFrame:
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """List the non-empty files that ``read_lines`` would read, unopened.
 
-    Each has its ``file_path``, and a ``stamp`` that changes with its size or time of writing.
+    Each has its ``file_path``, its ``length``, and a ``stamp`` that changes when it is written to.
     """
     stamp = "concat(length, ' ', unix_micros(modificationTime)) AS stamp"
-    return spark.read.format("binaryFile").load(path).selectExpr(_FILE_PATH, stamp)
+    return spark.read.format("binaryFile").load(path).selectExpr(FILE_PATH, "length", stamp)
 
 
 def number_in_file_order(

@@ -1,49 +1,138 @@
-"""Readers for the TSV exports that the jobs write."""
+"""TSV files with headers and quoted fields, read by as many tasks as they have splits.
+
+A task that starts in the middle of a file cannot know whether it is within quotes. So tasks read
+lines, and those of a record with a quoted line break are joined afterwards. Finding them takes a
+few running totals over the lines with quotes, without their text.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splicemill.sources.text import SCAN_ORDER, number_in_file_order, read_lines, require
-from splicemill.storage.parquet import materialize
+from splicemill.errors import MalformedLinesError
+from splicemill.functions import tsv
+from splicemill.plans.projection import with_computed_once
+from splicemill.plans.sizing import lookup_table
+from splicemill.plans.windows import position_block, with_running
+from splicemill.schemas import column_types
+from splicemill.sources.text import SCAN_ORDER, number_in_file_order, read_splits, require
+from splicemill.storage.parquet import materialize, materialize_measured
+
+_LINE = ["file_path", "ordinal"]
+_HAS_QUOTE = """contains(line_text, '"')"""
 
 
-def read_tsv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read an export into its declared schema, failing on other headers or on bad values.
+def read_tsv(
+    spark: SparkSession, path: str, schema: str | None = None, quoted_empty_is_text: bool = False
+) -> DataFrame:
+    """Read plain, gzip or block-gzip files into a schema, failing on other headers or bad values.
 
-    Without a schema, the header names the columns and all are text. An empty field is null: the
-    format does not tell empty text from a missing value.
+    Without a schema, the header names the columns and all are text. Blank lines are skipped. An
+    empty field is null, and so is ``""`` unless ``quoted_empty_is_text``.
     """
-    require(spark, path, "TSV file")
-    return spark.read.csv(
-        path,
-        schema=schema,
-        sep="\t",
-        lineSep="\n",
-        escape='"',
-        header=True,
-        enforceSchema=False,
-        multiLine=True,
-        mode="FAILFAST",
+    records = _read_records(spark, path)
+    first_records = records.where("ordinal = 1").selectExpr(
+        f"transform({tsv.fields('line_text')}, name -> {tsv.unquoted('name')})"
     )
+    headers = [names for (names,) in first_records.distinct().take(2)]
+    types = column_types(schema) if schema else dict.fromkeys(min(headers, default=[]), "string")
+    if others := [names for names in headers if names != list(types)]:
+        raise MalformedLinesError(f"{path} has the header {others[0]}, not {list(types)}")
+    data = records.where("ordinal > 1 AND line_text <> ''")
+    return parse_records(data, types, path, quoted_empty_is_text)
 
 
 def read_tsv_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export's records as written: ``line_text``, and ``row_no`` from 1 without headers.
+    """Read an export's records as written: ``line_text``, and ``row_no`` from 1 without headers."""
+    counted = with_running(
+        _read_records(spark, path).where("ordinal > 1"),
+        [],
+        _LINE,
+        f"struct(file_path, {position_block('ordinal')} AS lines)",
+        large_groups=True,
+        before={"earlier": "sum(1)"},
+    )
+    return counted.selectExpr("earlier + 1 AS row_no", "line_text")
+
+
+def parse_records(
+    records: DataFrame, types: dict[str, str], source: str, quoted_empty_is_text: bool = False
+) -> DataFrame:
+    """Turn each ``line_text`` into typed columns; a bad one fails the read of ``source``."""
+    values, checks = [], [f"size(fields) = {len(types)}"]
+    for place, (name, sql_type) in enumerate(types.items()):
+        field = f"get(fields, {place})"
+        values.append(f"try_cast({field} AS {sql_type}) AS {tsv.identifier(name)}")
+        if sql_type != "string":
+            checks.append(f"({field} IS NULL OR try_cast({field} AS {sql_type}) IS NOT NULL)")
+    missing = "''" if quoted_empty_is_text else """'', '""'"""
+    text = f"field -> IF(field IN ({missing}), NULL, {tsv.unquoted('field')})"
+    split = with_computed_once(records, fields=f"transform({tsv.fields('line_text')}, {text})")
+    refusal = F.concat(F.lit(f"Invalid record in {source}: "), "line_text")
+    return split.where(F.assert_true(F.expr(" AND ".join(checks)), refusal).isNull()).selectExpr(
+        *values
+    )
+
+
+def _read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Give each record's ``file_path``, its first line's ``ordinal`` and its ``line_text``."""
+    require(spark, path, "TSV file")
+    opens = f"{_HAS_QUOTE} AND {tsv.ends_within_quotes('line_text')} AS opens"
+    stored, found = materialize_measured(
+        read_splits(spark, path, only_line_feeds=True).selectExpr(
+            "*", f"{SCAN_ORDER} AS scan_order", opens
+        ),
+        n_open="count_if(opens)",
+    )
+    lines = number_in_file_order(stored, ["file_path", "split_start"], "scan_order", per_file=True)
+    records = _join_broken_records(lines) if found["n_open"] else lines
+    # A carriage return in a field would be quoted, so this one is part of the line end.
+    text = r"IF(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    return records.selectExpr(*_LINE, f"{text} AS line_text")
+
+
+def _join_broken_records(lines: DataFrame) -> DataFrame:
+    """Only the lines of records with several are gathered; the others are left where they are."""
+    members = lookup_table(
+        _broken_records(lines).selectExpr(
+            "file_path", "explode(sequence(first_line, last_line)) AS ordinal", "first_line"
+        )
+    )
+    joined = (
+        lines.join(members, _LINE)
+        .groupBy("file_path", "first_line")
+        .agg(F.expr(r"array_join(sort_array(collect_list((ordinal, line_text))).line_text, '\n')"))
+    )
+    whole = lines.join(members, _LINE, "left_anti").select(*_LINE, "line_text")
+    return whole.union(materialize(joined.toDF(*whole.columns)))
 
-    A line continues its record while an odd number of quotes precedes it. The windows cover one
-    gzip file each, which the writer keeps short and which one task has to read in any case.
+
+def _broken_records(lines: DataFrame) -> DataFrame:
+    """Find the ``first_line`` and ``last_line`` of every record that has several.
+
+    A line either ends within or outside quotes however it starts, and so *settles* the state, or it
+    keeps the state, or it *flips* it. The state at a line's start is thus that of the last line to
+    settle it, flipped once for each flip since.
     """
-    in_file = "OVER (PARTITION BY file_path ORDER BY scan_order)"
-    records = materialize(
-        read_lines(spark, path, line_end="\n")
-        .selectExpr("*", f"{SCAN_ORDER} AS scan_order")
-        .selectExpr("*", """length(line_text) - length(replace(line_text, '"')) AS quotes""")
-        .selectExpr("*", f"(sum(quotes) {in_file} - quotes) % 2 = 0 AS opens_record")
-        .selectExpr("*", f"sum(int(opens_record)) {in_file} AS record_no")
-        .where("record_no > 1")
-        .groupBy("file_path", "record_no")
-        .agg(F.expr(r"listagg(line_text, '\n') WITHIN GROUP (ORDER BY scan_order) AS line_text"))
-    )
-    return number_in_file_order(records, ["file_path"], "record_no").selectExpr(
-        "ordinal AS row_no", "line_text"
+
+    def with_earlier(rows: DataFrame, **totals: str) -> DataFrame:
+        block = position_block("ordinal")
+        return with_running(rows, ["file_path"], ["ordinal"], block, before=totals)
+
+    stays_open = f"{tsv.ends_within_quotes('line_text', starts_within=True)} AS stays_open"
+    quoting = materialize(lines.where(_HAS_QUOTE).selectExpr(*_LINE, "opens", stays_open))
+    quoting = with_earlier(quoting, flips="sum(int(opens AND NOT stays_open))")
+    settling = "IF(opens = stays_open, struct(ordinal, int(opens) + flips AS phase), NULL)"
+    quoting = with_earlier(quoting, settled=f"max({settling})").selectExpr(
+        "*", "(ifnull(settled.phase, 0) + flips) % 2 = 1 AS within"
+    )
+    # A file's turns into and out of quotes alternate, so they pair up by their count.
+    turns = quoting.where("IF(within, NOT stays_open, opens)").select(*_LINE)
+    spans, found = materialize_measured(
+        with_earlier(turns, earlier="sum(1)")
+        .groupBy("file_path", F.expr("earlier div 2 AS pair"))
+        .agg(F.min("ordinal").alias("first_line"), F.max("ordinal").alias("last_line")),
+        unclosed="min(IF(first_line = last_line, concat(file_path, ':', first_line), NULL))",
     )
+    if found["unclosed"]:
+        raise MalformedLinesError(f"The quote opened at {found['unclosed']} is never closed")
+    return spans

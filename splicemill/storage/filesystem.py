@@ -1,16 +1,33 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import re
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
 
+def path_class(spark: SparkSession):
+    """Return Hadoop's class of paths."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def locate(spark: SparkSession, path: str):
     """Return the Hadoop file system that holds ``path``, and the path as it understands it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Spell a path out with its scheme, so that it means the same in any process."""
+    filesystem, location = locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def literal(path: str) -> str:
+    """Return the glob pattern that matches this path alone."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Tell whether a path or glob pattern matches anything."""
     filesystem, location = locate(spark, pattern)
@@ -28,9 +45,14 @@ def move_files(spark: SparkSession, pattern: str, folder: str, prefix: str = "")
     filesystem, location = locate(spark, folder)
     filesystem.mkdirs(location)
     for path in glob(spark, pattern):
-        target = f"{folder}/{prefix}{path.rpartition('/')[2]}"
-        if not filesystem.rename(locate(spark, path)[1], locate(spark, target)[1]):
-            raise OSError(f"Could not move {path} to {target}")
+        rename(spark, path, f"{folder}/{prefix}{path.rpartition('/')[2]}")
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file a new path on its file system."""
+    filesystem, location = locate(spark, path)
+    if not filesystem.rename(location, locate(spark, target)[1]):
+        raise OSError(f"Could not move {path} to {target}")
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -69,3 +91,8 @@ def folder_name(label: str) -> str:
 def folder_label(name: str) -> str:
     """Undo ``folder_name``."""
     return "" if name == "~" else unquote(name.replace("~", "%"))
+
+
+def folder_label_sql(name: str) -> str:
+    """Like ``folder_label``, as an expression over a column."""
+    return f"IF({name} = '~', '', url_decode(replace({name}, '~', '%')))"
