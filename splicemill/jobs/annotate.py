@@ -108,4 +108,5 @@ def _store_tables(run: Run, features: DataFrame) -> dict[str, Any]:
 
 def _export_gff3(run: Run, lines: DataFrame) -> None:
     extended = parquet.materialize(annotation.gff3_with_introns(parse_records(lines)))
-    exports.write_gff3(extended, run.export_path(GFF3), ["line_id", "is_intron", "line_text"])
+    order = ["line_id", "is_intron", "line_text"]
+    exports.write_gff3(extended, run.export_path(GFF3), order, run.single_file)

@@ -56,12 +56,11 @@ def score_with_legacy_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_labelled_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cohort's annotated junction rows as written to the six-column labelled form."""
+    """The cohort's annotated junction rows as written to one file of the six-column form."""
     study = Study(spark, data_dir)
     output = scratch_path(spark, "labelled")
-    score.build_labelled_file(
-        spark, study.path("star_junctions"), study.path("sample_sheet"), output, strict=False
-    )
+    cohort = study.path("star_junctions"), study.path("sample_sheet")
+    score.build_labelled_file(spark, *cohort, output, strict=False, single_file=True)
     return read_labelled_export(spark, output)
 
 

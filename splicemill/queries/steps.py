@@ -132,7 +132,7 @@ def transcript_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reloaded_junction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The junction scores as a reader of their gzip TSV export gets them."""
-    output = scratch_path(spark, "export")
-    write_tsv(Study(spark, data_dir).junction_scores, output, [*TRANSCRIPT, "start_pos"])
+    """The junction scores as a reader of their export to a single gzip TSV file gets them."""
+    output, order = scratch_path(spark, "export"), [*TRANSCRIPT, "start_pos"]
+    write_tsv(Study(spark, data_dir).junction_scores, output, order, single_file=True)
     return read_tsv(spark, output, JUNCTION_SCORES)

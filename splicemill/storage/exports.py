@@ -1,9 +1,17 @@
-"""Gzip text exports for tools outside the cluster. Each writes a new folder of part files."""
+"""Gzip text exports for tools outside the cluster. Each writes a new folder of part files.
+
+With ``single_file`` the folder has one. Tasks still compress their own stretches of it, as block
+gzip, and these are then joined. So no task handles the whole table, when writing or when reading.
+"""
 
 from pyspark.sql import Column, DataFrame
 
-from splicemill.errors import INVALID_LINE
+from splicemill.errors import INVALID_LINE, SpliceMillError
+from splicemill.functions import tsv
+from splicemill.plans.tasks import map_batches
 from splicemill.schemas import LABELLED_FIELDS, column_names
+from splicemill.storage import bgzf, binary, filesystem
+from splicemill.storage.scratch import scratch_path, scratch_scope
 
 GFF3_HEADER = "##gff-version 3"
 RECORDS_PER_FILE = 2_000_000
@@ -29,18 +37,19 @@ def write_tsv(
     """Write UTF-8 TSV with a header in each file, ordered across the files by name.
 
     Nulls are empty fields. A field with a tab, double quote or line break is quoted.
-    ``single_file`` sends everything through one task, so ask for it only for small tables.
     """
+    ordered = rows.orderBy(*order)
     if single_file:
-        writer = rows.repartition(1).sortWithinPartitions(*order).write
+        _write_joined(ordered, tsv.record(dict(rows.dtypes)), path, "tsv", tsv.header(rows.columns))
     else:
-        writer = rows.orderBy(*order).write
-    limit = 0 if single_file else RECORDS_PER_FILE
-    writer.options(maxRecordsPerFile=limit, **_TSV_OPTIONS).csv(path)
+        ordered.write.options(maxRecordsPerFile=RECORDS_PER_FILE, **_TSV_OPTIONS).csv(path)
 
 
-def write_gff3(lines: DataFrame, path: str, order: list[str]) -> None:
+def write_gff3(lines: DataFrame, path: str, order: list[str], single_file: bool = False) -> None:
     """Write the ``line_text`` column in order, with the version header opening each file."""
+    if single_file:
+        _write_joined(lines.orderBy(*order), "line_text", path, "gff3", f"{GFF3_HEADER}\n".encode())
+        return
     # The low 33 bits of the generated id count a partition's rows, and a partition is one file.
     opens_file = f"monotonically_increasing_id() % {2**33} = 0"
     text = lines.orderBy(*order).selectExpr(
@@ -59,5 +68,28 @@ def write_labelled_junctions(rows: DataFrame, path: str, single_file: bool = Fal
     """
     line = rf"concat_ws('\t', {', '.join(column_names(LABELLED_FIELDS))})"
     refusal = f"concat('{INVALID_LINE} in the output: ', to_json(struct(seqname, tissue)))"
-    text = rows.selectExpr(f"IF({UNWRITABLE_NAME}, raise_error({refusal}), {line})")
-    (text.repartition(1) if single_file else text).write.text(path, compression="gzip")
+    checked = f"IF({UNWRITABLE_NAME}, raise_error({refusal}), {line})"
+    if single_file:
+        _write_joined(rows, checked, path, "tsv")
+    else:
+        rows.selectExpr(checked).write.text(path, compression="gzip")
+
+
+def _write_joined(rows: DataFrame, line: str, path: str, kind: str, header: bytes = b"") -> None:
+    """Write the SQL expression ``line`` of every row, in the rows' order, as one file."""
+    spark = rows.sparkSession
+    if filesystem.exists(spark, filesystem.literal(path)):
+        raise SpliceMillError(f"{path} exists already")
+
+    def compress(batches):
+        for batch in filter(len, batches):
+            yield ([bgzf.compress(b"".join(batch["line"].tolist()))],)
+
+    lines = rows.selectExpr(rf"binary(concat({line}, '\n')) AS line")
+    with scratch_scope(spark):
+        parts = scratch_path(spark, "parts")
+        binary.write_pieces(map_batches(lines, compress, "blocks binary"), parts)
+        # By name, these two come before and after Spark's part files.
+        filesystem.write_bytes(spark, f"{parts}/head", bgzf.compress(header))
+        filesystem.write_bytes(spark, f"{parts}/tail", bgzf.END)
+        binary.join_files(spark, parts, f"{path}/part-00000.{kind}.gz")
