@@ -14,9 +14,22 @@ from operator import itemgetter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splicemill.llm import chat, embeddings, extraction, mixing, packing, quality, repeats, sharding
+from splicemill.llm import (
+    alignment,
+    chat,
+    embeddings,
+    extraction,
+    infilling,
+    mixing,
+    packing,
+    quality,
+    repeats,
+    sharding,
+    warc,
+)
 from splicemill.llm.rows import bytes_of
 from splicemill.llm.simhash import simhash_groups
+from splicemill.llm.token_pairs import TokenizerPair
 from splicemill.llm.token_store import TokenStore
 from splicemill.llm.tokens import Vocabulary
 from splicemill.plans.sizing import input_bytes
@@ -26,6 +39,7 @@ from splicemill.storage.scratch import scratch_path
 
 DOCUMENT_VOCABULARY = "word_bpe_49k.json"
 CHAT_VOCABULARY = "byte_bpe_50k.json"
+ALIGNED_VOCABULARIES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 STORE_END_ID = 2
 PACKING_END_ID = 0
 SEQUENCE_TOKENS = 2048
@@ -143,6 +157,44 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Move a random middle to the end of half the documents; digest each output and its undoing."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    restored = infilling.restored_text(F.col("output"), F.col("form"))
+    return infilling.fill_in_middle(docs).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, large copies as revisits, and say what is read back."""
+    path = scratch_path(spark, "archives")
+    warc.write_warc(read_table(spark, folder, "pages"), path)
+    records = warc.read_warc(spark, path, with_payloads=False).records
+    return warc.archived_pages(records).drop("url", "html")
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Align two tokenizers on every document, and measure its links against the whole corpus."""
+    tokenizers = TokenizerPair(spark, *map(vocabulary_path, ALIGNED_VOCABULARIES))
+    docs = read_table(spark, folder, "documents")
+    aligned = alignment.align_tokens(docs, tokenizers, ["n_a", "n_b", "links", "grouped_ids"])
+    digested = aligned.selectExpr(
+        "* EXCEPT (grouped_ids)",
+        "bigint(size(links)) AS n_groups",
+        "IF(n_a = 0, '', sha2(grouped_ids, 256)) AS groups_sha256",
+    )
+    return alignment.score_links(digested).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations as prefix trees, and digest what can be read back from their tokens."""
     vocabulary = chat.chat_vocabulary(turns.sparkSession, vocabulary_path(CHAT_VOCABULARY))

@@ -1,5 +1,10 @@
 """How the operators read texts, tell documents apart and carry a caller's own columns."""
 
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +21,13 @@ def bytes_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def slices_by_size(texts: pa.Array, size: int) -> list[slice]:
+    """Cut a batch into runs of whole texts, each of about ``size`` bytes beyond its first text."""
+    filled = np.cumsum(pc.binary_length(texts).to_numpy()) // size
+    firsts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
+    return [slice(first, stop) for first, stop in pairwise([*firsts, len(texts)])]
+
+
 def document_key() -> Column:
     """A join key that is never null, and tells apart different texts under one ``doc_id``."""
     # Typed as Parquet gives it back: joining to a stored key would else cast it and shuffle again.

@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from splicemill.llm import (
+    alignment,
     embeddings,
     extraction,
+    infilling,
     mixing,
     quality,
     queries,
     repeats,
     sharding,
     simhash,
+    warc,
 )
+from splicemill.llm.token_pairs import TokenizerPair
 from splicemill.llm.token_store import TokenStore
 from splicemill.llm.tokens import Vocabulary
 from splicemill.storage.scratch import scratch_path
@@ -24,6 +28,7 @@ from tests.llm.corpora import ODD_ROWS
 CLASHING = [
     *"row key data size words length rank count bucket node part copy draw spans tie".split(),
     *"shard SLOT kept n_words reference fingerprint kept_bytes offset tokens _salt _range".split(),
+    *"digest result FORM output page payload content original serial links link".split(),
     "with.dot and `tick`",
 ]
 
@@ -35,6 +40,18 @@ def stored_tokens(docs):
     return store.documents()
 
 
+def archived_pages(pages):
+    path = scratch_path(pages.sparkSession, "archives")
+    warc.write_warc(pages, path)
+    return warc.archived_pages(warc.read_warc(pages.sparkSession, path).records)
+
+
+def scored_links(docs):
+    paths = map(queries.vocabulary_path, queries.ALIGNED_VOCABULARIES)
+    tokenizers = TokenizerPair(docs.sparkSession, *paths)
+    return alignment.score_links(alignment.align_tokens(docs, tokenizers))
+
+
 def as_operator(stage):
     return lambda docs: stage(docs.sparkSession, docs, "")
 
@@ -52,15 +69,20 @@ OPERATORS = {
     "quality": quality.score_quality,
     "extraction": extraction.extract_main_text,
     "chat": queries.conversation_digests,
+    "infilling": infilling.fill_in_middle,
+    "warc": archived_pages,
+    "alignment": scored_links,
 } | {name: as_operator(stage) for name, stage in corpus_pipeline.STAGES}
 
 
 @pytest.fixture(scope="module")
-def results(odd_docs):
+def results(odd_docs, request):
     """Each operator's results on odd rows, on those with further columns, and on no rows."""
     plain = odd_docs.where("doc_id IS DISTINCT FROM 25").selectExpr(
         "*",
         "bigint(length(text)) AS n_chars",
+        "doc_id AS page_id",
+        "source AS url",
         "text AS html",
         "doc_id AS vec_id",
         "array(double(doc_id % 3), 1D) AS embedding",
@@ -70,10 +92,13 @@ def results(odd_docs):
         "lang AS role",
     )
     wide = plain.select("*", *(F.lit("mine").alias(name) for name in CLASHING))
+    cases = (item for item in request.session.items if item.module is request.module)
+    selected = {item.callspec.params["name"] for item in cases}
     with ThreadPoolExecutor(6) as pool:
         yield {
             (name, case): pool.submit(lambda run, rows: run(rows).toArrow(), operator, table)
             for name, operator in OPERATORS.items()
+            if name in selected
             for case, table in {"plain": plain, "wide": wide, "empty": plain.limit(0)}.items()
         }
 
@@ -98,6 +123,8 @@ def test_empty_table_gives_an_empty_result(results, name):
     assert empty.column_names == results[name, "plain"].result().column_names
 
 
-@pytest.mark.parametrize("name", ["token_store", "cut_repeats", "sharding", "simhash", "quality"])
+@pytest.mark.parametrize(
+    "name", "token_store cut_repeats sharding simhash quality infilling warc alignment".split()
+)
 def test_every_row_gets_one_result(results, name):
     assert results[name, "plain"].result().num_rows == len(ODD_ROWS) - 1
