@@ -13,9 +13,9 @@ from splicemill.operators.annotation import derive_introns
 from splicemill.operators.peaks import junction_peaks, tissue_peaks
 from splicemill.operators.scoring import score_junctions, score_transcripts
 from splicemill.plans.concurrency import concurrently
-from splicemill.schemas import VERSION
-from splicemill.storage.parquet import materialize
-from splicemill.storage.releases import ANNOTATION, SCORES, ReleaseStore
+from splicemill.schemas import JUNCTION, VERSION
+from splicemill.storage.parquet import materialize_bucketed
+from splicemill.storage.releases import ANNOTATION, SCORES, ReleaseStore, Run
 from splicemill.storage.scratch import scratch_scope
 from splicemill.storage.tables import materialize_fingerprinted
 
@@ -63,13 +63,14 @@ def score_all_releases(
 
     A version is scored unless its scores come from its current introns and these very peaks. So a
     restart finishes what a stop left undone, and another cohort is scored anew. A full scoring run
-    is replaced by a full one. The peaks are computed once for all versions.
+    is replaced by a full one. The peaks are computed and bucketed once for all versions, so each
+    further version shuffles only its own introns.
     """
     store = ReleaseStore(spark, output)
 
     def reduce_cohort() -> tuple[DataFrame, DataFrame, str]:
         by_tissue, cohort = materialize_fingerprinted(tissue_peaks(observations))
-        return by_tissue, materialize(junction_peaks(by_tissue)), cohort
+        return by_tissue, materialize_bucketed(by_tissue, JUNCTION, junction_peaks), cohort
 
     with scratch_scope(spark):
         _, (by_tissue, peaks, cohort) = concurrently(
@@ -83,13 +84,15 @@ def score_all_releases(
 
 
 def _up_to_date(store: ReleaseStore, cohort: str) -> list[str]:
-    def is_current(version: str) -> bool:
-        report = store.current(version, SCORES).report()
+    annotations = store.current_runs(ANNOTATION)
+
+    def is_current(version: str, scores: Run) -> bool:
+        report = scores.report()
         if report.get("cohort") != cohort:
             return False
-        return report["annotation_run"] == store.current(version, ANNOTATION).name
+        return report["annotation_run"] == annotations[version].name
 
-    return list(filter(is_current, store.versions(SCORES)))
+    return [name for name, run in store.current_runs(SCORES).items() if is_current(name, run)]
 
 
 def _score(
@@ -99,7 +102,7 @@ def _score(
     introns, in_full = annotation.table("introns"), store.has_full_run(version, SCORES)
     with store.new_run(version, SCORES) as run:
         if in_full:
-            counts = store_scores(run, introns, by_tissue)
+            counts = store_scores(run, introns, by_tissue, best=peaks)
         else:
             scores = score_transcripts(score_junctions(introns, peaks), keep_junction=True)
             counts = {"transcripts": run.save("transcript_scores", scores)["n_rows"]}

@@ -150,21 +150,30 @@ def build_labelled_file(
 
 
 def store_scores(
-    run: Run, introns: DataFrame, observed: DataFrame, key_on_seqname: bool = True
+    run: Run,
+    introns: DataFrame,
+    observed: DataFrame,
+    key_on_seqname: bool = True,
+    best: DataFrame | None = None,
 ) -> dict[str, Any]:
-    """Build each table from the stored one before it, export all four, and return their counts."""
+    """Build each table from the stored one before it, export all four, and return their counts.
+
+    A caller that has the peaks already passes those per tissue as ``observed``, and those per
+    junction as ``best``.
+    """
 
     def keyed(rows: DataFrame, *further_keys: str) -> DataFrame:
         return rows if key_on_seqname else peaks.best_across_sequences(rows, *further_keys)
 
-    by_tissue = run.save(
-        "tissue_peaks", keyed(peaks.tissue_peaks(observed), "tissue"), mean=peaks.MEAN_PEAK
-    )
-    best = keyed(peaks.junction_peaks(run.table("tissue_peaks")))
-    by_junction = run.save("junction_peaks", best, mean=peaks.MEAN_PEAK)
-    junctions = run.save(
-        "junction_scores", scoring.score_junctions(introns, run.table("junction_peaks"))
-    )
+    save_peaks = partial(run.save, mean=peaks.MEAN_PEAK)
+    if best is None:
+        by_tissue = save_peaks("tissue_peaks", keyed(peaks.tissue_peaks(observed), "tissue"))
+        reduced = keyed(peaks.junction_peaks(run.table("tissue_peaks")))
+        by_junction, best = save_peaks("junction_peaks", reduced), run.table("junction_peaks")
+    else:
+        by_tissue = save_peaks("tissue_peaks", observed)
+        by_junction = save_peaks("junction_peaks", best)
+    junctions = run.save("junction_scores", scoring.score_junctions(introns, best))
     transcripts = run.save(
         "transcript_scores",
         scoring.score_transcripts(run.table("junction_scores"), keep_junction=True),

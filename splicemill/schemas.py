@@ -65,6 +65,9 @@ LOCATED_TRANSCRIPT_SCORES = (
     f"{_NAMED_TRANSCRIPT}, intron_number int, start_pos bigint, end_pos bigint, "
     f"{_EXON_COUNTS}, {_SCORES}"
 )
+RECORD_OUTCOMES = (
+    "line_id bigint, outcome string, unique_reads bigint, rna2sj_cds double, parents array<string>"
+)
 
 
 def column_types(schema: str) -> dict[str, str]:

@@ -32,11 +32,16 @@ def list_commits(spark: SparkSession, root: str) -> list[Commit]:
     commits = []
     for marker in filesystem.glob(spark, f"{root}/*/{MARKER}"):
         name = marker.split("/")[-2]
-        number, kind, label, _attempt = name.split(".")
-        commits.append(Commit(int(number), kind, filesystem.folder_label(label), f"{root}/{name}"))
+        number, kind, *_ = name.split(".")
+        commits.append(Commit(int(number), kind, label_of(name), f"{root}/{name}"))
     return commits
 
 
+def label_of(name: str) -> str:
+    """Read the label from the name of a commit's folder."""
+    return filesystem.folder_label(name.split(".")[2])
+
+
 @contextmanager
 def new_commit(spark: SparkSession, root: str, kind: str, label: str) -> Iterator[str]:
     """Yield the path of the next folder, and mark it finished if the block succeeds."""

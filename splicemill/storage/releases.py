@@ -1,24 +1,29 @@
-"""Results kept side by side per annotation version, as ``<root>/<version>/<stage>/<run>/``."""
+"""Results kept side by side per annotation version, as ``<root>/<version>/<stage>/<run>/``.
+
+A run's tables lie in ``tables/<name>/release=<version>/``. The current runs of all versions are
+thus the partitions of one table, and a rerun swaps its partition by committing.
+"""
 
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from splicemill import schemas
 from splicemill.errors import MissingInputError, SpliceMillError
 from splicemill.storage import exports, filesystem, parquet
-from splicemill.storage.commits import MARKER, list_commits, new_commit
+from splicemill.storage.commits import MARKER, label_of, list_commits, new_commit
 
 ANNOTATION = "annotation"
 GFF3 = "gff3"
 SCORES = "scores"
 LEGACY_SCORES = "legacy_scores"
+PUBLISHED = "published"
+
+_PARTITION = "release"
 
 TABLE_SCHEMAS = {
     "malformed": schemas.GFF_LINES,
@@ -29,6 +34,7 @@ TABLE_SCHEMAS = {
     "junction_peaks": schemas.JUNCTION_PEAKS,
     "junction_scores": schemas.JUNCTION_SCORES,
     "transcript_scores": schemas.LOCATED_TRANSCRIPT_SCORES,
+    "outcomes": schemas.RECORD_OUTCOMES,
 }
 
 
@@ -47,12 +53,16 @@ class Run:
 
     def save(self, name: str, rows: DataFrame, **metrics: str) -> dict[str, Any]:
         """Store a table; return its ``n_rows`` and any further SQL aggregates named."""
-        path = f"{self.path}/tables/{name}"
-        return parquet.save_measured(rows, path, n_rows="count(*)", **metrics)[1]
+        return parquet.save_measured(rows, self.table_path(name), n_rows="count(*)", **metrics)[1]
 
     def table(self, name: str) -> DataFrame:
         """Read a stored table with its declared schema."""
-        return parquet.load(self.spark, TABLE_SCHEMAS[name], f"{self.path}/tables/{name}")
+        return parquet.load(self.spark, TABLE_SCHEMAS[name], self.table_path(name))
+
+    def table_path(self, name: str) -> str:
+        """Return the folder of a stored table."""
+        version = filesystem.folder_name(label_of(self.name))
+        return f"{self.path}/tables/{name}/{_PARTITION}={version}"
 
     def has_exports(self) -> bool:
         """Tell a job's full run from one that stores a single table."""
@@ -86,7 +96,7 @@ class ReleaseStore:
     def new_run(self, version: str, stage: str, single_file: bool = False) -> Iterator[Run]:
         """Yield an empty run, which becomes the current one if the block succeeds.
 
-        With ``single_file``, each of its TSV exports is one file.
+        With ``single_file``, each of its text exports is one file.
         """
         with new_commit(self.spark, self._folder(version, stage), "run", version) as path:
             yield Run(self.spark, path, single_file)
@@ -105,8 +115,15 @@ class ReleaseStore:
 
     def versions(self, stage: str) -> list[str]:
         """List the versions that have a finished run of a stage."""
-        markers = filesystem.glob(self.spark, f"{self.root}/*/{stage}/*/{MARKER}")
-        return sorted({filesystem.folder_label(marker.split("/")[-4]) for marker in markers})
+        return sorted(self.current_runs(stage))
+
+    def current_runs(self, stage: str) -> dict[str, Run]:
+        """Map each version to its newest finished run of a stage, from a single listing."""
+        runs = {}
+        for marker in filesystem.glob(self.spark, f"{self.root}/*/{stage}/*/{MARKER}"):
+            name = marker.split("/")[-2]
+            runs[label_of(name)] = Run(self.spark, f"{self._folder(label_of(name), stage)}/{name}")
+        return runs
 
     def save_introns(self, version: str, introns: DataFrame) -> None:
         """Store a version's introns alone, for annotations that need no text exports."""
@@ -120,15 +137,18 @@ class ReleaseStore:
         return self.current(version, ANNOTATION).table("introns")
 
     def across_versions(self, stage: str, name: str) -> DataFrame:
-        """Read one table of every version, with an ``annotation_version`` column in front."""
-        empty = parquet.load(self.spark, f"{schemas.VERSION} string, {TABLE_SCHEMAS[name]}")
-        tables = (
-            self.current(version, stage)
-            .table(name)
-            .select(F.lit(version).alias(schemas.VERSION), "*")
-            for version in self.versions(stage)
-        )
-        return reduce(DataFrame.union, tables, empty)
+        """Read one table of every version, with an ``annotation_version`` column in front.
+
+        It is a single scan, in which a filter on the version prunes the other partitions.
+        """
+        schema = TABLE_SCHEMAS[name]
+        if not (paths := [run.table_path(name) for run in self.current_runs(stage).values()]):
+            return parquet.load(self.spark, f"{schemas.VERSION} string, {schema}")
+        # Spark would refuse partitions whose parent folders differ, as those of runs do.
+        scan = self.spark.read.options(basePath=self.root, ignoreInvalidPartitionPaths=True)
+        version = f"{filesystem.folder_label_sql(_PARTITION)} AS {schemas.VERSION}"
+        rows = scan.schema(f"{schema}, {_PARTITION} string").parquet(*paths)
+        return rows.selectExpr(version, *schemas.column_names(schema))
 
     def _folder(self, version: str, stage: str) -> str:
         return f"{self.root}/{filesystem.folder_name(version)}/{stage}"

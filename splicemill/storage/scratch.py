@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,8 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _PROCESS_FOLDER = f"splicemill-{uuid.uuid4().hex}"
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_cleanup_lock = Lock()
+_cleanup_scopes: Counter[SparkSession] = Counter()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -41,15 +45,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each action's shuffle files when it ends, not at some later collection."""
-    was_off = spark.conf.get(SHUFFLE_CLEANUP) != "true"
-    if was_off:
-        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    """Have Spark drop each action's shuffle files when it ends, not at some later collection.
+
+    The setting is the session's, so it is put back when the last of its open blocks ends.
+    """
+    with _cleanup_lock:
+        is_ours = _cleanup_scopes[spark] > 0 or spark.conf.get(SHUFFLE_CLEANUP) != "true"
+        if is_ours:
+            _cleanup_scopes[spark] += 1
+            spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        if was_off:
-            spark.conf.set(SHUFFLE_CLEANUP, "false")
+        with _cleanup_lock:
+            if is_ours:
+                _cleanup_scopes[spark] -= 1
+                if not _cleanup_scopes[spark]:
+                    del _cleanup_scopes[spark]
+                    spark.conf.set(SHUFFLE_CLEANUP, "false")
 
 
 def process_folder(spark: SparkSession) -> str:
