@@ -8,9 +8,13 @@ from typing import Any
 from splicemill.errors import SpliceMillError
 from splicemill.jobs.annotate import annotate_release
 from splicemill.jobs.ingest import ingest_sample_folders
+from splicemill.jobs.publish import export_tissue_peaks, lookup_peaks, publish_release
 from splicemill.jobs.score import build_labelled_file, score_cohort, score_labelled_file
 from splicemill.queries.catalog import QUERIES
 from splicemill.session import build_session
+from splicemill.sources.bed import read_regions
+from splicemill.storage.exports import write_tsv
+from splicemill.storage.parquet import materialize_counted
 from splicemill.storage.releases import Run
 
 # Each option is passed to its job as the keyword argument ``dest``, by default its own name.
@@ -20,6 +24,8 @@ _OPTIONS = {
     "samples": {"required": True, "help": "folder that holds <sample>/SJ.out.tab"},
     "sheet": {"required": True, "help": "tab-separated SDRF sample sheet"},
     "file": {"required": True, "dest": "path", "help": "six-column junction file with tissues"},
+    "export": {"required": True, "help": "folder that export-peaks wrote"},
+    "regions": {"required": True, "help": "BED file of the regions to fetch"},
     "name": {"required": True, "choices": sorted(QUERIES), "metavar": "QUERY"},
     "tables": {"required": True, "help": "folder of landing tables"},
     "output": {"required": True, "help": "folder for the results"},
@@ -28,7 +34,7 @@ _OPTIONS = {
         "dest": "strict",
         "help": "set bad lines and unlisted samples aside",
     },
-    "single-file": {"action": "store_true", "help": "write each TSV export as one file"},
+    "single-file": {"action": "store_true", "help": "write each text export as one file"},
     "introns": {"dest": "intron_file", "help": "intron TSV to score instead of the stored introns"},
     "legacy-key": {
         "action": "store_false",
@@ -64,6 +70,23 @@ def _ingest(samples: str, sheet: str, output: str) -> dict[str, Any]:
     return {"rows": archive.junctions().count(), "quarantined": archive.quarantine().count()}
 
 
+def _publish(**options) -> dict[str, Any]:
+    """Write a scored annotation with its scores, and without its unsupported transcripts."""
+    return _describe(publish_release(build_session(), **options))
+
+
+def _export_peaks(**options) -> dict[str, Any]:
+    """Export the tissue peaks of a folder of samples, with an index of positions."""
+    return {"folder": export_tissue_peaks(build_session(), **options).folder()}
+
+
+def _lookup(export: str, regions: str, output: str, single_file: bool) -> dict[str, Any]:
+    """Write the exported peaks that overlap each region as gzip TSV."""
+    peaks, count = materialize_counted(lookup_peaks(export, read_regions(build_session(), regions)))
+    write_tsv(peaks, output, peaks.columns, single_file)
+    return {"folder": output, "rows": count}
+
+
 def _list() -> dict[str, Any]:
     """Describe the ready-made queries."""
     return {name: query.__doc__ for name, query in QUERIES.items()}
@@ -86,6 +109,9 @@ _COMMANDS = {
     "score-labelled": (_score_labelled, ["version", "file", *_SCORING]),
     "build-labelled": (_build_labelled, ["samples", "sheet", "output", "lenient", "single-file"]),
     "ingest": (_ingest, ["samples", "sheet", "output"]),
+    "publish": (_publish, ["version", "gff3", "output", "single-file"]),
+    "export-peaks": (_export_peaks, ["samples", "sheet", "output", "lenient"]),
+    "lookup": (_lookup, ["export", "regions", "output", "single-file"]),
     "list": (_list, []),
     "query": (_query, ["name", "tables", "output"]),
 }

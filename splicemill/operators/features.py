@@ -1,12 +1,13 @@
 """Reduce GFF3 records of either dialect to one table of exon and CDS features."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from splicemill.functions.attributes import attribute_items, attribute_value
 from splicemill.functions.text import whole_number
 from splicemill.operators.hierarchy import ID_SCOPE, addressable, with_links
 from splicemill.plans.salting import join_lookup
-from splicemill.schemas import FEATURES, VERSION, column_names
+from splicemill.schemas import FEATURES, GENE, VERSION, column_names
 from splicemill.sources.gff3 import with_raw_attributes
 from splicemill.storage.parquet import materialize
 
@@ -24,6 +25,12 @@ def release_features(records: DataFrame, version: str) -> DataFrame:
     return dialect(records).selectExpr(*column_names(FEATURES))
 
 
+def gene_regions(features: DataFrame) -> DataFrame:
+    """Give each gene, of any type, the ``region_start`` and ``region_end`` that span its rows."""
+    bounds = F.min("start_pos").alias("region_start"), F.max("end_pos").alias("region_end")
+    return features.where("gene_id IS NOT NULL").groupBy(*GENE).agg(*bounds)
+
+
 def normalize_features(records: DataFrame) -> DataFrame:
     """Give the features of any mix of versions, each read in its own dialect."""
     return gencode_features(records).unionByName(refseq_features(records).drop("parent_id"))

@@ -1,4 +1,4 @@
-"""Containment between genomic intervals, answered by equi-joins and sorted passes over bins."""
+"""Containment and overlap of genomic intervals, by equi-joins and sorted passes over bins."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,24 @@ def join_contained(
     )
 
 
+def join_overlapping(
+    left: DataFrame,
+    left_bounds: tuple[str, str],
+    right: DataFrame,
+    right_bounds: tuple[str, str],
+    keys: list[str],
+) -> DataFrame:
+    """Pair, once each, the intervals of equal ``keys`` that share at least one position.
+
+    Of two such intervals, one holds the other's start. Both sides are read twice, so pass stored
+    ones. Apart from the keys, they must not share column names.
+    """
+    left_start, right_start = left_bounds[0], right_bounds[0]
+    left_later = join_contained(left, (left_start, left_start), right, right_bounds, keys)
+    right_later = join_contained(right, (right_start, right_start), left, left_bounds, keys)
+    return left_later.unionByName(right_later.where(f"{right_start} > {left_start}"))
+
+
 def least_containing(inner: DataFrame, outer: DataFrame, value: str) -> DataFrame:
     """Give each inner interval the least ``value`` among the outer intervals that hold it.
 

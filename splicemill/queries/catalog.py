@@ -10,6 +10,7 @@ from splicemill.queries import (
     expression,
     models,
     parsing,
+    publishing,
     quality,
     releases,
     scoring,
@@ -26,6 +27,7 @@ _MODULES = (
     steps,
     updates,
     releases,
+    publishing,
     quality,
     transcripts,
     expression,
