@@ -54,9 +54,9 @@ def read_splits(spark: SparkSession, path: str, only_line_feeds: bool = False) -
     Such files are read by byte ranges, which shares them out if they are block gzip.
     """
     scan = spark.read.text(path, lineSep="\n" if only_line_feeds else None)
-    names, total = spark._jvm.String.join("\n", scan._jdf.inputFiles()), input_bytes(scan)
+    kinds, total = {name.rpartition(".")[2] for name in scan.inputFiles()}, input_bytes(scan)
     large = 2 * ranges.split_bytes(spark, total)
-    may_have_such = ".bgz" in names or (".gz" in names and total > large)
+    may_have_such = "bgz" in kinds or ("gz" in kinds and total > large)
     if not (may_have_such and ranges.can_open(spark, path)):
         return scan.selectExpr(*_LINE)
 

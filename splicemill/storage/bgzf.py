@@ -46,8 +46,11 @@ def inflate_from(file: FileBytes, start: int, stop: int) -> Iterator[tuple[bytes
     if offset >= stop:
         return
     while offset < file.size:
-        own = own and (offset < stop or not _ANY_HEADER.match(file.read(offset, LONGEST_MATCH)))
-        for piece, offset in file.inflate(offset):
+        pieces = file.inflate(offset)
+        if offset >= stop and _ANY_HEADER.match(file.read(offset, LONGEST_MATCH)):
+            # The next split would pass over its first block if that is damaged, so check it here.
+            pieces, own = list(pieces), False
+        for piece, offset in pieces:
             yield piece, own
 
 

@@ -2,6 +2,8 @@
 
 import os
 import re
+from collections.abc import Sequence
+from contextlib import closing
 from itertools import accumulate
 
 import pyarrow as pa
@@ -35,36 +37,41 @@ def name_parts(spark: SparkSession, folder: str, suffix: str) -> None:
         filesystem.rename(spark, path, f"{folder}/{stem}{suffix}")
 
 
-def join_files(spark: SparkSession, parts: str, target: str) -> None:
-    """Join the files of the scratch folder ``parts``, in natural order, into a new file.
+def join_files(spark: SparkSession, folder: str, target: str) -> None:
+    """Join the files of a scratch folder, in natural order, into a new file.
 
     The file appears whole or not at all. In a mounted folder, tasks copy their parts into place at
     the same time. HDFS only relinks its blocks. Other stores cannot put a file together, and get
     one stream of the finished bytes.
     """
-    folder, _, name = target.rpartition("/")
-    store, location = filesystem.locate(spark, folder)
+    parent, _, name = target.rpartition("/")
+    store, location = filesystem.locate(spark, parent)
     store.mkdirs(location)
-    hidden = filesystem.qualified(spark, f"{folder}/.{name}.joining")
-    is_same_store = store.getUri().equals(filesystem.locate(spark, parts)[0].getUri())
-    if hidden.startswith("file:") and ranges.can_open(spark, parts):
-        _copy_in_tasks(spark, parts, hidden)
+    hidden = filesystem.qualified(spark, f"{parent}/.{name}.joining")
+    parts, sizes = zip(*_in_order(spark, folder))
+    is_same_store = store.getUri().equals(filesystem.locate(spark, folder)[0].getUri())
+    if hidden.startswith("file:") and ranges.can_open(spark, folder):
+        _copy_in_tasks(spark, parts, sizes, hidden)
     elif is_same_store and store.hasPathCapability(location, _CONCAT_CAPABILITY):
         _relink(spark, parts, hidden)
     else:
         _stream(spark, parts, hidden)
+    if store.getFileStatus(filesystem.locate(spark, hidden)[1]).getLen() != sum(sizes):
+        raise OSError(f"{target} did not get all of its parts")
     filesystem.rename(spark, hidden, target)
 
 
-def _in_order(spark: SparkSession, parts: str) -> list[tuple[str, int]]:
+def _in_order(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     """List the path and size of each visible, non-empty file; part 100000 follows part 99999."""
-    store, pattern = filesystem.locate(spark, f"{filesystem.literal(parts)}/[!_.]*")
+    store, pattern = filesystem.locate(spark, f"{filesystem.literal(folder)}/[!_.]*")
     files = [(one.getPath().toString(), one.getLen()) for one in store.globStatus(pattern)]
     filled = (file for file in files if file[1])
     return sorted(filled, key=lambda file: re.sub(r"\d+", lambda n: n[0].zfill(12), file[0]))
 
 
-def _copy_in_tasks(spark: SparkSession, parts: str, target: str) -> None:
+def _copy_in_tasks(
+    spark: SparkSession, parts: Sequence[str], sizes: Sequence[int], target: str
+) -> None:
     """The parts are stored, so a retried task writes the same bytes to the same place."""
     mounted = re.sub("^file:/*", "/", target)
 
@@ -77,35 +84,25 @@ def _copy_in_tasks(spark: SparkSession, parts: str, target: str) -> None:
                     joined.write(part.read(start, COPY_BYTES))
             yield (path,)
 
-    paths, sizes = zip(*_in_order(spark, parts))
-    placed = spark.createDataFrame(pa.table({"path": paths, "at": [0, *accumulate(sizes[:-1])]}))
-    dealt = placed.repartition(min(len(paths), spark.sparkContext.defaultParallelism))
+    placed = spark.createDataFrame(pa.table({"path": parts, "at": [0, *accumulate(sizes[:-1])]}))
+    dealt = placed.repartition(min(len(parts), spark.sparkContext.defaultParallelism))
     map_rows(dealt, copy, "copied string").write.format("noop").mode("append").save()
 
 
-def _relink(spark: SparkSession, parts: str, target: str) -> None:
-    filled = [path for path, _ in _in_order(spark, parts)]
-    # The files must lie in one folder, and the first takes in the others.
-    moved = [target, *(f"{target}.{number}" for number in range(1, len(filled)))]
-    for old, new in zip(filled, moved, strict=True):
-        filesystem.rename(spark, old, new)
-    first, *others = (filesystem.locate(spark, path)[1] for path in moved)
-    sources = spark.sparkContext._gateway.new_array(filesystem.path_class(spark), len(others))
-    sources[:] = others
-    if others:
-        filesystem.locate(spark, target)[0].concat(first, sources)
+def _relink(spark: SparkSession, parts: Sequence[str], target: str) -> None:
+    """HDFS joins only files that lie in one folder."""
+    store, location = filesystem.locate(spark, target)
+    sources = spark.sparkContext._gateway.new_array(filesystem.path_class(spark), len(parts))
+    for number, path in enumerate(parts):
+        filesystem.rename(spark, path, f"{target}.{number}")
+        sources[number] = filesystem.locate(spark, f"{target}.{number}")[1]
+    filesystem.write_bytes(spark, target, b"")
+    store.concat(location, sources)
 
 
-def _stream(spark: SparkSession, parts: str, target: str) -> None:
+def _stream(spark: SparkSession, parts: Sequence[str], target: str) -> None:
     store, location = filesystem.locate(spark, target)
-    joined = store.create(location, False)
-    try:
-        for path, _ in _in_order(spark, parts):
-            source, part = filesystem.locate(spark, path)
-            content = source.open(part)
-            try:
+    with closing(store.create(location, False)) as joined:
+        for source, part in (filesystem.locate(spark, path) for path in parts):
+            with closing(source.open(part)) as content:
                 content.transferTo(joined)
-            finally:
-                content.close()
-    finally:
-        joined.close()

@@ -33,6 +33,14 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in chosen.collect()), key=_sort_key)
 
 
+def scanned(rows: DataFrame, metric: str) -> int:
+    """Run a plan without adaptive execution, and add up one metric of its file scans."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(n) for n in range(leaves.size()))
+    return sum(s.metrics().apply(metric).value() for s in scans if "parquet" in s.nodeName())
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require equal columns, types and rows in any order; doubles may differ in the last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

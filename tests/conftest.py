@@ -44,6 +44,15 @@ def cluster_spark(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def splitting_spark(spark) -> SparkSession:
+    """A session that reads files in splits of two kilobytes, and never merges small tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_study() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -7,11 +7,16 @@ from urllib.parse import urlparse
 import pytest
 
 from splicemill.errors import SpliceMillError
-from splicemill.storage import filesystem, tables
+from splicemill.operators.peaks import junction_peaks
+from splicemill.operators.scoring import attach_reads
+from splicemill.queries.study import Study
+from splicemill.schemas import INTRONS, JUNCTION, TISSUE_PEAKS
+from splicemill.storage import filesystem, scratch, tables, zones
 from splicemill.storage.commits import list_commits, new_commit
-from splicemill.storage.parquet import IterationState, materialize
+from splicemill.storage.parquet import IterationState, materialize, materialize_bucketed
+from splicemill.storage.releases import ANNOTATION, ReleaseStore
 from splicemill.storage.scratch import scratch_path, scratch_scope
-from tests.comparing import tuples
+from tests.comparing import assert_same_table, defined_table, scanned, tuples
 from tests.made_up import frame
 
 SCHEMA = "key string, value int"
@@ -73,6 +78,83 @@ def test_only_touched_keys_are_merged(spark, cluster_spark, tmp_path, capsys):
     assert tuples(touched) == [("a", 1)]
 
 
+def test_rows_read_follow_the_batch_and_not_the_table(cluster_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(zones, "ROWS_PER_PAGE", 200)
+    monkeypatch.setattr(zones, "ROWS_PER_FILE", 10_000)
+
+    def peaks(ids, reads):
+        junction = "concat('chr', id % 3) AS seqname", "7 * id AS start_pos", "9 * id AS end_pos"
+        return ids.selectExpr(*junction, "'liver' AS tissue", f"{reads}L AS unique_reads")
+
+    wanted = [3, 4, 15_000, *range(9000, 9300)]
+    batch = peaks(frame(cluster_spark, [(n,) for n in wanted], "id bigint"), 0).select(*JUNCTION)
+    for size in (20_000, 400_000):
+        root = f"{tmp_path}/{size}"
+        table = tables.KeyedTable(cluster_spark, root, TISSUE_PEAKS, [*JUNCTION, "tissue"])
+        table.upsert("all", peaks(cluster_spark.range(size), 1))
+        table.upsert("even", peaks(cluster_spark.range(0, size, 2), 2))
+        found = table.covering(batch)
+        assert scanned(found, "numOutputRows") < 5000
+        assert scanned(found, "numFiles") < 16
+        expected = [(7 * n, 2 - n % 2) for n in sorted(wanted)]
+        assert tuples(found, "start_pos", "unique_reads") == expected
+    assert table.covering(batch.limit(0)).isEmpty()
+
+
+def test_scattered_batch_loses_no_row_to_coarse_ranges(cluster_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(zones, "MAX_RANGES", 40)
+    table = tables.KeyedTable(cluster_spark, str(tmp_path), "a string, b bigint", ["a", "b"])
+    rows = cluster_spark.range(-500, 3000).selectExpr("string(id % 90) AS a", "id << id % 45 AS b")
+    table.upsert("all", rows.distinct())
+    batch = rows.where("hash(a, b) % 7 = 0").distinct()
+    assert tuples(table.covering(batch)) == tuples(batch)
+
+
+def test_bucketed_peaks_are_joined_without_a_shuffle(cluster_spark, small_study, capsys):
+    study = Study(cluster_spark, small_study)
+    peaks = materialize_bucketed(study.tissue_peaks, JUNCTION, junction_peaks)
+    introns = materialize(cluster_spark.createDataFrame(defined_table(small_study, "intron_table")))
+    joined = attach_reads(introns, peaks)
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "SortMergeJoin" in plan
+    assert plan.index("Exchange") < plan.index("FileScan") < plan.index("Bucketed: true")
+    assert_same_table(joined, defined_table(small_study, "intron_reads"))
+    assert cluster_spark.sql("SHOW TABLES").isEmpty()
+
+
+def test_versions_are_partitions_of_one_scan_and_reruns_are_atomic(cluster_spark, tmp_path, capsys):
+    store, versions = ReleaseStore(cluster_spark, str(tmp_path)), ["", "0412", "a=b/ +%41~é", "g1"]
+
+    def introns(seqname):
+        return frame(cluster_spark, [{"seqname": seqname}], INTRONS).coalesce(1)
+
+    for version in versions:
+        store.save_introns(version, introns("first"))
+    store.save_introns("g1", introns("second"))
+    with pytest.raises(InterruptedError), store.new_run("g1", ANNOTATION) as run:
+        run.save("introns", introns("unfinished"))
+        raise InterruptedError
+
+    every = store.across_versions(ANNOTATION, "introns").select("annotation_version", "seqname")
+    assert tuples(every) == list(zip(versions, ["first"] * 3 + ["second"]))
+    one = every.where("annotation_version = '0412'")
+    one.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "PartitionFilters: []" not in plan
+    assert scanned(one, "numFiles") == 1
+
+
+def test_shuffle_cleanup_lasts_until_the_last_block_ends(spark):
+    session = spark.newSession()
+    first, second = (scratch.prompt_shuffle_cleanup(session) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert session.conf.get(scratch.SHUFFLE_CLEANUP) == "true"
+    assert session.conf.get(scratch.SHUFFLE_CLEANUP) == "false"
+
+
 def test_iteration_keeps_only_its_latest_table(spark):
     state = IterationState()
     first, _ = state.advance(spark.range(3), n="count(*)")
