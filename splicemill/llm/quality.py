@@ -35,12 +35,16 @@ N_CLASSES = len(CHARACTER_CLASSES) + 2
 BLOCK_LANGUAGES = 16
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-RESULTS = (*COUNTS, "base_failed", "kept", "class_distance", "word_distance")
+RESULTS = (*COUNTS, "base_failed", "kept", "class_distance", "word_distance", "has_reference")
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits of ``score_quality``. Distances are Jensen-Shannon distances, from 0 to 1."""
+    """The limits of ``score_quality``. Distances are Jensen-Shannon distances, from 0 to 1.
+
+    Every task gets the references of up to ``rival_languages``, under a kilobyte each. Any further
+    ones cost a second pass, but do not change a verdict.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -48,7 +52,7 @@ class QualityRules:
     max_word_distance: float = 0.3
     common_words: int = 24
     min_reference_documents: int = 10
-    rival_languages: int = 8
+    rival_languages: int = 2048
 
 
 def score_quality(
@@ -62,14 +66,18 @@ def score_quality(
       earlier one) and ``n_repeat_words`` (words in three-word windows that the text has twice);
     - ``base_failed``: too few words, or too many of them repeated;
     - ``class_distance`` and ``word_distance`` from the reference of its ``lang``. Labels can be
-      wrong, so a document that is too far from it, or has a null one, is also held against the
-      largest ``rival_languages`` and, if still too far, against all others. The nearest counts;
+      wrong, so a document that is too far from it, or has a null one, is also held against all
+      others. The nearest counts;
+    - ``has_reference``: whether its ``lang`` has one. If a named language has none, the text is
+      held against the nearest character classes alone, since nothing tells which words it should
+      use;
     - ``kept``: not ``base_failed``, and neither distance over its limit. Limits widen by the noise
       that a text of its length must show.
 
     ``references`` are those of ``language_references``, by default of these documents. A null text
-    has no words. Distances are null, and reject nothing, for a text under ``min_words`` and for a
-    language without a reference. Repeated rows are each scored, and an empty table stays empty.
+    has no words, and a text under ``min_words`` has null distances. A text of any length is
+    measured whole, and must fit a task. Repeated rows are each scored, and an empty table stays
+    empty.
     """
     references = materialize(language_references(docs, rules) if references is None else references)
     rows = boxed(docs, lang=F.col("lang").cast("string"))
@@ -80,23 +88,25 @@ def score_quality(
     rivals = _largest(references, rules.rival_languages)
     class_limit = _limit(rules.max_class_distance, N_CLASSES, F.col("word_chars"))
     word_limit = _limit(rules.max_word_distance, rules.common_words + 1, F.col("n_words"))
-    judged = F.expr(f"n_words >= {max(rules.min_words, 1)} AND (lang IS NULL OR n_documents > 0)")
+    rows = rows.withColumn("has_reference", F.isnotnull("n_documents"))
+    is_long = F.col("n_words") >= max(rules.min_words, 1)
+    words_known = F.isnull("lang") | F.col("has_reference")
     longest = F.expr("max(array_max(transform(reference.words, word -> octet_length(word))))")
     n_languages, longest_word = references.agg(F.count("*"), F.zeroifnull(longest)).first()
     short_words = F.filter("words", lambda word: F.octet_length(word) <= longest_word)
     rows = rows.withColumn("short_words", _spaced(F.array_join(short_words, "  ")))
     tests = {
-        "class_distance": _Test(_class_distance, class_limit),
-        "word_distance": _Test(partial(_word_distance, class_limit), word_limit),
+        "class_distance": _Test(_class_distance, class_limit, is_long),
+        "word_distance": _Test(
+            partial(_word_distance, class_limit), word_limit, is_long & words_known
+        ),
     }
-    rows = rows.withColumns(
-        {name: F.when(judged, _nearest(*test, rivals)) for name, test in tests.items()}
-    )
+    rows = rows.withColumns({name: _nearest(test, rivals) for name, test in tests.items()})
     if n_languages > rules.rival_languages:
         n_blocks = math.ceil(n_languages / BLOCK_LANGUAGES)
-        rows = _with_all_rivals(rows.withColumn("judged", judged), tests, references, n_blocks)
+        rows = _with_all_rivals(rows, tests, references, n_blocks)
 
-    measures = [*COUNTS, "class_distance", "word_distance"]
+    measures = [*COUNTS, *tests, "has_reference"]
     fenced = with_computed_once(rows, measures=f"struct({', '.join(measures)})")
     repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     failed = f"n_words < {rules.min_words} OR {repetitive}"
@@ -122,19 +132,22 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
     It has each character class's median share, which a minority of junk cannot move, and the most
     frequent words made of letters, its function words, with their shares of all words. A language
-    without any such word is judged by its character classes alone.
+    without any such word is judged by its character classes alone. If no language has
+    ``min_reference_documents``, the largest has enough.
     """
     texts = _with_words(docs.select(F.col("lang").cast("string"), text_of().alias("text")))
     # Rounding keeps an exact median's state to a thousand values, whatever a language's size.
     medians = ", ".join(f"median(round(class_shares[{i}], 3))" for i in range(N_CLASSES))
-    classes = (
+    classes = materialize(
         _with_classes(texts)
         .groupBy("lang")
         .agg(
             F.expr("count(class_shares[0]) AS n_documents"), F.expr(f"array({medians}) AS medians")
         )
-        .where(f"n_documents >= {rules.min_reference_documents} AND array_max(medians) > 0")
+        .where("lang IS NOT NULL AND array_max(medians) > 0")
     )
+    enough = classes.selectExpr(f"least(max(n_documents), {rules.min_reference_documents})")
+    classes = classes.where(F.col("n_documents") >= enough.scalar())
     counts = materialize(
         texts.select("lang", F.explode_outer("words").alias("word"))
         .groupBy("lang", "word")
@@ -230,10 +243,11 @@ def _with_base_counts(rows: DataFrame) -> DataFrame:
 
 
 class _Test(NamedTuple):
-    """A row's ``distance`` from a reference, and the ``limit`` above which it is too far."""
+    """A row's ``distance`` from a reference, the ``limit`` on it, and whether it ``applies``."""
 
     distance: Callable[[Column], Column]
     limit: Column
+    applies: Column
 
 
 def _with_all_rivals(
@@ -243,10 +257,11 @@ def _with_all_rivals(
 
     Only the texts that fail are compared again, with one block of the references at a time.
     """
-    over = {name: F.coalesce(F.col(name) > test.limit, "judged") for name, test in tests.items()}
+    over = {name: F.coalesce(F.col(name) > one.limit, one.applies) for name, one in tests.items()}
     rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
     needed = "digest", "class_shares", "short_words", "n_words", "word_chars"
-    fenced = with_computed_once(rows, found=f"struct({', '.join([*needed, 'judged', *tests])})")
+    found = ", ".join([*needed, "lang", "has_reference", *tests])
+    fenced = with_computed_once(rows, found=f"struct({found})")
     failing = materialize(
         fenced.select("found.*").where(F.greatest(*over.values())).select(*needed)
     )
@@ -273,12 +288,12 @@ def _largest(references: DataFrame, count: int) -> Column:
     return F.from_json(F.lit(listed), ArrayType(references.schema["reference"].dataType))
 
 
-def _nearest(distance, limit: Column, rivals: Column) -> Column:
+def _nearest(test: _Test, rivals: Column) -> Column:
     def settle(own: Column) -> Column:
-        nearest = F.least(own, F.array_min(F.transform(rivals, distance)))
-        return F.when(own <= limit, own).otherwise(nearest)
+        nearest = F.least(own, F.array_min(F.transform(rivals, test.distance)))
+        return F.when(own <= test.limit, own).otherwise(nearest)
 
-    return F.transform(F.array(distance(F.col("reference"))), settle)[0]
+    return F.when(test.applies, F.transform(F.array(test.distance(F.col("reference"))), settle)[0])
 
 
 def _class_distance(reference: Column) -> Column:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from splicemill.llm import quality, queries
+from splicemill.storage.parquet import materialize
 from tests.comparing import tuples
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
@@ -63,7 +64,8 @@ def test_each_distance_rejects_its_kind_of_junk_and_guards_hold(request, session
         (text.upper(), None): False,
         (text, None): True,
         (text, "de"): True,
-        (text.upper(), "a language without reference"): True,
+        (text, "a language without reference"): True,
+        (text.upper(), "a language without reference"): False,
         (prose(78, 50), "en"): True,
         (prose(78, 49), "en"): False,
     }
@@ -73,7 +75,50 @@ def test_each_distance_rejects_its_kind_of_junk_and_guards_hold(request, session
     assert [row[1] for row in found] == [True] * len(CLEAN) + list(verdicts.values())
     without_common_words = found[len(CLEAN) + 2]
     assert without_common_words[2] < 0.2 and without_common_words[3] > 0.3
-    assert found[-1][2:] == found[-3][2:] == (None, None)
+    assert found[-1][2:] == (None, None)
+    assert found[-3][2] > 0.2 and found[-3][3] is None
+
+
+@pytest.mark.parametrize(("others", "has_reference"), [(CLEAN, False), ([], True)])
+def test_nine_documents_of_a_language_get_the_verdicts_of_ten(spark, others, has_reference):
+    texts = [prose(50, 200).upper(), *(prose(n, 200) for n in range(51, 60))]
+    rows = [(100 + n, text, "nine") for n, text in enumerate(texts[:9])]
+    rows += [(200 + n, text, "ten") for n, text in enumerate(texts) if others]
+    scored = quality.score_quality(documents(spark, others + rows)).where("doc_id >= 100")
+    assert tuples(scored, "doc_id", "kept", "has_reference") == [
+        (key, key % 100 > 0, has_reference or lang == "ten") for key, _, lang in rows
+    ]
+
+
+def test_fifty_languages_take_one_pass_and_give_plain_distances(spark, capsys):
+    # The languages are made up: each puts two letters of its own before every word of the prose.
+    def spoken(seed: int, lang: str) -> str:
+        return " ".join(lang + word for word in prose(seed, 200).split())
+
+    def distance(first: list[float], second: list[float]) -> float:
+        pairs = [*zip(first, second), *zip(second, first)]
+        return math.sqrt(sum(p * math.log2(2 * p / (p + q)) for p, q in pairs if p > 0) / 2)
+
+    names = [a + b for a in "abcde" for b in "fghijklmno"]
+    rows = [(n, spoken(n, lang), lang) for n, lang in enumerate(names * 2)]
+    references = materialize(quality.language_references(documents(spark, rows)))
+    text = spoken(500, names[-1])
+    docs = materialize(documents(spark, [(1, text, names[-1]), (2, text, None)]))
+    scored = quality.score_quality(docs, references=references)
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert "partitioning" not in plan and plan.count("FileScan") == 2
+
+    kinds = [" ", "a-zéü", ".", "A-ZÉÜ", "0-9", "#"]
+    classes = [len(re.findall(f"[{kind}]", text)) / len(text) for kind in kinds]
+    words, expected = Counter(text.split()), {}
+    for lang, _, (class_shares, common, word_shares) in references.collect():
+        own = [words[word] / words.total() for word in common]
+        by_words = distance(*([*shares, 1 - sum(shares)] for shares in (own, word_shares)))
+        expected[lang] = distance(classes, class_shares), by_words
+    labelled, unlabelled = tuples(scored, "doc_id", "class_distance", "word_distance")
+    assert labelled[1:] == pytest.approx(expected[names[-1]])
+    assert unlabelled[1:] == pytest.approx(tuple(map(min, zip(*expected.values()))))
 
 
 def test_languages_with_long_words_or_none_of_letters_have_references(spark):
@@ -107,7 +152,8 @@ def test_unlabelled_document_is_held_against_the_smallest_language_too(request,
         (spoken(500, "z"), None): False,
     }
     rows = clean + [(1000 + n, *case) for n, case in enumerate(verdicts)]
-    scored = quality.score_quality(documents(request.getfixturevalue(session), rows))
+    two_passes = quality.QualityRules(rival_languages=8)
+    scored = quality.score_quality(documents(request.getfixturevalue(session), rows), two_passes)
     found = [kept for _, kept in tuples(scored, "doc_id", "kept")]
     assert found == [True] * len(clean) + list(verdicts.values())
 
