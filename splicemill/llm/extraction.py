@@ -35,13 +35,20 @@ IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words in a class, id or role that mark an element as furniture.
+# Words in a class, id or role that point to furniture.
 FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
     " complementary consent contentinfo cookie cookies dialog disclaimer footer header masthead"
     " menu modal nav navbar navigation newsletter notice pager pagination popup promo related"
     " replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that leave the meaning of a name as it is: a "share-bar" is for sharing.
+SHAPE_WORDS = set(
+    "area bar block body bottom box button buttons container content form inner item items left"
+    " link links list panel right section slot text thread top unit wrap wrapper".split()
+)
+# Names of the page's own content, beside which "sidebar-left" or "comments-open" is only a setting.
+CONTENT_NAMES = set("article content entry layout main page post story".split())
 # Names such as "has-sidebar" or "tag-social" say what an element has, not what it is.
 NAME_OF_FEATURE = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -54,6 +61,9 @@ HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CHARS_PER_POINT = 100
 ARTICLE_FACTOR = 3
+# What points weigh below an element that is called furniture, or whose name only mentions some.
+CALLED_FURNITURE = 0.02
+MENTIONS_FURNITURE = 0.25
 SIBLING_SHARE = 0.2
 MAX_SIBLING_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 0.8
@@ -62,8 +72,9 @@ MENU_LINK_DENSITY = 0.8
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add the ``main_text`` of each whole ``html`` as ``text``, in place of any such column.
 
-    A null or empty page, or one without an article, gives an empty text. Rows are treated one by
-    one and never shuffled, so repeated rows, other columns and an empty table stay as they are.
+    A null or empty page, or one without an article, gives an empty text. A page of any length or
+    depth is read whole, and must fit a task. Rows are treated one by one and never shuffled, so
+    repeated rows, other columns and an empty table stay as they are.
     """
     ship_package(pages.sparkSession)
 
@@ -79,7 +90,11 @@ def main_text(html: str) -> str:
 
     Paragraphs earn points for their length and commas and pass them up to their ancestors, whose
     totals are discounted by their share of link text. The best container is kept, with those of its
-    siblings that score well or read as prose. Furniture and lists of links count nowhere.
+    siblings that score well or read as prose; of equally good ones, the first on the page wins.
+
+    Elements that HTML itself defines as furniture count nowhere. A class or id only lowers the
+    points below it, so it never costs the best container or a part of a sentence. Within the
+    article, lists of links and blocks that are called furniture are left out.
     """
     page = _Page(html)
     blocks = [block for block in page.blocks if not block.owner.excluded]
@@ -90,6 +105,9 @@ def main_text(html: str) -> str:
     if not best.score():
         return ""
     least_sibling_score = SIBLING_SHARE * best.score()
+    ancestor = best
+    while ancestor:
+        ancestor.naming, ancestor = 1.0, ancestor.parent
     best = best.article or best
     while best.parent and (best.tag in LISTINGS or best.parent.chars == best.chars):
         best = best.parent
@@ -98,7 +116,7 @@ def main_text(html: str) -> str:
         if element.parent is best.parent:
             element.kept = element is best or _continues(element, best, least_sibling_score)
         elif element.parent:
-            element.kept = element.parent.kept and not element.is_menu()
+            element.kept = element.parent.kept and not element.is_insert()
     return "\n".join(block.text for block in blocks if block.owner.kept)
 
 
@@ -110,7 +128,10 @@ class _Element:
     parent: "_Element | None"
     article: "_Element | None" = None
     furniture: bool = False
+    naming: float = 1.0
+    weight: float = 1.0
     wraps_content: bool = False
+    has_paragraph: bool = False
     excluded: bool = False
     kept: bool = False
     points: float = 0.0
@@ -124,9 +145,15 @@ class _Element:
         factor = ARTICLE_FACTOR if self.article or self.tag == "main" else 1
         return factor * self.points * (1 - self.link_density())
 
-    def is_menu(self) -> bool:
-        is_list = self.tag in ("div", "ol", "section", "ul")
-        return is_list and self.link_density() > MENU_LINK_DENSITY
+    def is_insert(self) -> bool:
+        """Tell whether a block interrupts the text. A mere mention needs further signs."""
+        if self.naming == CALLED_FURNITURE:
+            return not self.wraps_content
+        if self.tag not in ("div", "ol", "section", "ul"):
+            return False
+        if self.naming == MENTIONS_FURNITURE:
+            return not self.has_paragraph or self.link_density() > MAX_SIBLING_LINK_DENSITY
+        return self.link_density() > MENU_LINK_DENSITY
 
 
 class _Block(NamedTuple):
@@ -170,13 +197,11 @@ class _Page(HTMLParser):
         _, block, unread, in_link = self._open[-1]
         attributes = {name: value or "" for name, value in attrs}
         unread = unread or tag in UNREAD or _is_hidden(attributes)
-        named = tag not in HEADINGS and _is_named_as_furniture(attributes)
         if tag in BLOCKS:
-            block = _Element(tag, block, block.article, furniture=named or tag in FURNITURE)
+            naming = 1.0 if tag in HEADINGS else _naming(attributes)
+            block = _Element(tag, block, block.article, tag in FURNITURE, naming)
             block.article = block.article or (block if tag == "article" else None)
             self.elements.append(block)
-        elif named and not (self._depths["pre"] or self._depths["code"]):
-            unread = True
         in_link = in_link or (tag == "a" and "href" in attributes)
         self._depths[tag].append(len(self._open))
         self._open.append(_OpenTag(tag, block, unread, in_link))
@@ -206,16 +231,28 @@ class _Page(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
     def _exclude_furniture(self) -> None:
-        """Exclude furniture, except where it wraps the content or holds an article's headline."""
+        """Exclude furniture, except where it wraps the content or holds an article's heading."""
         for element in reversed(self.elements[1:]):
             is_headline = element.tag == "h1" and element.article is not None
             element.wraps_content |= is_headline or element.tag in ("main", "body")
             element.parent.wraps_content |= element.wraps_content
+            element.parent.has_paragraph |= element.has_paragraph or element.tag in PARAGRAPHS
         for element in self.elements[1:]:
             parent = element.parent
-            beside_headline = parent.furniture and parent.article not in (None, parent)
+            in_furniture = parent.furniture or parent.naming == CALLED_FURNITURE
+            in_article = parent.article not in (None, parent)
+            beside_headline = in_furniture and in_article and parent.wraps_content
             unwanted = element.furniture or parent.excluded or beside_headline
-            element.excluded = unwanted and not element.wraps_content
+            element.excluded = unwanted and not (element.wraps_content or _heads_section(element))
+            element.weight = parent.weight * (1 if element.wraps_content else element.naming)
+
+
+def _heads_section(element: _Element) -> bool:
+    """Tell whether this is the heading in the header of a section, rather than of the site."""
+    if element.tag not in HEADINGS or element.parent.tag != "header":
+        return False
+    headed = element.parent.parent
+    return not headed.excluded and (headed.tag == "section" or headed.article is not None)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -226,30 +263,38 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     )
 
 
-def _is_named_as_furniture(attributes: dict[str, str]) -> bool:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    words = NAME_WORD.findall(NAME_OF_FEATURE.sub("", names))
-    return any(word.lower() in FURNITURE_WORDS for word in words)
+def _naming(attributes: dict[str, str]) -> float:
+    """Weigh an element's names. A name means its last word: "related-work" is work."""
+    listed = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    names, weight = NAME_OF_FEATURE.sub("", listed).split(), 1.0
+    for name in names:
+        words = [w for w in map(str.lower, NAME_WORD.findall(name)) if w not in SHAPE_WORDS]
+        if FURNITURE_WORDS.intersection(words[-1:]) and CONTENT_NAMES.isdisjoint(names):
+            return CALLED_FURNITURE
+        if FURNITURE_WORDS.intersection(words):
+            weight = MENTIONS_FURNITURE
+    return weight
 
 
 def _score(elements: list[_Element], blocks: list[_Block]) -> None:
     for owner, text, link_chars in blocks:
         owner.chars += len(text) - text.count(" ")
         owner.link_chars += link_chars
-        points = len(text) / CHARS_PER_POINT + sum(map(text.count, ",，、"))
+        points = owner.weight * (len(text) / CHARS_PER_POINT + sum(map(text.count, ",，、")))
         container = owner.parent if owner.tag in PARAGRAPHS else owner
         for share in ANCESTOR_SHARES:
             if container:
                 container.points += share * points
                 container = container.parent
     for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
+        if element.wraps_content or element.naming != CALLED_FURNITURE:
+            element.parent.chars += element.chars
+            element.parent.link_chars += element.link_chars
 
 
 def _continues(sibling: _Element, best: _Element, least_score: float) -> bool:
     """Tell whether a sibling of the best container belongs to the same text."""
-    if sibling.link_density() > MAX_SIBLING_LINK_DENSITY:
+    if sibling.is_insert() or sibling.link_density() > MAX_SIBLING_LINK_DENSITY:
         return False
     if best.tag in ("article", "main"):
         # The page itself says where its article ends; only a headline or a further part may join.

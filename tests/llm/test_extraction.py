@@ -1,9 +1,13 @@
 """The article is found in well-marked, unmarked and broken pages. All pages are made up."""
 
+import html
 import random
+import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from splicemill.llm import queries
 from splicemill.llm.extraction import extract_main_text, main_text
 from tests.comparing import tuples
 from tests.made_up import frame
@@ -25,6 +29,11 @@ PAGES = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{FIRST}<br><br>{SECOND}</table>",
     "wrapped": f'<body class="menu-open"><form><div class="ads-layout"><main>{STORY}</main>',
     "tagged": f'<div class="page-with-sidebar"><div class="post tag-social has-comments">{STORY}',
+    "layout": f"""<div class="layout sidebar-left">{STORY}<div class="sidebar">{CHATTER}</div></div>
+        <div><div>Imprint</div></div>""",
+    "setting": f"""<article class="post comments-open">{STORY}<ol class="comment-list">{CHATTER}
+        </ol><div class="ad-leaderboard">Buy, buy</div></article>""",
+    "misnamed": f'<nav>Home</nav><div><div id="sidebar">{STORY}</div></div>',
     "unclosed": f"<head><title>Site</title><article><p><b>{FIRST}<br><p></i></div>{SECOND}",
     "hidden": f"""<article><script>x = "</p>"</script><style>p {{}}</style><!-- <p>no</p> -->
         {STORY}<p hidden>no</p><p style="display: none">no</p><![unknown]><ul>{LINKS}</ul>""",
@@ -53,6 +62,31 @@ def test_all_blocks_of_the_article_stay_in_order():
     ]
 
 
+def test_names_and_headers_cost_no_part_of_the_article():
+    page = f"""<article><div class="entry-header"><h1>Flood</h1><p>Posted today</p></div>{STORY}
+        <section id="related-work"><p>Others wrote of it.</p></section>
+        <section><header><h2>Night</h2></header>
+        <p>It rose to <span class="share-price">42</span> today.</p></section>
+        <aside><section><header><h2>More</h2></header></section></aside></article>"""
+    expected = ["Flood", FIRST, SECOND, "Others wrote of it.", "Night", "It rose to 42 today."]
+    assert main_text(page).split("\n") == expected
+
+
+def test_first_of_two_equal_containers_wins():
+    one, two = (f"<div>-<article><p>Story {n}, told.</p></article></div>" for n in ("A", "B"))
+    assert (main_text(one + two), main_text(two + one)) == ("Story A, told.", "Story B, told.")
+
+
+def test_every_supplied_page_gives_its_article_element(spark, medium_study):
+    expected = []
+    for row in pq.read_table(f"{medium_study}/pages.parquet").sort_by("page_id").to_pylist():
+        article = re.search("<article>(.*)</article>", row["html"], re.DOTALL)[1]
+        blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
+        text = "\n".join(filter(None, blocks))
+        expected.append((row["page_id"], row["url"], text, len(text)))
+    assert tuples(queries.page_texts(spark, medium_study)) == expected
+
+
 def test_very_long_and_very_deep_pages_are_read_whole():
     assert main_text(f"<article>{STORY * 10_000}").count("\n") == 19_999
     assert main_text("<div><b>" * 20_000 + FIRST) == FIRST
