@@ -3,20 +3,24 @@
 A turn reads ``<|im_start|>role\\ntext<|im_end|>\\n``. Sorting conversations by their turns lists
 the leaves of the prefix tree in depth-first order, so trees are built in one pass over sorted
 ranges. A very common opening is spread over many ranges and trees like any other stretch of the
-order. A conversation too large for one row stays in rows of one turn until it is cut into parts.
+order.
+
+The tree is cut across as well. A *part* of a conversation has the turns that start within one
+stretch of positions, and its *context* is a running hash of all turns before it. Parts with one
+context hang from the same node, and are merged like openings. Most conversations are a single part.
 """
 
 import re
 from collections.abc import Iterator
+from decimal import Decimal
 from functools import lru_cache
-from itertools import groupby, takewhile
-from operator import itemgetter
+from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -25,16 +29,19 @@ from splicemill.llm.rows import text_of
 from splicemill.llm.tokens import PROBE, Encoder, Vocabulary
 from splicemill.plans.salting import join_lookup
 from splicemill.plans.tasks import as_columns, map_batches, tuples
+from splicemill.plans.windows import position_block, with_running
 from splicemill.storage.parquet import materialize, materialize_counted
 
 START, END = "<|im_start|>", "<|im_end|>"
 TURN = re.compile(f"{re.escape(START)}(.*?)\n(.*?){re.escape(END)}\n", re.DOTALL)
 
+CONTEXT = "decimal(38, 0)"
 TREES = (
     "token_ids array<int>, position_ids array<long>, loss_mask array<boolean>,"
     " nodes array<struct<start: int, stop: int, parent: int,"
     " ancestors: array<struct<start: int, stop: int>>>>,"
-    " conversations array<struct<conv_id: long, node: int>>, first_position long"
+    f" conversations array<struct<conv_id: long, node: int, next_context: {CONTEXT}>>,"
+    f" first_position long, context {CONTEXT}"
 )
 CONVERSATIONS = (
     "conv_id long, formatted string, turns array<struct<role: string, text: string>>,"
@@ -70,7 +77,6 @@ def format_conversations(
     trained_role: str = "assistant",
     max_tokens: int = 8192,
     max_conversations: int = 1024,
-    max_bytes: int = 2**20,
 ) -> DataFrame:
     """Merge the conversations in rows of ``conv_id``, ``turn``, ``role`` and ``text`` into trees.
 
@@ -81,32 +87,38 @@ def format_conversations(
     - ``loss_mask``: true on the texts of ``trained_role``;
     - ``nodes``: each turn's ``start`` and ``stop``, its ``parent`` node, and the intervals of its
       ``ancestors``. A token may attend to those, and to its own turn up to itself;
-    - ``conversations``: each ``conv_id`` with its last ``node``;
-    - ``first_position``: null, unless the row is a part of a conversation.
-
-    A tree that would pass ``max_tokens`` or ``max_conversations`` is closed, and the next repeats
-    the shared turns. A longer conversation gets a tree of its own.
+    - ``conversations``: each ``conv_id`` with its last ``node`` here, and, if it goes on from that
+      node in another row, that row's context as ``next_context``;
+    - ``first_position`` and ``context``: the number and the hash of the tokens that lie before the
+      row's turns, to which they may attend too. Both are 0 where conversations open.
 
-    A conversation of more than ``max_bytes`` comes as several rows, each with the whole turns that
-    start within one stretch of ``max_tokens`` positions. Position ids run on from part to part, and
-    a token may also attend to all positions of its conversation before ``first_position``.
+    A row has the turns that start within one stretch of ``max_tokens`` positions. It is closed at
+    ``max_conversations``, or if a new branch would take it past both ``max_tokens`` and twice the
+    shared turns that the next row then repeats. So long conversations share like short ones.
 
     Null roles and texts are empty, and rows with a null ``conv_id`` are one conversation. Null
-    turns come last, ties go by role and text, and repeated rows are repeated turns. Other columns
-    are ignored, and an empty table stays empty.
+    turns come last, ties go by role and text, and repeated rows are repeated turns. A conversation
+    may have any length, but a single turn must fit a task. Other columns are ignored, and an empty
+    table stays empty.
     """
 
     def grow(batches):
-        tree = _Tree()
-        for conv_id, said in _encode(batches, vocabulary.encoder(), trained_role):
-            n_shared = tree.shared_turns(said)
-            n_new = sum(len(turn.ids) for turn in said[n_shared:])
-            too_long = n_new and tree.n_tokens + n_new > max_tokens
-            if tree.leaves and (not n_shared or too_long or len(tree.leaves) >= max_conversations):
-                yield tree.row()
-                tree, n_shared = _Tree(), 0
-            tree.add(conv_id, said, n_shared)
-        if tree.leaves:
+        tree = None
+        for part, said in _encode(batches, vocabulary.encoder(), trained_role):
+            origin = part["first_position"], part["context"]
+            n_shared = tree.shared_turns(said) if tree and tree.origin == origin else 0
+            sizes = [len(turn.ids) for turn in said]
+            old, new = sum(sizes[:n_shared]), sum(sizes[n_shared:])
+            if (
+                not n_shared
+                or len(tree.leaves) >= max_conversations
+                or (new and tree.n_tokens + new > max(max_tokens, old + new, 2 * old))
+            ):
+                if tree:
+                    yield tree.row()
+                tree, n_shared = _Tree(*origin), 0
+            tree.add(part["conv_id"], said, n_shared, part["next_context"])
+        if tree:
             yield tree.row()
 
     # In a struct, a null id joins like any other.
@@ -114,29 +126,32 @@ def format_conversations(
     turns = turns.select(
         key.alias("key"), "turn", text_of("role").alias("role"), text_of().alias("text")
     )
-    size = F.expr(f"sum(octet_length(role) + octet_length(text) + {MARKER_BYTES}L) AS size")
-    large, n_large = materialize_counted(
+    # No token is shorter than a byte, so only these conversations can have a second part.
+    escaped = "3L * octet_length(role) + octet_length(replace(text, '|', '||'))"
+    long, n_long = materialize_counted(
         turns.groupBy("key.conv_id")
-        .agg(size)
-        .where(f"size > {max_bytes}")
+        .agg(F.expr(f"sum({escaped} + {MARKER_BYTES}) AS size"))
+        .where(f"size > {max_tokens}")
         .select(key.alias("key"))
     )
     salt = ["turn", "text"]
-    whole = join_lookup(turns, large, ["key"], salt, "left_anti") if n_large else turns
-    entry = F.struct(F.isnull("turn"), "turn", "role", "text")
+    short = join_lookup(turns, long, ["key"], salt, "left_anti") if n_long else turns
+    parts = short.groupBy("key.conv_id").agg(_in_order().alias("turns"))
+    parts = parts.selectExpr("*", "0L AS first_position", "0 AS context", "NULL AS next_context")
+    if n_long:
+        rest = join_lookup(turns, long, ["key"], salt, "left_semi")
+        parts = parts.union(_parts(_placed_turns(rest, vocabulary, trained_role), max_tokens))
+
+    order = "context", "path", "conv_id"
+    contexts = (F.col(name).cast(CONTEXT).alias(name) for name in ("context", "next_context"))
     ordered = (
-        whole.groupBy("key.conv_id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("turns"))
-        .withColumn("path", F.expr("transform(turns, it -> xxhash64(it.role, it.text))"))
-        .repartitionByRange("path", "conv_id")
-        .sortWithinPartitions("path", "conv_id")
-        .select("conv_id", "turns.role", "turns.text")
+        parts.withColumn("path", F.expr("transform(turns, it -> xxhash64(it.role, it.text))"))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select(F.struct("conv_id", "first_position", *contexts), "turns.role", "turns.text")
+        .toDF("part", "roles", "texts")
     )
-    trees = map_batches(ordered, lambda batches: as_columns(grow(batches), ROWS_PER_BATCH), TREES)
-    if not n_large:
-        return trees
-    rest = join_lookup(turns, large, ["key"], salt, "left_semi")
-    return trees.union(_in_parts(_placed_turns(rest, vocabulary, trained_role), max_tokens))
+    return map_batches(ordered, lambda batches: as_columns(grow(batches), ROWS_PER_BATCH), TREES)
 
 
 def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -144,7 +159,7 @@ def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Returns ``conv_id``, the ``formatted`` text, its ``turns`` as they were given, and as
     ``loss_texts`` each stretch under the loss mask, unescaped. A conversation in parts gives a row
-    for each, and their ``first_position`` puts them in order.
+    for each, and their ``first_position`` puts them in order; it is null for a whole one.
     """
 
     def read(batches):
@@ -157,7 +172,9 @@ def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                         node = nodes[last].as_py()
                         ids, mask = (_attended(values, node) for values in (token_ids, loss_mask))
                         decoded = {last: _decode(tokenizer, ids, mask)}
-                    yield conversation["conv_id"], *decoded[last], first.as_py()
+                    is_whole = first.as_py() == 0 and conversation["next_context"] is None
+                    position = None if is_whole else first.as_py()
+                    yield conversation["conv_id"], *decoded[last], position
 
     needed = trees.select("token_ids", "loss_mask", "nodes", "conversations", "first_position")
     return map_batches(
@@ -165,63 +182,59 @@ def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def _in_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+
+
 def _placed_turns(turns: DataFrame, vocabulary: Vocabulary, trained_role: str) -> DataFrame:
-    """Encode turns wherever they lie, and give each its first ``position`` in its conversation."""
+    """Measure turns wherever they lie, and give each its first ``position`` in its conversation."""
 
-    def encode(batches):
+    def measure(batches):
         for place, (turn,) in _encode(batches, vocabulary.encoder(), trained_role):
-            yield place["key"], place["turn"], *turn.said, turn.ids, turn.loss_mask
+            yield place["key"], place["turn"], *turn.said, len(turn.ids)
 
-    encoded = map_batches(
+    measured = map_batches(
         turns.selectExpr("struct(key, turn)", "array(role)", "array(text)"),
-        lambda batches: as_columns(encode(batches), CONVERSATIONS_PER_SLICE),
+        lambda batches: as_columns(measure(batches), CONVERSATIONS_PER_SLICE),
         f"key struct<conv_id: long>, turn {turns.schema['turn'].dataType.simpleString()},"
-        " role string, text string, ids array<int>, loss_mask array<boolean>",
+        " role string, text string, n_tokens long",
     )
     # The serial number lets the copies of a much repeated row fall into several ranges.
     numbered = materialize(
-        encoded.selectExpr("*", "isnull(turn) AS late", "monotonically_increasing_id() AS serial")
+        measured.selectExpr("*", "isnull(turn) AS late", "monotonically_increasing_id() AS serial")
     )
     order = ["key", "late", "turn", "role", "text", "serial"]
-    summed = with_prefix_sums(numbered, order, earlier="size(ids)")
-    summed = materialize(summed.select("key", "earlier", "ids", "loss_mask"))
+    summed = materialize(with_prefix_sums(numbered, order, earlier="n_tokens"))
     origins = materialize(summed.groupBy("key").agg(F.min("earlier").alias("origin")))
     return join_lookup(summed, origins, ["key"], ["earlier"]).selectExpr(
-        "key.conv_id", "earlier - origin AS position", "ids", "loss_mask"
+        *turns.columns, "earlier - origin AS position"
     )
 
 
-def _in_parts(placed: DataFrame, max_tokens: int) -> DataFrame:
-    """Chain the turns that start within the same ``max_tokens`` positions into one row."""
-
-    def chain(batches):
-        for (conv_id, _), rows in groupby(tuples(batches), itemgetter(0, 1)):
-            *_, positions, ids, masks = zip(*rows)
-            tree = _Tree(positions[0])
-            turns = [_Turn(None, np.array(a, np.int32), np.array(b)) for a, b in zip(ids, masks)]
-            tree.add(conv_id, turns, 0)
-            yield tree.row()
-
-    part = f"position div {max_tokens} AS part"
-    ordered = (
-        placed.selectExpr("conv_id", part, "position", "ids", "loss_mask")
-        .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "position")
+def _parts(placed: DataFrame, max_tokens: int) -> DataFrame:
+    """Gather each part's turns. Hashes that know their places can be summed into contexts."""
+    parts = (
+        placed.groupBy("key", F.expr(f"position div {max_tokens} AS part"))
+        .agg(_in_order().alias("turns"), F.min("position").alias("first_position"))
+        .withColumn("own", F.xxhash64("part", "turns.role", "turns.text").cast(CONTEXT))
+    )
+    totals = {"before": {"context": "sum(own)"}, "overall": {"last": "max(part)"}}
+    return with_running(parts, ["key"], ["part"], position_block("part"), **totals).selectExpr(
+        "key.conv_id", "turns", "first_position", "context", "IF(part < last, context + own, NULL)"
     )
-    return map_batches(ordered, lambda batches: as_columns(chain(batches), ROWS_PER_BATCH), TREES)
 
 
 class _Turn(NamedTuple):
-    said: tuple[str, str] | None
+    said: tuple[str, str]
     ids: np.ndarray
     loss_mask: np.ndarray
 
 
 class _Tree:
-    """A prefix tree that takes conversations in depth-first order."""
+    """A prefix tree that takes the parts of one context in depth-first order."""
 
-    def __init__(self, first_position: int | None = None) -> None:
-        self._first_position = first_position
+    def __init__(self, first_position: int, context: Decimal) -> None:
+        self.origin = first_position, context
         self.n_tokens, self.leaves = 0, []
         self._nodes, self._tokens = [], []
         self._path: list[tuple[_Turn, int]] = []
@@ -231,22 +244,24 @@ class _Tree:
         alike = (old.said == new.said for (old, _), new in zip(self._path, turns))
         return sum(takewhile(bool, alike))
 
-    def add(self, conv_id: int | None, turns: list[_Turn], n_shared: int) -> None:
+    def add(
+        self, conv_id: int | None, turns: list[_Turn], n_shared: int, next_context: Decimal | None
+    ) -> None:
         del self._path[n_shared:]
         for turn in turns[n_shared:]:
             parent = self._path[-1][1] if self._path else None
             ancestors = [] if parent is None else self._intervals_through(parent)
-            position = (self._first_position or 0) + sum(stop - start for start, stop in ancestors)
+            position = self.origin[0] + sum(stop - start for start, stop in ancestors)
             positions = np.arange(position, position + len(turn.ids), dtype=np.int64)
             self._path.append((turn, len(self._nodes)))
             self._nodes.append((self.n_tokens, self.n_tokens + len(turn.ids), parent, ancestors))
             self._tokens.append((turn.ids, positions, turn.loss_mask))
             self.n_tokens += len(turn.ids)
-        self.leaves.append((conv_id, self._path[-1][1]))
+        self.leaves.append((conv_id, self._path[-1][1], next_context))
 
     def row(self) -> tuple:
         tokens = map(np.concatenate, zip(*self._tokens))
-        return *tokens, self._nodes, self.leaves, self._first_position
+        return *tokens, self._nodes, self.leaves, *self.origin
 
     def _intervals_through(self, node: int) -> list[tuple[int, int]]:
         start, stop, _, ancestors = self._nodes[node]
@@ -257,7 +272,7 @@ class _Tree:
 
 def _encode(
     batches: Iterator[pa.RecordBatch], encoder: Encoder, trained_role: str
-) -> Iterator[tuple[int | None, list[_Turn]]]:
+) -> Iterator[tuple[dict, list[_Turn]]]:
     """Encode texts apart from their markers, so that no token straddles the loss mask's edge."""
 
     @lru_cache
@@ -269,10 +284,10 @@ def _encode(
         mask = np.repeat([False, role == trained_role, False], [len(part) for part in parts])
         return _Turn((role, text), np.concatenate(parts), mask)
 
-    for conv_ids, roles, texts in as_columns(tuples(batches), CONVERSATIONS_PER_SLICE):
+    for labels, roles, texts in as_columns(tuples(batches), CONVERSATIONS_PER_SLICE):
         bodies = iter(encoder.encode(pa.array([escape(text) for own in texts for text in own])))
-        for conv_id, own_roles, own_texts in zip(conv_ids, roles, texts):
-            yield conv_id, list(map(turn, own_roles, own_texts, bodies))
+        for label, own_roles, own_texts in zip(labels, roles, texts):
+            yield label, list(map(turn, own_roles, own_texts, bodies))
 
 
 def _attended(values: pa.ListScalar, node: dict) -> np.ndarray:

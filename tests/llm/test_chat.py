@@ -1,7 +1,10 @@
 """Prefix trees hold shared turns once and give every conversation back. All turns are made up."""
 
+from collections import Counter, defaultdict
 from functools import partial
+from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings, strategies
 
@@ -94,11 +97,48 @@ def test_very_large_conversation_comes_in_bounded_parts(spark, vocabulary):
     assert [tuple(turn) for part in read for turn in part.turns] == said
 
 
+@pytest.mark.parametrize("max_tokens", [10**6, 1000, 50])
+def test_rows_form_the_plain_trie_however_long_the_conversations(spark, vocabulary, max_tokens):
+    shared = [(("user", "assistant")[n % 2], prose(n, 60)) for n in range(9)]
+    given = {1: [*shared, WHY], 2: [*shared, HELLO], 3: shared[:3], 4: shared[:1]}
+    given |= {5: [shared[1], shared[0], *shared[2:]]}
+    trees = chat.format_conversations(table(spark, given), vocabulary, max_tokens=max_tokens)
+
+    before, stored, tokenizer = {0: ((), 0)}, Counter(), vocabulary.encoder().tokenizer
+    for tree in sorted(trees.collect(), key=lambda tree: tree.first_position):
+        paths = {None: before[tree.context]}
+        for number, (start, stop, parent, _) in enumerate(tree.nodes):
+            text = tokenizer.decode(tree.token_ids[start:stop], skip_special_tokens=False)
+            above, position = paths[parent]
+            assert tree.position_ids[start] == position
+            paths[number] = (*above, *chat.TURN.findall(text)), position + stop - start
+            stored[paths[number][0]] += 1
+        for conv_id, node, next_context in tree.conversations:
+            assert (next_context is None) == (list(paths[node][0]) == given[conv_id])
+            before[next_context] = paths[node]
+    trie = {tuple(turns[: n + 1]) for turns in given.values() for n in range(len(turns))}
+    assert stored == Counter(trie)
+
+
+def test_all_supplied_conversations_are_digested(spark, small_study):
+    path, given = f"{small_study}/conversations.parquet", defaultdict(list)
+    for row in pq.read_table(path).sort_by("turn").to_pylist():
+        given[row["conv_id"]].append((row["role"], row["text"] or ""))
+    expected = []
+    for conv_id, turns in sorted(given.items()):
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        trained = "".join(text for role, text in turns if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (whole, trained)]
+        expected.append((conv_id, len(turns), digests[0], len(trained), digests[1]))
+    found = queries.conversation_digests(spark.read.parquet(path))
+    assert tuples(found.drop("formatted_chars")) == expected
+
+
 def test_digests_are_the_same_in_parts_as_whole(cluster_spark, monkeypatch):
     odd = [(None, None, "assistant", "日本語 <|x"), (None, 3, None, None), (2, 1, "user", "tie")]
     turns = table(cluster_spark, BRANCHING).union(frame(cluster_spark, odd * 3, TURNS))
     whole = tuples(queries.conversation_digests(turns))
-    in_parts = partial(chat.format_conversations, max_tokens=16, max_bytes=100)
+    in_parts = partial(chat.format_conversations, max_tokens=16)
     monkeypatch.setattr(chat, "format_conversations", in_parts)
     assert tuples(queries.conversation_digests(turns)) == whole
 
