@@ -25,7 +25,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: i
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``tokens``: the ids as little-endian 32-bit integers, which a trainer can map as they are. A
     null or empty text gives the end id alone. Every row is a document of its own, even if its id
-    is null or repeated. Other columns are ignored.
+    is null or repeated. A text may have any length that fits a task. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")

@@ -34,7 +34,8 @@ def simhash_groups(
 
     Null and wordless texts have fingerprint 0 and link like any other. Repeated rows each get a
     row. Null ids pass links on, and a group of nothing else has a null ``component_id``. Other
-    columns are ignored, and an empty table stays empty.
+    columns are ignored, and an empty table stays empty. A text of any length is fingerprinted
+    whole, and must fit a task.
     """
     grouped = _grouped(docs, shingle_words, radius, max_bucket)
     return grouped.selectExpr("key.id AS doc_id", "fingerprint", "leader.id AS component_id")

@@ -70,7 +70,8 @@ class TokenStore:
 
         A null or empty text gives the end id alone. Null ids come first. Rows that share an id,
         repeated rows too, are all stored, in the order of their texts' hashes. Other columns are
-        ignored, and an empty table gives an empty store.
+        ignored, and an empty table gives an empty store. A text may have any length that fits a
+        task.
         """
 
         def encode(batches):

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from splicemill.llm.mixing import mix_sources
 from tests.comparing import tuples
@@ -24,6 +25,21 @@ def shares(mixed) -> dict:
     return {source: count / sum(counts.values()) for source, count in counts.items()}
 
 
+def test_each_count_is_the_poisson_quantile_at_its_documents_hash(spark):
+    def copies(doc_id: int, rate: float) -> int:
+        # Spark starts from 42, and seeds the hash of each value with that of the one before.
+        draw = 42
+        for value, size in [(7, 4), (doc_id, 8), (xxh64_intdigest(b"some text", 42), 8)]:
+            draw = xxh64_intdigest(value.to_bytes(size, "little"), draw)
+        chances = [math.exp(-rate) * rate**n / math.factorial(n) for n in range(60)]
+        return int((np.cumsum(chances) <= draw / 2**64).sum())
+
+    rates = [0.25] * 8 + [2, 6]
+    mixed = mix_sources(corpus(spark, 1000), {"hot": 1, "rare": 1, None: 3}, seed=7)
+    expected = [(n, copy) for n in range(1000) for copy in range(copies(n, rates[n % 10]))]
+    assert tuples(mixed, "doc_id", "copy") == expected
+
+
 def test_named_weights_are_met_and_others_get_nothing(spark):
     mixed = mix_sources(corpus(spark, 20_000), {"hot": 1, None: 3, "absent": 5}, epochs=2)
     assert shares(mixed) == pytest.approx({"hot": 0.25, None: 0.75}, abs=0.01)
