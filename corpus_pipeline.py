@@ -23,7 +23,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop documents that are short, repetitive or unlike their language.
 
     Null and empty texts go. A null language counts as the nearest one, and repeated rows all get
-    the same verdict.
+    the same verdict. A very long text is judged whole, and must fit a task.
     """
     return quality.drop_poor_documents(docs)
 
@@ -31,7 +31,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates.
 
-    Null ids come last. Repeated rows are one group, and so are all texts without words.
+    Null ids come last. Repeated rows are one group, and so are all texts without words. A very
+    long text is fingerprinted whole, and must fit a task.
     """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.SIMHASH_RADIUS)
 
@@ -40,7 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out every occurrence of the passages that still repeat, and count the characters again.
 
     A text that repeats from end to end goes, as does a long repeated row. Null and empty texts
-    stay.
+    stay. A very long text is searched whole, and must fit a task.
     """
     cut = repeats.drop_repeated_passages(docs, MIN_PASSAGE_BYTES, min_words=MIN_PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
@@ -49,7 +50,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even out the sources and shuffle. Copies of a document keep its id.
 
-    Null is a source of its own, one without any text goes, and repeated rows are each copied.
+    Null is a source of its own, one without any text goes, and repeated rows are each copied. A
+    very long text weighs all its bytes, and must fit a task.
     """
     return mixing.mix_sources(docs, temperature=queries.MIXING_TEMPERATURE, annotate=False)
 
@@ -58,6 +60,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Give every piece of every copy its token ids and its place in a sequence.
 
     A null or empty text is the end id alone. Only the id of a document's columns is carried over.
+    A very long text is cut into as many pieces as it needs, and must fit a task.
     """
     placed = packing.pack_pieces(queries.checked_pieces(docs), queries.SEQUENCE_TOKENS)
     return placed.select(*placed.drop("tokens").columns, "tokens")
