@@ -8,6 +8,7 @@ shortest runs of tokens that spell the same bytes on both sides.
 
 from collections.abc import Sequence
 from functools import cache, cached_property
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,7 @@ OUTPUTS = {
     "groups": "array<struct<a_stop: int, b_stop: int, byte_stop: int>>",
     "links": "array<long>",
     "grouped_ids": "string",
+    "groups_sha256": "string",
 }
 ID_BITS = 32
 TEXT_BYTES_PER_ENCODING = 2**21
@@ -49,7 +51,9 @@ def align_tokens(
     - ``overlaps``: the places ``a`` and ``b`` of every two tokens that share a byte, in order;
     - ``groups``: how many tokens of each side, and how many bytes, lie before each group's end;
     - ``links``: the ids that end each group, as one number: A's, shifted by ``ID_BITS``, plus B's;
-    - ``grouped_ids``: the groups in writing, such as ``a1,a2|b1;a3|b2,b3``.
+    - ``grouped_ids``: the groups in writing, such as ``a1,a2|b1;a3|b2,b3``. That is several times
+      as long as the text, so ``groups_sha256`` offers its hex digest. Both are empty without
+      tokens.
 
     Only the outputs named are computed. A text has no tokens if it is null or empty, or if a side
     does not give its bytes back. A text of any length is aligned whole, and must fit a task. Rows
@@ -67,7 +71,7 @@ def align_tokens(
                 for some in slices_by_size(rows["text"], TEXT_BYTES_PER_MERGE):
                     aligned = _Aligned(_Side(a_ids[some], sizes[0]), _Side(b_ids[some], sizes[1]))
                     yield rows["doc_id"][some], *(getattr(aligned, name)() for name in outputs)
-                pa.default_memory_pool().release_unused()
+            pa.default_memory_pool().release_unused()
 
     schema = ", ".join(["doc_id long", *(f"{name} {OUTPUTS[name]}" for name in outputs)])
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
@@ -118,12 +122,15 @@ class _Side:
         self.lists, self.ids = lists, lists.flatten().to_numpy()
         self.counts = lists.value_lengths().to_numpy()
         self.bounds = np.cumulative_sum(self.counts, include_initial=True)
-        self.edges = np.cumulative_sum(sizes[self.ids], include_initial=True)
+        self.edges = np.cumulative_sum(sizes.take(self.ids), dtype=np.int32, include_initial=True)
         self.texts = np.repeat(np.arange(len(lists)), self.counts)
+        self.tokens = np.arange(len(self.ids))
+        self._starts = pd.DataFrame({"text": self.texts, "start": self.edges[:-1]}, copy=False)
 
-    def frame(self, name: str) -> pd.DataFrame:
-        columns = {"text": self.texts, "start": self.edges[:-1], name: np.arange(len(self.ids))}
-        return pd.DataFrame(columns, copy=False)
+    def covered_by(self, other: "_Side") -> np.ndarray:
+        """For each token, the other side's last one of that text which starts no later."""
+        offered = pd.DataFrame({**other._starts, "token": other.tokens}, copy=False)
+        return pd.merge_asof(self._starts, offered, on="start", by="text")["token"].to_numpy()
 
     def within_text(self, tokens: np.ndarray) -> np.ndarray:
         return tokens - self.bounds[self.texts[tokens]]
@@ -138,16 +145,16 @@ class _Aligned:
     @cached_property
     def _overlapping(self) -> tuple[np.ndarray, np.ndarray]:
         """An overlap starts with its later token; if both start there, both merges find it."""
-        a, b = self._a.frame("a"), self._b.frame("b")
-        merges = [pd.merge_asof(*sides, on="start", by="text") for sides in [(a, b), (b, a)]]
-        starts, a, b = (np.concatenate([m[name] for m in merges]) for name in ("start", "a", "b"))
-        _, once = np.unique(starts, return_index=True)
-        return a[once], b[once]
+        under_a, under_b = self._a.covered_by(self._b), self._b.covered_by(self._a)
+        (later,) = np.nonzero(self._b.edges[:-1] > self._a.edges.take(under_b))
+        # Overlaps never cross, so each side's tokens can be put in order alone.
+        a, b = np.concatenate([self._a.tokens, under_b[later]]), np.concatenate([under_a, later])
+        return np.sort(a, kind="stable"), np.sort(b, kind="stable")
 
     @cached_property
     def _linked(self) -> tuple[np.ndarray, np.ndarray]:
         a, b = self._overlapping
-        end_together = self._a.edges[1:][a] == self._b.edges[1:][b]
+        (end_together,) = np.nonzero(self._a.edges[1:].take(a) == self._b.edges[1:].take(b))
         return a[end_together], b[end_together]
 
     def n_a(self) -> np.ndarray:
@@ -192,6 +199,10 @@ class _Aligned:
         lists = pa.ListArray.from_arrays(self._a.bounds + self._b.bounds, written)
         return pc.binary_join(lists, "")
 
+    def groups_sha256(self) -> list[str]:
+        texts = (text.as_buffer() for text in self.grouped_ids())
+        return [sha256(text).hexdigest() if text.size else "" for text in texts]
+
     def _by_text(self, a_tokens: np.ndarray, values) -> pa.ListArray:
         return pa.ListArray.from_arrays(np.searchsorted(a_tokens, self._a.bounds), values)
 

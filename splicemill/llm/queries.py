@@ -184,13 +184,9 @@ def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
     """Align two tokenizers on every document, and measure its links against the whole corpus."""
     tokenizers = TokenizerPair(spark, *map(vocabulary_path, ALIGNED_VOCABULARIES))
     docs = read_table(spark, folder, "documents")
-    aligned = alignment.align_tokens(docs, tokenizers, ["n_a", "n_b", "links", "grouped_ids"])
-    digested = aligned.selectExpr(
-        "* EXCEPT (grouped_ids)",
-        "bigint(size(links)) AS n_groups",
-        "IF(n_a = 0, '', sha2(grouped_ids, 256)) AS groups_sha256",
-    )
-    return alignment.score_links(digested).select(
+    aligned = alignment.align_tokens(docs, tokenizers, ["n_a", "n_b", "links", "groups_sha256"])
+    grouped = aligned.withColumn("n_groups", F.size("links").cast("long"))
+    return alignment.score_links(grouped).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
 

@@ -1,8 +1,7 @@
 """Encode texts with two tokenizers at once, and know the bytes that each of their tokens spells."""
 
 import os
-import re
-from collections.abc import Callable
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -16,6 +15,13 @@ from splicemill.llm.tokens import IDS, PROBE, TEXTS_PER_CALL, Encoder
 
 SPACE_MARK = "▁"
 
+# Appended to a SentencePiece model, these protobuf fields stop it adding and removing spaces.
+_SPACES_AS_GIVEN = bytes([0x1A, 4, 0x18, 0, 0x20, 0])
+_CUT_PROBE = f"{PROBE}Café, end.\n\nNew's \n1\nline.\nüber\n"
+# The second bytes of the letters from U+00C0 to U+00FF in UTF-8, and the byte that they follow.
+_ACCENTED, _ACCENT_LEAD = [n for n in range(0x80, 0xC0) if chr(n + 0x40).isalpha()], 0xC3
+_ALWAYS, _AFTER_ACCENT, _AFTER_LINE_FEED = 1, 2, 3
+
 
 class TokenizerPair:
     """Two tokenizer files, A and B, read once and broadcast, so that executors need not have them.
@@ -54,8 +60,7 @@ class _ByteLevel:
 
 class _Pieces:
     def __init__(self, definition: bytes):
-        self._model = SentencePieceProcessor(model_proto=definition)
-        self._space = [self._model.piece_to_id(SPACE_MARK)]
+        self._model = SentencePieceProcessor(model_proto=definition + _SPACES_AS_GIVEN)
         self.spellings = list(map(self._spelling, range(self._model.get_piece_size())))
 
     def _spelling(self, number: int) -> bytes:
@@ -65,9 +70,40 @@ class _Pieces:
         return piece.replace(SPACE_MARK, " ").encode()
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        """The model puts the opening space back itself, unless nothing follows it."""
-        encoded = self._model.encode([text.removeprefix(" ") for text in texts], num_threads=1)
-        return [self._space if text == " " else ids for text, ids in zip(texts, encoded)]
+        return self._model.encode(texts, num_threads=1)
+
+
+class _WordCutter:
+    """Cuts texts into bare words, punctuation and white space, which recur the most.
+
+    It cuts only where a byte-level tokenizer does so itself, and never between two bytes that
+    follow each other in any token. So the pieces have the same tokens as the whole.
+    """
+
+    def __init__(self, spellings: list[bytes]):
+        letters, marks = list(string.ascii_letters.encode()), list(string.punctuation.encode())
+        visible, blanks = list(range(ord("!"), ord("~") + 1)), list(b" \n")
+        kinds = np.zeros((256, 256), np.uint8)
+        kinds[np.ix_(visible, blanks)] = kinds[np.ix_(letters, marks)] = _ALWAYS
+        kinds[np.ix_(_ACCENTED, marks + blanks)] = _AFTER_ACCENT
+        kinds[ord("\n"), visible] = _AFTER_LINE_FEED
+        kinds[*zip(*{pair for token in spellings for pair in zip(token, token[1:])})] = 0
+        self._kinds = kinds.T.ravel()
+
+    def __call__(self, texts: pa.StringArray) -> pa.ListArray:
+        _, offsets, data = texts.buffers()
+        bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+        codes = np.frombuffer(data, np.uint8, bounds[-1])
+        pairs = np.ndarray(max(bounds[-1] - bounds[0] - 1, 0), "<u2", codes, bounds[0], strides=1)
+        kinds = self._kinds[pairs]
+        (found,) = kinds.astype(bool).nonzero()
+        kinds, places = kinds[found], bounds[0] + 1 + found
+        is_cut = (kinds != _AFTER_ACCENT) | (codes[places - 2] == _ACCENT_LEAD)
+        # Before a word, the last line feed stands apart from any white space before it.
+        cuts = [bounds, places[is_cut], places[kinds == _AFTER_LINE_FEED] - 1]
+        cuts = np.sort(np.concatenate(cuts), kind="stable").astype(np.int32)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), words)
 
 
 class PairEncoder(Encoder):
@@ -76,9 +112,7 @@ class PairEncoder(Encoder):
     def __init__(self, sides: list[_ByteLevel | _Pieces]):
         self._sides = sides
         self.spellings = [pa.array(side.spellings, pa.binary()) for side in sides]
-        super().__init__(None)
-        if any(re.search(rb"[!-~] ", token) for side in sides for token in side.spellings):
-            self._split = None
+        super().__init__(None, [_WordCutter([token for side in sides for token in side.spellings])])
 
     def encode_both(self, texts: pa.Array) -> list[pa.ListArray]:
         """Return A's and B's ids of a space plus each text, in which special tokens are plain text.
@@ -104,15 +138,17 @@ class PairEncoder(Encoder):
         parts = [pa.array([], IDS)]
         for first in range(0, len(texts), TEXTS_PER_CALL):
             some = texts.slice(first, TEXTS_PER_CALL).to_pylist()
-            pairs = zip(*(side.encode(some) for side in self._sides))
-            parts.append(pa.array([a + [~n for n in b] for a, b in pairs], IDS))
+            a, b = (pa.array(side.encode(some), IDS) for side in self._sides)
+            b = pa.ListArray.from_arrays(b.offsets, pc.bit_wise_not(b.values))
+            in_turn = pa.concat_arrays([a, b]).take(np.arange(2 * len(a)).reshape(2, -1).T.ravel())
+            parts.append(pa.ListArray.from_arrays(in_turn.offsets[::2], in_turn.values))
         return pa.concat_arrays(parts)
 
-    def _keeps_ids(self, split: Callable[[pa.Array], pa.ListArray]) -> bool:
+    def _keeps_ids(self, split: _WordCutter) -> bool:
         def side_by_side(texts: pa.Array) -> list[int]:
             return sorted(self._encode_each(texts).flatten().to_pylist(), key=lambda n: n < 0)
 
-        probe = pa.array([PROBE])
+        probe = pa.array([_CUT_PROBE])
         return side_by_side(split(probe).flatten()) == side_by_side(probe)
 
 

@@ -46,11 +46,10 @@ class Encoder:
     once and remembered, which spares nearly all calls of the tokenizer.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer | None, splits: Sequence[Callable] = ()):
         self.tokenizer = tokenizer
-        self._split = next(
-            filter(self._keeps_ids, [pc.ascii_split_whitespace, _cut_at_spaces]), None
-        )
+        splits = splits or [pc.ascii_split_whitespace, _cut_at_spaces]
+        self._split = next(filter(self._keeps_ids, splits), None)
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

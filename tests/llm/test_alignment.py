@@ -47,7 +47,7 @@ def by_hand(text: str | None) -> dict:
     owners = [[n for n, token in enumerate(side) for _ in token] for side in spelled]
     ends = [{end: n for n, end in enumerate(accumulate(map(len, side)), 1)} for side in spelled]
     groups = [(ends[0][end], ends[1][end], end) for end in sorted(ends[0].keys() & ends[1].keys())]
-    written = (
+    written = ";".join(
         "|".join(",".join(map(str, ids[side][first[side] : stop[side]])) for side in (0, 1))
         for first, stop in pairwise([(0, 0), *groups])
     )
@@ -59,7 +59,8 @@ def by_hand(text: str | None) -> dict:
         "overlaps": sorted(set(zip(*owners))),
         "groups": groups,
         "links": [ids[0][i - 1] * 2**32 + ids[1][j - 1] for i, j, _ in groups],
-        "grouped_ids": ";".join(written),
+        "grouped_ids": written,
+        "groups_sha256": written and sha256(written.encode()).hexdigest(),
     }
 
 
@@ -80,7 +81,8 @@ def tokenizers(spark) -> TokenizerPair:
 
 def test_every_output_of_odd_texts(spark, tokenizers):
     pick = random.Random(1)
-    soups = ["".join(pick.choices([*"  \n\ta1.é日🙂'", "the", "'s"], k=n)) for n in range(200)]
+    parts = [*"  \n\n\t\r\xa0a1.,é×日🙂'", "the", "'s"]
+    soups = ["".join(pick.choices(parts, k=n)) for n in range(300)]
     rows = ODD_ROWS + list(enumerate(AWKWARD + soups, 100))
     found = align_tokens(documents(spark, rows), tokenizers).collect()
     expected = [{"doc_id": key} | by_hand(text) for key, text, *_ in rows]
@@ -126,8 +128,7 @@ def test_all_documents_are_digested(spark, small_study):
     aligned = list(map(by_hand, table["text"].to_pylist()))
     scores = scores_by_hand([one["links"] for one in aligned])
     expected = [
-        (key, one["n_a"], one["n_b"], len(one["groups"]), *score)
-        + (one["grouped_ids"] and sha256(one["grouped_ids"].encode()).hexdigest(),)
+        (key, one["n_a"], one["n_b"], len(one["groups"]), *score, one["groups_sha256"])
         for key, one, score in zip(table["doc_id"].to_pylist(), aligned, scores)
     ]
     assert tuples(queries.token_alignments(spark, small_study)) == expected
