@@ -89,23 +89,17 @@ def write_warc(
     """
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     page = F.struct(F.col("page_id").cast("long").alias("id"), text_of("url").alias("url"))
-    # SHA-1 collisions can be made to order, so payloads are told apart by SHA-256.
-    content = f"IF(length(payload) >= {min_revisit_bytes}, unhex(sha2(payload, 256)), NULL)"
     rows = pages.select(page.alias("page"), bytes_of("html").alias("payload"))
-    rows = rows.withColumn("content", F.expr(content))
-    originals = materialize(
-        rows.groupBy("content")
-        .agg(F.max("page").alias("original"), F.count("*").alias("copies"))
-        .where("content IS NOT NULL AND copies > 1")
-    )
+    rows = rows.withColumn("hash", F.xxhash64("payload"))
+    originals = _originals(rows.where(F.length("payload") >= min_revisit_bytes))
 
     def encode(batches):
         records = (_record(*row, date) for row in tuples(batches))
         pieces = map(_gzip_member, records) if compress else records
         return _in_batches((len(piece), (piece,)) for piece in pieces)
 
-    planned = join_lookup(rows, originals, ["content"], ["page"], "left")
-    pieces = map_batches(planned.select("page", "payload", "original"), encode, "piece binary")
+    planned = join_lookup(rows, originals, ["hash"], ["page"], "left")
+    pieces = map_batches(planned.select("page", "payload", "originals"), encode, "piece binary")
     binary.write_pieces(pieces, path, binary.MEMBER_ENDING if compress else BLANK_LINE.decode())
     binary.name_parts(pages.sparkSession, path, ".warc.gz" if compress else ".warc")
 
@@ -176,7 +170,29 @@ def archived_pages(records: DataFrame) -> DataFrame:
     )
 
 
-def _record(page: dict, payload: bytes, original: dict | None, date: str) -> bytes:
+def _originals(rows: DataFrame) -> DataFrame:
+    """List the response of each payload that has copies, under the ``hash`` that finds it quickly.
+
+    Collisions of that hash, and of SHA-1, can be made to order. So SHA-256 tells payloads apart.
+    """
+
+    def name(batches):
+        for page, payloads, hashes in (batch.columns for batch in batches):
+            yield page, hashes, [hashlib.sha256(one.as_buffer()).digest() for one in payloads]
+
+    named = map_batches(rows, name, "page struct<id: long, url: string>, hash long, content binary")
+    return materialize(
+        named.groupBy("hash", "content")
+        .agg(F.max("page").alias("page"), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .groupBy("hash")
+        .agg(F.collect_list(F.struct("content", "page")).alias("originals"))
+    )
+
+
+def _record(page: dict, payload: bytes, originals: list[dict] | None, date: str) -> bytes:
+    content = originals and hashlib.sha256(payload).digest()
+    original = next((one["page"] for one in originals or () if one["content"] == content), page)
     digest = sha1_label(hashlib.sha1(payload).digest())
 
     def record_id(of: dict) -> str:
@@ -196,7 +212,7 @@ def _record(page: dict, payload: bytes, original: dict | None, date: str) -> byt
     }
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
     block = http % len(payload) + BLANK_LINE
-    if original in (None, page):
+    if original == page:
         return spell(fields, block + payload)
     revisit = {
         "WARC-Type": "revisit",
