@@ -12,9 +12,9 @@ from splicemill.jobs.score import store_scores
 from splicemill.operators.annotation import derive_introns
 from splicemill.operators.peaks import junction_peaks, tissue_peaks
 from splicemill.operators.scoring import score_junctions, score_transcripts
+from splicemill.plans.bucketing import materialize_bucketed
 from splicemill.plans.concurrency import concurrently
 from splicemill.schemas import JUNCTION, VERSION
-from splicemill.storage.parquet import materialize_bucketed
 from splicemill.storage.releases import ANNOTATION, SCORES, ReleaseStore, Run
 from splicemill.storage.scratch import scratch_scope
 from splicemill.storage.tables import materialize_fingerprinted

@@ -44,7 +44,8 @@ def leading_axes(
     acts as if every feature had mean 0. Iteration ends when each residual is below ``tolerance``
     times the variance over the root of the number of samples. By default, no loading of an axis
     whose variance is 1% apart from the others is then off by 1% of a typical loading. Not getting
-    there in ``max_steps`` is an error. Every step reads the cells, so pass stored ones.
+    there in ``max_steps`` is an error. Every step reads the cells, so pass stored ones. If they are
+    bucketed by feature, no step has to shuffle them by it.
     """
     if count > TRIAL_AXES:
         raise ValueError(f"At most {TRIAL_AXES} axes can be found at once")

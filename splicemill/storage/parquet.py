@@ -1,6 +1,5 @@
 """Parquet tables that are written once and read back."""
 
-import uuid
 from collections.abc import Callable
 from typing import Any
 
@@ -54,24 +53,6 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n_rows"]
 
 
-def materialize_bucketed(
-    rows: DataFrame, keys: list[str], reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> DataFrame:
-    """Like ``materialize``, in buckets of ``keys``: no join on them shuffles the table again.
-
-    ``reduce`` is applied once the rows are in their buckets, so grouping by the same keys is free.
-    Only the catalog can declare buckets, so the table is listed there while its plan is made.
-    """
-    spark, name = rows.sparkSession, f"splicemill_{uuid.uuid4().hex}"
-    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = reduce(rows.repartition(n_buckets, *keys)).write.bucketBy(n_buckets, *keys)
-    try:
-        writer.sortBy(*keys).saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"))
-        return spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``build`` returns, and free the tables and shuffle files made on the way."""
     path = scratch_path(spark, "table")

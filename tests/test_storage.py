@@ -9,11 +9,12 @@ import pytest
 from splicemill.errors import SpliceMillError
 from splicemill.operators.peaks import junction_peaks
 from splicemill.operators.scoring import attach_reads
+from splicemill.plans.bucketing import materialize_bucketed
 from splicemill.queries.study import Study
 from splicemill.schemas import INTRONS, JUNCTION, TISSUE_PEAKS
 from splicemill.storage import filesystem, scratch, tables, zones
 from splicemill.storage.commits import list_commits, new_commit
-from splicemill.storage.parquet import IterationState, materialize, materialize_bucketed
+from splicemill.storage.parquet import IterationState, materialize
 from splicemill.storage.releases import ANNOTATION, ReleaseStore
 from splicemill.storage.scratch import scratch_path, scratch_scope
 from tests.comparing import assert_same_table, defined_table, scanned, tuples
@@ -108,6 +109,9 @@ def test_scattered_batch_loses_no_row_to_coarse_ranges(cluster_spark, tmp_path,
     table.upsert("all", rows.distinct())
     batch = rows.where("hash(a, b) % 7 = 0").distinct()
     assert tuples(table.covering(batch)) == tuples(batch)
+    of_one = table.covering(frame(cluster_spark, [("7",)], "a string"))
+    assert scanned(of_one, "numOutputRows") < 2500
+    assert tuples(of_one) == tuples(rows.where("a = '7'").distinct())
 
 
 def test_bucketed_peaks_are_joined_without_a_shuffle(cluster_spark, small_study, capsys):
