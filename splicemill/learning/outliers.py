@@ -5,6 +5,8 @@ expression is no outlier. The expected usage is the tissue's median, plus the pa
 deviation that hidden factors, such as batches, explain across the whole genome.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,14 @@ from splicemill.functions.text import bare_seqname
 from splicemill.operators.differential import with_q_values
 from splicemill.operators.samples import positive_counts, with_tissue
 from splicemill.plans.axes import leading_axes
+from splicemill.plans.bucketing import materialize_bucketed
 from splicemill.plans.salting import join_lookup
 from splicemill.schemas import JUNCTION
 from splicemill.storage.parquet import materialize
 
+log = logging.getLogger(__name__)
+
+# A junction can be tested if this many samples have this many reads at its splice sites.
 MIN_SAMPLES = 10
 MIN_SITE_READS = 10
 MIN_TISSUE_SAMPLES = 3
@@ -42,8 +48,9 @@ def usage_tests(
 ) -> DataFrame:
     """Test each sample's usage of each junction whose splice sites enough samples cover.
 
-    ``is_outlier`` asks for significance within the sample and for a sizeable shift in usage.
-    ``hidden_factors`` are corrected for in a cohort of any size; 0 turns that off.
+    The junction itself may be private to one sample. ``is_outlier`` asks for significance within
+    the sample and for a sizeable shift in usage. ``hidden_factors`` are corrected for in a cohort
+    of any size; 0 turns that off.
     """
     deviations = _tissue_deviations(junction_usage(junctions), tissues)
     if hidden_factors:
@@ -74,52 +81,71 @@ def screen_patients(rows: DataFrame) -> DataFrame:
     """List the abnormally used junctions in a merged cohort whose rows name their own ``tissue``.
 
     Laboratories differ in how they write names. So tissues are compared in lower case, and a
-    sequence goes by its most frequent spelling, with or without ``chr``.
+    sequence goes by its most frequent spelling, with or without ``chr``. Samples in which nothing
+    could be tested are counted in a warning, since they would else pass for normal.
     """
     bare = rows.selectExpr("*", f"{bare_seqname('seqname')} AS bare")
     spellings = materialize(bare.groupBy("bare").agg(F.mode("seqname", True).alias("seqname")))
     tissues = rows.groupBy("sample_id").agg(F.mode(F.lower("tissue"), True).alias("tissue"))
     junctions = join_lookup(bare.drop("seqname", "tissue"), spellings, ["bare"], ["start_pos"])
-    return usage_tests(junctions, materialize(tissues)).where("is_outlier").drop("is_outlier")
+    tissues = materialize(tissues)
+    tests = materialize(usage_tests(junctions, tissues))
+    untested = tissues.select("sample_id").subtract(tests.select("sample_id").distinct())
+    count, first = untested.agg(F.count("*"), F.min("sample_id")).first()
+    if count:
+        log.warning("%d samples share too few splice sites to be tested, first %s", count, first)
+    return tests.where("is_outlier").drop("is_outlier")
+
 
+def outlier_samples(tests: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
+    """Count each tested sample's outliers, name the strongest, and flag unusually many.
 
-def outlier_samples(tests: DataFrame) -> DataFrame:
-    """Count each tested sample's outliers, name the strongest, and flag unusually many."""
+    A ``sample_id`` and ``tissue`` of ``delivered`` without any test gets a null ``is_abnormal``.
+    """
+    if delivered is not None:
+        tests = tests.unionByName(delivered, allowMissingColumns=True)
     shown = [*JUNCTION, "usage", "expected_usage", "q_value"]
     strongest = f"struct(abs(z_score), {', '.join(shown)})"
     samples = materialize(
         tests.groupBy("sample_id", "tissue").agg(
-            F.expr("count(*) AS n_tested"),
+            F.expr("count(seqname) AS n_tested"),
             F.expr("count_if(is_outlier) AS n_outliers"),
             F.expr(f"max({strongest}) FILTER (WHERE is_outlier) AS top"),
         )
     )
-    usual_rate = samples.selectExpr("median(n_outliers / n_tested)").scalar()
+    usual_rate = samples.selectExpr("median(try_divide(n_outliers, n_tested))").scalar()
     limit = f"expected_outliers + {ABNORMAL_DEVIATIONS} * sqrt(expected_outliers + 1)"
     return samples.withColumn("expected_outliers", F.col("n_tested") * usual_rate).selectExpr(
         "* EXCEPT (top)",
-        f"n_outliers > {limit} AS is_abnormal",
+        f"IF(n_tested > 0, n_outliers > {limit}, NULL) AS is_abnormal",
         *(f"top.{name} AS top_{name}" for name in shown),
     )
 
 
 def junction_usage(junctions: DataFrame) -> DataFrame:
-    """Give each sample's reads on each common junction, and on all that share a site with it.
+    """Give each sample's reads on each junction, and on all that share a site with it.
 
-    A sample that covers the sites through other junctions only is kept, with 0 reads.
+    A sample that covers the sites through other junctions only is kept, with 0 reads. A junction
+    that few samples have is left out only if none uses it enough to be an outlier.
     """
     counts = materialize(positive_counts(junctions))
     site = ["position", "seqname", "is_end"]
     both_sites = "stack(2, false, start_pos, true, end_pos) AS (is_end, position)"
-    coverage = (
-        counts.selectExpr("*", both_sites)
-        .groupBy("sample_id", *site)
-        .agg(F.expr("sum(unique_reads) AS site_reads"))
-    )
-    common = counts.groupBy(*JUNCTION).count().where(f"count >= {MIN_SAMPLES}")
+    ends = counts.selectExpr("*", both_sites)
+    coverage = ends.groupBy("sample_id", *site).agg(F.expr("sum(unique_reads) AS site_reads"))
     # Counts compress so well that Spark would take a table of the cohort's size for a small one.
-    at_sites = common.selectExpr(*JUNCTION, both_sites).join(coverage.hint("merge"), site)
+    coverage = coverage.hint("merge")
     # A junction's own reads are in both of its sites' totals, so they are taken off once.
+    is_used = f"site_reads >= {MIN_SITE_READS} AND unique_reads >= {MIN_USAGE_SHIFT} * site_reads"
+    candidates = (
+        ends.join(coverage, ["sample_id", *site])
+        .groupBy("sample_id", *JUNCTION, "unique_reads")
+        .agg(F.expr("sum(site_reads) - unique_reads AS site_reads"))
+        .groupBy(*JUNCTION)
+        .agg(F.expr(f"count(*) >= {MIN_SAMPLES} OR bool_or({is_used}) AS matters"))
+        .where("matters")
+    )
+    at_sites = candidates.selectExpr(*JUNCTION, both_sites).join(coverage, site)
     own = counts.selectExpr("*", "-unique_reads AS site_reads")
     return (
         own.union(at_sites.selectExpr("sample_id", *JUNCTION, "0", "site_reads"))
@@ -168,7 +194,7 @@ def _without_hidden_factors(deviations: DataFrame, count: int) -> DataFrame:
         "sample_id", f"xxhash64({', '.join(JUNCTION)}) AS feature", "clipped AS value"
     )
     loadings = materialize(
-        leading_axes(cells, count)
+        leading_axes(materialize_bucketed(cells, ["feature"]), count)
         .groupBy("sample_id")
         .agg(*(F.expr(f"sum(IF(component = {k}, loading, 0)) AS loading_{k}") for k in factors))
     )

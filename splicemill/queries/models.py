@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from splicemill.learning import classifiers, outliers, profiles, samples
+from splicemill.operators.samples import with_tissue
 from splicemill.queries.study import Study
 
 
@@ -37,7 +38,8 @@ def cluster_tissue_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def splicing_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's count of abnormally used junctions, the strongest, and if it stands out."""
     study = Study(spark, data_dir)
-    return outliers.outlier_samples(outliers.usage_tests(study.junctions, study.tissues))
+    delivered = with_tissue(study.junctions.select("sample_id").distinct(), study.tissues)
+    return outliers.outlier_samples(outliers.usage_tests(study.junctions, study.tissues), delivered)
 
 
 def junction_usage_tests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -202,13 +202,15 @@ def test_equal_profiles_share_a_cluster_at_any_depth(spark):
 def test_usage_counts_every_read_at_either_site_once(spark, awkward_study):
     counts = defined_table(awkward_study, "sample_junction_counts").to_pandas()
     expected = []
-    for seqname, start, end in counts[counts["n_samples"] >= 10].groupby(JUNCTION).groups:
+    for seqname, start, end in counts.groupby(JUNCTION).groups:
         rows = counts[counts["seqname"] == seqname]
         at_start, at_end = rows["start_pos"] == start, rows["end_pos"] == end
         own, total = (
             rows[chosen].groupby("sample_id")["unique_reads"].sum()
             for chosen in (at_start & at_end, at_start | at_end)
         )
+        if len(own) < 10 and not (own / total[total >= 10] >= 0.1).any():
+            continue
         for sample, reads in total[total >= 10].items():
             expected.append((sample, seqname, start, end, own.get(sample, 0), reads))
     usage = outliers.junction_usage(Study(spark, awkward_study).junctions)
@@ -266,6 +268,30 @@ def test_patients_are_screened_whatever_their_laboratory_writes(spark):
     ]
 
 
+def patients_with_a_private_junction(spark, n_patients: int):
+    rng = np.random.default_rng(8)
+    rows = [
+        (f"P{n}", "liver", "chr1", 1000 * gene + 1, 1000 * gene + end, int(reads))
+        for (n, gene), included in np.ndenumerate(rng.binomial(500, 0.6, (n_patients, 30)))
+        for end, reads in [(100, included), (300, 500 - included)]
+    ]
+    return frame(spark, [*rows, ("P3", "liver", "chr1", 1, 700, 2000)], PATIENT_JUNCTIONS)
+
+
+def test_junction_that_one_patient_alone_has_is_reported(spark):
+    found = outliers.screen_patients(patients_with_a_private_junction(spark, 24))
+    assert tuples(found, "sample_id", "end_pos") == [("P3", 100), ("P3", 300), ("P3", 700)]
+
+
+def test_samples_of_too_small_a_cohort_are_marked_as_untested(spark, caplog):
+    rows = patients_with_a_private_junction(spark, 9)
+    assert outliers.screen_patients(rows).isEmpty()
+    assert "9 samples share too few splice sites" in caplog.text
+    tissues = materialize(rows.select("sample_id", "tissue").distinct())
+    samples = outliers.outlier_samples(outliers.usage_tests(rows, tissues, 0), tissues)
+    assert tuples(samples, "n_tested", "is_abnormal") == [(0, None)] * 9
+
+
 def test_hidden_factors_are_removed_as_by_an_exact_solution(spark):
     values = np.random.default_rng(0).normal(scale=0.1, size=(300, 150))
     rows = [(f"s{i:03}", "chr1", j, j + 99, float(x)) for (i, j), x in np.ndenumerate(values)]
