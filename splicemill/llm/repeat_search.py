@@ -9,23 +9,25 @@ becomes a small corpus of its own, which is cut again into shorter segments with
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from splicemill.llm.buckets import split_hot_buckets
-from splicemill.llm.rows import bytes_of, document_key
+from splicemill.llm.rows import bytes_of, document_key, slices_by_size
 from splicemill.llm.suffix_array import Alphabet, Segment, diverse, maximal_repeats
 from splicemill.plans.salting import join_totals, salted_join
-from splicemill.plans.tasks import map_rows
+from splicemill.plans.tasks import map_batches, map_rows
 from splicemill.storage.parquet import materialize, materialize_result
 
 # A hot bucket is cut again with this many times fewer places to choose an anchor from.
 REFINEMENT = 16
 SIGN = 2**63
+TEXT_BYTES_PER_SLICE = 2**20
 
 _PLACES = (
     "id long, hash long, owner long, copies long, bucket long, variant long, start int, size int,"
@@ -130,14 +132,18 @@ class Search:
     def _in_company(self, texts: DataFrame, choices: int) -> DataFrame:
         """Locate the segments that are not alone in their bucket."""
 
-        def locate(rows):
-            for key, text, owner, copies in rows:
-                name = key["id"], key["hash"], owner, copies
-                for place in self.locate(text, choices):
-                    yield *name, *place
+        def locate(batches):
+            for batch in batches:
+                for some in slices_by_size(batch["data"], TEXT_BYTES_PER_SLICE):
+                    keys, data, *labels = batch[some].columns
+                    found = [self.locate(text, choices) for text in data.to_pylist()]
+                    rows = np.repeat(np.arange(len(found)), list(map(len, found)))
+                    names = (column.take(rows) for column in [*keys.flatten(), *labels])
+                    if len(rows):
+                        yield *names, *np.array(list(chain.from_iterable(found))).T
 
         places = materialize(
-            map_rows(texts, locate, _PLACES).withColumn("copies", F.expr("copies * times"))
+            map_batches(texts, locate, _PLACES).withColumn("copies", F.expr("copies * times"))
         )
         return (
             join_totals(places, ["bucket"], ["id", "hash", "start"], in_bucket="sum(copies)")
