@@ -36,7 +36,7 @@ OUTPUTS = {
 }
 ID_BITS = 32
 TEXT_BYTES_PER_ENCODING = 2**21
-TEXT_BYTES_PER_MERGE = 2**19
+TEXT_BYTES_PER_MERGE = 2**18
 
 # What follows an id in ``grouped_ids``: within a side, after A's, after B's, and at the text's end.
 _SEPARATORS = ",", "|", ";", ""
@@ -71,7 +71,7 @@ def align_tokens(
                 for some in slices_by_size(rows["text"], TEXT_BYTES_PER_MERGE):
                     aligned = _Aligned(_Side(a_ids[some], sizes[0]), _Side(b_ids[some], sizes[1]))
                     yield rows["doc_id"][some], *(getattr(aligned, name)() for name in outputs)
-            pa.default_memory_pool().release_unused()
+                pa.default_memory_pool().release_unused()
 
     schema = ", ".join(["doc_id long", *(f"{name} {OUTPUTS[name]}" for name in outputs)])
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
