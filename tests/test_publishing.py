@@ -11,6 +11,7 @@ from splicemill import cli
 from splicemill.errors import MalformedLinesError, MissingInputError
 from splicemill.jobs import publish
 from splicemill.operators import pruning
+from splicemill.queries.catalog import QUERIES
 from splicemill.schemas import GFF_LINES, JUNCTION_PEAKS, TISSUE_PEAKS
 from splicemill.sources.bed import read_regions
 from splicemill.sources.gff3 import parse_records
@@ -208,3 +209,16 @@ def test_versions_are_published_apart_with_their_files_and_counts(spark, tmp_pat
     assert gzip.decompress(file.read_bytes()).decode().splitlines() == kept
     after = store.current_runs(PUBLISHED)
     assert after["g1"] == before["g1"] and after["r1"] != before["r1"]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "publish_supported_annotation",
+        "lookup_peaks_by_region",
+        "build_labelled_file",
+        "exported_peaks",
+    ],
+)
+def test_exports_of_an_empty_study_are_empty(spark, empty_study, name):
+    assert QUERIES[name](spark, empty_study).isEmpty()
