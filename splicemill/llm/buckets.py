@@ -2,11 +2,29 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from splicemill.plans.salting import join_lookup
 from splicemill.storage.parquet import materialize_counted
 
 
+def drop_lone_rows(rows: DataFrame, salt_by: list[str]) -> DataFrame:
+    """Keep the stored rows whose ``bucket`` has several ``copies`` in all.
+
+    A hot bucket is spread over 64 salts. Those in use are noted as the bits of one number: most
+    buckets have a single row, and a set for each would cost more than the rest of the join.
+    """
+    salted = rows.selectExpr("*", f"int(xxhash64({', '.join(salt_by)}) & 63) AS salt")
+    shared = (
+        salted.groupBy("bucket")
+        .agg(F.expr("sum(copies) AS copies"), F.expr("bit_or(1L << salt) AS salts"))
+        .where("copies > 1")
+        .selectExpr("*", "explode(sequence(0, 63)) AS salt")
+        .where("getbit(salts, salt) = 1")
+    )
+    return salted.join(shared.hint("shuffle_hash"), ["bucket", "salt"], "left_semi").drop("salt")
+
+
 def split_hot_buckets(
     rows: DataFrame, max_rows: int, salt_by: list[str]
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from splicemill.llm.buckets import split_hot_buckets
+from splicemill.llm.buckets import drop_lone_rows, split_hot_buckets
 from splicemill.llm.rows import bytes_of, document_key, slices_by_size
 from splicemill.llm.suffix_array import Alphabet, Segment, diverse, maximal_repeats
-from splicemill.plans.salting import join_totals, salted_join
+from splicemill.plans.salting import salted_join
 from splicemill.plans.tasks import map_batches, map_rows
 from splicemill.storage.parquet import materialize, materialize_result
 
@@ -145,12 +145,8 @@ class Search:
         places = materialize(
             map_batches(texts, locate, _PLACES).withColumn("copies", F.expr("copies * times"))
         )
-        return (
-            join_totals(places, ["bucket"], ["id", "hash", "start"], in_bucket="sum(copies)")
-            .where("in_bucket > 1")
-            .withColumn("key", F.struct("id", "hash"))
-            .drop("id", "hash", "in_bucket")
-        )
+        kept = drop_lone_rows(places, ["id", "hash", "start"])
+        return kept.withColumn("key", F.struct("id", "hash")).drop("id", "hash")
 
     def _scan(self, segments: DataFrame) -> DataFrame:
         def scan(rows):
