@@ -35,7 +35,7 @@ OUTPUTS = {
     "groups_sha256": "string",
 }
 ID_BITS = 32
-TEXT_BYTES_PER_ENCODING = 2**21
+TEXT_BYTES_PER_ENCODING = 2**20
 TEXT_BYTES_PER_MERGE = 2**18
 
 # What follows an id in ``grouped_ids``: within a side, after A's, after B's, and at the text's end.

@@ -112,7 +112,9 @@ class PairEncoder(Encoder):
     def __init__(self, sides: list[_ByteLevel | _Pieces]):
         self._sides = sides
         self.spellings = [pa.array(side.spellings, pa.binary()) for side in sides]
-        super().__init__(None, [_WordCutter([token for side in sides for token in side.spellings])])
+        cutter = _WordCutter([token for side in sides for token in side.spellings])
+        # The second tokenizer and the merges take the place of half the usual cache.
+        super().__init__(None, [cutter], cache_share=0.5)
 
     def encode_both(self, texts: pa.Array) -> list[pa.ListArray]:
         """Return A's and B's ids of a space plus each text, in which special tokens are plain text.

@@ -46,8 +46,10 @@ class Encoder:
     once and remembered, which spares nearly all calls of the tokenizer.
     """
 
-    def __init__(self, tokenizer: Tokenizer | None, splits: Sequence[Callable] = ()):
-        self.tokenizer = tokenizer
+    def __init__(
+        self, tokenizer: Tokenizer | None, splits: Sequence[Callable] = (), cache_share: float = 1
+    ):
+        self.tokenizer, self._cache_share = tokenizer, cache_share
         splits = splits or [pc.ascii_split_whitespace, _cut_at_spaces]
         self._split = next(filter(self._keeps_ids, splits), None)
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], IDS)
@@ -75,7 +77,7 @@ class Encoder:
         return pa.concat_arrays(parts)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        while self._words.nbytes + self._word_ids.nbytes > MAX_CACHE_BYTES:
+        while self._words.nbytes + self._word_ids.nbytes > self._cache_share * MAX_CACHE_BYTES:
             # Frequent words are met early, so the older half is the one worth keeping.
             half = len(self._words) // 2
             self._words, self._word_ids = self._words[:half], self._word_ids[:half]
