@@ -2,26 +2,34 @@
 
 import math
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splicemill.llm.neighbour_graph import Descent, Graph, descend, unit_vectors
+from splicemill.llm.balls import cone_tiles, cover, nodes_in_cones
+from splicemill.llm.neighbour_graph import Descent, Graph, descend, tree_proposals, unit_vectors
+from splicemill.llm.tiles import lay_tiles, tile_sides
 from splicemill.plans.components import components
 from splicemill.plans.salting import join_lookup, join_totals, salted_join
-from splicemill.plans.tasks import map_rows
-from splicemill.storage.parquet import materialize, materialize_measured, materialize_result
+from splicemill.plans.tasks import map_batches
+from splicemill.storage.parquet import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    materialize_result,
+)
 
 # Keeps rounding from putting a vector into a core whose edge it only touches.
 CORE_MARGIN = 1e-9
-# Keeps rounding from leaving out a vector at the very edge of a group's reach.
-REACH_MARGIN = 1e-6
 
-FINDINGS = "kind string, node long, neighbour long, n long, degree long"
+# Who is compared with whom around a ball. Its core lies within half the threshold's angle of the
+# centre, so all of it is linked anyway. The other members are its rim, and guests lie in its cone.
+MEETINGS = {"rim": ["rim", "core", "guest"], "core": ["rim", "guest"], "guest": ["rim", "core"]}
+
+FINDINGS = "node long, n long, degree long, component long, reached long"
 
 
 def embedding_groups(
@@ -33,9 +41,9 @@ def embedding_groups(
     (the least id that it can reach), ``kept`` (it has that id) and the search's ``audited_recall``.
     No pair below the threshold is ever linked.
 
-    Equal vectors are searched as one. Where links fill a list even at its largest, that whole group
-    and all vectors near enough to link with a member are compared exactly, in tiles of
-    ``tile_size``. Groups that turn out to be linked are merged.
+    Equal vectors are searched as one. Those whose links fill a list even at its largest are covered
+    with narrow balls. A ball is compared with the vectors near enough to link with a member, in
+    tiles of ``tile_size`` and without any cap. Groups that turn out to be linked are merged.
 
     A row links with nothing if its label is null or its vector is null, empty or zero, or has a
     null or non-finite component. Vectors of different lengths are not compared. Repeated rows link
@@ -83,31 +91,38 @@ def embedding_groups(
     return materialize_result(vectors.sparkSession, build)
 
 
+def seat_around_balls(members: DataFrame, nearby: DataFrame, threshold: float) -> DataFrame:
+    """Give every ``node`` in or near a ball, its ``cell``, one of the roles of ``MEETINGS``."""
+    core = math.sqrt((1 + threshold) / 2) + CORE_MARGIN
+    role = f"IF(count(cosine) = 0, 'guest', IF(max(cosine) > {core}D, 'core', 'rim'))"
+    return (
+        members.unionByName(nearby, allowMissingColumns=True)
+        .groupBy(F.col("ball").alias("cell"), "node")
+        .agg(F.expr(role).alias("role"))
+    )
+
+
 def _node_results(nodes: DataFrame, graph: Graph, search: Descent, tile_size: int) -> DataFrame:
     """Give each ``node`` its ``digest``, ``n_links``, ``degree`` and its group's ``least_id``."""
-    rooted = materialize(
+    rooted, found = materialize_measured(
         nodes.select("node", "digest", "copies", "first_id")
         .join(_connect(graph.bridges), "node", "left")
         .join(graph.links.groupBy("node").count(), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
+        .withColumn("saturated", F.zeroifnull("count") >= search.max_neighbours),
+        n_saturated="count_if(saturated)",
     )
-    saturated = f"ifnull(max(count), 0) >= {search.max_neighbours}"
-    members, found = materialize_measured(
-        join_totals(rooted, ["component"], ["node"], least_id="min(first_id)", saturated=saturated),
-        n_dense="count_if(saturated)",
-    )
-    if found["n_dense"]:
-        placed = members.select("node", "component", "saturated").join(nodes, "node")
-        exact = materialize(_search_dense_groups(placed, search.threshold, tile_size))
-        links = exact.where("kind = 'link'").unionByName(graph.links, allowMissingColumns=True)
-        counts = _count_sparse(links, members).union(
-            exact.where("kind = 'count'").select("node", "n", "degree")
+    if found["n_saturated"]:
+        placed = rooted.select("node", "copies", "component", "saturated").join(
+            nodes.select("node", "space", "vector"), "node"
         )
-        members = _merge(members, exact.where("kind = 'bridge'"))
+        counts, bridges = _complete_lists(materialize(placed), graph.links, search, tile_size)
+        rooted = _merge(rooted, bridges)
     else:
-        counts = _count_sparse(graph.links, members)
+        counts = _count_links(graph.links, rooted)
     totals = counts.groupBy("node").agg(F.sum("n").alias("n"), F.sum("degree").alias("degree"))
-    return members.join(totals, "node", "left").selectExpr(
+    counted = materialize(rooted.join(totals, "node", "left"))
+    return join_totals(counted, ["component"], ["node"], least_id="min(first_id)").selectExpr(
         "node",
         "digest",
         "ifnull(n, 0) + copies - 1 AS n_links",
@@ -122,174 +137,83 @@ def _connect(bridges: DataFrame) -> DataFrame:
     )
 
 
-def _merge(members: DataFrame, bridges: DataFrame) -> DataFrame:
-    """Give the components that ``bridges`` connect one ``least_id``."""
-    roots = materialize(_connect(bridges).selectExpr("node AS component", "component AS root"))
-    merged = join_lookup(members.drop("least_id"), roots, ["component"], ["node"], "left")
-    merged = materialize(merged.withColumn("root", F.coalesce("root", "component")))
-    return join_totals(merged, ["root"], ["node"], least_id="min(first_id)")
+def _merge(rooted: DataFrame, bridges: DataFrame) -> DataFrame:
+    """Make each ``component`` of the ``bridges`` one with that which it ``reached``."""
+    bridges, n_bridges = materialize_counted(bridges.where("component <> reached").distinct())
+    if not n_bridges:
+        return rooted
+    roots = _connect(bridges.selectExpr("component AS node", "reached AS neighbour"))
+    roots = materialize(roots.selectExpr("node AS component", "component AS root"))
+    merged = join_lookup(rooted, roots, ["component"], ["node"], "left")
+    return merged.withColumn("component", F.coalesce("root", "component"))
 
 
-def _count_sparse(links: DataFrame, members: DataFrame) -> DataFrame:
-    """Count the links outside saturated components: ``n`` to rows and ``degree`` to nodes."""
+def _count_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Count every link once at both ends: ``n`` to rows and ``degree`` to nodes."""
     both_ways = links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, other)")
-    sparse = members.where("NOT saturated").selectExpr("node AS other", "copies AS n")
-    counts = salted_join(both_ways.distinct(), sparse, ["other"], ["node"])
+    copies = nodes.where("NOT saturated").selectExpr("node AS other", "copies AS n")
+    counts = salted_join(both_ways.distinct(), copies, ["other"], ["node"])
     return counts.selectExpr("node", "n", "1L AS degree")
 
 
-def _search_dense_groups(nodes: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """Find all links in and around the saturated components, as the rows of ``_compare_tiles``.
-
-    All of a core is linked without a comparison. The rim around it, with the guests from other
-    components, is cut into blocks, and each is multiplied with every block of the rim and the core.
-    """
-    nodes = materialize(nodes.select("node", "space", "component", "saturated", "copies", "vector"))
-    members, cones = _cores_and_cones(nodes.where("saturated"), threshold)
-    guests = salted_join(
-        materialize(_guests(nodes, cones, tile_size)),
-        nodes.withColumnRenamed("component", "home"),
-        ["node"],
-        ["component"],
-    )
-    shared = "component", "node", "saturated", "copies", "vector"
-    gathered = members.selectExpr(*shared, "component AS home", "in_core").union(
-        guests.selectExpr(*shared, "home", "false")
-    )
-    sized = join_totals(
-        materialize(gathered),
-        ["component"],
-        ["node"],
-        core_nodes="count_if(in_core)",
-        core_copies="sum(IF(in_core, copies, 0))",
-        core_blocks=f"ceil(count_if(in_core) / {tile_size})",
-        rim_blocks=f"ceil(count_if(NOT in_core) / {tile_size})",
-    )
-    block = "IF(in_core, rim_blocks + pmod(hash(node), core_blocks), pmod(hash(node), rim_blocks))"
-    partners = "sequence(0, rim_blocks + IF(in_core, 0, core_blocks) - 1)"
-    tiles = _tiles(
-        sized.where("rim_blocks > 0"),
-        "component",
-        block,
-        partners,
-        ["node", "home", "saturated", "copies", "vector"],
-    )
-    within_cores = sized.where("in_core").selectExpr(
-        "'count'", "node", "NULL", "core_copies - copies", "core_nodes - 1"
-    )
-    return map_rows(tiles, lambda rows: _compare_tiles(rows, threshold), FINDINGS).union(
-        within_cores
-    )
-
-
-def _tiles(rows: DataFrame, key: str, block: str, partners: str, columns: list[str]) -> DataFrame:
-    """Send each row to one tile for each of the ``partners`` of its ``block``."""
-    tile = [key, "low", "high"]
-    return (
-        rows.selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
-        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
-        .select(*tile, "block", *columns)
-        .repartition(*tile)
-        .sortWithinPartitions(*tile)
-    )
-
-
-def _compare_tiles(rows: Iterator[tuple], threshold: float) -> Iterator[tuple]:
-    """Give three kinds of findings.
-
-    The ``count`` rows of a node add up to its links with an end in a saturated component. A
-    ``link`` joins two guests outside all such components, and a ``bridge`` joins two components.
-    """
-    for (component, low, high), tile in groupby(rows, itemgetter(0, 1, 2)):
-        *columns, vectors = zip(*tile)
-        blocks, ids, homes, saturated, copies = map(np.array, columns[3:])
-        vectors, inside = unit_vectors(pa.array(vectors)), homes == component
-        left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        linked = vectors[left] @ vectors[right].T >= threshold
-        linked &= ids[left, None] != ids[right]
-
-        sides, bridges = [(left, right, linked), (right, left, linked.T)], set()
-        for own, other, links in sides[: 1 if low == high else 2]:
-            # A guest from another saturated component is counted in that one's tiles.
-            counted = links & (inside[own, None] | (~saturated[own, None] & inside[other]))
-            totals = np.c_[ids[own], counted @ copies[other], counted.sum(axis=1)].tolist()
-            yield from (("count", node, None, n, degree) for node, n, degree in totals if n)
-            reached = homes[own[~inside[own] & links[:, inside[other]].any(axis=1)]]
-            bridges.update((component, home) for home in reached.tolist())
-
-        for i, j in np.argwhere(linked & ~saturated[left, None] & ~saturated[right]):
-            pair = [left[i], right[j]]
-            bridges.add(tuple(homes[pair].tolist()))
-            yield "link", *ids[pair].tolist(), None, None
-        yield from (("bridge", a, b, None, None) for a, b in bridges if a != b)
-
-
-def _guests(nodes: DataFrame, cones: DataFrame, tile_size: int) -> DataFrame:
-    """Pair each cone's ``component`` with every ``node`` of another one that lies in the cone."""
-
-    def find(rows):
-        for (_, low, _), tile in groupby(rows, itemgetter(0, 1, 2)):
-            *columns, vectors = zip(*tile)
-            blocks, ids, homes, reaches = map(np.array, columns[3:])
-            vectors, is_cone = unit_vectors(pa.array(vectors)), blocks == low
-            within = vectors[is_cone] @ vectors[~is_cone].T >= reaches[is_cone, None]
-            hosts, guests = np.nonzero(within & (homes[is_cone, None] != homes[~is_cone]))
-            yield from zip(homes[is_cone][hosts].tolist(), ids[~is_cone][guests].tolist())
-
-    both = cones.selectExpr(
-        "space", "true AS is_cone", "component AS node", "component", "reach", "centre AS vector"
-    ).union(nodes.selectExpr("space", "false", "node", "component", "1D", "vector"))
-    sized = join_totals(
-        both,
-        ["space"],
-        ["node"],
-        cone_blocks=f"ceil(count_if(is_cone) / {tile_size})",
-        node_blocks=f"ceil(count_if(NOT is_cone) / {tile_size})",
-    )
-    tiles = _tiles(
-        sized.where("cone_blocks > 0"),
-        "space",
-        "IF(is_cone, pmod(hash(node), cone_blocks), cone_blocks + pmod(hash(node), node_blocks))",
-        "sequence(IF(is_cone, cone_blocks, 0), cone_blocks + IF(is_cone, node_blocks, 0) - 1)",
-        ["node", "component", "reach", "vector"],
-    )
-    return map_rows(tiles, find, "component long, node long")
-
-
-def _cores_and_cones(members: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Measure the components from their mean directions.
-
-    Returns the members, with ``in_core`` for those within half the threshold's angle of it, and
-    each component's cone: whatever links with a member has a cosine of at least ``reach`` with the
-    ``centre``, since it lies within the component's radius plus the threshold's angle.
-    """
-
-    def dot(a: str, b: str) -> str:
-        return f"aggregate(zip_with({a}, {b}, (x, y) -> x * y), 0D, (total, x) -> total + x)"
-
-    peak = "array(array_max(transform(vector, x -> abs(double(x)))))"
-    scaled = members.withColumn(
-        "scaled", F.expr(f"transform({peak}, peak -> transform(vector, x -> x / peak))[0]")
-    )
-    # The bounds hold around any direction, so one stands in where the members cancel out.
-    centre = f"IF({dot('mean', 'mean')} > {CORE_MARGIN}D, mean, array_repeat(1D, size(mean)))"
-    centres = materialize(
-        scaled.selectExpr("component", "posexplode(scaled) AS (axis, x)")
-        .groupBy("component", "axis")
-        .agg(F.avg("x").alias("x"))
-        .groupBy("component")
-        .agg(F.expr("sort_array(collect_list(struct(axis, x))).x AS mean"))
-        .selectExpr("component", f"{centre} AS centre")
-    )
-    norms = f"sqrt({dot('scaled', 'scaled')} * {dot('centre', 'centre')})"
-    measured = materialize(
-        join_lookup(scaled, centres, ["component"], ["node"]).selectExpr(
-            *members.columns, f"{dot('scaled', 'centre')} / {norms} AS cosine"
-        )
-    )
-    angle = f"acos(greatest(least(min(cosine), 1), -1)) + acos({threshold}D)"
-    cones = measured.groupBy("component", "space").agg(
-        F.expr(f"cos(least({angle}, pi())) - {REACH_MARGIN}D AS reach")
-    )
-    in_core = F.col("cosine") > math.sqrt((1 + threshold) / 2) + CORE_MARGIN
-    return measured.withColumn("in_core", in_core), materialize(cones.join(centres, "component"))
+def _complete_lists(
+    nodes: DataFrame, links: DataFrame, search: Descent, tile_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Count all links, those with a saturated end by balls, and list the components they join."""
+    sparse = nodes.where("NOT saturated")
+    members, cones = cover(nodes.where("saturated"), search.threshold, tile_size)
+    listed = materialize(links.join(sparse, "node", "left_semi"))
+    balls = members.selectExpr("node AS neighbour", "ball")
+    listed = materialize(join_lookup(listed, balls, ["neighbour"], ["node"], "left"))
+    nearby = nodes_in_cones(cone_tiles(nodes, cones, tile_size, search.seed)).union(
+        listed.select("ball", "node").dropna()
+    )
+    seats = materialize(seat_around_balls(members, nearby, search.threshold))
+    found = materialize(_search_balls(seats, nodes, search.threshold, tile_size))
+    links = listed.where("ball IS NULL").select("node", "neighbour")
+    bridges = found.select("component", "reached")
+
+    # A dense group crowds the leaves and lists of its guests, so they get trees without it.
+    guests, n_guests = materialize_counted(sparse.join(seats, "node", "left_semi"))
+    if n_guests > 1:
+        edges = tree_proposals(guests, search, search.max_steps + 1)
+        edges = materialize(edges.where(f"isnan(cosine) OR cosine >= {search.threshold}D"))
+        ends = guests.selectExpr("node AS neighbour", "component AS reached")
+        joined = edges.join(guests, "node").join(ends, "neighbour")
+        links = links.union(edges.dropna().select("node", "neighbour"))
+        bridges = bridges.union(joined.select("component", "reached"))
+    return _count_links(links, nodes).union(found.select("node", "n", "degree")), bridges
+
+
+def _search_balls(
+    seats: DataFrame, nodes: DataFrame, threshold: float, tile_size: int
+) -> DataFrame:
+    """Give ``FINDINGS`` whose rows for a node add up to its links with a saturated end."""
+    seated = materialize(salted_join(seats, nodes.drop("space"), ["node"], ["cell"]))
+    cores = join_totals(
+        seated.where("role = 'core'"), ["cell"], ["node"], n="sum(copies)", degree="count(*)"
+    )
+    tiles = lay_tiles(seated, MEETINGS, tile_size)
+    return map_batches(tiles, partial(_compare_tiles, threshold=threshold), FINDINGS).union(
+        cores.selectExpr("node", "n - copies", "degree - 1", "component", "component AS reached")
+    )
+
+
+def _compare_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[tuple]:
+    def findings(own: pa.RecordBatch, other: pa.RecordBatch, linked: np.ndarray) -> tuple:
+        rows = np.flatnonzero(linked.any(axis=1))
+        is_guest, own, linked = own["role"][0].as_py() == "guest", own.take(rows), linked[rows]
+        if is_guest:
+            # A saturated guest counts these links in the tiles of its own ball.
+            linked[own["saturated"].to_numpy(zero_copy_only=False)] = False
+        n = linked @ other["copies"].to_numpy()
+        return own["node"], n, linked.sum(axis=1), own["component"], np.full(len(rows), reached)
+
+    for members, others in tile_sides(batches):
+        reached = members["component"][0].as_py()
+        linked = unit_vectors(members["vector"]) @ unit_vectors(others["vector"]).T >= threshold
+        if others is members:
+            np.fill_diagonal(linked, False)
+        else:
+            yield findings(others, members, linked.T)
+        yield findings(members, others, linked)

@@ -76,7 +76,7 @@ def descend(
     for step in range(search.max_steps + 1):
         sources = [] if lists is None else [_neighbourhood_proposals(nodes, lists, search)]
         if lists is None or recall < search.min_recall:
-            sources.append(_tree_proposals(nodes, search, step))
+            sources.append(tree_proposals(nodes, search, step))
         proposals = materialize(reduce(DataFrame.union, sources))
         bridges.append(proposals.where("isnan(cosine)"))
         entries = proposals if lists is None else proposals.union(lists)
@@ -113,11 +113,11 @@ def _best_entries(entries: DataFrame, search: Descent) -> DataFrame:
     )
 
 
-def _tree_proposals(nodes: DataFrame, search: Descent, step: int) -> DataFrame:
+def tree_proposals(nodes: DataFrame, search: Descent, step: int) -> DataFrame:
     """Order the nodes by their sides of random planes, and compare those that end up close."""
 
     def sign(batches):
-        for rows in _runs(batches, ["space"], AUDIT_BLOCK_ROWS, sort=True):
+        for rows in equal_runs(batches, ["space"], AUDIT_BLOCK_ROWS, sort=True):
             vectors = unit_vectors(rows["vector"])
             shape = vectors.shape[1], search.trees * TREE_DEPTH
             sides = vectors @ np.random.default_rng([search.seed, step]).normal(size=shape) > 0
@@ -126,7 +126,7 @@ def _tree_proposals(nodes: DataFrame, search: Descent, step: int) -> DataFrame:
             yield *rows.columns, pa.ListArray.from_arrays(bounds, paths)
 
     def compare(batches):
-        for leaf in _runs(batches, ["tree", "space"], search.leaf_size):
+        for leaf in equal_runs(batches, ["tree", "space"], search.leaf_size):
             floors = np.full(len(leaf), BELOW_ANY_COSINE)
             yield _propose(leaf["node"].to_numpy(), unit_vectors(leaf["vector"]), floors, search)
 
@@ -198,7 +198,7 @@ def _propose(
     )
 
 
-def _runs(
+def equal_runs(
     batches: Iterator[pa.RecordBatch], keys: list[str], max_rows: int, sort: bool = False
 ) -> Iterator[pa.RecordBatch]:
     """Slice batches into runs of at most ``max_rows`` rows with equal keys."""
@@ -221,12 +221,12 @@ class _Audit:
         sample = nodes.sparkSession.sparkContext.broadcast(
             {
                 rows["space"][0].as_py(): (rows["node"].to_numpy(), unit_vectors(rows["vector"]))
-                for rows in _runs(batches, ["space"], search.audit_size, sort=True)
+                for rows in equal_runs(batches, ["space"], search.audit_size, sort=True)
             }
         )
 
         def count(batches):
-            for rows in _runs(batches, ["space"], AUDIT_BLOCK_ROWS, sort=True):
+            for rows in equal_runs(batches, ["space"], AUDIT_BLOCK_ROWS, sort=True):
                 if probes := sample.value.get(rows["space"][0].as_py()):
                     ids, directions = probes
                     linked = directions @ unit_vectors(rows["vector"]).T >= search.threshold

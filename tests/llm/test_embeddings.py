@@ -4,10 +4,13 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from splicemill.errors import NotConvergedError
-from splicemill.llm.embeddings import Descent, embedding_groups
+from splicemill.llm.balls import cone_tiles, cover, nodes_in_cones
+from splicemill.llm.embeddings import MEETINGS, Descent, embedding_groups, seat_around_balls
 from splicemill.llm.neighbour_graph import descend
+from splicemill.llm.tiles import TILE, lay_tiles
 from splicemill.storage.parquet import materialize
 from tests.comparing import tuples
 
@@ -37,10 +40,32 @@ def clustered(seed: int, sizes_and_noise: list[tuple[int, float]]) -> np.ndarray
     return rng.permutation(np.concatenate(groups))
 
 
+def arc(angles: np.ndarray) -> np.ndarray:
+    return np.pad(np.c_[np.cos(angles), np.sin(angles)], [(0, 0), (0, 22)])
+
+
+def stored_nodes(spark, vectors: np.ndarray):
+    rows = table(spark, vectors, np.zeros(len(vectors), int))
+    return materialize(
+        rows.selectExpr("vec_id AS node", "0L AS space", "0L AS component", "embedding AS vector")
+    )
+
+
+def comparisons(tiles) -> int:
+    pairs = F.expr("count_if(block = low) * count_if(block = high) AS pairs")
+    return sum(row.pairs for row in tiles.groupBy(*TILE).agg(pairs).collect())
+
+
+def seats_around(spark, group: np.ndarray, others: np.ndarray):
+    nodes = stored_nodes(spark, np.concatenate([group, others]))
+    members, cones = cover(nodes.where(f"node < {len(group)}"), 0.98, 256)
+    nearby = nodes_in_cones(cone_tiles(nodes, cones, 256, seed=0))
+    return materialize(seat_around_balls(members, nearby, 0.98))
+
+
 def test_pairs_chains_copies_and_saturated_groups(cluster_spark):
     groups = [(1, 0)] * 300 + [(2, 0.12)] * 60 + [(20, 0.05), (5, 0), (150, 0.02), (260, 0.11)]
-    angles = np.arange(12) * 0.15
-    chain = np.pad(np.c_[np.cos(angles), np.sin(angles)], [(0, 0), (0, 22)])
+    chain = arc(np.arange(12) * 0.15)
     vectors = clustered(1, groups)
     vectors = np.concatenate([vectors, vectors[:40], chain, chain])
     labels = (np.arange(len(vectors)) >= len(vectors) - 6).astype(int)
@@ -65,6 +90,54 @@ def test_vectors_at_the_edge_of_dense_groups_get_all_their_links(spark):
     assert tuples(found, *RESULT) == by_all_pairs(vectors, labels)
 
 
+def test_a_dense_ring_and_its_fringe_get_all_links_across_balls(spark):
+    rng = np.random.default_rng(6)
+    ring = arc(rng.uniform(0, 2 * np.pi, 900)) + rng.normal(size=(900, 24)) * 0.004
+    fringe = np.repeat(ring[:20] + rng.normal(size=(20, 24)) * 0.04, 2, axis=0)
+    vectors = np.concatenate([ring, ring[:30], fringe + rng.normal(size=(40, 24)) * 0.005])
+    labels = np.zeros(len(vectors), int)
+    # Five centres cannot cover the ring, so it takes several passes.
+    found = embedding_groups(table(spark, vectors, labels), tile_size=5)
+    assert tuples(found, *RESULT) == by_all_pairs(vectors, labels)
+
+
+def test_a_wide_group_draws_in_no_unrelated_vector(spark):
+    rng = np.random.default_rng(7)
+    copies = arc(np.zeros(40)) + rng.normal(size=(40, 24)) * 0.002
+    group = np.concatenate([copies, arc(np.arange(1, 13) * 0.15)])
+    seats = seats_around(spark, group, rng.normal(size=(6000, 24)))
+    assert {row.node for row in seats.collect()} == set(range(52))
+    assert comparisons(lay_tiles(seats, MEETINGS, 256)) < 10 * 52
+
+
+def test_tight_groups_side_by_side_need_no_comparison(spark):
+    rng = np.random.default_rng(8)
+    group = arc(np.repeat([0, 0.27], 1500)) + rng.normal(size=(3000, 24)) * 0.002
+    seats = seats_around(spark, group, rng.normal(size=(500, 24)))
+    assert [row["count"] for row in seats.groupBy("cell", "role").count().collect()] == [1500] * 2
+    assert comparisons(lay_tiles(seats, MEETINGS, 256)) == 0
+
+
+def test_work_per_vector_hardly_grows_with_the_number_of_dense_groups(spark):
+    def comparisons_per_vector(n_groups: int) -> float:
+        rng = np.random.default_rng(n_groups)
+        centres = rng.normal(size=(n_groups, 24))
+        centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+        vectors = centres + rng.normal(size=centres.shape) * 0.04
+        cosines = centres @ vectors.T / np.linalg.norm(vectors, axis=1)
+        cones = stored_nodes(spark, centres).selectExpr(
+            "node AS ball", "0.975D AS reach", "space", "vector"
+        )
+        tiles = cone_tiles(stored_nodes(spark, vectors), cones, 16, seed=0)
+        found = set(tuples(nodes_in_cones(tiles), "ball", "node"))
+        assert found == set(map(tuple, np.argwhere(cosines >= 0.975).tolist()))
+        return comparisons(tiles) / n_groups
+
+    few, many = comparisons_per_vector(512), comparisons_per_vector(4096)
+    assert many < 3 * few
+    assert many < 4096 / 10
+
+
 @pytest.mark.parametrize("degree", ["IF(node < 200, 199, 0)", "IF(node < 200, 32, 1)"])
 def test_audit_notices_losses_beside_and_within_a_dense_group(spark, degree):
     vectors = np.concatenate([clustered(4, [(200, 0.01)]), clustered(5, [(2, 0.01)])])
