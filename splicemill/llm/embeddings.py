@@ -151,7 +151,7 @@ def _merge(rooted: DataFrame, bridges: DataFrame) -> DataFrame:
 def _count_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Count every link once at both ends: ``n`` to rows and ``degree`` to nodes."""
     both_ways = links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, other)")
-    copies = nodes.where("NOT saturated").selectExpr("node AS other", "copies AS n")
+    copies = nodes.selectExpr("node AS other", "copies AS n")
     counts = salted_join(both_ways.distinct(), copies, ["other"], ["node"])
     return counts.selectExpr("node", "n", "1L AS degree")
 
@@ -189,7 +189,7 @@ def _search_balls(
     seats: DataFrame, nodes: DataFrame, threshold: float, tile_size: int
 ) -> DataFrame:
     """Give ``FINDINGS`` whose rows for a node add up to its links with a saturated end."""
-    seated = materialize(salted_join(seats, nodes.drop("space"), ["node"], ["cell"]))
+    seated = materialize(seats.join(nodes.drop("space"), "node"))
     cores = join_totals(
         seated.where("role = 'core'"), ["cell"], ["node"], n="sum(copies)", degree="count(*)"
     )

@@ -7,9 +7,11 @@ from itertools import groupby
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from splicemill.llm.neighbour_graph import equal_runs
-from splicemill.plans.salting import join_totals
+from splicemill.plans.salting import join_lookup
+from splicemill.storage.parquet import materialize
 
 TILE = ["cell", "low", "high"]
 
@@ -29,8 +31,9 @@ def lay_tiles(rows: DataFrame, meetings: dict[str, list[str]], tile_size: int) -
         for role, size in zip(roles, sizes)
     }
     partners = {role: f"concat({', '.join(map(blocks.get, meetings[role]))})" for role in roles}
+    cells = rows.groupBy("cell").agg(*(F.expr(sql).alias(name) for name, sql in sizes.items()))
     return (
-        join_totals(rows, ["cell"], ["node"], **sizes)
+        join_lookup(rows, materialize(cells), ["cell"], ["node"])
         .selectExpr("*", f"{_by_role(own)} AS block", f"explode({_by_role(partners)}) AS partner")
         .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
         .select(*rows.columns, "low", "high", "block")
