@@ -7,6 +7,9 @@ deviation that hidden factors, such as batches, explain across the whole genome.
 
 import logging
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +17,14 @@ from splicemill.functions.student import with_p_values
 from splicemill.functions.text import bare_seqname
 from splicemill.operators.differential import with_q_values
 from splicemill.operators.samples import positive_counts, with_tissue
-from splicemill.plans.axes import leading_axes
+from splicemill.plans.axes import condensed_cells, leading_axes
 from splicemill.plans.bucketing import materialize_bucketed
+from splicemill.plans.packing import as_lists, as_matrix, pack, places, sample_ids, slices, unpack
 from splicemill.plans.salting import join_lookup
-from splicemill.schemas import JUNCTION
-from splicemill.storage.parquet import materialize
+from splicemill.plans.sizing import number_values, task_count
+from splicemill.plans.tasks import map_batches
+from splicemill.schemas import JUNCTION, JUNCTION_KEY
+from splicemill.storage.parquet import materialize, materialize_result
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +45,9 @@ ABNORMAL_DEVIATIONS = 4
 
 # Turns the median absolute deviation of normal values into their standard deviation.
 _MAD_TO_SD = 1.4826
-_BY_JUNCTION = f"OVER (PARTITION BY {', '.join(JUNCTION)})"
-_BY_JUNCTION_AND_TISSUE = f"OVER (PARTITION BY {', '.join(JUNCTION)}, tissue)"
+_USAGE = (
+    f"{JUNCTION_KEY}, sample_id array<string>, unique_reads array<bigint>, site_reads array<bigint>"
+)
 
 
 def usage_tests(
@@ -52,25 +59,27 @@ def usage_tests(
     the sample and for a sizeable shift in usage. ``hidden_factors`` are corrected for in a cohort
     of any size; 0 turns that off.
     """
-    deviations = _tissue_deviations(junction_usage(junctions), tissues)
-    if hidden_factors:
-        deviations = _without_hidden_factors(deviations, hidden_factors)
-    spread = f"{_MAD_TO_SD} * median(abs(deviation)) {_BY_JUNCTION}"
-    scored = deviations.selectExpr(
-        "*", f"deviation / sqrt(pow({spread}, 2) + 1 / (4 * site_reads + 2)) AS z_score"
-    ).selectExpr(
+    deviations = materialize_result(
+        junctions.sparkSession, lambda: _tissue_deviations(*_with_coverage(junctions), tissues)
+    )
+    z_score = f"deviation / sqrt(pow({_MAD_TO_SD} * spread, 2) + 1 / (4 * site_reads + 2))"
+    corrected = _without_hidden_factors(deviations, hidden_factors)
+    tested = with_p_values(corrected, z_score, "n_covered - 1").drop("n_covered")
+    # Ranking stores its input, so whatever follows from other columns is added afterwards.
+    angle = "asin(sqrt(unique_reads / site_reads))"
+    ranked = with_tissue(with_q_values(tested, "sample_id"), tissues).selectExpr(
         "sample_id",
         "tissue",
         *JUNCTION,
         "unique_reads",
         "site_reads",
         "unique_reads / site_reads AS usage",
-        "pow(sin(least(greatest(angle - deviation, 0), pi() / 2)), 2) AS expected_usage",
-        "z_score",
-        "n_covered",
+        f"pow(sin(least(greatest({angle} - deviation, 0), pi() / 2)), 2) AS expected_usage",
+        f"{z_score} AS z_score",
+        "p_value",
+        "q_value",
     )
-    tested = with_p_values(scored, "z_score", "n_covered - 1").drop("n_covered")
-    return with_q_values(tested, "sample_id").selectExpr(
+    return ranked.selectExpr(
         "*",
         f"q_value <= {FALSE_DISCOVERY_RATE} AND abs(usage - expected_usage) >= {MIN_USAGE_SHIFT} "
         "AS is_outlier",
@@ -128,83 +137,142 @@ def junction_usage(junctions: DataFrame) -> DataFrame:
     A sample that covers the sites through other junctions only is kept, with 0 reads. A junction
     that few samples have is left out only if none uses it enough to be an outlier.
     """
-    counts = materialize(positive_counts(junctions))
-    site = ["position", "seqname", "is_end"]
-    both_sites = "stack(2, false, start_pos, true, end_pos) AS (is_end, position)"
-    ends = counts.selectExpr("*", both_sites)
-    coverage = ends.groupBy("sample_id", *site).agg(F.expr("sum(unique_reads) AS site_reads"))
-    # Counts compress so well that Spark would take a table of the cohort's size for a small one.
-    coverage = coverage.hint("merge")
-    # A junction's own reads are in both of its sites' totals, so they are taken off once.
-    is_used = f"site_reads >= {MIN_SITE_READS} AND unique_reads >= {MIN_USAGE_SHIFT} * site_reads"
-    candidates = (
-        ends.join(coverage, ["sample_id", *site])
-        .groupBy("sample_id", *JUNCTION, "unique_reads")
-        .agg(F.expr("sum(site_reads) - unique_reads AS site_reads"))
-        .groupBy(*JUNCTION)
-        .agg(F.expr(f"count(*) >= {MIN_SAMPLES} OR bool_or({is_used}) AS matters"))
-        .where("matters")
-    )
-    at_sites = candidates.selectExpr(*JUNCTION, both_sites).join(coverage, site)
-    own = counts.selectExpr("*", "-unique_reads AS site_reads")
-    return (
-        own.union(at_sites.selectExpr("sample_id", *JUNCTION, "0", "site_reads"))
-        .groupBy("sample_id", *JUNCTION)
-        .agg(F.expr("sum(unique_reads) AS unique_reads"), F.expr("sum(site_reads) AS site_reads"))
-        .where(f"site_reads >= {MIN_SITE_READS}")
+    covered, samples = _with_coverage(junctions)
+
+    def measure(batches):
+        for batch in slices(batches, samples):
+            reads, site_reads = _usage_matrices(batch, samples)
+            yield _packed_cells(batch, samples, site_reads >= MIN_SITE_READS, reads, site_reads)
+
+    usage = unpack(map_batches(covered, measure, _USAGE))
+    return usage.select("sample_id", *JUNCTION, "unique_reads", "site_reads")
+
+
+def _with_coverage(junctions: DataFrame) -> tuple[DataFrame, pa.Array]:
+    """Pack the reads on each junction that matters, and those at both its sites.
+
+    Samples go by their places in the list that is also returned.
+    """
+    numbered, _ = number_values(junctions, "sample_id")
+    coded = join_lookup(junctions, numbered, ["sample_id"], JUNCTION).selectExpr(
+        "place AS sample_id", *JUNCTION, "unique_reads"
     )
+    counts, tasks = materialize(pack(positive_counts(coded), JUNCTION)), task_count(junctions)
+
+    def joined(rows: DataFrame, end: str) -> DataFrame:
+        site = ["seqname", f"{end}_pos"]
+        totals = (
+            unpack(counts.repartition(tasks, *site))
+            .groupBy(*site, F.col("sample_id").alias(f"{end}_ids"))
+            .agg(F.expr(f"sum(unique_reads) AS {end}_reads"))
+        )
+        # Counts compress so well that Spark would take a cohort's table for a small one.
+        return rows.repartition(tasks, *site).join(pack(totals, site).hint("merge"), site)
+
+    def matters(site_reads: str, least: int) -> str:
+        is_used = f"{site_reads} >= {least} AND own >= {MIN_USAGE_SHIFT} * ({site_reads})"
+        uses = f"zip_with(sample_id, unique_reads, (id, own) -> {is_used})"
+        return f"IF(size(sample_id) >= {MIN_SAMPLES}, true, array_contains({uses}, true))"
+
+    at = "element_at({0}_reads, int(array_position({0}_ids, id)))".format
+    # A share that is too small at one site is too small at both, so it need not travel further.
+    at_start = joined(counts, "start").where(matters(at("start"), 0))
+    at_both = joined(at_start, "end")
+    site_reads = f"{at('start')} + {at('end')} - own"
+    samples = numbered.toArrow().sort_by("place")["sample_id"].combine_chunks()
+    return at_both.where(matters(site_reads, MIN_SITE_READS)), samples
+
+
+def _usage_matrices(batch: pa.RecordBatch, samples: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    numbers = pa.array(np.arange(len(samples), dtype=np.int32))
+    reads = as_matrix(batch["sample_id"], batch["unique_reads"], numbers)
+    at_start = as_matrix(batch["start_ids"], batch["start_reads"], numbers)
+    at_end = as_matrix(batch["end_ids"], batch["end_reads"], numbers)
+    # A junction's own reads are in both of its sites' totals, so they are taken off once.
+    return reads, at_start + at_end - reads
+
+
+def _packed_cells(
+    batch: pa.RecordBatch, samples: pa.Array, chosen: np.ndarray, *matrices: np.ndarray
+) -> list[pa.Array]:
+    """Give the junctions that have ``chosen`` cells, with those cells' samples and values."""
+    sizes = chosen.sum(axis=1)
+    entries = [samples.take(chosen.nonzero()[1]), *(matrix[chosen] for matrix in matrices)]
+    keys = batch.select(JUNCTION).filter(sizes > 0).columns
+    return keys + [as_lists(column, sizes[sizes > 0]) for column in entries]
+
 
+def _medians(values: np.ndarray, least: int = 1) -> np.ndarray:
+    """Give each row's median without its NaNs, as a column; NaN if it has too few numbers."""
+    sizes = (~np.isnan(values)).sum(axis=1, keepdims=True)
+    middle = np.take_along_axis(np.sort(values), np.hstack([(sizes - 1) // 2, sizes // 2]), 1)
+    return np.where(sizes >= least, middle.mean(axis=1, keepdims=True), np.nan)
 
-def _tissue_deviations(usage: DataFrame, tissues: DataFrame) -> DataFrame:
+
+def _tissue_deviations(covered: DataFrame, samples: pa.Array, tissues: DataFrame) -> DataFrame:
     """Measure usage as an angle, whose sampling noise depends on depth alone, from its median.
 
     A sample that is unlisted, or has too few peers, deviates only as far as it lies outside the
     range of all tissues' medians. Junctions that never have a rival carry no signal and are left
-    out. The windows hold one row per sample at most.
+    out. The result is packed.
     """
-    has_peers = f"count(tissue) {_BY_JUNCTION_AND_TISSUE} >= {MIN_TISSUE_SAMPLES}"
-    lowest = f"least(min(tissue_median) {_BY_JUNCTION}, cohort_median)"
-    highest = f"greatest(max(tissue_median) {_BY_JUNCTION}, cohort_median)"
-    expected = f"ifnull(tissue_median, least(greatest(angle, {lowest}), {highest}))"
-    return (
-        with_tissue(usage, tissues)
-        .selectExpr(
-            "*",
-            "asin(sqrt(unique_reads / site_reads)) AS angle",
-            f"count(*) {_BY_JUNCTION} AS n_covered",
-            f"bool_or(unique_reads < site_reads) {_BY_JUNCTION} AS has_rival",
-        )
-        .where(f"has_rival AND n_covered >= {MIN_SAMPLES}")
-        .selectExpr(
-            "*",
-            f"median(angle) {_BY_JUNCTION} AS cohort_median",
-            f"IF({has_peers}, median(angle) {_BY_JUNCTION_AND_TISSUE}, NULL) AS tissue_median",
-        )
-        .selectExpr(
-            *usage.columns, "tissue", "n_covered", "angle", f"angle - {expected} AS deviation"
-        )
-    )
+    members = tissues.dropna(subset="tissue").groupBy("tissue").agg(F.collect_set("sample_id"))
+    peers = [pc.index_in(ids.values, samples).drop_null() for ids in members.toArrow()[1]]
+    peers = [columns.to_numpy() for columns in peers if len(columns) >= MIN_TISSUE_SAMPLES]
+
+    def measure(batches):
+        for batch in slices(batches, samples):
+            reads, site_reads = _usage_matrices(batch, samples)
+            tested = site_reads >= MIN_SITE_READS
+            has_rival = (tested & (reads < site_reads)).any(axis=1, keepdims=True)
+            tested &= has_rival & (tested.sum(axis=1, keepdims=True) >= MIN_SAMPLES)
+            angles = np.arcsin(np.sqrt(reads / np.where(tested, site_reads, np.nan)))
+            usual = np.full(angles.shape, np.nan)
+            lowest = highest = _medians(angles)
+            for columns in peers:
+                usual[:, columns] = median = _medians(angles[:, columns], MIN_TISSUE_SAMPLES)
+                lowest, highest = np.fmin(lowest, median), np.fmax(highest, median)
+            expected = np.where(np.isnan(usual), angles.clip(lowest, highest), usual)
+            yield _packed_cells(batch, samples, tested, reads, site_reads, angles - expected)
+
+    deviations = map_batches(covered, measure, f"{_USAGE}, deviation array<double>")
+    return deviations.selectExpr("*", "size(sample_id) AS n_covered")
 
 
 def _without_hidden_factors(deviations: DataFrame, count: int) -> DataFrame:
-    """Subtract what the leading axes of all deviations predict from the other samples' values."""
-    clipped = f"least(greatest(deviation, -{FACTOR_CLIP}), {FACTOR_CLIP}) AS clipped"
-    deviations, factors = materialize(deviations.selectExpr("*", clipped)), range(1, count + 1)
-    cells = deviations.selectExpr(
-        "sample_id", f"xxhash64({', '.join(JUNCTION)}) AS feature", "clipped AS value"
-    )
-    loadings = materialize(
-        leading_axes(materialize_bucketed(cells, ["feature"]), count)
-        .groupBy("sample_id")
-        .agg(*(F.expr(f"sum(IF(component = {k}, loading, 0)) AS loading_{k}") for k in factors))
-    )
-    explained = " + ".join(
-        f"loading_{k} * (sum(loading_{k} * clipped) {_BY_JUNCTION} - loading_{k} * clipped)"
-        for k in factors
-    )
-    # Without a sample's own part, the others' weights fall short by its leverage.
-    leverage = " + ".join(f"pow(loading_{k}, 2)" for k in factors)
-    predicted = f"({explained}) / (1 - least({leverage}, {MAX_LEVERAGE}))"
-    return join_lookup(deviations, loadings, ["sample_id"], JUNCTION, "left").withColumn(
-        "deviation", F.expr(f"deviation - ifnull({predicted}, 0)")
-    )
+    """Subtract what the leading axes of all deviations predict from the other samples' values.
+
+    Gives a row per sample and junction, with the junction's median absolute result as ``spread``.
+    """
+    packed = materialize(pack(deviations, JUNCTION))
+    samples = sample_ids(unpack(packed.select("sample_id")))
+    loadings = _factor_loadings(packed, samples, count)
+    leverage = (loadings**2).sum(axis=1)
+    others = packed.drop("deviation").schema
+
+    def correct(batches):
+        for batch in slices(batches, samples):
+            cells = places(batch["sample_id"], samples)
+            values = np.full((len(batch), len(samples)), np.nan)
+            values[cells] = batch["deviation"].flatten().to_numpy()
+            clipped = np.nan_to_num(values.clip(-FACTOR_CLIP, FACTOR_CLIP))
+            explained = clipped @ loadings @ loadings.T - leverage * clipped
+            # Without a sample's own part, the others' weights fall short by its leverage.
+            values -= explained / (1 - np.minimum(leverage, MAX_LEVERAGE))
+            corrected = as_lists(values[cells], batch["sample_id"].value_lengths().to_numpy())
+            yield *batch.select(others.names).columns, corrected, _medians(np.abs(values)).ravel()
+
+    schema = f"{others.toDDL()}, deviation array<double>, spread double"
+    return unpack(map_batches(packed, correct, schema))
+
+
+def _factor_loadings(packed: DataFrame, samples: pa.Array, count: int) -> np.ndarray:
+    """Give a row per sample with its loading on each hidden factor."""
+    loadings = np.zeros((len(samples), count))
+    if count:
+        clipped = f"transform(deviation, it -> least(greatest(it, -{FACTOR_CLIP}), {FACTOR_CLIP}))"
+        cells = condensed_cells(packed.withColumn("value", F.expr(clipped)), samples)
+        axes = leading_axes(materialize_bucketed(cells, ["feature"]), count).toArrow()
+        rows = pc.index_in(axes["sample_id"], samples).to_numpy()
+        loadings[rows, axes["component"].to_numpy() - 1] = axes["loading"].to_numpy()
+    return loadings

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splicemill.plans.sizing import broadcast_if_small, lookup_table
+from splicemill.plans.sizing import broadcast_if_small, lookup_table, partition_by
 from splicemill.plans.windows import first_per_group
 from splicemill.schemas import JUNCTION
 from splicemill.sources.star import parse_star_lines
@@ -69,10 +69,13 @@ def sound_observations(checked: DataFrame) -> DataFrame:
 def sample_counts(junctions: DataFrame) -> DataFrame:
     """Give each sample's greatest count per junction, over all its repeats and alignments.
 
-    Afterwards a junction has at most one row per sample, however often it was delivered.
+    Afterwards a junction has at most one row per sample, however often it was delivered. Its rows
+    lie in one partition, so grouping or joining them by junction does not shuffle them again.
     """
-    return junctions.groupBy("sample_id", *JUNCTION).agg(
-        F.expr("max(unique_reads) AS unique_reads")
+    return (
+        partition_by(junctions, JUNCTION)
+        .groupBy("sample_id", *JUNCTION)
+        .agg(F.expr("max(unique_reads) AS unique_reads"))
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from splicemill.errors import NotConvergedError
 from splicemill.functions.numeric import unit_random
+from splicemill.plans.packing import places, slices, unpack
 from splicemill.plans.salting import join_lookup
 from splicemill.plans.tasks import map_batches
 from splicemill.storage.parquet import IterationState, load, materialize
@@ -29,6 +30,8 @@ NEGLIGIBLE_VARIANCE = 1e-6
 NEGLIGIBLE_SHARE = 1e-10
 # Residuals are found from squares, so they cannot be told below this share of the first variance.
 RESIDUAL_FLOOR = 2e-7
+# A task holds a square matrix of the samples only if they are no more than this.
+MAX_CONDENSED_SAMPLES = 1024
 
 
 def leading_axes(
@@ -79,6 +82,32 @@ def leading_axes(
     raise NotConvergedError(f"The leading axes did not settle in {max_steps} steps")
 
 
+def condensed_cells(features: DataFrame, samples: pa.Array) -> DataFrame:
+    """Turn packed lists of ``sample_id`` and ``value`` into few cells that have the same axes.
+
+    Axes and variances do not change if the features are rotated. So each task rotates all of its
+    own into as many as there are samples. The cells of a cohort too wide for that stay as they are.
+    """
+
+    def rotate(batches):
+        products, seen = np.zeros((len(samples), len(samples))), np.zeros(len(samples), bool)
+        for batch in slices(batches, samples):
+            rows, columns = places(batch["sample_id"], samples)
+            values = np.zeros((len(batch), len(samples)))
+            values[rows, columns], seen[columns] = batch["value"].flatten().to_numpy(), True
+            products += values.T @ values
+        if seen.any():
+            squares, turn = np.linalg.eigh(products[seen][:, seen])
+            rotated = (turn * np.sqrt(squares.clip(0))).T
+            yield [samples.filter(seen).to_pylist()] * len(rotated), rotated.tolist()
+
+    features = features.select("sample_id", "value")
+    if len(samples) <= MAX_CONDENSED_SAMPLES:
+        features = map_batches(features, rotate, "sample_id array<string>, value array<double>")
+    numbered = materialize(features.withColumn("feature", F.monotonically_increasing_id()))
+    return unpack(numbered).select("sample_id", "feature", "value")
+
+
 @dataclass(frozen=True)
 class _Block:
     """Stored vectors: each sample's ``entries`` in them, from which ``means`` are to be taken."""

@@ -1,5 +1,7 @@
 """Size checks that decide how a plan is laid out."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,13 @@ from splicemill.storage.parquet import materialize, materialize_counted
 
 SMALL_INPUT_SETTING = "spark.splicemill.smallInputBytes"
 MAX_GROUP_SETTING = "spark.splicemill.maxGroupRows"
-DEFAULTS = {SMALL_INPUT_SETTING: 10 * 2**20, MAX_GROUP_SETTING: 1_000_000}
+TASK_INPUT_SETTING = "spark.splicemill.taskInputBytes"
+DEFAULTS = {
+    SMALL_INPUT_SETTING: 10 * 2**20,
+    MAX_GROUP_SETTING: 1_000_000,
+    TASK_INPUT_SETTING: 6 * 2**20,
+}
+UNKNOWN_BYTES = 2**63 - 1
 MAX_FILTER_VALUES = 5000
 ROW_GROUP_BYTES = 128 * 2**20
 
@@ -28,6 +36,24 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < setting(rows, SMALL_INPUT_SETTING)
 
 
+def task_count(rows: DataFrame) -> int:
+    """Give as many tasks as leave each a fixed share of what ``rows`` reads, and no core idle."""
+    spark, size = rows.sparkSession, input_bytes(rows)
+    if size >= UNKNOWN_BYTES:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = math.ceil(size / setting(rows, TASK_INPUT_SETTING))
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
+def partition_by(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Shuffle once, into ``task_count`` parts, for all later groupings that include ``keys``.
+
+    Where few rows merge, grouping before the shuffle would only hold a whole file split in memory.
+    Small inputs are left as they are.
+    """
+    return rows if is_small(rows) else rows.repartition(task_count(rows), *keys)
+
+
 def measure_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Find out whether any group is hot, that is, too large for one task.
 
