@@ -6,18 +6,17 @@ from pyspark.sql import functions as F
 from splicemill.functions.lists import with_absent_places
 from splicemill.functions.student import with_p_values
 from splicemill.operators.samples import listed_rows, positive_counts, with_per_million
-from splicemill.plans.sizing import lookup_table, number_values
+from splicemill.plans.sizing import broadcast_if_small, lookup_table, number_values
 from splicemill.schemas import JUNCTION
-from splicemill.storage.parquet import materialize
+from splicemill.storage.parquet import materialize, materialize_measured
 
 MIN_SAMPLES_WITH_READS = 10
 MIN_GROUP_SAMPLES = 3
 
 # Cuts p-values into steps of 1%, and ever wider ones towards 0, where few of them lie. Those that
-# are 1 or null need no ranking, so they are merely spread over blocks behind all others.
-_P_VALUE_BLOCK = (
-    "IF(p_value < 1, floor(-100 * log1p(-ln(greatest(p_value, 1e-300)))), pmod(xxhash64(*), 100))"
-)
+# are 1 or null need no ranking, and form a block behind all others.
+_P_VALUE_BLOCK = "IF(p_value < 1, floor(-100 * log1p(-ln(greatest(p_value, 1e-300)))), 0)"
+TESTS_PER_TASK = 1_000_000
 _BY_JUNCTION = f"OVER (PARTITION BY {', '.join(JUNCTION)})"
 
 
@@ -50,35 +49,53 @@ def differential_junctions(junctions: DataFrame, tissues: DataFrame) -> DataFram
 def with_q_values(tests: DataFrame, family: str) -> DataFrame:
     """Add the Benjamini-Hochberg ``q_value`` of each non-null ``p_value`` within its family.
 
-    The tests are stored once and sorted block by block, so no task holds a whole family. What a
-    block needs of the others, their sizes and their least adjusted values, is a row per block.
+    A q-value is the least adjusted value from its own p-value on. The tests are stored once and cut
+    into blocks by p-value, whose sizes and bounds show if a block can undercut the later ones. Only
+    such blocks are shuffled and sorted, each alone, so no task holds a whole family.
     """
     block = [family, "block"]
     blocked = materialize(tests).selectExpr("*", f"{_P_VALUE_BLOCK} AS block")
-    sizes = (
+    later_blocks = (
+        f"OVER (PARTITION BY {family} ORDER BY block DESC "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
+    ceiling = f"least(min(highest * n_tests / nullif(last_rank, 0)) {later_blocks}, 1)"
+    sizes, found = materialize_measured(
         blocked.groupBy(*block)
-        .agg(F.expr("count(p_value) AS size"))
+        .agg(
+            F.expr("count(p_value) AS size"),
+            F.expr("min(p_value) AS lowest"),
+            F.expr("max(p_value) AS highest"),
+        )
         .selectExpr(
-            *block,
+            "*",
             f"sum(size) OVER (PARTITION BY {family} ORDER BY block) AS last_rank",
             f"sum(size) OVER (PARTITION BY {family}) AS n_tests",
         )
+        .selectExpr(
+            "*", f"(lowest * n_tests / nullif(last_rank, 0) < {ceiling}) IS TRUE AS is_ranked"
+        ),
+        n_ranked="ifnull(sum(IF(is_ranked, size, 0)), 0)",
     )
+    cores = tests.sparkSession.sparkContext.defaultParallelism
+    ranks = sizes.where("is_ranked").select(*block, "last_rank", "n_tests")
     downward = f"OVER (PARTITION BY {family}, block ORDER BY p_value DESC)"
-    rank = f"last_rank + 1 - rank() {downward}"
-    adjusted = blocked.join(lookup_table(sizes), block).selectExpr(
-        "*", f"IF(p_value < 1, p_value * n_tests / ({rank}), p_value) AS adjusted"
+    adjusted = (
+        blocked.join(broadcast_if_small(ranks), block)
+        .repartition(max(cores, found["n_ranked"] // TESTS_PER_TASK), *block)
+        .selectExpr("*", f"p_value * n_tests / (last_rank + 1 - rank() {downward}) AS adjusted")
     )
-    later_blocks = "ORDER BY block DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    minima = (
+    minima = materialize(
         adjusted.groupBy(*block)
         .agg(F.expr("min(adjusted) AS own"))
-        .selectExpr(*block, f"min(own) OVER (PARTITION BY {family} {later_blocks}) AS later")
+        .join(sizes, block, "right")
+        .selectExpr(*block, "is_ranked", f"least(min(own) {later_blocks}, 1) AS later")
     )
-    return adjusted.join(lookup_table(minima), block).selectExpr(
-        *tests.columns,
-        f"IF(p_value < 1, least(min(adjusted) {downward}, later, 1), p_value) AS q_value",
+    ranked = adjusted.join(broadcast_if_small(minima), block).selectExpr(
+        *tests.columns, f"least(min(adjusted) {downward}, later) AS q_value"
     )
+    others = blocked.join(broadcast_if_small(minima.where("NOT is_ranked")), block)
+    return ranked.union(others.selectExpr(*tests.columns, "IF(p_value < 1, later, p_value)"))
 
 
 def _tissue_moments(counts: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from splicemill.learning import outliers
+from splicemill.operators.differential import with_q_values
 from splicemill.plans.sizing import SMALL_INPUT_SETTING
 from splicemill.queries.study import Study
 from splicemill.storage import parquet
-from tests.made_up import junction_row, sheet_rows, write_study
+from tests.comparing import tuples
+from tests.made_up import frame, junction_row, sheet_rows, write_study
 
 N_SAMPLES, N_GENES = 24, 30
 N_CELLS = N_SAMPLES * N_GENES * 2
@@ -82,3 +84,15 @@ def test_usage_shuffles_a_row_per_count_only_once(study, stored):
     usage = outliers.junction_usage(study.junctions)
     assert len(shuffles(steps(usage) + stored)) == 1
     assert usage.count() == N_CELLS
+
+
+def test_only_tests_that_can_set_a_q_value_are_shuffled(session, stored):
+    rng = np.random.default_rng(4)
+    p_values = np.sort(np.append(np.sqrt(rng.random(3000)), rng.random(30) * 1e-6))
+    tests = frame(session, [("a", float(p)) for p in p_values], "family string, p_value double")
+    session.conf.unset(SMALL_INPUT_SETTING)
+    found = with_q_values(tests, "family")
+    assert not shuffles(steps(found) + stored, least=len(p_values) // 2)
+    adjusted = p_values * len(p_values) / np.arange(1, len(p_values) + 1)
+    expected = np.minimum.accumulate(adjusted[::-1])[::-1]
+    assert [q for _, q in tuples(found, "p_value", "q_value")] == expected.tolist()
