@@ -98,7 +98,7 @@ def screen_patients(rows: DataFrame) -> DataFrame:
     tissues = rows.groupBy("sample_id").agg(F.mode(F.lower("tissue"), True).alias("tissue"))
     junctions = join_lookup(bare.drop("seqname", "tissue"), spellings, ["bare"], ["start_pos"])
     tissues = materialize(tissues)
-    tests = materialize(usage_tests(junctions, tissues))
+    tests = usage_tests(junctions, tissues)
     untested = tissues.select("sample_id").subtract(tests.select("sample_id").distinct())
     count, first = untested.agg(F.count("*"), F.min("sample_id")).first()
     if count:

@@ -96,3 +96,10 @@ def test_only_tests_that_can_set_a_q_value_are_shuffled(session, stored):
     adjusted = p_values * len(p_values) / np.arange(1, len(p_values) + 1)
     expected = np.minimum.accumulate(adjusted[::-1])[::-1]
     assert [q for _, q in tuples(found, "p_value", "q_value")] == expected.tolist()
+
+
+def test_screening_stores_no_second_copy_of_all_tests(study, monkeypatch):
+    tables, save = [], parquet.save
+    monkeypatch.setattr(parquet, "save", lambda rows, path: tables.append(rows) or save(rows, path))
+    outliers.screen_patients(study.observations)
+    assert sum("p_value" in rows.columns for rows in tables) == 1
