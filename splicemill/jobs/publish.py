@@ -17,7 +17,7 @@ from splicemill.schemas import RECORD_OUTCOMES, TISSUE_PEAKS, VERSION, column_na
 from splicemill.sources.gff3 import parse_records
 from splicemill.sources.star import naming_invalid_lines
 from splicemill.storage.exports import write_gff3
-from splicemill.storage.parquet import materialize
+from splicemill.storage.parquet import materialize_text
 from splicemill.storage.regions import IndexedExport
 from splicemill.storage.releases import GFF3, PUBLISHED, SCORES, ReleaseStore, Run
 from splicemill.storage.scratch import scratch_scope
@@ -37,7 +37,7 @@ def publish_release(
     scores = scoring.table("transcript_scores").withColumn(VERSION, F.lit(version))
     with scratch_scope(spark), store.new_run(version, PUBLISHED, single_file) as run:
         records = parse_records(spread(read_annotation(spark, path, version)))
-        outcomes = materialize(record_outcomes(records, scores))
+        outcomes = materialize_text(record_outcomes(records, scores))
         removed = outcomes.where("outcome <> 'kept'").select("line_id", "outcome", "line_text")
         tallies = {outcome: f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES}
         kept, verdicts = published_lines(outcomes), outcomes.select(column_names(RECORD_OUTCOMES))

@@ -12,10 +12,11 @@ from splicemill.functions.text import percent_decoded
 from splicemill.operators.hierarchy import ID_SCOPE
 from splicemill.plans.projection import with_computed_once
 from splicemill.plans.salting import join_lookup
+from splicemill.plans.sizing import LINE_BLOCK, is_small, lookup_table
 from splicemill.plans.windows import first_per_group
 from splicemill.schemas import VERSION
 from splicemill.sources.gff3 import with_raw_attributes
-from splicemill.storage.parquet import IterationState, materialize
+from splicemill.storage.parquet import IterationState, materialize, materialize_text
 
 OUTCOMES = ("kept", "unsupported", "descendant", "emptied")
 SCORES = ("unique_reads", "rna2sj_cds")
@@ -38,39 +39,39 @@ def record_outcomes(records: DataFrame, transcript_scores: DataFrame) -> DataFra
     Also returns ``line_id``, ``annotation_version`` and ``line_text``.
     """
     scored = _with_scores(records, transcript_scores)
-    ids = materialize(scored.select(*_ID).dropna().distinct())
-    items = scored.selectExpr(*_ID, "line_id", "unique_reads", "explode(parents) AS parent")
-    links = materialize(join_lookup(items, ids.toDF(*_PARENT), _PARENT, ["line_id"], "left_semi"))
-    named = materialize(
-        links.groupBy(*ID_SCOPE, F.col("parent").alias("id")).agg(
-            F.expr(f"bool_and({_UNSUPPORTED}) AS deserted")
-        )
+    items = scored.selectExpr(*ID_SCOPE, "line_id", "unique_reads", "explode(parents) AS id")
+    wanted = materialize(items.groupBy(*_ID).agg(F.expr(f"bool_and({_UNSUPPORTED}) AS deserted")))
+    named = materialize(scored.select(*_ID, "line_id", "unique_reads", "parents").join(wanted, _ID))
+    missing = materialize(
+        wanted.join(_standing(named), _ID, "left_anti")
+        .join(named.selectExpr(*_ID, "true AS fell").distinct(), _ID, "left")
+        .drop("deserted")
     )
-    fallen = materialize(named.select(*_ID).subtract(_standing(scored, links, named)))
-    fallen = fallen.toDF(*_PARENT).withColumn("fell", F.lit(True))
-    by_line = (
-        join_lookup(links, fallen, _PARENT, ["line_id"], "left")
+    # Only a supported record with a missing parent or without children left depends on others.
+    bereft = join_lookup(items.where(f"NOT {_UNSUPPORTED}"), missing, _ID, [LINE_BLOCK])
+    deserted = named.where(f"deserted AND NOT {_UNSUPPORTED}").select("line_id", "deserted")
+    by_line = lookup_table(
+        bereft.unionByName(deserted, allowMissingColumns=True)
         .groupBy("line_id")
         .agg(
-            F.expr("count(fell) = count(*) AS orphaned"),
-            F.expr("collect_set(parent) FILTER (WHERE fell) AS lost"),
+            F.expr("bool_or(deserted) AS deserted"),
+            F.expr("collect_set(id) FILTER (WHERE fell) AS lost"),
+            F.expr("collect_set(id) AS missing"),
         )
     )
+    is_alone = "size(array_except(parents, missing)) = 0"
     # Whatever names a record that stands is no descendant, so it can only go as unsupported.
-    outcome = f"""CASE WHEN {_UNSUPPORTED} THEN 'unsupported' WHEN orphaned THEN 'descendant'
-                       WHEN orphaned IS NULL AND deserted THEN 'emptied' ELSE 'kept' END"""
+    outcome = f"""CASE WHEN {_UNSUPPORTED} THEN 'unsupported'
+                       WHEN {is_alone} AND size(lost) > 0 THEN 'descendant'
+                       WHEN {is_alone} AND deserted THEN 'emptied' ELSE 'kept' END"""
     remaining = "filter(parents, parent -> array_contains(lost, parent) IS NOT TRUE)"
-    return (
-        join_lookup(scored, named, _ID, ["line_id"], "left")
-        .join(by_line, "line_id", "left")
-        .selectExpr(
-            "line_id",
-            VERSION,
-            f"{outcome} AS outcome",
-            *SCORES,
-            f"IF({outcome} = 'kept', {remaining}, NULL) AS parents",
-            "line_text",
-        )
+    return scored.join(by_line, "line_id", "left").selectExpr(
+        "line_id",
+        VERSION,
+        f"{outcome} AS outcome",
+        *SCORES,
+        f"IF({outcome} = 'kept', {remaining}, NULL) AS parents",
+        "line_text",
     )
 
 
@@ -112,23 +113,25 @@ def _with_scores(records: DataFrame, transcript_scores: DataFrame) -> DataFrame:
         f"{attribute_value('raw_name')} AS transcript_id",
     )
     scores = first_per_group(transcript_scores, transcript, "gene_id").select(*transcript, *SCORES)
-    return materialize(
-        join_lookup(materialize(linked), materialize(scores), transcript, ["line_id"], "left")
-    )
+    scores = materialize(scores)
+    linked = linked if is_small(scores) else materialize_text(linked)
+    return materialize_text(join_lookup(linked, scores, transcript, [LINE_BLOCK], "left"))
 
 
-def _standing(scored: DataFrame, links: DataFrame, named: DataFrame) -> DataFrame:
-    """Find which of the ``named`` ids stand. Most records are leaves, and take no part.
+def _standing(named: DataFrame) -> DataFrame:
+    """Find which ids of the ``named`` records stand. Most records are leaves, and take no part.
 
     An id leans on the parents of its supported records, and on itself if one of them has none. It
     falls when nothing is left to lean on. Each pass takes the fallen ids away and steps over those
     that lean on a single one, so a chain falls in a number of passes that grows with its logarithm.
     """
-    supported = scored.where(f"NOT {_UNSUPPORTED}").select(*_ID, "line_id")
+    supported = named.where(f"NOT {_UNSUPPORTED}")
+    links = supported.selectExpr(*ID_SCOPE, "line_id", "explode(parents) AS parent").join(
+        named.select(*_ID).toDF(*_PARENT), _PARENT, "left_semi"
+    )
     state = IterationState()
     leaning, found = state.advance(
-        join_lookup(supported, named.select(*_ID), _ID, ["line_id"], "left_semi")
-        .join(links.select("line_id", "parent"), "line_id", "left")
+        supported.join(links.select("line_id", "parent"), "line_id", "left")
         .selectExpr(*_ID, "ifnull(parent, id) AS parent")
         .distinct(),
         unsettled="count_if(parent <> id)",

@@ -18,6 +18,8 @@ DEFAULTS = {
 UNKNOWN_BYTES = 2**63 - 1
 MAX_FILTER_VALUES = 5000
 ROW_GROUP_BYTES = 128 * 2**20
+# Neighbouring lines share their keys and much of their text, so they are dealt out together.
+LINE_BLOCK = "shiftright(line_id, 8)"
 
 
 def setting(rows: DataFrame, name: str) -> int:
@@ -113,7 +115,7 @@ def spread(lines: DataFrame) -> DataFrame:
     """Deal lines out to all cores before costly parsing, if there may be fewer row groups."""
     cores = lines.sparkSession.sparkContext.defaultParallelism
     has_enough = input_bytes(lines) >= cores * ROW_GROUP_BYTES
-    return lines if has_enough else lines.repartition(cores, "line_id")
+    return lines if has_enough else lines.repartition(cores, F.expr(LINE_BLOCK))
 
 
 def number_values(rows: DataFrame, column: str, **totals: str) -> tuple[DataFrame, int]:

@@ -17,9 +17,9 @@ def load(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write a new table and return it as read from storage."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -42,6 +42,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows, scratch_path(rows.sparkSession, "table"))
 
 
+def materialize_text(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, with the stronger compression that pays for long lines of text."""
+    return save(rows, scratch_path(rows.sparkSession, "table"), compression="zstd")
+
+
 def materialize_measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and evaluate the named SQL aggregates during the same pass."""
     return save_measured(rows, scratch_path(rows.sparkSession, "table"), **metrics)

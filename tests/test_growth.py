@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 
 from splicemill.learning import outliers
 from splicemill.operators.differential import with_q_values
+from splicemill.operators.pruning import record_outcomes
 from splicemill.plans.sizing import SMALL_INPUT_SETTING
 from splicemill.queries.study import Study
+from splicemill.schemas import GFF_LINES
+from splicemill.sources.gff3 import parse_records
 from splicemill.storage import parquet
 from tests.comparing import tuples
 from tests.made_up import frame, junction_row, sheet_rows, write_study
@@ -46,8 +49,8 @@ def stored(monkeypatch) -> list[dict]:
     """The steps of all tables that are stored during a test."""
     found, save = [], parquet.save
 
-    def recording(rows: DataFrame, path: str) -> DataFrame:
-        saved = save(rows, path)
+    def recording(rows: DataFrame, path: str, **options: str) -> DataFrame:
+        saved = save(rows, path, **options)
         found.extend(steps(rows))
         return saved
 
@@ -103,3 +106,25 @@ def test_screening_stores_no_second_copy_of_all_tests(study, monkeypatch):
     monkeypatch.setattr(parquet, "save", lambda rows, path: tables.append(rows) or save(rows, path))
     outliers.screen_patients(study.observations)
     assert sum("p_value" in rows.columns for rows in tables) == 1
+
+
+def test_pruning_shuffles_all_records_once_and_never_their_text(session, stored):
+    # Made-up records: ten transcripts of sixty exons, of which the first has no reads.
+    attributes = [
+        f"ID=e{t}.{n};Parent=t{t}" if n else f"ID=t{t};transcript_id=t{t}"
+        for t in range(10)
+        for n in range(61)
+    ]
+    lines = [(n, "g1", "f", f"1\t.\tx\t1\t9\t.\t+\t.\t{text}") for n, text in enumerate(attributes)]
+    scores = frame(
+        session,
+        [("g1", "1", "g", f"t{t}", t, 1.0) for t in range(10)],
+        "annotation_version string, seqname string, gene_id string, transcript_id string, "
+        "unique_reads bigint, rna2sj_cds double",
+    )
+    session.conf.unset(SMALL_INPUT_SETTING)
+    found = record_outcomes(parse_records(frame(session, lines, GFF_LINES)), scores)
+    (whole,) = shuffles(steps(found) + stored, least=600)
+    assert "line_text" not in whole["columns"]
+    counts = tuples(found.groupBy("outcome").count())
+    assert counts == [("descendant", 60), ("kept", 549), ("unsupported", 1)]
