@@ -11,7 +11,7 @@ from splicemill.jobs.incremental import ScoreTable
 from splicemill.operators.peaks import junction_peaks, tissue_peaks
 from splicemill.plans.concurrency import concurrently
 from splicemill.plans.salting import join_lookup
-from splicemill.plans.sizing import keep_matching
+from splicemill.plans.sizing import keep_matching, partition_by
 from splicemill.schemas import JUNCTION, TRANSCRIPT
 from splicemill.storage import parquet
 from splicemill.storage.scratch import scratch_scope
@@ -41,8 +41,10 @@ class StoredCohort:
 
     def create(self, introns: DataFrame, observations: DataFrame) -> None:
         """Store and score the whole cohort. A second call only finishes missing tables."""
-        counts = observations.groupBy("sample_id", *JUNCTION, "tissue").agg(
-            F.expr("max(unique_reads) AS unique_reads")
+        counts = (
+            partition_by(observations, JUNCTION)
+            .groupBy("sample_id", *JUNCTION, "tissue")
+            .agg(F.expr("max(unique_reads) AS unique_reads"))
         )
         concurrently(
             self.spark,

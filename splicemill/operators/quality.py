@@ -1,12 +1,15 @@
 """Assess a cohort's samples: their depth and noise, their likeness, and what each one adds."""
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splicemill.operators.samples import listed_rows, matrix_cells, positive_counts
+from splicemill.operators.samples import matrix_cells, positive_counts, with_tissue
 from splicemill.plans.matrices import sample_products
-from splicemill.plans.salting import join_lookup
+from splicemill.plans.packing import as_matrix, pack, slices, unpack
 from splicemill.plans.sizing import broadcast_if_small
+from splicemill.plans.tasks import map_batches
 from splicemill.schemas import JUNCTION
 from splicemill.storage.parquet import materialize, materialize_counted
 
@@ -99,7 +102,9 @@ def sample_correlations(junctions: DataFrame) -> DataFrame:
     Pairs come in both orders, and each sample is also paired with itself. ``correlation`` is null
     if either sample has the same count everywhere; ``n_shared`` counts junctions that both read.
     """
-    cells, moments, size = _log_counts(junctions)
+    counts, size = _annotated_counts(junctions)
+    cells = _with_seen(materialize(_log_cells(counts, junctions)))
+    moments = _moments(cells, size)
     pairs = sample_products(cells, ["value", "seen"])
     for side in "ab":
         named = moments.toDF(f"sample_{side}", f"total_{side}", f"spread_{side}")
@@ -121,13 +126,12 @@ def suspect_sample_labels(junctions: DataFrame, tissues: DataFrame) -> DataFrame
     A sample's ``sample_correlations`` with a tissue add up to its product with the sum of that
     tissue's standardised samples, so no pairs of samples are formed.
     """
-    cells, moments, size = _log_counts(junctions)
-    samples = materialize(listed_rows(moments, tissues))
-    scaled = join_lookup(cells, samples, ["sample_id"], ["feature"]).selectExpr(
-        "sample_id", "tissue", "feature", "value / spread AS value"
-    )
+    counts, size = _annotated_counts(junctions)
+    packed = materialize(pack(counts, JUNCTION))
+    moments = _moments(_with_seen(_log_cells(unpack(packed), junctions)), size)
+    delivered = materialize(with_tissue(moments, tissues))
+    samples = delivered.where("tissue IS NOT NULL")
     partner = F.expr("tissue AS partner_tissue")
-    sums = scaled.groupBy(partner, "feature").agg(F.expr("sum(value) AS summed"))
     groups = samples.groupBy(partner).agg(
         F.expr("sum(total / spread) AS totals"), F.expr("count(spread) AS members")
     )
@@ -136,11 +140,9 @@ def suspect_sample_labels(junctions: DataFrame, tissues: DataFrame) -> DataFrame
     # Rounding lets tissues that tie do so whatever the order of summing.
     mean = f"round(({correlations}) / (members - {itself}), 12)"
     means = (
-        scaled.join(sums, "feature")
-        .groupBy("sample_id", "partner_tissue")
-        .agg(F.expr("sum(value * summed) AS product"))
-        .join(samples, "sample_id")
+        _products_with_tissues(packed, delivered)
         .join(groups, "partner_tissue")
+        .join(samples, "sample_id", "right")
         .selectExpr("*", f"IF(members - {itself} >= {MIN_CORRELATIONS}, {mean}, NULL) AS mean")
     )
     return (
@@ -196,16 +198,51 @@ def discovery_curve(junctions: DataFrame, introns: DataFrame) -> DataFrame:
     )
 
 
-def _log_counts(junctions: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Give the cells over annotated junctions, each sample's moments, and the junctions' number."""
-    panel, size = materialize_counted(junctions.where("annotated = 1").select(*JUNCTION).distinct())
-    counts = positive_counts(junctions).join(panel, JUNCTION)
-    cells = materialize(matrix_cells(counts, "log1p(unique_reads)", junctions)).selectExpr(
-        "*", "double(value > 0) AS seen"
+def _products_with_tissues(packed: DataFrame, samples: DataFrame) -> DataFrame:
+    """Multiply each sample's log counts over their ``spread`` with each tissue's sum of those.
+
+    Every task adds up the products of its own junctions, so no count is copied per tissue.
+    """
+    table = samples.toArrow()
+    ids, names = table["sample_id"].combine_chunks(), table["tissue"].unique().drop_null()
+    scales = 1 / table["spread"].fill_null(np.inf).to_numpy()
+    own_tissue = pc.index_in(table["tissue"], names).fill_null(-1).to_numpy()
+
+    def multiply(batches):
+        members = (own_tissue[:, None] == np.arange(len(names))).astype(float)
+        products = np.zeros(members.shape)
+        for batch in slices(batches, ids):
+            values = np.log1p(as_matrix(batch["sample_id"], batch["unique_reads"], ids)) * scales
+            products += values.T @ (values @ members)
+        rows, columns = (places.ravel() for places in np.indices(products.shape))
+        yield ids.take(rows), names.take(columns), products.ravel()
+
+    parts = map_batches(
+        packed.select("sample_id", "unique_reads"),
+        multiply,
+        "sample_id string, partner_tissue string, product double",
     )
+    return parts.groupBy("sample_id", "partner_tissue").agg(F.expr("sum(product) AS product"))
+
+
+def _annotated_counts(junctions: DataFrame) -> tuple[DataFrame, int]:
+    """Give the counts at junctions that any row calls annotated, and those junctions' number."""
+    panel, size = materialize_counted(junctions.where("annotated = 1").select(*JUNCTION).distinct())
+    return positive_counts(junctions).join(panel, JUNCTION), size
+
+
+def _log_cells(counts: DataFrame, junctions: DataFrame) -> DataFrame:
+    return matrix_cells(counts, "log1p(unique_reads)", junctions)
+
+
+def _with_seen(cells: DataFrame) -> DataFrame:
+    return cells.selectExpr("*", "double(value > 0) AS seen")
+
+
+def _moments(cells: DataFrame, size: int) -> DataFrame:
+    """Give each sample's ``total`` and ``spread`` over ``size`` junctions; a flat one has none."""
     is_flat = f"sum(seen) = 0 OR (sum(seen) = {size} AND min(nullif(value, 0)) = max(value))"
     scatter = f"sum(value * value) - try_divide(pow(sum(value), 2), {size})"
-    moments = cells.groupBy("sample_id").agg(
+    return cells.groupBy("sample_id").agg(
         F.expr("sum(value) AS total"), F.expr(f"IF({is_flat}, NULL, sqrt({scatter})) AS spread")
     )
-    return cells, moments, size

@@ -10,6 +10,7 @@ from splicemill.learning import outliers
 from splicemill.operators.differential import with_q_values
 from splicemill.operators.pruning import record_outcomes
 from splicemill.plans.sizing import SMALL_INPUT_SETTING
+from splicemill.queries.catalog import QUERIES
 from splicemill.queries.study import Study
 from splicemill.schemas import GFF_LINES
 from splicemill.sources.gff3 import parse_records
@@ -128,3 +129,9 @@ def test_pruning_shuffles_all_records_once_and_never_their_text(session, stored)
     assert "line_text" not in whole["columns"]
     counts = tuples(found.groupBy("outcome").count())
     assert counts == [("descendant", 60), ("kept", 549), ("unsupported", 1)]
+
+
+def test_labels_are_judged_without_copying_counts_per_tissue(study, stored):
+    found = QUERIES["suspect_sample_labels"](study.spark, study.folder)
+    assert max(step["rows"] for step in steps(found) + stored) < 2 * N_CELLS
+    assert found.where("own_mean IS NOT NULL AND other_mean IS NOT NULL").count() == N_SAMPLES
