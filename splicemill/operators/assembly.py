@@ -19,6 +19,7 @@ from splicemill.operators.scoring import IS_CODING, SCORE_DECIMALS, attach_reads
 from splicemill.plans.concurrency import concurrently
 from splicemill.plans.intervals import join_contained
 from splicemill.plans.salting import join_lookup
+from splicemill.plans.sizing import partition_by
 from splicemill.plans.windows import first_per_group, position_block, with_running
 from splicemill.schemas import GENE, JUNCTION, TRANSCRIPT
 from splicemill.storage.parquet import materialize
@@ -78,7 +79,7 @@ def assemble_novel_isoforms(
 
 def _supported_junctions(labelled: DataFrame) -> DataFrame:
     return (
-        labelled.where("unique_reads >= 1")
+        partition_by(labelled.where("unique_reads >= 1"), JUNCTION)
         .groupBy(*JUNCTION, "sample_id", "tissue")
         .agg(F.expr("max(unique_reads) AS reads"))
         .groupBy(*JUNCTION)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from splicemill.learning import outliers
 from splicemill.operators.differential import with_q_values
 from splicemill.operators.pruning import record_outcomes
-from splicemill.plans.sizing import SMALL_INPUT_SETTING
+from splicemill.plans.sizing import SMALL_INPUT_SETTING, input_bytes
 from splicemill.queries.catalog import QUERIES
 from splicemill.queries.study import Study
 from splicemill.schemas import GFF_LINES
@@ -135,3 +135,15 @@ def test_labels_are_judged_without_copying_counts_per_tissue(study, stored):
     found = QUERIES["suspect_sample_labels"](study.spark, study.folder)
     assert max(step["rows"] for step in steps(found) + stored) < 2 * N_CELLS
     assert found.where("own_mean IS NOT NULL AND other_mean IS NOT NULL").count() == N_SAMPLES
+
+
+def assert_tasks_follow_the_input(study: Study, query: str, stored: list[dict]) -> None:
+    """Each shuffle of the whole cohort has a task per 500 bytes, not the session's three."""
+    study.spark.conf.set("spark.splicemill.taskInputBytes", "500")
+    found = steps(QUERIES[query](study.spark, study.folder)) + stored
+    whole = [step for step in shuffles(found) if "start_pos" in step["columns"]]
+    assert whole and all(step["tasks"] >= input_bytes(study.junctions) / 500 for step in whole)
+
+
+def test_novel_junctions_are_counted_in_tasks_of_a_fixed_size(study, stored):
+    assert_tasks_follow_the_input(study, "unmodelled_junctions", stored)
