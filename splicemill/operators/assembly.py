@@ -19,7 +19,7 @@ from splicemill.operators.scoring import IS_CODING, SCORE_DECIMALS, attach_reads
 from splicemill.plans.concurrency import concurrently
 from splicemill.plans.intervals import join_contained
 from splicemill.plans.salting import join_lookup
-from splicemill.plans.sizing import partition_by
+from splicemill.plans.sizing import lookup_table, partition_by
 from splicemill.plans.windows import first_per_group, position_block, with_running
 from splicemill.schemas import GENE, JUNCTION, TRANSCRIPT
 from splicemill.storage.parquet import materialize
@@ -238,7 +238,8 @@ def _new_exons(novel: DataFrame, introns: DataFrame, templates: DataFrame) -> Da
 def _on_best_templates(fits: DataFrame, flanks: DataFrame) -> DataFrame:
     """Take each edit's smallest shift, and then the best-read transcript that has both its sites.
 
-    Transcripts are looked up by the rarer of the two sites, and then checked for the other.
+    Transcripts are looked up by the rarer of the two sites, and then checked for the other. Flanks
+    are wide, so only those at the site of some edit enter these joins.
     """
 
     def site_to_check(left: str) -> dict[str, Column]:
@@ -247,6 +248,9 @@ def _on_best_templates(fits: DataFrame, flanks: DataFrame) -> DataFrame:
             "site": F.expr(f"IF({left}, left_site, right_site)"),
         }
 
+    both_sites = "stack(2, 'left', left_site, 'right', right_site) AS (side, site)"
+    edited = lookup_table(fits.selectExpr(*GENE, both_sites).distinct())
+    flanks = materialize(flanks.join(edited, edited.columns, "left_semi"))
     others = flanks.selectExpr(*TRANSCRIPT, "side", "site", "flank AS other")
     holders = (
         fits.withColumns(site_to_check(left="left_is_rarer"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from splicemill.learning import outliers
+from splicemill.operators.assembly import assemble_novel_isoforms
 from splicemill.operators.differential import with_q_values
 from splicemill.operators.pruning import record_outcomes
 from splicemill.plans.sizing import SMALL_INPUT_SETTING, input_bytes
@@ -147,3 +148,30 @@ def assert_tasks_follow_the_input(study: Study, query: str, stored: list[dict])
 
 def test_novel_junctions_are_counted_in_tasks_of_a_fixed_size(study, stored):
     assert_tasks_follow_the_input(study, "unmodelled_junctions", stored)
+
+
+def with_genes(study: Study) -> Study:
+    """Add a gene of three exons at each locus, and ten times as many that no read touches."""
+    study.features = parquet.materialize(
+        study.spark.range(33 * N_GENES).selectExpr(
+            "'1' AS seqname",
+            "'exon' AS feature_type",
+            "1000 * (id div 3) + 200 * (id % 3) + 1 AS start_pos",
+            "1000 * (id div 3) + 200 * (id % 3) + 100 AS end_pos",
+            "'+' AS strand",
+            "concat('g', id div 3) AS gene_id",
+            "'name' AS gene_name",
+            "'protein_coding' AS gene_type",
+            "concat('t', id div 3) AS transcript_id",
+            "concat('e', id) AS exon_id",
+            "int(id % 3 + 1) AS exon_number",
+        )
+    )
+    return study
+
+
+def test_flanks_of_all_exons_are_shuffled_once_at_most(study, stored):
+    models, _ = assemble_novel_isoforms(with_genes(study).exons, study.junctions, study.tissues)
+    wide = shuffles(stored, least=10 * N_GENES)
+    assert sum(bool({"flank", "other"} & set(step["columns"])) for step in wide) <= 1
+    assert tuples(models, "event") == [("exon_skipping",)] * N_GENES
