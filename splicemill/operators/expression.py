@@ -11,6 +11,7 @@ from splicemill.operators.samples import (
     with_per_million,
     with_tissue,
 )
+from splicemill.plans.packing import pack, unpack_by
 from splicemill.plans.salting import join_lookup
 from splicemill.plans.sizing import lookup_table, number_values
 from splicemill.plans.windows import top_per_group
@@ -55,9 +56,9 @@ def gene_expression(introns: DataFrame, junctions: DataFrame) -> DataFrame:
     """Estimate each gene's expression per sample as the mean reads on its distinct introns."""
     gene_junctions = materialize(introns.selectExpr(*GENE, "start_pos", "end_pos").distinct())
     sizes = gene_junctions.groupBy(*GENE).agg(F.expr("count(*) AS n_junctions"))
+    counts = pack(positive_counts(junctions), JUNCTION)
     means = materialize(
-        positive_counts(junctions)
-        .join(gene_junctions, JUNCTION)
+        unpack_by(counts.join(gene_junctions, JUNCTION), GENE)
         .groupBy(*GENE, "sample_id")
         .agg(F.expr("sum(unique_reads) AS total_reads"))
         .join(sizes, GENE)

@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splicemill.plans.sizing import has_hot_group, partition_by
+
 CELLS_PER_SLICE = 2**18
 
 
@@ -31,6 +33,11 @@ def unpack(packed: DataFrame) -> DataFrame:
     return packed.selectExpr(*packed.drop(*names).columns, cells)
 
 
+def unpack_by(packed: DataFrame, keys: list[str]) -> DataFrame:
+    """Unpack for grouping by ``keys`` and more. Unless a group may be hot, rows move packed."""
+    return unpack(partition_by(packed, keys) if has_hot_group(packed, keys) is False else packed)
+
+
 def sample_ids(rows: DataFrame) -> pa.Array:
     """Fetch the distinct ids in order, to name the columns of the matrices."""
     return rows.select("sample_id").distinct().toArrow()["sample_id"].combine_chunks().sort()

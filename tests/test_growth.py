@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from splicemill.learning import outliers
 from splicemill.operators.assembly import assemble_novel_isoforms
 from splicemill.operators.differential import with_q_values
+from splicemill.operators.expression import gene_expression
 from splicemill.operators.pruning import record_outcomes
 from splicemill.plans.sizing import SMALL_INPUT_SETTING, input_bytes
 from splicemill.queries.catalog import QUERIES
@@ -175,3 +176,10 @@ def test_flanks_of_all_exons_are_shuffled_once_at_most(study, stored):
     wide = shuffles(stored, least=10 * N_GENES)
     assert sum(bool({"flank", "other"} & set(step["columns"])) for step in wide) <= 1
     assert tuples(models, "event") == [("exon_skipping",)] * N_GENES
+
+
+def test_gene_expression_moves_counts_to_their_genes_packed(study, stored):
+    found = gene_expression(with_genes(study).introns, study.junctions)
+    by_sample = [step for step in shuffles(stored, 3 * N_GENES) if "sample_id" in step["columns"]]
+    assert not [step for step in by_sample if "gene_id" in step["columns"]]
+    assert found.count() == N_SAMPLES * N_GENES
