@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from splicemill.functions.lists import with_absent_places
 from splicemill.operators.samples import positive_counts, sample_counts, with_per_million
 from splicemill.operators.scoring import IS_CODING, eligible_introns
+from splicemill.plans.packing import pack, unpack_by
 from splicemill.plans.salting import join_lookup
-from splicemill.plans.sizing import lookup_table, number_values
+from splicemill.plans.sizing import lookup_table, number_values, partition_by
 from splicemill.plans.windows import position_block, top_per_group, with_group_totals
 from splicemill.schemas import GENE, JUNCTION, TRANSCRIPT
 from splicemill.storage.parquet import materialize, materialize_counted
@@ -90,14 +91,14 @@ def depth_normalized_scores(introns: DataFrame, observations: DataFrame) -> Data
 def full_chain_support(introns: DataFrame, observations: DataFrame) -> DataFrame:
     """Count the samples that read all of a transcript's eligible introns, and find the best."""
     counts = (
-        observations.where("unique_reads >= 1")
+        partition_by(observations.where("unique_reads >= 1"), JUNCTION)
         .groupBy(*JUNCTION, "sample_id", "tissue")
         .agg(F.expr("max(unique_reads) AS reads"))
     )
     whole_chain = "IF(count(reads) = max(n_eligible), min(reads), NULL)"
+    chains = eligible_introns(introns).select(*TRANSCRIPT, "start_pos", "end_pos", "n_eligible")
     by_tissue = (
-        eligible_introns(introns)
-        .join(counts, JUNCTION, "left")
+        unpack_by(chains.join(pack(counts, JUNCTION), JUNCTION, "left"), GENE)
         .groupBy(*TRANSCRIPT, "tissue", "sample_id")
         .agg(F.expr(f"{whole_chain} AS chain_reads"))
         .groupBy(*TRANSCRIPT, "tissue")

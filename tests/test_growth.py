@@ -11,6 +11,7 @@ from splicemill.operators.assembly import assemble_novel_isoforms
 from splicemill.operators.differential import with_q_values
 from splicemill.operators.expression import gene_expression
 from splicemill.operators.pruning import record_outcomes
+from splicemill.operators.support import full_chain_support
 from splicemill.plans.sizing import SMALL_INPUT_SETTING, input_bytes
 from splicemill.queries.catalog import QUERIES
 from splicemill.queries.study import Study
@@ -183,3 +184,10 @@ def test_gene_expression_moves_counts_to_their_genes_packed(study, stored):
     by_sample = [step for step in shuffles(stored, 3 * N_GENES) if "sample_id" in step["columns"]]
     assert not [step for step in by_sample if "gene_id" in step["columns"]]
     assert found.count() == N_SAMPLES * N_GENES
+
+
+def test_chain_support_moves_counts_to_their_transcripts_packed(study):
+    found = full_chain_support(with_genes(study).introns, study.observations)
+    by_sample = [step for step in shuffles(steps(found), 0) if "sample_id" in step["columns"]]
+    moved = [step["rows"] for step in by_sample if "transcript_id" in step["columns"]]
+    assert moved == [study.introns.count()]
