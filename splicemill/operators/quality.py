@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from splicemill.operators.samples import matrix_cells, positive_counts, with_tissue
 from splicemill.plans.matrices import sample_products
 from splicemill.plans.packing import as_matrix, pack, slices, unpack
-from splicemill.plans.sizing import broadcast_if_small
+from splicemill.plans.sizing import broadcast_if_small, partition_by
 from splicemill.plans.tasks import map_batches
 from splicemill.schemas import JUNCTION
 from splicemill.storage.parquet import materialize, materialize_counted
@@ -34,7 +34,9 @@ def sample_quality_metrics(junctions: DataFrame) -> DataFrame:
     than sqrt(2N) + 1 different counts, so the histogram stays small however deep the sample is.
     """
     measures = ["unique_reads", "multimapping_reads", "annotated", "intron_motif"]
-    merged = junctions.groupBy("sample_id", *JUNCTION).agg(
+    key = ["sample_id", *JUNCTION]
+    rows = partition_by(junctions, key)
+    merged = rows.groupBy(*key).agg(
         F.expr("count(*) AS copies"), *(F.expr(f"max({name}) AS {name}") for name in measures)
     )
     histogram = merged.groupBy("sample_id", "unique_reads").agg(

@@ -191,3 +191,7 @@ def test_chain_support_moves_counts_to_their_transcripts_packed(study):
     by_sample = [step for step in shuffles(steps(found), 0) if "sample_id" in step["columns"]]
     moved = [step["rows"] for step in by_sample if "transcript_id" in step["columns"]]
     assert moved == [study.introns.count()]
+
+
+def test_samples_are_profiled_in_tasks_of_a_fixed_size(study, stored):
+    assert_tasks_follow_the_input(study, "sample_quality_metrics", stored)
