@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splicemill.functions.numeric import rounded
+from splicemill.plans.sizing import partition_by
 from splicemill.plans.windows import first_per_group
 from splicemill.schemas import JUNCTION
 
@@ -14,10 +15,13 @@ MEAN_PEAK = rounded("avg(unique_reads)", 3)
 def tissue_peaks(observations: DataFrame) -> DataFrame:
     """Give each junction's greatest count per tissue: a maximum over replicates, not a sum.
 
-    Every task reduces its own rows first, so the shuffle does not grow with the replicates.
+    A large cohort is shuffled by junction, so each task holds a fixed share of the peaks, and
+    ``junction_peaks`` needs no second shuffle.
     """
-    return observations.groupBy(*JUNCTION, "tissue").agg(
-        F.expr("max(unique_reads) AS unique_reads")
+    return (
+        partition_by(observations, JUNCTION)
+        .groupBy(*JUNCTION, "tissue")
+        .agg(F.expr("max(unique_reads) AS unique_reads"))
     )
 
 

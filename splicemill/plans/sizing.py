@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splicemill.storage.parquet import materialize, materialize_counted
@@ -56,6 +56,13 @@ def partition_by(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows if is_small(rows) else rows.repartition(task_count(rows), *keys)
 
 
+def in_order(rows: DataFrame, order: list[str | Column]) -> DataFrame:
+    """Sort in ``task_count`` ranges, so that a task's share does not grow with the input."""
+    if is_small(rows) or input_bytes(rows) >= UNKNOWN_BYTES:
+        return rows.orderBy(*order)
+    return rows.repartitionByRange(task_count(rows), *order).sortWithinPartitions(*order)
+
+
 def measure_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Find out whether any group is hot, that is, too large for one task.
 

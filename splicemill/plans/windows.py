@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splicemill.plans.sizing import has_hot_group, is_small, measure_groups
+from splicemill.plans.sizing import has_hot_group, is_small, measure_groups, partition_by
 from splicemill.storage.parquet import materialize
 
 POSITION_BLOCK_BITS = 18
@@ -89,7 +89,8 @@ def _in_pieces(
         results.append(f"_{name} AS {name}" if span == "overall" else f"{combined} AS {name}")
     # A merge join shuffles by piece. Broadcasting the rows instead would leave them by group.
     corrections = summaries.selectExpr(*piece, *from_other_pieces).hint("merge")
-    return pieces.join(corrections, piece).selectExpr(*stored.columns, *results)
+    joined = partition_by(pieces, piece).join(corrections, piece)
+    return joined.selectExpr(*stored.columns, *results)
 
 
 def _over(call: str, keys: list[str], order: list[str], span: str) -> str:

@@ -17,6 +17,9 @@ from splicemill.schemas import column_types
 from splicemill.sources.text import SCAN_ORDER, number_in_file_order, read_splits, require
 from splicemill.storage.parquet import materialize, materialize_measured
 
+# Records are numbered in blocks that are small enough to spread evenly over the tasks.
+LINES_PER_BLOCK = 8192
+
 _LINE = ["file_path", "ordinal"]
 _HAS_QUOTE = """contains(line_text, '"')"""
 
@@ -47,7 +50,7 @@ def read_tsv_records(spark: SparkSession, path: str) -> DataFrame:
         _read_records(spark, path).where("ordinal > 1"),
         [],
         _LINE,
-        f"struct(file_path, {position_block('ordinal')} AS lines)",
+        f"struct(file_path, ordinal div {LINES_PER_BLOCK} AS lines)",
         large_groups=True,
         before={"earlier": "sum(1)"},
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 
 from splicemill.errors import INVALID_LINE, SpliceMillError
 from splicemill.functions import tsv
+from splicemill.plans.sizing import in_order
 from splicemill.plans.tasks import map_batches
 from splicemill.schemas import LABELLED_FIELDS, column_names
 from splicemill.storage import bgzf, binary, filesystem
@@ -38,7 +39,7 @@ def write_tsv(
 
     Nulls are empty fields. A field with a tab, double quote or line break is quoted.
     """
-    ordered = rows.orderBy(*order)
+    ordered = in_order(rows, order)
     if single_file:
         _write_joined(ordered, tsv.record(dict(rows.dtypes)), path, "tsv", tsv.header(rows.columns))
     else:

@@ -17,7 +17,9 @@ from splicemill.queries.catalog import QUERIES
 from splicemill.queries.study import Study
 from splicemill.schemas import GFF_LINES
 from splicemill.sources.gff3 import parse_records
+from splicemill.sources.tsv import read_tsv_records
 from splicemill.storage import parquet
+from splicemill.storage.exports import write_tsv
 from tests.comparing import tuples
 from tests.made_up import frame, junction_row, sheet_rows, write_study
 
@@ -195,3 +197,16 @@ def test_chain_support_moves_counts_to_their_transcripts_packed(study):
 
 def test_samples_are_profiled_in_tasks_of_a_fixed_size(study, stored):
     assert_tasks_follow_the_input(study, "sample_quality_metrics", stored)
+
+
+def test_peaks_are_found_in_tasks_of_a_fixed_size(study, stored):
+    assert_tasks_follow_the_input(study, "tissue_peaks", stored)
+
+
+def test_exported_records_are_numbered_in_tasks_of_a_fixed_size(study, tmp_path):
+    study.spark.conf.set("spark.splicemill.taskInputBytes", "2000")
+    write_tsv(study.junctions, str(tmp_path / "export"), ["sample_id", "end_pos"])
+    records = read_tsv_records(study.spark, str(tmp_path / "export"))
+    (whole,) = shuffles(steps(records))
+    assert whole["tasks"] > int(study.spark.conf.get("spark.sql.shuffle.partitions"))
+    assert tuples(records, "row_no") == [(n + 1,) for n in range(N_CELLS)]
