@@ -210,3 +210,7 @@ def test_exported_records_are_numbered_in_tasks_of_a_fixed_size(study, tmp_path)
     (whole,) = shuffles(steps(records))
     assert whole["tasks"] > int(study.spark.conf.get("spark.sql.shuffle.partitions"))
     assert tuples(records, "row_no") == [(n + 1,) for n in range(N_CELLS)]
+
+
+def test_reads_are_thinned_in_tasks_of_a_fixed_size(study, stored):
+    assert_tasks_follow_the_input(study, "downsample_reads", stored)
