@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from splicemill.functions.text import bare_seqname
 from splicemill.operators.expression import count_matrix
 from splicemill.operators.samples import matrix_cells, with_tissue
-from splicemill.plans.axes import NEGLIGIBLE_VARIANCE, leading_axes
+from splicemill.plans.axes import NEGLIGIBLE_VARIANCE, condensed_cells, leading_axes
+from splicemill.plans.packing import pack, sample_ids
+from splicemill.plans.sizing import task_count
+from splicemill.schemas import JUNCTION
 from splicemill.storage.parquet import materialize
 
 COMPONENTS = 3
@@ -21,7 +24,12 @@ LIKENESS_SCALE = 0.05
 def principal_components(junctions: DataFrame, tissues: DataFrame) -> DataFrame:
     """Project the samples on the main axes of log2(1 + reads per million) at common junctions."""
     common = count_matrix(junctions, tissues).where(f"n_samples >= {MIN_SAMPLES_FOR_AXES}")
-    cells = matrix_cells(common, "log2(1 + per_million)", junctions.where("unique_reads >= 1"))
+    levels = common.selectExpr(*JUNCTION, "sample_id", "log2(1 + per_million) AS value")
+    features = pack(levels.repartition(task_count(junctions), *JUNCTION), JUNCTION)
+    samples = materialize(junctions.where("unique_reads >= 1").select("sample_id").distinct())
+    # An empty cell gives a row even to a sample that has no common junction.
+    empty = samples.selectExpr("sample_id", "-1L", "0D")
+    cells = condensed_cells(features, sample_ids(samples)).union(empty)
     axes = leading_axes(materialize(cells), COMPONENTS, centred=True)
     return with_tissue(axes, tissues).selectExpr(
         "sample_id", "component", "tissue", "loading * sqrt(variance) AS score", "variance_share"

@@ -25,13 +25,9 @@ _SAMPLES_OF_JUNCTION = f"count(*) OVER (PARTITION BY {', '.join(JUNCTION)})"
 
 def count_matrix(junctions: DataFrame, tissues: DataFrame) -> DataFrame:
     """Give the junction-by-sample counts in long form, with reads per million and ``n_samples``."""
-    return with_tissue(with_per_million(positive_counts(junctions)), tissues).selectExpr(
-        "sample_id",
-        *JUNCTION,
-        "tissue",
-        "unique_reads",
-        "per_million",
-        f"{_SAMPLES_OF_JUNCTION} AS n_samples",
+    counts = positive_counts(junctions).selectExpr("*", f"{_SAMPLES_OF_JUNCTION} AS n_samples")
+    return with_tissue(with_per_million(counts), tissues).select(
+        "sample_id", *JUNCTION, "tissue", "unique_reads", "per_million", "n_samples"
     )
 
 

@@ -214,3 +214,19 @@ def test_exported_records_are_numbered_in_tasks_of_a_fixed_size(study, tmp_path)
 
 def test_reads_are_thinned_in_tasks_of_a_fixed_size(study, stored):
     assert_tasks_follow_the_input(study, "downsample_reads", stored)
+
+
+@pytest.mark.parametrize("widest", [0, N_SAMPLES])
+def test_components_are_the_same_from_condensed_and_plain_cells(study, monkeypatch, widest):
+    monkeypatch.setattr("splicemill.plans.axes.MAX_CONDENSED_SAMPLES", widest)
+    found = QUERIES["sample_principal_components"](study.spark, study.folder)
+    counts = tuples(study.junctions, "sample_id", "end_pos", "unique_reads")
+    reads = np.array([row[-1] for row in counts]).reshape(N_SAMPLES, -1)
+    levels = np.log2(1 + reads * 1e6 / reads.sum(axis=1, keepdims=True))
+    left, sizes, _ = np.linalg.svd(levels - levels.mean(axis=0), full_matrices=False)
+    scores = [row[-1] for row in tuples(found, "sample_id", "component", "score")]
+    assert np.allclose(np.abs(scores), np.abs(left * sizes)[:, :3].ravel())
+
+
+def test_the_count_matrix_is_built_in_tasks_of_a_fixed_size(study, stored):
+    assert_tasks_follow_the_input(study, "sample_junction_counts", stored)
