@@ -4,8 +4,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from splicemill.jobs.incremental import CurrentAlignments
 from splicemill.learning import outliers
 from splicemill.operators.assembly import assemble_novel_isoforms
 from splicemill.operators.differential import with_q_values
@@ -230,3 +231,17 @@ def test_components_are_the_same_from_condensed_and_plain_cells(study, monkeypat
 
 def test_the_count_matrix_is_built_in_tasks_of_a_fixed_size(study, stored):
     assert_tasks_follow_the_input(study, "sample_junction_counts", stored)
+
+
+def test_a_batch_of_alignments_is_merged_and_laid_out_in_one_shuffle(study, tmp_path, monkeypatch):
+    found, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        found.extend(steps(writer._df))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    table = CurrentAlignments(study.spark, str(tmp_path / "alignments"))
+    table.update(study.junctions)
+    assert len(shuffles(found)) == 1
+    assert table.read().count() == N_CELLS
