@@ -245,3 +245,7 @@ def test_a_batch_of_alignments_is_merged_and_laid_out_in_one_shuffle(study, tmp_
     table.update(study.junctions)
     assert len(shuffles(found)) == 1
     assert table.read().count() == N_CELLS
+
+
+def test_junctions_are_described_in_tasks_of_a_fixed_size(study, stored):
+    assert_tasks_follow_the_input(study, "junction_credibility", stored)
