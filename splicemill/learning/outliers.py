@@ -45,6 +45,8 @@ ABNORMAL_DEVIATIONS = 4
 
 # Turns the median absolute deviation of normal values into their standard deviation.
 _MAD_TO_SD = 1.4826
+# NumPy and Spark round an arcsine differently, so angles this close to each other are equal.
+_ANGLE_NOISE = 1e-14
 _USAGE = (
     f"{JUNCTION_KEY}, sample_id array<string>, unique_reads array<bigint>, site_reads array<bigint>"
 )
@@ -65,8 +67,9 @@ def usage_tests(
     z_score = f"deviation / sqrt(pow({_MAD_TO_SD} * spread, 2) + 1 / (4 * site_reads + 2))"
     corrected = _without_hidden_factors(deviations, hidden_factors)
     tested = with_p_values(corrected, z_score, "n_covered - 1").drop("n_covered")
+    angle = "asin(sqrt(unique_reads / site_reads)) - deviation"
+    expected = f"IF({angle} < {_ANGLE_NOISE}, 0, least({angle}, pi() / 2))"
     # Ranking stores its input, so whatever follows from other columns is added afterwards.
-    angle = "asin(sqrt(unique_reads / site_reads))"
     ranked = with_tissue(with_q_values(tested, "sample_id"), tissues).selectExpr(
         "sample_id",
         "tissue",
@@ -74,7 +77,7 @@ def usage_tests(
         "unique_reads",
         "site_reads",
         "unique_reads / site_reads AS usage",
-        f"pow(sin(least(greatest({angle} - deviation, 0), pi() / 2)), 2) AS expected_usage",
+        f"pow(sin({expected}), 2) AS expected_usage",
         f"{z_score} AS z_score",
         "p_value",
         "q_value",

@@ -283,6 +283,11 @@ def test_junction_that_one_patient_alone_has_is_reported(spark):
     assert tuples(found, "sample_id", "end_pos") == [("P3", 100), ("P3", 300), ("P3", 700)]
 
 
+def test_a_private_junction_is_expected_to_be_unused(spark):
+    found = outliers.screen_patients(patients_with_a_private_junction(spark, 24))
+    assert tuples(found.where("end_pos = 700"), "expected_usage") == [(0.0,)]
+
+
 def test_samples_of_too_small_a_cohort_are_marked_as_untested(spark, caplog):
     rows = patients_with_a_private_junction(spark, 9)
     assert outliers.screen_patients(rows).isEmpty()
