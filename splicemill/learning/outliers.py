@@ -21,6 +21,7 @@ from splicemill.plans.axes import condensed_cells, leading_axes
 from splicemill.plans.bucketing import materialize_bucketed
 from splicemill.plans.packing import as_lists, as_matrix, pack, places, sample_ids, slices, unpack
 from splicemill.plans.salting import join_lookup
+from splicemill.plans.scanning import in_short_splits
 from splicemill.plans.sizing import number_values, task_count
 from splicemill.plans.tasks import map_batches
 from splicemill.schemas import JUNCTION, JUNCTION_KEY
@@ -160,7 +161,8 @@ def _with_coverage(junctions: DataFrame) -> tuple[DataFrame, pa.Array]:
     coded = join_lookup(junctions, numbered, ["sample_id"], JUNCTION).selectExpr(
         "place AS sample_id", *JUNCTION, "unique_reads"
     )
-    counts, tasks = materialize(pack(positive_counts(coded), JUNCTION)), task_count(junctions)
+    counts = materialize(in_short_splits(pack(positive_counts(coded), JUNCTION)))
+    tasks = task_count(junctions)
 
     def joined(rows: DataFrame, end: str) -> DataFrame:
         site = ["seqname", f"{end}_pos"]

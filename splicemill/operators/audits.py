@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from splicemill.functions.text import bare_seqname
 from splicemill.operators.samples import listed_rows, sample_counts, sheet_entries
+from splicemill.plans.scanning import in_short_splits
 from splicemill.plans.sizing import lookup_table
 from splicemill.schemas import GENE, JUNCTION
 
@@ -34,11 +35,13 @@ def unknown_sequence_names(junctions: DataFrame, features: DataFrame) -> DataFra
     known = lookup_table(features.select("seqname").distinct())
     bare_name = F.expr(f"{bare_seqname('seqname')} AS bare_name")
     suggestions = known.groupBy(bare_name).agg(F.expr("min(seqname) AS suggested_seqname"))
-    return (
+    losses = in_short_splits(
         sample_counts(junctions.join(known, "seqname", "left_anti"))
         .groupBy("sample_id", "seqname")
         .agg(F.expr("count(*) AS n_junctions"), F.expr("sum(unique_reads) AS lost_reads"))
-        .select("*", bare_name)
+    )
+    return (
+        losses.select("*", bare_name)
         .join(suggestions, "bare_name", "left")
         .drop("bare_name")
     )

@@ -13,6 +13,7 @@ from splicemill.operators.samples import (
 )
 from splicemill.plans.packing import pack, unpack_by
 from splicemill.plans.salting import join_lookup
+from splicemill.plans.scanning import in_short_splits
 from splicemill.plans.sizing import lookup_table, number_values
 from splicemill.plans.windows import top_per_group
 from splicemill.schemas import GENE, JUNCTION
@@ -53,13 +54,14 @@ def gene_expression(introns: DataFrame, junctions: DataFrame) -> DataFrame:
     gene_junctions = materialize(introns.selectExpr(*GENE, "start_pos", "end_pos").distinct())
     sizes = gene_junctions.groupBy(*GENE).agg(F.expr("count(*) AS n_junctions"))
     counts = pack(positive_counts(junctions), JUNCTION)
-    means = materialize(
+    means = (
         unpack_by(counts.join(gene_junctions, JUNCTION), GENE)
         .groupBy(*GENE, "sample_id")
         .agg(F.expr("sum(unique_reads) AS total_reads"))
         .join(sizes, GENE)
         .selectExpr("* EXCEPT (n_junctions)", "total_reads / n_junctions AS mean_reads")
     )
+    means = materialize(in_short_splits(means))
     totals = lookup_table(means.groupBy("sample_id").agg(F.expr("sum(mean_reads) AS all_genes")))
     return means.join(totals, "sample_id").selectExpr(
         *means.columns, "mean_reads * 1e6 / all_genes AS per_million"
@@ -103,7 +105,7 @@ def downsample_reads(junctions: DataFrame, seed: int = 0) -> DataFrame:
 
     A draw depends only on the seed, sample and junction, so reruns and retried tasks agree.
     """
-    counts = materialize(positive_counts(junctions))
+    counts = materialize(in_short_splits(positive_counts(junctions)))
     depths = materialize(sample_depths(counts))
     target = depths.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY depth)").scalar()
     rates = lookup_table(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from splicemill.operators.samples import matrix_cells, positive_counts, with_tissue
 from splicemill.plans.matrices import sample_products
 from splicemill.plans.packing import as_matrix, pack, slices, unpack
+from splicemill.plans.scanning import in_short_splits
 from splicemill.plans.sizing import broadcast_if_small, partition_by
 from splicemill.plans.tasks import map_batches
 from splicemill.schemas import JUNCTION
@@ -105,7 +106,7 @@ def sample_correlations(junctions: DataFrame) -> DataFrame:
     if either sample has the same count everywhere; ``n_shared`` counts junctions that both read.
     """
     counts, size = _annotated_counts(junctions)
-    cells = _with_seen(materialize(_log_cells(counts, junctions)))
+    cells = _with_seen(materialize(in_short_splits(_log_cells(counts, junctions))))
     moments = _moments(cells, size)
     pairs = sample_products(cells, ["value", "seen"])
     for side in "ab":
@@ -129,7 +130,7 @@ def suspect_sample_labels(junctions: DataFrame, tissues: DataFrame) -> DataFrame
     tissue's standardised samples, so no pairs of samples are formed.
     """
     counts, size = _annotated_counts(junctions)
-    packed = materialize(pack(counts, JUNCTION))
+    packed = materialize(in_short_splits(pack(counts, JUNCTION)))
     moments = _moments(_with_seen(_log_cells(unpack(packed), junctions)), size)
     delivered = materialize(with_tissue(moments, tissues))
     samples = delivered.where("tissue IS NOT NULL")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splicemill.plans.scanning import in_short_splits
 from splicemill.plans.sizing import broadcast_if_small, lookup_table, partition_by
 from splicemill.plans.windows import first_per_group
 from splicemill.schemas import JUNCTION
@@ -71,6 +72,7 @@ def sample_counts(junctions: DataFrame) -> DataFrame:
 
     Afterwards a junction has at most one row per sample, however often it was delivered. Its rows
     lie in one partition, so grouping or joining them by junction does not shuffle them again.
+    Run the plan ``in_short_splits`` to bound the tasks that read a large cohort as well.
     """
     return (
         partition_by(junctions, JUNCTION)
@@ -94,7 +96,7 @@ def with_per_million(counts: DataFrame) -> DataFrame:
 
     Depths are aggregated and joined back, because one sample may hold much of the cohort.
     """
-    stored = materialize(counts)
+    stored = materialize(in_short_splits(counts))
     return stored.join(lookup_table(sample_depths(stored)), "sample_id").selectExpr(
         *counts.columns, "unique_reads * 1e6 / depth AS per_million"
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splicemill.operators.samples import listed_rows, positive_counts
+from splicemill.plans.scanning import in_short_splits
 from splicemill.plans.windows import position_block, with_group_totals, with_running
 from splicemill.schemas import GENE, JUNCTION, MAX_BIGINT, TRANSCRIPT
 from splicemill.storage.parquet import materialize
@@ -11,7 +12,7 @@ from splicemill.storage.parquet import materialize
 
 def tissue_totals(junctions: DataFrame, tissues: DataFrame) -> DataFrame:
     """Sum the samples' counts per tissue and junction, annotated or not, as ``total_reads``."""
-    return (
+    return in_short_splits(
         listed_rows(positive_counts(junctions), tissues)
         .groupBy("tissue", *JUNCTION)
         .agg(F.expr("sum(unique_reads) AS total_reads"))

@@ -9,6 +9,7 @@ from splicemill.operators.samples import positive_counts, sample_counts, with_pe
 from splicemill.operators.scoring import IS_CODING, eligible_introns
 from splicemill.plans.packing import pack, unpack_by
 from splicemill.plans.salting import join_lookup
+from splicemill.plans.scanning import in_short_splits
 from splicemill.plans.sizing import lookup_table, number_values, partition_by
 from splicemill.plans.windows import position_block, top_per_group, with_group_totals
 from splicemill.schemas import GENE, JUNCTION, TRANSCRIPT
@@ -124,7 +125,7 @@ def leave_one_sample_out(introns: DataFrame, observations: DataFrame) -> DataFra
     Removing a sample lowers only the junctions that it leads, and only to the second-best count.
     So two counts per junction settle every removal, and nothing is scored twice.
     """
-    leaders = (
+    leaders = in_short_splits(
         top_per_group(sample_counts(observations), JUNCTION, "unique_reads DESC, sample_id", 2)
         .groupBy(*JUNCTION)
         .agg(
@@ -155,7 +156,7 @@ def bootstrap_support(introns: DataFrame, observations: DataFrame) -> DataFrame:
     With one bit per cohort for each sample, that is an OR over samples and an AND over introns,
     so all cohorts are evaluated in one pass.
     """
-    counts = materialize(sample_counts(observations))
+    counts = materialize(in_short_splits(sample_counts(observations)))
     peaks = counts.groupBy(*JUNCTION).agg(F.expr("max(unique_reads) AS peak"))
     chains = materialize(
         with_group_totals(

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from splicemill.jobs.incremental import CurrentAlignments
 from splicemill.learning import outliers
 from splicemill.operators.assembly import assemble_novel_isoforms
+from splicemill.operators.audits import unknown_sequence_names
 from splicemill.operators.differential import with_q_values
-from splicemill.operators.expression import gene_expression
+from splicemill.operators.expression import count_matrix, downsample_reads, gene_expression
 from splicemill.operators.pruning import record_outcomes
-from splicemill.operators.support import full_chain_support
+from splicemill.operators.quality import sample_correlations, suspect_sample_labels
+from splicemill.operators.splicing import tissue_totals
+from splicemill.operators.support import bootstrap_support, full_chain_support, leave_one_sample_out
 from splicemill.plans.sizing import SMALL_INPUT_SETTING, input_bytes
 from splicemill.queries.catalog import QUERIES
 from splicemill.queries.study import Study
@@ -21,7 +24,7 @@ from splicemill.sources.gff3 import parse_records
 from splicemill.sources.tsv import read_tsv_records
 from splicemill.storage import parquet
 from splicemill.storage.exports import write_tsv
-from tests.comparing import tuples
+from tests.comparing import assert_same_table, tuples
 from tests.made_up import frame, junction_row, sheet_rows, write_study
 
 N_SAMPLES, N_GENES = 24, 30
@@ -77,6 +80,7 @@ def steps(rows: DataFrame) -> list[dict]:
                 "columns": list(node.schema().fieldNames()),
                 "rows": 0 if "Python" in name else node.metrics().apply(metric).value(),
                 "tasks": node.outputPartitioning().numPartitions(),
+                "senders": node.numMappers() if name == "Exchange" else 0,
             }
         for n in range(children.size()):
             yield from walk(children.apply(n))
@@ -249,3 +253,42 @@ def test_a_batch_of_alignments_is_merged_and_laid_out_in_one_shuffle(study, tmp_
 
 def test_junctions_are_described_in_tasks_of_a_fixed_size(study, stored):
     assert_tasks_follow_the_input(study, "junction_credibility", stored)
+
+
+USES_OF_COUNTS = {
+    "thinning": lambda study: downsample_reads(study.junctions),
+    "matrix": lambda study: count_matrix(study.junctions, study.tissues),
+    "genes": lambda study: gene_expression(study.introns, study.junctions),
+    "tissues": lambda study: tissue_totals(study.junctions, study.tissues),
+    "usage": lambda study: outliers.junction_usage(study.junctions),
+    "correlations": lambda study: sample_correlations(study.junctions),
+    "labels": lambda study: suspect_sample_labels(study.junctions, study.tissues),
+    "withdrawal": lambda study: leave_one_sample_out(study.introns, study.junctions),
+    "bootstrap": lambda study: bootstrap_support(study.introns, study.junctions),
+    "names": lambda study: unknown_sequence_names(study.junctions, study.features.limit(0)),
+}
+
+
+@pytest.mark.parametrize("use", USES_OF_COUNTS)
+def test_counts_for_hundreds_of_tasks_are_read_in_short_splits(study, stored, use):
+    expected = USES_OF_COUNTS[use](with_genes(study)).toArrow()
+    study.spark.conf.set("spark.splicemill.taskInputBytes", input_bytes(study.junctions) // 201)
+    found = USES_OF_COUNTS[use](study)
+    merge = next(step for step in shuffles(stored + steps(found)) if step["tasks"] > 200)
+    assert merge["senders"] >= merge["tasks"] / 4
+    assert_same_table(found, expected)
+
+
+@pytest.mark.parametrize("chosen", [None, "64m"])
+def test_thinning_leaves_the_split_size_as_it_was_even_if_it_fails(study, monkeypatch, chosen):
+    def failing(rows: DataFrame, path: str) -> DataFrame:
+        raise OSError(f"splits of {conf.get(name)} bytes")
+
+    conf, name = study.spark.conf, "spark.sql.files.maxPartitionBytes"
+    conf.set("spark.splicemill.taskInputBytes", "10")
+    if chosen:
+        conf.set(name, chosen)
+    monkeypatch.setattr(parquet, "save", failing)
+    with pytest.raises(OSError, match="splits of 30 bytes"):
+        downsample_reads(study.junctions)
+    assert conf.get(name, None) == chosen
