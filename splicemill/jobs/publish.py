publish_supported_annotation: finish each line once, before the exports

Symptom: Publishing rewrote every kept GFF3 line twice, and both ordered exports read all records twice, once to sample their ranges and once to write.
Evidence: On 0.12 GB the query read 49,219,453 rows, 7.8 million of them in the exports, and took 1776 JVM CPU seconds a GB.
Fix: Lines are rewritten in the pass that stores the outcomes, and taken apart only if they can change. That table has a folder per outcome, written without a sort, so each export reads only its own finished lines.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 3066 -> 2514 s, shuffle 8.77 -> 8.15 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 5.00 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 268 -> 243 MB; at 6 GB of input CPU 17740 -> 12582 s, shuffle 59.98 -> 55.24 GB, spill 0.00 -> 0.00 GB, read 46.93 -> 33.61 GB, longest task 90 -> 63 s, peak JVM execution memory of a task 872 -> 805 MB; with hot keys, at 1 GB of input CPU 3594 -> 2742 s, shuffle 8.73 -> 8.11 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 4.99 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 268 -> 243 MB.

@@ -37,10 +37,13 @@ def publish_release(
     scores = scoring.table("transcript_scores").withColumn(VERSION, F.lit(version))
     with scratch_scope(spark), store.new_run(version, PUBLISHED, single_file) as run:
         records = parse_records(spread(read_annotation(spark, path, version)))
-        outcomes = materialize_text(record_outcomes(records, scores))
+        # An ordered export runs its plan twice, so it gets finished lines, and only its own.
+        lines = published_lines(record_outcomes(records, scores), in_place=True)
+        outcomes = materialize_text(lines, split_by="outcome")
+        kept = outcomes.where("outcome = 'kept'").select("line_id", "line_text")
         removed = outcomes.where("outcome <> 'kept'").select("line_id", "outcome", "line_text")
         tallies = {outcome: f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES}
-        kept, verdicts = published_lines(outcomes), outcomes.select(column_names(RECORD_OUTCOMES))
+        verdicts = outcomes.select(column_names(RECORD_OUTCOMES))
         counts, *_ = concurrently(
             spark,
             partial(run.save, "outcomes", verdicts, **tallies),

@@ -75,11 +75,12 @@ def record_outcomes(records: DataFrame, transcript_scores: DataFrame) -> DataFra
     )
 
 
-def published_lines(outcomes: DataFrame) -> DataFrame:
+def published_lines(outcomes: DataFrame, in_place: bool = False) -> DataFrame:
     """Rewrite the ``line_text`` of the kept records of ``record_outcomes``.
 
     Scores that are not null are added as attributes, in place of any earlier ones of their names.
     A ``Parent`` list loses the items that have gone. All else stays as it was written.
+    With ``in_place``, all other columns and the removed records are returned too, unchanged.
     """
     items = raw_items("substr(pair, instr(pair, '=') + 1)")
     is_kept = f"item -> array_contains(parents, {percent_decoded('item')})"
@@ -90,15 +91,24 @@ def published_lines(outcomes: DataFrame) -> DataFrame:
     edited = f"""array_join(filter(transform(pairs, (pair, n) -> IF({has_lost}, {shortened}, pair)),
                                    (pair, n) -> NOT ({is_stale})), ';')"""
     added = ", ".join(f"concat('{name}=', {name})" for name in SCORES)
+    names_score = " OR ".join(f"contains(line_text, '{name}')" for name in SCORES)
 
-    kept = outcomes.where("outcome = 'kept'")
-    split = with_computed_once(kept, pairs=r"split(substring_index(line_text, '\t', -1), ';')")
+    # Only a line that may hold a lost parent or an earlier score is taken apart.
+    may_change = f"size(parents) = 0 OR line_text RLIKE 'Parent *=[^;]*,' OR {names_score}"
+    attributes = r"substring_index(line_text, '\t', -1)"
+    pairs = f"IF(outcome = 'kept' AND ({may_change}), split({attributes}, ';'), NULL)"
+    split = with_computed_once(outcomes, pairs=pairs)
     key = "IF(contains(pair, '='), trim(substring_index(pair, '=', 1)), NULL)"
     keyed = with_computed_once(split, keys=f"transform(pairs, pair -> {key})")
-    parts = with_computed_once(keyed, edited=edited, added=f"concat_ws(';', {added})")
+    parts = with_computed_once(
+        keyed, edited=f"ifnull({edited}, {attributes})", added=f"concat_ws(';', {added})"
+    )
     separator = "IF(added = '' OR endswith(edited, ';'), '', ';')"
     text = rf"concat(substring_index(line_text, '\t', 8), '\t', edited, {separator}, added)"
-    return parts.selectExpr("line_id", f"{text} AS line_text")
+    lines = parts.withColumn("line_text", F.expr(f"IF(outcome = 'kept', {text}, line_text)"))
+    if in_place:
+        return lines.select(*outcomes.columns)
+    return lines.where("outcome = 'kept'").select("line_id", "line_text")
 
 
 def _with_scores(records: DataFrame, transcript_scores: DataFrame) -> DataFrame:

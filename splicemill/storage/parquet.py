@@ -1,6 +1,8 @@
 """Parquet tables that are written once and read back."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,6 +11,12 @@ from pyspark.sql import functions as F
 from splicemill.storage.filesystem import locate
 from splicemill.storage.scratch import prompt_shuffle_cleanup, scratch_path, scratch_scope
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# A task that writes to fewer folders than this keeps a file open in each, and sorts nothing.
+OPEN_FILES = 8
+
+_open_files_lock = Lock()
+
 
 def load(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
     """Read Parquet folders with a declared schema; no folders give an empty table."""
@@ -42,9 +50,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows, scratch_path(rows.sparkSession, "table"))
 
 
-def materialize_text(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, with the stronger compression that pays for long lines of text."""
-    return save(rows, scratch_path(rows.sparkSession, "table"), compression="zstd")
+def materialize_text(rows: DataFrame, split_by: str | None = None) -> DataFrame:
+    """Like ``materialize``, with the stronger compression that pays for long lines of text.
+
+    ``split_by`` names a column of a few fixed labels. Each gets a folder, so that a filter on that
+    column reads no other rows.
+    """
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "table")
+    if split_by is None:
+        return save(rows, path, compression="zstd")
+    with _several_open_files(spark):
+        rows.write.parquet(path, partitionBy=split_by, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -80,3 +97,15 @@ class IterationState:
             filesystem, location = locate(spark, finished)
             filesystem.delete(location, True)
         return result
+
+
+@contextmanager
+def _several_open_files(spark: SparkSession) -> Iterator[None]:
+    """Spare a partitioned write its sort. The setting is the session's, so it is put back."""
+    with _open_files_lock:
+        chosen = spark.conf.get(OPEN_FILES_SETTING)
+        spark.conf.set(OPEN_FILES_SETTING, str(OPEN_FILES))
+        try:
+            yield
+        finally:
+            spark.conf.set(OPEN_FILES_SETTING, chosen)

@@ -6,6 +6,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from splicemill import cli
 from splicemill.errors import MalformedLinesError, MissingInputError
@@ -15,10 +16,10 @@ from splicemill.queries.catalog import QUERIES
 from splicemill.schemas import GFF_LINES, JUNCTION_PEAKS, TISSUE_PEAKS
 from splicemill.sources.bed import read_regions
 from splicemill.sources.gff3 import parse_records
-from splicemill.storage import filesystem, parquet, ranges, regions
+from splicemill.storage import exports, filesystem, parquet, ranges, regions
 from splicemill.storage.releases import PUBLISHED, ReleaseStore
 from tests import worked_example as example
-from tests.comparing import tuples
+from tests.comparing import scanned, tuples
 from tests.made_up import frame, gff3_text
 from tests.worked_example import exported_files
 
@@ -167,6 +168,48 @@ def test_each_outcome_and_each_rewritten_line(spark):
     written = [case[-1].format(case[0]) if case[2:] else case[0] for case in cases]
     kept = [(n, FIRST_FIELDS + text) for n, text in enumerate(written) if "kept" in cases[n]]
     assert tuples(pruning.published_lines(outcomes)) == kept
+    rewritten = pruning.published_lines(outcomes, in_place=True)
+    assert tuples(rewritten.drop("line_text")) == tuples(outcomes.drop("line_text"))
+    everything = [(n, FIRST_FIELDS + text) for n, text in enumerate(written)]
+    assert tuples(rewritten, "line_id", "line_text") == everything
+
+
+def test_odd_and_repeated_lines_are_published_as_written(spark):
+    # Attribute lists that are damaged on purpose.
+    odd = ["", ";;", "=;a", "Parent=", "Parent=,", "Parent=x,x", "note=unique_reads", "ID=a"] * 2
+    lines = pruning.published_lines(outcomes_of(spark, odd, [("G", None, 0, None)]))
+    assert tuples(lines) == [(n, FIRST_FIELDS + text) for n, text in enumerate(odd)]
+
+
+def test_each_export_reads_only_its_own_finished_lines(splitting_spark, tmp_path, monkeypatch):
+    read = {}
+
+    def recording(rows, path, *_):
+        assert "Generate" not in rows._jdf.queryExecution().optimizedPlan().toString()
+        read[Path(path).name] = scanned(rows, "numOutputRows")
+
+    monkeypatch.setattr(publish, "write_gff3", recording)
+    monkeypatch.setattr(exports, "write_tsv", recording)
+    paths = {"r1": example.write_gff3(tmp_path / "r1.gz", "refseq")}
+    peaks = frame(splitting_spark, [("chr1", 200, 499, 7, "liver")], JUNCTION_PEAKS)
+    publish.publish_all_releases(splitting_spark, paths, peaks, f"{tmp_path}/out")
+    assert read == {"gff3": 11, "removed": 23}
+
+
+@pytest.mark.parametrize("rows", [[], [("x", "a"), ("x", "a"), (None, "b"), ("y", None)]])
+def test_a_split_table_keeps_all_rows_and_the_session_setting(spark, monkeypatch, rows):
+    limits, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        limits.append(int(spark.conf.get(parquet.OPEN_FILES_SETTING)))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    table = frame(spark, rows, "text string, label string")
+    assert tuples(parquet.materialize_text(table, split_by="label")) == tuples(table)
+    # With more open files than outcomes, no task sorts its lines.
+    assert limits[0] > len(pruning.OUTCOMES)
+    assert spark.conf.get(parquet.OPEN_FILES_SETTING) == "0"
 
 
 def test_deep_chain_falls_in_few_passes(spark, monkeypatch):
