@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from splicemill.jobs.incremental import CurrentAlignments
@@ -94,6 +95,18 @@ def shuffles(found: list[dict], least: int = N_CELLS) -> list[dict]:
     return [step for step in found if step["name"] == "Exchange" and step["rows"] >= least]
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """Pass rows on unchanged, and count each one whenever a plan reads it."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read
+
+
 def test_usage_shuffles_a_row_per_count_only_once(study, stored):
     usage = outliers.junction_usage(study.junctions)
     assert len(shuffles(steps(usage) + stored)) == 1
@@ -251,6 +264,16 @@ def test_a_batch_of_alignments_is_merged_and_laid_out_in_one_shuffle(study, tmp_
     assert table.read().count() == N_CELLS
 
 
+def test_a_batch_of_alignments_is_read_once_before_it_is_laid_out(study, tmp_path):
+    table = CurrentAlignments(study.spark, str(tmp_path / "alignments"))
+    for end in (200, 400):
+        rows, n_read = counting_reads(study.junctions.where(f"end_pos % 1000 = {end}"))
+        table.update(rows)
+        # Laying rows out in ranges takes two passes, of which one samples the bounds.
+        assert n_read.value == 3 * N_CELLS // 2
+    assert table.read().count() == N_CELLS
+
+
 def test_junctions_are_described_in_tasks_of_a_fixed_size(study, stored):
     assert_tasks_follow_the_input(study, "junction_credibility", stored)
 

@@ -1,6 +1,7 @@
 """Incremental and streaming jobs end up right after stops, repeats and out-of-order batches."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,16 +13,17 @@ from splicemill.operators.peaks import junction_peaks, tissue_peaks
 from splicemill.operators.samples import check_sample_lines, sound_observations, unlisted_rows
 from splicemill.operators.scoring import score_junctions, score_transcripts
 from splicemill.queries.study import Study
-from splicemill.schemas import STAR_LINES
+from splicemill.schemas import STAR_JUNCTIONS, STAR_LINES
 from splicemill.sources.star import select_sample_files
 from splicemill.storage import filesystem
 from splicemill.storage.commits import MARKER
+from splicemill.storage.tables import fingerprint
 from splicemill.streaming.alerts import NovelJunctionAlerts
 from splicemill.streaming.backfill import backfill, ordered_batches
 from splicemill.streaming.intake import DailyIntakeStream, DeduplicatingStream, LabellingStream
 from splicemill.streaming.support import ConfirmationStream, TissuePeakStream, TranscriptScoreStream
 from tests.comparing import assert_same_table, defined_table, tuples
-from tests.made_up import frame
+from tests.made_up import frame, junction_row
 
 # Each streaming job and the static inputs that it takes, by the definition of its result.
 STREAMS = {
@@ -194,3 +196,20 @@ def test_realignments_replace_files_in_any_batch_order(spark, study, tmp_path):
     sent_again = table.update(study.junctions)
     assert sent_again in table.counts.batches() and table.counts.written_by(sent_again).isEmpty()
     assert_same_table(table.read(), defined_table(study.folder, "replace_realigned_samples"))
+
+
+def test_odd_batches_of_alignments_are_named_by_all_their_rows(cluster_spark, tmp_path):
+    # Made-up deliveries with repeats, and with a null in each column that the merge looks at.
+    old, new = junction_row("A", ("1", 5, 9), 7), junction_row("A", ("1", 5, 20), 2, day=1)
+    nulls = [new | {name: None} for name in ("sample_id", "seqname", "annotated", "aligned_at")]
+    timeless = junction_row("B", ("1", 5, 9), 1, aligned_at=None)
+    table = CurrentAlignments(cluster_spark, str(tmp_path))
+    for batch in ([], [old, old], [new, new, timeless, *nulls], [old]):
+        rows = frame(cluster_spark, batch, STAR_JUNCTIONS)
+        with_restarts(partial(table.update, rows))
+        assert table.counts.batches()[-1] == fingerprint(rows.select(*table.read().columns))
+    assert len(table.counts.batches()) == 4
+    assert tuples(table.read().drop("aligned_at")) == [
+        ("A.1", "1", 5, 20, 1, 2),
+        ("A.1", None, 5, 20, 1, 2),
+    ]
