publish_supported_annotation: prepare only named RefSeq records as parents

Symptom: Every RefSeq record with an id, exons included, was ranked twice, joined to its parent and stored, although few records are anyone's parent. That table was too large to broadcast, so the children were read twice and shuffled.
Evidence: On 0.12 GB the parent table had 299,000 rows. Inheritance read 2.04 million rows in 9 stages, shuffled 59 MB, broadcast 80 MB and had the query's largest task, at 103 MB.
Fix: Only the records that another one names are stored, once, and they serve as both parents and grandparents.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 3066 -> 2514 s, shuffle 8.77 -> 8.15 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 5.00 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 268 -> 243 MB; at 6 GB of input CPU 17740 -> 12582 s, shuffle 59.98 -> 55.24 GB, spill 0.00 -> 0.00 GB, read 46.93 -> 33.61 GB, longest task 90 -> 63 s, peak JVM execution memory of a task 872 -> 805 MB; with hot keys, at 1 GB of input CPU 3594 -> 2742 s, shuffle 8.73 -> 8.11 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 4.99 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 268 -> 243 MB.

@@ -70,8 +70,8 @@ def refseq_features(records: DataFrame) -> DataFrame:
     Parents are found by id, so the order of lines plays no part.
     """
     described = materialize(_describe_refseq(records.where(IS_REFSEQ)))
-    named = addressable(described.selectExpr(*ID_SCOPE, "line_id", "id", "parents", *_INHERITED))
-    parents = materialize(_inherit(named.selectExpr("*", "get(parents, 0) AS parent_id"), named))
+    named = materialize(_named_as_parent(described))
+    parents = materialize(_inherit(named, named))
     children = described.where(IS_EXON_OR_CDS).selectExpr("*", "explode(parents) AS parent_id")
     return with_refseq_exon_ids(_inherit(children, parents)).selectExpr(
         VERSION, "line_id", "parent_id", *column_names(FEATURES)
@@ -111,6 +111,16 @@ def _describe_refseq(records: DataFrame) -> DataFrame:
     )
 
 
+def _named_as_parent(described: DataFrame) -> DataFrame:
+    """Keep the records that others name, with their own first ``parent_id``.
+
+    Most records are leaves, from which nothing inherits.
+    """
+    own = ["line_id", "id", "get(parents, 0) AS parent_id", *_INHERITED]
+    wanted = described.selectExpr(*ID_SCOPE, "explode(parents) AS id").distinct()
+    return addressable(described.selectExpr(*ID_SCOPE, *own)).join(wanted, [*ID_SCOPE, "id"])
+
+
 def _inherit(children: DataFrame, parents: DataFrame) -> DataFrame:
     """Fill each child's missing gene and transcript columns from the record ``parent_id``."""
     offered = parents.selectExpr(

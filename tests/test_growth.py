@@ -13,6 +13,7 @@ from splicemill.operators.assembly import assemble_novel_isoforms
 from splicemill.operators.audits import unknown_sequence_names
 from splicemill.operators.differential import with_q_values
 from splicemill.operators.expression import count_matrix, downsample_reads, gene_expression
+from splicemill.operators.features import refseq_features
 from splicemill.operators.pruning import record_outcomes
 from splicemill.operators.quality import sample_correlations, suspect_sample_labels
 from splicemill.operators.splicing import tissue_totals
@@ -154,6 +155,32 @@ def test_pruning_shuffles_all_records_once_and_never_their_text(session, stored)
     assert counts == [("descendant", 60), ("kept", 549), ("unsupported", 1)]
 
 
+def gff_lines(session, version: str, records: list[tuple[str, str]]) -> DataFrame:
+    """Made-up lines of one locus, from each record's type and attributes."""
+    texts = [f"1\t.\t{kind}\t1\t9\t.\t+\t.\t{attributes}" for kind, attributes in records]
+    return frame(session, [(n, version, "f", text) for n, text in enumerate(texts)], GFF_LINES)
+
+
+def test_only_records_that_others_name_are_prepared_as_parents(session, stored):
+    records = [
+        ("gene", "ID=g;gene=first"),
+        ("gene", "ID=g;gene=repeated"),
+        ("mRNA", "ID=t;Parent=g,other;transcript_id=T"),
+        ("exon", "ID=e;Parent=t"),
+        ("CDS", "Parent=e,e,nowhere"),
+        ("exon", "."),
+        *(("exon", f"ID=leaf{n};Parent=t") for n in range(100)),
+    ]
+    found = refseq_features(parse_records(gff_lines(session, "r1", records)))
+    assert max(step["rows"] for step in stored if "Join" in step["name"]) == 3
+    assert tuples(found, "line_id", "parent_id", "gene_name", "transcript_id") == [
+        (3, "t", "first", "T"),
+        (4, "e", None, "T"),
+        (4, "nowhere", None, None),
+        *((n, "t", "first", "T") for n in range(6, 106)),
+    ]
+
+
 def test_labels_are_judged_without_copying_counts_per_tissue(study, stored):
     found = QUERIES["suspect_sample_labels"](study.spark, study.folder)
     assert max(step["rows"] for step in steps(found) + stored) < 2 * N_CELLS
