publish_supported_annotation: keep exons and CDS in folders of their own

Symptom: Matching CDS to exons scans a version's features four times, and each scan read both kinds of row to keep one.
Evidence: On 0.12 GB the two GENCODE versions have 1.10 million features, and deriving their introns read 4.39 million rows.
Fix: The scratch table of features has a folder per feature type, written without a sort, so each side of a match reads only its own rows.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 3066 -> 2514 s, shuffle 8.77 -> 8.15 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 5.00 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 268 -> 243 MB; at 6 GB of input CPU 17740 -> 12582 s, shuffle 59.98 -> 55.24 GB, spill 0.00 -> 0.00 GB, read 46.93 -> 33.61 GB, longest task 90 -> 63 s, peak JVM execution memory of a task 872 -> 805 MB; with hot keys, at 1 GB of input CPU 3594 -> 2742 s, shuffle 8.73 -> 8.11 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 4.99 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 268 -> 243 MB.

@@ -59,7 +59,9 @@ def release_exons(spark: SparkSession, path: str, version: str) -> DataFrame:
 
 def exons_of_lines(lines: DataFrame, version: str) -> DataFrame:
     """Like ``release_exons``, from lines that are read already."""
-    return annotation.exon_table(parquet.materialize(_features(lines, version)))
+    # Exons and CDS are the two sides of each match, and neither side should read the other's rows.
+    features = parquet.materialize_split(_features(lines, version), "feature_type")
+    return annotation.exon_table(features)
 
 
 def read_annotation(spark: SparkSession, path: str, version: str) -> DataFrame:

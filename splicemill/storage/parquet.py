@@ -53,14 +53,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_text(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Like ``materialize``, with the stronger compression that pays for long lines of text.
 
-    ``split_by`` names a column of a few fixed labels. Each gets a folder, so that a filter on that
-    column reads no other rows.
+    With ``split_by``, the table is laid out by that column as in ``materialize_split``.
     """
-    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "table")
     if split_by is None:
-        return save(rows, path, compression="zstd")
+        return save(rows, scratch_path(rows.sparkSession, "table"), compression="zstd")
+    return materialize_split(rows, split_by, compression="zstd")
+
+
+def materialize_split(rows: DataFrame, column: str, **options: str) -> DataFrame:
+    """Like ``materialize``, with a folder for each of the few fixed labels in ``column``.
+
+    A filter on that column then reads no other rows. The column comes last in the result.
+    """
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "table")
     with _several_open_files(spark):
-        rows.write.parquet(path, partitionBy=split_by, compression="zstd")
+        rows.write.options(**options).parquet(path, partitionBy=column)
     return spark.read.schema(rows.schema).parquet(path)
 
 

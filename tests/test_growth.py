@@ -7,6 +7,7 @@ import pytest
 from pyspark import Accumulator
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from splicemill.jobs.annotate import exons_of_lines
 from splicemill.jobs.incremental import CurrentAlignments
 from splicemill.learning import outliers
 from splicemill.operators.assembly import assemble_novel_isoforms
@@ -26,7 +27,7 @@ from splicemill.sources.gff3 import parse_records
 from splicemill.sources.tsv import read_tsv_records
 from splicemill.storage import parquet
 from splicemill.storage.exports import write_tsv
-from tests.comparing import assert_same_table, tuples
+from tests.comparing import assert_same_table, scanned, tuples
 from tests.made_up import frame, junction_row, sheet_rows, write_study
 
 N_SAMPLES, N_GENES = 24, 30
@@ -181,6 +182,18 @@ def test_only_records_that_others_name_are_prepared_as_parents(session, stored):
     ]
 
 
+def test_exons_and_cds_are_matched_without_reading_each_others_rows(session):
+    session.conf.unset(SMALL_INPUT_SETTING)
+    shared = "gene_id=G;gene_type=protein_coding;exon_number=1"
+    records = [("exon", f"{shared};transcript_id=T{n};exon_id=E") for n in range(50)] * 2
+    records += [("CDS", f"{shared};transcript_id=T{n};exon_id=E") for n in range(20)]
+    records += [("CDS", f"{shared};transcript_id=T49"), ("exon", shared)]
+    exons = exons_of_lines(gff_lines(session, "g1", records), "g1")
+    assert scanned(exons, "numOutputRows") <= 2 * len(records)
+    assert tuples(exons.groupBy("cds_coverage").count()) == [("full", 21), ("none", 29)]
+    assert exons_of_lines(gff_lines(session, "g1", [("gene", "ID=G")]), "g1").isEmpty()
+
+
 def test_labels_are_judged_without_copying_counts_per_tissue(study, stored):
     found = QUERIES["suspect_sample_labels"](study.spark, study.folder)
     assert max(step["rows"] for step in steps(found) + stored) < 2 * N_CELLS
