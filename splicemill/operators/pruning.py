publish_supported_annotation: find missing parents in one shuffle

Symptom: Telling fallen ids from standing and unknown ones shuffled three id tables separately and sorted them for two joins, once per version.
Evidence: On 0.12 GB that step took 15 stages over three versions, shuffled 9 MB and held 53 MB in a task.
Fix: The three tables are stacked and grouped by id once, so repeats of a hot id also merge before the shuffle.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 3066 -> 2514 s, shuffle 8.77 -> 8.15 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 5.00 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 268 -> 243 MB; at 6 GB of input CPU 17740 -> 12582 s, shuffle 59.98 -> 55.24 GB, spill 0.00 -> 0.00 GB, read 46.93 -> 33.61 GB, longest task 90 -> 63 s, peak JVM execution memory of a task 872 -> 805 MB; with hot keys, at 1 GB of input CPU 3594 -> 2742 s, shuffle 8.73 -> 8.11 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 4.99 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 268 -> 243 MB.

@@ -42,11 +42,7 @@ def record_outcomes(records: DataFrame, transcript_scores: DataFrame) -> DataFra
     items = scored.selectExpr(*ID_SCOPE, "line_id", "unique_reads", "explode(parents) AS id")
     wanted = materialize(items.groupBy(*_ID).agg(F.expr(f"bool_and({_UNSUPPORTED}) AS deserted")))
     named = materialize(scored.select(*_ID, "line_id", "unique_reads", "parents").join(wanted, _ID))
-    missing = materialize(
-        wanted.join(_standing(named), _ID, "left_anti")
-        .join(named.selectExpr(*_ID, "true AS fell").distinct(), _ID, "left")
-        .drop("deserted")
-    )
+    missing = materialize(_missing(wanted, named))
     # Only a supported record with a missing parent or without children left depends on others.
     bereft = join_lookup(items.where(f"NOT {_UNSUPPORTED}"), missing, _ID, [LINE_BLOCK])
     deserted = named.where(f"deserted AND NOT {_UNSUPPORTED}").select("line_id", "deserted")
@@ -128,6 +124,19 @@ def _with_scores(records: DataFrame, transcript_scores: DataFrame) -> DataFrame:
     return materialize_text(join_lookup(linked, scores, transcript, [LINE_BLOCK], "left"))
 
 
+def _missing(wanted: DataFrame, named: DataFrame) -> DataFrame:
+    """Keep the ``wanted`` ids that do not stand. Those that name a record ``fell``."""
+    return (
+        wanted.selectExpr(*_ID, "false AS has_record", "false AS stands")
+        .union(named.selectExpr(*_ID, "true", "false"))
+        .union(_standing(named).selectExpr(*_ID, "true", "true"))
+        .groupBy(*_ID)
+        .agg(F.expr("bool_or(has_record) AS fell"), F.expr("bool_or(stands) AS stands"))
+        .where("NOT stands")
+        .drop("stands")
+    )
+
+
 def _standing(named: DataFrame) -> DataFrame:
     """Find which ids of the ``named`` records stand. Most records are leaves, and take no part.
 

@@ -194,6 +194,24 @@ def test_exons_and_cds_are_matched_without_reading_each_others_rows(session):
     assert exons_of_lines(gff_lines(session, "g1", [("gene", "ID=G")]), "g1").isEmpty()
 
 
+def test_fallen_ids_are_told_from_unknown_ones_without_a_join(session, stored):
+    attributes = ["ID=t;transcript_id=T"] * 2 + ["Parent=t,nowhere", "Parent=nowhere", "."]
+    records = parse_records(gff_lines(session, "g1", [("x", text) for text in attributes]))
+    scores = session.sql(
+        """SELECT 'g1' AS annotation_version, '1' AS seqname, 'G' AS gene_id, 'T' AS transcript_id,
+                  0L AS unique_reads, 0D AS rna2sj_cds"""
+    )
+    found = record_outcomes(records, scores)
+    assert not [step for step in stored if step["columns"][2:] == ["id", "fell"]]
+    assert tuples(found, "line_id", "outcome", "parents") == [
+        (0, "unsupported", None),
+        (1, "unsupported", None),
+        (2, "descendant", None),
+        (3, "kept", ["nowhere"]),
+        (4, "kept", []),
+    ]
+
+
 def test_labels_are_judged_without_copying_counts_per_tissue(study, stored):
     found = QUERIES["suspect_sample_labels"](study.spark, study.folder)
     assert max(step["rows"] for step in steps(found) + stored) < 2 * N_CELLS
