@@ -109,7 +109,8 @@ class StoredCohort:
         leaving = keep_matching(counts, self._requested.written_by(batch), "sample_id")
         touched = parquet.materialize(leaving.select(*JUNCTION).distinct())
         staying = join_lookup(counts, self._requested.read(), ["sample_id"], JUNCTION, "left_anti")
-        peaks = parquet.materialize(tissue_peaks(staying.join(touched, JUNCTION, "left_semi")))
+        # A large join then shares the shuffle of the peaks. Spark moves a small one to the scan.
+        peaks = parquet.materialize(tissue_peaks(staying).join(touched, JUNCTION, "left_semi"))
         by_junction = _corrections(scored.peaks, touched, junction_peaks(peaks))
         concurrently(
             self.spark,

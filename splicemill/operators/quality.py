@@ -2,10 +2,10 @@
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from splicemill.operators.samples import matrix_cells, positive_counts, with_tissue
+from splicemill.operators.samples import listed_rows, matrix_cells, positive_counts, with_tissue
 from splicemill.plans.matrices import sample_products
 from splicemill.plans.packing import as_matrix, pack, slices, unpack
 from splicemill.plans.scanning import in_short_splits
@@ -129,9 +129,8 @@ def suspect_sample_labels(junctions: DataFrame, tissues: DataFrame) -> DataFrame
     A sample's ``sample_correlations`` with a tissue add up to its product with the sum of that
     tissue's standardised samples, so no pairs of samples are formed.
     """
-    counts, size = _annotated_counts(junctions)
-    packed = materialize(in_short_splits(pack(counts, JUNCTION)))
-    moments = _moments(_with_seen(_log_cells(unpack(packed), junctions)), size)
+    packed, size = _annotated_counts(junctions, packed=True)
+    moments = _moments(_with_seen(_log_cells(unpack(packed))), size)
     delivered = materialize(with_tissue(moments, tissues))
     samples = delivered.where("tissue IS NOT NULL")
     partner = F.expr("tissue AS partner_tissue")
@@ -148,7 +147,7 @@ def suspect_sample_labels(junctions: DataFrame, tissues: DataFrame) -> DataFrame
         .join(samples, "sample_id", "right")
         .selectExpr("*", f"IF(members - {itself} >= {MIN_CORRELATIONS}, {mean}, NULL) AS mean")
     )
-    return (
+    judged = (
         means.groupBy("sample_id", "tissue")
         .agg(
             F.expr("max(mean) FILTER (WHERE partner_tissue = tissue) AS own_mean"),
@@ -164,6 +163,14 @@ def suspect_sample_labels(junctions: DataFrame, tissues: DataFrame) -> DataFrame
             "ifnull(-rival.negated > own_mean, false) AS suspect",
         )
     )
+    # A sample without counts is never suspect, so a filter on suspects spares this scan.
+    uncounted = (
+        listed_rows(junctions.select("sample_id").distinct(), tissues)
+        .join(samples, "sample_id", "left_anti")
+        .distinct()
+        .withColumn("suspect", F.lit(False))
+    )
+    return judged.unionByName(uncounted, allowMissingColumns=True)
 
 
 def discovery_curve(junctions: DataFrame, introns: DataFrame) -> DataFrame:
@@ -228,14 +235,24 @@ def _products_with_tissues(packed: DataFrame, samples: DataFrame) -> DataFrame:
     return parts.groupBy("sample_id", "partner_tissue").agg(F.expr("sum(product) AS product"))
 
 
-def _annotated_counts(junctions: DataFrame) -> tuple[DataFrame, int]:
-    """Give the counts at junctions that any row calls annotated, and those junctions' number."""
+def _annotated_counts(junctions: DataFrame, packed: bool = False) -> tuple[DataFrame, int]:
+    """Give the counts at junctions that any row calls annotated, and those junctions' number.
+
+    ``packed`` counts are stored. Such a row holds all of a junction's flags, so one scan is enough.
+    A junction with a null in its key adds to the number, but has no counts.
+    """
+    if packed:
+        flagged = pack(positive_counts(junctions, keep_annotated=True), JUNCTION)
+        annotated = flagged.where("array_contains(is_annotated, true)").drop("is_annotated")
+        found = Observation()
+        stored = materialize(in_short_splits(annotated.observe(found, F.expr("count(*) AS size"))))
+        return stored.dropna(subset=JUNCTION), found.get["size"]
     panel, size = materialize_counted(junctions.where("annotated = 1").select(*JUNCTION).distinct())
     return positive_counts(junctions).join(panel, JUNCTION), size
 
 
-def _log_cells(counts: DataFrame, junctions: DataFrame) -> DataFrame:
-    return matrix_cells(counts, "log1p(unique_reads)", junctions)
+def _log_cells(counts: DataFrame, samples: DataFrame | None = None) -> DataFrame:
+    return matrix_cells(counts, "log1p(unique_reads)", samples)
 
 
 def _with_seen(cells: DataFrame) -> DataFrame:
