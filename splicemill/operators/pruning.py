publish_supported_annotation: settle standing ids without a spare pass

Symptom: Every version ran a pass over its parent links even when no parent had lost its own parent, and stored two small lookup tables only to broadcast them once.
Evidence: On 0.12 GB, finding the ids that stand took 33 stages and 18 scans over three versions, and the pass removed no id. The whole query took 176 stages and 116 scans.
Fix: The first step marks links to ids with only unsupported records, so passes run only if there is such a link. Ids that only unsupported records name are filtered out early, and lookups from small inputs are broadcast as they are made.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 3066 -> 2514 s, shuffle 8.77 -> 8.15 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 5.00 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 268 -> 243 MB; at 6 GB of input CPU 17740 -> 12582 s, shuffle 59.98 -> 55.24 GB, spill 0.00 -> 0.00 GB, read 46.93 -> 33.61 GB, longest task 90 -> 63 s, peak JVM execution memory of a task 872 -> 805 MB; with hot keys, at 1 GB of input CPU 3594 -> 2742 s, shuffle 8.73 -> 8.11 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 4.99 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 268 -> 243 MB.

@@ -42,7 +42,7 @@ def record_outcomes(records: DataFrame, transcript_scores: DataFrame) -> DataFra
     items = scored.selectExpr(*ID_SCOPE, "line_id", "unique_reads", "explode(parents) AS id")
     wanted = materialize(items.groupBy(*_ID).agg(F.expr(f"bool_and({_UNSUPPORTED}) AS deserted")))
     named = materialize(scored.select(*_ID, "line_id", "unique_reads", "parents").join(wanted, _ID))
-    missing = materialize(_missing(wanted, named))
+    missing = _stored_if_large(_missing(wanted, named))
     # Only a supported record with a missing parent or without children left depends on others.
     bereft = join_lookup(items.where(f"NOT {_UNSUPPORTED}"), missing, _ID, [LINE_BLOCK])
     deserted = named.where(f"deserted AND NOT {_UNSUPPORTED}").select("line_id", "deserted")
@@ -119,16 +119,25 @@ def _with_scores(records: DataFrame, transcript_scores: DataFrame) -> DataFrame:
         f"{attribute_value('raw_name')} AS transcript_id",
     )
     scores = first_per_group(transcript_scores, transcript, "gene_id").select(*transcript, *SCORES)
-    scores = materialize(scores)
+    scores = _stored_if_large(scores)
     linked = linked if is_small(scores) else materialize_text(linked)
     return materialize_text(join_lookup(linked, scores, transcript, [LINE_BLOCK], "left"))
 
 
+def _stored_if_large(table: DataFrame) -> DataFrame:
+    """Prepare a table for one ``join_lookup``. One from small inputs is broadcast as it is made."""
+    return table if is_small(table) else materialize(table)
+
+
 def _missing(wanted: DataFrame, named: DataFrame) -> DataFrame:
-    """Keep the ``wanted`` ids that do not stand. Those that name a record ``fell``."""
+    """Keep the ``wanted`` ids that do not stand. Those that name a record ``fell``.
+
+    Deserted ids are left out, since only unsupported records name them.
+    """
     return (
-        wanted.selectExpr(*_ID, "false AS has_record", "false AS stands")
-        .union(named.selectExpr(*_ID, "true", "false"))
+        wanted.where("NOT deserted")
+        .selectExpr(*_ID, "false AS has_record", "false AS stands")
+        .union(named.where("NOT deserted").selectExpr(*_ID, "true", "false"))
         .union(_standing(named).selectExpr(*_ID, "true", "true"))
         .groupBy(*_ID)
         .agg(F.expr("bool_or(has_record) AS fell"), F.expr("bool_or(stands) AS stands"))
@@ -143,18 +152,23 @@ def _standing(named: DataFrame) -> DataFrame:
     An id leans on the parents of its supported records, and on itself if one of them has none. It
     falls when nothing is left to lean on. Each pass takes the fallen ids away and steps over those
     that lean on a single one, so a chain falls in a number of passes that grows with its logarithm.
+    No pass is needed unless an id leans on one that has only unsupported records.
     """
-    supported = named.where(f"NOT {_UNSUPPORTED}")
-    links = supported.selectExpr(*ID_SCOPE, "line_id", "explode(parents) AS parent").join(
-        named.select(*_ID).toDF(*_PARENT), _PARENT, "left_semi"
+    known = named.groupBy(*_ID).agg(F.expr(f"bool_and({_UNSUPPORTED})")).toDF(*_PARENT, "fell")
+    links = (
+        named.where(f"NOT {_UNSUPPORTED}")
+        .selectExpr(*_ID, "line_id", "explode(IF(size(parents) > 0, parents, array(id))) AS parent")
+        .join(known, _PARENT, "left")
+        .selectExpr("*", "count(fell) OVER (PARTITION BY line_id) AS n_known")
+        .where("fell IS NOT NULL OR n_known = 0")
     )
+    leans_on = "CASE WHEN n_known = 0 THEN id WHEN NOT fell THEN parent END"
     state = IterationState()
     leaning, found = state.advance(
-        supported.join(links.select("line_id", "parent"), "line_id", "left")
-        .selectExpr(*_ID, "ifnull(parent, id) AS parent")
-        .distinct(),
-        unsettled="count_if(parent <> id)",
+        links.selectExpr(*_ID, f"{leans_on} AS parent").distinct(),
+        unsettled="count_if(parent IS NULL)",
     )
+    leaning = leaning.dropna()
     while found["unsettled"]:
         onward = materialize(
             leaning.groupBy(*_ID)

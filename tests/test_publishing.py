@@ -212,6 +212,33 @@ def test_a_split_table_keeps_all_rows_and_the_session_setting(spark, monkeypatch
     assert spark.conf.get(parquet.OPEN_FILES_SETTING) == "0"
 
 
+@pytest.mark.parametrize("session", ["spark", "cluster_spark"])
+def test_ids_are_settled_at_once_if_only_leaves_lose_a_parent(request, session, monkeypatch):
+    passes, advance = [], parquet.IterationState.advance
+
+    def counting(state, rows, **metrics):
+        passes.append(rows)
+        return advance(state, rows, **metrics)
+
+    monkeypatch.setattr(parquet.IterationState, "advance", counting)
+    # Made-up records with a repeated id, unknown and repeated parents, and no attributes at all.
+    cases = [
+        ("ID=g", "kept"),
+        ("ID=ok;Parent=g,nowhere,g", "kept"),
+        ("ID=ok;Parent=g;transcript_id=B", "unsupported"),
+        ("ID=bad;Parent=g;transcript_id=B", "unsupported"),
+        ("ID=stray;Parent=nowhere", "kept"),
+        ("Parent=ok,bad", "kept"),
+        ("Parent=bad,bad", "descendant"),
+        ("Parent=stray", "kept"),
+        (".", "kept"),
+    ]
+    attributes, expected = zip(*cases)
+    found = outcomes_of(request.getfixturevalue(session), attributes, [("G", "B", 0, 0.0)])
+    assert tuples(found, "line_id", "outcome") == list(enumerate(expected))
+    assert len(passes) == 1
+
+
 def test_deep_chain_falls_in_few_passes(spark, monkeypatch):
     passes, advance = [], parquet.IterationState.advance
 
