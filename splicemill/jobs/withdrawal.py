withdraw_suspect_samples: reduce only the tissues that lose a sample

Symptom: A withdrawal read and shuffled the counts of every tissue, then joined the result to the stored peaks. Laying peaks out in ranges ran their aggregation and those joins a second time.
Evidence: On 0.08 GB, taking out 5 samples from 4 of 15 tissues read 12.0 million rows in 19 stages and shuffled 210 MB to repair the peaks. The query wrote 753 MB of shuffle and read 932 MB.
Fix: Counts are stored in order of tissue, so a withdrawal reads and reduces only its own tissues, and one grouping compares them with the stored peaks. Peaks are finished once before they are laid out.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 2352 -> 2015 s, shuffle 8.66 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.60 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 405 -> 268 MB; at 6 GB of input CPU 10891 -> 8473 s, shuffle 53.51 -> 37.86 GB, spill 7.07 -> 0.00 GB, read 24.05 -> 21.57 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 1007 -> 738 MB; with hot keys, at 1 GB of input CPU 2401 -> 2329 s, shuffle 8.51 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.65 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 405 -> 268 MB.

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splicemill import schemas
@@ -11,15 +11,25 @@ from splicemill.jobs.incremental import ScoreTable
 from splicemill.operators.peaks import junction_peaks, tissue_peaks
 from splicemill.plans.concurrency import concurrently
 from splicemill.plans.salting import join_lookup
-from splicemill.plans.sizing import keep_matching, partition_by
+from splicemill.plans.sizing import few_values, keep_matching, partition_by
 from splicemill.schemas import JUNCTION, TRANSCRIPT
-from splicemill.storage import parquet
+from splicemill.storage import parquet, zones
 from splicemill.storage.scratch import scratch_scope
 from splicemill.storage.tables import DELETED, AppendTable, KeyedTable
 
 _COUNTS = f"sample_id string, {schemas.TISSUE_PEAKS}"
 _SAMPLES = "sample_id string"
 _FIRST = "cohort"
+_PEAK = [*JUNCTION, "tissue"]
+
+
+class _CountTable(AppendTable):
+    """Counts in an order and in pages that let a scan skip other tissues and samples."""
+
+    def _store(self, rows: DataFrame, path: str) -> None:
+        # Short pages get no dictionary of positions, which the stronger compression makes up for.
+        writer = rows.sortWithinPartitions("tissue", "sample_id").write.options(compression="zstd")
+        writer.option("parquet.page.row.count.limit", zones.ROWS_PER_PAGE).parquet(path)
 
 
 class StoredCohort:
@@ -32,10 +42,8 @@ class StoredCohort:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self._introns = AppendTable(spark, f"{root}/introns", schemas.INTRONS)
-        self._counts = AppendTable(spark, f"{root}/counts", _COUNTS)
-        self._by_tissue = KeyedTable(
-            spark, f"{root}/tissue_peaks", schemas.TISSUE_PEAKS, [*JUNCTION, "tissue"]
-        )
+        self._counts = _CountTable(spark, f"{root}/counts", _COUNTS)
+        self._by_tissue = KeyedTable(spark, f"{root}/tissue_peaks", schemas.TISSUE_PEAKS, _PEAK)
         self._requested = AppendTable(spark, f"{root}/requested", _SAMPLES)
         self._finished = AppendTable(spark, f"{root}/withdrawn", _SAMPLES)
 
@@ -49,17 +57,21 @@ class StoredCohort:
         concurrently(
             self.spark,
             partial(self._introns.append, _FIRST, introns),
-            partial(self._counts.append, _FIRST, counts.sortWithinPartitions("sample_id")),
+            partial(self._counts.append, _FIRST, counts),
         )
-        self._by_tissue.upsert(_FIRST, tissue_peaks(self._counts.read()))
+        if _FIRST not in self._by_tissue.batches():
+            with scratch_scope(self.spark):
+                # Laying rows out in ranges runs their plan twice, so it gets finished peaks.
+                peaks = parquet.materialize(tissue_peaks(self._counts.read()))
+                self._by_tissue.upsert(_FIRST, peaks)
         self._scored().change_peaks(_FIRST, junction_peaks(self._by_tissue.read()))
         self._finished.append(_FIRST, parquet.load(self.spark, _SAMPLES))
 
     def withdraw(self, samples: DataFrame) -> None:
         """Take out every ``sample_id`` given, after finishing any withdrawal that was stopped.
 
-        Only the junctions that those samples saw are reduced again, and only genes in which a peak
-        changes are rescored. Samples that are withdrawn already change nothing.
+        Only the tissues of those samples are reduced again, and only genes in which a peak changes
+        are rescored. Samples that are withdrawn already change nothing.
         """
         if not self._finished.batches():
             raise MissingInputError(f"No cohort is stored in {self.root}")
@@ -107,14 +119,18 @@ class StoredCohort:
             return
         counts, scored = self._counts.read(), self._scored()
         leaving = keep_matching(counts, self._requested.written_by(batch), "sample_id")
-        touched = parquet.materialize(leaving.select(*JUNCTION).distinct())
-        staying = join_lookup(counts, self._requested.read(), ["sample_id"], JUNCTION, "left_anti")
-        # A large join then shares the shuffle of the peaks. Spark moves a small one to the scan.
-        peaks = parquet.materialize(tissue_peaks(staying).join(touched, JUNCTION, "left_semi"))
-        by_junction = _corrections(scored.peaks, touched, junction_peaks(peaks))
+        is_affected = _in_tissues_of(leaving)
+        rivals = counts.where(is_affected)
+        staying = join_lookup(rivals, self._requested.read(), ["sample_id"], JUNCTION, "left_anti")
+        revised = _revised(self._by_tissue.read(before=batch), is_affected, tissue_peaks(staying))
+        peaks = parquet.materialize_split(revised, "outcome")
+        fallen = peaks.where("outcome <> 'kept'")
+        remaining = junction_peaks(peaks.where(f"NOT {DELETED}"))
+        touched = fallen.select(*JUNCTION)
+        by_junction = parquet.materialize(_corrections(scored.peaks, touched, remaining))
         concurrently(
             self.spark,
-            partial(self._by_tissue.upsert, batch, _corrections(self._by_tissue, touched, peaks)),
+            partial(self._by_tissue.upsert, batch, fallen),
             partial(scored.change_peaks, batch, by_junction),
         )
         self._finished.append(batch, self._requested.written_by(batch))
@@ -128,6 +144,41 @@ def withdraw_samples(spark: SparkSession, store: str, sample_ids: list[str]) ->
     return cohort
 
 
+def _in_tissues_of(counts: DataFrame) -> Column:
+    """Give a filter that passes at least the rows which share a tissue with the counts."""
+    tissue, names = F.col("tissue"), few_values(counts, "tissue")
+    if names is None:
+        return F.lit(True)
+    return tissue.isNull() | tissue.isin([name for name in names if name is not None])
+
+
+def _revised(stored: DataFrame, is_affected: Column, right: DataFrame) -> DataFrame:
+    """Replace the affected tissue peaks by ``right``, and keep the junctions at which one falls.
+
+    Each peak's ``outcome`` is 'kept' or 'fallen'. A junction with a null in its key is left out.
+    """
+    old = stored.select(
+        *_PEAK,
+        F.col("unique_reads").alias("old_reads"),
+        F.when(~is_affected, F.col("unique_reads")).alias("unique_reads"),
+        is_affected.alias(DELETED),
+    )
+    both = old.union(right.selectExpr(*_PEAK, "NULL", "unique_reads", "false"))
+    fell = f"{DELETED} OR unique_reads IS DISTINCT FROM old_reads"
+    return (
+        partition_by(both.where(" AND ".join(f"{name} IS NOT NULL" for name in JUNCTION)), JUNCTION)
+        .groupBy(*_PEAK)
+        .agg(
+            F.expr("max(old_reads) AS old_reads"),
+            F.expr("max(unique_reads) AS unique_reads"),
+            F.expr(f"bool_and({DELETED}) AS {DELETED}"),
+        )
+        .selectExpr("*", f"bool_or({fell}) OVER (PARTITION BY {', '.join(JUNCTION)}) AS is_touched")
+        .where("is_touched")
+        .selectExpr(*_PEAK, "unique_reads", DELETED, f"IF({fell}, 'fallen', 'kept') AS outcome")
+    )
+
+
 def _corrections(table: KeyedTable, junctions: DataFrame, right: DataFrame) -> DataFrame:
     """Give the updates and deletions that turn the stored rows of some junctions into ``right``."""
     values = f"struct({', '.join(right.drop(*table.key).columns)})"

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from splicemill.jobs.annotate import exons_of_lines
 from splicemill.jobs.incremental import CurrentAlignments
+from splicemill.jobs.withdrawal import StoredCohort, withdraw_samples
 from splicemill.learning import outliers
 from splicemill.operators.assembly import assemble_novel_isoforms
 from splicemill.operators.audits import unknown_sequence_names
 from splicemill.operators.differential import with_q_values
 from splicemill.operators.expression import count_matrix, downsample_reads, gene_expression
 from splicemill.operators.features import refseq_features
+from splicemill.operators.peaks import tissue_peaks
 from splicemill.operators.pruning import record_outcomes
 from splicemill.operators.quality import sample_correlations, suspect_sample_labels
 from splicemill.operators.splicing import tissue_totals
@@ -22,7 +24,7 @@ from splicemill.operators.support import bootstrap_support, full_chain_support,
 from splicemill.plans.sizing import SMALL_INPUT_SETTING, input_bytes
 from splicemill.queries.catalog import QUERIES
 from splicemill.queries.study import Study
-from splicemill.schemas import GFF_LINES
+from splicemill.schemas import GFF_LINES, INTRONS
 from splicemill.sources.gff3 import parse_records
 from splicemill.sources.tsv import read_tsv_records
 from splicemill.storage import parquet
@@ -212,6 +214,31 @@ def test_fallen_ids_are_told_from_unknown_ones_without_a_join(session, stored):
     ]
 
 
+def test_a_withdrawal_reads_only_the_counts_of_its_tissues(session, tmp_path, monkeypatch):
+    # Made-up counts, in which each of the six tissues fills several pages.
+    observed = session.range(60_000).selectExpr(
+        "concat('R', id % 12) AS sample_id",
+        "'1' AS seqname",
+        "id DIV 12 AS start_pos",
+        "9000L AS end_pos",
+        "concat('tissue', id % 6) AS tissue",
+        "id % 7 AS unique_reads",
+    )
+    session.conf.set(SMALL_INPUT_SETTING, 2**20)
+    cohort = StoredCohort(session, str(tmp_path))
+    cohort.create(parquet.load(session, INTRONS), parquet.materialize(observed.coalesce(1)))
+    n_read = []
+
+    def recording(counts: DataFrame) -> DataFrame:
+        n_read.append(scanned(counts, "numOutputRows"))
+        return tissue_peaks(counts)
+
+    monkeypatch.setattr("splicemill.jobs.withdrawal.tissue_peaks", recording)
+    withdraw_samples(session, cohort.root, ["R2"])
+    assert 0 < sum(n_read) < 30_000
+    assert_same_table(cohort.tissue_peaks(), tissue_peaks(observed.where("sample_id <> 'R2'")))
+
+
 def test_labels_are_judged_without_copying_counts_per_tissue(study, stored):
     found = QUERIES["suspect_sample_labels"](study.spark, study.folder)
     assert max(step["rows"] for step in steps(found) + stored) < 2 * N_CELLS

@@ -13,7 +13,7 @@ from splicemill.operators.peaks import junction_peaks, tissue_peaks
 from splicemill.operators.samples import check_sample_lines, sound_observations, unlisted_rows
 from splicemill.operators.scoring import score_junctions, score_transcripts
 from splicemill.queries.study import Study
-from splicemill.schemas import STAR_JUNCTIONS, STAR_LINES
+from splicemill.schemas import INTRONS, STAR_JUNCTIONS, STAR_LINES, TISSUE_PEAKS
 from splicemill.sources.star import select_sample_files
 from splicemill.storage import filesystem
 from splicemill.storage.commits import MARKER
@@ -172,6 +172,33 @@ def test_stopped_withdrawal_shows_the_old_tables_and_applies_once(spark, study,
     assert_same_table(withdraw_samples(spark, cohort.root, ["R15.1", *first]).scores(), scores)
 
 
+def test_withdrawal_from_odd_counts_leaves_junctions_without_a_key(cluster_spark, tmp_path):
+    # Made-up counts with repeats, a tie, and nulls in a key, a sample id and a count.
+    rows = [("A", "1", 5, 9, "liver", 7)] * 2 + [
+        ("B", "1", 5, 9, "liver", 3),
+        ("C", "1", 5, 9, "lung", 3),
+        ("A", "1", 5, 20, "liver", None),
+        ("A", "1", 5, 30, "liver", 4),
+        ("B", "1", 5, 30, "liver", None),
+        ("A", "1", 5, 40, "liver", 2),
+        (None, "1", 5, 40, "liver", 2),
+        ("A", None, 5, 9, "liver", 8),
+    ]
+    observed = frame(cluster_spark, rows, f"sample_id string, {TISSUE_PEAKS}")
+    cohort = StoredCohort(cluster_spark, str(tmp_path))
+    cohort.create(frame(cluster_spark, [], INTRONS), observed)
+    for samples in (["A", "A", None], ["unknown"]):
+        with_restarts(partial(withdraw_samples, cluster_spark, cohort.root, samples))
+    best = [
+        ("1", 5, 9, "liver", 3),
+        ("1", 5, 30, "liver", None),
+        ("1", 5, 40, "liver", 2),
+        (None, 5, 9, "liver", 8),
+    ]
+    assert tuples(cohort.tissue_peaks()) == [best[0], ("1", 5, 9, "lung", 3), *best[1:]]
+    assert tuples(cohort.junction_peaks(), *cohort.tissue_peaks().columns) == best
+
+
 def test_stopped_rescoring_ends_like_a_full_run(spark, study, tmp_path):
     table = ScoreTable(spark, str(tmp_path), study.introns)
     table.update(study.observations)
