@@ -1,8 +1,11 @@
 """What the steps over a whole cohort or annotation shuffle, store and hold in one task."""
 
+import json
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark import Accumulator
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -24,10 +27,10 @@ from splicemill.operators.support import bootstrap_support, full_chain_support,
 from splicemill.plans.sizing import SMALL_INPUT_SETTING, input_bytes
 from splicemill.queries.catalog import QUERIES
 from splicemill.queries.study import Study
-from splicemill.schemas import GFF_LINES, INTRONS
+from splicemill.schemas import GFF_LINES, INTRONS, STAR_JUNCTIONS
 from splicemill.sources.gff3 import parse_records
 from splicemill.sources.tsv import read_tsv_records
-from splicemill.storage import parquet
+from splicemill.storage import parquet, zones
 from splicemill.storage.exports import write_tsv
 from tests.comparing import assert_same_table, scanned, tuples
 from tests.made_up import frame, junction_row, sheet_rows, write_study
@@ -354,11 +357,29 @@ def test_a_batch_of_alignments_is_read_once_before_it_is_laid_out(study, tmp_pat
     for end in (200, 400):
         rows, n_read = counting_reads(study.junctions.where(f"end_pos % 1000 = {end}"))
         table.update(rows)
-        # Laying rows out in ranges takes two passes, of which one samples the bounds.
-        assert n_read.value == 3 * N_CELLS // 2
+        # One pass counts each sample's rows, and the other lays them out by those counts.
+        assert n_read.value == 2 * (N_CELLS // 2)
     assert table.read().count() == N_CELLS
 
 
+def test_alignments_fill_even_ranges_although_one_sample_is_hot(session, tmp_path):
+    # Made-up deliveries, each sent twice. One sample has half the rows, and some rows have none.
+    sizes = {f"R{n}": 100 for n in range(20)} | {"hot": 2000}
+    rows = [junction_row(name, ("1", n, 9000), n) for name in sizes for n in range(sizes[name])]
+    nameless = [row | {"sample_id": None} for row in rows[:10]]
+    delivered = parquet.materialize(frame(session, 2 * rows + nameless, STAR_JUNCTIONS))
+    session.conf.set("spark.splicemill.taskInputBytes", input_bytes(delivered) // 8 + 1)
+    table = CurrentAlignments(session, str(tmp_path))
+    table.update(delivered)
+    assert_same_table(table.read(), delivered.select(*table.read().columns).dropna().distinct())
+
+    (zone_map,) = tmp_path.glob(f"*/{zones.ZONE_MAP}")
+    files = json.loads(zone_map.read_text())
+    n_rows = [pq.read_metadata(zone_map.parent / name).num_rows for name, *_ in files]
+    assert len(files) >= 8 and max(n_rows) < 1.25 * len(rows) / len(files)
+    assert all(high <= low for (*_, high), (_, low, _) in pairwise(files))
+
+
 def test_junctions_are_described_in_tasks_of_a_fixed_size(study, stored):
     assert_tasks_follow_the_input(study, "junction_credibility", stored)
 
